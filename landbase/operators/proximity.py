@@ -1,0 +1,209 @@
+"""Exact neighbour searches between points on the sphere, as equi-joins on grid cells.
+
+Points are placed in cubes of Earth-centred space, so poles and the antimeridian are nothing special.
+A search joins each *query* with the *sites* in the eight cubes around it. Where those are crowded,
+the cubes are split again and again, and the boxes around their sites settle or rule out whole
+groups of sites without pairing them.
+
+Both sides have ``lon`` and ``lat``, and no other column name in common.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from functools import reduce
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from landbase.functions.columns import named
+from landbase.functions.sphere import arc_m, chord_m, geocentric
+from landbase.operators.skew import lookup_join, rows_per_task, spread_join
+from landbase.workspace import materialize
+
+_AXES = "xyz"
+_SPLIT = 4
+_SMALLEST_CUBE_M = 0.001
+# Keeps rounding from pushing a point that is exactly in reach out of the searched cubes.
+_MARGIN = 1 + 1e-6
+
+
+def pairs_within(queries: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
+    """Every query, with its position, beside every site that is at most ``radius_m`` away."""
+    reach, side = chord_m(radius_m), _cube_side(radius_m)
+    met = spread_join(_probe(queries, side), _in_cubes(_as_sites(sites), side), "cube")
+    return _without_geometry(met.where(_gap() <= reach))
+
+
+def weight_within(queries: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
+    """For each query, rows whose ``weight`` adds up to that of the sites within ``radius_m``.
+
+    Each row stands for one or more sites of a single ``patch``, as ``patch_of`` names them.
+    """
+    reach, side = chord_m(radius_m), _cube_side(radius_m)
+    few = math.isqrt(rows_per_task(sites))
+    sites = _as_sites(sites.select("lon", "lat", "weight", patch_of(radius_m).alias("patch")))
+    searching, found = _probe(queries, side), []
+    while True:
+        placed = _in_cubes(sites, side)
+        crowded = materialize(placed.groupBy("cube").count().where(F.col("count") > few))
+        is_last = side < _SMALLEST_CUBE_M or crowded.isEmpty()
+        sparse = placed if is_last else lookup_join(placed, crowded, ["cube"], "left_anti")
+        found.append(lookup_join(searching, sparse, ["cube"], "inner").where(_gap() <= reach))
+        if is_last:
+            columns = (*queries.columns, "patch", "weight")
+            return reduce(DataFrame.unionByName, (part.select(*columns) for part in found))
+
+        sites = materialize(lookup_join(placed, crowded, ["cube"], "left_semi").drop("cube"))
+        boxes = _boxes(sites, side, side / _SPLIT, weight=F.sum("weight"), patch=F.min("patch"))
+        met = spread_join(materialize(searching), materialize(boxes), "cube")
+        found.append(met.where(_furthest() <= reach))
+        searching = met.where((_nearest() <= reach) & (_furthest() > reach)).select(
+            *queries.columns, *_AXES, F.col("part").alias("cube")
+        )
+        side /= _SPLIT
+
+
+def patch_of(radius_m: float) -> Column:
+    """Names the cube around a position, so small that all its points are within the radius."""
+    return _cube(geocentric().values(), _cube_side(radius_m) / _SPLIT)
+
+
+def nearest_sites(
+    queries: DataFrame,
+    query_id: str,
+    sites: DataFrame,
+    site_id: str,
+    radii_m: Sequence[float],
+    k: int = 1,
+    tie_m: float = 0.001,
+) -> DataFrame:
+    """Each query beside its ``k`` nearest sites and those within ``tie_m`` of the last of them.
+
+    Adds ``distance_m``. The search widens through ``radii_m`` for the queries that need it, and the
+    last radius is the limit; the others only affect speed. Of the sites at one position, the ``k``
+    with the smallest ids stand for all, so the caller must break ties by that id.
+    """
+    place = F.row_number().over(Window.partitionBy("lon", "lat").orderBy(site_id))
+    sites = materialize(_as_sites(sites.withColumn("_place", place).where(F.col("_place") <= k)))
+    by_distance = Window.partitionBy(query_id).orderBy("distance_m")
+    whole = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cutoff = F.col("_cutoff")
+    queries, found = materialize(queries), []
+    for radius_m in radii_m:
+        met = _search(queries, query_id, sites.drop("_place"), radius_m, k, tie_m)
+        met = met.withColumn("_cutoff", F.nth_value("distance_m", k).over(whole) + tie_m)
+        best = met.where(cutoff.isNull() | (F.col("distance_m") <= cutoff))
+        if radius_m == radii_m[-1]:
+            found.append(best)
+            break
+        found.append(materialize(best.where(cutoff <= radius_m)))
+        queries = materialize(queries.join(found[-1], query_id, "left_anti"))
+        if queries.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, found).drop("_cutoff")
+
+
+def _search(
+    queries: DataFrame, query_id: str, sites: DataFrame, radius_m: float, k: int, tie_m: float
+) -> DataFrame:
+    """Pair each query with a few sites in the radius, among which are all its nearest."""
+    side = _cube_side(radius_m)
+    few = 8 * math.isqrt(rows_per_task(sites))
+    searching = _probe(queries, side).withColumn("reach", F.lit(chord_m(radius_m)))
+    boxes, found = _boxes(sites, side, side), []
+    own = Window.partitionBy(query_id)
+    while True:
+        # No nearest site is further away than the far corner of the boxes that hold k sites.
+        met = lookup_join(searching, boxes, ["cube"], "inner").where(_nearest() <= F.col("reach"))
+        met = met.withColumn("n_closer", F.sum("n_sites").over(own.orderBy(_furthest())))
+        enough = F.min(F.when(F.col("n_closer") >= k, _furthest())).over(own) + tie_m
+        promising = materialize(
+            met.withColumn("reach", F.least("reach", enough * _MARGIN))
+            .where(_nearest() <= F.col("reach"))
+            .select(
+                *queries.columns,
+                *_AXES,
+                "reach",
+                *named(cube="part", n_left=F.sum("n_sites").over(own)),
+            )
+        )
+        is_narrow = (F.col("n_left") <= few) | F.lit(side < _SMALLEST_CUBE_M)
+        pairs = lookup_join(promising.where(is_narrow), _in_cubes(sites, side), ["cube"], "inner")
+        found.append(pairs.where(_gap() <= F.col("reach")).withColumn("distance_m", arc_m(_gap())))
+        searching = promising.where(~is_narrow).drop("n_left")
+        if searching.isEmpty():
+            return _without_geometry(reduce(DataFrame.unionByName, found)).drop("reach", "n_left")
+        parent_side, side = side, side / (2 * _SPLIT)
+        boxes = _boxes(sites, parent_side, side)
+
+
+def _cube_side(radius_m: float) -> float:
+    return 2 * max(chord_m(radius_m), _SMALLEST_CUBE_M) * _MARGIN
+
+
+def _cube(point: Sequence[Column], side: float) -> Column:
+    return F.xxhash64(*(F.floor(coordinate / side) for coordinate in point))
+
+
+def _probe(queries: DataFrame, side: float) -> DataFrame:
+    """A row for each of the eight cubes that hold everything within half a side of a query."""
+    corner = [F.floor(F.col(axis) / side - 0.5) for axis in _AXES]
+    cubes = (
+        F.xxhash64(*(index + step for index, step in zip(corner, steps)))
+        for steps in product((0, 1), repeat=3)
+    )
+    return queries.withColumns(geocentric()).withColumn("cube", F.explode(F.array(*cubes)))
+
+
+def _as_sites(points: DataFrame) -> DataFrame:
+    in_space = {f"site_{axis}": value for axis, value in geocentric().items()}
+    return points.withColumns(in_space).drop("lon", "lat")
+
+
+def _site() -> list[Column]:
+    return [F.col(f"site_{axis}") for axis in _AXES]
+
+
+def _in_cubes(sites: DataFrame, side: float) -> DataFrame:
+    return sites.withColumn("cube", _cube(_site(), side))
+
+
+def _boxes(sites: DataFrame, side: float, part_side: float, **measures: Column) -> DataFrame:
+    """For each ``part`` of each ``cube``: the tight box around its sites, and their number."""
+    corners = {
+        f"{name}_{axis}": extreme(f"site_{axis}")
+        for name, extreme in (("low", F.min), ("high", F.max))
+        for axis in _AXES
+    }
+    parts = _in_cubes(sites, side).groupBy("cube", _cube(_site(), part_side).alias("part"))
+    return parts.agg(*named(**corners, n_sites=F.count("*"), **measures))
+
+
+def _gap() -> Column:
+    """The straight line from a query to a site."""
+    return _length([F.col(axis) - site for axis, site in zip(_AXES, _site())])
+
+
+def _nearest() -> Column:
+    """The straight line from a query to the nearest point of a box."""
+    return _length([F.greatest(-to_low, -to_high, F.lit(0.0)) for to_low, to_high in _insets()])
+
+
+def _furthest() -> Column:
+    """The straight line from a query to the furthest corner of a box."""
+    return _length([F.greatest(to_low, to_high) for to_low, to_high in _insets()])
+
+
+def _insets() -> list[tuple[Column, Column]]:
+    return [(F.col(a) - F.col(f"low_{a}"), F.col(f"high_{a}") - F.col(a)) for a in _AXES]
+
+
+def _length(offsets: Sequence[Column]) -> Column:
+    return F.sqrt(reduce(lambda total, square: total + square, (d * d for d in offsets)))
+
+
+def _without_geometry(pairs: DataFrame) -> DataFrame:
+    return pairs.drop("cube", *_AXES, *(f"site_{axis}" for axis in _AXES))
