@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+import tomllib
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, is_dataclass, replace
+from pathlib import Path
+from typing import Any
 
 CURRENT_EDITION = 2026
 
@@ -113,9 +117,9 @@ DELIVERED_SUBPARCEL_FIELDS = SubparcelFields(
 class RegistrySource:
     """A parcel registry: one layer of parcel shapes and one of the land cover inside them.
 
-    ``row_id_field`` gives the source row order, which settles repeated parcel keys; with ``None``
+    ``row_id_field`` gives the source row order, which settles repeated parcel keys; without one
     the rows are numbered in file order. ``eligible_classes`` overrides the decisions stored in
-    ``class_table``, which then need not exist.
+    ``class_table``, which then need not exist. With neither, the standard classes are eligible.
     """
 
     name: str = "registry"
@@ -127,7 +131,7 @@ class RegistrySource:
     geometry_field: str = "geom"
     row_id_field: str | None = "objectid"
     epsg: int = 3763
-    class_table: str = "cover_classes"
+    class_table: str | None = "cover_classes"
     eligible_classes: tuple[str, ...] | None = None
 
 
@@ -167,3 +171,42 @@ REGISTRY = RegistrySource()
 PLATFORM = PlatformSource()
 DELIVERIES = DeliverySource()
 LAND_SOURCES = (REGISTRY, PLATFORM)
+
+
+@dataclass(frozen=True)
+class Settings:
+    """All sources of a zone. ``priority`` names the land sources to integrate, best first."""
+
+    registry: RegistrySource = REGISTRY
+    platform: PlatformSource = PLATFORM
+    delivery: DeliverySource = DELIVERIES
+    priority: tuple[str, ...] = ("registry", "platform")
+
+    def __post_init__(self) -> None:
+        if not self.priority or not set(self.priority) <= {"registry", "platform"}:
+            raise ValueError(f"priority lists 'registry', 'platform' or both, not {self.priority}")
+
+    @property
+    def sources(self) -> tuple[LandSource, ...]:
+        """The land sources in priority order."""
+        return tuple(getattr(self, name) for name in self.priority)
+
+
+def load_settings(path: str | Path) -> Settings:
+    """The default settings, with whatever a TOML file says in their place."""
+    return _override(Settings(), tomllib.loads(Path(path).read_text(encoding="utf-8")))
+
+
+def _override(defaults: Any, given: Mapping[str, Any]) -> Any:
+    if unknown := sorted(given.keys() - vars(defaults).keys()):
+        raise ValueError(f"unknown settings {unknown}; the known ones here are {list(vars(defaults))}")
+    changes = {}
+    for name, value in given.items():
+        default = getattr(defaults, name)
+        if is_dataclass(default) != isinstance(value, Mapping):
+            raise ValueError(f"{name} must {'' if is_dataclass(default) else 'not '}be a section")
+        if is_dataclass(default):
+            changes[name] = _override(default, value)
+        else:
+            changes[name] = tuple(value) if isinstance(value, list) else value
+    return replace(defaults, **changes)

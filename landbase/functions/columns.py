@@ -1,4 +1,4 @@
-"""Aggregates that pick a value or a row by an explicit order, and other small column helpers."""
+"""Small helpers for building and naming columns."""
 
 from __future__ import annotations
 
@@ -7,28 +7,27 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
+# A column, or Spark SQL text such as a column's name. Text reaches the JVM in one call, whereas every
+# Column method takes about twenty, so long lists of aggregates are written as text.
+Expression = Column | str
 
 
-def as_column(value: ColumnOrName) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
+def as_column(value: Expression) -> Column:
+    """The expression as a column."""
+    return F.expr(value) if isinstance(value, str) else value
 
 
-def record(**fields: ColumnOrName) -> Column:
-    """A struct with the given field names."""
-    return F.struct(*named(**fields))
-
+def named(**columns: Expression) -> list[Column]:
+    """The expressions under their keyword names, ready for ``select`` or ``agg``."""
+    return [
+        F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
+        for name, value in columns.items()
+    ]
 
-def named(**columns: ColumnOrName) -> list[Column]:
-    """The columns under their keyword names, ready for ``select`` or ``agg``."""
-    return [as_column(column).alias(name) for name, column in columns.items()]
 
-
-def first_present(value: ColumnOrName, order: ColumnOrName) -> Column:
-    """Aggregate: the first non-null value by ``order``, however the rows are partitioned."""
-    value = as_column(value)
-    return F.min_by(value, F.when(value.isNotNull(), as_column(order)))
+def record(**fields: Expression) -> Column:
+    """A struct with the given field names."""
+    return F.struct(*named(**fields))
 
 
 def rows_of(records: Iterable[Column]) -> Column:

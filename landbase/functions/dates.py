@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import ColumnOrName
+from landbase.functions.columns import Expression
 
 _SECONDS_PER_DAY = 86_400
 
 
-def utc_date(instant: ColumnOrName) -> Column:
+def utc_date(instant: Expression) -> Column:
     """The UTC date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
-def utc_year(instant: ColumnOrName) -> Column:
+def utc_year(instant: Expression) -> Column:
     """The UTC year of a timestamp."""
     return F.year(utc_date(instant))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import ColumnOrName
+from landbase.functions.columns import Expression
 from landbase.functions.rings import Rings, nest, runs
 
 FAULTS = ("missing", "bad_vertex", "too_few_points", "open_ring", "self_crossing")
@@ -19,7 +19,7 @@ _EDGE_PAIRS_AT_ONCE = 1_000_000
 _DOUBTFUL_SIGN = 4e-16
 
 
-def shape_faults(geom: ColumnOrName) -> Column:
+def shape_faults(geom: Expression) -> Column:
     """The names of the shape's faults, an empty array if it is sound.
 
     ``missing`` (no vertex) and ``bad_vertex`` (one lacks two finite numbers) exclude the others.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import ColumnOrName, as_column
+from landbase.functions.columns import Expression, as_column
 
 # Narrow enough that sums, differences and products with a row count keep all eight decimals.
 HECTARES = "decimal(24,8)"
@@ -18,62 +18,62 @@ _ROW_COUNT = "decimal(13,0)"
 SQUARE_METRES_PER_HECTARE = 10_000
 
 
-def is_finite(value: ColumnOrName) -> Column:
+def is_finite(value: Expression) -> Column:
     """False for NaN, which Spark orders above every number, and for both infinities."""
-    return F.abs(value) < float("inf")
+    return F.abs(as_column(value)) < float("inf")
 
 
-def finite(value: ColumnOrName) -> Column:
+def finite(value: Expression) -> Column:
     """The number if it is finite, otherwise null."""
     return F.when(is_finite(value), as_column(value))
 
 
-def hectares(value: ColumnOrName) -> Column:
+def hectares(value: Expression) -> Column:
     """An area as an exact decimal with eight places; null unless finite and below 1e16."""
     return as_column(value).try_cast(HECTARES)
 
 
-def exact_sum(area: ColumnOrName) -> Column:
+def exact_sum(area: Expression) -> Column:
     """Aggregate: the exact sum of the finite areas, 0 if there is none."""
-    return F.coalesce(F.sum(hectares(area)), F.lit(0)).cast(HECTARES)
+    return F.zeroifnull(F.sum(hectares(area))).cast(HECTARES)
 
 
-def count_sum(count: ColumnOrName) -> Column:
+def count_sum(count: Expression) -> Column:
     """Aggregate: the sum of the counts, 0 if there is none."""
-    return F.coalesce(F.sum(count), F.lit(0))
+    return F.zeroifnull(F.sum(as_column(count)))
 
 
-def times(area: ColumnOrName, count: ColumnOrName) -> Column:
+def times(area: Expression, count: Expression) -> Column:
     """An exact area multiplied by a whole number."""
     return (hectares(area) * as_column(count).cast(_ROW_COUNT)).cast(HECTARES)
 
 
-def round_half_even(value: ColumnOrName, digits: int) -> Column:
+def round_half_even(value: Expression, digits: int) -> Column:
     """Scale the double, round half to even and scale back, as NumPy does; never gives -0.0."""
     scale = 10.0**digits
     return F.rint(as_column(value).cast("double") * scale) / scale + 0.0
 
 
-def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
+def ratio(part: Expression, whole: Expression) -> Column:
     """``part / whole`` as a double, null if ``whole`` is 0."""
     return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
 
 
-def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
+def percent(part: Expression, whole: Expression) -> Column:
     """``part`` as an unrounded percentage of ``whole``, null if that is 0."""
     return ratio(part, whole) * 100
 
 
-def non_uaa_area(area_ha: ColumnOrName, uaa_ha: ColumnOrName) -> Column:
+def non_uaa_area(area_ha: Expression, uaa_ha: Expression) -> Column:
     """Declared area that is not farmed, to four decimals; negative if more is farmed."""
     return round_half_even(as_column(area_ha).cast("double") - as_column(uaa_ha).cast("double"), 4)
 
 
-def uaa_share(area_ha: ColumnOrName, uaa_ha: ColumnOrName) -> Column:
+def uaa_share(area_ha: Expression, uaa_ha: Expression) -> Column:
     """Farmed percentage of the declared area, to two decimals; may exceed 100."""
     return round_half_even(percent(uaa_ha, area_ha), 2)
 
 
-def without_noise(value: ColumnOrName) -> Column:
+def without_noise(value: Expression) -> Column:
     """0 for a difference so small that only floating-point noise can have caused it."""
-    return F.when(F.abs(value) < 1e-9, 0.0).otherwise(as_column(value))
+    return F.when(F.abs(as_column(value)) < 1e-9, 0.0).otherwise(as_column(value))

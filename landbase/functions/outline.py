@@ -13,14 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import ColumnOrName
+from landbase.functions.columns import Expression
 from landbase.functions.rings import nest
 from landbase.functions.shapes import SHAPE_TYPE
 
 Ring = list[complex]
 
 
-def shape_from_segments(segments: ColumnOrName) -> Column:
+def shape_from_segments(segments: Expression) -> Column:
     """The shape bounded by [x0, y0, x1, y1] segments that have its inside on their left."""
     return F.arrow_udf(_shapes, SHAPE_TYPE)(segments)
 

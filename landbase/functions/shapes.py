@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import ColumnOrName, as_column
+from landbase.functions.columns import Expression, as_column
 from landbase.functions.projection import CoordinateSystem, grid_of
 from landbase.functions.rings import Rings, nest
 
@@ -24,7 +24,7 @@ SHAPE_TYPE = "array<array<array<array<double>>>>"
 _CANCELLED = 1e-14
 
 
-def reproject(geom: ColumnOrName, crs: CoordinateSystem) -> Column:
+def reproject(geom: Expression, crs: CoordinateSystem) -> Column:
     """The shape with every vertex as WGS84 [lon, lat]."""
     grid = grid_of(crs)
     if grid is None:
@@ -39,7 +39,7 @@ def reproject(geom: ColumnOrName, crs: CoordinateSystem) -> Column:
     return F.arrow_udf(to_degrees, SHAPE_TYPE)(geom)
 
 
-def centroid(geom: ColumnOrName, crs: CoordinateSystem) -> Column:
+def centroid(geom: Expression, crs: CoordinateSystem) -> Column:
     """Struct ``lon``, ``lat``: the planar centroid of the shape after conversion to degrees.
 
     A shape without area gives the length-weighted centre of its edges, and one without length its
@@ -60,22 +60,22 @@ def centroid(geom: ColumnOrName, crs: CoordinateSystem) -> Column:
     return F.arrow_udf(centroid_in_degrees, "struct<lon:double,lat:double>")(geom)
 
 
-def planar_area(geom: ColumnOrName) -> Column:
+def planar_area(geom: Expression) -> Column:
     """Shells less holes, in squared coordinate units; null with no vertex or a bad one."""
     return F.arrow_udf(_planar_area, "double")(geom)
 
 
-def bounds(geom: ColumnOrName) -> Column:
+def bounds(geom: Expression) -> Column:
     """Struct ``xmin``, ``ymin``, ``xmax``, ``ymax``; null with no vertex or a bad one."""
     return F.arrow_udf(_bounds, "struct<xmin:double,ymin:double,xmax:double,ymax:double>")(geom)
 
 
-def oriented_edges(geom: ColumnOrName) -> Column:
+def oriented_edges(geom: Expression) -> Column:
     """The shape's edges as structs ``x0``, ``y0``, ``x1``, ``y1``, with its inside on their left."""
     return F.arrow_udf(_oriented_edges, "array<struct<x0:double,y0:double,x1:double,y1:double>>")(geom)
 
 
-def contains(geom: ColumnOrName, x: ColumnOrName, y: ColumnOrName) -> Column:
+def contains(geom: Expression, x: Expression, y: Expression) -> Column:
     """Whether the point is inside some polygon's shell and in none of that polygon's holes."""
     x, y = as_column(x), as_column(y)
 

@@ -7,29 +7,30 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import ColumnOrName, as_column
+from landbase.functions.columns import Expression, as_column
 
 EARTH_RADIUS_M = 6_371_008.8
 
 
-def is_position(lon: ColumnOrName = "lon", lat: ColumnOrName = "lat") -> Column:
+def is_position(lon: Expression = "lon", lat: Expression = "lat") -> Column:
     """Whether both coordinates are in range; not true for null or NaN."""
     return as_column(lon).between(-180, 180) & as_column(lat).between(-90, 90)
 
 
 def distance_m(
-    lon_a: ColumnOrName, lat_a: ColumnOrName, lon_b: ColumnOrName, lat_b: ColumnOrName
+    lon_a: Expression, lat_a: Expression, lon_b: Expression, lat_b: Expression
 ) -> Column:
     """Great-circle metres between two points in degrees; exactly 0 for equal points."""
-    east = F.sin(F.radians(as_column(lon_b) - as_column(lon_a)) / 2)
-    north = F.sin(F.radians(as_column(lat_b) - as_column(lat_a)) / 2)
+    lon_a, lat_a, lon_b, lat_b = map(as_column, (lon_a, lat_a, lon_b, lat_b))
+    east = F.sin(F.radians(lon_b - lon_a) / 2)
+    north = F.sin(F.radians(lat_b - lat_a) / 2)
     haversine = north**2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east**2
     return arc_m(2 * EARTH_RADIUS_M * F.sqrt(haversine))
 
 
-def geocentric(lon: ColumnOrName = "lon", lat: ColumnOrName = "lat") -> dict[str, Column]:
+def geocentric(lon: Expression = "lon", lat: Expression = "lat") -> dict[str, Column]:
     """A position as ``x``, ``y`` and ``z`` in metres from the centre of the Earth."""
-    lon, lat = F.radians(lon), F.radians(lat)
+    lon, lat = F.radians(as_column(lon)), F.radians(as_column(lat))
     return {
         "x": EARTH_RADIUS_M * F.cos(lat) * F.cos(lon),
         "y": EARTH_RADIUS_M * F.cos(lat) * F.sin(lon),

@@ -8,34 +8,40 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from landbase.functions.columns import ColumnOrName, as_column
+from landbase.functions.columns import Expression, as_column
 
 # All Unicode white space, which ends at U+3000. Spark's own ``trim`` removes plain spaces only.
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
-def normalize_key(key: ColumnOrName) -> Column:
+def normalize_key(key: Expression) -> Column:
     """A join key as text without outer white space; case and leading zeros stay, null stays null."""
-    return F.btrim(as_column(key).cast("string"), F.lit(WHITESPACE))
+    text = as_column(key).cast("string")
+    # In this form a later test for null is made on the stored field, in the scan, without trimming.
+    return F.when(F.isnotnull(text), F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITESPACE)))
 
 
-def tax_number(typed: ColumnOrName) -> Column:
+def digits(typed: Expression) -> Column:
+    """The text's ASCII digits, in order."""
+    return F.regexp_replace(as_column(typed), "[^0-9]+", "")
+
+
+def tax_number(typed: Expression) -> Column:
     """The number that the text's ASCII digits spell, null unless there are 1 to 18 of them."""
-    digits = F.regexp_replace(typed, "[^0-9]+", "")
-    return F.when(F.length(digits).between(1, 18), digits.try_cast("long"))
+    return F.when(F.length(digits(typed)).between(1, 18), digits(typed).try_cast("long"))
 
 
-def fold_label(label: ColumnOrName) -> Column:
+def fold_label(label: Expression) -> Column:
     """A label without outer white space, accents or capitals."""
     return _plain_letters(normalize_key(label))
 
 
-def fold_name(name: ColumnOrName) -> Column:
+def fold_name(name: Expression) -> Column:
     """A name as unaccented lower-case words of letters and digits, one space apart."""
     return F.trim(F.regexp_replace(_plain_letters(name), "[^a-z0-9]+", " "))
 
 
-def _plain_letters(text: ColumnOrName) -> Column:
+def _plain_letters(text: Expression) -> Column:
     decomposed = F.arrow_udf(_decompose, StringType())(text)
     return F.lower(F.regexp_replace(decomposed, r"\p{M}+", ""))
 

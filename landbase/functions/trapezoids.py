@@ -12,14 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import ColumnOrName
+from landbase.functions.columns import Expression
 from landbase.functions.faults import crossing_edges, fault_flags
 from landbase.functions.rings import Rings, nest, runs
 
 _SIDES = ("x0", "x1", "low0", "low1", "high0", "high1")
 
 
-def trapezoids(geom: ColumnOrName) -> Column:
+def trapezoids(geom: Expression) -> Column:
     """The union of the shape's polygons, each less its holes; null if the shape has a fault."""
     fields = ",".join(f"{side}:double" for side in _SIDES)
     return F.arrow_udf(_trapezoids, f"array<struct<{fields}>>")(geom)

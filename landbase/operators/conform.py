@@ -4,26 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from landbase.functions.columns import named
 from landbase.functions.numbers import finite, round_half_even
 from landbase.functions.text import normalize_key
 
-_WHOLE_NUMBERS = ("objectid", "holding_id")
-_MEASURES = ("area_ha", "sub_area_ha", "uaa_ha", "lon", "lat")
 _KEYS = ("parcel_id", "parent_id")
-_TEXTS = (
-    "holding_name",
-    "parcel_label",
-    "parish",
-    "municipality",
-    "subparcel_id",
-    "land_cover",
-    "farm_code",
-    "tax_ref",
-)
+_NAMES = ("holding_name", "parcel_label", "parish", "municipality")
+_CODES = ("subparcel_id", "land_cover", "farm_code", "tax_ref")
+_MEASURES = ("area_ha", "sub_area_ha", "uaa_ha", "lon", "lat")
+_TYPES = {
+    **dict.fromkeys(("objectid", "holding_id"), "bigint"),
+    **dict.fromkeys(_KEYS + _NAMES + _CODES, "string"),
+    **dict.fromkeys(_MEASURES, "double"),
+}
 
 
 class MissingFieldsError(ValueError):
@@ -56,21 +53,15 @@ def conform_columns(table: DataFrame, mapping: Mapping[str, str], clean_keys: bo
     """
     require_fields([("the table", table, mapping.values())])
     # Picked by position, since source names may hold dots or differ from each other only in case.
-    position = {name: f"_{i}" for i, name in enumerate(table.columns)}
-    numbered = table.toDF(*(f"_{i}" for i in range(len(table.columns))))
-
-    def typed(name: str, value: Column) -> Column:
-        if name in _KEYS and clean_keys:
-            return normalize_key(value)
-        if name in _KEYS + _TEXTS:
-            return value.cast("string")
-        if name in _MEASURES:
-            return finite(value.try_cast("double"))
-        return value.try_cast("long") if name in _WHOLE_NUMBERS else value
-
-    return numbered.select(
-        *(typed(name, F.col(position[field])).alias(name) for name, field in mapping.items())
-    )
+    places = [f"_{i}" for i in range(len(table.columns))]
+    place_of = dict(zip(table.columns, places, strict=True))
+    casts = {
+        name: f"try_cast({place_of[field]} AS {_TYPES[name]})" if name in _TYPES else place_of[field]
+        for name, field in mapping.items()
+    }
+    keys = {name: normalize_key(name) for name in mapping if clean_keys and name in _KEYS}
+    measures = {name: finite(name) for name in mapping if name in _MEASURES}
+    return table.toDF(*places).select(*named(**casts)).withColumns(keys | measures)
 
 
 def round_measures(table: DataFrame, digits: Mapping[str, int]) -> DataFrame:
@@ -81,4 +72,4 @@ def round_measures(table: DataFrame, digits: Mapping[str, int]) -> DataFrame:
 def as_doubles(table: DataFrame) -> DataFrame:
     """Turn exact decimal areas into the doubles that results are published as."""
     exact = [field.name for field in table.schema if isinstance(field.dataType, DecimalType)]
-    return table.withColumns({name: F.col(name).cast("double") for name in exact})
+    return table.withColumns({name: F.expr(f"double(`{name}`)") for name in exact})

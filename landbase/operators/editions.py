@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import ColumnOrName, named, record, rows_of
+from landbase.functions.columns import Expression, named, record, rows_of
 from landbase.functions.numbers import exact_sum, percent
 from landbase.operators.seats import holding_baseline
 from landbase.operators.surface import (
-    RepeatedKeys,
     collapse_records,
+    cover_measures,
+    flag_eligible,
     list_pieces,
-    parcel_rollup,
     with_holding,
     with_key,
 )
@@ -30,8 +30,8 @@ EDITION_PARCEL_COLUMNS = (
 
 def archived_parcels(archive: DataFrame, classes: DataFrame) -> DataFrame:
     """One row per edition and key. Records carry their own pieces, so nothing is multiplied."""
-    pieces = list_pieces(archive.select("edition", "parcel_id", "pieces"))
-    return parcel_rollup(archive.drop("pieces"), pieces, classes, RepeatedKeys.MERGE, ["edition"])
+    pieces = flag_eligible(list_pieces(archive), classes)
+    return collapse_records(pieces, by=["edition"], **cover_measures())
 
 
 def edition_holdings(edition_parcels: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def edition_holdings(edition_parcels: DataFrame) -> DataFrame:
     )
 
 
-def a_year_earlier(value: ColumnOrName, key: str, year: str = "edition") -> Column:
+def a_year_earlier(value: Expression, key: str, year: str = "edition") -> Column:
     """Window: a key's value exactly one year before, in a table with one row per key and year."""
     years = Window.partitionBy(key).orderBy(year)
     return F.when(F.lag(year).over(years) + 1 == F.col(year), F.lag(value).over(years))

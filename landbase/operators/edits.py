@@ -66,10 +66,11 @@ def unedited_state(parcels: DataFrame) -> DataFrame:
     return parcels.withColumns(marks | {"is_deleted": F.lit(False)})
 
 
-def effective_changes(state: DataFrame, edited: DataFrame) -> DataFrame:
+def effective_changes(state: DataFrame, edits: DataFrame, classes: DataFrame) -> DataFrame:
     """The edited parcels that are newer than the state, each with the row it ``replaces``, if any."""
-    # Narrowed first, so that a small batch can be broadcast and the state is only scanned.
-    touched = state.join(edited.select("parcel_id"), "parcel_id", "left_semi")
+    edited = edited_parcels(winning_edits(edits), classes)
+    # Narrowed first, so that Spark can broadcast a small batch and the state is only scanned.
+    touched = state.join(edits.select("parcel_id").distinct(), "parcel_id", "left_semi")
     stored = touched.select("parcel_id", F.struct(*state.columns).alias("replaces"))
     new, old = (F.struct(f"{row}last_edited_at", f"{row}last_edit_id") for row in ("", "replaces."))
     is_newer = F.col("replaces.last_edit_id").isNull() | (new > old)

@@ -147,13 +147,13 @@ def well_pressure(
     """Each located well's mean nitrate beside the parcels, holdings and UAA within the radius."""
     wells = located_wells(wells)
     land = parcels.where(F.isnotnull("lon")).select("holding_id", "source", "uaa_ha", "lon", "lat")
-    spots = materialize(wells.select("lon", "lat").distinct())
+    spots = wells.select("lon", "lat").distinct()
     counts = {"n_parcels": F.count("*"), "n_holdings": F.count_distinct("holding_id")}
     areas = {"uaa_ha": exact_sum("uaa_ha")} | {
         f"{name}_uaa_ha": exact_sum(F.when(F.col("source") == name, F.col("uaa_ha")))
         for name in shown_sources
     }
-    around = pairs_within(spots, materialize(land), radius_m)
+    around = pairs_within(spots, land, radius_m)
     pressure = around.groupBy("lon", "lat").agg(*named(**counts, **areas))
     totals = (F.zeroifnull(name).alias(name) for name in (*counts, *areas, "n_samples"))
     return (

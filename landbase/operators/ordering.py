@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import ColumnOrName
+from landbase.functions.columns import Expression
 from landbase.operators.skew import MAX_HOT_KEYS, lookup_join, rows_per_task
 from landbase.workspace import materialize
 
@@ -25,12 +25,12 @@ class OrderedGroups:
     """Rows grouped by ``keys``, each group ascending by ``order``, which must leave no ties."""
 
     keys: Sequence[str]
-    order: Sequence[ColumnOrName]
+    order: Sequence[Expression]
     ordinary: DataFrame
     sliced: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> OrderedGroups:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Expression]) -> OrderedGroups:
         """Store the rows, count each group and slice the hot ones. Null is a key like any other."""
         rows, limit = materialize(rows), rows_per_task(rows)
         tagged = rows.withColumn("_group", F.xxhash64(F.lit(0), *keys))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from landbase.functions.columns import named
 from landbase.functions.sphere import arc_m, chord_m, geocentric
 from landbase.operators.skew import lookup_join, rows_per_task, spread_join
-from landbase.workspace import materialize
+from landbase.workspace import materialize, materialize_all
 
 _AXES = "xyz"
 _SPLIT = 4
@@ -31,10 +31,11 @@ _MARGIN = 1 + 1e-6
 
 
 def pairs_within(queries: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
-    """Every query, with its position, beside every site that is at most ``radius_m`` away."""
+    """Every query, with its position, beside every site within ``radius_m``, and their ``distance_m``."""
     reach, side = chord_m(radius_m), _cube_side(radius_m)
-    met = spread_join(_probe(queries, side), _in_cubes(_as_sites(sites), side), "cube")
-    return _without_geometry(met.where(_gap() <= reach))
+    queries, sites = materialize_all(queries, _as_sites(sites))
+    met = spread_join(_probe(queries, side), _in_cubes(sites, side), "cube")
+    return _without_geometry(met.where(_gap() <= reach).withColumn("distance_m", arc_m(_gap())))
 
 
 def weight_within(queries: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:

@@ -17,30 +17,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landbase.config import BASELINE_COLUMNS
-from landbase.functions.columns import ColumnOrName, first_present, named, record
-from landbase.functions.numbers import count_sum, exact_sum, non_uaa_area, uaa_share
+from landbase.functions.columns import named
+from landbase.functions.numbers import HECTARES, non_uaa_area, uaa_share
 from landbase.operators.ordering import OrderedGroups
 from landbase.operators.skew import lookup_join
 from landbase.operators.surface import complete_parcels, with_holding
 
-_SEAT_PARISH = {
-    "seat_parish": "parish",
-    "seat_parish_uaa_ha": "uaa_ha",
-    "seat_parish_area_ha": "area_ha",
-    "seat_parish_n_parcels": "n_parcels",
+# Ascending sort keys for: most UAA, then most declared area with unknown last. The areas were summed
+# exactly, so equal sums give equal doubles however the rows were partitioned.
+_LARGEST_FIRST = ("-double(uaa_ha)", "coalesce(-double(area_ha), double('infinity'))")
+
+_AREA_SUMS = {name: f"cast(coalesce(sum({name}), 0) AS {HECTARES})" for name in ("uaa_ha", "area_ha")}
+_COUNTS = {
+    "n_parcels": "count(*)",
+    # Goes by eligible sub-parcels whatever their area, and by UAA only for sources that have none.
+    "n_uaa_parcels": "count_if(coalesce(n_uaa_subparcels > 0, uaa_ha > 0))",
+    "n_subparcels": "coalesce(sum(n_subparcels), 0)",
+    "n_uaa_subparcels": "coalesce(sum(n_uaa_subparcels), 0)",
 }
-_OWN_TO_SEAT = {
-    "seat_parcel_id": "parcel_id",
-    "seat_parcel_uaa_ha": "uaa_ha",
-    "seat_municipality": "municipality",
+_TOTALS = {
+    "first_named": "min(struct(parcel_id, holding_name)) FILTER (WHERE holding_name IS NOT NULL)",
+    **_AREA_SUMS,
+    **_COUNTS,
 }
-_BORROWABLE = {
-    "seat_parcel_label": "parcel_label",
-    "seat_parcel_area_ha": "area_ha",
-    "lat": "lat",
-    "lon": "lon",
-}
-_COUNTS = ("n_parcels", "n_uaa_parcels", "n_subparcels", "n_uaa_subparcels")
+_SEAT_PARISH = (
+    "parish AS seat_parish, double(uaa_ha) AS seat_parish_uaa_ha,"
+    " double(area_ha) AS seat_parish_area_ha, n_parcels AS seat_parish_n_parcels"
+)
+_SEAT_PARCEL = (
+    "parcel_id AS seat_parcel_id, double(uaa_ha) AS seat_parcel_uaa_ha, municipality AS seat_municipality"
+)
 
 
 def holding_baseline(parcels: DataFrame, borrow: bool = True, by: Sequence[str] = ()) -> DataFrame:
@@ -49,63 +55,56 @@ def holding_baseline(parcels: DataFrame, borrow: bool = True, by: Sequence[str]
     With ``borrow``, a label, declared area or position that the seat parcel lacks comes from the
     next-ranked parcel of the dominant parish that has it. ``by`` names further key columns.
     """
-    keys = [*by, "holding_id"]
-    seat = _seat_measures(borrow)
+    keys = ["holding_id", *by]
     per_parish = (
-        _with_precedence(with_holding(complete_parcels(parcels)))
+        with_holding(complete_parcels(parcels))
         .groupBy(*keys, "parish")
-        .agg(*named(**_total_measures(), **seat))
+        .agg(*named(**_TOTALS, **_seat_measures(borrow)))
     )
+    # The position has an aggregate of its own, so that a job that needs none never reads a shape.
     holdings = per_parish.groupBy(*keys).agg(
         *named(
-            first_named=F.min("first_named"),
-            uaa_ha=exact_sum("uaa_ha"),
-            area_ha=exact_sum("area_ha"),
-            **{name: count_sum(name) for name in _COUNTS},
-            n_parishes=F.count("parish"),
-            # One aggregate per column, so that a job that needs no position never reads a shape.
-            **{name: of_dominant_parish(source) for name, source in _SEAT_PARISH.items()},
-            **{name: of_dominant_parish(name) for name in seat},
+            first_named="min(first_named)",
+            **_AREA_SUMS,
+            **{name: f"sum({name})" for name in _COUNTS},
+            n_parishes="count(parish)",
+            seat=of_dominant_parish(f"struct({_SEAT_PARISH}, parcel.*)"),
+            details=of_dominant_parish("struct(seat_parcel_label, seat_parcel_area_ha)"),
+            position=of_dominant_parish("position"),
         )
     )
-    return _finish_totals(holdings).select(*by, *BASELINE_COLUMNS, "seat_municipality", "n_parishes")
+    unpacked = holdings.select("*", "seat.*", "details.*", "position.*", *_derived_totals())
+    return unpacked.select(*by, *BASELINE_COLUMNS, "seat_municipality", "n_parishes")
 
 
 def holding_totals(parcels: DataFrame) -> DataFrame:
     """Each holding's name, areas, farmed share and counts: the first ten baseline columns."""
-    holdings = with_holding(parcels).groupBy("holding_id").agg(*named(**_total_measures()))
-    return _finish_totals(holdings).select(*BASELINE_COLUMNS[:10])
-
-
-def count_uaa_parcels() -> Column:
-    """Aggregate: parcels with an eligible sub-parcel, or with UAA if their source has none."""
-    return F.count_if(F.coalesce(F.col("n_uaa_subparcels") > 0, F.col("uaa_ha") > 0))
+    holdings = with_holding(parcels).groupBy("holding_id").agg(*named(**_TOTALS))
+    return holdings.select("*", *_derived_totals()).select(*BASELINE_COLUMNS[:10])
 
 
 def holding_parish_rollup(parcels: DataFrame) -> DataFrame:
     """UAA, declared area and parcels of each holding in each parish, by its exact name."""
-    placed = with_holding(parcels).where(F.col("parish").isNotNull())
-    return placed.groupBy("holding_id", "parish").agg(
-        *named(uaa_ha=exact_sum("uaa_ha"), area_ha=exact_sum("area_ha"), n_parcels=F.count("*"))
-    )
+    placed = with_holding(parcels).where("parish IS NOT NULL")
+    return placed.groupBy("holding_id", "parish").agg(*named(**_AREA_SUMS, n_parcels="count(*)"))
 
 
 def rank_within_holding(table: DataFrame, tie_key: str, name: str) -> DataFrame:
     """Number each holding's rows from 1: by UAA, then declared area, then ``tie_key``."""
-    ranked = OrderedGroups.of(table, ["holding_id"], _precedence(tie_key)).numbered(name).rows()
+    order = [*map(F.expr, _LARGEST_FIRST), tie_key]
+    ranked = OrderedGroups.of(table, ["holding_id"], order).numbered(name).rows()
     return ranked.withColumn(name, F.col(name).cast("int"))
 
 
 def dominant_parish(holding_parishes: DataFrame) -> DataFrame:
     """Each holding's dominant parish, with the holding's figures there."""
-    best = of_dominant_parish(record(**_SEAT_PARISH))
-    holdings = holding_parishes.groupBy("holding_id").agg(best.alias("best"))
-    return holdings.select("holding_id", "best.*")
+    best = named(best=of_dominant_parish(f"struct({_SEAT_PARISH})"))
+    return holding_parishes.groupBy("holding_id").agg(*best).select("holding_id", "best.*")
 
 
-def of_dominant_parish(value: ColumnOrName) -> Column:
+def of_dominant_parish(value: str) -> str:
     """Aggregate over a holding's rows per parish: the value in its dominant parish, if it has one."""
-    return F.min_by(value, F.when(F.isnotnull("parish"), F.struct(*_precedence("parish"))))
+    return _of_largest(value, tie_key="parish", among="parish IS NOT NULL")
 
 
 def attach_seat_parish(parcels: DataFrame, dominant: DataFrame) -> DataFrame:
@@ -115,47 +114,38 @@ def attach_seat_parish(parcels: DataFrame, dominant: DataFrame) -> DataFrame:
 
 def seat_candidates(tagged_parcels: DataFrame) -> DataFrame:
     """The tagged parcels that lie in their holding's dominant parish."""
-    return tagged_parcels.where(F.col("parish") == F.col("seat_parish")).drop("seat_parish")
+    return tagged_parcels.where("parish = seat_parish").drop("seat_parish")
 
 
 def seat_parcel(candidates: DataFrame, borrow: bool = True) -> DataFrame:
-    """Each holding's seat parcel among its candidates, with its label, areas and position."""
-    return _with_precedence(candidates).groupBy("holding_id").agg(*named(**_seat_measures(borrow)))
-
+    """Each holding's seat parcel among its candidates, with its municipality, label, areas and position."""
+    seats = candidates.groupBy("holding_id").agg(*named(**_seat_measures(borrow)))
+    return seats.select("holding_id", "parcel.*", "seat_parcel_label", "seat_parcel_area_ha", "position.*")
 
-def _precedence(tie_key: str) -> list[Column]:
-    """Ascending sort keys for: most UAA, most declared area with unknown last, smallest key."""
-    return [-F.col("uaa_ha"), F.col("area_ha").isNull(), -F.col("area_ha"), F.col(tie_key)]
 
+def _seat_measures(borrow: bool) -> dict[str, str]:
+    """Aggregates over the parcels of one parish: the seat that they would give."""
 
-def _with_precedence(parcels: DataFrame) -> DataFrame:
-    return parcels.withColumn("precedence", F.struct(*_precedence("parcel_id")))
+    def borrowable(value: str, needs: str) -> str:
+        return _of_largest(value, "parcel_id", among=f"{needs} IS NOT NULL" if borrow else "true")
 
-
-def _seat_measures(borrow: bool) -> dict[str, Column]:
-    pick = first_present if borrow else F.min_by
-    own = {name: F.min_by(source, "precedence") for name, source in _OWN_TO_SEAT.items()}
-    return own | {name: pick(source, "precedence") for name, source in _BORROWABLE.items()}
-
-
-def _total_measures() -> dict[str, Column]:
-    is_named = F.col("holding_name").isNotNull()
     return {
-        "first_named": F.min(F.when(is_named, F.struct("parcel_id", "holding_name"))),
-        "uaa_ha": exact_sum("uaa_ha"),
-        "area_ha": exact_sum("area_ha"),
-        "n_parcels": F.count("*"),
-        "n_uaa_parcels": count_uaa_parcels(),
-        "n_subparcels": count_sum("n_subparcels"),
-        "n_uaa_subparcels": count_sum("n_uaa_subparcels"),
+        "parcel": _of_largest(f"struct({_SEAT_PARCEL})", "parcel_id"),
+        "seat_parcel_label": borrowable("parcel_label", needs="parcel_label"),
+        "seat_parcel_area_ha": borrowable("double(area_ha)", needs="area_ha"),
+        "position": borrowable("struct(lat, lon)", needs="lon"),
     }
 
 
-def _finish_totals(holdings: DataFrame) -> DataFrame:
-    return holdings.withColumns(
-        {
-            "holding_name": F.col("first_named.holding_name"),
-            "non_uaa_ha": non_uaa_area("area_ha", "uaa_ha"),
-            "uaa_pct": uaa_share("area_ha", "uaa_ha"),
-        }
+def _of_largest(value: str, tie_key: str, among: str = "true") -> str:
+    """Aggregate: the value on the largest of the rows that meet the condition ``among``."""
+    order = ", ".join([*_LARGEST_FIRST, tie_key])
+    return f"(min(struct({order}, {value} AS value)) FILTER (WHERE {among})).value"
+
+
+def _derived_totals() -> list[Column]:
+    return named(
+        holding_name="first_named.holding_name",
+        non_uaa_ha=non_uaa_area("area_ha", "uaa_ha"),
+        uaa_pct=uaa_share("area_ha", "uaa_ha"),
     )

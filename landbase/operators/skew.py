@@ -33,7 +33,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     Whether the table is small enough to broadcast is left to Spark's check of its size.
     """
     own_names = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(own)) for key, own in own_names.items()]
+    same_key = F.expr(" AND ".join(f"`{key}` <=> {own}" for key, own in own_names.items()))
     return rows.join(table.withColumnsRenamed(own_names), same_key, how).drop(*own_names.values())
 
 

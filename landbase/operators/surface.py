@@ -1,7 +1,7 @@
 """Utilised agricultural area (UAA): from land-cover sub-parcels to one row per parcel.
 
 *Records* are the conformed rows of the parcel layer, in which a key may repeat. *Parcels* have one
-row per key. ``by`` names further key columns, such as the edition.
+row per key.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import first_present, named
+from landbase.functions.columns import Expression, named
 from landbase.functions.numbers import HECTARES, exact_sum, finite, hectares, times
 from landbase.operators.skew import lookup_join, spread_join
 
@@ -47,41 +47,48 @@ def flag_eligible(rows: DataFrame, classes: DataFrame) -> DataFrame:
         *named(land_cover="cover_label", is_uaa="eligible", crop_group="crop_group")
     )
     flagged = lookup_join(rows, eligible, ["land_cover"])
-    return flagged.withColumn("is_uaa", F.col("is_uaa").isNotNull())
+    return flagged.withColumn("is_uaa", F.isnotnull("is_uaa"))
 
 
 def eligible_area(rows: DataFrame) -> DataFrame:
     """Add ``sub_uaa_ha``: the flagged sub-parcel's area if it is eligible, otherwise 0."""
-    return rows.withColumn("sub_uaa_ha", F.when(F.col("is_uaa"), F.col("sub_area_ha")).otherwise(0))
+    return rows.withColumn("sub_uaa_ha", F.expr("if(is_uaa, sub_area_ha, 0)"))
 
 
-def cover_measures() -> dict[str, Column]:
+def cover_measures() -> dict[str, Expression]:
     """Aggregates over flagged sub-parcels: UAA, numbered sub-parcels and eligible ones."""
     return {
-        "uaa_ha": exact_sum(F.when(F.col("is_uaa"), F.col("sub_area_ha"))),
-        "n_subparcels": F.count("subparcel_id"),
-        "n_uaa_subparcels": F.count_if("is_uaa"),
+        "uaa_ha": exact_sum("if(is_uaa, sub_area_ha, NULL)"),
+        "n_subparcels": "count(subparcel_id)",
+        "n_uaa_subparcels": "count_if(is_uaa)",
     }
 
 
 def with_key(rows: DataFrame) -> DataFrame:
     """The rows that have a parcel key. An empty key is a key."""
-    return rows.where(F.col("parcel_id").isNotNull())
+    return rows.where("parcel_id IS NOT NULL")
 
 
 def with_holding(rows: DataFrame) -> DataFrame:
     """The rows that belong to a holding."""
-    return rows.where(F.col("holding_id").isNotNull())
+    return rows.where("holding_id IS NOT NULL")
 
 
 def collapse_records(
-    records: DataFrame, repeats: RepeatedKeys = RepeatedKeys.MERGE, by: Sequence[str] = ()
+    records: DataFrame,
+    repeats: RepeatedKeys = RepeatedKeys.MERGE,
+    by: Sequence[str] = (),
+    **measures: Expression,
 ) -> DataFrame:
-    """One row per parcel key, settled by ``objectid`` order, with its number of records."""
-    keys = [*by, "parcel_id"]
-    pick = F.min_by if repeats is RepeatedKeys.FIRST else first_present
-    attributes = {name: pick(name, "objectid") for name in records.drop(*keys, "objectid").columns}
-    parcels = with_key(records).groupBy(*keys).agg(*named(**attributes, n_records=F.count("*")))
+    """One row per parcel key: its attributes, settled by ``objectid`` order, and any ``measures``.
+
+    ``by`` names further key columns, such as the edition.
+    """
+    present = [name for name in records.columns if name in PARCEL_TYPES and name != "parcel_id"]
+    first = {name: f"min_by({name}, objectid)" for name in present}
+    if repeats is not RepeatedKeys.FIRST:
+        first = {name: f"{value} FILTER (WHERE {name} IS NOT NULL)" for name, value in first.items()}
+    parcels = with_key(records).groupBy("parcel_id", *by).agg(*named(**first, **measures))
     return parcels.withColumn("area_ha", hectares("area_ha"))
 
 
@@ -90,7 +97,6 @@ def parcel_rollup(
     subparcels: DataFrame,
     classes: DataFrame,
     repeats: RepeatedKeys = RepeatedKeys.MULTIPLY,
-    by: Sequence[str] = (),
     extra_areas: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One row per parcel key with its attributes, UAA and sub-parcel counts.
@@ -99,19 +105,18 @@ def parcel_rollup(
     ``extra_areas`` adds a column with the area of the flagged sub-parcels that meet its condition.
     Both layers are reduced to one row per key before they meet, so no key can be hot in the join.
     """
-    keys = [*by, "parcel_id"]
     extras = {
         name: exact_sum(F.when(condition, F.col("sub_area_ha")))
         for name, condition in (extra_areas or {}).items()
     }
     flagged = flag_eligible(with_key(subparcels), classes)
-    cover = flagged.groupBy(*keys).agg(*named(**cover_measures(), **extras))
-    parcels = collapse_records(records, repeats, by).join(cover, keys, "left")
+    cover = flagged.groupBy("parcel_id").agg(*named(**cover_measures(), **extras))
+    parcels = collapse_records(records, repeats, n_records="count(*)").join(cover, "parcel_id", "left")
 
     k = F.col("n_records") if repeats is RepeatedKeys.MULTIPLY else F.lit(1)
     areas = {name: times(F.zeroifnull(name), k) for name in ("uaa_ha", *extras)}
     counts = {name: F.zeroifnull(name) * k for name in ("n_subparcels", "n_uaa_subparcels")}
-    return parcels.withColumns({"has_subparcels": F.isnotnull("uaa_ha"), **areas, **counts})
+    return parcels.withColumns({"has_subparcels": F.isnotnull("n_subparcels"), **areas, **counts})
 
 
 def complete_parcels(parcels: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landbase.config import BASELINE_COLUMNS, REGISTRY, RegistrySource
@@ -12,10 +12,10 @@ from landbase.operators import diagnostics, export, land_use, seats, surface
 from landbase.operators.conform import as_doubles
 from landbase.operators.surface import RepeatedKeys
 from landbase.plans.inputs import Registry
-from landbase.sources.csv_files import read_csv, write_csv
+from landbase.sources.csv_files import write_csv
 from landbase.sources.folders import output_folder, write_table
-from landbase.sources.geojson_files import read_geojson, write_geojson
-from landbase.workspace import materialize
+from landbase.sources.geojson_files import write_geojson
+from landbase.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
 
@@ -55,8 +55,7 @@ def baseline_csv_export(
 ) -> DataFrame:
     """Publish all holdings as ``holdings_csv``, and return the records read back from it."""
     folder = output_folder(spark, output_dir, "baseline_csv_export")
-    write_csv(holding_baseline(spark, data_dir, registry), folder)
-    return read_csv(spark, folder)
+    return write_csv(holding_baseline(spark, data_dir, registry), folder)
 
 
 def seat_geojson_export(
@@ -67,8 +66,7 @@ def seat_geojson_export(
 ) -> DataFrame:
     """Publish the located holdings as ``seats_geojson``, and return the features read back."""
     folder = output_folder(spark, output_dir, "seat_geojson_export")
-    write_geojson(materialize(holding_baseline(spark, data_dir, registry)), folder)
-    return read_geojson(spark, folder)
+    return write_geojson(materialize(holding_baseline(spark, data_dir, registry)), folder)
 
 
 def baseline_full_run(
@@ -83,29 +81,27 @@ def baseline_full_run(
     missing. Logs each layer's fields and size, parcels without sub-parcels and the zone summary.
     """
     layers = Registry(spark, data_dir, registry)
-    n_parcel_rows = _report_layer(registry.parcel_layer, layers.parcel_layer)
-    n_subparcel_rows = _report_layer(registry.subparcel_layer, layers.subparcel_layer)
-
-    parcels = materialize(layers.parcels())
-    n_parcels, n_childless = parcels.agg(F.count("*"), F.count_if(~F.col("has_subparcels"))).first()
-    if n_childless:
-        log.warning("%d of %d parcels have no sub-parcels, and so no UAA", n_childless, n_parcels)
-
-    baseline = materialize(seats.holding_baseline(parcels))
+    n_parcel_rows, n_subparcel_rows = run_together(
+        spark,
+        lambda: _report_layer(registry.parcel_layer, layers.parcel_layer),
+        lambda: _report_layer(registry.subparcel_layer, layers.subparcel_layer),
+    )
+    parcels = layers.parcels()
     folder = output_folder(spark, output_dir, "baseline_full_run")
-    write_csv(baseline, folder)
-    write_geojson(baseline, folder)
-    summary = write_table(as_doubles(diagnostics.zone_summary(baseline)), folder, "zone_summary")
-    log.info("Published in %s. Zone summary: %s", folder, summary.first().asDict())
-
-    def counted(**counts: int) -> list:
-        return [F.lit(count).cast("long").alias(name) for name, count in counts.items()]
-
+    n_parcels, baseline = run_together(
+        spark, lambda: _report_parcels(parcels), lambda: materialize(seats.holding_baseline(parcels))
+    )
+    n_csv_records, n_points, summary = run_together(
+        spark,
+        lambda: write_csv(baseline, folder).count(),
+        lambda: write_geojson(baseline, folder).count(),
+        lambda: write_table(as_doubles(diagnostics.zone_summary(baseline)), folder, "zone_summary").first(),
+    )
+    log.info("Published in %s. Zone summary: %s", folder, summary.asDict())
     return diagnostics.stage_counts(baseline).drop("n_located").select(
-        *counted(n_parcel_rows=n_parcel_rows, n_subparcel_rows=n_subparcel_rows, n_parcels=n_parcels),
+        *_constants(n_parcel_rows=n_parcel_rows, n_subparcel_rows=n_subparcel_rows, n_parcels=n_parcels),
         "*",
-        *counted(n_csv_records=read_csv(spark, folder).count()),
-        *counted(n_points=read_geojson(spark, folder).count()),
+        *_constants(n_csv_records=n_csv_records, n_points=n_points),
     )
 
 
@@ -153,3 +149,14 @@ def _report_layer(name: str, layer: DataFrame) -> int:
     n_rows = layer.count()
     log.info("Layer %s has %d rows and the fields %s", name, n_rows, ", ".join(layer.columns))
     return n_rows
+
+
+def _report_parcels(parcels: DataFrame) -> int:
+    n_parcels, n_childless = parcels.selectExpr("count(*)", "count_if(NOT has_subparcels)").first()
+    if n_childless:
+        log.warning("%d of %d parcels have no sub-parcels, and so no UAA", n_childless, n_parcels)
+    return n_parcels
+
+
+def _constants(**counts: int) -> list[Column]:
+    return [F.lit(count).cast("long").alias(name) for name, count in counts.items()]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landbase.config import DELIVERIES, PARCELS, SUBPARCELS, DeliverySource
 from landbase.operators import deliveries, geometry
-from landbase.sources.folders import output_folder, write_table
+from landbase.sources.folders import output_folder, write_table, write_tables
 from landbase.sources.layers import read_delivered_files, read_table
 from landbase.workspace import materialize
 
@@ -28,12 +28,12 @@ def required_fields_check(
 ) -> DataFrame:
     """Check every delivered file for the fields that loading needs, before anything is loaded.
 
-    Writes ``refused_files``, with one message per file that names all its missing fields.
+    Writes ``files_lacking_fields``, with one message per file that names all its missing fields.
     """
     lines = _lines(spark, data_dir, delivery)
     checked = materialize(deliveries.required_fields_check(lines, delivery.layer_fields))
     folder = output_folder(spark, output_dir, "required_fields_check")
-    _report_refused(deliveries.missing_field_messages(checked), folder, "lack required fields")
+    _report_refused(deliveries.missing_field_messages(checked), folder, "files_lacking_fields")
     return checked
 
 
@@ -77,13 +77,13 @@ def layer_reprojection(
 ) -> DataFrame:
     """Convert delivered parcels from each file's coordinate system to WGS84; a row per vertex.
 
-    Writes ``parcels_wgs84``, with the shapes intact, and ``refused_files`` for other systems.
+    Writes ``parcels_wgs84``, with the shapes intact, and the refused ``files_in_other_systems``.
     """
     parsed = _parse(spark, data_dir, delivery, PARCELS)
     loaded = deliveries.accepted_rows(parsed, PARCELS, delivery.layer_fields)
     folder = output_folder(spark, output_dir, "layer_reprojection")
     refused = deliveries.files_in_other_systems(loaded, accepted)
-    _report_refused(refused, folder, "are in an unknown coordinate system")
+    _report_refused(refused, folder, "files_in_other_systems")
     converted = geometry.reproject_as_declared(loaded, accepted)
     stored = write_table(converted.withColumnRenamed("epsg", "source_epsg"), folder, "parcels_wgs84")
     vertices = geometry.list_vertices(stored.select("line_id", "geom"))
@@ -105,12 +105,14 @@ def _ingest(
     spark: SparkSession, data_dir: str, delivery: DeliverySource, layer: str, folder: str
 ) -> DataFrame:
     parsed = _parse(spark, data_dir, delivery, layer)
-    loaded = deliveries.accepted_rows(parsed, layer, delivery.layer_fields)
-    write_table(loaded, folder, f"delivered_{layer}")
-    write_table(deliveries.rejected_lines(parsed), folder, f"quarantined_{layer}")
+    tables = {
+        f"delivered_{layer}": deliveries.accepted_rows(parsed, layer, delivery.layer_fields),
+        f"quarantined_{layer}": deliveries.rejected_lines(parsed),
+    }
+    write_tables(spark, folder, **tables)
     return parsed
 
 
-def _report_refused(files: DataFrame, folder: str, why: str) -> None:
-    if n_files := write_table(files, folder, "refused_files").count():
-        log.warning("%d files %s; see refused_files in %s", n_files, why, folder)
+def _report_refused(files: DataFrame, folder: str, table: str) -> None:
+    if n_files := write_table(files, folder, table).count():
+        log.warning("%d files were refused; see %s in %s", n_files, table, folder)

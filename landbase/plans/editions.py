@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ def edition_backfill(
     spark: SparkSession,
     data_dir: str,
     registry: RegistrySource = REGISTRY,
-    rebuild: Collection[int] = (),
+    rebuild: Sequence[int] = (),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Every edition's holdings by one fixed method, so that the years can be compared.

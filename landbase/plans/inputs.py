@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landbase.config import (
+    ELIGIBLE_CLASSES,
     LAND_SOURCES,
     PLATFORM,
     REGISTRY,
@@ -24,7 +25,7 @@ from landbase.operators.conform import conform_columns, require_fields
 from landbase.operators.editions import EDITION_PARCEL_COLUMNS, archived_parcels
 from landbase.operators.surface import RepeatedKeys
 from landbase.sources.layers import read_table, scan_attribute_layer, scan_spatial_layer
-from landbase.sources.tables import read_archive
+from landbase.sources.tables import read_archive, read_classes
 
 Requirement = tuple[str, DataFrame, list[str]]
 
@@ -63,9 +64,10 @@ class Registry:
     @cached_property
     def classes(self) -> DataFrame:
         """The reviewed labels: ``cover_label``, ``eligible``, ``doubtful`` and ``crop_group``."""
-        if self.source.eligible_classes is None:
-            return read_table(self.spark, self.data_dir, self.source.class_table)
-        labels = F.lit(sorted(set(self.source.eligible_classes))).cast("array<string>")
+        listed = self.source.eligible_classes
+        if listed is None and self.source.class_table:
+            return read_classes(self.spark, self.data_dir, self.source.class_table)
+        labels = F.lit(sorted(set(ELIGIBLE_CLASSES if listed is None else listed))).cast("array<string>")
         return self.spark.range(1, numPartitions=1).select(
             *named(
                 cover_label=F.explode(labels),
@@ -201,7 +203,12 @@ class Platform:
     def links(self) -> DataFrame:
         """The verdicts: ``link_id``, ``farm_code``, ``holding_id`` and ``same_farm``."""
         return self.link_table.select(
-            "link_id", "farm_code", F.col("decnif_num").alias("holding_id"), "same_farm"
+            *named(
+                link_id="bigint(link_id)",
+                farm_code="string(farm_code)",
+                holding_id="bigint(decnif_num)",
+                same_farm="boolean(same_farm)",
+            )
         )
 
     def requirements(self) -> list[Requirement]:

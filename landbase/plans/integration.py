@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landbase.config import (
     BASELINE_COLUMNS,
@@ -19,7 +18,7 @@ from landbase.config import (
 from landbase.operators import identity, integration
 from landbase.operators.conform import as_doubles
 from landbase.plans.inputs import Platform, Registry, Universe
-from landbase.sources.folders import output_folder, write_table
+from landbase.sources.folders import output_folder, write_table, write_tables
 from landbase.sources.geojson_files import write_geojson
 from landbase.sources.tables import read_declarations, read_wells
 
@@ -59,14 +58,15 @@ def integrated_baseline(
     """
     universe = Universe(spark, data_dir, sources)
     baseline = universe.baseline().select(*BASELINE_COLUMNS, "seat_municipality", "source")
+    unclaimed = {
+        f"{source.name}_without_holding": as_doubles(parcels.where("holding_id IS NULL"))
+        for source, parcels in zip(sources, universe.parcels_by_source.values(), strict=True)
+        if isinstance(source, PlatformSource)
+    }
     folder = output_folder(spark, output_dir, "integrated_baseline")
-    stored = write_table(as_doubles(baseline), folder, "integrated_baseline")
-    write_geojson(stored, folder)
-    for source in sources:
-        if isinstance(source, PlatformSource):
-            unclaimed = universe.parcels_by_source[source.name].where(F.isnull("holding_id"))
-            write_table(as_doubles(unclaimed), folder, f"{source.name}_without_holding")
-    return stored
+    stored = write_tables(spark, folder, integrated_baseline=as_doubles(baseline), **unclaimed)
+    write_geojson(stored["integrated_baseline"], folder)
+    return stored["integrated_baseline"]
 
 
 def source_contribution(

@@ -10,7 +10,7 @@ from landbase.config import LAND_SOURCES, LandSource, RegistrySource
 from landbase.operators import density, diagnostics, integration, seats, territory
 from landbase.operators.conform import as_doubles
 from landbase.plans.inputs import Registry, Universe
-from landbase.sources.folders import output_folder, write_table
+from landbase.sources.folders import output_folder, write_table, write_tables
 from landbase.workspace import materialize
 
 
@@ -42,7 +42,7 @@ def edition_report(
             tables[f"{source.name}_unreviewed_classes"] = awaiting
 
     folder = output_folder(spark, output_dir, "edition_report")
-    stored = {name: write_table(as_doubles(table), folder, name) for name, table in tables.items()}
+    stored = write_tables(spark, folder, **{name: as_doubles(table) for name, table in tables.items()})
     indicators = territory.edition_indicators(
         stored["territorial_totals"],
         integration.source_contribution(baseline, names),

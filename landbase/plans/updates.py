@@ -24,19 +24,19 @@ def registry_upsert(
     spark: SparkSession,
     data_dir: str,
     registry: RegistrySource = REGISTRY,
-    days_per_batch: int = 183,
+    n_batches: int = 2,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Merge the change feed into the stored parcel table, and return that table.
 
-    Keeps ``parcel_state``, merging the edits in batches by arrival, and writes
+    Keeps ``parcel_state``, merging the edits in ``n_batches`` by arrival, and writes
     ``quarantined_edits``. Merged edits have no further effect, so after a stop just run it again.
     """
     layers, feed = Registry(spark, data_dir, registry), EDITS.read(spark, data_dir)
     folder = output_folder(spark, output_dir, "registry_upsert")
     store = ParcelStore(spark, folder)
     store.start_from(layers.parcels())
-    for batch in _by_arrival(feed, days_per_batch):
+    for batch in _by_arrival(feed, n_batches):
         store.merge(batch, layers.classes)
     write_table(edits.rejected_edits(feed), folder, "quarantined_edits")
     return as_doubles(store.parcels())
@@ -84,8 +84,8 @@ def parcel_holder_history(
     output_dir: str | None = None,
 ) -> DataFrame:
     """The periods that say who held each parcel at any moment. Writes ``holder_history``."""
-    parcels = materialize(Registry(spark, data_dir, registry).bare_parcels().select("parcel_id", "holding_id"))
-    history = edits.holder_history(parcels, EDITS.read(spark, data_dir))
+    holders = Registry(spark, data_dir, registry).bare_parcels().select("parcel_id", "holding_id")
+    history = edits.holder_history(materialize(holders), EDITS.read(spark, data_dir))
     folder = output_folder(spark, output_dir, "parcel_holder_history")
     return write_table(history, folder, "holder_history")
 
@@ -96,10 +96,12 @@ def parcel_lineage(spark: SparkSession, data_dir: str, registry: RegistrySource
     return lineage.parcel_lineage(parents, Registry(spark, data_dir, registry).bare_parcels())
 
 
-def _by_arrival(feed: DataFrame, days: int) -> Iterator[DataFrame]:
-    """The feed cut into spans of arrival time, counted from its first arrival; oldest first."""
-    arrival = F.unix_seconds("received_at")
-    first = feed.agg(F.min(arrival)).first()[0]
-    span = F.floor((arrival - F.lit(first)) / (days * 86_400))
-    for (number,) in sorted(feed.select(span).distinct().collect()):
-        yield feed.where(span == number)
+def _by_arrival(feed: DataFrame, n_batches: int) -> Iterator[DataFrame]:
+    """The feed cut into equal spans of arrival time, oldest first."""
+    arrival = F.unix_micros("received_at")
+    first, last = feed.agg(F.min(arrival), F.max(arrival)).first()
+    if first is not None:
+        span = (last - first) // n_batches + 1
+        for start in range(first, last + 1, span):
+            ends = (F.timestamp_micros(F.lit(instant)) for instant in (start, start + span - 1))
+            yield feed.where(F.col("received_at").between(*ends))

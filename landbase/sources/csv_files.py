@@ -21,15 +21,19 @@ _DIALECT = {
 CSV_READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
 
 
-def write_csv(baseline: DataFrame, output_dir: str) -> None:
-    """Write or replace ``holdings_csv`` in a folder, with a byte-order mark and header per file."""
+def write_csv(baseline: DataFrame, output_dir: str) -> DataFrame:
+    """Write or replace ``holdings_csv`` in a folder, and return the records as they read back.
+
+    Every file starts with a byte-order mark and the header.
+    """
     published = export_columns(baseline)
     first, *others = published.columns
     as_text = published.withColumns(
-        {name: _without_exponent(F.col(name)) for name, kind in published.dtypes if kind == "double"}
+        {name: _without_exponent(name) for name, kind in published.dtypes if kind == "double"}
     )
     writer = as_text.toDF(_BYTE_ORDER_MARK + first, *others).write.options(**_DIALECT)
     writer.csv(child(output_dir, CSV_FOLDER), mode="overwrite", emptyValue="", lineSep="\n")
+    return read_csv(baseline.sparkSession, output_dir)
 
 
 def read_csv(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -38,8 +42,7 @@ def read_csv(spark: SparkSession, output_dir: str) -> DataFrame:
     return reader.csv(child(output_dir, CSV_FOLDER), lineSep="\n")
 
 
-def _without_exponent(number: Column) -> Column:
+def _without_exponent(number: str) -> Column:
     """Spark prints an exponent outside this range, such as 1.0E-4 for one square metre."""
-    prints_plainly = (number == 0) | F.abs(number).between(0.001, 9_999_999)
-    spelled_out = F.call_function("format_number", number, F.lit("0.0" + "#" * 20))
-    return F.when(prints_plainly, number.cast("string")).otherwise(spelled_out)
+    prints_plainly = f"{number} = 0 OR abs({number}) BETWEEN 0.001 AND 9999999"
+    return F.expr(f"if({prints_plainly}, string({number}), format_number({number}, '0.0{'#' * 20}'))")

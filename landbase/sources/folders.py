@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landbase.workspace import shared_folder
+from landbase.workspace import run_together, shared_folder
 
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
@@ -38,3 +39,9 @@ def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
     writer = table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.mode("overwrite").parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def write_tables(spark: SparkSession, folder: str, /, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write or replace several tables side by side, and return them as stored."""
+    writes = (partial(write_table, table, folder, name) for name, table in tables.items())
+    return dict(zip(tables, run_together(spark, *writes), strict=True))

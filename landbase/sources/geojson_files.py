@@ -16,8 +16,8 @@ GEOJSON_FOLDER = "seats_geojson"
 CRS_NAME = "urn:ogc:def:crs:OGC:1.3:CRS84"
 
 
-def write_geojson(baseline: DataFrame, output_dir: str, features_per_file: int = 20_000) -> None:
-    """Write or replace ``seats_geojson`` in a folder, with a point for every located holding.
+def write_geojson(baseline: DataFrame, output_dir: str, features_per_file: int = 20_000) -> DataFrame:
+    """Write or replace ``seats_geojson`` in a folder, and return the located holdings as they read back.
 
     A FeatureCollection is one document, so the points are dealt by holding over as many files as
     keep each near ``features_per_file``. The baseline is read twice: pass a stored one.
@@ -39,6 +39,7 @@ def write_geojson(baseline: DataFrame, output_dir: str, features_per_file: int =
     )
     path = child(output_dir, GEOJSON_FOLDER)
     collections.write.json(path, mode="overwrite", ignoreNullFields=False)
+    return read_geojson(baseline.sparkSession, output_dir)
 
 
 def read_geojson(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from landbase.sources.folders import child, matching_paths
 FORMATS = ("parquet", "orc", "csv", "geojsonl", "geojson")
 
 _MAX_PROPERTIES = 10_000
-_FEATURE = "struct<properties:map<string,string>,geometry:struct<type:string,coordinates:string>>"
+_FEATURE = "properties map<string,string>, geometry struct<type string, coordinates string>"
 
 
 def scan_spatial_layer(
@@ -37,7 +37,7 @@ def scan_spatial_layer(
     if file_format == "geojsonl":
         rows = reader.schema(_FEATURE).json(path, mode="FAILFAST")
     elif file_format == "geojson":
-        files = reader.schema(f"features array<{_FEATURE}>")
+        files = reader.schema(f"features array<struct<{_FEATURE}>>")
         rows = files.json(path, multiLine=True, mode="FAILFAST").select(F.inline("features"))
     elif file_format == "csv":
         rows = reader.options(**CSV_READ_OPTIONS).csv(path)

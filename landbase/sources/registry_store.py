@@ -10,7 +10,6 @@ from landbase.operators.export import BASELINE_SCHEMA
 from landbase.operators.surface import PARCEL_TYPES, SURFACE_COLUMNS
 from landbase.sources.folders import child
 from landbase.sources.stored import KeyedTable
-from landbase.workspace import materialize
 
 _SCHEMA = (
     ", ".join(f"{name} {PARCEL_TYPES[name]}" for name in SURFACE_COLUMNS)
@@ -28,18 +27,18 @@ class ParcelStore:
         """Store an edition's parcels as version 0, unless an earlier run has done so."""
         self._table.commit(0, edits.unedited_state(parcels))
 
-    def merge(self, batch: DataFrame, classes: DataFrame, version: int | None = None) -> DataFrame:
-        """Apply a batch of edits, and return the rows it changed with the row each ``replaces``.
+    def merge(self, batch: DataFrame, classes: DataFrame) -> None:
+        """Apply a batch of edits as the next version. Edits that were merged before have no effect."""
+        version = max(self._table.versions(), default=0) + 1
+        self.commit(version, self.changes(batch, classes, version))
 
-        Merging a batch again as the next version changes nothing. Merging it again as the same
-        ``version`` changes nothing either, but returns the same changes as the first time.
-        """
-        if version is None:
-            version = max(self._table.versions(), default=0) + 1
-        edited = materialize(edits.edited_parcels(edits.winning_edits(batch.drop("geom")), classes))
-        changes = materialize(edits.effective_changes(self._table.read(before=version), edited))
+    def changes(self, batch: DataFrame, classes: DataFrame, version: int) -> DataFrame:
+        """The rows that a batch of edits changes as the given version, with the row each ``replaces``."""
+        return edits.effective_changes(self._table.read(before=version), batch.drop("geom"), classes)
+
+    def commit(self, version: int, changes: DataFrame) -> None:
+        """Store the changes as a version, unless an earlier run has done so."""
         self._table.commit(version, changes)
-        return changes
 
     def parcels(self) -> DataFrame:
         """The parcels that exist now, each with the ``last_edit_id`` that shaped it, if any."""

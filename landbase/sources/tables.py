@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landbase.config import ParcelFields, SubparcelFields
+from landbase.functions.columns import named
 from landbase.functions.shapes import SHAPE_TYPE
 from landbase.operators.conform import conform_columns
 from landbase.sources.layers import locate_layer, read_table
@@ -62,6 +63,12 @@ LINES = Feed(
 )
 
 
+def read_classes(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The rulings on land-cover labels. They are typed here, so they can be kept in a CSV file."""
+    flags = named(eligible="boolean(eligible)", doubtful="boolean(doubtful)")
+    return read_table(spark, data_dir, table).select("cover_label", *flags, "crop_group")
+
+
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the archived editions, each with its own ``pieces`` of land cover."""
     fields = asdict(ParcelFields())

@@ -14,7 +14,7 @@ from landbase.sources.folders import child
 from landbase.sources.registry_store import ParcelStore
 from landbase.sources.stored import REMOVED, KeyedTable
 from landbase.streaming.runner import CATCH_UP, Pace, run_stream
-from landbase.workspace import materialize
+from landbase.workspace import materialize, run_together
 
 _FIGURES = f"n_parcels bigint, uaa_ha {HECTARES}, area_ha {HECTARES}"
 _PARISHES = f"holding_id bigint, parish string, {_FIGURES}"
@@ -53,7 +53,7 @@ class HoldingTotals:
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        changes = self._parcels.merge(batch, self._classes, version)
+        changes = materialize(self._parcels.changes(batch, self._classes, version))
         sides = [_share(F.struct("*"), 1), _share(F.col("replaces"), -1)]
         moves = with_holding(changes.select(rows_of(sides))).withColumn("has_moved", F.lit(True))
 
@@ -65,8 +65,13 @@ class HoldingTotals:
             .agg(*_sums(), F.bool_or("has_moved").alias("has_moved"))
         )
         is_emptied = F.col("n_parcels") == 0
-        self._parishes.commit(version, parishes.where("has_moved").withColumn(REMOVED, is_emptied))
-        self._totals.commit(version, _per_holding(parishes).withColumn(REMOVED, is_emptied))
+        moved, totals = parishes.where("has_moved"), _per_holding(parishes)
+        run_together(
+            batch.sparkSession,
+            lambda: self._parcels.commit(version, changes),
+            lambda: self._parishes.commit(version, moved.withColumn(REMOVED, is_emptied)),
+            lambda: self._totals.commit(version, totals.withColumn(REMOVED, is_emptied)),
+        )
 
 
 def _share(parcel: Column, sign: int) -> Column:
@@ -80,4 +85,4 @@ def _sums() -> list[Column]:
 
 def _per_holding(parishes: DataFrame) -> DataFrame:
     still_held = parishes.withColumn("parish", F.when(F.col("n_parcels") > 0, F.col("parish")))
-    return still_held.groupBy("holding_id").agg(*_sums(), of_dominant_parish("parish").alias("seat_parish"))
+    return still_held.groupBy("holding_id").agg(*_sums(), *named(seat_parish=of_dominant_parish("parish")))

@@ -5,7 +5,11 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -30,6 +34,13 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize several tables side by side."""
+    spark = tables[0].sparkSession
+    shared_folder(spark)
+    return run_together(spark, *(table.checkpoint for table in tables))
+
+
 def materialize_as_table(table: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, for loops that join a table with itself.
 
@@ -40,3 +51,13 @@ def materialize_as_table(table: DataFrame) -> DataFrame:
     path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions side by side, so that one's last tasks do not leave the cluster idle.
+
+    Returns their results in order. If one fails, the others end before its error is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
