@@ -14,6 +14,7 @@ from landbase.plans import (
     fieldwork,
     groundwater,
     integration,
+    learning,
     quality,
     report,
     shapes,
@@ -34,6 +35,7 @@ _MODULES = (
     updates,
     fieldwork,
     groundwater,
+    learning,
     streams,
 )
 
