@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 
 from landbase.operators.skew import ROWS_PER_TASK_SETTING
 from landbase.session import build_session
+from tests.support import worked_example
 from tests.support.awkward import awkward_tables
+from tests.support.settings import spark_settings
 from tests.support.tables import write_tables
 
 
@@ -36,9 +38,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Make a handful of rows count as too many for one task, so that hot keys get split."""
-    spark.conf.set(ROWS_PER_TASK_SETTING, "4")
-    yield
-    spark.conf.unset(ROWS_PER_TASK_SETTING)
+    with spark_settings(spark, {ROWS_PER_TASK_SETTING: "4"}):
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -63,3 +64,10 @@ def awkward_zone(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_zone(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A zone whose tables have no rows."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def worked_zone(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The registry whose results were worked out by hand."""
+    layers = {"parcels": worked_example.PARCELS, "subparcels": worked_example.SUBPARCELS}
+    return write_tables(tmp_path_factory.mktemp("worked"), **layers)
