@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import cmath
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -42,7 +42,7 @@ def _shapes(borders: pa.Array) -> pa.Array:
 def _rings(segments: list[list[complex]]) -> Iterator[Ring]:
     """Follow the segments, keeping left at a fork, and cut off a ring at each return to a point."""
     onward = defaultdict(list)
-    for start, end in segments:
+    for start, end in (*segments, *_bridges(segments)):
         onward[start].append(end)
     for start, _ in segments:
         trail, place = [start], {start: 0}
@@ -58,9 +58,14 @@ def _rings(segments: list[list[complex]]) -> Iterator[Ring]:
             else:
                 place[end] = len(trail)
                 trail.append(end)
-        # Rounding of crossings can leave a hairline gap; the border is closed across it.
-        if len(trail) > 2:
-            yield [*trail, start]
+
+
+def _bridges(segments: list[list[complex]]) -> Iterator[list[complex]]:
+    """Rounding can leave a hairline gap at a crossing: join each dead end to the nearest loose start."""
+    starts, ends = (Counter(points) for points in zip(*segments, strict=True))
+    loose = list((starts - ends).elements())
+    for end in (ends - starts).elements() if loose else ():
+        yield [end, loose.pop(np.abs(np.array(loose) - end).argmin())]
 
 
 def _polygons(rings: list[Ring]) -> list[list[Ring]]:

@@ -17,6 +17,7 @@ from landbase.operators.groundwater import located_wells, mean_nitrate
 from landbase.operators.land_use import CROP_AREAS, CROP_GROUPS
 from landbase.operators.proximity import pairs_within
 from landbase.operators.skew import lookup_join
+from landbase.workspace import materialize_all
 
 _HAS_DEPTH = "depth_m >= 0 AND depth_m < double('infinity')"
 
@@ -91,6 +92,6 @@ def _land_around(spots: DataFrame, parcels: DataFrame, radius_m: float) -> DataF
         *named(**{area: f"double(sum(greatest({area}, 0)))" for area in CROP_AREAS})
     )
     weight = f"greatest(1 - pow(distance_m / {radius_m}, 2), 0)"
-    around = pairs_within(spots, cells, radius_m).groupBy("lon", "lat")
+    around = pairs_within(*materialize_all(spots, cells), radius_m).groupBy("lon", "lat")
     weighted = around.agg(*named(**{area: f"sum({area} * {weight})" for area in CROP_AREAS}))
     return weighted.withColumn("farmed_ha", F.expr(" + ".join(CROP_AREAS)))

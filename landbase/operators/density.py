@@ -13,12 +13,10 @@ from landbase.functions.numbers import exact_sum
 from landbase.functions.sphere import EARTH_RADIUS_M, distance_m
 from landbase.operators.components import connected_components
 from landbase.operators.export import located_holdings
-from landbase.operators.proximity import patch_of, weight_within
-from landbase.operators.skew import lookup_join
+from landbase.operators.proximity import POSITION, patch_of, summaries_within
+from landbase.operators.skew import lookup_join, spread_out
 from landbase.workspace import materialize
 
-_POSITION = ("lon", "lat")
-
 
 def seat_density(
     baseline: DataFrame, shown_sources: Sequence[str], cell_degrees: float = 0.005
@@ -55,7 +53,7 @@ def seat_heatmap(
     east_west = F.when(sine < 1, F.degrees(F.asin(sine))).otherwise(180.0)
     node_lon, node_lat = F.col("node_x") / nodes_per_degree, F.col("node_y") / nodes_per_degree
     reached = (
-        _seat_positions(located_holdings(baseline))
+        spread_out(_seat_positions(located_holdings(baseline)))
         .withColumn("node_y", nodes("lat", math.degrees(angle)))
         .where(F.abs("node_y") < half_turn // 2)
         .withColumn("node_x", nodes("lon", east_west))
@@ -78,32 +76,40 @@ def seat_clusters(baseline: DataFrame, radius_m: float = 150, min_neighbours: in
     cluster among its core neighbours, and the rest are 'noise'. Seats in one small patch are all
     neighbours, so the graph that is searched links patches, not seats.
     """
-    seats = materialize(located_holdings(baseline).select("holding_id", *_POSITION))
+    seats = materialize(located_holdings(baseline).select("holding_id", *POSITION))
     positions = materialize(_seat_positions(seats, first_id=F.min("holding_id")))
-    around = weight_within(positions.drop("weight"), positions, radius_m)
+    around = summaries_within(positions, positions, radius_m, {"n_neighbours": "sum(weight)"})
     counted = materialize(
-        around.groupBy(*_POSITION, "first_id").agg(F.sum("weight").alias("n_neighbours"))
+        around.unionByName(positions, allowMissingColumns=True)
+        .groupBy(*POSITION)
+        .agg(*named(first_id="min(first_id)", n_neighbours="sum(n_neighbours)"))
     )
     is_core = F.col("n_neighbours") >= min_neighbours
-    cores = counted.where(is_core).withColumn("weight", F.lit(1))
-    near_cores = materialize(weight_within(counted, cores, radius_m).drop("weight").distinct())
+    cores = counted.where(is_core).select(*POSITION, patch_of(radius_m).alias("patch"))
+    # Patches are half a radius wide, so a position can reach no more than 125 of them.
+    in_reach = {"patches": "collect_set(patch)"}
+    listed = summaries_within(counted, cores, radius_m, in_reach, owner="patch", every_point=False)
+    near_cores = materialize(
+        counted.join(listed, list(POSITION)).select(*counted.columns, F.explode("patches").alias("patch"))
+    )
 
-    links = near_cores.where(is_core).select(*named(a=patch_of(radius_m), b="patch")).distinct()
-    patches = materialize(connected_components(links).withColumnRenamed("node", "patch"))
+    ends = named(a=patch_of(radius_m), b="patch", region="xxhash64(floor(lon * 10), floor(lat * 10))")
+    components = connected_components(near_cores.where(is_core).select(*ends).distinct(), near="region")
+    patches = materialize(components.withColumnRenamed("node", "patch"))
     reached = lookup_join(near_cores, patches, ["patch"])
     names = reached.where(is_core).groupBy("component").agg(F.min("first_id").alias("cluster_id"))
-    assigned = lookup_join(reached, names, ["component"]).select(*_POSITION, "cluster_id")
+    assigned = lookup_join(reached, names, ["component"]).select(*POSITION, "cluster_id")
     outcome = (
         counted.unionByName(assigned, allowMissingColumns=True)
-        .groupBy(*_POSITION)
+        .groupBy(*POSITION)
         .agg(*named(n_neighbours=F.max("n_neighbours"), cluster_id=F.min("cluster_id")))
     )
     role = F.when(is_core, "core").when(F.isnotnull("cluster_id"), "border").otherwise("noise")
-    return lookup_join(seats, outcome, _POSITION).select(
+    return lookup_join(seats, outcome, POSITION).select(
         "holding_id", "n_neighbours", role.alias("seat_role"), "cluster_id"
     )
 
 
 def _seat_positions(seats: DataFrame, **measures: Column) -> DataFrame:
     """Each distinct position once, with the number of seats there as its ``weight``."""
-    return seats.groupBy(*_POSITION).agg(*named(weight=F.count("*"), **measures))
+    return seats.groupBy(*POSITION).agg(*named(weight=F.count("*"), **measures))

@@ -20,9 +20,9 @@ from landbase.operators.editions import a_year_earlier, edition_holdings, editio
 from landbase.operators.export import located_holdings
 from landbase.operators.ordering import OrderedGroups
 from landbase.operators.overlay import points_in_shapes
-from landbase.operators.proximity import nearest_sites, pairs_within
+from landbase.operators.proximity import nearest_sites, summaries_within
 from landbase.operators.skew import lookup_join
-from landbase.workspace import materialize
+from landbase.workspace import materialize, materialize_all
 
 NITRATE_LIMIT_MG_L = 50.0
 
@@ -147,15 +147,17 @@ def well_pressure(
     """Each located well's mean nitrate beside the parcels, holdings and UAA within the radius."""
     wells = located_wells(wells)
     land = parcels.where(F.isnotnull("lon")).select("holding_id", "source", "uaa_ha", "lon", "lat")
-    spots = wells.select("lon", "lat").distinct()
-    counts = {"n_parcels": F.count("*"), "n_holdings": F.count_distinct("holding_id")}
-    areas = {"uaa_ha": exact_sum("uaa_ha")} | {
-        f"{name}_uaa_ha": exact_sum(F.when(F.col("source") == name, F.col("uaa_ha")))
-        for name in shown_sources
+    spots, land = materialize_all(wells.select("lon", "lat").distinct(), land)
+    figures = {
+        "n_parcels": "count(*)",
+        "n_holdings": "count(DISTINCT if(is_new, holding_id, NULL))",
+        "uaa_ha": "sum(uaa_ha)",
     }
-    around = pairs_within(spots, land, radius_m)
-    pressure = around.groupBy("lon", "lat").agg(*named(**counts, **areas))
-    totals = (F.zeroifnull(name).alias(name) for name in (*counts, *areas, "n_samples"))
+    for name in shown_sources:
+        figures[f"{name}_uaa_ha"] = F.sum(F.when(F.col("source") == name, F.col("uaa_ha")))
+    around = summaries_within(spots, land, radius_m, figures, owner="holding_id")
+    pressure = around.groupBy("lon", "lat").agg(*named(**{name: F.sum(name) for name in figures}))
+    totals = (F.zeroifnull(name).alias(name) for name in (*figures, "n_samples"))
     return (
         lookup_join(wells, pressure, ["lon", "lat"])
         .join(mean_nitrate(valid), "well_id", "left")

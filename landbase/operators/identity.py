@@ -10,7 +10,7 @@ from landbase.functions.text import fold_name, tax_number
 from landbase.operators.components import connected_components
 from landbase.operators.similar_text import texts_within_two_edits
 from landbase.operators.skew import lookup_join, spread_join
-from landbase.workspace import materialize
+from landbase.workspace import materialize, materialize_all
 
 _CODE, _NUMBER = "c", "n"
 
@@ -46,9 +46,10 @@ def identity_clusters(plots: DataFrame, links: DataFrame) -> DataFrame:
 
 def farmer_name_matches(plots: DataFrame, records: DataFrame) -> DataFrame:
     """The farms and holdings with names at most two edits apart, ignoring case and accents."""
-    farms = materialize(_folded_names(plots, "farm_code", "left"))
-    holdings = materialize(_folded_names(records, "holding_id", "right"))
-    alike = texts_within_two_edits(farms.select("left"), holdings.select("right"))
+    farms, holdings = materialize_all(
+        _folded_names(plots, "farm_code", "left"), _folded_names(records, "holding_id", "right")
+    )
+    alike = texts_within_two_edits(farms.where("left != ''"), holdings.where("right != ''"))
     of_farms = materialize(lookup_join(farms, alike, ["left"], "inner"))
     pairs = spread_join(of_farms, holdings, "right").groupBy("farm_code", "holding_id")
     return pairs.agg(F.min("edit_distance").alias("edit_distance"))
@@ -56,5 +57,4 @@ def farmer_name_matches(plots: DataFrame, records: DataFrame) -> DataFrame:
 
 def _folded_names(rows: DataFrame, owner: str, name: str) -> DataFrame:
     written = rows.select(owner, "holding_name").dropna().distinct()
-    folded = materialize(written.select(owner, fold_name("holding_name").alias(name)))
-    return folded.where(F.col(name) != "").distinct()
+    return written.select(owner, fold_name("holding_name").alias(name)).distinct()

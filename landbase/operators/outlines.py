@@ -1,29 +1,32 @@
 """Dissolving each holding's parcels into one outline.
 
-The outline is what remains of the parcels' edges once those inside the holding's land are gone.
-Shared borders cancel in an aggregation. The other edges are cut where they meet, and the cut pieces
-that lie in an overlapping parcel drop out in a spatial join.
+Every edge is directed so that its own land is on its left. The outline is made of the stretches of
+edge that have no other land of the holding just to their right. Going along an edge, each place
+where a neighbour's border crosses it is a step into or out of that neighbour, so a running sum of
+the steps tells which stretches are covered. Shared borders, partly shared ones, overlaps and
+enclosed parcels are all this one case.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import named, record
+from landbase.functions.columns import named
 from landbase.functions.faults import shape_faults
 from landbase.functions.numbers import SQUARE_METRES_PER_HECTARE
 from landbase.functions.outline import shape_from_segments
-from landbase.functions.shapes import bounds, contains, oriented_edges, planar_area
+from landbase.functions.shapes import bounds, oriented_edges, planar_area
 from landbase.operators.overlay import CELL_M, meeting_boxes
 from landbase.operators.surface import with_holding
 from landbase.operators.tiling import split_into_tiles
 from landbase.workspace import materialize
 
 _SHEET = ("holding_id", "tile")
-_ENDS = ("x0", "y0", "x1", "y1")
-_HAIR_M = 1e-7
-_EDGE_CELL_M = 150.0
+_EDGE = ("polygon", "x0", "y0", "x1", "y1")
+
+# Points this close are one point. Crossings are rounded to a tenth of it, so both edges find the same.
+_HAIR_M = 1e-5
 
 
 def holding_outlines(records: DataFrame, shapes_per_sheet: int = 5_000) -> DataFrame:
@@ -34,24 +37,21 @@ def holding_outlines(records: DataFrame, shapes_per_sheet: int = 5_000) -> DataF
     it is drawn on several numbered sheets, each dissolved by itself.
     """
     shapes = _shapes_on_sheets(records, shapes_per_sheet)
-    pieces = materialize(_cut_where_they_meet(materialize(_unshared_edges(shapes))))
-    dx, dy = F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0")
-    borders = _facing_outside(pieces, shapes).groupBy(*_SHEET).agg(
+    borders = _uncovered_stretches(_polygons(shapes)).groupBy(*_SHEET).agg(
         *named(
-            segments=F.sort_array(F.collect_list(F.array(*_ENDS))),
-            perimeter_m=F.sum(F.rint(F.hypot(dx, dy) * 1e6)) / 1e6,
+            geom=shape_from_segments(F.sort_array(F.collect_list(F.array("x", "y", "to_x", "to_y")))),
+            perimeter_m="sum(rint(hypot(to_x - x, to_y - y) * 1e6)) / 1e6",
         )
     )
-    sheets = shapes.groupBy(*_SHEET).agg(*named(n_records=F.sum("count"), corner=F.min("box")))
+    sheets = shapes.groupBy(*_SHEET).agg(*named(n_records="sum(count)", corner="min(box)"))
     sheet_no = F.row_number().over(Window.partitionBy("holding_id").orderBy("corner", "tile"))
-    drawn = borders.join(sheets.withColumn("sheet_no", sheet_no), list(_SHEET))
-    return drawn.withColumn("geom", shape_from_segments("segments")).select(
+    return materialize(borders.join(sheets.withColumn("sheet_no", sheet_no), list(_SHEET), "left")).select(
         "holding_id",
         "sheet_no",
         "n_records",
         *named(
-            n_parts=F.size("geom"),
-            n_holes=F.size(F.flatten("geom")) - F.size("geom"),
+            n_parts="size(geom)",
+            n_holes="size(flatten(geom)) - size(geom)",
             outline_ha=planar_area("geom") / SQUARE_METRES_PER_HECTARE,
         ),
         "perimeter_m",
@@ -60,99 +60,83 @@ def holding_outlines(records: DataFrame, shapes_per_sheet: int = 5_000) -> DataF
 
 
 def _shapes_on_sheets(records: DataFrame, limit: int) -> DataFrame:
-    distinct = with_holding(records).groupBy("holding_id", "geom").count()
-    checked = materialize(distinct.withColumns({"faults": shape_faults("geom"), "box": bounds("geom")}))
-    drawable = checked.where(F.size(F.array_remove("faults", "open_ring")) == 0).drop("faults")
-    return split_into_tiles(drawable, ["holding_id"], ["box.xmin", "box.ymin"], limit)
-
-
-def _unshared_edges(shapes: DataFrame) -> DataFrame:
-    """The distinct edges, land on their left, along which no edge of the sheet runs back."""
-    edges = shapes.select(*_SHEET, F.inline(oriented_edges("geom")))
-    ascends = F.struct(*named(x="x0", y="y0")) < F.struct(*named(x="x1", y="y1"))
+    """Each holding's distinct drawable shapes, with the ``count`` of their records and their ``tile``."""
+    drawable = with_holding(records).where(F.size(F.array_remove(shape_faults("geom"), "open_ring")) == 0)
+    distinct = drawable.groupBy("holding_id", "geom").count().withColumn("box", bounds("geom"))
+    return split_into_tiles(distinct, ["holding_id"], ["box.xmin", "box.ymin"], limit)
 
-    def turned_unless(keep: Column) -> list[Column]:
-        opposite = (*_ENDS[2:], *_ENDS[:2])
-        return [F.when(keep, F.col(a)).otherwise(F.col(b)).alias(a) for a, b in zip(_ENDS, opposite)]
 
-    lines = edges.select(*_SHEET, *turned_unless(ascends), ascends.alias("ascends"))
-    ways = lines.groupBy(*_SHEET, *_ENDS).agg(*named(all_up=F.min("ascends"), any_up=F.max("ascends")))
-    return ways.where("all_up = any_up").select(*_SHEET, *turned_unless(F.col("all_up")))
-
-
-def _cut_where_they_meet(edges: DataFrame) -> DataFrame:
-    """The distinct pieces of the edges between the points where others cross them or end on them."""
-    box = record(
-        xmin=F.least("x0", "x1"),
-        ymin=F.least("y0", "y1"),
-        xmax=F.greatest("x0", "x1"),
-        ymax=F.greatest("y0", "y1"),
-    )
-    boxed = edges.withColumn("box", box)
-    a, b = F.col("left"), F.col("right")
-    point = F.col("point")
-    along = _along(a, point.x, point.y)
-    cuts = (
-        meeting_boxes(boxed, boxed, _EDGE_CELL_M, within=_SHEET)
-        .withColumn("point", F.explode(F.array(_crossing(a, b), _end_on(a, b, 0), _end_on(a, b, 1))))
-        .where((along > _HAIR_M) & (along < _length(a) - _HAIR_M))
-        .select(*(a[name].alias(name) for name in edges.columns), record(at=along, x=point.x, y=point.y).alias("cut"))
+def _polygons(shapes: DataFrame) -> DataFrame:
+    """A row per ``polygon``, named by its hash, with its ``box`` and directed ``edges``."""
+    alone = F.array("rings")
+    polygons = shapes.withColumn("rings", F.explode("geom")).select(
+        *_SHEET, *named(polygon="xxhash64(rings)", box=bounds(alone), edges=oriented_edges(alone))
     )
-    gathered = edges.unionByName(cuts, allowMissingColumns=True).groupBy(*edges.columns).agg(
-        F.sort_array(F.collect_set("cut")).alias("cuts")
+    return materialize(polygons).where("box IS NOT NULL")
+
+
+def _uncovered_stretches(polygons: DataFrame) -> DataFrame:
+    """The stretches of edge, from ``x``, ``y`` to ``to_x``, ``to_y``, that face no other land."""
+    edges = polygons.select(*_SHEET, "polygon", F.inline("edges"))
+    starts = edges.select("*", *named(along="0D", x="x0", y="y0", step="0D"))
+    # Sheets are bounded, so one shuffle by sheet can serve this window and the gathering after it.
+    marks = starts.unionByName(_steps_into_neighbours(polygons)).repartition(*_SHEET)
+    along_edge = Window.partitionBy(*_EDGE, *_SHEET).orderBy("along", "x", "y")
+    stretches = marks.withColumns(
+        {
+            "cover": F.sum("step").over(along_edge),
+            "to_x": F.coalesce(F.lead("x").over(along_edge), "x1"),
+            "to_y": F.coalesce(F.lead("y").over(along_edge), "y1"),
+        }
     )
-    piece = F.col("piece")
-    ends = (
-        F.coalesce(F.get("cuts", piece + end - 1)[axis], f"{axis}{end}").alias(f"{axis}{end}")
-        for end in (0, 1)
-        for axis in "xy"
-    )
-    pieces = gathered.withColumn("piece", F.explode(F.sequence(F.lit(0), F.size("cuts"))))
-    return pieces.select(*_SHEET, *ends).distinct()
-
-
-def _facing_outside(pieces: DataFrame, shapes: DataFrame) -> DataFrame:
-    """The pieces that have no shape of their sheet just to their right."""
-    piece = F.struct(*_ENDS)
-    step = _HAIR_M / _length(piece)
-    x = (piece.x0 + piece.x1) / 2 + (piece.y1 - piece.y0) * step
-    y = (piece.y0 + piece.y1) / 2 - (piece.x1 - piece.x0) * step
-    beside = pieces.withColumn("box", record(xmin=x, ymin=y, xmax=x, ymax=y))
-    met = meeting_boxes(beside, shapes.select(*_SHEET, "box", "geom"), CELL_M, within=_SHEET)
-    inland = met.where(contains("right.geom", "left.box.xmin", "left.box.ymin")).select("left.*")
-    return pieces.join(inland, pieces.columns, "left_anti")
-
-
-def _length(edge: Column) -> Column:
-    return F.sqrt((edge.x1 - edge.x0) ** 2 + (edge.y1 - edge.y0) ** 2)
+    return stretches.where(f"cover <= 0 AND abs(to_x - x) + abs(to_y - y) > {_HAIR_M}")
 
 
-def _along(edge: Column, x: Column, y: Column) -> Column:
-    """How far along the edge a point lies."""
-    return ((x - edge.x0) * (edge.x1 - edge.x0) + (y - edge.y0) * (edge.y1 - edge.y0)) / _length(edge)
+def _steps_into_neighbours(polygons: DataFrame) -> DataFrame:
+    """The places ``along`` each edge where cover by other polygons begins (step above 0) or ends.
 
+    Steps before the start of an edge are moved to it, since they tell whether it starts covered.
+    """
+    side0, side1 = (f"if(abs(aside{end}) <= {_HAIR_M}, 0, sign(aside{end}))" for end in (0, 1))
+    crossings = _edge_pairs(polygons).select("*", *named(side0=side0, side1=side1)).where("side0 != side1")
+
+    def crossing(axis: str) -> str:
+        between = f"other.{axis}0 + (other.{axis}1 - other.{axis}0) * try_divide(aside0, aside0 - aside1)"
+        return f"""
+            CASE WHEN side0 = 0 THEN other.{axis}0
+                 WHEN side1 = 0 THEN other.{axis}1
+                 ELSE rint(({between}) * 1e6) / 1e6 END"""
+
+    # Two polygons may run the same way along one border. The one that gives way there also counts
+    # land on its left as cover, so that the border is drawn once.
+    step = "if(gives_way, side0 - side1, least(side0, 0) - least(side1, 0))"
+    places = crossings.groupBy(*_SHEET, *_EDGE, "length", *named(x=crossing("x"), y=crossing("y")))
+    along = "((x - x0) * (x1 - x0) + (y - y0) * (y1 - y0)) / length"
+    steps = places.agg(*named(step=f"sum({step})")).withColumn("along", F.expr(along))
+    at_start = {"along": "0", "x": "x0", "y": "y0"}
+    return steps.where(f"step != 0 AND along < length - {_HAIR_M}").drop("length").withColumns(
+        {name: F.expr(f"if(along <= {_HAIR_M}, {start}, {name})") for name, start in at_start.items()}
+    )
 
-def _aside(edge: Column, other: Column, end: int) -> Column:
-    """How far one end of another edge lies to the left of this one."""
-    x, y = other[f"x{end}"], other[f"y{end}"]
-    return ((y - edge.y0) * (edge.x1 - edge.x0) - (x - edge.x0) * (edge.y1 - edge.y0)) / _length(edge)
-
-
-def _end_on(edge: Column, other: Column, end: int) -> Column:
-    point = record(x=other[f"x{end}"], y=other[f"y{end}"])
-    return F.when(F.abs(_aside(edge, other, end)) <= _HAIR_M / 2, point)
-
-
-def _crossing(a: Column, b: Column) -> Column:
-    """The point where two edges cross, the same to the last bit whichever comes first."""
-
-    def straddles(edge: Column, other: Column) -> Column:
-        sides = [_aside(edge, other, end) for end in (0, 1)]
-        return (F.least(*sides) < -_HAIR_M / 2) & (F.greatest(*sides) > _HAIR_M / 2)
 
-    def reckoned_on(edge: Column, other: Column, axis: str) -> Column:
-        start, end = (_aside(other, edge, i) for i in (0, 1))
-        return edge[f"{axis}0"] + (edge[f"{axis}1"] - edge[f"{axis}0"]) * F.try_divide(start, start - end)
+def _edge_pairs(polygons: DataFrame) -> DataFrame:
+    """Each edge beside every ``other`` edge of the sheet's polygons whose box it reaches.
 
-    point = record(**{axis: (reckoned_on(a, b, axis) + reckoned_on(b, a, axis)) / 2 for axis in "xy"})
-    return F.when(straddles(a, b) & straddles(b, a), point)
+    ``aside0`` and ``aside1`` tell how far the other's ends lie to the left of the edge's line.
+    """
+    neighbours = meeting_boxes(polygons, polygons, CELL_M, _SHEET).where("left.polygon != right.polygon")
+    edges = neighbours.select(
+        *(f"left.{name}" for name in (*_SHEET, "polygon")),
+        *named(gives_way="left.polygon > right.polygon", box="right.box", others="right.edges"),
+        F.inline("left.edges"),
+    )
+    near = edges.where(
+        "least(x0, x1) <= box.xmax AND greatest(x0, x1) >= box.xmin"
+        " AND least(y0, y1) <= box.ymax AND greatest(y0, y1) >= box.ymin"
+    )
+    aside = "((other.y{0} - y0) * (x1 - x0) - (other.x{0} - x0) * (y1 - y0)) / length"
+    return (
+        near.withColumn("length", F.expr("hypot(x1 - x0, y1 - y0)"))
+        .withColumn("other", F.explode("others"))
+        .withColumns({f"aside{end}": F.expr(aside.format(end)) for end in (0, 1)})
+    )

@@ -11,65 +11,87 @@ Both sides have ``lon`` and ``lat``, and no other column name in common.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import named
+from landbase.functions.columns import Expression, named
 from landbase.functions.sphere import arc_m, chord_m, geocentric
 from landbase.operators.skew import lookup_join, rows_per_task, spread_join
 from landbase.workspace import materialize, materialize_all
 
+POSITION = ("lon", "lat")
+
 _AXES = "xyz"
 _SPLIT = 4
 _SMALLEST_CUBE_M = 0.001
 # Keeps rounding from pushing a point that is exactly in reach out of the searched cubes.
 _MARGIN = 1 + 1e-6
+_BOX_EXTENT = "greatest(high_x - low_x, high_y - low_y, high_z - low_z)"
 
 
 def pairs_within(queries: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
-    """Every query, with its position, beside every site within ``radius_m``, and their ``distance_m``."""
+    """Every query, with its position, beside every site within ``radius_m``, and their ``distance_m``.
+
+    One side must be thinly spread; if both may be crowded, use ``summaries_within``. Both are read
+    twice: pass stored tables.
+    """
     reach, side = chord_m(radius_m), _cube_side(radius_m)
-    queries, sites = materialize_all(queries, _as_sites(sites))
-    met = spread_join(_probe(queries, side), _in_cubes(sites, side), "cube")
+    met = spread_join(_probe(queries, side), _in_cubes(_as_sites(sites).drop(*POSITION), side), "cube")
     return _without_geometry(met.where(_gap() <= reach).withColumn("distance_m", arc_m(_gap())))
 
 
-def weight_within(queries: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
-    """For each query, rows whose ``weight`` adds up to that of the sites within ``radius_m``.
+def summaries_within(
+    spots: DataFrame,
+    points: DataFrame,
+    radius_m: float,
+    measures: Mapping[str, Expression],
+    owner: str | None = None,
+    every_point: bool = True,
+) -> DataFrame:
+    """Rows of ``measures`` for each distinct spot, over sets of points that make up its surroundings.
 
-    Each row stands for one or more sites of a single ``patch``, as ``patch_of`` names them.
+    An ordinary spot gets one row. Crowded spots are put in ever smaller boxes, and a point that
+    reaches a whole box is counted once for the box instead of once for each spot in it; such a spot
+    gets a row from each of its boxes. The measures can use ``is_new``, which holds in just one of the
+    sets that have points of a given ``owner``. Without ``every_point``, the other sets leave those out.
+
+    Both tables are read several times: pass stored ones.
     """
     reach, side = chord_m(radius_m), _cube_side(radius_m)
-    few = math.isqrt(rows_per_task(sites))
-    sites = _as_sites(sites.select("lon", "lat", "weight", patch_of(radius_m).alias("patch")))
-    searching, found = _probe(queries, side), []
-    while True:
-        placed = _in_cubes(sites, side)
-        crowded = materialize(placed.groupBy("cube").count().where(F.col("count") > few))
-        is_last = side < _SMALLEST_CUBE_M or crowded.isEmpty()
-        sparse = placed if is_last else lookup_join(placed, crowded, ["cube"], "left_anti")
-        found.append(lookup_join(searching, sparse, ["cube"], "inner").where(_gap() <= reach))
-        if is_last:
-            columns = (*queries.columns, "patch", "weight")
-            return reduce(DataFrame.unionByName, (part.select(*columns) for part in found))
-
-        sites = materialize(lookup_join(placed, crowded, ["cube"], "left_semi").drop("cube"))
-        boxes = _boxes(sites, side, side / _SPLIT, weight=F.sum("weight"), patch=F.min("patch"))
-        met = spread_join(materialize(searching), materialize(boxes), "cube")
-        found.append(met.where(_furthest() <= reach))
-        searching = met.where((_nearest() <= reach) & (_furthest() > reach)).select(
-            *queries.columns, *_AXES, F.col("part").alias("cube")
-        )
+
+    def summarized(pairs: DataFrame, *keys: str) -> DataFrame:
+        return pairs.groupBy(*keys).agg(*named(**measures))
+
+    points = points.withColumn("is_new", F.lit(True))
+    sparse, crowd = _split_off_crowd(_as_sites(spots.select(*POSITION)), side)
+    found = [summarized(pairs_within(sparse.select(*POSITION), points, radius_m), *POSITION)]
+    searching = _probe(points, side).drop(*POSITION)
+    while crowd is not None:
+        met = spread_join(searching, materialize(_boxes(crowd, side, side / _SPLIT)), "cube")
+        in_reach = met.where(_nearest() <= reach).withColumn("cube", F.col("part"))
+        met = materialize(in_reach.select(*searching.columns, (_furthest() <= reach).alias("covers")))
+        covering, searching = met.where("covers"), met.where("NOT covers").drop("covers")
         side /= _SPLIT
+        of_boxes = lookup_join(_in_cubes(crowd, side), summarized(covering, "cube"), ["cube"], "inner")
+        found.append(of_boxes.select(*POSITION, *measures))
+        if owner:
+            counted = covering.select("cube", owner, "covers").distinct()
+            marked = lookup_join(searching, counted, ["cube", owner])
+            marked = marked.withColumn("is_new", F.expr("is_new AND covers IS NULL")).drop("covers")
+            searching = materialize(marked if every_point else marked.where("is_new"))
+        sparse, crowd = _split_off_crowd(crowd, side)
+        found.append(summarized(spread_join(searching, sparse, "cube").where(_gap() <= reach), *POSITION))
+    return reduce(DataFrame.unionByName, found)
 
 
 def patch_of(radius_m: float) -> Column:
     """Names the cube around a position, so small that all its points are within the radius."""
-    return _cube(geocentric().values(), _cube_side(radius_m) / _SPLIT)
+    side = _cube_side(radius_m) / _SPLIT
+    return F.xxhash64(*(F.floor(coordinate / side) for coordinate in geocentric().values()))
 
 
 def nearest_sites(
@@ -85,16 +107,18 @@ def nearest_sites(
 
     Adds ``distance_m``. The search widens through ``radii_m`` for the queries that need it, and the
     last radius is the limit; the others only affect speed. Of the sites at one position, the ``k``
-    with the smallest ids stand for all, so the caller must break ties by that id.
+    with the smallest ids stand for all, so the caller must break ties by that id. The queries are
+    read several times: pass a stored table.
     """
-    place = F.row_number().over(Window.partitionBy("lon", "lat").orderBy(site_id))
-    sites = materialize(_as_sites(sites.withColumn("_place", place).where(F.col("_place") <= k)))
+    place = F.row_number().over(Window.partitionBy(*POSITION).orderBy(site_id))
+    standing_in = sites.withColumn("_place", place).where(F.col("_place") <= k)
+    sites = materialize(_as_sites(standing_in).drop("_place", *POSITION))
     by_distance = Window.partitionBy(query_id).orderBy("distance_m")
     whole = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cutoff = F.col("_cutoff")
-    queries, found = materialize(queries), []
+    found = []
     for radius_m in radii_m:
-        met = _search(queries, query_id, sites.drop("_place"), radius_m, k, tie_m)
+        met = _search(queries, query_id, sites, radius_m, k, tie_m)
         met = met.withColumn("_cutoff", F.nth_value("distance_m", k).over(whole) + tie_m)
         best = met.where(cutoff.isNull() | (F.col("distance_m") <= cutoff))
         if radius_m == radii_m[-1]:
@@ -128,82 +152,80 @@ def _search(
                 *queries.columns,
                 *_AXES,
                 "reach",
-                *named(cube="part", n_left=F.sum("n_sites").over(own)),
+                *named(cube="part", n_left=F.sum("n_sites").over(own), extent=_BOX_EXTENT),
             )
         )
         is_narrow = (F.col("n_left") <= few) | F.lit(side < _SMALLEST_CUBE_M)
         pairs = lookup_join(promising.where(is_narrow), _in_cubes(sites, side), ["cube"], "inner")
         found.append(pairs.where(_gap() <= F.col("reach")).withColumn("distance_m", arc_m(_gap())))
-        searching = promising.where(~is_narrow).drop("n_left")
-        if searching.isEmpty():
-            return _without_geometry(reduce(DataFrame.unionByName, found)).drop("reach", "n_left")
-        parent_side, side = side, side / (2 * _SPLIT)
+        searching = promising.where(~is_narrow)
+        (widest,) = searching.agg(F.max("extent")).first()
+        if widest is None:
+            return _without_geometry(reduce(DataFrame.unionByName, found)).drop("reach", "n_left", "extent")
+        parent_side, side = side, max(widest, _SMALLEST_CUBE_M) / (2 * _SPLIT)
         boxes = _boxes(sites, parent_side, side)
 
 
-def _cube_side(radius_m: float) -> float:
-    return 2 * max(chord_m(radius_m), _SMALLEST_CUBE_M) * _MARGIN
+def _split_off_crowd(sites: DataFrame, side: float) -> tuple[DataFrame, DataFrame | None]:
+    """The sites that share their ``cube`` with few others, and the rest if there are any."""
+    few = math.isqrt(rows_per_task(sites)) // 4 + 1
+    placed = _in_cubes(sites, side)
+    crowded = materialize(placed.groupBy("cube").count().where(F.col("count") > few))
+    if side < _SMALLEST_CUBE_M or crowded.isEmpty():
+        return placed, None
+    sparse, crowd = (lookup_join(placed, crowded, ["cube"], how) for how in ("left_anti", "left_semi"))
+    return sparse, materialize(crowd)
 
 
-def _cube(point: Sequence[Column], side: float) -> Column:
-    return F.xxhash64(*(F.floor(coordinate / side) for coordinate in point))
+def _cube_side(radius_m: float) -> float:
+    return 2 * max(chord_m(radius_m), _SMALLEST_CUBE_M) * _MARGIN
 
 
 def _probe(queries: DataFrame, side: float) -> DataFrame:
     """A row for each of the eight cubes that hold everything within half a side of a query."""
-    corner = [F.floor(F.col(axis) / side - 0.5) for axis in _AXES]
-    cubes = (
-        F.xxhash64(*(index + step for index, step in zip(corner, steps)))
-        for steps in product((0, 1), repeat=3)
-    )
-    return queries.withColumns(geocentric()).withColumn("cube", F.explode(F.array(*cubes)))
+    indices = ([f"floor({axis} / {side}D - 0.5) + {step}" for step in (0, 1)] for axis in _AXES)
+    cubes = ", ".join(f"xxhash64({', '.join(cube)})" for cube in product(*indices))
+    return queries.withColumns(geocentric()).withColumn("cube", F.expr(f"explode(array({cubes}))"))
 
 
 def _as_sites(points: DataFrame) -> DataFrame:
-    in_space = {f"site_{axis}": value for axis, value in geocentric().items()}
-    return points.withColumns(in_space).drop("lon", "lat")
+    return points.withColumns({f"site_{axis}": value for axis, value in geocentric().items()})
 
 
-def _site() -> list[Column]:
-    return [F.col(f"site_{axis}") for axis in _AXES]
+def _site_cube(side: float) -> Column:
+    return F.xxhash64(*(F.expr(f"floor(site_{axis} / {side}D)") for axis in _AXES))
 
 
 def _in_cubes(sites: DataFrame, side: float) -> DataFrame:
-    return sites.withColumn("cube", _cube(_site(), side))
+    return sites.withColumn("cube", _site_cube(side))
 
 
-def _boxes(sites: DataFrame, side: float, part_side: float, **measures: Column) -> DataFrame:
+def _boxes(sites: DataFrame, side: float, part_side: float) -> DataFrame:
     """For each ``part`` of each ``cube``: the tight box around its sites, and their number."""
-    corners = {
-        f"{name}_{axis}": extreme(f"site_{axis}")
-        for name, extreme in (("low", F.min), ("high", F.max))
-        for axis in _AXES
-    }
-    parts = _in_cubes(sites, side).groupBy("cube", _cube(_site(), part_side).alias("part"))
-    return parts.agg(*named(**corners, n_sites=F.count("*"), **measures))
+    lows = {f"low_{axis}": f"min(site_{axis})" for axis in _AXES}
+    highs = {f"high_{axis}": f"max(site_{axis})" for axis in _AXES}
+    parts = sites.groupBy(*named(cube=_site_cube(side), part=_site_cube(part_side)))
+    return parts.agg(*named(**lows, **highs, n_sites="count(*)"))
 
 
 def _gap() -> Column:
     """The straight line from a query to a site."""
-    return _length([F.col(axis) - site for axis, site in zip(_AXES, _site())])
+    return _length("{0} - site_{0}")
 
 
 def _nearest() -> Column:
     """The straight line from a query to the nearest point of a box."""
-    return _length([F.greatest(-to_low, -to_high, F.lit(0.0)) for to_low, to_high in _insets()])
+    return _length("greatest(low_{0} - {0}, {0} - high_{0}, 0)")
 
 
 def _furthest() -> Column:
     """The straight line from a query to the furthest corner of a box."""
-    return _length([F.greatest(to_low, to_high) for to_low, to_high in _insets()])
-
-
-def _insets() -> list[tuple[Column, Column]]:
-    return [(F.col(a) - F.col(f"low_{a}"), F.col(f"high_{a}") - F.col(a)) for a in _AXES]
+    return _length("greatest({0} - low_{0}, high_{0} - {0})")
 
 
-def _length(offsets: Sequence[Column]) -> Column:
-    return F.sqrt(reduce(lambda total, square: total + square, (d * d for d in offsets)))
+def _length(offset_on_axis: str) -> Column:
+    offsets = map(offset_on_axis.format, _AXES)
+    return F.sqrt(F.expr(" + ".join(f"({offset}) * ({offset})" for offset in offsets)))
 
 
 def _without_geometry(pairs: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landbase.functions.columns import named
-from landbase.operators.skew import lookup_join, rows_per_task
+from landbase.operators.skew import lookup_join, rows_per_task, spread_out
 from landbase.workspace import materialize
 
 MAX_EDITS = 2
@@ -66,8 +66,8 @@ def texts_within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def _crowded_keys(keyed: DataFrame, few: int) -> DataFrame:
     """Keys with many texts, whose hidden part is long enough for another cut to shorten it."""
-    sizes = keyed.where(F.length("rest") > MAX_EDITS).groupBy("key").count()
-    return sizes.where(F.col("count") > few).select("key")
+    sizes = keyed.groupBy("key").agg(*named(n_texts=f"count_if(length(rest) > {MAX_EDITS})"))
+    return sizes.where(F.col("n_texts") > few).select("key")
 
 
 def _hide_two(texts: DataFrame, masks: list[list[int]]) -> DataFrame:
@@ -97,7 +97,8 @@ def _hide_two(texts: DataFrame, masks: list[list[int]]) -> DataFrame:
     )
     all_masks = F.from_json(F.lit(str(masks)), "array<array<int>>")
     return (
-        texts.withColumn("size", F.length("rest"))
+        spread_out(texts)
+        .withColumn("size", F.length("rest"))
         .withColumn("mask", F.explode(all_masks))
         .withColumns(cuts)
         .where((cut_size >= 0) & fits)

@@ -24,6 +24,13 @@ def rows_per_task(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
 
 
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Deal rows over all cores before work that multiplies them, which Spark would size by their bytes."""
+    spark = rows.sparkSession
+    n_shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(n_shuffle_partitions, spark.sparkContext.defaultParallelism))
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has few rows per key. Null is a key like any other.
 
@@ -47,8 +54,9 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
     if how not in ("inner", "left"):
         raise ValueError(f"A spread join is 'inner' or 'left', not {how!r}")
     tiling = materialize(_tile_hot_keys(left, right, key))
+    # Neither side is ever broadcast: Spark's estimate of their size ignores that they were exploded.
     if tiling.isEmpty():
-        return left.join(right, key, how)
+        return left.join(right.hint("merge"), key, how)
 
     def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
         n_own, n_other = (F.coalesce(f"_n_{side}", F.lit(1)) for side in (own, other))
