@@ -78,6 +78,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     if "pace" in parameters:
         command.add_argument("--every", help="keep running, with a batch per interval such as '1 minute'")
         command.add_argument("--files-per-batch", type=int, help="the most files to read in one batch")
+        command.add_argument("--forget-after", help="how long to remember ids, such as '90 days'")
 
 
 def _job_arguments(job: Callable[..., DataFrame], options: argparse.Namespace, settings: Settings) -> dict:
@@ -87,6 +88,6 @@ def _job_arguments(job: Callable[..., DataFrame], options: argparse.Namespace, s
         "platform": settings.platform,
         "sources": settings.sources,
         "delivery": settings.delivery,
-        "pace": Pace(given.get("every"), given.get("files_per_batch")),
+        "pace": Pace(given.get("every"), given.get("files_per_batch"), given.get("forget_after")),
     }
     return {name: available[name] for name in inspect.signature(job).parameters if name in available}

@@ -33,7 +33,9 @@ def crop_profiles(crop_mix: DataFrame) -> DataFrame:
     """The farming holdings with their ``SHARES``, which add up to 1; negative areas count as 0."""
     areas = [f"double(greatest({area}, 0))" for area in CROP_AREAS]
     total = " + ".join(areas)
-    shares = {share: f"round({area} / ({total}), 12)" for share, area in zip(SHARES, areas, strict=True)}
+    # Rounded, so that the same proportions give the same shares at any size.
+    rounded = (f"coalesce(round({area} / ({total}), 12), 0)" for area in areas)
+    shares = dict(zip(SHARES, rounded, strict=True))
     return crop_mix.where("main_group IS NOT NULL").select("holding_id", "main_group", *named(**shares))
 
 
@@ -53,9 +55,9 @@ def farm_types(holdings: DataFrame, n_types: int) -> tuple[DataFrame, DataFrame]
     types = materialize(_assign(profiles, centres).groupBy("farm_type").agg(*_size_and_centre()))
     # There are at most n_types rows to broadcast.
     typed = _assign(holdings, centres).join(F.broadcast(types), "farm_type")
-    distance = _distance([F.col("centre")[share] for share in SHARES])
+    distance = _distance([f"centre.{share}" for share in SHARES])
     return (
-        typed.select("holding_id", "main_group", "farm_type", distance.alias("centre_distance")),
+        typed.select("holding_id", "main_group", "farm_type", *named(centre_distance=distance)),
         types.select("farm_type", "n_holdings", "centre.*"),
     )
 
@@ -89,12 +91,13 @@ def _k_means(profiles: DataFrame, n_profiles: int, k: int) -> list[Centre]:
 
 def _assign(rows: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Add the number of the nearest centre as ``farm_type``, and the ``distance`` to it."""
-    distances = F.array(*map(_distance, centres)).cast("array<double>")
+    to_centres = (F.expr(_distance([f"{value}D" for value in centre])) for centre in centres)
+    measured = rows.withColumn("distances", F.array(*to_centres).cast("array<double>"))
     nearest = named(
         distance="array_min(distances)",
         farm_type="int(array_position(distances, array_min(distances)) - 1)",
     )
-    return rows.withColumn("distances", distances).select(*rows.columns, *nearest)
+    return measured.select(*rows.columns, *nearest)
 
 
 def _size_and_centre() -> list[Column]:
@@ -102,5 +105,6 @@ def _size_and_centre() -> list[Column]:
     return named(n_holdings="sum(n_holdings)", centre=f"struct({means})")
 
 
-def _distance(centre: Centre | Sequence[Column]) -> Column:
-    return F.sqrt(sum((F.col(share) - value) ** 2 for share, value in zip(SHARES, centre, strict=True)))
+def _distance(centre: Sequence[str]) -> str:
+    offsets = (f"({share} - {value})" for share, value in zip(SHARES, centre, strict=True))
+    return f"sqrt({' + '.join(f'{offset} * {offset}' for offset in offsets)})"

@@ -34,14 +34,16 @@ def located_wells(wells: DataFrame) -> DataFrame:
     return wells.where(is_position())
 
 
+def result_fault() -> Column:
+    """What makes a sample unusable whichever well it is from; null if nothing does."""
+    is_possible = finite("nitrate_mg_l").isNotNull() & (F.col("nitrate_mg_l") >= 0)
+    return F.when(F.isnull("sampled_at"), "no_time").when(~is_possible, "bad_value")
+
+
 def checked_samples(samples: DataFrame, wells: DataFrame) -> DataFrame:
     """Add the ``fault`` that makes a sample unusable; null for a valid one."""
     known = wells.select("well_id", F.lit(True).alias("is_known"))
-    fault = (
-        F.when(F.isnull("is_known"), "unknown_well")
-        .when(F.isnull("sampled_at"), "no_time")
-        .when(finite("nitrate_mg_l").isNull() | (F.col("nitrate_mg_l") < 0), "bad_value")
-    )
+    fault = F.when(F.isnull("is_known"), "unknown_well").otherwise(result_fault())
     return lookup_join(samples, known, ["well_id"]).withColumn("fault", fault).drop("is_known")
 
 

@@ -97,15 +97,15 @@ def _steps_into_neighbours(polygons: DataFrame) -> DataFrame:
 
     Steps before the start of an edge are moved to it, since they tell whether it starts covered.
     """
-    side0, side1 = (f"if(abs(aside{end}) <= {_HAIR_M}, 0, sign(aside{end}))" for end in (0, 1))
+    side0, side1 = (f"sign(rint(aside{end} * {0.5 / _HAIR_M}))" for end in (0, 1))
     crossings = _edge_pairs(polygons).select("*", *named(side0=side0, side1=side1)).where("side0 != side1")
 
     def crossing(axis: str) -> str:
-        between = f"other.{axis}0 + (other.{axis}1 - other.{axis}0) * try_divide(aside0, aside0 - aside1)"
+        between = f"other_{axis}0 + (other_{axis}1 - other_{axis}0) * try_divide(aside0, aside0 - aside1)"
         return f"""
-            CASE WHEN side0 = 0 THEN other.{axis}0
-                 WHEN side1 = 0 THEN other.{axis}1
-                 ELSE rint(({between}) * 1e6) / 1e6 END"""
+            CASE WHEN side0 = 0 THEN other_{axis}0
+                 WHEN side1 = 0 THEN other_{axis}1
+                 ELSE round({between}, 6) END"""
 
     # Two polygons may run the same way along one border. The one that gives way there also counts
     # land on its left as cover, so that the border is drawn once.
@@ -134,9 +134,10 @@ def _edge_pairs(polygons: DataFrame) -> DataFrame:
         "least(x0, x1) <= box.xmax AND greatest(x0, x1) >= box.xmin"
         " AND least(y0, y1) <= box.ymax AND greatest(y0, y1) >= box.ymin"
     )
-    aside = "((other.y{0} - y0) * (x1 - x0) - (other.x{0} - x0) * (y1 - y0)) / length"
+    aside = "(other_y{0} - y0) * east - (other_x{0} - x0) * north"
     return (
         near.withColumn("length", F.expr("hypot(x1 - x0, y1 - y0)"))
-        .withColumn("other", F.explode("others"))
-        .withColumns({f"aside{end}": F.expr(aside.format(end)) for end in (0, 1)})
+        .select("*", *named(east="(x1 - x0) / length", north="(y1 - y0) / length"))
+        .select("*", F.inline("others").alias("other_x0", "other_y0", "other_x1", "other_y1"))
+        .select("*", *named(aside0=aside.format(0), aside1=aside.format(1)))
     )

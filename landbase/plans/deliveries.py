@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landbase.config import DELIVERIES, PARCELS, SUBPARCELS, DeliverySource
+from landbase.config import DELIVERIES, PARCELS, REGISTRY, SUBPARCELS, DeliverySource, RegistrySource
+from landbase.functions.columns import named
 from landbase.operators import deliveries, geometry
-from landbase.sources.folders import output_folder, write_table, write_tables
+from landbase.plans.inputs import Registry
+from landbase.sources.folders import child, output_folder, write_table, write_tables
 from landbase.sources.layers import read_delivered_files, read_table
 from landbase.workspace import materialize
 
@@ -20,6 +23,24 @@ log = logging.getLogger(__name__)
 ACCEPTED_SYSTEMS = (3763, 32629, 4326)
 
 
+def registry_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    registry: RegistrySource = REGISTRY,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store a registry's exported layers as typed Parquet tables, and count the rows of each.
+
+    Writes ``snapshot``, a data folder with the standard table and field names. Shapes stay in their
+    coordinate system, which is then all that a later job has to be told.
+    """
+    tables = Registry(spark, data_dir, registry).standard_tables()
+    folder = child(output_folder(spark, output_dir, "registry_snapshot"), "snapshot")
+    stored = write_tables(spark, folder, **tables)
+    counts = (rows.agg(*named(table_name=F.lit(name), n_rows="count(*)")) for name, rows in stored.items())
+    return reduce(DataFrame.union, counts)
+
+
 def required_fields_check(
     spark: SparkSession,
     data_dir: str,

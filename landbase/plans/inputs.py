@@ -89,6 +89,15 @@ class Registry:
             self.source.subparcel_layer: self.subparcel_layer.drop(*technical),
         }
 
+    def standard_tables(self) -> dict[str, DataFrame]:
+        """Both layers and the class list, typed and under the default table and field names."""
+        require_fields(self.requirements())
+        return {
+            REGISTRY.parcel_layer: self.records.withColumnsRenamed(asdict(REGISTRY.parcel_fields)),
+            REGISTRY.subparcel_layer: self.subparcels.withColumnsRenamed(asdict(REGISTRY.subparcel_fields)),
+            REGISTRY.class_table: self.classes,
+        }
+
     def metric_records(self) -> DataFrame:
         """The records, for work that measures their shapes in metres."""
         if grid_of(self.source.epsg) is None:

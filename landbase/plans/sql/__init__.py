@@ -1,27 +1,25 @@
 """What the jobs return, stated plainly in DuckDB SQL over the input tables.
 
 The statements take the obvious route, such as measuring every pair of points, and suit small tables
-only. They document the method and let the tests check the Spark jobs against a second engine. A
-file named after a job states that job; the other files are subqueries that several of them share.
+only. They document the method and let the tests check the Spark jobs against a second engine. Each
+file here is named after its job, and ``shared`` has the subqueries that several of them use.
 """
 
 from __future__ import annotations
 
 import re
 from importlib import resources
-from importlib.resources.abc import Traversable
+
+_FOLDER = resources.files(__name__)
 
 
 def has_statement(name: str) -> bool:
-    """Whether there is a statement of that name. Estimates, routes and models have none."""
-    return _file(name).is_file()
+    """Whether a job has a statement. Estimates, routes and models have none."""
+    return (_FOLDER / f"{name}.sql").is_file()
 
 
 def statement(name: str) -> str:
     """The statement in ``<name>.sql``, with each ``{{ other }}`` replaced by that subquery."""
-    text = _file(name).read_text(encoding="utf-8")
+    folder = _FOLDER if has_statement(name) else _FOLDER / "shared"
+    text = (folder / f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\{\{ (\w+) \}\}", lambda used: f"(\n{statement(used[1])})", text)
-
-
-def _file(name: str) -> Traversable:
-    return resources.files(__name__).joinpath(f"{name}.sql")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landbase.operators.export import BASELINE_SCHEMA, export_columns
+from landbase.config import PUBLISHED_NAMES
+from landbase.operators.export import BASELINE_TYPES, export_columns
 from landbase.sources.folders import child
 
 CSV_FOLDER = "holdings_csv"
@@ -38,8 +39,9 @@ def write_csv(baseline: DataFrame, output_dir: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, output_dir: str) -> DataFrame:
     """The published records under the baseline's names and types; empty text reads as null."""
-    reader = spark.read.schema(BASELINE_SCHEMA).options(**CSV_READ_OPTIONS)
-    return reader.csv(child(output_dir, CSV_FOLDER), lineSep="\n")
+    schema = ", ".join(f"{PUBLISHED_NAMES[name]} {kind}" for name, kind in BASELINE_TYPES.items())
+    reader = spark.read.schema(schema).options(**CSV_READ_OPTIONS)
+    return reader.csv(child(output_dir, CSV_FOLDER), lineSep="\n").toDF(*BASELINE_TYPES)
 
 
 def _without_exponent(number: str) -> Column:

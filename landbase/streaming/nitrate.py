@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landbase.operators.groundwater import checked_samples, nitrate_episodes
+from landbase.operators.groundwater import checked_samples, nitrate_episodes, result_fault
 from landbase.operators.skew import lookup_join
 from landbase.sources.folders import child
 from landbase.sources.stored import REMOVED, BatchLog, KeyedTable
 from landbase.sources.tables import SAMPLES
-from landbase.streaming.runner import CATCH_UP, Pace, run_stream
+from landbase.streaming.runner import CATCH_UP, Pace, first_deliveries, run_stream
 
 _EPISODES = (
     "well_id bigint, first_sample_id bigint, started_at timestamp, ended_at timestamp,"
@@ -19,7 +19,7 @@ _EPISODES = (
 
 
 class NitrateEpisodes:
-    """Keeps ``episodes``, and appends each result once to ``valid_samples`` or ``quarantine``.
+    """Keeps ``episodes``. Appends each result once to ``samples``, and if unusable to ``quarantine``.
 
     A late result may extend, create or split an episode anywhere in a well's past, so the episodes
     of the wells in a batch are worked out afresh from their stored results.
@@ -27,7 +27,7 @@ class NitrateEpisodes:
 
     def __init__(self, spark: SparkSession, folder: str, wells: DataFrame):
         self._folder, self._wells = folder, wells
-        self._valid = BatchLog(spark, child(folder, "valid_samples"), SAMPLES.schema)
+        self._samples = BatchLog(spark, child(folder, "samples"), SAMPLES.schema)
         self.quarantine = BatchLog(spark, child(folder, "quarantine"), f"{SAMPLES.schema}, fault string")
         self._episodes = KeyedTable(
             spark, child(folder, "episodes"), _EPISODES, ["well_id", "first_sample_id"]
@@ -35,20 +35,21 @@ class NitrateEpisodes:
 
     def follow(self, samples: DataFrame, pace: Pace = CATCH_UP) -> None:
         """Correct the episode table after every batch of results."""
-        run_stream(samples.dropDuplicates(["sample_id"]), self._folder, self._store, pace)
+        run_stream(first_deliveries(samples, ["sample_id"], pace), self._folder, self._store, pace)
 
     def read(self) -> DataFrame:
         """The episodes so far, each with the well's owner as ``holding_id``."""
         return self._episodes.read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        checked = checked_samples(batch, self._wells)
-        self.quarantine.append(batch_id, checked.where(F.isnotnull("fault")))
-        arrived = self._valid.append(batch_id, checked.where(F.isnull("fault")))
+        # Stored before any join, since the stream's own session cannot split a hot well adaptively.
+        arrived = self._samples.append(batch_id, batch)
+        self.quarantine.append(batch_id, checked_samples(arrived, self._wells).where("fault IS NOT NULL"))
 
         touched = self._wells.join(arrived.select("well_id").distinct(), "well_id")
         owners = touched.select("well_id", F.col("owner_id").alias("holding_id"))
-        history = lookup_join(self._valid.read(), owners, ["well_id"], "left_semi")
+        usable = self._samples.read().where(result_fault().isNull())
+        history = lookup_join(usable, owners, ["well_id"], "left_semi")
         now = lookup_join(nitrate_episodes(history.drop("received_at")), owners, ["well_id"])
         keys = list(self._episodes.keys)
         before = lookup_join(self._episodes.read(before=batch_id), owners, ["well_id"], "left_semi")

@@ -15,7 +15,7 @@ from landbase.operators.geometry import parcel_centroids
 from landbase.operators.skew import lookup_join
 from landbase.sources.folders import child
 from landbase.sources.stored import BatchLog, KeyedTable
-from landbase.streaming.runner import CATCH_UP, Pace, run_stream
+from landbase.streaming.runner import CATCH_UP, Pace, first_deliveries, run_stream
 
 LATE_AFTER_HOURS = 168
 
@@ -46,7 +46,7 @@ class RegistryState:
     def follow(self, feed: DataFrame, pace: Pace = CATCH_UP) -> None:
         """Track each key's winning edit. Shapes become points first, to keep the state small."""
         needed = feed.drop("holding_name", "parcel_label", "municipality")
-        once = _counted_once(parcel_centroids(needed, self._crs))
+        once = _counted_once(parcel_centroids(needed, self._crs), pace)
         run_stream(edits.winning_edits(once, n_edits=F.count("*")), self._folder, self._store, pace)
 
     def read(self) -> DataFrame:
@@ -67,7 +67,7 @@ class EditActivity:
 
     def follow(self, feed: DataFrame, pace: Pace = CATCH_UP) -> None:
         """Count every edit once, on the UTC day on which it was made."""
-        once = _counted_once(feed.select(*self.late_edits.columns))
+        once = _counted_once(feed.select(*self.late_edits.columns), pace)
         run_stream(once, self._folder, self._store, pace)
 
     def read(self) -> DataFrame:
@@ -109,7 +109,7 @@ class NewClassAlerts:
         pieces = upserts.select("*", F.posexplode("pieces").alias("place", "piece")).select(
             "edit_id", "received_at", "place", "piece.*", first_place.alias("first_place")
         )
-        once = unreviewed(pieces, self._classes).dropDuplicates(["edit_id", "place"])
+        once = first_deliveries(unreviewed(pieces, self._classes), ["edit_id", "place"], pace)
         labels = once.groupBy("land_cover").agg(
             *named(
                 first=F.min(record(first_received_at="received_at", first_edit_id="edit_id")),
@@ -130,5 +130,5 @@ class NewClassAlerts:
         self._labels.commit(batch_id, labels)
 
 
-def _counted_once(feed: DataFrame) -> DataFrame:
-    return feed.where(edits.is_counted()).dropDuplicates(["edit_id"])
+def _counted_once(feed: DataFrame, pace: Pace) -> DataFrame:
+    return first_deliveries(feed.where(edits.is_counted()), ["edit_id"], pace)

@@ -63,6 +63,11 @@ def test_bad_settings_end_the_run_with_a_message(worked_zone, tmp_path, caplog,
     assert message in caplog.text
 
 
+def test_readme_names_every_job():
+    readme = (PROJECT / "README.md").read_text(encoding="utf-8")
+    assert [job for job in JOBS if f"`{job}`" not in readme] == []
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -11,7 +11,7 @@ from pathlib import Path
 
 import pytest
 
-from landbase.config import PUBLISHED_NAMES, DeliverySource, ParcelFields
+from landbase.config import PUBLISHED_NAMES, DeliverySource, ParcelFields, RegistrySource
 from landbase.operators.conform import MissingFieldsError
 from landbase.plans import baseline, deliveries, integration, shapes
 from landbase.plans.sql import statement
@@ -123,12 +123,16 @@ def test_integrated_baseline_publishes_seats_and_sets_unclaimed_plots_aside(spar
 
 
 @pytest.mark.parametrize(("shapes_as", "cover_as"), [("geojsonl", "csv"), ("geojson", "geojsonl")])
-def test_exported_layers_give_the_same_baseline(spark, tmp_path, shapes_as, cover_as):
+def test_exported_layers_and_their_snapshot_give_the_same_baseline(spark, tmp_path, shapes_as, cover_as):
     export_layer(tmp_path / f"parcels.{shapes_as}", worked_example.PARCELS)
     export_layer(tmp_path / f"subparcels.{cover_as}", worked_example.SUBPARCELS)
     in_file_order = replace(IN_DEGREES, row_id_field=None)
     assert rows(baseline.holding_baseline(spark, str(tmp_path), in_file_order)) == BASELINE
 
+    counts = deliveries.registry_snapshot(spark, str(tmp_path), in_file_order, str(tmp_path))
+    assert dict(rows(counts)) == {"parcels": 17, "subparcels": 20, "cover_classes": 14}
+    assert rows(baseline.holding_baseline(spark, str(tmp_path / "snapshot"), RegistrySource(epsg=4326))) == BASELINE
+
 
 def test_a_delivered_folder_is_loaded_and_its_bad_lines_quarantined(spark, tmp_path):
     first = worked_example.PARCELS[0]
