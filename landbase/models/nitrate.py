@@ -59,7 +59,7 @@ def train(wells: DataFrame) -> PipelineModel | None:
     """A ridge regression on the training wells, or ``None`` if there is none."""
     if with_role(wells, TRAIN).isEmpty():
         return None
-    labelled = wells.withColumn("label", F.log1p("observed_mg_l"))
+    labelled = wells.withColumn("label", F.log1p(F.least("observed_mg_l", F.lit(_MOST_MG_L))))
     return fit(LinearRegression(regParam=0.01), list(FEATURES), labelled)
 
 

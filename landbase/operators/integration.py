@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landbase.functions.columns import named, record
-from landbase.functions.numbers import count_sum, exact_sum, hectares, percent, round_half_even
+from landbase.functions.numbers import count_sum, exact_sum, percent, round_half_even
 from landbase.functions.sphere import is_position
 from landbase.functions.text import tax_number
 from landbase.operators.seats import holding_baseline
@@ -49,9 +49,9 @@ def harmonize_source(plots: DataFrame, holding_of_farm: DataFrame) -> DataFrame:
         "holding_name",
         "parish",
         "municipality",
+        "area_ha",
         *named(
-            area_ha=hectares("area_ha"),
-            uaa_ha=hectares(F.zeroifnull(hectares("uaa_ha"))),
+            uaa_ha="coalesce(uaa_ha, 0)",
             lon=F.when(is_position(), F.col("lon")),
             lat=F.when(is_position(), F.col("lat")),
         ),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from landbase.config import REGISTRY, RegistrySource
 from landbase.operators import editions, sketches
 from landbase.operators.conform import as_doubles
 from landbase.plans.inputs import Editions, Registry
-from landbase.sources.folders import child, output_folder, write_table
-from landbase.sources.stored import EditionTable
+from landbase.sources.folders import child, finished_partitions, output_folder, write_table
 from landbase.sources.tables import read_archive
+from landbase.workspace import run_together
 
 
 def edition_backfill(
@@ -26,21 +27,22 @@ def edition_backfill(
     """Every edition's holdings by one fixed method, so that the years can be compared.
 
     Writes ``edition_holdings`` and the class list used, ``edition_classes``, both partitioned by
-    edition. The list is written last and marks an edition as finished. A run builds the unfinished
-    editions and those named in ``rebuild``, and leaves the others as they are.
+    edition. Each edition is finished by itself. A run builds the unfinished editions and those named
+    in ``rebuild``, and leaves the others as they are.
     """
     layers = Registry(spark, data_dir, registry)
     history = Editions(layers)
+    holdings = as_doubles(editions.edition_holdings(history.parcels()))
     folder = output_folder(spark, output_dir, "edition_backfill")
-    holdings = EditionTable(spark, child(folder, "edition_holdings"))
-    class_lists = EditionTable(spark, child(folder, "edition_classes"))
-
-    due = sorted(set(history.years()) - set(class_lists.editions()) | set(rebuild))
-    rows = as_doubles(editions.edition_holdings(history.parcels().where(F.col("edition").isin(due))))
-    if due:
-        holdings.replace(due, rows)
-        class_lists.replace(due, layers.classes.withColumn("edition", F.explode(F.lit(due))))
-    return holdings.read(rows.schema)
+    table = child(folder, "edition_holdings")
+
+    def build(year: int) -> None:
+        write_table(layers.classes, child(folder, "edition_classes"), f"edition={year}")
+        write_table(holdings.where(F.col("edition") == year).drop("edition"), table, f"edition={year}")
+
+    unfinished = set(history.years()) - set(finished_partitions(spark, table, "edition"))
+    run_together(spark, *(partial(build, year) for year in sorted(unfinished.union(rebuild))))
+    return spark.read.schema(holdings.schema).parquet(table).select(*holdings.columns)
 
 
 def edition_series(spark: SparkSession, data_dir: str, registry: RegistrySource = REGISTRY) -> DataFrame:

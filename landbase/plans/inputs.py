@@ -19,6 +19,7 @@ from landbase.config import (
     RegistrySource,
 )
 from landbase.functions.columns import named
+from landbase.functions.numbers import hectares
 from landbase.functions.projection import grid_of
 from landbase.operators import geometry, integration, seats, surface
 from landbase.operators.conform import conform_columns, require_fields
@@ -225,11 +226,16 @@ class Platform:
         link_fields = ["link_id", "farm_code", "decnif_num", "same_farm"]
         return [self._plot_requirement(), (self.source.link_table, self.link_table, link_fields)]
 
-    def parcels(self) -> DataFrame:
+    def harmonised(self) -> DataFrame:
         """One row per plot, in the registry's schema and with its holding ids."""
         require_fields(self.requirements())
         return integration.harmonize_source(self.plots, integration.crosswalk(self.links))
 
+    def parcels(self) -> DataFrame:
+        """The harmonised plots with exact areas, to stand beside a registry's parcels."""
+        exact = {"area_ha": hectares("area_ha"), "uaa_ha": F.zeroifnull(hectares("uaa_ha"))}
+        return self.harmonised().withColumns(exact)
+
     def _plot_requirement(self) -> Requirement:
         required = list(asdict(self.source.plot_fields).values())
         return self.source.plot_table, self.plot_table, required

@@ -33,7 +33,7 @@ def platform_harmonised(
 
     Writes ``platform_harmonised``, so that the frozen source outlives the platform.
     """
-    plots = as_doubles(Platform(spark, data_dir, platform).parcels())
+    plots = Platform(spark, data_dir, platform).harmonised()
     folder = output_folder(spark, output_dir, "platform_harmonised")
     return write_table(plots, folder, "platform_harmonised")
 

@@ -33,6 +33,12 @@ def finished_folders(spark: SparkSession, folder: str, pattern: str) -> list[str
     return [marker.split("/")[-2] for marker in markers]
 
 
+def finished_partitions(spark: SparkSession, table_path: str, column: str) -> list[int]:
+    """The sorted values of a numeric partition column whose folders were written to their end."""
+    names = finished_folders(spark, table_path, f"{column}=*")
+    return sorted(int(name.partition("=")[2]) for name in names)
+
+
 def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
     """Write or replace the Parquet table ``name`` in a folder, and return it as stored."""
     path = child(folder, name)

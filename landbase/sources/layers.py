@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from landbase.functions.shapes import SHAPE_TYPE
 from landbase.operators.ordering import OrderedGroups
@@ -66,17 +67,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_delivered_files(spark: SparkSession, folder: str, epsg: int | None) -> DataFrame:
-    """The text lines of delivered files, which lie in one subfolder per layer."""
-    lines = number_in_file_order(
-        spark.read.text(child(folder, "*")).select(
-            F.col("_metadata.file_name"),
-            F.element_at(F.split("_metadata.file_path", "/"), -2).alias("layer"),
-            F.lit(epsg).cast("int").alias("epsg"),
-            F.col("value").alias("line_text"),
-        ),
-        "line_id",
-    )
-    return lines.select("line_id", "file_name", "layer", "epsg", "line_text")
+    """The numbered text lines of delivered files, which lie in one subfolder per layer."""
+    return number_in_file_order(_as_lines(spark.read.text(child(folder, "*")), epsg), "line_id")
+
+
+def stream_delivered_files(
+    spark: SparkSession, folder: str, epsg: int | None, files_per_batch: int | None = None
+) -> DataFrame:
+    """The same lines as the files arrive. They are still to be numbered, batch by batch."""
+    return _as_lines(stream_reader(spark, files_per_batch).text(child(folder, "*")), epsg)
+
+
+def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes all new files at once, or so many at a time."""
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def number_in_file_order(scanned: DataFrame, name: str) -> DataFrame:
@@ -86,7 +91,7 @@ def number_in_file_order(scanned: DataFrame, name: str) -> DataFrame:
         "_block": F.col("_metadata.file_block_start"),
         "_row": F.monotonically_increasing_id(),
     }
-    in_order = OrderedGroups.of(scanned.withColumns(place), keys=[], order=list(place))
+    in_order = OrderedGroups.of(scanned.withColumns(place).drop("_metadata"), keys=[], order=list(place))
     return in_order.numbered(name).rows().drop(*place)
 
 
@@ -98,6 +103,16 @@ def locate_layer(spark: SparkSession, data_dir: str, layer: str) -> tuple[str, s
     raise FileNotFoundError(f"No layer '{layer}' in {data_dir} (formats: {', '.join(FORMATS)})")
 
 
+def _as_lines(text_files: DataFrame, epsg: int | None) -> DataFrame:
+    return text_files.select(
+        "_metadata",
+        "_metadata.file_name",
+        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("layer"),
+        F.lit(epsg).cast("int").alias("epsg"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def _unpack_features(features: DataFrame, geometry_field: str) -> DataFrame:
     used = features.select(F.explode(F.map_keys("properties")).alias("name")).distinct()
     names = sorted(row.name for row in used.take(_MAX_PROPERTIES + 1))

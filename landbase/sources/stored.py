@@ -6,17 +6,15 @@ Writing a number again after a stop therefore neither loses nor doubles anything
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from landbase.operators.skew import lookup_join
-from landbase.sources.folders import child, finished_folders, matching_paths, write_table
-from landbase.workspace import materialize
+from landbase.sources.folders import child, finished_folders, finished_partitions, write_table
 
 REMOVED = "is_removed"
 
@@ -36,18 +34,19 @@ class BatchLog:
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch, in place of any earlier attempt at it, and return it as stored."""
-        name = f"batch={batch_id}"
-        write_table(rows.select(*self.columns), self.path, name)
-        return self._read([name])
+        write_table(rows.select(*self.columns), self.path, f"batch={batch_id}")
+        return self._read([batch_id])
 
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        return self._read(finished_folders(self.spark, self.path, "batch=*"))
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those before the given one."""
+        finished = finished_partitions(self.spark, self.path, "batch")
+        return self._read([batch_id for batch_id in finished if before is None or batch_id < before])
 
-    def _read(self, names: Sequence[str]) -> DataFrame:
-        if not names:
+    def _read(self, batch_ids: Sequence[int]) -> DataFrame:
+        if not batch_ids:
             return _empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(child(self.path, n) for n in names))
+        folders = (child(self.path, f"batch={batch_id}") for batch_id in batch_ids)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
 
 @dataclass(frozen=True)
@@ -114,35 +113,6 @@ class KeyedTable:
         return changes.where(F.col("_age") == 1).drop("_set", "_age")
 
 
-@dataclass(frozen=True)
-class EditionTable:
-    """A table partitioned by ``edition``, whose editions are replaced independently."""
-
-    spark: SparkSession
-    path: str
-
-    def editions(self) -> list[int]:
-        """The editions that are stored."""
-        folders = matching_paths(self.spark, self.path, "edition=*")
-        return sorted(int(folder.rpartition("=")[2]) for folder in folders)
-
-    def replace(self, editions: Collection[int], rows: DataFrame) -> None:
-        """Store the rows, which are all of the given editions, in place of what those had."""
-        stale = set(editions) & set(self.editions())
-        if stale:
-            rows = materialize(rows)
-            stale -= {row.edition for row in rows.select("edition").distinct().collect()}
-        writer = rows.write.partitionBy("edition").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-        # A dynamic overwrite only touches the partitions that get rows.
-        for edition in stale:
-            write_table(rows.drop("edition").limit(0), self.path, f"edition={edition}")
-
-    def read(self, schema: StructType) -> DataFrame:
-        """All stored editions."""
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
-
-
 def _version(folder: str) -> int:
     return int(folder.partition("-")[0])
 

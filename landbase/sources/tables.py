@@ -12,7 +12,7 @@ from landbase.config import ParcelFields, SubparcelFields
 from landbase.functions.columns import named
 from landbase.functions.shapes import SHAPE_TYPE
 from landbase.operators.conform import conform_columns
-from landbase.sources.layers import locate_layer, read_table
+from landbase.sources.layers import locate_layer, read_table, stream_reader
 
 _PIECES = "pieces array<struct<subparcela:string,ocsolo:string,areaha:double>>"
 
@@ -32,9 +32,7 @@ class Feed:
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """The files as they arrive, oldest first."""
         path, file_format = locate_layer(spark, data_dir, self.table)
-        reader = spark.readStream.format(file_format).schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = stream_reader(spark, files_per_batch).format(file_format).schema(self.schema)
         # A plain path would have to be a folder, whereas a glob may also match a single file.
         return self.conform(reader.load(f"{path[:-1]}[{path[-1]}]"))
 

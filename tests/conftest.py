@@ -16,6 +16,9 @@ from tests.support.awkward import awkward_tables
 from tests.support.settings import spark_settings
 from tests.support.tables import write_tables
 
+# Test queries end long before the JVM's optimising compiler could pay for itself.
+_QUICK_TO_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -26,7 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": _QUICK_TO_START,
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

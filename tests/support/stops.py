@@ -11,7 +11,7 @@ class Stopped(Exception):
     """The job was stopped by a test."""
 
 
-def stop_at(owner: type, method: str, call: int, afterwards: bool = False) -> AbstractContextManager:
+def stop_at(owner: object, method: str, call: int, afterwards: bool = False) -> AbstractContextManager:
     """Inside a ``with`` block, raise ``Stopped`` in place of, or just after, one call of a method."""
     original, calls = getattr(owner, method), count(1)
 

@@ -39,11 +39,12 @@ def test_job_gives_the_rows_of_its_statement(request, results, job, zone):
     expected = stated(job, request.getfixturevalue(zone))
     actual = results[job, zone].result()
     assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("zone", ["empty_zone"])
 @pytest.mark.parametrize("job", UNSTATED)
 def test_other_jobs_accept_tables_without_rows(results, job, zone):
-    has_total_row = job == "approx_holdings_by_territory"
-    assert results[job, zone].result().num_rows == int(has_total_row)
+    n_total_rows = {"approx_holdings_by_territory": 1, "registry_snapshot": 3}
+    assert results[job, zone].result().num_rows == n_total_rows.get(job, 0)

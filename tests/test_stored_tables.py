@@ -12,7 +12,7 @@ from landbase.operators.conform import as_doubles
 from landbase.plans import editions, updates
 from landbase.plans.inputs import Registry
 from landbase.sources.registry_store import ParcelStore, stored_baseline
-from landbase.sources.stored import REMOVED, EditionTable, KeyedTable
+from landbase.sources.stored import REMOVED, KeyedTable
 from landbase.sources.tables import EDITS
 from tests.support.compare import assert_same_rows, query, rows, stated
 from tests.support.stops import Stopped, stop_at
@@ -80,9 +80,11 @@ def test_backfill_builds_only_unfinished_editions_and_those_asked_for(spark, awk
     def backfill(registry=REGISTRY, rebuild=()):
         return editions.edition_backfill(spark, awkward_zone, registry, rebuild, str(tmp_path))
 
-    with stop_at(EditionTable, "replace", call=2), pytest.raises(Stopped):
+    with stop_at(editions, "write_table", call=10), pytest.raises(Stopped):
         backfill()
+    before = files_in(tmp_path)
     assert_same_rows(backfill(), stated("edition_backfill", awkward_zone))
+    assert len({file.parent.name for file in before ^ files_in(tmp_path)}) == 1
 
     before = files_in(tmp_path)
     rebuilt = backfill(replace(REGISTRY, eligible_classes=("Nothing",)), rebuild=[2024])
