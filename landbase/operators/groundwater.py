@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from landbase.functions.columns import named
 from landbase.functions.dates import utc_year
-from landbase.functions.numbers import count_sum, exact_sum, finite, without_noise
+from landbase.functions.numbers import count_sum, finite, without_noise
 from landbase.functions.projection import CoordinateSystem
 from landbase.functions.sphere import is_position
 from landbase.operators.editions import a_year_earlier, edition_holdings, edition_series
@@ -182,7 +182,7 @@ def pressure_nitrate_series(
     change = F.col("mean") - a_year_earlier("mean", "well_id", "year")
     means = yearly_means(valid).withColumn("change", change).withColumnRenamed("year", "edition")
     nitrate = means.join(wells, "well_id").groupBy(*keys).agg(
-        *named(n_wells=F.count("*"), mean_nitrate=F.avg("mean"), nitrate_change=without_noise(F.avg("change")))
+        *named(n_wells="count(*)", mean_nitrate="avg(mean)", nitrate_change=without_noise("avg(change)"))
     )
     return land.join(livestock, keys, "left").join(nitrate, keys, "left").select(
         *keys,

@@ -17,7 +17,7 @@ from landbase.functions.faults import shape_faults
 from landbase.functions.numbers import SQUARE_METRES_PER_HECTARE
 from landbase.functions.outline import shape_from_segments
 from landbase.functions.shapes import bounds, oriented_edges, planar_area
-from landbase.operators.overlay import CELL_M, meeting_boxes
+from landbase.operators.boxes import CELL_M, meeting_boxes
 from landbase.operators.surface import with_holding
 from landbase.operators.tiling import split_into_tiles
 from landbase.workspace import materialize

@@ -1,8 +1,7 @@
-"""Joins by place in the plane: boxes that meet, shapes that overlap and points in shapes."""
+"""Overlays in the plane: parcels that overlap, greenhouses on parcels and points in shapes."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,65 +18,15 @@ from landbase.functions.trapezoids import (
     trapezoid_bounds,
     trapezoids,
 )
-from landbase.operators.skew import lookup_join, spread_join
+from landbase.operators.boxes import CELL_DEGREES, CELL_M, boxes_meet, meeting_boxes
+from landbase.operators.skew import lookup_join
 from landbase.operators.surface import with_key
-from landbase.workspace import materialize
+from landbase.workspace import materialize, materialize_all, run_together
 
 # Shapes that share no more than this are neighbours drawn a little carelessly.
 SLIVER_M2 = 1.0
 
-# Grid cells a few parcels wide. Their size affects speed only.
-CELL_M = 250.0
-_CELL_DEGREES = 0.003
-_COARSER = 8
-
-
-def meeting_boxes(
-    left: DataFrame, right: DataFrame, cell_size: float, within: Sequence[str] = ()
-) -> DataFrame:
-    """Each pair of rows whose ``box`` structs meet, once, as the structs ``left`` and ``right``.
-
-    Only rows that agree on the columns ``within`` are paired.
-
-    A box lives in the finest of a series of grids in which it spans only a few cells, so one stray
-    vertex cannot flood the join. A pair is looked for in the coarser of its two grids, and counts
-    in the one cell that holds the lower left corner of what the boxes share.
-    """
-    box = F.col("box")
-    cells_wide = F.greatest(box.xmax - box.xmin, box.ymax - box.ymin) / cell_size
-    level = F.floor(F.log(float(_COARSER), F.greatest(cells_wide, F.lit(1.0)))).alias("own_level")
-    sides = {"left": left, "right": right}
-    used = left.select(F.lit("left").alias("host"), level).union(right.select(F.lit("right"), level))
-    grids = used.distinct().collect()
-
-    def cell(coordinate: Column) -> Column:
-        return F.floor(coordinate / F.col("grid.size"))
-
-    def in_cells(side: str) -> DataFrame:
-        own, own_box = F.col("own_level"), F.col(side).box
-        visits = []
-        for number, (host, at) in enumerate(sorted(grids)):
-            is_guest = own <= at if side == "right" else own < at
-            grid = record(number=F.lit(number), size=F.lit(cell_size * float(_COARSER) ** at))
-            visits.append(F.when(own == at if host == side else is_guest, grid))
-        return (
-            sides[side]
-            .select(F.struct("*").alias(side), level)
-            .withColumn("grid", F.explode(F.array(*visits).cast("array<struct<number:int,size:double>>")))
-            .where(F.isnotnull("grid"))
-            .withColumn("column", F.explode(F.sequence(cell(own_box.xmin), cell(own_box.xmax))))
-            .withColumn("row", F.explode(F.sequence(cell(own_box.ymin), cell(own_box.ymax))))
-            .withColumn("cell", F.xxhash64("grid.number", "column", "row", *(f"{side}.{c}" for c in within)))
-        )
-
-    a, b = F.col("left.box"), F.col("right.box")
-    met = spread_join(in_cells("left"), in_cells("right").select("right", "cell"), "cell")
-    counts_here = (cell(F.greatest(a.xmin, b.xmin)) == F.col("column")) & (
-        cell(F.greatest(a.ymin, b.ymin)) == F.col("row")
-    )
-    for name in within:
-        met = met.where(F.equal_null(f"left.{name}", f"right.{name}"))
-    return met.where(_meet(a, b) & counts_here).select("left", "right")
+_RECORD = ("objectid", "parcel_id", "holding_id")
 
 
 @dataclass(frozen=True)
@@ -94,10 +43,12 @@ class Footprints:
     @classmethod
     def of(cls, layer: DataFrame) -> Footprints:
         """Find a layer's distinct shapes and store them as trapezoids."""
-        identified = layer.withColumn("shape_id", shape_digest("geom"))
-        distinct = identified.select("shape_id", "geom").distinct()
-        shapes = distinct.select("shape_id", *named(box=bounds("geom"), pieces=trapezoids("geom")))
-        return cls(identified.drop("geom"), materialize(shapes).where(F.isnotnull("pieces")))
+        distinct = layer.select(_digest("geom").alias("shape_id"), "geom").distinct()
+        members, shapes = materialize_all(
+            layer.withColumn("shape_id", _digest("geom")).drop("geom"),
+            distinct.select("shape_id", *named(box=bounds("geom"), pieces=trapezoids("geom"))),
+        )
+        return cls(members, shapes.where("pieces IS NOT NULL"))
 
     def areas(self) -> DataFrame:
         """``shape_id`` and ``area`` of each sound shape."""
@@ -105,63 +56,15 @@ class Footprints:
         return self.shapes.select("shape_id", area.alias("area"))
 
 
-def shape_digest(geom: str) -> Column:
-    """128 bits, as text, that tell different shapes apart."""
-    nesting = F.transform(geom, lambda polygon: F.transform(polygon, lambda ring: F.size(ring)))
-    parts = (F.col(geom), nesting.cast("string"))
-    return F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), *parts)) for seed in (1, 2)))
-
-
-def shared_areas(met: DataFrame) -> DataFrame:
-    """``shape_a``, ``shape_b`` and ``overlap_m2`` for the met footprints that really overlap."""
-    a, b = F.col("a"), F.col("b")
-    box_a, box_b = trapezoid_bounds(a), trapezoid_bounds(b)
-    return (
-        met.withColumn("a", F.explode("left.pieces"))
-        .where(_meet(box_a, F.col("right.box")))
-        .withColumn("b", F.explode("right.pieces"))
-        .where((a.x0 < b.x1) & (b.x0 < a.x1) & _meet(box_a, box_b))
-        .select(
-            *named(shape_a="left.shape_id", shape_b="right.shape_id"),
-            *named(a=clip_trapezoid(a, b), b=clip_trapezoid(b, a)),
-        )
-        .groupBy("shape_a", "shape_b")
-        .agg(F.sum(shared_area(a, b)).alias("overlap_m2"))
-        .where(F.col("overlap_m2") > SLIVER_M2)
-    )
-
-
 def parcel_overlaps(records: DataFrame) -> DataFrame:
     """The pairs of records with different keys whose sound shapes, in metres, overlap."""
-    parcels = Footprints.of(with_key(records).select("objectid", "parcel_id", "holding_id", "geom"))
-    members = materialize(parcels.members)
-    met = meeting_boxes(parcels.shapes, parcels.shapes, CELL_M)
-    different = shared_areas(met.where(F.col("left.shape_id") < F.col("right.shape_id")))
-
-    # Keys are paired before records, so that the copies of one record are never paired at all.
-    claims = members.select("shape_id", "parcel_id").distinct()
-    contested = claims.groupBy("shape_id").count().where(F.col("count") > 1)
-    identical = parcels.areas().where(F.col("area") > SLIVER_M2).join(contested, "shape_id")
-    pairs = different.unionByName(
-        identical.select(*named(shape_a="shape_id", shape_b="shape_id", overlap_m2="area"))
-    )
-    pairs = materialize(pairs)
-    involved = pairs.select(F.explode(F.array("shape_a", "shape_b")).alias("shape_id")).distinct()
-    members = materialize(lookup_join(members, involved, ["shape_id"], "left_semi"))
-    sides = {side: members.toDF(*(f"{c.removesuffix('_id')}_{side}" for c in members.columns)) for side in "ab"}
-    for side, rows in sides.items():
-        keys = rows.select(f"shape_{side}", f"parcel_{side}").distinct()
-        pairs = lookup_join(pairs, keys, [f"shape_{side}"], "inner")
-    pairs = pairs.where("parcel_a < parcel_b OR parcel_a > parcel_b AND shape_a != shape_b")
-    for side, rows in sides.items():
-        pairs = lookup_join(pairs, rows, [f"shape_{side}", f"parcel_{side}"], "inner")
-    return pairs.select(
-        *named(
-            objectid_a=F.least("objectid_a", "objectid_b"),
-            objectid_b=F.greatest("objectid_a", "objectid_b"),
-            overlap_m2="overlap_m2",
-            same_holding=F.col("holding_a") == F.col("holding_b"),
-        )
+    parcels = Footprints.of(with_key(records).select(*_RECORD, "geom"))
+    met = meeting_boxes(parcels.shapes, parcels.shapes, CELL_M).where("left.shape_id < right.shape_id")
+    shape_pairs = materialize(_shared_areas(met).unionByName(_drawn_under_several_keys(parcels)))
+    return _record_pairs(shape_pairs, parcels.members).select(
+        *named(objectid_a="least(objectid_a, objectid_b)", objectid_b="greatest(objectid_a, objectid_b)"),
+        "overlap_m2",
+        *named(same_holding="holding_a = holding_b"),
     )
 
 
@@ -176,25 +79,16 @@ def greenhouse_overlay(
 
     The parcel is the one that shares most area with it, and the first record on a tie.
     """
-    houses = Footprints.of(greenhouses.select("greenhouse_id", "geom"))
-    parcels = Footprints.of(with_key(records).select("objectid", "parcel_id", "holding_id", "geom"))
-    overlaps = shared_areas(meeting_boxes(houses.shapes, parcels.shapes, CELL_M))
-    largest = F.max("overlap_m2").over(Window.partitionBy("shape_a"))
-    tied = overlaps.withColumn("largest", largest).where(F.col("overlap_m2") >= F.col("largest") - tie_m2)
-    first_records = parcels.members.groupBy(F.col("shape_id").alias("shape_b")).agg(
-        F.min(F.struct("objectid", "parcel_id", "holding_id")).alias("first")
+    houses, parcels = run_together(
+        records.sparkSession,
+        lambda: Footprints.of(greenhouses.select("greenhouse_id", "geom")),
+        lambda: Footprints.of(with_key(records).select(*_RECORD, "geom")),
     )
-    hosts = (
-        tied.join(first_records, "shape_b")
-        .groupBy(F.col("shape_a").alias("shape_id"))
-        .agg(F.min(F.struct("first.*", "overlap_m2")).alias("host"))
-        .select("shape_id", "host.*")
-    )
-
-    protected = classes.where(F.col("crop_group") == "protected")
-    declaring = subparcels.join(protected, F.col("land_cover") == F.col("cover_label"), "left_semi")
-    declared = with_key(declaring).select("parcel_id", F.lit(True).alias("is_declared")).distinct()
-    placed = houses.areas().join(lookup_join(hosts, declared, ["parcel_id"]), "shape_id", "left")
+    protected = classes.where("crop_group = 'protected'")
+    declaring = subparcels.join(protected, F.expr("land_cover = cover_label"), "left_semi")
+    declared = with_key(declaring).select("parcel_id", *named(is_declared="true")).distinct()
+    hosts = lookup_join(_main_hosts(houses, parcels, tie_m2), declared, ["parcel_id"])
+    placed = houses.areas().join(hosts, "shape_id", "left")
     status = (
         F.when(F.isnull("objectid"), "unregistered")
         .when(F.col("is_declared"), "declared")
@@ -213,20 +107,79 @@ def greenhouse_overlay(
 def points_in_shapes(points: DataFrame, layer: DataFrame, crs: CoordinateSystem) -> DataFrame:
     """Each distinct ``lon``, ``lat`` beside the rows of a layer whose sound shape contains it."""
     attributes = layer.drop("geom").columns
-    spots = points.select("lon", "lat").distinct()
-    spots = materialize(spots.withColumn("box", record(xmin="lon", ymin="lat", xmax="lon", ymax="lat")))
+    point_box = record(xmin="lon", ymin="lat", xmax="lon", ymax="lat")
     in_degrees = layer.select(*attributes, *named(faults=shape_faults("geom"), geom=reproject("geom", crs)))
-    shapes = materialize(in_degrees.withColumn("box", bounds("geom")))
-    sound = shapes.where((F.size("faults") == 0) & F.isnotnull("box")).drop("faults")
-    met = meeting_boxes(spots, sound, _CELL_DEGREES)
-    inside = met.where(contains("right.geom", "left.lon", "left.lat"))
+    spots, shapes = materialize_all(
+        points.select("lon", "lat").distinct().withColumn("box", point_box),
+        in_degrees.withColumn("box", bounds("geom")),
+    )
+    sound = shapes.where("size(faults) = 0 AND box IS NOT NULL").drop("faults")
+    inside = meeting_boxes(spots, sound, CELL_DEGREES).where(contains("right.geom", "left.lon", "left.lat"))
     return inside.select("left.lon", "left.lat", *(f"right.{name}" for name in attributes))
 
 
-def _meet(a: Column | Mapping[str, Column], b: Column | Mapping[str, Column]) -> Column:
+def _shared_areas(met: DataFrame) -> DataFrame:
+    """``shape_a``, ``shape_b`` and ``overlap_m2`` for the met footprints that really overlap."""
+    a, b = F.col("a"), F.col("b")
+    box_a, box_b = trapezoid_bounds(a), trapezoid_bounds(b)
+    return (
+        met.withColumn("a", F.explode("left.pieces"))
+        .where(boxes_meet(box_a, F.col("right.box")))
+        .withColumn("b", F.explode("right.pieces"))
+        .where(F.expr("a.x0 < b.x1 AND b.x0 < a.x1") & boxes_meet(box_a, box_b))
+        .select(
+            *named(shape_a="left.shape_id", shape_b="right.shape_id"),
+            *named(a=clip_trapezoid(a, b), b=clip_trapezoid(b, a)),
+        )
+        .groupBy("shape_a", "shape_b")
+        .agg(F.sum(shared_area(a, b)).alias("overlap_m2"))
+        .where(F.col("overlap_m2") > SLIVER_M2)
+    )
+
+
+def _drawn_under_several_keys(parcels: Footprints) -> DataFrame:
+    """The shapes that different parcel keys share, each as a pair that overlaps in full."""
+    claims = parcels.members.groupBy("shape_id").agg(*named(n_keys="count(DISTINCT parcel_id)"))
+    contested = parcels.areas().where(F.col("area") > SLIVER_M2).join(claims.where("n_keys > 1"), "shape_id")
+    return contested.select(*named(shape_a="shape_id", shape_b="shape_id", overlap_m2="area"))
+
+
+def _record_pairs(shape_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs of records with different keys behind the pairs of shapes.
+
+    Keys are paired before records, so that the copies of one record are never paired at all.
+    """
+    involved = shape_pairs.select(*named(shape_id="explode(array(shape_a, shape_b))")).distinct()
+    records = materialize(lookup_join(members, involved, ["shape_id"], "semi")).select("shape_id", *_RECORD)
+    a = records.toDF("shape_a", "objectid_a", "key_a", "holding_a")
+    b = records.toDF("shape_b", "objectid_b", "key_b", "holding_b")
+    return (
+        shape_pairs.transform(lookup_join, a.select("shape_a", "key_a").distinct(), ["shape_a"], "inner")
+        .transform(lookup_join, b.select("shape_b", "key_b").distinct(), ["shape_b"], "inner")
+        .where("if(shape_a = shape_b, key_a < key_b, key_a != key_b)")
+        .transform(lookup_join, a, ["shape_a", "key_a"], "inner")
+        .transform(lookup_join, b, ["shape_b", "key_b"], "inner")
+    )
+
+
+def _main_hosts(guests: Footprints, parcels: Footprints, tie_m2: float) -> DataFrame:
+    """For each guest's ``shape_id``, the record that shares most area with it, and ``overlap_m2``."""
+    overlaps = _shared_areas(meeting_boxes(guests.shapes, parcels.shapes, CELL_M))
+    largest = F.max("overlap_m2").over(Window.partitionBy("shape_a"))
+    tied = overlaps.withColumn("largest", largest).where(F.col("overlap_m2") >= F.col("largest") - tie_m2)
+    first_records = parcels.members.groupBy(*named(shape_b="shape_id")).agg(
+        F.min(F.struct(*_RECORD)).alias("first")
+    )
     return (
-        (a["xmin"] <= b["xmax"])
-        & (b["xmin"] <= a["xmax"])
-        & (a["ymin"] <= b["ymax"])
-        & (b["ymin"] <= a["ymax"])
+        tied.join(first_records, "shape_b")
+        .groupBy(*named(shape_id="shape_a"))
+        .agg(F.min(F.struct("first.*", "overlap_m2")).alias("host"))
+        .select("shape_id", "host.*")
     )
+
+
+def _digest(geom: str) -> Column:
+    """128 bits, as text, that tell different shapes apart."""
+    nesting = f"string(transform({geom}, polygon -> transform(polygon, ring -> array_size(ring))))"
+    halves = (F.expr(f"hex(xxhash64({seed}, {geom}, {nesting}))") for seed in (1, 2))
+    return F.concat_ws(":", *halves)

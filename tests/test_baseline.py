@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import replace
 from decimal import Decimal
-from itertools import groupby
 
 import pytest
 from hypothesis import given, settings
@@ -150,7 +150,9 @@ def test_seats_equal_those_found_by_sorting_under_any_partitioning(spark, drawn,
         " uaa_ha decimal(24,8), area_ha decimal(24,8)"
     )
     holdings = seats.holding_baseline(spark.createDataFrame(parcels, schema).repartition(n_partitions))
-    by_holding = sorted((Row(**parcel) for parcel in parcels), key=lambda parcel: parcel.holding_id)
-    expected = [(key, *seat_by_sorting(list(own))) for key, own in groupby(by_holding, lambda p: p.holding_id)]
+    by_holding = defaultdict(list)
+    for parcel in parcels:
+        by_holding[parcel["holding_id"]].append(Row(**parcel))
+    expected = [(holding_id, *seat_by_sorting(own)) for holding_id, own in by_holding.items()]
     found = holdings.select("holding_id", "seat_parish", "seat_parcel_id", "seat_parcel_label")
     assert_same_rows(found, expected)

@@ -25,7 +25,8 @@ def shared_session(spark, monkeypatch):
 
 
 def test_example_settings_publish_an_exported_registry(spark, tmp_path):
-    spelled = {name.lower(): name for name in astuple(DELIVERED_PARCEL_FIELDS) + astuple(DELIVERED_SUBPARCEL_FIELDS)}
+    exported_names = astuple(DELIVERED_PARCEL_FIELDS) + astuple(DELIVERED_SUBPARCEL_FIELDS)
+    spelled = {name.lower(): name for name in exported_names}
     export_layer(tmp_path / "parcels_layer.geojsonl", worked_example.PARCELS, spelled)
     export_layer(tmp_path / "subparcels_layer.csv", worked_example.SUBPARCELS, spelled)
     example = (PROJECT / "examples/exported_registry.toml").read_text()

@@ -93,7 +93,7 @@ def test_reprojected_shapes_parse_back_to_the_converted_vertices(spark, sample_z
     assert_same_rows(query(sample_zone, expected), found)
 
 
-def test_full_run_reports_its_stages_and_leaves_nothing_of_a_stopped_run(spark, worked_zone, tmp_path, caplog):
+def test_full_run_reports_its_stages_and_clears_up_after_a_stop(spark, worked_zone, tmp_path, caplog):
     leftovers = [tmp_path / "holdings_csv/part-9.csv", tmp_path / "seats_geojson/_temporary/0/part-9.json"]
     for file in leftovers:
         file.parent.mkdir(parents=True)
@@ -131,7 +131,8 @@ def test_exported_layers_and_their_snapshot_give_the_same_baseline(spark, tmp_pa
 
     counts = deliveries.registry_snapshot(spark, str(tmp_path), in_file_order, str(tmp_path))
     assert dict(rows(counts)) == {"parcels": 17, "subparcels": 20, "cover_classes": 14}
-    assert rows(baseline.holding_baseline(spark, str(tmp_path / "snapshot"), RegistrySource(epsg=4326))) == BASELINE
+    from_snapshot = baseline.holding_baseline(spark, str(tmp_path / "snapshot"), RegistrySource(epsg=4326))
+    assert rows(from_snapshot) == BASELINE
 
 
 def test_a_delivered_folder_is_loaded_and_its_bad_lines_quarantined(spark, tmp_path):
@@ -140,7 +141,8 @@ def test_a_delivered_folder_is_loaded_and_its_bad_lines_quarantined(spark, tmp_p
     # The second line is cut off on purpose.
     (tmp_path / "inbox/parcels").mkdir(parents=True)
     Path(tmp_path, "inbox/parcels/north.geojsonl").write_text(f"{sound}\n{sound[:30]}\n")
-    options = {"delivery": DeliverySource(folder=str(tmp_path / "inbox"), epsg=3857), "output_dir": str(tmp_path)}
+    inbox = DeliverySource(folder=str(tmp_path / "inbox"), epsg=3857)
+    options = {"delivery": inbox, "output_dir": str(tmp_path)}
 
     def written(table: str, *columns: str) -> list[tuple]:
         return rows(spark.read.parquet(str(tmp_path / table)).select(*columns))

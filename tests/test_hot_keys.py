@@ -41,13 +41,15 @@ def test_jobs_give_the_same_rows_when_every_key_is_hot(spark, awkward_zone, jobs
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_spread_join_equals_a_plain_join(spark, how):
-    left = spark.createDataFrame([(key, n % 7) for n, key in enumerate([1] * 20 + [2, 3, None])], "key int, a int")
-    right = spark.createDataFrame([(key, n % 3) for n, key in enumerate([1, 2] * 9 + [4, None])], "key int, b int")
+    left_keys, right_keys = [1] * 20 + [2, 3, None], [1, 2] * 9 + [4, None]
+    left = spark.createDataFrame([(key, n % 7) for n, key in enumerate(left_keys)], "key int, a int")
+    right = spark.createDataFrame([(key, n % 3) for n, key in enumerate(right_keys)], "key int, b int")
     assert_same_rows(spread_join(left, right, "key", how), left.join(right, "key", how))
 
 
 def test_spark_can_split_the_hot_key_of_a_lookup_in_an_aggregate(spark, capsys):
-    parcels = spark.range(60_000, numPartitions=6).selectExpr("if(id % 3 = 0, id, 0) AS key", "xxhash64(id) AS v")
+    numbers = spark.range(60_000, numPartitions=6)
+    parcels = numbers.selectExpr("if(id % 3 = 0, id, 0) AS key", "xxhash64(id) AS value")
     tiny_partitions = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "16",
@@ -100,10 +102,8 @@ def test_lineage_of_a_deep_chain_and_of_chains_into_cycles(spark):
 def test_similar_texts_equal_measuring_every_pair(spark, empty_zone):
     draw = random.Random(2)
     endings = ["".join(letters) for size in range(6) for letters in product("abc", repeat=size)]
-    left, right = (
-        [draw.choice(["", "sociedade agricola "]) + draw.choice(endings) + draw.choice(["", " lda"]) for _ in range(90)]
-        for _ in range(2)
-    )
+    names = ["".join(parts) for parts in product(["", "sociedade agricola "], endings, ["", " lda"])]
+    left, right = ([*draw.choices(names, k=90), "", "a"] for _ in range(2))
     found = texts_within_two_edits(
         spark.createDataFrame([(text,) for text in left], "left string"),
         spark.createDataFrame([(text,) for text in right], "right string"),

@@ -92,7 +92,8 @@ def test_farm_types_explain_most_of_the_crop_mix(spark, sample_zone, tmp_path):
 def test_farm_types_do_not_depend_on_row_order(spark, awkward_zone, tmp_path):
     typed = learning.farm_typology(spark, awkward_zone)
     explained_spread(typed.toPandas(), awkward_zone)
-    reordered = altered_copy(awkward_zone, tmp_path / "zone", "parcels", "FROM parcels ORDER BY hash(objectid)")
+    shuffle = "SELECT * FROM parcels ORDER BY hash(objectid)"
+    reordered = altered_copy(awkward_zone, tmp_path / "zone", "parcels", shuffle)
     assert_same_rows(learning.farm_typology(spark, reordered), typed)
 
 
@@ -131,7 +132,8 @@ def test_every_located_well_is_predicted_and_test_samples_have_no_influence(spar
     assert_same_rows(wells.select("well_id", "observed_mg_l"), observed)
     assert all(0 <= level < np.inf for (level,) in rows(wells.select("predicted_mg_l")))
 
-    raise_tests = "SELECT * REPLACE (nitrate_mg_l * if(well_id % 5 = 0, 9, 1) AS nitrate_mg_l) FROM well_samples"
+    raise_tests = """
+        SELECT * REPLACE (nitrate_mg_l * if(well_id % 5 = 0, 9, 1) AS nitrate_mg_l) FROM well_samples"""
     raised = altered_copy(awkward_zone, tmp_path / "zone", "well_samples", raise_tests)
     again = learning.nitrate_level_model(spark, raised)
     assert_same_rows(again.drop("observed_mg_l"), wells.drop("observed_mg_l"))

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from landbase.functions.shapes import SHAPE_TYPE
 from landbase.operators.outlines import holding_outlines
@@ -26,7 +27,8 @@ def dissolved(spark, holdings: dict[int, list], **options) -> list[dict]:
 
 
 def test_parts_holes_area_and_perimeter_of_known_unions(spark):
-    frame = [[[rectangle(100 * x, 100 * y, 100, 100)]] for x in range(3) for y in range(3) if (x, y) != (1, 1)]
+    nine = [[[rectangle(100 * x, 100 * y, 100, 100)]] for x in range(3) for y in range(3)]
+    frame = nine[:4] + nine[5:]
     known = [
         ([[[SQUARE]], [[rectangle(100, 0, 100, 100)[::-1]]]], (1, 0, 2, 600)),
         ([[[SQUARE]], [[SQUARE]], [[SQUARE[:-1]]], None], (1, 0, 1, 400)),
@@ -52,7 +54,8 @@ def test_random_rectangles_cover_the_squares_that_they_are_painted_on(spark):
         for x, y, width, height in boxes:
             painted[x : x + width, y : y + height] = 1
         assert outline["outline_ha"] * 10_000 == pytest.approx(painted.sum())
-        assert outline["perimeter_m"] == pytest.approx(sum(abs(np.diff(painted, axis=a)).sum() for a in (0, 1)))
+        sides = sum(abs(np.diff(painted, axis=axis)).sum() for axis in (0, 1))
+        assert outline["perimeter_m"] == pytest.approx(sides)
 
 
 def test_a_very_large_holding_is_drawn_whole_on_several_sheets(spark):
@@ -69,8 +72,9 @@ def test_registry_outlines_have_the_area_that_the_overlay_gives_their_union(spar
     records = Registry(spark, sample_zone).records.dropna(subset="holding_id")
     drawable = records.join(faults, records.objectid == faults.feature_id, "left_anti")
     closed = "transform(geom, polygon -> transform(polygon, ring -> array_append(ring, ring[0])))"
-    gathered = spark.sql(f"SELECT holding_id, flatten(collect_list({closed})) AS geom FROM {{t}} GROUP BY 1", t=drawable)
+    gathered = drawable.groupBy("holding_id").agg(F.expr(f"flatten(collect_list({closed})) AS geom"))
     unions = Footprints.of(gathered)
     expected = dict(rows(unions.members.join(unions.areas(), "shape_id").select("holding_id", "area")))
-    assert {key: outline["outline_ha"] * 10_000 for key, outline in outlines.items()} == pytest.approx(expected)
+    found = {holding_id: outline["outline_ha"] * 10_000 for holding_id, outline in outlines.items()}
+    assert found == pytest.approx(expected)
     assert all(len(json.loads(o["outline"])["coordinates"]) == o["n_parts"] for o in outlines.values())

@@ -44,7 +44,9 @@ def test_jobs_that_need_no_position_read_no_shape(plan_of, job):
     assert "geom" not in plan and "Python" not in plan
 
 
-@pytest.mark.parametrize("job", ["integrated_parcels", "territorial_rollup", "seat_heatmap", "edition_series"])
+@pytest.mark.parametrize(
+    "job", ["integrated_parcels", "territorial_rollup", "seat_heatmap", "edition_series"]
+)
 def test_tables_are_only_ever_joined_on_keys(plan_of, job):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(steps(plan_of(job)))
 

@@ -59,7 +59,9 @@ def test_upsert_resumes_after_a_stop_and_quarantines_unusable_edits(spark, awkwa
         updates.registry_upsert(spark, awkward_zone, output_dir=str(tmp_path))
     resumed = updates.registry_upsert(spark, awkward_zone, output_dir=str(tmp_path))
     assert_same_rows(resumed, stated("registry_upsert", awkward_zone))
-    unusable = "SELECT DISTINCT edit_id FROM registry_edits WHERE itemid IS NULL OR edit_kind NOT IN ('upsert', 'delete')"
+    unusable = """
+        SELECT DISTINCT edit_id FROM registry_edits
+        WHERE itemid IS NULL OR edit_kind NOT IN ('upsert', 'delete')"""
     quarantined = spark.read.parquet(str(tmp_path / "quarantined_edits"))
     assert_same_rows(quarantined.select("edit_id"), query(awkward_zone, unusable))
 
