@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A column, or Spark SQL text such as a column's name. Text reaches the JVM in one call, whereas every
-# Column method takes about twenty, so long lists of aggregates are written as text.
+# Column method takes about twenty, so figures and conditions are mostly written as text.
 Expression = Column | str
 
 
@@ -25,6 +25,11 @@ def named(**columns: Expression) -> list[Column]:
     ]
 
 
+def computed(**columns: Expression) -> dict[str, Column]:
+    """The expressions under their keyword names, ready for ``withColumns``."""
+    return {name: as_column(value) for name, value in columns.items()}
+
+
 def record(**fields: Expression) -> Column:
     """A struct with the given field names."""
     return F.struct(*named(**fields))
@@ -33,3 +38,9 @@ def record(**fields: Expression) -> Column:
 def rows_of(records: Iterable[Column]) -> Column:
     """Generator: one output row for each struct, with a column for each of its fields."""
     return F.inline(F.array(*records))
+
+
+def quoted(text: str) -> str:
+    """The text as a Spark SQL literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

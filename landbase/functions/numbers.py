@@ -1,79 +1,73 @@
-"""Exact area arithmetic and the rounding of published figures.
+"""Exact area arithmetic and the rounding of published figures, from and to Spark SQL text.
 
 Seats are chosen by comparing sums of areas. Floating-point sums change with the order of their
-terms, and so with partitioning; areas are therefore summed and compared as decimals.
+terms, and so with partitioning; areas are therefore summed as decimals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from landbase.functions.columns import Expression, as_column
-
 # Narrow enough that sums, differences and products with a row count keep all eight decimals.
 HECTARES = "decimal(24,8)"
-_ROW_COUNT = "decimal(13,0)"
+ROW_COUNT = "decimal(13,0)"
 
 SQUARE_METRES_PER_HECTARE = 10_000
 
 
-def is_finite(value: Expression) -> Column:
+def is_finite(value: str) -> str:
     """False for NaN, which Spark orders above every number, and for both infinities."""
-    return F.abs(as_column(value)) < float("inf")
+    return f"(abs({value}) < double('infinity'))"
 
 
-def finite(value: Expression) -> Column:
+def finite(value: str) -> str:
     """The number if it is finite, otherwise null."""
-    return F.when(is_finite(value), as_column(value))
+    return f"if({is_finite(value)}, {value}, NULL)"
 
 
-def hectares(value: Expression) -> Column:
+def hectares(value: str) -> str:
     """An area as an exact decimal with eight places; null unless finite and below 1e16."""
-    return as_column(value).try_cast(HECTARES)
+    return f"try_cast({value} AS {HECTARES})"
 
 
-def exact_sum(area: Expression) -> Column:
+def exact_sum(area: str, where: str | None = None) -> str:
     """Aggregate: the exact sum of the finite areas, 0 if there is none."""
-    return F.zeroifnull(F.sum(hectares(area))).cast(HECTARES)
+    return f"cast({count_sum(hectares(area), where)} AS {HECTARES})"
 
 
-def count_sum(count: Expression) -> Column:
-    """Aggregate: the sum of the counts, 0 if there is none."""
-    return F.zeroifnull(F.sum(as_column(count)))
+def count_sum(count: str, where: str | None = None) -> str:
+    """Aggregate: the sum over all rows, or over those that meet a condition; 0 if there is none."""
+    return f"coalesce(sum({count}) FILTER (WHERE {where}), 0)" if where else f"coalesce(sum({count}), 0)"
 
 
-def times(area: Expression, count: Expression) -> Column:
+def times(area: str, count: str) -> str:
     """An exact area multiplied by a whole number."""
-    return (hectares(area) * as_column(count).cast(_ROW_COUNT)).cast(HECTARES)
+    return f"cast({hectares(area)} * cast({count} AS {ROW_COUNT}) AS {HECTARES})"
 
 
-def round_half_even(value: Expression, digits: int) -> Column:
+def round_half_even(value: str, digits: int) -> str:
     """Scale the double, round half to even and scale back, as NumPy does; never gives -0.0."""
-    scale = 10.0**digits
-    return F.rint(as_column(value).cast("double") * scale) / scale + 0.0
+    return f"(rint(double({value}) * 1e{digits}) / 1e{digits} + 0D)"
 
 
-def ratio(part: Expression, whole: Expression) -> Column:
+def ratio(part: str, whole: str) -> str:
     """``part / whole`` as a double, null if ``whole`` is 0."""
-    return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
+    return f"try_divide(double({part}), double({whole}))"
 
 
-def percent(part: Expression, whole: Expression) -> Column:
+def percent(part: str, whole: str) -> str:
     """``part`` as an unrounded percentage of ``whole``, null if that is 0."""
-    return ratio(part, whole) * 100
+    return f"({ratio(part, whole)} * 100)"
 
 
-def non_uaa_area(area_ha: Expression, uaa_ha: Expression) -> Column:
+def non_uaa_area(area_ha: str, uaa_ha: str) -> str:
     """Declared area that is not farmed, to four decimals; negative if more is farmed."""
-    return round_half_even(as_column(area_ha).cast("double") - as_column(uaa_ha).cast("double"), 4)
+    return round_half_even(f"double({area_ha}) - double({uaa_ha})", 4)
 
 
-def uaa_share(area_ha: Expression, uaa_ha: Expression) -> Column:
+def uaa_share(area_ha: str, uaa_ha: str) -> str:
     """Farmed percentage of the declared area, to two decimals; may exceed 100."""
     return round_half_even(percent(uaa_ha, area_ha), 2)
 
 
-def without_noise(value: Expression) -> Column:
+def without_noise(value: str) -> str:
     """0 for a difference so small that only floating-point noise can have caused it."""
-    return F.when(F.abs(as_column(value)) < 1e-9, 0.0).otherwise(as_column(value))
+    return f"if(abs({value}) < 1e-9, 0D, {value})"

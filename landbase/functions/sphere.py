@@ -1,49 +1,35 @@
-"""Positions and great-circle distances on the mean Earth sphere."""
+"""Positions and great-circle distances on the mean Earth sphere, from and to Spark SQL text."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from landbase.functions.columns import Expression, as_column
-
 EARTH_RADIUS_M = 6_371_008.8
 
+# Whether both coordinates are in range; not true for null or NaN.
+IS_POSITION = "(abs(lon) <= 180 AND abs(lat) <= 90)"
 
-def is_position(lon: Expression = "lon", lat: Expression = "lat") -> Column:
-    """Whether both coordinates are in range; not true for null or NaN."""
-    return as_column(lon).between(-180, 180) & as_column(lat).between(-90, 90)
+# A position in metres from the centre of the Earth.
+GEOCENTRIC = {
+    "x": f"{EARTH_RADIUS_M}D * cos(radians(lat)) * cos(radians(lon))",
+    "y": f"{EARTH_RADIUS_M}D * cos(radians(lat)) * sin(radians(lon))",
+    "z": f"{EARTH_RADIUS_M}D * sin(radians(lat))",
+}
 
+_DIAMETER_M = 2 * EARTH_RADIUS_M
 
-def distance_m(
-    lon_a: Expression, lat_a: Expression, lon_b: Expression, lat_b: Expression
-) -> Column:
-    """Great-circle metres between two points in degrees; exactly 0 for equal points."""
-    lon_a, lat_a, lon_b, lat_b = map(as_column, (lon_a, lat_a, lon_b, lat_b))
-    east = F.sin(F.radians(lon_b - lon_a) / 2)
-    north = F.sin(F.radians(lat_b - lat_a) / 2)
-    haversine = north**2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east**2
-    return arc_m(2 * EARTH_RADIUS_M * F.sqrt(haversine))
 
-
-def geocentric(lon: Expression = "lon", lat: Expression = "lat") -> dict[str, Column]:
-    """A position as ``x``, ``y`` and ``z`` in metres from the centre of the Earth."""
-    lon, lat = F.radians(as_column(lon)), F.radians(as_column(lat))
-    return {
-        "x": EARTH_RADIUS_M * F.cos(lat) * F.cos(lon),
-        "y": EARTH_RADIUS_M * F.cos(lat) * F.sin(lon),
-        "z": EARTH_RADIUS_M * F.sin(lat),
-    }
+def distance_m(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> str:
+    """Great-circle metres between two points in degrees; exactly 0 for equal points."""
+    east, north = (f"pow(sin(radians(({b}) - ({a})) / 2), 2)" for a, b in ((lon_a, lon_b), (lat_a, lat_b)))
+    return arc_m(f"{_DIAMETER_M}D * sqrt({north} + cos(radians({lat_a})) * cos(radians({lat_b})) * {east})")
 
 
-def arc_m(chord: Column) -> Column:
+def arc_m(chord: str) -> str:
     """Great-circle metres between two points that a straight line of ``chord`` metres joins."""
-    sine = chord / (2 * EARTH_RADIUS_M)
-    return 2 * EARTH_RADIUS_M * F.asin(F.when(sine > 1, 1.0).otherwise(sine))
+    return f"({_DIAMETER_M}D * nanvl(asin(({chord}) / {_DIAMETER_M}D), pi() / 2))"
 
 
 def chord_m(arc: float) -> float:
     """Straight-line metres between two points ``arc`` great-circle metres apart."""
-    return 2 * EARTH_RADIUS_M * math.sin(min(arc / (2 * EARTH_RADIUS_M), math.pi / 2))
+    return _DIAMETER_M * math.sin(min(arc / _DIAMETER_M, math.pi / 2))

@@ -1,50 +1,60 @@
-"""Cleaning of keys, labels, names and typed tax numbers."""
+"""Cleaning of keys, labels, names and typed tax numbers, from and to Spark SQL text."""
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+import sys
+import unicodedata
+from functools import cache
 
-from landbase.functions.columns import Expression, as_column
+from landbase.functions.columns import quoted
 
 # All Unicode white space, which ends at U+3000. Spark's own ``trim`` removes plain spaces only.
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+_MARKS = r"\p{M}+"
 
-def normalize_key(key: Expression) -> Column:
-    """A join key as text without outer white space; case and leading zeros stay, null stays null."""
-    text = as_column(key).cast("string")
+
+def normalize_key(key: str) -> str:
+    """A text key without outer white space; case and leading zeros stay, and null stays null."""
     # In this form a later test for null is made on the stored field, in the scan, without trimming.
-    return F.when(F.isnotnull(text), F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITESPACE)))
+    return f"if({key} IS NOT NULL, btrim(coalesce({key}, ''), {quoted(WHITESPACE)}), NULL)"
 
 
-def digits(typed: Expression) -> Column:
+def digits(typed: str) -> str:
     """The text's ASCII digits, in order."""
-    return F.regexp_replace(as_column(typed), "[^0-9]+", "")
+    return f"regexp_replace({typed}, '[^0-9]+', '')"
 
 
-def tax_number(typed: Expression) -> Column:
+def tax_number(typed: str) -> str:
     """The number that the text's ASCII digits spell, null unless there are 1 to 18 of them."""
-    return F.when(F.length(digits(typed)).between(1, 18), digits(typed).try_cast("long"))
+    return f"if(length({digits(typed)}) <= 18, bigint(nullif({digits(typed)}, '')), NULL)"
 
 
-def fold_label(label: Expression) -> Column:
+def fold_label(label: str) -> str:
     """A label without outer white space, accents or capitals."""
     return _plain_letters(normalize_key(label))
 
 
-def fold_name(name: Expression) -> Column:
+def fold_name(name: str) -> str:
     """A name as unaccented lower-case words of letters and digits, one space apart."""
-    return F.trim(F.regexp_replace(_plain_letters(name), "[^a-z0-9]+", " "))
+    return f"trim(regexp_replace({_plain_letters(name)}, '[^a-z0-9]+', ' '))"
+
 
+def _plain_letters(text: str) -> str:
+    composed, plain = map(quoted, _base_characters())
+    return f"lower(regexp_replace(translate({text}, {composed}, {plain}), {quoted(_MARKS)}, ''))"
 
-def _plain_letters(text: Expression) -> Column:
-    decomposed = F.arrow_udf(_decompose, StringType())(text)
-    return F.lower(F.regexp_replace(decomposed, r"\p{M}+", ""))
 
+@cache
+def _base_characters() -> tuple[str, str]:
+    """The characters that canonically decompose into one other and any marks, and those others.
 
-def _decompose(texts: pa.Array) -> pa.Array:
-    return pc.utf8_normalize(texts, "NFD")
+    Spark has no Unicode normalisation, but with these ``translate`` does its work inside the JVM.
+    """
+    bases = {}
+    for composed in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
+        parts = unicodedata.normalize("NFD", composed)
+        base = "".join(part for part in parts if not unicodedata.category(part).startswith("M"))
+        if len(base) == 1 and base != composed:
+            bases[composed] = base
+    return "".join(bases), "".join(bases.values())

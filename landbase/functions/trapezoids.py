@@ -7,6 +7,8 @@ concave rings, holes and common borders need no clipping rules.
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -25,47 +27,42 @@ def trapezoids(geom: Expression) -> Column:
     return F.arrow_udf(_trapezoids, f"array<struct<{fields}>>")(geom)
 
 
-def trapezoid_area(piece: Column) -> Column:
+def trapezoid_area(piece: str) -> str:
     """The area of one trapezoid."""
-    return (piece.x1 - piece.x0) * ((piece.high0 - piece.low0) + (piece.high1 - piece.low1)) / 2
+    heights = (f"({piece}.high{end} - {piece}.low{end})" for end in (0, 1))
+    return f"({piece}.x1 - {piece}.x0) * ({' + '.join(heights)}) * 0.5"
 
 
-def trapezoid_bounds(piece: Column) -> dict[str, Column]:
+def trapezoid_bounds(piece: str) -> str:
     """The box around one trapezoid."""
-    return {
-        "xmin": piece.x0,
-        "ymin": F.least(piece.low0, piece.low1),
-        "xmax": piece.x1,
-        "ymax": F.greatest(piece.high0, piece.high1),
-    }
+    ymin, ymax = f"least({piece}.low0, {piece}.low1)", f"greatest({piece}.high0, {piece}.high1)"
+    return f"struct({piece}.x0 AS xmin, {ymin} AS ymin, {piece}.x1 AS xmax, {ymax} AS ymax)"
 
 
-def clip_trapezoid(piece: Column, other: Column) -> Column:
+def clip_trapezoid(piece: str, other: str) -> str:
     """The part of a trapezoid over the stretch of x that it shares with another."""
-    x0, x1 = F.greatest(piece.x0, other.x0), F.least(piece.x1, other.x1)
-    heights = [
-        start + (end - start) * ((x - piece.x0) / (piece.x1 - piece.x0))
-        for start, end in ((piece.low0, piece.low1), (piece.high0, piece.high1))
-        for x in (x0, x1)
-    ]
-    return F.struct(*(side.alias(name) for name, side in zip(_SIDES, (x0, x1, *heights))))
+    sides = {"x0": f"greatest({piece}.x0, {other}.x0)", "x1": f"least({piece}.x1, {other}.x1)"}
+    for line, end in product(("low", "high"), (0, 1)):
+        along = f"({sides[f'x{end}']} - {piece}.x0) / ({piece}.x1 - {piece}.x0)"
+        sides[f"{line}{end}"] = f"{piece}.{line}0 + ({piece}.{line}1 - {piece}.{line}0) * ({along})"
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in sides.items())})"
 
 
-def shared_area(a: Column, b: Column) -> Column:
+def shared_area(a: str, b: str) -> str:
     """The area common to two trapezoids that stand on the same stretch of x."""
 
-    def mean_excess(side_a: str, side_b: str) -> Column:
-        start, end = (a[f"{side_a}{i}"] - b[f"{side_b}{i}"] for i in (0, 1))
-        top, bottom = F.greatest(start, end), F.least(start, end)
-        return (
-            F.when(top <= 0, 0.0)
-            .when(bottom >= 0, (start + end) / 2)
-            .otherwise(top * top / (2 * (top - bottom)))
-        )
-
-    above_floor_of_b = mean_excess("high", "low") - mean_excess("low", "low")
-    above_ceiling_of_b = mean_excess("high", "high") - mean_excess("low", "high")
-    return (a.x1 - a.x0) * (above_floor_of_b - above_ceiling_of_b)
+    def mean_excess(line_a: str, line_b: str) -> str:
+        """How far one line is above another on average, counting 0 where it is below."""
+        start, end = (f"({a}.{line_a}{i} - {b}.{line_b}{i})" for i in (0, 1))
+        top, bottom = f"greatest({start}, {end})", f"least({start}, {end})"
+        return f"""
+            CASE WHEN {top} <= 0 THEN 0
+                 WHEN {bottom} >= 0 THEN ({start} + {end}) * 0.5
+                 ELSE {top} * {top} / (2 * ({top} - {bottom})) END"""
+
+    above_floor_of_b = f"{mean_excess('high', 'low')} - {mean_excess('low', 'low')}"
+    above_ceiling_of_b = f"{mean_excess('high', 'high')} - {mean_excess('low', 'high')}"
+    return f"({a}.x1 - {a}.x0) * (({above_floor_of_b}) - ({above_ceiling_of_b}))"
 
 
 def _trapezoids(shapes: pa.Array) -> pa.Array:

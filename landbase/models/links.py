@@ -10,10 +10,10 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import Expression, named, record
+from landbase.functions.columns import computed, named, record
 from landbase.functions.text import digits, fold_name
 from landbase.models.training import TEST, TRAIN, fit, row_role, with_role
 from landbase.operators.skew import lookup_join
@@ -43,7 +43,7 @@ def describe_pairs(links: DataFrame, plots: DataFrame, records: DataFrame) -> Da
     holdings = _usual_values(records, "holding_id", "holding", **shared)
     pairs = lookup_join(lookup_join(links, farms, ["farm_code"]), holdings, ["holding_id"])
     trigrams = {f"{side}_trigrams": _trigrams(f"{side}.name") for side in ("farm", "holding")}
-    compared = pairs.withColumns(trigrams).withColumn(
+    compared = pairs.withColumns(computed(**trigrams)).withColumn(
         "n_shared_trigrams", F.array_size(F.array_intersect(*trigrams))
     )
     return compared.select(
@@ -77,7 +77,7 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
     return verdicts.withColumn("area_under_roc", F.lit(area).cast("double"))
 
 
-def _usual_values(rows: DataFrame, key: str, side: str, **fields: Expression) -> DataFrame:
+def _usual_values(rows: DataFrame, key: str, side: str, **fields: str) -> DataFrame:
     """Per key, a struct ``side`` of each text field's most frequent value; the smallest on a tie."""
     values = rows.select(key, *named(**fields)).unpivot(key, list(fields), "field", "value")
     counted = values.where("value != ''").groupBy(key, "field", "value").count()
@@ -86,10 +86,9 @@ def _usual_values(rows: DataFrame, key: str, side: str, **fields: Expression) ->
     return counted.groupBy(key).agg(record(**usual).alias(side))
 
 
-def _trigrams(name: str) -> Column:
+def _trigrams(name: str) -> str:
     """The folded name's distinct runs of three characters, most of which survive typos and reordering."""
-    padded = F.concat(F.lit(" "), fold_name(name), F.lit(" "))
-    return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(...))"), 1))
+    return f"array_distinct(regexp_extract_all(concat(' ', {fold_name(name)}, ' '), '(?=(...))', 1))"
 
 
 def _with_label(pairs: DataFrame) -> DataFrame:

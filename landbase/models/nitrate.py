@@ -15,8 +15,8 @@ from landbase.models.training import TEST, TRAIN, fit, row_role, with_role
 from landbase.operators.conform import round_measures
 from landbase.operators.groundwater import located_wells, mean_nitrate
 from landbase.operators.land_use import CROP_AREAS, CROP_GROUPS
-from landbase.operators.proximity import pairs_within
 from landbase.operators.skew import lookup_join
+from landbase.operators.surroundings import pairs_within
 from landbase.workspace import materialize_all
 
 _HAS_DEPTH = "depth_m >= 0 AND depth_m < double('infinity')"

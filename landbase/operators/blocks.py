@@ -27,7 +27,7 @@ def contiguous_land_blocks(records: DataFrame) -> DataFrame:
         )
     )
     blocks = members.groupBy("block").agg(
-        *named(block_id=F.min("objectid"), block_records=F.count("*"), block_area_ha=exact_sum("area_ha"))
+        *named(block_id="min(objectid)", block_records="count(*)", block_area_ha=exact_sum("area_ha"))
     )
     return lookup_join(members, blocks, ["block"]).drop("area_ha", "block")
 
@@ -40,6 +40,6 @@ def _touching(held: DataFrame) -> DataFrame:
     edges = list_edges(held.select("objectid", "holding_id", "geom")).select(
         "holding_id", *named(**border, b="objectid")
     )
-    shared = edges.groupBy(*keys).agg(*named(a=F.min("b"), last=F.max("b"))).where("a < last")
+    shared = edges.groupBy(*keys).agg(*named(a="min(b)", last="max(b)")).where("a < last")
     links = lookup_join(edges, shared, keys, "inner").where("a != b")
     return links.select("a", "b", "holding_id")

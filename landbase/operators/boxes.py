@@ -7,7 +7,7 @@ levels, where the larger box is the *host* and the smaller its guest. Guests nev
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,18 +46,12 @@ def meeting_boxes(
         "cell_y = floor(greatest(left.box.ymin, right.box.ymin) / grid.size)",
         *(f"left.{name} <=> right.{name}" for name in within),
     ]
-    is_pair = boxes_meet(F.col("left.box"), F.col("right.box")) & F.expr(" AND ".join(conditions))
-    return met.where(is_pair).select("left", "right")
+    return met.where(" AND ".join([boxes_meet("left.box", "right.box"), *conditions])).select("left", "right")
 
 
-def boxes_meet(a: Column | Mapping[str, Column], b: Column | Mapping[str, Column]) -> Column:
+def boxes_meet(a: str, b: str) -> str:
     """Whether two boxes overlap or touch."""
-    return (
-        (a["xmin"] <= b["xmax"])
-        & (b["xmin"] <= a["xmax"])
-        & (a["ymin"] <= b["ymax"])
-        & (b["ymin"] <= a["ymax"])
-    )
+    return f"{a}.xmin <= {b}.xmax AND {b}.xmin <= {a}.xmax AND {a}.ymin <= {b}.ymax AND {b}.ymin <= {a}.ymax"
 
 
 def _grids_in_use(left: DataFrame, right: DataFrame) -> list[tuple[str, int]]:

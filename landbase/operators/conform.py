@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from landbase.functions.columns import named
+from landbase.functions.columns import computed, named
 from landbase.functions.numbers import finite, round_half_even
 from landbase.functions.text import normalize_key
 
@@ -61,12 +61,12 @@ def conform_columns(table: DataFrame, mapping: Mapping[str, str], clean_keys: bo
     }
     keys = {name: normalize_key(name) for name in mapping if clean_keys and name in _KEYS}
     measures = {name: finite(name) for name in mapping if name in _MEASURES}
-    return table.toDF(*places).select(*named(**casts)).withColumns(keys | measures)
+    return table.toDF(*places).select(*named(**casts)).withColumns(computed(**keys, **measures))
 
 
 def round_measures(table: DataFrame, digits: Mapping[str, int]) -> DataFrame:
     """Round each named column, half to even, to its number of decimals."""
-    return table.withColumns({name: round_half_even(name, n) for name, n in digits.items()})
+    return table.withColumns({name: F.expr(round_half_even(name, n)) for name, n in digits.items()})
 
 
 def as_doubles(table: DataFrame) -> DataFrame:

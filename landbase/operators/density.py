@@ -8,13 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import named
+from landbase.functions.columns import computed, named
 from landbase.functions.numbers import exact_sum
-from landbase.functions.sphere import EARTH_RADIUS_M, distance_m
+from landbase.functions.sphere import EARTH_RADIUS_M, GEOCENTRIC, distance_m
 from landbase.operators.components import connected_components
+from landbase.operators.cubes import POSITION, cube_at, cube_side
 from landbase.operators.export import located_holdings
-from landbase.operators.proximity import POSITION, patch_of, summaries_within
+from landbase.operators.integration import is_from
 from landbase.operators.skew import lookup_join, spread_out
+from landbase.operators.surroundings import summaries_within
 from landbase.workspace import materialize
 
 
@@ -26,12 +28,12 @@ def seat_density(
     Positions are binned as whole microdegrees, so a seat on an edge always goes east or north.
     """
 
-    def cell(degrees: str) -> Column:
-        return F.floor(F.rint(F.col(degrees) * 1e6) / round(cell_degrees * 1e6))
+    def cell(degrees: str) -> str:
+        return f"floor(rint({degrees} * 1e6) / {round(cell_degrees * 1e6)})"
 
-    by_source = {f"n_{s}_holdings": F.count_if(F.col("source") == s) for s in shown_sources}
+    by_source = {f"n_{name}_holdings": f"count_if({is_from(name)})" for name in shown_sources}
     cells = located_holdings(baseline).groupBy(*named(cell_x=cell("lon"), cell_y=cell("lat")))
-    return cells.agg(*named(n_holdings=F.count("*"), **by_source, uaa_ha=exact_sum("uaa_ha")))
+    return cells.agg(*named(n_holdings="count(*)", **by_source, uaa_ha=exact_sum("uaa_ha")))
 
 
 def seat_heatmap(
@@ -51,21 +53,20 @@ def seat_heatmap(
 
     sine = math.sin(angle) / F.abs(F.cos(F.radians("lat")))
     east_west = F.when(sine < 1, F.degrees(F.asin(sine))).otherwise(180.0)
-    node_lon, node_lat = F.col("node_x") / nodes_per_degree, F.col("node_y") / nodes_per_degree
+    to_node = distance_m("lon", "lat", f"node_x / {nodes_per_degree}", f"node_y / {nodes_per_degree}")
     reached = (
         spread_out(_seat_positions(located_holdings(baseline)))
         .withColumn("node_y", nodes("lat", math.degrees(angle)))
         .where(F.abs("node_y") < half_turn // 2)
         .withColumn("node_x", nodes("lon", east_west))
-        .withColumn("node_x", F.pmod(F.col("node_x") + half_turn, F.lit(2 * half_turn)) - half_turn)
-        .withColumn("offset", distance_m("lon", "lat", node_lon, node_lat) / bandwidth_m)
+        .withColumns(computed(node_x=f"pmod(node_x + {half_turn}, {2 * half_turn}) - {half_turn}"))
+        .withColumns(computed(remoteness=f"{to_node} / {bandwidth_m}"))
     )
-    weight = F.when(F.col("offset") < 1, F.col("weight"))
-    kernel = 3 / (math.pi * (bandwidth_m / 1000) ** 2) * (1 - F.col("offset") ** 2) ** 2
+    peak, weight = 3 / (math.pi * (bandwidth_m / 1000) ** 2), "if(remoteness < 1, weight, 0)"
     surface = reached.groupBy("node_x", "node_y").agg(
-        *named(n_seats=F.sum(weight), density=F.sum(weight * kernel))
+        *named(n_seats=f"sum({weight})", density=f"sum({weight} * {peak}D * pow(1 - pow(remoteness, 2), 2))")
     )
-    return surface.where(F.col("n_seats") > 0)
+    return surface.where("n_seats > 0")
 
 
 def seat_clusters(baseline: DataFrame, radius_m: float = 150, min_neighbours: int = 5) -> DataFrame:
@@ -77,7 +78,7 @@ def seat_clusters(baseline: DataFrame, radius_m: float = 150, min_neighbours: in
     neighbours, so the graph that is searched links patches, not seats.
     """
     seats = materialize(located_holdings(baseline).select("holding_id", *POSITION))
-    positions = materialize(_seat_positions(seats, first_id=F.min("holding_id")))
+    positions = materialize(_seat_positions(seats, first_id="min(holding_id)"))
     around = summaries_within(positions, positions, radius_m, {"n_neighbours": "sum(weight)"})
     counted = materialize(
         around.unionByName(positions, allowMissingColumns=True)
@@ -85,15 +86,16 @@ def seat_clusters(baseline: DataFrame, radius_m: float = 150, min_neighbours: in
         .agg(*named(first_id="min(first_id)", n_neighbours="sum(n_neighbours)"))
     )
     is_core = F.col("n_neighbours") >= min_neighbours
-    cores = counted.where(is_core).select(*POSITION, patch_of(radius_m).alias("patch"))
-    # Patches are half a radius wide, so a position can reach no more than 125 of them.
+    # Patches are cubes half a radius wide, so a position can reach no more than 125 of them.
+    patch = cube_at(*GEOCENTRIC.values(), side=cube_side(radius_m) / 4)
+    cores = counted.where(is_core).select(*POSITION, *named(patch=patch))
     in_reach = {"patches": "collect_set(patch)"}
     listed = summaries_within(counted, cores, radius_m, in_reach, owner="patch", every_point=False)
     near_cores = materialize(
         counted.join(listed, list(POSITION)).select(*counted.columns, F.explode("patches").alias("patch"))
     )
 
-    ends = named(a=patch_of(radius_m), b="patch", region="xxhash64(floor(lon * 10), floor(lat * 10))")
+    ends = named(a=patch, b="patch", region="xxhash64(floor(lon * 10), floor(lat * 10))")
     components = connected_components(near_cores.where(is_core).select(*ends).distinct(), near="region")
     patches = materialize(components.withColumnRenamed("node", "patch"))
     reached = lookup_join(near_cores, patches, ["patch"])
@@ -102,7 +104,7 @@ def seat_clusters(baseline: DataFrame, radius_m: float = 150, min_neighbours: in
     outcome = (
         counted.unionByName(assigned, allowMissingColumns=True)
         .groupBy(*POSITION)
-        .agg(*named(n_neighbours=F.max("n_neighbours"), cluster_id=F.min("cluster_id")))
+        .agg(*named(n_neighbours="max(n_neighbours)", cluster_id="min(cluster_id)"))
     )
     role = F.when(is_core, "core").when(F.isnotnull("cluster_id"), "border").otherwise("noise")
     return lookup_join(seats, outcome, POSITION).select(
@@ -110,6 +112,6 @@ def seat_clusters(baseline: DataFrame, radius_m: float = 150, min_neighbours: in
     )
 
 
-def _seat_positions(seats: DataFrame, **measures: Column) -> DataFrame:
+def _seat_positions(seats: DataFrame, **measures: str) -> DataFrame:
     """Each distinct position once, with the number of seats there as its ``weight``."""
-    return seats.groupBy(*POSITION).agg(*named(weight=F.count("*"), **measures))
+    return seats.groupBy(*POSITION).agg(*named(weight="count(*)", **measures))

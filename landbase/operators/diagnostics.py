@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from landbase.functions.columns import named, record, rows_of
+from landbase.functions.columns import computed, named, quoted, record, rows_of
 from landbase.functions.numbers import (
     SQUARE_METRES_PER_HECTARE,
     count_sum,
@@ -17,62 +16,58 @@ from landbase.functions.numbers import (
 from landbase.functions.shapes import planar_area
 from landbase.functions.text import fold_label
 from landbase.operators.skew import lookup_join
-from landbase.operators.surface import cover_measures, flag_eligible, with_holding, with_key
+from landbase.operators.surface import COVER_MEASURES, flag_eligible, with_holding, with_key
 from landbase.workspace import materialize
 
 
 def profile_layer(layer: DataFrame, name: str) -> DataFrame:
     """A row per field: the layer's rows, missing and distinct values, and the longest text."""
 
-    def profile(field: str, value: Column, kind: str) -> Column:
-        if kind in ("double", "float"):
-            value = F.when(~F.isnan(value), value + 0.0)
-        length = F.length(value) if kind == "string" else F.lit(None).cast("int")
+    def profile(field: str, kind: str, column: str) -> Column:
+        value = f"nanvl({column} + 0D, NULL)" if kind in ("double", "float") else column
         return record(
-            layer=F.lit(name),
-            field_name=F.lit(field),
-            n_rows=F.count("*"),
-            n_missing=F.count("*") - F.count(value),
-            n_distinct=F.count_distinct(value),
-            max_length=F.max(length),
+            layer=quoted(name),
+            field_name=quoted(field),
+            n_rows="count(*)",
+            n_missing=f"count(*) - count({value})",
+            n_distinct=f"count(DISTINCT {value})",
+            max_length=f"max(length({value}))" if kind == "string" else "int(NULL)",
         )
 
-    fields = [profile(field, F.col(f"_{i}"), kind) for i, (field, kind) in enumerate(layer.dtypes)]
-    numbered = layer.toDF(*(f"_{i}" for i in range(len(fields))))
-    return numbered.select(rows_of(fields))
+    numbered = layer.toDF(*(f"_{i}" for i in range(len(layer.columns))))
+    return numbered.select(rows_of(profile(*field, f"_{i}") for i, field in enumerate(layer.dtypes)))
 
 
 def key_cardinality(layer: DataFrame, name: str, key: str) -> DataFrame:
     """One row that counts a key's null, distinct and repeated values and its largest group."""
-    n_rows, is_key = F.col("count"), F.col(key).isNotNull()
-    figures = named(
-        layer=F.lit(name),
-        key_name=F.lit(key),
-        n_rows=count_sum(n_rows),
-        n_null_keys=count_sum(F.when(~is_key, n_rows)),
-        n_keys=F.count(key),
-        n_repeated_keys=F.count_if(is_key & (n_rows > 1)),
-        max_rows_per_key=F.zeroifnull(F.max(F.when(is_key, n_rows))),
+    return layer.groupBy(*named(key=key)).count().agg(
+        *named(
+            layer=quoted(name),
+            key_name=quoted(key),
+            n_rows=count_sum("count"),
+            n_null_keys=count_sum("count", where="key IS NULL"),
+            n_keys="count(key)",
+            n_repeated_keys="count(key) FILTER (WHERE count > 1)",
+            max_rows_per_key="coalesce(max(count) FILTER (WHERE key IS NOT NULL), 0)",
+        )
     )
-    return layer.groupBy(key).count().agg(*figures)
 
 
 def join_audit(records: DataFrame, subparcels: DataFrame, classes: DataFrame) -> DataFrame:
     """One row that accounts for the join of the layers, from counts per key and without making it."""
     cover = flag_eligible(subparcels, classes).groupBy("parcel_id").agg(
-        *named(**cover_measures(), n_rows=F.count("*"), n_covers=F.count("land_cover"))
+        *named(**COVER_MEASURES, n_rows="count(*)", n_covers="count(land_cover)")
     )
-    k = F.col("n_records")
-    keys = with_key(records).groupBy("parcel_id").agg(F.count("*").alias("n_records"))
+    keys = with_key(records).groupBy("parcel_id").agg(*named(n_records="count(*)"))
     return keys.join(cover, "parcel_id", "full").agg(
         *named(
-            n_joined_rows=count_sum(k * F.coalesce("n_rows", F.lit(1))),
-            n_null_cover=count_sum(k * F.coalesce(F.col("n_rows") - F.col("n_covers"), F.lit(1))),
-            n_subparcel_ids=count_sum(k * F.col("n_subparcels")),
-            n_uaa_subparcels=count_sum(k * F.col("n_uaa_subparcels")),
-            n_childless_parcels=F.count_if(F.col("n_rows").isNull()),
-            n_orphans=count_sum(F.when(k.isNull(), F.col("n_rows"))),
-            orphan_uaa_ha=exact_sum(F.when(k.isNull(), F.col("uaa_ha"))),
+            n_joined_rows=count_sum("n_records * coalesce(n_rows, 1)"),
+            n_null_cover=count_sum("n_records * coalesce(n_rows - n_covers, 1)"),
+            n_subparcel_ids=count_sum("n_records * n_subparcels"),
+            n_uaa_subparcels=count_sum("n_records * n_uaa_subparcels"),
+            n_childless_parcels="count_if(n_rows IS NULL)",
+            n_orphans=count_sum("n_rows", where="n_records IS NULL"),
+            orphan_uaa_ha=exact_sum("uaa_ha", where="n_records IS NULL"),
         )
     )
 
@@ -86,7 +81,7 @@ def unmatched(rows: DataFrame, others: DataFrame) -> DataFrame:
 def eligibility_counts(parcels: DataFrame) -> DataFrame:
     """One row: the numbered and the eligible sub-parcels that reached a parcel."""
     counts = ("n_subparcels", "n_uaa_subparcels")
-    return parcels.agg(*(count_sum(name).alias(name) for name in counts))
+    return parcels.agg(*named(**{name: count_sum(name) for name in counts}))
 
 
 def coverage_counts(parcels: DataFrame) -> DataFrame:
@@ -95,13 +90,12 @@ def coverage_counts(parcels: DataFrame) -> DataFrame:
     The tests are independent. A parcel without sub-parcels is both full and none, and one with
     eligible sub-parcels that lack a number may be in no class.
     """
-    eligible, numbered = F.col("n_uaa_subparcels"), F.col("n_subparcels")
     return parcels.agg(
         *named(
-            n_parcels=F.count("*"),
-            n_full=F.count_if(eligible == numbered),
-            n_mixed=F.count_if((eligible > 0) & (eligible < numbered)),
-            n_none=F.count_if(eligible == 0),
+            n_parcels="count(*)",
+            n_full="count_if(n_uaa_subparcels = n_subparcels)",
+            n_mixed="count_if(n_uaa_subparcels > 0 AND n_uaa_subparcels < n_subparcels)",
+            n_none="count_if(n_uaa_subparcels = 0)",
         )
     )
 
@@ -110,11 +104,11 @@ def stage_counts(baseline: DataFrame) -> DataFrame:
     """One row: how many holdings there are, and how many got a parish, seat, UAA and map point."""
     return baseline.agg(
         *named(
-            n_holdings=F.count("*"),
-            n_dominant_parishes=F.count("seat_parish"),
-            n_seat_parcels=F.count("seat_parcel_id"),
-            n_with_uaa=F.count_if(F.col("uaa_ha") > 0),
-            n_located=F.count(F.col("lon") + F.col("lat")),
+            n_holdings="count(*)",
+            n_dominant_parishes="count(seat_parish)",
+            n_seat_parcels="count(seat_parcel_id)",
+            n_with_uaa="count_if(uaa_ha > 0)",
+            n_located="count(lon, lat)",
         )
     )
 
@@ -123,57 +117,53 @@ def zone_summary(baseline: DataFrame) -> DataFrame:
     """One row of totals. The mean share is over holdings, not the ratio of the totals."""
     return baseline.agg(
         *named(
-            n_holdings=F.count("*"),
-            n_with_uaa=F.count_if(F.col("uaa_ha") > 0),
-            mean_uaa_ha=ratio(exact_sum("uaa_ha"), F.count("*")),
-            max_uaa_ha=F.max("uaa_ha"),
+            n_holdings="count(*)",
+            n_with_uaa="count_if(uaa_ha > 0)",
+            mean_uaa_ha=ratio(exact_sum("uaa_ha"), "count(*)"),
+            max_uaa_ha="max(uaa_ha)",
             total_uaa_ha=exact_sum("uaa_ha"),
             total_area_ha=exact_sum("area_ha"),
-            mean_uaa_pct=F.avg("uaa_pct"),
+            mean_uaa_pct="avg(uaa_pct)",
         )
     )
 
 
 def unreviewed(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """The rows that have a ``land_cover`` on which nobody has ruled."""
-    reviewed = classes.select(F.col("cover_label").alias("land_cover"))
-    return rows.where(F.col("land_cover").isNotNull()).join(reviewed, "land_cover", "left_anti")
+    reviewed = classes.selectExpr("cover_label AS land_cover")
+    return rows.where("land_cover IS NOT NULL").join(reviewed, "land_cover", "left_anti")
 
 
 def unreviewed_classes(subparcels: DataFrame, classes: DataFrame) -> DataFrame:
     """Each unreviewed label with what is at stake, and the reviewed label it may be a slip for."""
     labels = unreviewed(subparcels, classes).groupBy("land_cover").agg(
-        *named(
-            n_rows=F.count("*"),
-            area_ha=exact_sum("sub_area_ha"),
-            n_parcels=F.count_distinct("parcel_id"),
-        )
+        *named(n_rows="count(*)", area_ha=exact_sum("sub_area_ha"), n_parcels="count(DISTINCT parcel_id)")
     )
-    folded = classes.select("cover_label", fold_label("cover_label").alias("folded"))
-    lookalikes = folded.groupBy("folded").agg(F.min("cover_label").alias("lookalike"))
-    flagged = labels.withColumn("folded", fold_label("land_cover"))
+    folded = classes.select("cover_label", *named(folded=fold_label("cover_label")))
+    lookalikes = folded.groupBy("folded").agg(*named(lookalike="min(cover_label)"))
+    flagged = labels.withColumns(computed(folded=fold_label("land_cover")))
     return lookup_join(flagged, lookalikes, ["folded"]).drop("folded")
 
 
 def duplicate_parcel_keys(records: DataFrame, parcels: DataFrame) -> DataFrame:
     """Each repeated key with the UAA it inflates and the claimants it leaves without any parcel."""
     parcels = materialize(parcels.select("parcel_id", "holding_id", "n_records", "uaa_ha"))
-    repeated = parcels.where(F.col("n_records") > 1)
+    repeated = parcels.where("n_records > 1")
     claims = with_holding(records).select("parcel_id", "holding_id")
     contested = lookup_join(claims, repeated.select("parcel_id"), ["parcel_id"], "left_semi")
-    holders = parcels.select("holding_id", F.lit(True).alias("holds_land")).distinct()
+    holders = parcels.selectExpr("holding_id", "true AS holds_land").distinct()
     claimants = lookup_join(contested.distinct(), holders, ["holding_id"]).groupBy("parcel_id").agg(
-        *named(n_claimants=F.count("*"), n_vanished=F.count_if(F.col("holds_land").isNull()))
+        *named(n_claimants="count(*)", n_vanished="count_if(holds_land IS NULL)")
     )
     return repeated.join(claimants, "parcel_id", "left").select(
         "parcel_id",
         "n_records",
         *named(
-            n_claimants=F.zeroifnull("n_claimants"),
+            n_claimants="zeroifnull(n_claimants)",
             kept_holding_id="holding_id",
-            n_vanished=F.zeroifnull("n_vanished"),
+            n_vanished="zeroifnull(n_vanished)",
             uaa_ha="uaa_ha",
-            excess_uaa_ha=ratio(times("uaa_ha", F.col("n_records") - 1), "n_records"),
+            excess_uaa_ha=ratio(times("uaa_ha", "n_records - 1"), "n_records"),
         ),
     )
 
@@ -181,7 +171,7 @@ def duplicate_parcel_keys(records: DataFrame, parcels: DataFrame) -> DataFrame:
 def area_reconciliation(records: DataFrame, subparcels: DataFrame, tolerance_pct: int = 5) -> DataFrame:
     """Each record's declared area beside the sum of its sub-parcels and its shape, drawn in metres."""
     pieces = with_key(subparcels).groupBy("parcel_id").agg(
-        F.sum(hectares("sub_area_ha")).alias("pieces_ha")
+        *named(pieces_ha=f"sum({hectares('sub_area_ha')})")
     )
     measured = records.select(
         "objectid",
@@ -189,10 +179,10 @@ def area_reconciliation(records: DataFrame, subparcels: DataFrame, tolerance_pct
         *named(declared_ha="area_ha", drawn_ha=planar_area("geom") / SQUARE_METRES_PER_HECTARE),
     )
 
-    def differs(name: str) -> Column:
+    def differs(name: str) -> str:
         # As decimals, so that a figure exactly on the tolerance does not tip over by rounding.
-        figure, declared = (F.col(c).try_cast("decimal(28,12)") for c in (name, "declared_ha"))
-        return F.abs(figure - declared) * 100 > F.abs(declared) * tolerance_pct
+        figure, declared = (f"try_cast({c} AS decimal(28,12))" for c in (name, "declared_ha"))
+        return f"abs({figure} - {declared}) * 100 > abs({declared}) * {tolerance_pct}"
 
     return lookup_join(measured, pieces, ["parcel_id"]).select(
         "objectid",

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from landbase.functions.columns import Expression, named, record, rows_of
+from landbase.functions.columns import computed, named, record, rows_of
 from landbase.functions.numbers import exact_sum, percent
 from landbase.operators.seats import holding_baseline
 from landbase.operators.surface import (
+    COVER_MEASURES,
     collapse_records,
-    cover_measures,
     flag_eligible,
     list_pieces,
     with_holding,
@@ -31,7 +30,7 @@ EDITION_PARCEL_COLUMNS = (
 def archived_parcels(archive: DataFrame, classes: DataFrame) -> DataFrame:
     """One row per edition and key. Records carry their own pieces, so nothing is multiplied."""
     pieces = flag_eligible(list_pieces(archive), classes)
-    return collapse_records(pieces, by=["edition"], **cover_measures())
+    return collapse_records(pieces, by=["edition"], **COVER_MEASURES)
 
 
 def edition_holdings(edition_parcels: DataFrame) -> DataFrame:
@@ -49,50 +48,45 @@ def edition_holdings(edition_parcels: DataFrame) -> DataFrame:
     )
 
 
-def a_year_earlier(value: Expression, key: str, year: str = "edition") -> Column:
+def a_year_earlier(value: str, key: str, year: str = "edition") -> str:
     """Window: a key's value exactly one year before, in a table with one row per key and year."""
-    years = Window.partitionBy(key).orderBy(year)
-    return F.when(F.lag(year).over(years) + 1 == F.col(year), F.lag(value).over(years))
+    years = f"OVER (PARTITION BY {key} ORDER BY {year})"
+    return f"if(lag({year}) {years} + 1 = {year}, lag({value}) {years}, NULL)"
 
 
 def edition_series(edition_parcels: DataFrame) -> DataFrame:
     """Holdings, parcels and UAA per edition and municipality, with the change on the year before."""
     yearly = with_holding(edition_parcels).groupBy("edition", "municipality").agg(
-        *named(
-            n_holdings=F.count_distinct("holding_id"),
-            n_parcels=F.count("*"),
-            uaa_ha=exact_sum("uaa_ha"),
-        )
+        *named(n_holdings="count(DISTINCT holding_id)", n_parcels="count(*)", uaa_ha=exact_sum("uaa_ha"))
     )
     earlier_uaa = a_year_earlier("uaa_ha", "municipality")
     return yearly.withColumns(
-        {
-            "holdings_change": F.col("n_holdings") - a_year_earlier("n_holdings", "municipality"),
-            "uaa_change_ha": F.col("uaa_ha") - earlier_uaa,
-            "uaa_change_pct": percent(F.col("uaa_ha") - earlier_uaa, earlier_uaa),
-        }
+        computed(
+            holdings_change=f"n_holdings - {a_year_earlier('n_holdings', 'municipality')}",
+            uaa_change_ha=f"uaa_ha - {earlier_uaa}",
+            uaa_change_pct=percent(f"uaa_ha - {earlier_uaa}", earlier_uaa),
+        )
     )
 
 
 def holding_turnover(holdings: DataFrame) -> DataFrame:
     """Per edition that follows another: the holdings that entered, left, stayed or moved seat."""
-    edition, is_now, state = F.col("edition"), F.col("is_now"), F.struct("uaa_ha", "seat_parish")
-    roles = [record(edition=edition, is_now=F.lit(True)), record(edition=edition + 1, is_now=F.lit(False))]
+    # Each row serves as the present of its own edition and as the past of the next.
+    roles = [record(edition="edition", is_now="true"), record(edition="edition + 1", is_now="false")]
     paired = (
-        holdings.select("holding_id", "uaa_ha", "seat_parish", rows_of(roles))
-        .groupBy("edition", "holding_id")
-        .agg(*named(now=F.max(F.when(is_now, state)), before=F.max(F.when(~is_now, state))))
+        holdings.select("holding_id", *named(state="struct(uaa_ha, seat_parish)"), rows_of(roles))
+        .groupBy("holding_id", "edition")
+        .agg(*named(now="max(state) FILTER (WHERE is_now)", before="max(state) FILTER (WHERE NOT is_now)"))
     )
-    now, before = F.col("now"), F.col("before")
     turnover = paired.groupBy("edition").agg(
         *named(
-            n_entered=F.count_if(before.isNull()),
-            n_left=F.count_if(now.isNull()),
-            n_stayed=F.count_if(now.isNotNull() & before.isNotNull()),
-            n_seat_moved=F.count_if(now.seat_parish != before.seat_parish),
-            entered_uaa_ha=exact_sum(F.when(before.isNull(), now.uaa_ha)),
-            left_uaa_ha=exact_sum(F.when(now.isNull(), before.uaa_ha)),
-            stayed_change_ha=exact_sum(now.uaa_ha - before.uaa_ha),
+            n_entered="count_if(before IS NULL)",
+            n_left="count_if(now IS NULL)",
+            n_stayed="count(now, before)",
+            n_seat_moved="count_if(now.seat_parish != before.seat_parish)",
+            entered_uaa_ha=exact_sum("now.uaa_ha", where="before IS NULL"),
+            left_uaa_ha=exact_sum("before.uaa_ha", where="now IS NULL"),
+            stayed_change_ha=exact_sum("now.uaa_ha - before.uaa_ha"),
         )
     )
     return turnover.where("n_stayed + n_entered > 0 AND n_stayed + n_left > 0")
@@ -103,17 +97,20 @@ def land_cover_transitions(records: DataFrame, subparcels: DataFrame) -> DataFra
 
     The main cover is the label with most area, eligible or not, and the first by name on a tie.
     """
-    keys = ["edition", "parcel_id"]
-    labelled = with_key(subparcels).where(F.col("land_cover").isNotNull())
-    covers = labelled.groupBy(*keys, "land_cover").agg(exact_sum("sub_area_ha").alias("cover_ha"))
-    largest = F.min_by("land_cover", F.struct(-F.col("cover_ha"), "land_cover"))
-    main_covers = covers.groupBy(*keys).agg(largest.alias("to_cover"))
-    parcels = collapse_records(records.select(*keys, "objectid", "area_ha"), by=["edition"])
-    steps = parcels.join(main_covers, keys, "left").withColumn(
-        "before", a_year_earlier(record(cover="to_cover"), "parcel_id")
+    keys = ["parcel_id", "edition"]
+    main_covers = (
+        with_key(subparcels)
+        .where("land_cover IS NOT NULL")
+        .groupBy(*keys, "land_cover")
+        .agg(*named(cover_ha=exact_sum("sub_area_ha")))
+        .groupBy(*keys)
+        .agg(*named(to_cover="min(struct(-cover_ha, land_cover)).land_cover"))
     )
+    parcels = collapse_records(records.select(*keys, "objectid", "area_ha"), by=["edition"])
     return (
-        steps.where(F.col("before").isNotNull())
-        .groupBy("edition", F.col("before.cover").alias("from_cover"), "to_cover")
-        .agg(*named(n_parcels=F.count("*"), area_ha=exact_sum("area_ha")))
+        parcels.join(main_covers, keys, "left")
+        .withColumns(computed(before=a_year_earlier("struct(to_cover AS cover)", "parcel_id")))
+        .where("before IS NOT NULL")
+        .groupBy("edition", *named(from_cover="before.cover"), "to_cover")
+        .agg(*named(n_parcels="count(*)", area_ha=exact_sum("area_ha")))
     )

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landbase.config import BASELINE_COLUMNS
-from landbase.functions.columns import named, record, rows_of
+from landbase.functions.columns import computed, named, record, rows_of
 from landbase.functions.numbers import hectares
 from landbase.operators.ordering import OrderedGroups
-from landbase.operators.surface import cover_measures, flag_eligible, list_pieces, with_holding
+from landbase.operators.surface import COVER_MEASURES, flag_eligible, list_pieces, with_holding
 
 UPSERT, DELETE = "upsert", "delete"
 
@@ -22,7 +22,7 @@ _FEED_COLUMNS = ("edit_id", "edited_at", "received_at", "edit_kind", "parent_id"
 
 def is_counted() -> Column:
     """Whether an edit can be applied: it has a key, and its kind is exactly a known one."""
-    return F.col("edit_kind").isin(UPSERT, DELETE) & F.col("parcel_id").isNotNull()
+    return F.expr(f"edit_kind IN ('{UPSERT}', '{DELETE}') AND parcel_id IS NOT NULL")
 
 
 def rejected_edits(edits: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def rejected_edits(edits: DataFrame) -> DataFrame:
     return edits.where(~is_counted()).dropDuplicates(["edit_id"]).withColumn("reason", reason)
 
 
-def winning_edits(edits: DataFrame, **measures: Column) -> DataFrame:
+def winning_edits(edits: DataFrame, **measures: str) -> DataFrame:
     """Each key's last edit, with the parcel as that leaves it: all null if ``is_deleted``.
 
     ``measures`` are further aggregates over the key's counted edits. Works on a stream too.
@@ -52,11 +52,10 @@ def winning_edits(edits: DataFrame, **measures: Column) -> DataFrame:
 
 def edited_parcels(winners: DataFrame, classes: DataFrame) -> DataFrame:
     """Replace the winning edits' ``pieces`` by the parcel's UAA and sub-parcel counts."""
-    measures = cover_measures()
     pieces = flag_eligible(list_pieces(winners), classes)
-    parcels = pieces.groupBy(*winners.drop("pieces").columns).agg(*named(**measures))
-    unless_deleted = {name: F.when(~F.col("is_deleted"), F.col(name)) for name in measures}
-    return parcels.withColumns(unless_deleted | {"area_ha": hectares("area_ha")})
+    parcels = pieces.groupBy(*winners.drop("pieces").columns).agg(*named(**COVER_MEASURES))
+    unless_deleted = {name: f"if(is_deleted, NULL, {name})" for name in COVER_MEASURES}
+    return parcels.withColumns(computed(**unless_deleted, area_ha=hectares("area_ha")))
 
 
 def unedited_state(parcels: DataFrame) -> DataFrame:
@@ -133,7 +132,7 @@ def holder_history(parcels: DataFrame, edits: DataFrame) -> DataFrame:
     )
     opened = F.when(holder.isNotNull(), F.col("n_opened"))
     closed = F.when(former.isNotNull(), F.col("n_opened") - holder.isNotNull().cast("int"))
-    ends = [record(period_no=opened, opens=F.lit(True)), record(period_no=closed, opens=F.lit(False))]
+    ends = [record(period_no=opened, opens="true"), record(period_no=closed, opens="false")]
     opens = F.col("opens")
     periods = (
         changes.select("parcel_id", "holder", "edited_at", rows_of(ends))

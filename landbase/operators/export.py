@@ -39,7 +39,7 @@ PROPERTY_COLUMNS = tuple(name for name in BASELINE_COLUMNS if name not in ("lat"
 
 def located_holdings(baseline: DataFrame) -> DataFrame:
     """The holdings whose seat has both coordinates."""
-    return baseline.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    return baseline.where("lat IS NOT NULL AND lon IS NOT NULL")
 
 
 def export_columns(baseline: DataFrame, names: Mapping[str, str] = PUBLISHED_NAMES) -> DataFrame:

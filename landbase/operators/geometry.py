@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import named, record
+from landbase.functions.columns import named
 from landbase.functions.faults import shape_faults
 from landbase.functions.numbers import is_finite
 from landbase.functions.projection import CoordinateSystem
@@ -55,10 +55,8 @@ def list_edges(layer: DataFrame) -> DataFrame:
     polygons = layer.select(*others, F.explode("geom").alias("polygon"))
     rings = polygons.select(*others, F.explode("polygon").alias("ring"))
     vertices = rings.select("*", F.posexplode("ring").alias("place", "vertex"))
-    ends = {"start": F.col("vertex"), "end": F.get("ring", F.col("place") + 1)}
+    ends = {"start": "vertex", "end": "get(ring, place + 1)"}
     # Adding 0.0 turns -0.0 into 0.0, so that equal points also hash alike.
-    points = {name: record(x=F.get(v, 0) + 0.0, y=F.get(v, 1) + 0.0) for name, v in ends.items()}
-    edges = vertices.select(*others, *named(**points)).where(F.col("start") != F.col("end"))
-    return edges.where(
-        is_finite("start.x") & is_finite("start.y") & is_finite("end.x") & is_finite("end.y")
-    )
+    points = {name: f"struct(get({v}, 0) + 0D AS x, get({v}, 1) + 0D AS y)" for name, v in ends.items()}
+    is_edge = " AND ".join(["start != `end`", *(is_finite(f"`{e}`.{axis}") for e in ends for axis in "xy")])
+    return vertices.select(*others, *named(**points)).where(is_edge)

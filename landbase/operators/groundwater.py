@@ -11,17 +11,19 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import named
+from landbase.functions.columns import computed, named
 from landbase.functions.dates import utc_year
-from landbase.functions.numbers import count_sum, finite, without_noise
+from landbase.functions.numbers import exact_sum, is_finite, without_noise
 from landbase.functions.projection import CoordinateSystem
-from landbase.functions.sphere import is_position
+from landbase.functions.sphere import IS_POSITION
 from landbase.operators.editions import a_year_earlier, edition_holdings, edition_series
 from landbase.operators.export import located_holdings
+from landbase.operators.integration import is_from
+from landbase.operators.nearest import nearest_sites
 from landbase.operators.ordering import OrderedGroups
 from landbase.operators.overlay import points_in_shapes
-from landbase.operators.proximity import nearest_sites, summaries_within
 from landbase.operators.skew import lookup_join
+from landbase.operators.surroundings import summaries_within
 from landbase.workspace import materialize, materialize_all
 
 NITRATE_LIMIT_MG_L = 50.0
@@ -31,13 +33,13 @@ _USUAL_WELL_DISTANCE_M = 600
 
 def located_wells(wells: DataFrame) -> DataFrame:
     """The wells with a possible position."""
-    return wells.where(is_position())
+    return wells.where(IS_POSITION)
 
 
 def result_fault() -> Column:
     """What makes a sample unusable whichever well it is from; null if nothing does."""
-    is_possible = finite("nitrate_mg_l").isNotNull() & (F.col("nitrate_mg_l") >= 0)
-    return F.when(F.isnull("sampled_at"), "no_time").when(~is_possible, "bad_value")
+    is_impossible = F.expr(f"({is_finite('nitrate_mg_l')} AND nitrate_mg_l >= 0) IS NOT TRUE")
+    return F.when(F.isnull("sampled_at"), "no_time").when(is_impossible, "bad_value")
 
 
 def checked_samples(samples: DataFrame, wells: DataFrame) -> DataFrame:
@@ -55,13 +57,13 @@ def valid_samples(samples: DataFrame, wells: DataFrame) -> DataFrame:
 
 def mean_nitrate(valid: DataFrame) -> DataFrame:
     """Each sampled well's ``n_samples`` and ``mean_nitrate`` over all years."""
-    return valid.groupBy("well_id").agg(*named(n_samples=F.count("*"), mean_nitrate=F.avg("nitrate_mg_l")))
+    return valid.groupBy("well_id").agg(*named(n_samples="count(*)", mean_nitrate="avg(nitrate_mg_l)"))
 
 
 def yearly_means(valid: DataFrame) -> DataFrame:
     """Each well's ``mean``, samples and exceedances per UTC ``year``."""
     return valid.groupBy("well_id", utc_year("sampled_at").alias("year")).agg(
-        *named(mean=F.avg("nitrate_mg_l"), n_samples=F.count("*"), n_over_limit=F.count_if(_over_limit()))
+        *named(mean="avg(nitrate_mg_l)", n_samples="count(*)", n_over_limit=F.count_if(_over_limit()))
     )
 
 
@@ -69,28 +71,26 @@ def nitrate_trend(valid: DataFrame) -> DataFrame:
     """Each well's latest yearly mean, its exceedances, and the Theil-Sen slope of its means."""
     wells = yearly_means(valid).groupBy("well_id").agg(
         *named(
-            n_samples=count_sum("n_samples"),
-            n_over_limit=count_sum("n_over_limit"),
-            years=F.sort_array(F.collect_list(F.struct("year", "mean")), asc=False),
+            n_samples="sum(n_samples)",
+            n_over_limit="sum(n_over_limit)",
+            # One entry per calendar year, however many samples the well has. The latest comes first.
+            years="sort_array(collect_list(struct(year, mean)), false)",
         )
     )
-
-    def slopes_to_later(early: Column, place: Column) -> Column:
-        later = F.slice("years", 1, place)
-        return F.transform(later, lambda late: (late.mean - early.mean) / (late.year - early.year))
-
-    slopes, n = F.col("slopes"), F.size("slopes")
-    median = (slopes[F.shiftright(n - 1, 1)] + slopes[F.shiftright(n, 1)]) / 2
-    all_slopes = F.sort_array(F.flatten(F.transform("years", slopes_to_later)))
-    return wells.withColumn("slopes", all_slopes).select(
+    slopes = """
+        sort_array(flatten(transform(years, (early, n_later) ->
+            transform(slice(years, 1, n_later), late -> (late.mean - early.mean) / (late.year - early.year))
+        )))"""
+    median = "(slopes[int((size(slopes) - 1) / 2)] + slopes[int(size(slopes) / 2)]) / 2"
+    return wells.withColumns(computed(slopes=slopes)).select(
         "well_id",
         "n_samples",
         "n_over_limit",
         *named(
-            n_years=F.size("years"),
-            latest_year=F.col("years")[0].year,
-            latest_mean=F.col("years")[0].mean,
-            trend_per_year=F.when(F.size("years") >= 3, without_noise(median)),
+            n_years="size(years)",
+            latest_year="years[0].year",
+            latest_mean="years[0].mean",
+            trend_per_year=f"if(size(years) >= 3, {without_noise(median)}, NULL)",
         ),
     )
 
@@ -106,10 +106,10 @@ def nitrate_episodes(valid: DataFrame) -> DataFrame:
     runs = exceeding.groupBy("well_id", "n_good_since").agg(
         *named(
             first_sample_id=F.min(F.struct("sampled_at", "sample_id")).sample_id,
-            started_at=F.min("sampled_at"),
-            ended_at=F.max("sampled_at"),
-            n_samples=F.count("*"),
-            peak_mg_l=F.max("nitrate_mg_l"),
+            started_at="min(sampled_at)",
+            ended_at="max(sampled_at)",
+            n_samples="count(*)",
+            peak_mg_l="max(nitrate_mg_l)",
             is_open=F.col("n_good_since") == 0,
         )
     )
@@ -148,15 +148,14 @@ def well_pressure(
 ) -> DataFrame:
     """Each located well's mean nitrate beside the parcels, holdings and UAA within the radius."""
     wells = located_wells(wells)
-    land = parcels.where(F.isnotnull("lon")).select("holding_id", "source", "uaa_ha", "lon", "lat")
+    land = parcels.where("lon IS NOT NULL").select("holding_id", "source", "uaa_ha", "lon", "lat")
     spots, land = materialize_all(wells.select("lon", "lat").distinct(), land)
     figures = {
         "n_parcels": "count(*)",
         "n_holdings": "count(DISTINCT if(is_new, holding_id, NULL))",
-        "uaa_ha": "sum(uaa_ha)",
+        "uaa_ha": exact_sum("uaa_ha"),
+        **{f"{name}_uaa_ha": exact_sum("uaa_ha", where=is_from(name)) for name in shown_sources},
     }
-    for name in shown_sources:
-        figures[f"{name}_uaa_ha"] = F.sum(F.when(F.col("source") == name, F.col("uaa_ha")))
     around = summaries_within(spots, land, radius_m, figures, owner="holding_id")
     pressure = around.groupBy("lon", "lat").agg(*named(**{name: F.sum(name) for name in figures}))
     totals = (F.zeroifnull(name).alias(name) for name in (*figures, "n_samples"))
@@ -173,14 +172,14 @@ def pressure_nitrate_series(
     """Holdings, UAA, livestock and nitrate per edition and municipality; each well weighs the same."""
     keys = ["edition", "municipality"]
     edition_parcels = materialize(edition_parcels)
-    land = edition_series(edition_parcels.where(F.isnotnull("municipality")))
+    land = edition_series(edition_parcels.where("municipality IS NOT NULL"))
 
     seats = edition_holdings(edition_parcels).withColumnRenamed("seat_municipality", "municipality")
     kept = herds.withColumnRenamed("ref_year", "edition").join(seats, ["edition", "holding_id"])
     livestock = kept.groupBy(*keys).agg(F.sum("livestock_units").alias("livestock_units"))
 
-    change = F.col("mean") - a_year_earlier("mean", "well_id", "year")
-    means = yearly_means(valid).withColumn("change", change).withColumnRenamed("year", "edition")
+    change = f"mean - {a_year_earlier('mean', 'well_id', 'year')}"
+    means = yearly_means(valid).withColumns(computed(change=change)).withColumnRenamed("year", "edition")
     nitrate = means.join(wells, "well_id").groupBy(*keys).agg(
         *named(n_wells="count(*)", mean_nitrate="avg(mean)", nitrate_change=without_noise("avg(change)"))
     )

@@ -17,9 +17,9 @@ _CODE, _NUMBER = "c", "n"
 
 def identity_clusters(plots: DataFrame, links: DataFrame) -> DataFrame:
     """Each farm code's cluster: all codes that typed tax numbers or confirmed links tie it to."""
-    typed = plots.select("farm_code", tax_number("tax_ref").alias("number"))
+    typed = plots.select("farm_code", *named(number=tax_number("tax_ref")))
     confirmed = links.select("farm_code", F.when(F.col("same_farm"), F.col("holding_id")))
-    ties = typed.union(confirmed).where(F.isnotnull("farm_code")).distinct()
+    ties = typed.union(confirmed).where("farm_code IS NOT NULL").distinct()
 
     # Codes and numbers are both nodes, so codes that share a number are never paired.
     code = F.concat(F.lit(_CODE), "farm_code")
@@ -34,13 +34,13 @@ def identity_clusters(plots: DataFrame, links: DataFrame) -> DataFrame:
     )
     clusters = members.groupBy("component").agg(
         *named(
-            cluster_code=F.min("farm_code"),
-            n_codes=F.count("farm_code"),
-            n_tax_numbers=F.count("number"),
-            min_tax_number=F.min("number"),
+            cluster_code="min(farm_code)",
+            n_codes="count(farm_code)",
+            n_tax_numbers="count(number)",
+            min_tax_number="min(number)",
         )
     )
-    codes = members.where(F.isnotnull("farm_code")).select("farm_code", "component")
+    codes = members.where("farm_code IS NOT NULL").select("farm_code", "component")
     return lookup_join(codes, clusters, ["component"]).drop("component")
 
 
@@ -57,4 +57,4 @@ def farmer_name_matches(plots: DataFrame, records: DataFrame) -> DataFrame:
 
 def _folded_names(rows: DataFrame, owner: str, name: str) -> DataFrame:
     written = rows.select(owner, "holding_name").dropna().distinct()
-    return written.select(owner, fold_name("holding_name").alias(name)).distinct()
+    return written.selectExpr(owner, f"{fold_name('holding_name')} AS `{name}`").distinct()

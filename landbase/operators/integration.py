@@ -9,22 +9,26 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import named, record
-from landbase.functions.numbers import count_sum, exact_sum, percent, round_half_even
-from landbase.functions.sphere import is_position
+from landbase.functions.columns import computed, named, quoted, record
+from landbase.functions.numbers import exact_sum, percent, round_half_even
+from landbase.functions.sphere import IS_POSITION
 from landbase.functions.text import tax_number
 from landbase.operators.seats import holding_baseline
 from landbase.operators.skew import lookup_join
 from landbase.operators.surface import PARCEL_TYPES, complete_parcels, with_holding
 
 
+def is_from(source: str) -> str:
+    """The condition that a row comes from the named source."""
+    return f"source = {quoted(source)}"
+
+
 def crosswalk(links: DataFrame) -> DataFrame:
     """Each farm code's holding according to its latest confirmed link."""
-    latest = F.max_by("holding_id", "link_id").alias("holding_id")
-    return links.where("same_farm").groupBy("farm_code").agg(latest)
+    return links.where("same_farm").groupBy("farm_code").agg(*named(holding_id="max_by(holding_id, link_id)"))
 
 
 def harmonize_source(plots: DataFrame, holding_of_farm: DataFrame) -> DataFrame:
@@ -33,27 +37,21 @@ def harmonize_source(plots: DataFrame, holding_of_farm: DataFrame) -> DataFrame:
     The id comes from the crosswalk ``holding_of_farm`` ('link'), failing that from the digits of
     the typed tax number ('tax_ref'), or there is 'none'. Impossible positions become null.
     """
-    linked = holding_of_farm.where(F.col("farm_code").isNotNull()).select(
-        "farm_code", F.col("holding_id").alias("linked_id")
-    )
-    once = plots.distinct().withColumn("typed_id", tax_number("tax_ref"))
-    basis = (
-        F.when(F.col("linked_id").isNotNull(), "link")
-        .when(F.col("typed_id").isNotNull(), "tax_ref")
-        .otherwise("none")
-    )
+    linked = holding_of_farm.where("farm_code IS NOT NULL").selectExpr("farm_code", "holding_id AS linked_id")
+    once = plots.distinct().withColumns(computed(typed_id=tax_number("tax_ref")))
+    basis = "CASE WHEN linked_id IS NOT NULL THEN 'link' WHEN typed_id IS NULL THEN 'none' ELSE 'tax_ref' END"
     return lookup_join(once, linked, ["farm_code"]).select(
         "parcel_id",
         "farm_code",
-        *named(holding_id=F.coalesce("linked_id", "typed_id"), id_basis=basis),
+        *named(holding_id="coalesce(linked_id, typed_id)", id_basis=basis),
         "holding_name",
         "parish",
         "municipality",
         "area_ha",
         *named(
             uaa_ha="coalesce(uaa_ha, 0)",
-            lon=F.when(is_position(), F.col("lon")),
-            lat=F.when(is_position(), F.col("lat")),
+            lon=f"if({IS_POSITION}, lon, NULL)",
+            lat=f"if({IS_POSITION}, lat, NULL)",
         ),
     )
 
@@ -79,9 +77,9 @@ def keep_best_source(holdings: DataFrame, priority: Sequence[str]) -> DataFrame:
     Figures per holding are cheaper to compute for every source and choose from afterwards than to
     compute from ``integrate_sources``, which has to read the better sources twice.
     """
-    best_first = F.array_position(F.lit(list(priority)), F.col("source"))
+    best_first = F.expr(f"array_position(array({', '.join(map(quoted, priority))}), source)")
     place = F.row_number().over(Window.partitionBy("holding_id").orderBy(best_first))
-    return holdings.withColumn("place", place).where(F.col("place") == 1).drop("place")
+    return holdings.withColumn("place", place).where("place = 1").drop("place")
 
 
 def integrated_baseline(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -92,12 +90,11 @@ def integrated_baseline(sources: Mapping[str, DataFrame]) -> DataFrame:
 def source_contribution(holdings: DataFrame, sources: Sequence[str]) -> DataFrame:
     """A row per source, even an empty one: its holdings, their UAA and both shares to 0.1%."""
 
-    def figures(counted):
-        uaa_ha = exact_sum(F.when(counted, F.col("uaa_ha")))
-        return record(n_holdings=F.count_if(counted), uaa_ha=uaa_ha)
+    def figures(counted: str) -> Column:
+        return record(n_holdings=f"count_if({counted})", uaa_ha=exact_sum("uaa_ha", where=counted))
 
-    own = [record(source=F.lit(name), own=figures(F.col("source") == name)) for name in sources]
-    totals = holdings.agg(*named(sources=F.array(*own), total=figures(F.lit(True))))
+    own = [record(source=quoted(name), own=figures(is_from(name))) for name in sources]
+    totals = holdings.agg(*named(sources=F.array(*own), total=figures("true")))
     return totals.select(F.inline("sources"), "total").select(
         "source",
         "own.*",
@@ -111,36 +108,33 @@ def source_contribution(holdings: DataFrame, sources: Sequence[str]) -> DataFram
 def source_overlap(parcels: DataFrame, plots: DataFrame) -> DataFrame:
     """What the registry's parcels and the harmonised plots each say of the holdings they share."""
     shared = ("holding_id", "parish", "uaa_ha")
-    is_plot = F.col("is_plot")
-    land = parcels.select(*shared, F.lit(False).alias("is_plot")).unionByName(
-        plots.select(*shared, F.lit(True).alias("is_plot"))
-    )
+    land = parcels.selectExpr(*shared, "false AS is_plot").union(plots.selectExpr(*shared, "true"))
     per_parish = with_holding(land).groupBy("holding_id", "parish").agg(
         *named(
-            n_parcels=F.count_if(~is_plot),
-            registry_uaa_ha=exact_sum(F.when(~is_plot, F.col("uaa_ha"))),
-            n_plots=F.count_if(is_plot),
-            platform_uaa_ha=exact_sum(F.when(is_plot, F.col("uaa_ha"))),
+            n_parcels="count_if(NOT is_plot)",
+            registry_uaa_ha=exact_sum("uaa_ha", where="NOT is_plot"),
+            n_plots="count_if(is_plot)",
+            platform_uaa_ha=exact_sum("uaa_ha", where="is_plot"),
         )
     )
-    in_both = (F.col("n_parcels") > 0) & (F.col("n_plots") > 0)
+    in_both = "n_parcels > 0 AND n_plots > 0"
     holdings = per_parish.groupBy("holding_id").agg(
         *named(
-            n_parcels=count_sum("n_parcels"),
+            n_parcels="sum(n_parcels)",
             registry_uaa_ha=exact_sum("registry_uaa_ha"),
-            n_plots=count_sum("n_plots"),
+            n_plots="sum(n_plots)",
             platform_uaa_ha=exact_sum("platform_uaa_ha"),
-            n_shared_parishes=F.count(F.when(in_both, F.col("parish"))),
+            n_shared_parishes=f"count(parish) FILTER (WHERE {in_both})",
         )
     )
-    codes = plots.groupBy("holding_id").agg(F.count_distinct("farm_code").alias("n_farm_codes"))
-    return holdings.where(in_both).join(codes, "holding_id").select(
+    codes = plots.groupBy("holding_id").agg(*named(n_farm_codes="count(DISTINCT farm_code)"))
+    return holdings.where(in_both).join(codes, "holding_id").selectExpr(
         "holding_id",
         "n_parcels",
         "registry_uaa_ha",
         "n_plots",
         "platform_uaa_ha",
-        (F.col("platform_uaa_ha") - F.col("registry_uaa_ha")).alias("uaa_gap_ha"),
+        "platform_uaa_ha - registry_uaa_ha AS uaa_gap_ha",
         "n_farm_codes",
         "n_shared_parishes",
     )
@@ -148,19 +142,13 @@ def source_overlap(parcels: DataFrame, plots: DataFrame) -> DataFrame:
 
 def holding_universe(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Every ``holding_id`` in any of the tables, with a flag per table and the best that has it."""
-    mentions = reduce(
-        DataFrame.unionByName,
-        (rows.select("holding_id", F.lit(name).alias("source")) for name, rows in sources.items()),
-    )
-    flags = {f"in_{name}": F.bool_or(F.col("source") == name) for name in sources}
-    holdings = with_holding(mentions).groupBy("holding_id").agg(*named(**flags))
-    return holdings.withColumns(
-        {
-            "n_sources": sum(F.col(flag).cast("int") for flag in flags),
-            "best_source": F.coalesce(*(F.when(F.col(f"in_{name}"), name) for name in sources)),
-        }
-    )
+    mentions = (rows.select("holding_id", *named(source=quoted(name))) for name, rows in sources.items())
+    flags = {f"in_{name}": f"bool_or({is_from(name)})" for name in sources}
+    holdings = with_holding(reduce(DataFrame.union, mentions)).groupBy("holding_id").agg(*named(**flags))
+    best_source = F.coalesce(*(F.when(F.col(f"in_{name}"), name) for name in sources))
+    n_sources = " + ".join(f"int(`{flag}`)" for flag in flags)
+    return holdings.withColumns(computed(n_sources=n_sources, best_source=best_source))
 
 
 def _tagged(name: str, parcels: DataFrame) -> DataFrame:
-    return with_holding(complete_parcels(parcels)).select(F.lit(name).alias("source"), *PARCEL_TYPES)
+    return with_holding(complete_parcels(parcels)).select(*named(source=quoted(name)), *PARCEL_TYPES)

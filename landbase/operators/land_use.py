@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import named, record, rows_of
+from landbase.functions.columns import computed, named, quoted, record, rows_of
 from landbase.functions.numbers import exact_sum, hectares, times
 from landbase.operators.seats import holding_baseline
 from landbase.operators.skew import lookup_join
@@ -16,20 +16,19 @@ CROP_GROUPS = ("temporary", "protected", "vineyard", "permanent", "pasture", "ot
 CROP_AREAS = tuple(f"{group}_ha" for group in CROP_GROUPS)
 
 
-def crop_group_areas() -> dict[str, Column]:
+def crop_group_areas() -> dict[str, str]:
     """The ``extra_areas`` that make ``parcel_rollup`` split each parcel's UAA by crop group."""
-    own_group = F.col("crop_group")
-    group = F.when(own_group.isin(*CROP_GROUPS), own_group).otherwise("other")
-    return {area: F.col("is_uaa") & (group == name) for area, name in zip(CROP_AREAS, CROP_GROUPS)}
+    group = f"if(crop_group IN ({', '.join(map(quoted, CROP_GROUPS))}), crop_group, 'other')"
+    return {f"{name}_ha": f"is_uaa AND {group} = '{name}'" for name in CROP_GROUPS}
 
 
 def holding_crop_mix(parcels: DataFrame) -> DataFrame:
     """Each holding's UAA by crop group, and its largest group: the first by name if they tie."""
-    sums = (exact_sum(name).alias(name) for name in ("uaa_ha", *CROP_AREAS))
-    groups = (record(less=-F.col(a), name=F.lit(g)) for a, g in zip(CROP_AREAS, CROP_GROUPS))
-    largest = F.array_min(F.array(*groups))
-    holdings = with_holding(parcels).groupBy("holding_id").agg(*sums)
-    return holdings.withColumn("main_group", F.when(largest["less"] < 0, largest["name"]))
+    sums = {name: exact_sum(name) for name in ("uaa_ha", *CROP_AREAS)}
+    first_largest = " ".join(f"WHEN {name}_ha THEN '{name}'" for name in sorted(CROP_GROUPS))
+    main_group = f"CASE greatest(0, {', '.join(CROP_AREAS)}) WHEN 0 THEN NULL {first_largest} END"
+    holdings = with_holding(parcels).groupBy("holding_id").agg(*named(**sums))
+    return holdings.withColumns(computed(main_group=main_group))
 
 
 def eligibility_sensitivity(parcels: DataFrame, subparcels: DataFrame, classes: DataFrame) -> DataFrame:
@@ -43,10 +42,10 @@ def eligibility_sensitivity(parcels: DataFrame, subparcels: DataFrame, classes:
     parcels = materialize(parcels.join(_uaa_shifts(subparcels, classes), "parcel_id", "left"))
     affected = parcels.select("holding_id", F.explode(F.map_keys("shifts")).alias("cover_label"))
 
-    shift = times(F.zeroifnull(F.try_element_at("shifts", F.col("cover_label"))), "n_records")
+    shift = times("coalesce(try_element_at(shifts, cover_label), 0)", "n_records")
     versions = [
-        record(is_reversed=F.lit(False), uaa_ha="uaa_ha"),
-        record(is_reversed=F.lit(True), uaa_ha=hectares(F.col("uaa_ha") + shift)),
+        record(is_reversed="false", uaa_ha="uaa_ha"),
+        record(is_reversed="true", uaa_ha=hectares(f"uaa_ha + {shift}")),
     ]
     scenarios = lookup_join(parcels, affected.distinct(), ["holding_id"], "inner")
     baselines = holding_baseline(
@@ -57,18 +56,17 @@ def eligibility_sensitivity(parcels: DataFrame, subparcels: DataFrame, classes:
         *named(now=F.min_by(outcome, "is_reversed"), scenario=F.max_by(outcome, "is_reversed"))
     )
     side_by_side = (
-        F.col(version)[name].alias(prefix + name)
+        f"{version}.{name} AS {prefix}{name}"
         for name in compared
         for version, prefix in (("now", ""), ("scenario", "scenario_"))
     )
-    return both.where("now != scenario").select("cover_label", "holding_id", *side_by_side)
+    return both.where("now != scenario").selectExpr("cover_label", "holding_id", *side_by_side)
 
 
 def _uaa_shifts(subparcels: DataFrame, classes: DataFrame) -> DataFrame:
     """Per parcel key, a map from each doubtful label to the UAA gained by reversing its ruling."""
     doubtful = classes.where("doubtful").select("cover_label", "eligible")
-    area = F.col("sub_area_ha")
-    gain = exact_sum(F.when(F.col("eligible"), -area).otherwise(area)).alias("gain")
+    gain = named(gain=exact_sum("if(eligible, -sub_area_ha, sub_area_ha)"))
     in_doubt = with_key(subparcels).join(doubtful, F.col("land_cover") == F.col("cover_label"))
     shifts = F.map_from_entries(F.collect_list(F.struct("cover_label", "gain"))).alias("shifts")
-    return in_doubt.groupBy("parcel_id", "cover_label").agg(gain).groupBy("parcel_id").agg(shifts)
+    return in_doubt.groupBy("parcel_id", "cover_label").agg(*gain).groupBy("parcel_id").agg(shifts)

@@ -28,7 +28,7 @@ def parcel_lineage(parents: DataFrame, parcels: DataFrame) -> DataFrame:
     have no gaps, so once a pass brings no key to its root, the others can only be in a cycle.
     """
     reached = materialize_as_table(
-        parents.select("*", *named(ancestor="parent_id", depth=F.lit(1.0), at_root=F.lit(False)))
+        parents.select("*", *named(ancestor="parent_id", depth=F.lit(1.0), at_root="false"))
     )
     n_at_root = 0
     while True:

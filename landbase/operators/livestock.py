@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from landbase.functions.columns import named
+from landbase.functions.columns import computed, named
 from landbase.functions.numbers import exact_sum, finite, ratio
 from landbase.operators.skew import lookup_join
 from landbase.operators.surface import with_holding
@@ -14,10 +13,10 @@ from landbase.workspace import materialize
 
 def yearly_herds(declarations: DataFrame) -> DataFrame:
     """Each keeper's livestock units per year, going by its last declaration of each species."""
-    units = F.greatest(finite("livestock_units"), F.lit(0.0))
-    latest = F.max_by(units, F.struct("declared_at", "declaration_id")).alias("units")
-    species = with_holding(declarations).groupBy("holding_id", "ref_year", "species").agg(latest)
-    return species.groupBy("holding_id", "ref_year").agg(F.sum("units").alias("livestock_units"))
+    units = f"greatest({finite('livestock_units')}, 0)"
+    latest = named(units=f"max_by({units}, struct(declared_at, declaration_id))")
+    species = with_holding(declarations).groupBy("holding_id", "ref_year", "species").agg(*latest)
+    return species.groupBy("holding_id", "ref_year").agg(*named(livestock_units="sum(units)"))
 
 
 def livestock_density(herds: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -25,9 +24,8 @@ def livestock_density(herds: DataFrame, baseline: DataFrame) -> DataFrame:
     place = ["seat_municipality", "seat_parish"]
     seats = materialize(baseline.select("holding_id", *place, "uaa_ha"))
     kept = herds.join(seats, "holding_id", "left").groupBy("ref_year", *place).agg(
-        *named(n_keepers=F.count("*"), livestock_units=F.sum("livestock_units"))
+        *named(n_keepers="count(*)", livestock_units="sum(livestock_units)")
     )
-    seated = seats.where(F.isnotnull("seat_parish"))
-    land = seated.groupBy(*place).agg(exact_sum("uaa_ha").alias("uaa_ha"))
-    density = F.when(F.col("uaa_ha") > 0, ratio("livestock_units", "uaa_ha"))
-    return lookup_join(kept, land, place).withColumn("units_per_ha", density)
+    land = seats.where("seat_parish IS NOT NULL").groupBy(*place).agg(*named(uaa_ha=exact_sum("uaa_ha")))
+    density = f"if(uaa_ha > 0, {ratio('livestock_units', 'uaa_ha')}, NULL)"
+    return lookup_join(kept, land, place).withColumns(computed(units_per_ha=density))

@@ -52,8 +52,8 @@ class Footprints:
 
     def areas(self) -> DataFrame:
         """``shape_id`` and ``area`` of each sound shape."""
-        area = F.aggregate("pieces", F.lit(0.0), lambda total, piece: total + trapezoid_area(piece))
-        return self.shapes.select("shape_id", area.alias("area"))
+        area = f"aggregate(pieces, 0D, (total, piece) -> total + {trapezoid_area('piece')})"
+        return self.shapes.select("shape_id", *named(area=area))
 
 
 def parcel_overlaps(records: DataFrame) -> DataFrame:
@@ -120,19 +120,18 @@ def points_in_shapes(points: DataFrame, layer: DataFrame, crs: CoordinateSystem)
 
 def _shared_areas(met: DataFrame) -> DataFrame:
     """``shape_a``, ``shape_b`` and ``overlap_m2`` for the met footprints that really overlap."""
-    a, b = F.col("a"), F.col("b")
-    box_a, box_b = trapezoid_bounds(a), trapezoid_bounds(b)
+    box_a, box_b = trapezoid_bounds("a"), trapezoid_bounds("b")
     return (
         met.withColumn("a", F.explode("left.pieces"))
-        .where(boxes_meet(box_a, F.col("right.box")))
+        .where(boxes_meet(box_a, "right.box"))
         .withColumn("b", F.explode("right.pieces"))
-        .where(F.expr("a.x0 < b.x1 AND b.x0 < a.x1") & boxes_meet(box_a, box_b))
+        .where(f"a.x0 < b.x1 AND b.x0 < a.x1 AND {boxes_meet(box_a, box_b)}")
         .select(
             *named(shape_a="left.shape_id", shape_b="right.shape_id"),
-            *named(a=clip_trapezoid(a, b), b=clip_trapezoid(b, a)),
+            *named(a=clip_trapezoid("a", "b"), b=clip_trapezoid("b", "a")),
         )
         .groupBy("shape_a", "shape_b")
-        .agg(F.sum(shared_area(a, b)).alias("overlap_m2"))
+        .agg(*named(overlap_m2=f"sum({shared_area('a', 'b')})"))
         .where(F.col("overlap_m2") > SLIVER_M2)
     )
 

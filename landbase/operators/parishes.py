@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landbase.functions.columns import named
-from landbase.operators.proximity import nearest_sites
+from landbase.operators.nearest import nearest_sites
 from landbase.workspace import materialize
 
 _MILLIMETRE = 0.001
@@ -19,7 +19,7 @@ def missing_parish_proposals(parcels: DataFrame, voters: int = 5, radius_m: floa
     the nearest voter.
     """
     parcels = materialize(parcels.select("parcel_id", "holding_id", "parish", "lon", "lat"))
-    placed, lacks_parish = parcels.where(F.isnotnull("lon")), F.isnull("parish")
+    placed, lacks_parish = parcels.where("lon IS NOT NULL"), F.isnull("parish")
     nearby = nearest_sites(
         placed.where(lacks_parish).select("parcel_id", "lon", "lat"),
         "parcel_id",
@@ -33,13 +33,13 @@ def missing_parish_proposals(parcels: DataFrame, voters: int = 5, radius_m: floa
     turn = F.row_number().over(Window.partitionBy("parcel_id").orderBy(millimetres, "voter_id"))
     ballots = nearby.where(millimetres <= radius_m * 1000).withColumn("turn", turn)
     votes = ballots.where(F.col("turn") <= voters).groupBy("parcel_id", "parish").agg(
-        *named(n_votes=F.count("*"), turn=F.min("turn"))
+        *named(n_votes="count(*)", turn="min(turn)")
     )
     proposals = votes.groupBy("parcel_id").agg(
         *named(
             proposed_parish=F.min_by("parish", F.struct(-F.col("n_votes"), "turn")),
-            n_voters=F.sum("n_votes"),
-            n_votes=F.max("n_votes"),
+            n_voters="sum(n_votes)",
+            n_votes="max(n_votes)",
         )
     )
     counts = (F.zeroifnull(name).cast("int").alias(name) for name in ("n_voters", "n_votes"))

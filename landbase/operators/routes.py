@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landbase.functions.columns import named
-from landbase.functions.sphere import distance_m, geocentric
+from landbase.functions.sphere import GEOCENTRIC, distance_m
 from landbase.operators.ordering import OrderedGroups
 from landbase.operators.skew import lookup_join
 from landbase.operators.tiling import split_into_tiles
@@ -32,15 +32,15 @@ def visiting_routes(holdings: DataFrame, team: str, stops_per_task: int = 25_000
         raise ValueError(f"stops_per_task must be at least {_MIN_STOPS_PER_TASK}")
     holdings = materialize(holdings.select("holding_id", F.col(team).alias("team"), "lon", "lat"))
     places = holdings.groupBy("team", "lon", "lat").agg(F.min("holding_id").alias("stop"))
-    turns = _order_stops(places.select("team", "stop", *named(**geocentric())), stops_per_task)
+    turns = _order_stops(places.select("team", "stop", *named(**GEOCENTRIC)), stops_per_task)
     visits = lookup_join(holdings, places.join(turns, "stop"), ["team", "lon", "lat"])
     in_order = OrderedGroups.of(visits, ["team"], ["turn", "holding_id"]).numbered("stop_no")
     return in_order.previous("last", F.struct("lon", "lat")).rows().select(
         "holding_id",
         F.col("team").alias(team),
         *named(
-            stop_no=F.col("stop_no").cast("int"),
-            leg_m=F.zeroifnull(distance_m("last.lon", "last.lat", "lon", "lat")),
+            stop_no="int(stop_no)",
+            leg_m=f"coalesce({distance_m('last.lon', 'last.lat', 'lon', 'lat')}, 0)",
         ),
     )
 
@@ -64,7 +64,7 @@ def _tiles_in_order(stops: DataFrame, limit: int) -> DataFrame:
     """Add each stop's ``tile_no`` and the centres of the tiles before and after its own."""
     tiled = split_into_tiles(stops, ["team"], _AXES, min(limit, _STOPS_PER_TILE))
     centre = {axis: F.rint(F.avg(axis)) for axis in _AXES}
-    tiles = materialize(tiled.groupBy("team", "tile").agg(*named(stop=F.min("stop"), **centre)))
+    tiles = materialize(tiled.groupBy("team", "tile").agg(*named(stop="min(stop)", **centre)))
     routed = tiles.join(_order_stops(tiles.drop("tile"), limit), "stop")
     in_order = OrderedGroups.of(routed, ["team"], ["turn"]).numbered("tile_no")
     numbered = materialize(in_order.previous("came_from", F.array(*_AXES)).rows())

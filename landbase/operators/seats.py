@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from landbase.config import BASELINE_COLUMNS
 from landbase.functions.columns import named
-from landbase.functions.numbers import HECTARES, non_uaa_area, uaa_share
+from landbase.functions.numbers import count_sum, exact_sum, non_uaa_area, uaa_share
 from landbase.operators.ordering import OrderedGroups
 from landbase.operators.skew import lookup_join
 from landbase.operators.surface import complete_parcels, with_holding
@@ -27,13 +27,13 @@ from landbase.operators.surface import complete_parcels, with_holding
 # exactly, so equal sums give equal doubles however the rows were partitioned.
 _LARGEST_FIRST = ("-double(uaa_ha)", "coalesce(-double(area_ha), double('infinity'))")
 
-_AREA_SUMS = {name: f"cast(coalesce(sum({name}), 0) AS {HECTARES})" for name in ("uaa_ha", "area_ha")}
+_AREA_SUMS = {name: exact_sum(name) for name in ("uaa_ha", "area_ha")}
 _COUNTS = {
     "n_parcels": "count(*)",
     # Goes by eligible sub-parcels whatever their area, and by UAA only for sources that have none.
     "n_uaa_parcels": "count_if(coalesce(n_uaa_subparcels > 0, uaa_ha > 0))",
-    "n_subparcels": "coalesce(sum(n_subparcels), 0)",
-    "n_uaa_subparcels": "coalesce(sum(n_uaa_subparcels), 0)",
+    "n_subparcels": count_sum("n_subparcels"),
+    "n_uaa_subparcels": count_sum("n_uaa_subparcels"),
 }
 _TOTALS = {
     "first_named": "min(struct(parcel_id, holding_name)) FILTER (WHERE holding_name IS NOT NULL)",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import named
+from landbase.functions.columns import computed, named
 from landbase.workspace import materialize
 
 ROWS_PER_TASK_SETTING = "spark.landbase.rowsPerTask"
@@ -78,18 +78,17 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
 def _tile_hot_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """The keys with too many pairs for one task, and into how many slices to cut each side."""
     limit = rows_per_task(left)
-    on_left, on_right, n_pairs = F.col("on_left"), F.col("on_right"), F.col("n_pairs")
     hot = (
-        left.select(key, F.lit(True).alias("is_left"))
-        .unionByName(right.select(key, F.lit(False).alias("is_left")))
-        .where(F.col(key).isNotNull())
+        left.selectExpr(key, "true AS is_left")
+        .union(right.selectExpr(key, "false"))
+        .where(F.isnotnull(key))
         .groupBy(key)
-        .agg(*named(on_left=F.count_if("is_left"), on_right=F.count_if(~F.col("is_left"))))
-        .withColumn("n_pairs", on_left.cast("double") * on_right)
-        .where(n_pairs > limit)
-        .orderBy(n_pairs.desc(), key)
+        .agg(*named(on_left="count_if(is_left)", on_right="count_if(NOT is_left)"))
+        .withColumns(computed(n_pairs="double(on_left) * on_right"))
+        .where(f"n_pairs > {limit}")
+        .orderBy(F.desc("n_pairs"), key)
         .limit(MAX_HOT_KEYS)
     )
-    n_tiles = F.least(F.ceil(n_pairs / limit), F.lit(_MAX_TASKS_PER_KEY))
-    n_left = F.least(F.ceil(F.sqrt(n_tiles * on_left / on_right)), n_tiles)
-    return hot.select(key, *named(_n_left=n_left, _n_right=F.ceil(n_tiles / n_left)))
+    n_tiles = f"least(ceil(n_pairs / {limit}), {_MAX_TASKS_PER_KEY})"
+    n_left = f"least(ceil(sqrt({n_tiles} * on_left / on_right)), {n_tiles})"
+    return hot.select(key, *named(_n_left=n_left, _n_right=f"ceil({n_tiles} / {n_left})"))

@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import Expression, named
+from landbase.functions.columns import Expression, computed, named
 from landbase.functions.numbers import HECTARES, exact_sum, finite, hectares, times
 from landbase.operators.skew import lookup_join, spread_join
 
@@ -32,6 +32,13 @@ PARCEL_TYPES = {
 }
 SURFACE_COLUMNS = tuple(name for name in PARCEL_TYPES if name not in ("lon", "lat"))
 
+# Aggregates over flagged sub-parcels: UAA, numbered sub-parcels and eligible ones.
+COVER_MEASURES = {
+    "uaa_ha": exact_sum("sub_area_ha", where="is_uaa"),
+    "n_subparcels": "count(subparcel_id)",
+    "n_uaa_subparcels": "count_if(is_uaa)",
+}
+
 
 class RepeatedKeys(Enum):
     """What to make of a parcel key that is on k records."""
@@ -55,15 +62,6 @@ def eligible_area(rows: DataFrame) -> DataFrame:
     return rows.withColumn("sub_uaa_ha", F.expr("if(is_uaa, sub_area_ha, 0)"))
 
 
-def cover_measures() -> dict[str, Expression]:
-    """Aggregates over flagged sub-parcels: UAA, numbered sub-parcels and eligible ones."""
-    return {
-        "uaa_ha": exact_sum("if(is_uaa, sub_area_ha, NULL)"),
-        "n_subparcels": "count(subparcel_id)",
-        "n_uaa_subparcels": "count_if(is_uaa)",
-    }
-
-
 def with_key(rows: DataFrame) -> DataFrame:
     """The rows that have a parcel key. An empty key is a key."""
     return rows.where("parcel_id IS NOT NULL")
@@ -89,7 +87,7 @@ def collapse_records(
     if repeats is not RepeatedKeys.FIRST:
         first = {name: f"{value} FILTER (WHERE {name} IS NOT NULL)" for name, value in first.items()}
     parcels = with_key(records).groupBy("parcel_id", *by).agg(*named(**first, **measures))
-    return parcels.withColumn("area_ha", hectares("area_ha"))
+    return parcels.withColumns(computed(area_ha=hectares("area_ha")))
 
 
 def parcel_rollup(
@@ -97,7 +95,7 @@ def parcel_rollup(
     subparcels: DataFrame,
     classes: DataFrame,
     repeats: RepeatedKeys = RepeatedKeys.MULTIPLY,
-    extra_areas: Mapping[str, Column] | None = None,
+    extra_areas: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One row per parcel key with its attributes, UAA and sub-parcel counts.
 
@@ -105,25 +103,22 @@ def parcel_rollup(
     ``extra_areas`` adds a column with the area of the flagged sub-parcels that meet its condition.
     Both layers are reduced to one row per key before they meet, so no key can be hot in the join.
     """
-    extras = {
-        name: exact_sum(F.when(condition, F.col("sub_area_ha")))
-        for name, condition in (extra_areas or {}).items()
-    }
+    extras = {name: exact_sum("sub_area_ha", condition) for name, condition in (extra_areas or {}).items()}
     flagged = flag_eligible(with_key(subparcels), classes)
-    cover = flagged.groupBy("parcel_id").agg(*named(**cover_measures(), **extras))
+    cover = flagged.groupBy("parcel_id").agg(*named(**COVER_MEASURES, **extras))
     parcels = collapse_records(records, repeats, n_records="count(*)").join(cover, "parcel_id", "left")
 
-    k = F.col("n_records") if repeats is RepeatedKeys.MULTIPLY else F.lit(1)
-    areas = {name: times(F.zeroifnull(name), k) for name in ("uaa_ha", *extras)}
-    counts = {name: F.zeroifnull(name) * k for name in ("n_subparcels", "n_uaa_subparcels")}
-    return parcels.withColumns({"has_subparcels": F.isnotnull("n_subparcels"), **areas, **counts})
+    k = "n_records" if repeats is RepeatedKeys.MULTIPLY else "1"
+    areas = {name: times(f"coalesce({name}, 0)", k) for name in ("uaa_ha", *extras)}
+    counts = {name: f"coalesce({name}, 0) * {k}" for name in ("n_subparcels", "n_uaa_subparcels")}
+    return parcels.withColumns(computed(has_subparcels="n_subparcels IS NOT NULL", **areas, **counts))
 
 
 def complete_parcels(parcels: DataFrame) -> DataFrame:
     """Add the parcel columns that a table does not have, as nulls."""
     present = set(parcels.columns)
-    absent = {name: kind for name, kind in PARCEL_TYPES.items() if name not in present}
-    return parcels.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+    absent = {name: f"cast(NULL AS {kind})" for name, kind in PARCEL_TYPES.items() if name not in present}
+    return parcels.withColumns(computed(**absent))
 
 
 def join_subparcels(records: DataFrame, subparcels: DataFrame) -> DataFrame:
@@ -142,11 +137,5 @@ def dropped_records(records: DataFrame) -> DataFrame:
 
 def list_pieces(rows: DataFrame) -> DataFrame:
     """Replace a list of ``pieces`` by a sub-parcel row for each; one of nulls if there is none."""
-    piece = F.col("piece")
-    attributes = {
-        "subparcel_id": piece.subparcel_id,
-        "land_cover": piece.land_cover,
-        "sub_area_ha": finite(piece.sub_area_ha),
-    }
-    listed = rows.withColumn("piece", F.explode_outer("pieces"))
-    return listed.withColumns(attributes).drop("pieces", "piece")
+    listed = rows.select("*", F.inline_outer("pieces")).drop("pieces")
+    return listed.withColumns(computed(sub_area_ha=finite("sub_area_ha")))

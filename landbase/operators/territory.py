@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import named, record, rows_of
-from landbase.functions.numbers import count_sum, exact_sum, percent, ratio
+from landbase.functions.columns import named, quoted
+from landbase.functions.numbers import ROW_COUNT, count_sum, exact_sum, percent, ratio
 from landbase.functions.sphere import distance_m
 from landbase.operators.export import located_holdings
+from landbase.operators.integration import is_from
 from landbase.operators.ordering import OrderedGroups
 from landbase.operators.seats import holding_baseline
 from landbase.operators.skew import lookup_join
@@ -29,17 +30,13 @@ def territorial_rollup(parcels: DataFrame) -> DataFrame:
     counted = parcels.withColumn("n_parcels", F.lit(1))
     per_holding = counted.groupBy("municipality", "parish", "holding_id").agg(*named(**sums))
     # Spark rolls no rows up to no rows; one blank row makes sure of the zone's.
-    blank = parcels.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("n_parcels"))
-    level = (
-        F.when(F.grouping("municipality") == 1, "zone")
-        .when(F.grouping("parish") == 1, "municipality")
-        .otherwise("parish")
-    )
+    blank = parcels.sparkSession.range(1, numPartitions=1).selectExpr("0 AS n_parcels")
+    level = "CASE grouping_id() WHEN 0 THEN 'parish' WHEN 1 THEN 'municipality' ELSE 'zone' END"
     return (
         per_holding.unionByName(blank, allowMissingColumns=True)
         .rollup("municipality", "parish")
-        .agg(*named(level=level, **sums, n_holdings=F.count_distinct("holding_id")))
-        .where((F.col("n_parcels") > 0) | (F.col("level") == "zone"))
+        .agg(*named(level=level, **sums, n_holdings="count(DISTINCT holding_id)"))
+        .where("n_parcels > 0 OR level = 'zone'")
         .select("level", "municipality", "parish", *sums, "n_holdings")
     )
 
@@ -49,41 +46,37 @@ def holding_fragmentation(parcels: DataFrame) -> DataFrame:
     places = parcels.groupBy("holding_id", "source", "parish", "municipality").count()
     return places.groupBy("holding_id", "source").agg(
         *named(
-            n_parcels=count_sum("count"),
-            n_parishes=F.count_distinct("parish"),
-            n_municipalities=F.count_distinct("municipality"),
+            n_parcels="sum(count)",
+            n_parishes="count(DISTINCT parish)",
+            n_municipalities="count(DISTINCT municipality)",
         )
     )
 
 
 def fragmentation_summary(holdings: DataFrame) -> DataFrame:
     """One row on ``n_parishes``, over the holdings that have at least one parish."""
-    n_parishes = F.nullifzero("n_parishes")
-    return holdings.agg(
+    return holdings.selectExpr("nullifzero(n_parishes) AS n_parishes").agg(
         *named(
-            n_holdings=F.count(n_parishes),
-            mean_parishes=F.avg(n_parishes),
-            max_parishes=F.max(n_parishes),
-            single_parish_pct=percent(F.count_if(n_parishes == 1), F.count(n_parishes)),
-            n_without_parish=F.count_if(n_parishes.isNull()),
+            n_holdings="count(n_parishes)",
+            mean_parishes="avg(n_parishes)",
+            max_parishes="max(n_parishes)",
+            single_parish_pct=percent("count_if(n_parishes = 1)", "count(n_parishes)"),
+            n_without_parish="count_if(n_parishes IS NULL)",
         )
     )
 
 
 def uaa_by_municipality_source(parcels: DataFrame, sources: Sequence[str]) -> DataFrame:
     """UAA by the municipality it lies in, with a column per source and their total."""
-    by_source = {
-        f"{name}_uaa_ha": exact_sum(F.when(F.col("source") == name, F.col("uaa_ha")))
-        for name in sources
-    }
+    by_source = {f"{name}_uaa_ha": exact_sum("uaa_ha", where=is_from(name)) for name in sources}
     return parcels.groupBy("municipality").agg(*named(**by_source, total_uaa_ha=exact_sum("uaa_ha")))
 
 
 def holdings_by_municipality_source(baseline: DataFrame, sources: Sequence[str]) -> DataFrame:
     """Holdings by the municipality of their seat, with a column per source and their total."""
-    by_source = {f"{name}_holdings": F.count_if(F.col("source") == name) for name in sources}
-    seated = baseline.groupBy(F.col("seat_municipality").alias("municipality"))
-    return seated.agg(*named(**by_source, total_holdings=F.count("*")))
+    by_source = {f"{name}_holdings": f"count_if({is_from(name)})" for name in sources}
+    seated = baseline.groupBy(*named(municipality="seat_municipality"))
+    return seated.agg(*named(**by_source, total_holdings="count(*)"))
 
 
 def edition_indicators(
@@ -91,29 +84,29 @@ def edition_indicators(
 ) -> DataFrame:
     """The report's results table, drawn from its supporting tables so that they cannot disagree."""
 
-    def listed(table: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
-        rows = (record(indicator=F.lit(n), value=v.cast("double")) for n, v in figures.items())
-        return table.select(rows_of(rows))
+    def listed(table: DataFrame, figures: Mapping[str, str]) -> DataFrame:
+        rows = ", ".join(f"{quoted(name)}, double({value})" for name, value in figures.items())
+        return table.selectExpr(f"stack({len(figures)}, {rows}) AS (indicator, value)")
 
-    def pick(column: str, label: str, figure: str) -> Column:
-        return F.max(F.when(F.col(column) == label, F.col(figure)))
+    def on_row(figure: str, condition: str) -> str:
+        return f"max({figure}) FILTER (WHERE {condition})"
 
     totals = {
-        "holdings": pick("level", "zone", "n_holdings"),
-        "uaa_ha": pick("level", "zone", "uaa_ha"),
-        "parcels": pick("level", "zone", "n_parcels"),
-        "subparcels": pick("level", "zone", "n_subparcels"),
-        "municipalities": F.count(F.when(F.col("level") == "municipality", F.col("municipality"))),
+        "holdings": on_row("n_holdings", "level = 'zone'"),
+        "uaa_ha": on_row("uaa_ha", "level = 'zone'"),
+        "parcels": on_row("n_parcels", "level = 'zone'"),
+        "subparcels": on_row("n_subparcels", "level = 'zone'"),
+        "municipalities": "count(municipality) FILTER (WHERE level = 'municipality')",
     }
     shares = {
-        f"{name}_{share}": pick("source", name, share)
+        f"{name}_{share}": on_row(share, is_from(name))
         for share in ("holdings_pct", "uaa_pct")
         for name in sources
     }
     for name in sources[1:]:
-        shares[f"{name}_holdings"] = pick("source", name, "n_holdings")
-        shares[f"{name}_uaa_ha"] = pick("source", name, "uaa_ha")
-    spread = {name: F.col(name) for name in ("mean_parishes", "max_parishes", "single_parish_pct")}
+        shares[f"{name}_holdings"] = on_row("n_holdings", is_from(name))
+        shares[f"{name}_uaa_ha"] = on_row("uaa_ha", is_from(name))
+    spread = {name: name for name in ("mean_parishes", "max_parishes", "single_parish_pct")}
     return listed(rollup, totals).union(listed(contribution, shares)).union(listed(fragmentation, spread))
 
 
@@ -123,25 +116,22 @@ def holding_size_distribution(baseline: DataFrame) -> DataFrame:
     Both follow from each farming holding's rank in its group, so no group is gathered in one place.
     """
     group = ["seat_municipality", "source"]
-    farming = baseline.where(F.col("uaa_ha") > 0).select(*group, "holding_id", "uaa_ha")
-    by_size = OrderedGroups.of(farming, group, ["uaa_ha", "holding_id"])
-    size, rank, n = F.col("uaa_ha").cast("double"), F.col("rank"), F.col("n")
+    farming = baseline.where("uaa_ha > 0").select(*group, "holding_id", "uaa_ha")
+    ranked = OrderedGroups.of(farming, group, ["uaa_ha", "holding_id"]).numbered("rank").sized("n").rows()
 
-    def quantile(p: float) -> Column:
-        position = p * (n - 1) + 1
-        below = F.max(F.when(rank == F.floor(position), size))
-        above = F.max(F.when(rank == F.ceil(position), size))
-        return below + (above - below) * F.max(position - F.floor(position))
+    def quantile(p: float) -> str:
+        position = f"{p}D * (n - 1) + 1"
+        below = f"max(double(uaa_ha)) FILTER (WHERE rank = floor({position}))"
+        above = f"max(double(uaa_ha)) FILTER (WHERE rank = ceil({position}))"
+        return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
 
-    return by_size.numbered("rank").sized("n").rows().groupBy(*group).agg(
+    half_of_all_differences = f"sum(cast(2 * rank - n - 1 AS {ROW_COUNT}) * uaa_ha)"
+    return ranked.groupBy(*group).agg(
         *named(
-            n_holdings=F.count("*"),
-            n_under_1_ha=F.count_if(F.col("uaa_ha") < 1),
+            n_holdings="count(*)",
+            n_under_1_ha="count_if(uaa_ha < 1)",
             **{name: quantile(p) for name, p in SIZE_QUANTILES.items()},
-            gini=ratio(
-                F.sum((2 * rank - n - 1).cast("decimal(13,0)") * F.col("uaa_ha")),
-                F.count("*") * exact_sum("uaa_ha").cast("double"),
-            ),
+            gini=ratio(half_of_all_differences, "count(*) * double(sum(uaa_ha))"),
         )
     )
 
@@ -152,12 +142,12 @@ def largest_holdings(parcels: DataFrame, top: int = 10) -> DataFrame:
         parcels.select("holding_id", "parcel_id", "parish", "municipality", "area_ha", "uaa_ha")
     )
     farming = (
-        parcels.where(F.col("municipality").isNotNull())
+        parcels.where("municipality IS NOT NULL")
         .groupBy("municipality", "holding_id")
-        .agg(*named(uaa_ha=exact_sum("uaa_ha"), n_parcels=F.count("*")))
-        .where(F.col("uaa_ha") > 0)
+        .agg(*named(uaa_ha=exact_sum("uaa_ha"), n_parcels="count(*)"))
+        .where("uaa_ha > 0")
     )
-    totals = farming.groupBy("municipality").agg(exact_sum("uaa_ha").alias("total_ha"))
+    totals = farming.groupBy("municipality").agg(*named(total_ha=exact_sum("uaa_ha")))
     # Spark applies a limit on a row number before the shuffle too, so only contenders travel.
     by_size = Window.partitionBy("municipality").orderBy(F.desc("uaa_ha"), "holding_id")
     ranked = farming.withColumn("size_rank", F.row_number().over(by_size))
@@ -169,10 +159,7 @@ def largest_holdings(parcels: DataFrame, top: int = 10) -> DataFrame:
         "holding_id",
         "uaa_ha",
         "n_parcels",
-        *named(
-            share_pct=percent("uaa_ha", "total_ha"),
-            seated_here=F.col("seat_municipality").eqNullSafe(F.col("municipality")),
-        ),
+        *named(share_pct=percent("uaa_ha", "total_ha"), seated_here="seat_municipality <=> municipality"),
     )
 
 
@@ -184,16 +171,14 @@ def holding_dispersion(parcels: DataFrame, remote_m: float = 1000) -> DataFrame:
     seats = located_holdings(holding_baseline(parcels)).select(
         "holding_id", *named(seat_lon="lon", seat_lat="lat")
     )
-    placed = lookup_join(parcels.where(F.col("lon").isNotNull()), seats, ["holding_id"], "inner")
-    measured = placed.withColumn("metres", distance_m("seat_lon", "seat_lat", "lon", "lat"))
-    metres = F.col("metres")
-    weight = F.when(F.col("uaa_ha") > 0, F.col("uaa_ha").cast("double"))
-    return measured.groupBy("holding_id").agg(
+    placed = lookup_join(parcels.where("lon IS NOT NULL"), seats, ["holding_id"], "inner")
+    metres, weight = distance_m("seat_lon", "seat_lat", "lon", "lat"), "if(uaa_ha > 0, double(uaa_ha), NULL)"
+    return placed.select("*", *named(metres=metres, weight=weight)).groupBy("holding_id").agg(
         *named(
-            n_located=F.count("*"),
-            mean_distance_m=F.avg(metres),
-            max_distance_m=F.max(metres),
-            weighted_distance_m=ratio(F.sum(weight * metres), F.sum(weight)),
-            remote_uaa_ha=exact_sum(F.when(metres > remote_m, F.col("uaa_ha"))),
+            n_located="count(*)",
+            mean_distance_m="avg(metres)",
+            max_distance_m="max(metres)",
+            weighted_distance_m=ratio("sum(weight * metres)", "sum(weight)"),
+            remote_uaa_ha=exact_sum("uaa_ha", where=f"metres > {remote_m}"),
         )
     )

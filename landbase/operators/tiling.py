@@ -23,7 +23,7 @@ def split_into_tiles(points: DataFrame, keys: Sequence[str], axes: Sequence[str]
     extent = F.greatest(*(F.max(axis) - F.min(axis) for axis in axes))
     cuts = F.ceil(F.sqrt(2 * F.count("*") / limit))
     grid = named(
-        _n=F.count("*"),
+        _n="count(*)",
         _corner=F.array(*(F.min(axis) for axis in axes)),
         _side=extent * 1.001 / cuts,
     )

@@ -18,7 +18,7 @@ from landbase.config import (
     PlatformSource,
     RegistrySource,
 )
-from landbase.functions.columns import named
+from landbase.functions.columns import computed, named
 from landbase.functions.numbers import hectares
 from landbase.functions.projection import grid_of
 from landbase.operators import geometry, integration, seats, surface
@@ -72,8 +72,8 @@ class Registry:
         return self.spark.range(1, numPartitions=1).select(
             *named(
                 cover_label=F.explode(labels),
-                eligible=F.lit(True),
-                doubtful=F.lit(False),
+                eligible="true",
+                doubtful="false",
                 crop_group=F.lit(None).cast("string"),
             )
         )
@@ -233,8 +233,8 @@ class Platform:
 
     def parcels(self) -> DataFrame:
         """The harmonised plots with exact areas, to stand beside a registry's parcels."""
-        exact = {"area_ha": hectares("area_ha"), "uaa_ha": F.zeroifnull(hectares("uaa_ha"))}
-        return self.harmonised().withColumns(exact)
+        exact = {"area_ha": hectares("area_ha"), "uaa_ha": f"coalesce({hectares('uaa_ha')}, 0)"}
+        return self.harmonised().withColumns(computed(**exact))
 
     def _plot_requirement(self) -> Requirement:
         required = list(asdict(self.source.plot_fields).values())
@@ -254,14 +254,19 @@ class Universe:
         """The sources' names in priority order."""
         return [source.name for source in self.sources]
 
+    @cached_property
+    def opened(self) -> list[Registry | Platform]:
+        """The sources' tables, in priority order."""
+        kinds = {RegistrySource: Registry, PlatformSource: Platform}
+        return [kinds[type(source)](self.spark, self.data_dir, source) for source in self.sources]
+
     @cached_property
     def parcels_by_source(self) -> dict[str, DataFrame]:
         """Each source's own parcels, after checking the fields of all of them."""
         if len(set(self.names)) < len(self.names):
             raise ValueError(f"Sources need different names, not {self.names}")
-        opened = [self._open(source) for source in self.sources]
-        require_fields(layer for source in opened for layer in source.requirements())
-        return {name: source.parcels() for name, source in zip(self.names, opened)}
+        require_fields(layer for tables in self.opened for layer in tables.requirements())
+        return {tables.source.name: tables.parcels() for tables in self.opened}
 
     def parcels(self) -> DataFrame:
         """Every holding's parcels, from the best source that has the holding."""
@@ -270,7 +275,3 @@ class Universe:
     def baseline(self) -> DataFrame:
         """One row per holding of any source."""
         return integration.integrated_baseline(self.parcels_by_source)
-
-    def _open(self, source: LandSource) -> Registry | Platform:
-        kind = Registry if isinstance(source, RegistrySource) else Platform
-        return kind(self.spark, self.data_dir, source)

@@ -6,12 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landbase.config import LAND_SOURCES, LandSource, RegistrySource
+from landbase.config import LAND_SOURCES, LandSource
 from landbase.operators import density, diagnostics, integration, seats, territory
 from landbase.operators.conform import as_doubles
 from landbase.plans.inputs import Registry, Universe
-from landbase.sources.folders import output_folder, write_table, write_tables
-from landbase.workspace import materialize
+from landbase.sources.folders import output_folder, write_tables
+from landbase.workspace import materialize, run_together
 
 
 def edition_report(
@@ -27,29 +27,32 @@ def edition_report(
     """
     universe = Universe(spark, data_dir, sources)
     names = universe.names
-    parcels = materialize(universe.parcels().drop("holding_name", "parcel_label"))
-    baseline = materialize(seats.holding_baseline(parcels, by=["source"]))
-    tables = {
-        "territorial_totals": territory.territorial_rollup(parcels),
-        "uaa_by_municipality": territory.uaa_by_municipality_source(parcels, names),
-        "holdings_by_municipality": territory.holdings_by_municipality_source(baseline, names),
-        "seat_density": density.seat_density(baseline, names[1:]),
-    }
-    for source in sources:
-        if isinstance(source, RegistrySource):
-            layers = Registry(spark, data_dir, source)
-            awaiting = diagnostics.unreviewed_classes(layers.subparcels, layers.classes)
-            tables[f"{source.name}_unreviewed_classes"] = awaiting
-
+    land = universe.parcels().drop("holding_name", "parcel_label")
     folder = output_folder(spark, output_dir, "edition_report")
-    stored = write_tables(spark, folder, **{name: as_doubles(table) for name, table in tables.items()})
-    indicators = territory.edition_indicators(
-        stored["territorial_totals"],
-        integration.source_contribution(baseline, names),
-        territory.fragmentation_summary(baseline),
-        names,
+
+    def publish(**tables: DataFrame) -> dict[str, DataFrame]:
+        return write_tables(spark, folder, **{name: as_doubles(table) for name, table in tables.items()})
+
+    parcels, _ = run_together(spark, lambda: materialize(land), lambda: publish(**_awaiting_ruling(universe)))
+    baseline, by_place = run_together(
+        spark,
+        lambda: materialize(seats.holding_baseline(parcels, by=["source"])),
+        lambda: publish(
+            territorial_totals=territory.territorial_rollup(parcels),
+            uaa_by_municipality=territory.uaa_by_municipality_source(parcels, names),
+        ),
+    )
+    by_holding = publish(
+        holdings_by_municipality=territory.holdings_by_municipality_source(baseline, names),
+        seat_density=density.seat_density(baseline, names[1:]),
+        indicators=territory.edition_indicators(
+            by_place["territorial_totals"],
+            integration.source_contribution(baseline, names),
+            territory.fragmentation_summary(baseline),
+            names,
+        ),
     )
-    return write_table(indicators, folder, "indicators")
+    return by_holding["indicators"]
 
 
 def territorial_rollup(
@@ -143,3 +146,11 @@ def seat_clusters(
     """Dense clusters of seats of any shape, as hot spots for monitoring and field campaigns."""
     baseline = Universe(spark, data_dir, sources).baseline()
     return density.seat_clusters(baseline, radius_m, min_neighbours)
+
+
+def _awaiting_ruling(universe: Universe) -> dict[str, DataFrame]:
+    registries = (source for source in universe.opened if isinstance(source, Registry))
+    return {
+        f"{r.source.name}_unreviewed_classes": diagnostics.unreviewed_classes(r.subparcels, r.classes)
+        for r in registries
+    }

@@ -49,7 +49,6 @@ def read_geojson(spark: SparkSession, output_dir: str) -> DataFrame:
     reader = spark.read.schema(f"features array<{feature}>")
     files = reader.json(child(output_dir, GEOJSON_FOLDER), multiLine=True, mode="FAILFAST")
     return files.select(F.inline("features")).select(
-        *(F.col("properties")[PUBLISHED_NAMES[name]].alias(name) for name in PROPERTY_COLUMNS),
-        F.col("geometry.coordinates")[1].alias("lat"),
-        F.col("geometry.coordinates")[0].alias("lon"),
+        *named(**{name: f"properties.{PUBLISHED_NAMES[name]}" for name in PROPERTY_COLUMNS}),
+        *named(lat="geometry.coordinates[1]", lon="geometry.coordinates[0]"),
     )

@@ -94,5 +94,5 @@ def read_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _conform_pieces(rows: DataFrame) -> DataFrame:
     fields = asdict(SubparcelFields())
-    lists = (F.col("pieces")[field].alias(name) for name, field in fields.items() if name != "parcel_id")
-    return rows.withColumn("pieces", F.arrays_zip(*lists))
+    lists = {name: f"pieces.{field}" for name, field in fields.items() if name != "parcel_id"}
+    return rows.withColumn("pieces", F.arrays_zip(*named(**lists)))

@@ -54,7 +54,7 @@ class HoldingTotals:
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         changes = materialize(self._parcels.changes(batch, self._classes, version))
-        sides = [_share(F.struct("*"), 1), _share(F.col("replaces"), -1)]
+        sides = [_share("", 1), _share("replaces.", -1)]
         moves = with_holding(changes.select(rows_of(sides))).withColumn("has_moved", F.lit(True))
 
         touched = moves.select("holding_id").distinct()
@@ -74,9 +74,10 @@ class HoldingTotals:
         )
 
 
-def _share(parcel: Column, sign: int) -> Column:
-    areas = {name: times(parcel[name], F.lit(sign)) for name in ("uaa_ha", "area_ha")}
-    return record(holding_id=parcel.holding_id, parish=parcel.parish, n_parcels=F.lit(sign), **areas)
+def _share(prefix: str, sign: int) -> Column:
+    """What the parcel in the columns with that prefix adds to, or takes from, its holding and parish."""
+    areas = {name: times(prefix + name, str(sign)) for name in ("uaa_ha", "area_ha")}
+    return record(holding_id=f"{prefix}holding_id", parish=f"{prefix}parish", n_parcels=str(sign), **areas)
 
 
 def _sums() -> list[Column]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import named, record
+from landbase.functions.columns import computed, named, record
 from landbase.functions.dates import utc_date
 from landbase.functions.numbers import HECTARES, count_sum, exact_sum
 from landbase.functions.projection import CoordinateSystem
@@ -47,7 +47,7 @@ class RegistryState:
         """Track each key's winning edit. Shapes become points first, to keep the state small."""
         needed = feed.drop("holding_name", "parcel_label", "municipality")
         once = _counted_once(parcel_centroids(needed, self._crs), pace)
-        run_stream(edits.winning_edits(once, n_edits=F.count("*")), self._folder, self._store, pace)
+        run_stream(edits.winning_edits(once, n_edits="count(*)"), self._folder, self._store, pace)
 
     def read(self) -> DataFrame:
         """The current state, deleted keys included."""
@@ -75,21 +75,19 @@ class EditActivity:
         return self._days.read()
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        delay = F.unix_micros("received_at") - F.unix_micros("edited_at")
-        is_late = delay > LATE_AFTER_HOURS * 3_600_000_000
-        is_upsert = ~is_late & (F.col("edit_kind") == edits.UPSERT)
+        is_late = f"(unix_micros(received_at) - unix_micros(edited_at) > {LATE_AFTER_HOURS * 3_600_000_000})"
         self.late_edits.append(batch_id, batch.where(is_late))
 
-        keys = self._days.keys
-        counts = {"n_upserts": is_upsert, "n_deletes": ~is_late & ~is_upsert, "n_late": is_late}
-        added = batch.withColumn("edit_day", utc_date("edited_at")).groupBy(*keys).agg(
-            *(F.count_if(condition).alias(name) for name, condition in counts.items()),
-            exact_sum(F.when(is_upsert, F.col("area_ha"))).alias("upserted_area_ha"),
+        kinds = {"n_upserts": edits.UPSERT, "n_deletes": edits.DELETE, "n_late": "late"}
+        classed = computed(edit_day=utc_date("edited_at"), kind=f"if({is_late}, 'late', edit_kind)")
+        added = batch.withColumns(classed).groupBy(*self._days.keys).agg(
+            *named(**{name: f"count_if(kind = '{kind}')" for name, kind in kinds.items()}),
+            *named(upserted_area_ha=exact_sum("area_ha", where=f"kind = '{edits.UPSERT}'")),
         )
-        earlier = lookup_join(self._days.read(before=batch_id), added, keys, "left_semi")
-        days = earlier.unionByName(added).groupBy(*keys).agg(
-            *(count_sum(name).alias(name) for name in counts),
-            exact_sum("upserted_area_ha").alias("upserted_area_ha"),
+        earlier = lookup_join(self._days.read(before=batch_id), added, self._days.keys, "left_semi")
+        days = earlier.unionByName(added).groupBy(*self._days.keys).agg(
+            *named(**{name: count_sum(name) for name in kinds}),
+            *named(upserted_area_ha=exact_sum("upserted_area_ha")),
         )
         self._days.commit(batch_id, days)
 
@@ -114,7 +112,7 @@ class NewClassAlerts:
             *named(
                 first=F.min(record(first_received_at="received_at", first_edit_id="edit_id")),
                 n_edits=F.count_if(F.col("place") == F.col("first_place")),
-                n_pieces=F.count("*"),
+                n_pieces="count(*)",
                 area_ha=exact_sum("sub_area_ha"),
             )
         )

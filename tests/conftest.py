@@ -28,6 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.shuffle.partitions": "3",
+        "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": _QUICK_TO_START,
         "spark.ui.showConsoleProgress": "false",

@@ -6,16 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from landbase.functions.sphere import EARTH_RADIUS_M
 from landbase.operators.routes import visiting_routes
 from landbase.plans import fieldwork
 from tests.support.compare import stated
-
-
-def metres(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    (lon_a, lat_a), (lon_b, lat_b) = np.radians(a).T, np.radians(b).T
-    east, north = np.sin((lon_b - lon_a) / 2), np.sin((lat_b - lat_a) / 2)
-    return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(north**2 + np.cos(lat_a) * np.cos(lat_b) * east**2))
+from tests.support.distances import metres
 
 
 def nearest_first_length(seats: pd.DataFrame) -> float:
