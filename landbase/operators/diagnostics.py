@@ -149,10 +149,10 @@ def duplicate_parcel_keys(records: DataFrame, parcels: DataFrame) -> DataFrame:
     """Each repeated key with the UAA it inflates and the claimants it leaves without any parcel."""
     parcels = materialize(parcels.select("parcel_id", "holding_id", "n_records", "uaa_ha"))
     repeated = parcels.where("n_records > 1")
-    claims = with_holding(records).select("parcel_id", "holding_id")
+    claims = with_holding(records).select("parcel_id", "holding_id").distinct()
     contested = lookup_join(claims, repeated.select("parcel_id"), ["parcel_id"], "left_semi")
     holders = parcels.selectExpr("holding_id", "true AS holds_land").distinct()
-    claimants = lookup_join(contested.distinct(), holders, ["holding_id"]).groupBy("parcel_id").agg(
+    claimants = lookup_join(contested, holders, ["holding_id"]).groupBy("parcel_id").agg(
         *named(n_claimants="count(*)", n_vanished="count_if(holds_land IS NULL)")
     )
     return repeated.join(claimants, "parcel_id", "left").select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landbase.functions.columns import named, record
@@ -163,14 +163,14 @@ def _record_pairs(shape_pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 def _main_hosts(guests: Footprints, parcels: Footprints, tie_m2: float) -> DataFrame:
     """For each guest's ``shape_id``, the record that shares most area with it, and ``overlap_m2``."""
-    overlaps = _shared_areas(meeting_boxes(guests.shapes, parcels.shapes, CELL_M))
-    largest = F.max("overlap_m2").over(Window.partitionBy("shape_a"))
-    tied = overlaps.withColumn("largest", largest).where(F.col("overlap_m2") >= F.col("largest") - tie_m2)
+    overlaps = materialize(_shared_areas(meeting_boxes(guests.shapes, parcels.shapes, CELL_M)))
+    largest = overlaps.groupBy("shape_a").agg(*named(largest_m2="max(overlap_m2)"))
+    tied = lookup_join(overlaps, largest, ["shape_a"]).where(f"overlap_m2 >= largest_m2 - {tie_m2}")
     first_records = parcels.members.groupBy(*named(shape_b="shape_id")).agg(
         F.min(F.struct(*_RECORD)).alias("first")
     )
     return (
-        tied.join(first_records, "shape_b")
+        lookup_join(tied, first_records, ["shape_b"])
         .groupBy(*named(shape_id="shape_a"))
         .agg(F.min(F.struct("first.*", "overlap_m2")).alias("host"))
         .select("shape_id", "host.*")

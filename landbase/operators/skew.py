@@ -70,20 +70,20 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
     joined = deal(left, "left", "right").join(
         partners.withColumn("_matched", F.lit(True)).hint("merge"), [key, "_left", "_right"], how
     )
-    # A hot key has partners, so a copy that found none in its own tile is not an unmatched row.
-    whole = joined.where(F.col("_matched") | F.col("_n_right").isNull())
+    # A row is only copied if it has many partners, so a copy that found none is not an unmatched row.
+    whole = joined.where("_matched OR coalesce(_n_right, 1) = 1")
     return whole.drop("_left", "_right", "_n_left", "_n_right", "_matched")
 
 
 def _tile_hot_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """The keys with too many pairs for one task, and into how many slices to cut each side."""
+    """The keys with too many rows or pairs for one task, and into how many slices to cut each side."""
     limit = rows_per_task(left)
     hot = (
         left.selectExpr(key, "true AS is_left")
         .union(right.selectExpr(key, "false"))
         .where(F.isnotnull(key))
         .groupBy(key)
-        .agg(*named(on_left="count_if(is_left)", on_right="count_if(NOT is_left)"))
+        .agg(*named(on_left="greatest(count_if(is_left), 1)", on_right="greatest(count_if(NOT is_left), 1)"))
         .withColumns(computed(n_pairs="double(on_left) * on_right"))
         .where(f"n_pairs > {limit}")
         .orderBy(F.desc("n_pairs"), key)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from functools import partial
 
@@ -9,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landbase.workspace import run_together, shared_folder
 
+log = logging.getLogger(__name__)
+
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """The folder that the caller chose, or else a new one for this run in the shared folder."""
-    return chosen or child(shared_folder(spark), "landbase", f"{job}-{uuid.uuid4().hex}")
+    folder = chosen or child(shared_folder(spark), "landbase", f"{job}-{uuid.uuid4().hex}")
+    log.info("%s writes to %s", job, folder)
+    return folder
 
 
 def child(folder: str, *names: str) -> str:

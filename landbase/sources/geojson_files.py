@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landbase.config import PUBLISHED_NAMES
-from landbase.functions.columns import named, record
+from landbase.functions.columns import computed, named, record
 from landbase.operators.export import BASELINE_TYPES, PROPERTY_COLUMNS, point_features
 from landbase.sources.folders import child
 
@@ -25,10 +25,10 @@ def write_geojson(baseline: DataFrame, output_dir: str, features_per_file: int =
     points = point_features(baseline)
     n_files = math.ceil(points.count() / features_per_file)
     if n_files:
-        file_no = F.pmod(F.xxhash64("holding_id"), F.lit(n_files)).cast("int")
-        dealt = points.withColumn("file_no", file_no).repartitionById(n_files, "file_no")
-        files = dealt.groupBy("file_no")
+        dealt = points.withColumns(computed(file_no=f"pmod(xxhash64(holding_id), {n_files})"))
+        files = dealt.repartition("file_no").groupBy("file_no")
     else:
+        # No points still make one collection, which is empty.
         files = points.groupBy()
     collections = files.agg(F.collect_list("feature").alias("features")).select(
         *named(
@@ -38,7 +38,7 @@ def write_geojson(baseline: DataFrame, output_dir: str, features_per_file: int =
         )
     )
     path = child(output_dir, GEOJSON_FOLDER)
-    collections.write.json(path, mode="overwrite", ignoreNullFields=False)
+    collections.write.option("maxRecordsPerFile", 1).json(path, mode="overwrite", ignoreNullFields=False)
     return read_geojson(baseline.sparkSession, output_dir)
 
 

@@ -41,7 +41,7 @@ def test_jobs_give_the_same_rows_when_every_key_is_hot(spark, awkward_zone, jobs
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_spread_join_equals_a_plain_join(spark, how):
-    left_keys, right_keys = [1] * 20 + [2, 3, None], [1, 2] * 9 + [4, None]
+    left_keys, right_keys = [1, 5] * 20 + [2, 3, None], [1, 2, 6] * 9 + [4, None]
     left = spark.createDataFrame([(key, n % 7) for n, key in enumerate(left_keys)], "key int, a int")
     right = spark.createDataFrame([(key, n % 3) for n, key in enumerate(right_keys)], "key int, b int")
     assert_same_rows(spread_join(left, right, "key", how), left.join(right, "key", how))
