@@ -1,4 +1,4 @@
-"""Where holding seats concentrate: grid counts, a smooth surface and clusters."""
+"""Where holding seats concentrate: counts on a grid, and a smooth surface."""
 
 from __future__ import annotations
 
@@ -10,14 +10,10 @@ from pyspark.sql import functions as F
 
 from landbase.functions.columns import computed, named
 from landbase.functions.numbers import exact_sum
-from landbase.functions.sphere import EARTH_RADIUS_M, GEOCENTRIC, distance_m
-from landbase.operators.components import connected_components
-from landbase.operators.cubes import POSITION, cube_at, cube_side
+from landbase.functions.sphere import EARTH_RADIUS_M, distance_m
 from landbase.operators.export import located_holdings
 from landbase.operators.integration import is_from
-from landbase.operators.skew import lookup_join, spread_out
-from landbase.operators.surroundings import summaries_within
-from landbase.workspace import materialize
+from landbase.operators.skew import spread_out
 
 
 def seat_density(
@@ -54,8 +50,9 @@ def seat_heatmap(
     sine = math.sin(angle) / F.abs(F.cos(F.radians("lat")))
     east_west = F.when(sine < 1, F.degrees(F.asin(sine))).otherwise(180.0)
     to_node = distance_m("lon", "lat", f"node_x / {nodes_per_degree}", f"node_y / {nodes_per_degree}")
+    positions = located_holdings(baseline).groupBy("lon", "lat").agg(*named(weight="count(*)"))
     reached = (
-        spread_out(_seat_positions(located_holdings(baseline)))
+        spread_out(positions)
         .withColumn("node_y", nodes("lat", math.degrees(angle)))
         .where(F.abs("node_y") < half_turn // 2)
         .withColumn("node_x", nodes("lon", east_west))
@@ -67,51 +64,3 @@ def seat_heatmap(
         *named(n_seats=f"sum({weight})", density=f"sum({weight} * {peak}D * pow(1 - pow(remoteness, 2), 2))")
     )
     return surface.where("n_seats > 0")
-
-
-def seat_clusters(baseline: DataFrame, radius_m: float = 150, min_neighbours: int = 5) -> DataFrame:
-    """Density-based clusters of seats (DBSCAN), with every tie settled by the smallest id.
-
-    A 'core' seat has ``min_neighbours`` seats within the radius, itself included. Neighbouring core
-    seats share a cluster, named after its smallest core holding. A 'border' seat takes the smallest
-    cluster among its core neighbours, and the rest are 'noise'. Seats in one small patch are all
-    neighbours, so the graph that is searched links patches, not seats.
-    """
-    seats = materialize(located_holdings(baseline).select("holding_id", *POSITION))
-    positions = materialize(_seat_positions(seats, first_id="min(holding_id)"))
-    around = summaries_within(positions, positions, radius_m, {"n_neighbours": "sum(weight)"})
-    counted = materialize(
-        around.unionByName(positions, allowMissingColumns=True)
-        .groupBy(*POSITION)
-        .agg(*named(first_id="min(first_id)", n_neighbours="sum(n_neighbours)"))
-    )
-    is_core = F.col("n_neighbours") >= min_neighbours
-    # Patches are cubes half a radius wide, so a position can reach no more than 125 of them.
-    patch = cube_at(*GEOCENTRIC.values(), side=cube_side(radius_m) / 4)
-    cores = counted.where(is_core).select(*POSITION, *named(patch=patch))
-    in_reach = {"patches": "collect_set(patch)"}
-    listed = summaries_within(counted, cores, radius_m, in_reach, owner="patch", every_point=False)
-    near_cores = materialize(
-        counted.join(listed, list(POSITION)).select(*counted.columns, F.explode("patches").alias("patch"))
-    )
-
-    ends = named(a=patch, b="patch", region="xxhash64(floor(lon * 10), floor(lat * 10))")
-    components = connected_components(near_cores.where(is_core).select(*ends).distinct(), near="region")
-    patches = materialize(components.withColumnRenamed("node", "patch"))
-    reached = lookup_join(near_cores, patches, ["patch"])
-    names = reached.where(is_core).groupBy("component").agg(F.min("first_id").alias("cluster_id"))
-    assigned = lookup_join(reached, names, ["component"]).select(*POSITION, "cluster_id")
-    outcome = (
-        counted.unionByName(assigned, allowMissingColumns=True)
-        .groupBy(*POSITION)
-        .agg(*named(n_neighbours="max(n_neighbours)", cluster_id="min(cluster_id)"))
-    )
-    role = F.when(is_core, "core").when(F.isnotnull("cluster_id"), "border").otherwise("noise")
-    return lookup_join(seats, outcome, POSITION).select(
-        "holding_id", "n_neighbours", role.alias("seat_role"), "cluster_id"
-    )
-
-
-def _seat_positions(seats: DataFrame, **measures: str) -> DataFrame:
-    """Each distinct position once, with the number of seats there as its ``weight``."""
-    return seats.groupBy(*POSITION).agg(*named(weight="count(*)", **measures))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from landbase.config import LAND_SOURCES, LandSource
-from landbase.operators import density, diagnostics, integration, seats, territory
+from landbase.operators import clusters, density, diagnostics, integration, seats, territory
 from landbase.operators.conform import as_doubles
 from landbase.plans.inputs import Registry, Universe
 from landbase.sources.folders import output_folder, write_tables
@@ -145,7 +145,7 @@ def seat_clusters(
 ) -> DataFrame:
     """Dense clusters of seats of any shape, as hot spots for monitoring and field campaigns."""
     baseline = Universe(spark, data_dir, sources).baseline()
-    return density.seat_clusters(baseline, radius_m, min_neighbours)
+    return clusters.seat_clusters(baseline, radius_m, min_neighbours)
 
 
 def _awaiting_ruling(universe: Universe) -> dict[str, DataFrame]:

@@ -1,4 +1,7 @@
-"""Keeping stored tables in step with the registry's change feed."""
+"""Keeping stored tables in step with the registry's change feed.
+
+The feed holds the changes since an edition, so each new edition needs a new output folder.
+"""
 
 from __future__ import annotations
 
@@ -13,11 +16,11 @@ from landbase.operators.conform import as_doubles
 from landbase.operators.skew import lookup_join
 from landbase.operators.surface import PARCEL_TYPES
 from landbase.plans.inputs import Registry
-from landbase.sources.folders import output_folder, write_table
+from landbase.sources.folders import output_folder, write_once, write_table
 from landbase.sources.registry_store import ParcelStore, stored_baseline
 from landbase.sources.stored import REMOVED
 from landbase.sources.tables import EDITS
-from landbase.workspace import materialize
+from landbase.workspace import materialize, materialize_all, run_together
 
 
 def registry_upsert(
@@ -34,11 +37,14 @@ def registry_upsert(
     """
     layers, feed = Registry(spark, data_dir, registry), EDITS.read(spark, data_dir)
     folder = output_folder(spark, output_dir, "registry_upsert")
-    store = ParcelStore(spark, folder)
-    store.start_from(layers.parcels())
+    store, parcels = ParcelStore(spark, folder), layers.parcels()
+    run_together(
+        spark,
+        lambda: store.start_from(parcels),
+        lambda: write_table(edits.rejected_edits(feed), folder, "quarantined_edits"),
+    )
     for batch in _by_arrival(feed, n_batches):
         store.merge(batch, layers.classes)
-    write_table(edits.rejected_edits(feed), folder, "quarantined_edits")
     return as_doubles(store.parcels())
 
 
@@ -50,29 +56,33 @@ def baseline_refresh(
 ) -> DataFrame:
     """Bring the stored baseline up to date, and show each holding's change since the edition.
 
-    Only holdings that an edit touches are rebuilt. Keeps ``baseline``, whose last finished version
-    stays readable throughout, and writes ``baseline_changes``.
+    The first run stores ``edition_parcels`` and ``baseline``; later ones do not read the layers again.
+    Only holdings that an edit touches are rebuilt, and the baseline's last finished version stays
+    readable throughout. Writes ``baseline_changes``.
     """
     layers, feed = Registry(spark, data_dir, registry), EDITS.read(spark, data_dir)
-    parcels = materialize(layers.parcels().select(*PARCEL_TYPES))
     folder = output_folder(spark, output_dir, "baseline_refresh")
+    parcels = write_once(layers.parcels().select(*PARCEL_TYPES), folder, "edition_parcels")
     table = stored_baseline(spark, folder)
-    table.commit(0, as_doubles(seats.holding_baseline(parcels)))
-
-    winners = edits.winning_edits(geometry.parcel_centroids(feed, registry.epsg))
-    current = edits.apply_edits(parcels, materialize(edits.edited_parcels(winners, layers.classes)))
-    affected = materialize(edits.affected_holdings(parcels, feed))
-    land = lookup_join(current, affected, ["holding_id"], "left_semi")
-    rebuilt = materialize(as_doubles(seats.holding_baseline(land)))
-
-    def compared_with(baseline: DataFrame) -> DataFrame:
-        return edits.compare_baselines(baseline.join(affected, "holding_id", "left_semi"), rebuilt)
-
-    kind, edition = F.col("change_kind"), table.read(before=1)
-    unstored = materialize(compared_with(table.read()).where(kind != "same"))
+    _, (affected, rebuilt) = run_together(
+        spark,
+        lambda: table.commit(0, as_doubles(seats.holding_baseline(parcels))),
+        lambda: _rebuild_affected(parcels, feed, layers),
+    )
+
+    def changes_since(baseline: DataFrame) -> DataFrame:
+        before = baseline.join(affected, "holding_id", "left_semi")
+        return edits.compare_baselines(before, rebuilt).where("change_kind != 'same'")
+
+    edition = table.read(before=1)
+    unstored, changes = run_together(
+        spark,
+        lambda: materialize(changes_since(table.read())),
+        lambda: write_table(changes_since(edition), folder, "baseline_changes"),
+    )
     if not unstored.isEmpty():
-        table.commit(table.versions()[-1] + 1, unstored.withColumn(REMOVED, kind == "removed"))
-    changes = write_table(compared_with(edition).where(kind != "same"), folder, "baseline_changes")
+        marked = unstored.withColumn(REMOVED, F.col("change_kind") == "removed")
+        table.commit(table.versions()[-1] + 1, marked)
     unchanged = edition.join(changes, "holding_id", "left_anti")
     return changes.unionByName(unchanged.withColumn("change_kind", F.lit("same")))
 
@@ -96,6 +106,16 @@ def parcel_lineage(spark: SparkSession, data_dir: str, registry: RegistrySource
     return lineage.parcel_lineage(parents, Registry(spark, data_dir, registry).bare_parcels())
 
 
+def _rebuild_affected(parcels: DataFrame, feed: DataFrame, layers: Registry) -> tuple[DataFrame, DataFrame]:
+    """The holdings that any edit touches, and the new baseline rows of those that still have land."""
+    winners = edits.winning_edits(geometry.parcel_centroids(feed, layers.source.epsg))
+    edited, affected = materialize_all(
+        edits.edited_parcels(winners, layers.classes), edits.affected_holdings(parcels, feed)
+    )
+    land = lookup_join(edits.apply_edits(parcels, edited), affected, ["holding_id"], "left_semi")
+    return affected, materialize(as_doubles(seats.holding_baseline(land)))
+
+
 def _by_arrival(feed: DataFrame, n_batches: int) -> Iterator[DataFrame]:
     """The feed cut into equal spans of arrival time, oldest first."""
     arrival = F.unix_micros("received_at")

@@ -25,9 +25,9 @@ CSV_READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
 def write_csv(baseline: DataFrame, output_dir: str) -> DataFrame:
     """Write or replace ``holdings_csv`` in a folder, and return the records as they read back.
 
-    Every file starts with a byte-order mark and the header.
+    Every file starts with a byte-order mark and the header, and has its holdings in order.
     """
-    published = export_columns(baseline)
+    published = export_columns(baseline.sortWithinPartitions("holding_id"))
     first, *others = published.columns
     as_text = published.withColumns(
         {name: _without_exponent(name) for name, kind in published.dtypes if kind == "double"}

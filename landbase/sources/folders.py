@@ -52,6 +52,13 @@ def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def write_once(table: DataFrame, folder: str, name: str) -> DataFrame:
+    """Like ``write_table``, but keep the table that is there if an earlier run finished it."""
+    if finished_folders(table.sparkSession, folder, name):
+        return table.sparkSession.read.schema(table.schema).parquet(child(folder, name))
+    return write_table(table, folder, name)
+
+
 def write_tables(spark: SparkSession, folder: str, /, **tables: DataFrame) -> dict[str, DataFrame]:
     """Write or replace several tables side by side, and return them as stored."""
     writes = (partial(write_table, table, folder, name) for name, table in tables.items())

@@ -30,7 +30,8 @@ def write_geojson(baseline: DataFrame, output_dir: str, features_per_file: int =
     else:
         # No points still make one collection, which is empty.
         files = points.groupBy()
-    collections = files.agg(F.collect_list("feature").alias("features")).select(
+    in_holding_order = "sort_array(collect_list(struct(holding_id, feature))).feature"
+    collections = files.agg(*named(features=in_holding_order)).select(
         *named(
             type=F.lit("FeatureCollection"),
             crs=record(type=F.lit("name"), properties=record(name=F.lit(CRS_NAME))),

@@ -14,12 +14,14 @@ import pytest
 from landbase.config import PUBLISHED_NAMES, DeliverySource, ParcelFields, RegistrySource
 from landbase.operators.conform import MissingFieldsError
 from landbase.plans import baseline, deliveries, integration, shapes
+from landbase.plans.catalog import JOBS
 from landbase.plans.sql import statement
 from landbase.sources.csv_files import write_csv
 from landbase.sources.geojson_files import CRS_NAME, read_geojson, write_geojson
 from tests.support import worked_example
 from tests.support.compare import assert_same_rows, query, rows, stated
 from tests.support.exports import as_feature, export_layer
+from tests.support.tables import COLUMNS
 from tests.support.worked_example import BASELINE, IN_DEGREES
 
 
@@ -44,6 +46,7 @@ def test_every_csv_file_has_a_byte_order_mark_a_header_and_plain_values(holdings
         with file.open(encoding="utf-8-sig", newline="") as text:
             header, *lines = csv.reader(text, strict=True)
         assert header == list(PUBLISHED_NAMES.values())
+        assert lines == sorted(lines, key=lambda line: int(line[0]))
         records += lines
     readers = [{"bigint": int, "double": float, "string": str}[kind] for _, kind in holdings.dtypes]
     typed = [[read(text) if text else None for read, text in zip(readers, r, strict=True)] for r in records]
@@ -60,6 +63,8 @@ def test_every_geojson_file_is_a_collection_by_itself(holdings, tmp_path):
     for collection in collections:
         assert collection["type"] == "FeatureCollection"
         assert collection["crs"] == {"type": "name", "properties": {"name": CRS_NAME}}
+        holding_ids = [feature["properties"]["decnif"] for feature in collection["features"]]
+        assert holding_ids == sorted(holding_ids)
     found = [as_baseline_row(feature) for collection in collections for feature in collection["features"]]
     assert_same_rows(holdings.dropna(subset=["lat", "lon"]), found)
 
@@ -122,6 +127,22 @@ def test_integrated_baseline_publishes_seats_and_sets_unclaimed_plots_aside(spar
     assert_same_rows(set_aside, query(awkward_zone, unclaimed))
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "further_columns"),
+    [
+        ("survey_sample", "farmer_sample", {"holding_name", "seat_parish", "lat", "lon"}),
+        ("parcel_holder_history", "holder_history", set()),
+        ("platform_harmonised", "platform_harmonised", set()),
+        ("unreviewed_classes", "unreviewed_classes", set()),
+    ],
+)
+def test_a_job_stores_its_result(spark, awkward_zone, tmp_path, job, table, further_columns):
+    JOBS[job](spark, awkward_zone, output_dir=str(tmp_path))
+    stored, expected = spark.read.parquet(str(tmp_path / table)), stated(job, awkward_zone)
+    assert set(stored.columns) == set(expected.column_names) | further_columns
+    assert_same_rows(stored.select(*expected.column_names), expected)
+
+
 @pytest.mark.parametrize(("shapes_as", "cover_as"), [("geojsonl", "csv"), ("geojson", "geojsonl")])
 def test_exported_layers_and_their_snapshot_give_the_same_baseline(spark, tmp_path, shapes_as, cover_as):
     export_layer(tmp_path / f"parcels.{shapes_as}", worked_example.PARCELS)
@@ -135,6 +156,18 @@ def test_exported_layers_and_their_snapshot_give_the_same_baseline(spark, tmp_pa
     assert rows(from_snapshot) == BASELINE
 
 
+def test_both_sources_can_come_as_orc_and_csv(spark, worked_zone, tmp_path):
+    for layer in ("parcels", "subparcels"):
+        spark.read.parquet(f"{worked_zone}/{layer}.parquet").write.orc(str(tmp_path / f"{layer}.orc"))
+    ruling = {"cover_label": "Viveiros", "eligible": True, "doubtful": False, "crop_group": None}
+    plot = dict.fromkeys(COLUMNS["platform_plots"]) | {"plot_ref": "S1", "farm_code": "F", "farmed_ha": 0.5}
+    link = {"link_id": 1, "farm_code": "F", "decnif_num": 7, "same_farm": True}
+    for table, row in (("cover_classes", ruling), ("platform_plots", plot), ("farm_links", link)):
+        export_layer(tmp_path / f"{table}.csv", [row])
+    farmed = integration.integrated_parcels(spark, str(tmp_path)).where("uaa_ha > 0")
+    assert rows(farmed.select("parcel_id", "holding_id", "uaa_ha")) == [("P3", 101, 1.5), ("S1", 7, 0.5)]
+
+
 def test_a_delivered_folder_is_loaded_and_its_bad_lines_quarantined(spark, tmp_path):
     first = worked_example.PARCELS[0]
     sound = json.dumps(as_feature({"itemId": " P1 ", "Area_ha": 4, "geom": first["geom"]}))
