@@ -1 +1,16 @@
-"""Table operators: functions from DataFrames to DataFrames that know no paths."""
+"""Steps that take and return DataFrames. None of them opens an input or publishes anything.
+
+The baseline      conform, geometry, surface, seats, export
+Checks            diagnostics, deliveries, sketches
+Several sources   integration, identity
+The report        territory, density, clusters, land_use, sampling, routes
+Over time         editions, edits, lineage
+Shapes            overlay, outlines, blocks, parishes
+Pressures         groundwater, livestock
+
+These serve the others, and know nothing of farms:
+
+Hot keys          skew, ordering, tiling
+Joins by place    boxes, cubes, nearest, surroundings
+Graphs and text   components, similar_text
+"""

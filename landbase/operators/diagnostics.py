@@ -19,6 +19,14 @@ from landbase.operators.skew import lookup_join
 from landbase.operators.surface import COVER_MEASURES, flag_eligible, with_holding, with_key
 from landbase.workspace import materialize
 
+_ELIGIBILITY = {name: count_sum(name) for name in ("n_subparcels", "n_uaa_subparcels")}
+_COVERAGE = {
+    "n_parcels": "count(*)",
+    "n_full": "count_if(n_uaa_subparcels = n_subparcels)",
+    "n_mixed": "count_if(n_uaa_subparcels > 0 AND n_uaa_subparcels < n_subparcels)",
+    "n_none": "count_if(n_uaa_subparcels = 0)",
+}
+
 
 def profile_layer(layer: DataFrame, name: str) -> DataFrame:
     """A row per field: the layer's rows, missing and distinct values, and the longest text."""
@@ -80,8 +88,7 @@ def unmatched(rows: DataFrame, others: DataFrame) -> DataFrame:
 
 def eligibility_counts(parcels: DataFrame) -> DataFrame:
     """One row: the numbered and the eligible sub-parcels that reached a parcel."""
-    counts = ("n_subparcels", "n_uaa_subparcels")
-    return parcels.agg(*named(**{name: count_sum(name) for name in counts}))
+    return parcels.agg(*named(**_ELIGIBILITY))
 
 
 def coverage_counts(parcels: DataFrame) -> DataFrame:
@@ -90,14 +97,12 @@ def coverage_counts(parcels: DataFrame) -> DataFrame:
     The tests are independent. A parcel without sub-parcels is both full and none, and one with
     eligible sub-parcels that lack a number may be in no class.
     """
-    return parcels.agg(
-        *named(
-            n_parcels="count(*)",
-            n_full="count_if(n_uaa_subparcels = n_subparcels)",
-            n_mixed="count_if(n_uaa_subparcels > 0 AND n_uaa_subparcels < n_subparcels)",
-            n_none="count_if(n_uaa_subparcels = 0)",
-        )
-    )
+    return parcels.agg(*named(**_COVERAGE))
+
+
+def parcel_counts(parcels: DataFrame) -> DataFrame:
+    """One row with the coverage and eligibility counts, and the parcels without sub-parcels."""
+    return parcels.agg(*named(**_COVERAGE, **_ELIGIBILITY, n_childless="count_if(NOT has_subparcels)"))
 
 
 def stage_counts(baseline: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def texts_within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
         crowded = materialize(_crowded_keys(keyed["right"], few))
         is_last = crowded.isEmpty()
         sparse = keyed["right"] if is_last else lookup_join(keyed["right"], crowded, ["key"], "left_anti")
-        partners = sparse.select("key", "right").hint("shuffle_hash")
+        partners = sparse.select("key", "right").hint("merge")
         candidates.append(keyed["left"].join(partners, "key").select("left", "right"))
         if is_last:
             break

@@ -152,10 +152,11 @@ def _report_layer(name: str, layer: DataFrame) -> int:
 
 
 def _report_parcels(parcels: DataFrame) -> int:
-    n_parcels, n_childless = parcels.selectExpr("count(*)", "count_if(NOT has_subparcels)").first()
-    if n_childless:
-        log.warning("%d of %d parcels have no sub-parcels, and so no UAA", n_childless, n_parcels)
-    return n_parcels
+    counts = diagnostics.parcel_counts(parcels).first()
+    log.info("Parcels and their land cover: %s", counts.asDict())
+    if counts.n_childless:
+        log.warning("%d of %d parcels have no sub-parcels, and no UAA", counts.n_childless, counts.n_parcels)
+    return counts.n_parcels
 
 
 def _constants(**counts: int) -> list[Column]:

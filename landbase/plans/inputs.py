@@ -263,8 +263,8 @@ class Universe:
     @cached_property
     def parcels_by_source(self) -> dict[str, DataFrame]:
         """Each source's own parcels, after checking the fields of all of them."""
-        if len(set(self.names)) < len(self.names):
-            raise ValueError(f"Sources need different names, not {self.names}")
+        if len(set(filter(str.isidentifier, self.names))) < len(self.names):
+            raise ValueError(f"Sources need different names that can be part of a column name: {self.names}")
         require_fields(layer for tables in self.opened for layer in tables.requirements())
         return {tables.source.name: tables.parcels() for tables in self.opened}
 

@@ -84,6 +84,12 @@ def test_one_error_names_every_missing_field_of_every_source(spark, worked_zone)
     assert raised.value.missing == missing
 
 
+@pytest.mark.parametrize("name", ["registry", "../elsewhere", ""])
+def test_sources_need_distinct_plain_names(spark, worked_zone, name):
+    with pytest.raises(ValueError, match="different names"):
+        Universe(spark, worked_zone, [IN_DEGREES, PlatformSource(name=name)]).baseline()
+
+
 def test_integrating_a_source_with_itself_changes_nothing(spark, worked_zone):
     parcels = Registry(spark, worked_zone, IN_DEGREES).parcels()
     twice = integration.integrated_baseline({"first": parcels, "again": parcels})

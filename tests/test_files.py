@@ -107,7 +107,8 @@ def test_full_run_reports_its_stages_and_clears_up_after_a_stop(spark, worked_zo
         counts = baseline.baseline_full_run(spark, worked_zone, IN_DEGREES, str(tmp_path))
     assert rows(counts) == [(17, 20, 16, 9, 8, 8, 7, 9, 8)]
     assert not any(file.exists() for file in leftovers)
-    for told in ("parcels has 17 rows", "itemid_txt", "1 of 16 parcels have no sub-parcels", "20.25"):
+    assert "1 of 16 parcels have no sub-parcels" in caplog.text
+    for told in ("parcels has 17 rows", "itemid_txt", "'n_mixed': 3", "'total_uaa_ha': 20.25"):
         assert told in caplog.text
 
 
