@@ -49,6 +49,17 @@ def meeting_boxes(
     return met.where(" AND ".join([boxes_meet("left.box", "right.box"), *conditions])).select("left", "right")
 
 
+def meeting_across_groups(rows: DataFrame, last_group: int, cell_size: float) -> DataFrame:
+    """Like ``meeting_boxes`` within one table, but rows with the same ``group_no`` are never paired.
+
+    Two different numbers have exactly one highest bit in which they differ, and they meet on that.
+    """
+    by_bit = rows.selectExpr("*", f"explode(sequence(0, {last_group.bit_length() - 1})) AS bit")
+    keyed = by_bit.selectExpr("*", "shiftright(group_no, bit + 1) AS higher_bits")
+    lower, higher = (keyed.where(f"getbit(group_no, bit) = {value}") for value in (0, 1))
+    return meeting_boxes(lower, higher, cell_size, within=["bit", "higher_bits"])
+
+
 def boxes_meet(a: str, b: str) -> str:
     """Whether two boxes overlap or touch."""
     return f"{a}.xmin <= {b}.xmax AND {b}.xmin <= {a}.xmax AND {a}.ymin <= {b}.ymax AND {b}.ymin <= {a}.ymax"

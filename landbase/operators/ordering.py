@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from landbase.functions.columns import Expression
-from landbase.operators.skew import MAX_HOT_KEYS, lookup_join, rows_per_task
+from landbase.operators.skew import hot_keys, lookup_join, rows_per_task
 from landbase.workspace import materialize
 
 # With MAX_HOT_KEYS, bounds the broadcast summaries: at most one per slice plus one per hot group.
@@ -34,13 +34,12 @@ class OrderedGroups:
         """Store the rows, count each group and slice the hot ones. Null is a key like any other."""
         rows, limit = materialize(rows), rows_per_task(rows)
         tagged = rows.withColumn("_group", F.xxhash64(F.lit(0), *keys))
-        sizes = tagged.groupBy("_group").count().where(F.col("count") > limit)
-        hot = sizes.orderBy(F.desc("count"), "_group").take(MAX_HOT_KEYS)
+        hot = hot_keys(tagged, "_group", limit)
         if not hot:
             return cls(["_group", *keys], order, tagged, None)
 
-        is_hot = F.col("_group").isin([group["_group"] for group in hot])
-        n_slices = min(sum(group["count"] for group in hot) // limit + 1, _MAX_SLICES)
+        is_hot = F.col("_group").isin(list(hot))
+        n_slices = min(sum(hot.values()) // limit + 1, _MAX_SLICES)
         ranges = tagged.where(is_hot).repartitionByRange(n_slices, *keys, *order)
         # Range bounds differ from one evaluation to the next, so the slices are fixed on storage.
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))

@@ -9,6 +9,8 @@ enclosed parcels are all this one case.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +20,15 @@ from landbase.functions.numbers import SQUARE_METRES_PER_HECTARE
 from landbase.functions.outline import shape_from_segments
 from landbase.functions.shapes import bounds, oriented_edges, planar_area
 from landbase.operators.boxes import CELL_M, meeting_boxes
+from landbase.operators.skew import lookup_join
 from landbase.operators.surface import with_holding
 from landbase.operators.tiling import split_into_tiles
 from landbase.workspace import materialize
 
 _SHEET = ("holding_id", "tile")
 _EDGE = ("polygon", "x0", "y0", "x1", "y1")
+_CORNER = ("box.xmin", "box.ymin")
+_MERGED_AT_ONCE = 16
 
 # Points this close are one point. Crossings are rounded to a tenth of it, so both edges find the same.
 _HAIR_M = 1e-5
@@ -36,16 +41,9 @@ def holding_outlines(records: DataFrame, shapes_per_sheet: int = 5_000) -> DataF
     holding with more than ``shapes_per_sheet`` different shapes would not fit one row or one page:
     it is drawn on several numbered sheets, each dissolved by itself.
     """
-    shapes = _shapes_on_sheets(records, shapes_per_sheet)
-    borders = _uncovered_stretches(_polygons(shapes)).groupBy(*_SHEET).agg(
-        *named(
-            geom=shape_from_segments(F.sort_array(F.collect_list(F.array("x", "y", "to_x", "to_y")))),
-            perimeter_m="sum(rint(hypot(to_x - x, to_y - y) * 1e6)) / 1e6",
-        )
-    )
-    sheets = shapes.groupBy(*_SHEET).agg(*named(n_records="sum(count)", corner="min(box)"))
-    sheet_no = F.row_number().over(Window.partitionBy("holding_id").orderBy("corner", "tile"))
-    return materialize(borders.join(sheets.withColumn("sheet_no", sheet_no), list(_SHEET), "left")).select(
+    drawable = with_holding(records).where(F.size(F.array_remove(shape_faults("geom"), "open_ring")) == 0)
+    shapes = _merge_piles(drawable.groupBy("holding_id", "geom").agg(*named(n_records="count(*)")))
+    return _dissolve(split_into_tiles(shapes, ["holding_id"], _CORNER, shapes_per_sheet)).select(
         "holding_id",
         "sheet_no",
         "n_records",
@@ -59,11 +57,32 @@ def holding_outlines(records: DataFrame, shapes_per_sheet: int = 5_000) -> DataF
     )
 
 
-def _shapes_on_sheets(records: DataFrame, limit: int) -> DataFrame:
-    """Each holding's distinct drawable shapes, with the ``count`` of their records and their ``tile``."""
-    drawable = with_holding(records).where(F.size(F.array_remove(shape_faults("geom"), "open_ring")) == 0)
-    distinct = drawable.groupBy("holding_id", "geom").count().withColumn("box", bounds("geom"))
-    return split_into_tiles(distinct, ["holding_id"], ["box.xmin", "box.ymin"], limit)
+def _merge_piles(shapes: DataFrame) -> DataFrame:
+    """The shapes with their ``box``. Any that lie piled on one spot are dissolved a few at a time."""
+    spot = "xxhash64(holding_id, floor(box.xmin / 10), floor(box.ymin / 10)) AS spot"
+    kept = []
+    while True:
+        placed = materialize(shapes.withColumn("box", bounds("geom")).selectExpr("*", spot))
+        piles = placed.groupBy("spot").count().where(f"count > {4 * _MERGED_AT_ONCE}")
+        if piles.isEmpty():
+            return reduce(DataFrame.unionByName, kept, placed).drop("spot")
+        kept.append(lookup_join(placed, piles, ["spot"], "left_anti"))
+        handful = f"xxhash64(spot, pmod(xxhash64(geom), ceil(count / {_MERGED_AT_ONCE}))) AS tile"
+        piled = materialize(lookup_join(placed, piles, ["spot"], "inner").selectExpr("*", handful))
+        shapes = _dissolve(piled).groupBy("holding_id", "geom").agg(*named(n_records="sum(n_records)"))
+
+
+def _dissolve(shapes: DataFrame) -> DataFrame:
+    """One stored row per holding and ``tile``: ``geom``, ``perimeter_m``, ``n_records`` and ``sheet_no``."""
+    borders = _uncovered_stretches(_polygons(shapes)).groupBy(*_SHEET).agg(
+        *named(
+            geom=shape_from_segments(F.sort_array(F.collect_list(F.array("x", "y", "to_x", "to_y")))),
+            perimeter_m="sum(rint(hypot(to_x - x, to_y - y) * 1e6)) / 1e6",
+        )
+    )
+    sheets = shapes.groupBy(*_SHEET).agg(*named(n_records="sum(n_records)", corner="min(box)"))
+    sheet_no = F.row_number().over(Window.partitionBy("holding_id").orderBy("corner", "tile"))
+    return materialize(borders.join(sheets.withColumn("sheet_no", sheet_no), list(_SHEET), "left"))
 
 
 def _polygons(shapes: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,8 @@ from landbase.functions.trapezoids import (
     trapezoid_bounds,
     trapezoids,
 )
-from landbase.operators.boxes import CELL_DEGREES, CELL_M, boxes_meet, meeting_boxes
-from landbase.operators.skew import lookup_join
+from landbase.operators.boxes import CELL_DEGREES, CELL_M, boxes_meet, meeting_across_groups, meeting_boxes
+from landbase.operators.skew import hot_keys, lookup_join, rows_per_task
 from landbase.operators.surface import with_key
 from landbase.workspace import materialize, materialize_all, run_together
 
@@ -59,8 +60,7 @@ class Footprints:
 def parcel_overlaps(records: DataFrame) -> DataFrame:
     """The pairs of records with different keys whose sound shapes, in metres, overlap."""
     parcels = Footprints.of(with_key(records).select(*_RECORD, "geom"))
-    met = meeting_boxes(parcels.shapes, parcels.shapes, CELL_M).where("left.shape_id < right.shape_id")
-    shape_pairs = materialize(_shared_areas(met).unionByName(_drawn_under_several_keys(parcels)))
+    shape_pairs = materialize(_overlapping_shapes(parcels).unionByName(_drawn_under_several_keys(parcels)))
     return _record_pairs(shape_pairs, parcels.members).select(
         *named(objectid_a="least(objectid_a, objectid_b)", objectid_b="greatest(objectid_a, objectid_b)"),
         "overlap_m2",
@@ -136,6 +136,24 @@ def _shared_areas(met: DataFrame) -> DataFrame:
     )
 
 
+def _overlapping_shapes(parcels: Footprints) -> DataFrame:
+    """Each pair of different shapes that overlap, once. A hot key's own shapes are not compared."""
+
+    def among(shapes: DataFrame) -> DataFrame:
+        return _shared_areas(meeting_boxes(shapes, shapes, CELL_M).where("left.shape_id < right.shape_id"))
+
+    hot = hot_keys(parcels.members, "parcel_id", math.isqrt(rows_per_task(parcels.members)))
+    if not hot:
+        return among(parcels.shapes)
+    # Each hot key's shapes form a group. Group 0 has the rest, and any shape that two keys share.
+    sole_key = F.expr("if(min(parcel_id) = max(parcel_id), min(parcel_id), NULL)")
+    group_no = F.zeroifnull(F.array_position(F.lit(list(hot)), sole_key))
+    groups = parcels.members.groupBy("shape_id").agg(*named(group_no=group_no))
+    shapes = materialize(parcels.shapes.join(groups, "shape_id", "left"))
+    across = _shared_areas(meeting_across_groups(shapes, len(hot), CELL_M))
+    return among(shapes.where("group_no = 0")).unionByName(across)
+
+
 def _drawn_under_several_keys(parcels: Footprints) -> DataFrame:
     """The shapes that different parcel keys share, each as a pair that overlaps in full."""
     claims = parcels.members.groupBy("shape_id").agg(*named(n_keys="count(DISTINCT parcel_id)"))

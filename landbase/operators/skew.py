@@ -12,7 +12,7 @@ from landbase.workspace import materialize
 
 ROWS_PER_TASK_SETTING = "spark.landbase.rowsPerTask"
 
-# Bounds the broadcast list of hot keys. A key that misses the list has under 0.1% of the work.
+# Bounds every list of hot keys. One that misses it has under 0.1% of the work, and takes the usual route.
 MAX_HOT_KEYS = 1_000
 
 _DEFAULT_ROWS_PER_TASK = 250_000
@@ -24,6 +24,12 @@ def rows_per_task(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
 
 
+def hot_keys(rows: DataFrame, key: str, limit: int) -> dict:
+    """The row count of each key value that has more than ``limit``; at most ``MAX_HOT_KEYS`` of them."""
+    sizes = rows.groupBy(key).count().where(f"count > {limit}")
+    return dict(sizes.orderBy(F.desc("count"), key).take(MAX_HOT_KEYS))
+
+
 def spread_out(rows: DataFrame) -> DataFrame:
     """Deal rows over all cores before work that multiplies them, which Spark would size by their bytes."""
     spark = rows.sparkSession

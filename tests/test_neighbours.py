@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from landbase.operators.boxes import meeting_boxes
+from landbase.operators.boxes import meeting_across_groups, meeting_boxes
 from landbase.operators.nearest import nearest_sites
 from landbase.operators.surroundings import summaries_within
 from tests.support.compare import assert_same_rows
@@ -79,3 +80,10 @@ def test_boxes_of_any_size_meet_exactly_once(spark):
     ]
     met = meeting_boxes(boxes.where("id < 70"), boxes.where("id >= 50"), cell_size=20)
     assert_same_rows(met.selectExpr("left.id AS a", "right.id AS b"), expected)
+
+
+def test_boxes_in_one_place_meet_only_those_of_other_groups(spark):
+    box = "struct(0D AS xmin, 0D AS ymin, 1D AS xmax, 1D AS ymax) AS box"
+    met = meeting_across_groups(spark.range(18).selectExpr("id", "id % 6 AS group_no", box), 5, cell_size=20)
+    expected = [(a, b) for a, b in product(range(18), repeat=2) if a % 6 < b % 6]
+    assert_same_rows(met.selectExpr("left.id AS a", "right.id AS b"), expected)

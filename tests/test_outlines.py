@@ -58,6 +58,16 @@ def test_random_rectangles_cover_the_squares_that_they_are_painted_on(spark):
         assert outline["perimeter_m"] == pytest.approx(sides)
 
 
+def test_a_pile_of_redrawings_becomes_one_outline_with_the_area_of_their_union(spark):
+    corners = [(-49_005, 181_005), (-48_900, 181_020), (-48_890, 181_100), (-48_995, 181_090)]
+    slips = np.random.default_rng(6).uniform(0, 1, (150, 4, 2)).round(3)
+    pile = [[ring(*(corners + slip))] for slip in slips]
+    (outline,) = dissolved(spark, {1: [[polygon] for polygon in pile]})
+    union = Footprints.of(spark.createDataFrame([(pile,)], f"geom {SHAPE_TYPE}"))
+    assert (outline["n_records"], outline["n_parts"], outline["n_holes"]) == (150, 1, 0)
+    assert outline["outline_ha"] * 10_000 == pytest.approx(union.areas().first().area)
+
+
 def test_a_very_large_holding_is_drawn_whole_on_several_sheets(spark):
     land = [[[rectangle(100 * x, 100 * y, 100, 100)]] for x in range(8) for y in range(8)]
     sheets = dissolved(spark, {1: land}, shapes_per_sheet=20)
