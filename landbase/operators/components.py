@@ -25,16 +25,23 @@ def connected_components(links: DataFrame, near: str | None = None) -> DataFrame
     stars links their centres, and those links are the next pass's graph. Centres are chosen by
     hash, so the graph shrinks by a steady factor even along a chain. ``near`` names a column that
     the links of a component tend to share, which lets the first pass finish most components.
+    Once the links that remain are counted as fewer than one portion, a last pass finishes them.
     """
-    passes = []
+    passes, limit = [], rows_per_task(links)
+    if near is None:
+        links = materialize(links.select("a", "b"))
     for seed in count():
-        stars = materialize(_stars(links, seed, near if seed == 0 else None))
+        if near is None and links.count() < limit:
+            last = _contracted(links.repartition(1), seed, limit)
+            passes.append(materialize(last.withColumnRenamed("centre", "component")))
+            break
+        home = F.col(near) if near else F.explode(F.array("a", "b"))
+        gathered = links.select("a", "b", home.alias("home")).hint("rebalance", "home")
+        stars = materialize(_contracted(gathered.sortWithinPartitions("home"), seed, limit))
         passes.append(stars.groupBy("node").agg(F.min("centre").alias("component")))
         first_centre = F.min("centre").over(Window.partitionBy("node"))
         between_stars = stars.select(*named(a="centre", b=first_centre)).where("a != b")
-        links = materialize(between_stars.distinct())
-        if links.isEmpty():
-            break
+        links, near = materialize(between_stars.distinct()), None
 
     components = passes.pop()
     for members in reversed(passes):
@@ -45,13 +52,10 @@ def connected_components(links: DataFrame, near: str | None = None) -> DataFrame
     return components
 
 
-def _stars(links: DataFrame, seed: int, near: str | None) -> DataFrame:
-    """Bring each node's links together, as far as one task can take them, and contract them."""
-    home = F.col(near) if near else F.explode(F.array("a", "b"))
-    gathered = links.select("a", "b", home.alias("home")).hint("rebalance", "home")
+def _contracted(links: DataFrame, seed: int, limit: int) -> DataFrame:
+    """Contract each task's links to stars, about ``limit`` of them at a time."""
     ranks = {f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"}
     node_type = links.schema["a"].dataType.simpleString()
-    limit = rows_per_task(links)
 
     def contract_in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         portion = []
@@ -63,7 +67,7 @@ def _stars(links: DataFrame, seed: int, near: str | None) -> DataFrame:
         if portion:
             yield _contract(pa.concat_batches(portion))
 
-    ranked = gathered.sortWithinPartitions("home").select("a", "b", *named(**ranks))
+    ranked = links.select("a", "b", *named(**ranks))
     return ranked.mapInArrow(contract_in_portions, f"node {node_type}, centre {node_type}")
 
 
