@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from landbase.functions.columns import computed, named
 from landbase.llm.arrays import bounds_of, from_lists, owners, portions, ranges
@@ -26,7 +27,7 @@ from landbase.llm.partenum import ShingleSets, Similarity
 from landbase.llm.shared_signatures import candidate_cells
 from landbase.operators.components import connected_components
 from landbase.operators.skew import lookup_join
-from landbase.workspace import materialize_as_table
+from landbase.workspace import materialize, materialize_as_table
 
 TILE_BYTES = 8 << 20
 
@@ -85,7 +86,7 @@ def similar_pairs(
 
 @dataclass(frozen=True)
 class _Candidates:
-    """Stored tables: every row with its set, the sets of each cell, and one text for each of those."""
+    """Every row with its set, the sets of each cell, and one text for each of those sets."""
 
     similarity: Similarity
     tile_bytes: int
@@ -100,14 +101,11 @@ class _Candidates:
         estimate = f"coalesce(bigint(sum(8 + n_shingles * {similarity.signatures_per_shingle()}d)), 0)"
         cells = candidate_cells(texts, similarity, rows.selectExpr(estimate).first()[0])
 
-        shortest = rows.groupBy("set_key", "fingerprint").agg(*named(text="min((n_bytes, row_key))"))
-        sets = shortest.select("set_key", "fingerprint", "text.row_key", *named(weight=f"text.n_bytes + {_BYTES_PER_SET}"))
-        members = materialize_as_table(cells.join(sets, "set_key").drop("set_key"))
-        sizes = members.groupBy("cell").agg(*named(cell_weight="sum(weight)", n_sets="count(*)"))
-        members = materialize_as_table(lookup_join(members, sizes.where("n_sets > 1"), ["cell"], "inner"))
+        shortest = f"min(struct(n_bytes + {_BYTES_PER_SET} AS weight, row_key))"
+        sets = rows.groupBy("set_key", "fingerprint").agg(*named(text=shortest))
+        members = materialize_as_table(cells.join(sets, "set_key").select("cell", "fingerprint", "signatures", "text.*"))
         wanted = texts.join(broadcast_if_small(members.select("row_key"), _KEY_ROW_BYTES), "row_key", "left_semi")
-        fetched = materialize_as_table(wanted.select("row_key", "text").distinct())
-        return cls(similarity, tile_bytes, rows, members, fetched)
+        return cls(similarity, tile_bytes, rows, members, wanted.select("row_key", "text").dropDuplicates(["row_key"]))
 
     def grouped_rows(self) -> DataFrame:
         """The rows, each with a ``group`` that is the same for connected ones.
@@ -115,24 +113,29 @@ class _Candidates:
         A crowded cell is first dealt twice into random tiles, which connects a family of near copies
         with linear work. Only the sets left outside its largest component then meet all the others.
         """
-        n_tiles = f"if(cell_weight > {self.tile_bytes}, {self._n_blocks('cell_weight')}, 1)"
+        crowded = materialize(self._cell_weights().where(f"cell_weight > {self.tile_bytes}"))
+        weighed = lookup_join(self.members, broadcast_if_small(crowded, _KEY_ROW_BYTES), ["cell"])
+        n_tiles = f"coalesce({self._n_blocks('cell_weight')}, 1)"
         deals = ", ".join(f"pmod(xxhash64(fingerprint, {deal}), {n_tiles})" for deal in range(2))
-        dealt = self.members.withColumns(computed(settled="false", tile=f"explode(array_distinct(array({deals})))"))
-        components = self._components(self._links(dealt, spanning=True))
+        dealt = weighed.withColumns(computed(settled="false", tile=f"explode(array_distinct(array({deals})))"))
+        components = _components(self._links(dealt, spanning=True))
 
-        crowded = self.members.where(f"cell_weight > {self.tile_bytes}")
-        if not crowded.isEmpty():
-            placed = _with_group(crowded, components)
+        if crowded.count():
+            placed = _with_group(weighed.where("cell_weight IS NOT NULL"), components)
             sizes = placed.groupBy("cell", "group").count()
             largest = sizes.groupBy("cell").agg(*named(largest="max((count, group)).group"))
             marked = lookup_join(placed, largest, ["cell"]).withColumn("settled", F.expr("group = largest"))
             more_links = self._links(self._tiled(materialize_as_table(marked)), spanning=True)
-            components = self._components(more_links.select("a", "b").union(components))
-        return materialize_as_table(_with_group(self.rows, components).select("doc_id", "row_key", "n_shingles", "group"))
+            components = _components(more_links.select("a", "b").union(components))
+        return _with_group(self.rows, components).select("doc_id", "row_key", "n_shingles", "group")
 
     def all_links(self) -> DataFrame:
         """Each pair of linked sets once."""
-        return self._links(self._tiled(self.members.withColumn("settled", F.lit(False))), spanning=False).distinct()
+        weighed = lookup_join(self.members, self._cell_weights(), ["cell"])
+        return self._links(self._tiled(weighed.withColumn("settled", F.lit(False))), spanning=False).distinct()
+
+    def _cell_weights(self) -> DataFrame:
+        return self.members.groupBy("cell").agg(*named(cell_weight="sum(weight)"))
 
     def _n_blocks(self, weight: str) -> str:
         return f"ceil(2 * {weight} / {self.tile_bytes})"
@@ -151,16 +154,17 @@ class _Candidates:
     def _links(self, tiled: DataFrame, spanning: bool) -> DataFrame:
         similarity = self.similarity
         needed = tiled.select("cell", "tile", "fingerprint", "signatures", "settled", "row_key")
-        tiles = needed.join(self.texts, "row_key").drop("row_key").groupBy("cell", "tile")
-        return tiles.applyInArrow(lambda tile: _check_tile(tile, similarity, spanning), "a binary, b binary, jaccard double")
+        tiles = needed.join(self.texts.hint("merge"), "row_key").drop("row_key").groupBy("cell", "tile")
+        return tiles.applyInArrow(lambda tile: _check_tile(tile, similarity, spanning), from_arrow_schema(_LINK))
+
 
-    @staticmethod
-    def _components(links: DataFrame) -> DataFrame:
-        return materialize_as_table(connected_components(materialize_as_table(links.select("a", "b"))))
+def _components(links: DataFrame) -> DataFrame:
+    return materialize_as_table(connected_components(links))
 
 
 def _with_group(sets: DataFrame, components: DataFrame) -> DataFrame:
-    placed = lookup_join(sets, components.withColumnRenamed("node", "fingerprint"), ["fingerprint"])
+    linked = broadcast_if_small(components.withColumnRenamed("node", "fingerprint"), _KEY_ROW_BYTES)
+    placed = lookup_join(sets, linked, ["fingerprint"])
     return placed.withColumn("group", F.coalesce("component", "fingerprint")).drop("component")
 
 
@@ -189,6 +193,8 @@ def _check_tile(tile: pa.Table, similarity: Similarity, spanning: bool) -> pa.Ta
 
     With ``spanning``, sets that are connected by now are not compared, and the links form a forest.
     """
+    if len(tile) == 1:
+        return _LINK.empty_table()
     tile = tile.sort_by([("settled", "ascending"), ("fingerprint", "ascending")])
     fingerprints, n_open = tile["fingerprint"].to_pylist(), tile["settled"].to_pylist().count(False)
     sets = ShingleSets.of(tile["text"], similarity.shingle_words)

@@ -32,11 +32,12 @@ def candidate_cells(texts: DataFrame, similarity: Similarity, n_signatures: int)
     """
     shared = materialize_as_table(_shared_entries(texts, similarity, n_signatures))
     buckets = shared.groupBy("signature").agg(*named(n_sets="count(*)", cell="min(set_key)"))
-    by_set = lookup_join(shared, buckets, ["signature"], "inner").groupBy("set_key", "band", "spare")
-    ranked = by_set.agg(*named(buckets="sort_array(collect_set(struct(n_sets, signature, cell)))"))
-    rarest = ranked.where("size(buckets) > spare").select(
-        "set_key", F.expr("inline(slice(buckets, 1, size(buckets) - spare))")
-    )
+    # Copies of a set repeat its entries, and are combined before the shuffle.
+    by_set = lookup_join(shared, buckets, ["signature"], "inner").groupBy("set_key")
+    ranked = by_set.agg(*named(entries="sort_array(collect_set(struct(band, n_sets, signature, cell, spare)))"))
+    per_band = "explode(transform(array_distinct(entries.band), band -> filter(entries, e -> e.band = band)))"
+    kept = "inline(slice(entries, 1, greatest(size(entries) - entries[0].spare, 0)))"
+    rarest = ranked.select("set_key", *named(entries=per_band)).selectExpr("set_key", kept)
     return rarest.groupBy("set_key", "cell").agg(F.collect_list("signature").alias("signatures"))
 
 
