@@ -116,7 +116,11 @@ def _as_of_join(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     )
     n_bits = f"least(int(ceil(length(bin(stop - begin)) / {_BITS_PER_SCALE})) * {_BITS_PER_SCALE}, 62)"
     scaled = spans.withColumns(computed(scale=n_bits))
-    filed = scaled.withColumn("cell", F.expr("explode(sequence(shiftright(begin, scale), shiftright(stop - 1, scale)))"))
-    scales_in_use = scaled.select("pattern", "scale").distinct()
-    placed = lookup_join(probes, scales_in_use, ["pattern"], "inner").withColumns(computed(cell="shiftright(instant, scale)"))
-    return lookup_join(placed, filed, ["pattern", "scale", "cell"], "inner").where("instant >= begin AND instant < stop")
+    cells = "explode(sequence(shiftright(begin, scale), shiftright(stop - 1, scale)))"
+    row_bytes = "160 + 2 * octet_length(pattern) + coalesce(octet_length(list_name), 0)"
+    filed = broadcast_if_small(scaled.withColumns(computed(cell=cells)), row_bytes)
+    scales_in_use = F.lit(scaled.agg(F.collect_set("scale")).first()[0]).cast("array<int>")
+
+    listed = lookup_join(probes, filed.select("pattern"), ["pattern"], "left_semi")
+    placed = listed.withColumn("scale", F.explode(scales_in_use)).withColumn("cell", F.expr("shiftright(instant, scale)"))
+    return lookup_join(placed, filed, ["pattern", "scale", "cell"], "inner").where("instant BETWEEN begin AND stop - 1")
