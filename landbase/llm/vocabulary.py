@@ -1,8 +1,9 @@
 """Turning texts into the token ids of a public vocabulary, tokenising each distinct word once.
 
-Common tokenizers never let a token span the point before a single space. Texts are cut there, and the
-ids of each piece are remembered, which is several times faster than tokenising every occurrence. A
-vocabulary for which a probe shows this to change the ids gets whole texts instead.
+Common tokenizers never let a token span the point before a single space, or either side of a single
+line feed. Texts are cut there, and the ids of each piece are remembered, which is several times faster
+than tokenising every occurrence. A vocabulary for which a probe shows this to change the ids gets whole
+texts instead.
 """
 
 from __future__ import annotations
@@ -28,12 +29,15 @@ _N_SLOTS = 1 << 22
 _MAX_REMEMBERED_IDS = 1 << 24
 
 _WORDS_PER_CALL = 256
-_SEPARATOR = " ~"
+_SEPARATOR = " ~\n"
 
 # The bytes with which the UTF-8 form of a white-space character can begin.
 _SPACE_LEAD_BYTES = (*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
-_PROBE = "One of the words  in a line,\n and it's 12.5 % of  the café's «Total» - 東京 is One too. "
+# SentencePiece writes a space like this, and reads it as one.
+_SPACE_MARK = "▁".encode()
+
+_PROBE = "One of the words  in a line,\n and it's 12.5 % of  the café's «Total» - 東京 is One too.\nOne more\n(end) "
 
 
 @dataclass(frozen=True)
@@ -71,9 +75,10 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, model: bytes) -> None:
         if vocabulary.path.endswith(".model"):
             pieces = SentencePieceProcessor(model_proto=model)
-            # SentencePiece puts a space before its input, so it gets each text without its first space.
-            self._prefix = b" "
-            self._tokenize = lambda text: pieces.encode(text[1:])
+            # SentencePiece puts a space before its input, which only a whole text should get.
+            self._prefix, n_leading = b" ", len(pieces.encode("\n"))
+            self._tokenize = lambda text: pieces.encode("\n" + text)[n_leading:]
+            whole = pieces.encode
             self.id_of = lambda token: None if pieces.is_unknown(found := pieces.piece_to_id(token)) else found
         else:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -83,14 +88,16 @@ class Encoder:
             tokenizer.encode_special_tokens = vocabulary.specials_as_text
             self._prefix = b""
             self._tokenize = lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            whole = self._tokenize
             self.id_of = tokenizer.token_to_id
 
         self._separator = self._tokenize(_SEPARATOR)
         self._forget_words()
-        probe = self._prefix + _PROBE.encode()
         self._goes_by_word = bool(self._separator) and (
-            self._encode_by_word([probe])[0].tolist() == self._tokenize(probe.decode())
+            self._encode_by_word([self._prefix + _PROBE.encode()])[0].tolist() == whole(_PROBE)
         )
+        if not self._goes_by_word:
+            self._prefix, self._tokenize = b"", whole
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts, none of them null, and their bounds. ``end_id`` is put after each text."""
@@ -123,13 +130,13 @@ class Encoder:
         return self._ids[ranges(words["start"], counts)], bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> np.ndarray:
-        # The first and last pieces of a text could run into a separator, so they go one by one.
-        is_inner = np.array([word[0] == " " != word[-1] for word in words])
-        order, n_outer = np.argsort(is_inner, kind="stable"), np.count_nonzero(~is_inner)
+        # Outer white space, but for one leading space, could run into a separator. Such words go one by one.
+        is_bare = np.array([word != " " and word.strip() == word.removeprefix(" ") for word in words])
+        order, n_spaced = np.argsort(is_bare, kind="stable"), np.count_nonzero(~is_bare)
         words = [words[place] for place in order.tolist()]
-        calls = pairwise([*range(n_outer, len(words), _WORDS_PER_CALL), len(words)])
+        calls = pairwise([*range(n_spaced, len(words), _WORDS_PER_CALL), len(words)])
         tokenized = [self._tokenize_together(words[first:last]) for first, last in calls]
-        ids, counts = map(np.concatenate, zip(self._tokenize_each(words[:n_outer]), *tokenized, strict=True))
+        ids, counts = map(np.concatenate, zip(self._tokenize_each(words[:n_spaced]), *tokenized, strict=True))
         bounds = self._n_ids + bounds_of(counts)
         if bounds[-1] > len(self._ids):
             self._ids = np.resize(self._ids, bounds[-1] * 5 // 4)
@@ -142,13 +149,13 @@ class Encoder:
         return entries
 
     def _tokenize_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """One call for many words, told apart by a separator unless one of them has its last token."""
+        """One call for many words, told apart by a separator unless one of them has its first token."""
         ids = np.array(self._tokenize(_SEPARATOR.join([*words, ""])), np.int32)
-        ends = np.flatnonzero(ids == self._separator[-1]) + 1
-        if len(ends) != len(words):
+        stops = np.flatnonzero(ids == self._separator[0])
+        if len(stops) != len(words):
             return self._tokenize_each(words)
-        width = np.full(len(ends), len(self._separator))
-        return np.delete(ids, ranges(ends - width, width)), np.diff(ends, prepend=0) - width
+        width = np.full(len(stops), len(self._separator))
+        return np.delete(ids, ranges(stops, width)), np.diff(stops + width, prepend=0) - width
 
     def _tokenize_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lists = [self._tokenize(text) for text in texts]
@@ -162,11 +169,14 @@ class Encoder:
 
 
 def _cuts(chars: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and every space that follows no space and precedes no white space."""
+    """The ends of the texts, the point before each single space, and both sides of each single line feed."""
     begins_space = np.zeros(256, bool)
     begins_space[list(_SPACE_LEAD_BYTES)] = True
-    spaces = np.flatnonzero(chars[1:-1] == 0x20) + 1
     is_cut = np.zeros(len(chars) + 1, bool)
     is_cut[text_bounds] = True
-    is_cut[spaces[(chars[spaces - 1] != 0x20) & ~begins_space[chars[spaces + 1]] & ~is_cut[spaces + 1]]] = True
+    before, here = chars[:-2], chars[1:-1]
+    spaces = np.flatnonzero((here == 0x20) & (before != 0x20) & (before != _SPACE_MARK[-1])) + 1
+    feeds = np.flatnonzero((here == 0x0A) & (before > 0x20) & (before < 0x7F)) + 1
+    spaces, feeds = (at[~(begins_space[chars[at + 1]] | is_cut[at + 1])] for at in (spaces, feeds))
+    is_cut[spaces] = is_cut[feeds] = is_cut[feeds + 1] = True
     return np.flatnonzero(is_cut)

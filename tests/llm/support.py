@@ -29,7 +29,7 @@ ODD_TEXTS = [
     "no break     spaces\u0085 here 　",
     "İstanbul ΟΔΟΣ Straße é ́ it's 'll 12 345",
     "😀 emoji 👩‍👩‍👧 and 東京都 and \x00 nul ﻿",
-    "tilde ~ alone ~~ and a~b ~",
+    "tilde ~ alone ~~ and a~b ▁ 1 ~",
     "spelt <|endoftext|> out <s> </s>",
 ]
 
