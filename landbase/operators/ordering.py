@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from landbase.functions.columns import Expression
-from landbase.operators.skew import hot_keys, lookup_join, rows_per_task
+from landbase.operators.skew import broadcast_if_small, hot_keys, lookup_join, rows_per_task
 from landbase.workspace import materialize
 
-# With MAX_HOT_KEYS, bounds the broadcast summaries: at most one per slice plus one per hot group.
+# Beyond this many tasks, slices grow instead.
 _MAX_SLICES = 50_000
 
 
@@ -35,15 +35,16 @@ class OrderedGroups:
         rows, limit = materialize(rows), rows_per_task(rows)
         tagged = rows.withColumn("_group", F.xxhash64(F.lit(0), *keys))
         hot = hot_keys(tagged, "_group", limit)
-        if not hot:
+        (n_hot_rows,) = hot.agg(F.sum("count")).first()
+        if not n_hot_rows:
             return cls(["_group", *keys], order, tagged, None)
 
-        is_hot = F.col("_group").isin(list(hot))
-        n_slices = min(sum(hot.values()) // limit + 1, _MAX_SLICES)
-        ranges = tagged.where(is_hot).repartitionByRange(n_slices, *keys, *order)
+        hot = broadcast_if_small(hot.select("_group"), 64)
+        ordinary, crowded = (lookup_join(tagged, hot, ["_group"], how) for how in ("anti", "semi"))
+        ranges = crowded.repartitionByRange(min(n_hot_rows // limit + 1, _MAX_SLICES), *keys, *order)
         # Range bounds differ from one evaluation to the next, so the slices are fixed on storage.
         sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-        return cls(["_group", *keys], order, tagged.where(~is_hot), sliced)
+        return cls(["_group", *keys], order, ordinary, sliced)
 
     def numbered(self, name: str) -> OrderedGroups:
         """Add each row's place in its group, from 1."""
@@ -99,5 +100,5 @@ class OrderedGroups:
     def _carry(self, summary: Column, from_earlier_slices: Column) -> DataFrame:
         slice_keys = [*self.keys, "_slice"]
         summaries = self.sliced.groupBy(*slice_keys).agg(summary.alias("_summary"))
-        carried = summaries.select(*slice_keys, from_earlier_slices.alias("_carried"))
-        return lookup_join(self.sliced, F.broadcast(carried), slice_keys)
+        carried = materialize(summaries.select(*slice_keys, from_earlier_slices.alias("_carried")))
+        return lookup_join(self.sliced, broadcast_if_small(carried, "64 + length(string(struct(*)))"), slice_keys)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from landbase.functions.columns import named, record
 from landbase.functions.faults import shape_faults
+from landbase.functions.numbers import count_sum, exact_sum
 from landbase.functions.projection import CoordinateSystem
 from landbase.functions.shapes import bounds, contains, reproject
 from landbase.functions.trapezoids import (
@@ -20,8 +21,9 @@ from landbase.functions.trapezoids import (
     trapezoids,
 )
 from landbase.operators.boxes import CELL_DEGREES, CELL_M, boxes_meet, meeting_across_groups, meeting_boxes
+from landbase.operators.ordering import OrderedGroups
 from landbase.operators.skew import hot_keys, lookup_join, rows_per_task
-from landbase.operators.surface import with_key
+from landbase.operators.surface import with_holding, with_key
 from landbase.workspace import materialize, materialize_all, run_together
 
 # Shapes that share no more than this are neighbours drawn a little carelessly.
@@ -118,6 +120,36 @@ def points_in_shapes(points: DataFrame, layer: DataFrame, crs: CoordinateSystem)
     return inside.select("left.lon", "left.lat", *(f"right.{name}" for name in attributes))
 
 
+def double_counted_land(plots: DataFrame, records: DataFrame, crs: CoordinateSystem) -> DataFrame:
+    """Per holding of the plots: how many stand on held parcels, and whose parcels hold most of them.
+
+    A plot counts once however many shapes contain it. Of registry holdings that tie, the smallest wins.
+    """
+    spots = materialize(
+        plots.groupBy("holding_id", "lon", "lat").agg(*named(n_plots="count(*)", uaa_ha=exact_sum("uaa_ha")))
+    )
+    held = with_holding(with_key(records)).select(F.col("holding_id").alias("host_id"), "geom")
+    hosts = materialize(points_in_shapes(spots.where("lon IS NOT NULL"), held, crs).distinct())
+    covered = hosts.select("lon", "lat", *named(is_covered="true")).distinct()
+    totals = lookup_join(spots, covered, ["lon", "lat"]).groupBy("holding_id").agg(
+        *named(
+            n_plots=count_sum("n_plots"),
+            n_located=count_sum("n_plots", where="lon IS NOT NULL"),
+            uaa_ha=exact_sum("uaa_ha"),
+            n_on_registry=count_sum("n_plots", where="is_covered"),
+            doubled_uaa_ha=exact_sum("uaa_ha", where="is_covered"),
+        )
+    )
+    main_hosts = (
+        lookup_join(spots, hosts, ["lon", "lat"], "inner")
+        .groupBy("holding_id", "host_id")
+        .agg(*named(n_shared="sum(n_plots)"))
+        .groupBy("holding_id")
+        .agg(*named(registry_holding_id="min_by(host_id, (-n_shared, host_id))", n_shared_plots="max(n_shared)"))
+    )
+    return totals.join(main_hosts, "holding_id", "left").fillna({"n_shared_plots": 0})
+
+
 def _shared_areas(met: DataFrame) -> DataFrame:
     """``shape_a``, ``shape_b`` and ``overlap_m2`` for the met footprints that really overlap."""
     box_a, box_b = trapezoid_bounds("a"), trapezoid_bounds("b")
@@ -143,14 +175,15 @@ def _overlapping_shapes(parcels: Footprints) -> DataFrame:
         return _shared_areas(meeting_boxes(shapes, shapes, CELL_M).where("left.shape_id < right.shape_id"))
 
     hot = hot_keys(parcels.members, "parcel_id", math.isqrt(rows_per_task(parcels.members)))
-    if not hot:
+    if not (n_hot := hot.count()):
         return among(parcels.shapes)
     # Each hot key's shapes form a group. Group 0 has the rest, and any shape that two keys share.
-    sole_key = F.expr("if(min(parcel_id) = max(parcel_id), min(parcel_id), NULL)")
-    group_no = F.zeroifnull(F.array_position(F.lit(list(hot)), sole_key))
-    groups = parcels.members.groupBy("shape_id").agg(*named(group_no=group_no))
+    numbered = OrderedGroups.of(hot.select("parcel_id"), [], ["parcel_id"]).numbered("group_no").rows()
+    sole_key = "if(min(parcel_id) = max(parcel_id), min(parcel_id), NULL)"
+    owners = parcels.members.groupBy("shape_id").agg(*named(parcel_id=sole_key))
+    groups = lookup_join(owners, numbered, ["parcel_id"]).select("shape_id", *named(group_no="nvl(group_no, 0)"))
     shapes = materialize(parcels.shapes.join(groups, "shape_id", "left"))
-    across = _shared_areas(meeting_across_groups(shapes, len(hot), CELL_M))
+    across = _shared_areas(meeting_across_groups(shapes, n_hot, CELL_M))
     return among(shapes.where("group_no = 0")).unionByName(across)
 
 

@@ -11,10 +11,9 @@ from landbase.functions.columns import computed, named
 from landbase.workspace import materialize
 
 ROWS_PER_TASK_SETTING = "spark.landbase.rowsPerTask"
+BROADCAST_BYTES_SETTING = "spark.landbase.broadcastBytes"
 
-# Bounds every list of hot keys. One that misses it has under 0.1% of the work, and takes the usual route.
-MAX_HOT_KEYS = 1_000
-
+_DEFAULT_BROADCAST_BYTES = 32 << 20
 _DEFAULT_ROWS_PER_TASK = 250_000
 _MAX_TASKS_PER_KEY = 10_000
 
@@ -24,10 +23,19 @@ def rows_per_task(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
 
 
-def hot_keys(rows: DataFrame, key: str, limit: int) -> dict:
-    """The row count of each key value that has more than ``limit``; at most ``MAX_HOT_KEYS`` of them."""
-    sizes = rows.groupBy(key).count().where(f"count > {limit}")
-    return dict(sizes.orderBy(F.desc("count"), key).take(MAX_HOT_KEYS))
+def hot_keys(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """A stored table of every key value that has more than ``limit`` rows, with their ``count``."""
+    return materialize(rows.groupBy(key).count().where(f"count > {limit}"))
+
+
+def broadcast_if_small(stored: DataFrame, bytes_per_row: str | int) -> DataFrame:
+    """Measure a stored table, and mark it for broadcast if it is small and for a shuffle otherwise.
+
+    Spark's own estimate is the size of compressed files, or that of the plan behind a checkpoint.
+    """
+    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    n_bytes = stored.selectExpr(f"coalesce(sum({bytes_per_row}), 0)").first()[0]
+    return stored.hint("broadcast" if n_bytes <= limit else "merge")
 
 
 def spread_out(rows: DataFrame) -> DataFrame:
@@ -63,11 +71,12 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
     # Neither side is ever broadcast: Spark's estimate of their size ignores that they were exploded.
     if tiling.isEmpty():
         return left.join(right.hint("merge"), key, how)
+    tiling = broadcast_if_small(tiling, f"64 + octet_length(string({key}))")
 
     def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
         n_own, n_other = (F.coalesce(f"_n_{side}", F.lit(1)) for side in (own, other))
         return (
-            rows.join(F.broadcast(tiling), key, "left")
+            lookup_join(rows, tiling, [key])
             .withColumn(f"_{own}", F.pmod(F.xxhash64(*rows.columns), n_own))
             .withColumn(f"_{other}", F.explode(F.sequence(F.lit(0), n_other - 1)))
         )
@@ -92,8 +101,6 @@ def _tile_hot_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         .agg(*named(on_left="greatest(count_if(is_left), 1)", on_right="greatest(count_if(NOT is_left), 1)"))
         .withColumns(computed(n_pairs="double(on_left) * on_right"))
         .where(f"n_pairs > {limit}")
-        .orderBy(F.desc("n_pairs"), key)
-        .limit(MAX_HOT_KEYS)
     )
     n_tiles = f"least(ceil(n_pairs / {limit}), {_MAX_TASKS_PER_KEY})"
     n_left = f"least(ceil(sqrt({n_tiles} * on_left / on_right)), {n_tiles})"

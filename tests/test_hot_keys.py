@@ -6,16 +6,24 @@ import random
 from collections import defaultdict
 from functools import partial
 from itertools import product
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from landbase.operators import ordering
 from landbase.operators.components import connected_components
 from landbase.operators.lineage import parcel_lineage
 from landbase.operators.ordering import OrderedGroups
 from landbase.operators.similar_text import texts_within_two_edits
-from landbase.operators.skew import lookup_join, spread_join
+from landbase.operators.skew import (
+    BROADCAST_BYTES_SETTING,
+    ROWS_PER_TASK_SETTING,
+    _tile_hot_keys,
+    lookup_join,
+    spread_join,
+)
 from landbase.plans.catalog import JOBS
 from landbase.workspace import run_together
 from tests.support.compare import assert_same_rows, query, rows, stated
@@ -80,6 +88,18 @@ def test_ordered_groups_equal_plain_windows(spark):
     assert_same_rows(found.rows(), expected)
 
 
+def test_any_number_of_hot_keys_is_split_even_if_their_list_is_too_large_to_broadcast(spark):
+    table = spark.range(1_200 * 201).selectExpr("id % 1200 AS key", "id")
+    pairs = table.where("id < 1200 * 15")
+    with spark_settings(spark, {ROWS_PER_TASK_SETTING: "200", BROADCAST_BYTES_SETTING: "0"}):
+        with mock.patch.object(ordering, "_MAX_SLICES", 7):
+            groups = OrderedGroups.of(table, ["key"], ["id"]).numbered("n")
+        assert groups.ordinary.isEmpty()
+        assert groups.rows().where("n = id div 1200 + 1").count() == 1_200 * 201
+        assert _tile_hot_keys(pairs, pairs, "key").where("_n_left * _n_right > 1").count() == 1_200
+        assert spread_join(pairs, pairs.toDF("key", "other"), "key").count() == 1_200 * 15 * 15
+
+
 def test_components_of_a_long_chain_a_star_and_loose_links(spark):
     chain = random.Random(1).sample(range(60), 60)
     links = [*zip(chain, chain[1:], strict=False), *((100, n) for n in range(101, 140)), (200, 200), (7, 7)]
