@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,24 +16,28 @@ from landbase.operators.tiling import split_into_tiles
 from landbase.workspace import materialize
 
 _AXES = ("x", "y", "z")
-_MIN_STOPS_PER_TASK = 64
-# Untangling takes many quadratic sweeps, so it is kept for paths of at most this length.
-_STOPS_PER_TILE = 2_000
+_STOPS_PER_TILE = 512
 _TIE_M = 1e-6
 
 
-def visiting_routes(holdings: DataFrame, team: str, stops_per_task: int = 25_000) -> DataFrame:
+def visiting_routes(holdings: DataFrame, team: str) -> DataFrame:
     """One open route per value of ``team`` through its located holdings, from the smallest id.
 
-    Adds ``stop_no`` and ``leg_m``. A route of up to ``stops_per_task`` distinct places is never
-    longer than always going to the nearest unvisited one. A longer route is cut into tiles, which
-    are put in order and then walked in parallel; as a rule it is shorter too, but not provably so.
+    Adds ``stop_no`` and ``leg_m``. A route of any length always goes on to the nearest unvisited seat,
+    and to the smallest id on a tie. Spark reduces the seats to distinct places and indexes those in
+    compact tiles. Each step depends on the last, so one task walks a team's tiles, at 32 bytes a place.
     """
-    if stops_per_task < _MIN_STOPS_PER_TASK:
-        raise ValueError(f"stops_per_task must be at least {_MIN_STOPS_PER_TASK}")
     holdings = materialize(holdings.select("holding_id", F.col(team).alias("team"), "lon", "lat"))
     places = holdings.groupBy("team", "lon", "lat").agg(F.min("holding_id").alias("stop"))
-    turns = _order_stops(places.select("team", "stop", *named(**GEOCENTRIC)), stops_per_task)
+    tiled = split_into_tiles(places.select("team", "stop", *named(**GEOCENTRIC)), ["team"], _AXES, _STOPS_PER_TILE)
+    index = tiled.groupBy("team", "tile").agg(
+        *named(
+            low=F.array(*map(F.min, _AXES)),
+            high=F.array(*map(F.max, _AXES)),
+            stops=F.collect_list(F.struct("stop", *_AXES)),
+        )
+    )
+    turns = index.groupBy("team").applyInArrow(_walk, "stop long, turn long")
     visits = lookup_join(holdings, places.join(turns, "stop"), ["team", "lon", "lat"])
     in_order = OrderedGroups.of(visits, ["team"], ["turn", "holding_id"]).numbered("stop_no")
     return in_order.previous("last", F.struct("lon", "lat")).rows().select(
@@ -45,72 +50,32 @@ def visiting_routes(holdings: DataFrame, team: str, stops_per_task: int = 25_000
     )
 
 
-def _order_stops(stops: DataFrame, limit: int) -> DataFrame:
-    """Each ``stop`` with a ``turn`` that sorts its team's stops into a route."""
-    stops = materialize(stops)
-    long_routes = materialize(stops.groupBy("team").count().where(F.col("count") > limit))
-    free = F.lit(None).cast("array<double>")
-    whole = {"tile_no": F.lit(1).cast("long"), "came_from": free, "goes_to": free}
-    if long_routes.isEmpty():
-        tiles = stops.withColumns(whole)
-    else:
-        short, long = (lookup_join(stops, long_routes, ["team"], how) for how in ("anti", "semi"))
-        tiles = short.withColumns(whole).unionByName(_tiles_in_order(long, limit))
-    walks = tiles.groupBy("team", "tile_no").applyInArrow(_walk, "stop long, tile_no long, step long")
-    return walks.select("stop", F.struct("tile_no", "step").alias("turn"))
-
-
-def _tiles_in_order(stops: DataFrame, limit: int) -> DataFrame:
-    """Add each stop's ``tile_no`` and the centres of the tiles before and after its own."""
-    tiled = split_into_tiles(stops, ["team"], _AXES, min(limit, _STOPS_PER_TILE))
-    centre = {axis: F.rint(F.avg(axis)) for axis in _AXES}
-    tiles = materialize(tiled.groupBy("team", "tile").agg(*named(stop="min(stop)", **centre)))
-    routed = tiles.join(_order_stops(tiles.drop("tile"), limit), "stop")
-    in_order = OrderedGroups.of(routed, ["team"], ["turn"]).numbered("tile_no")
-    numbered = materialize(in_order.previous("came_from", F.array(*_AXES)).rows())
-    following = numbered.select("team", *named(tile_no=F.col("tile_no") - 1, goes_to=F.array(*_AXES)))
-    linked = lookup_join(numbered, following, ["team", "tile_no"]).drop("stop", "turn", *_AXES)
-    return lookup_join(tiled, linked, ["team", "tile"]).drop("tile")
-
-
-def _walk(tile: pa.Table) -> pa.Table:
-    """Order one tile's stops, entering from the tile before and leaving towards the one after."""
-    tile = tile.sort_by("stop")
-    before, after = (np.reshape(tile[end][0].as_py() or [], (-1, 3)) for end in ("came_from", "goes_to"))
-    points = np.vstack([before, np.column_stack([tile[axis] for axis in _AXES]), after])
-    path = np.arange(len(points))
-    path[: len(points) - len(after)] = _nearest_first(points[: len(points) - len(after)])
-    if len(tile) <= _STOPS_PER_TILE:
-        _untangle(points, path, keep_last=len(after) > 0)
-    step = np.argsort(path)[len(before) : len(before) + len(tile)]
-    return tile.select(["stop", "tile_no"]).append_column("step", pa.array(step))
-
-
-def _nearest_first(points: np.ndarray) -> list[int]:
-    """From the first point, always go to the nearest unvisited one, the earliest on a tie."""
-    unvisited, path = points.T.copy(), [0]
-    for _ in range(len(points) - 1):
-        unvisited[0, path[-1]] = np.inf
-        gaps = np.sqrt(np.square(unvisited - points[path[-1], :, None]).sum(axis=0))
-        path.append(np.argmax(gaps <= gaps.min() + _TIE_M))
-    return path
-
-
-def _untangle(points: np.ndarray, path: np.ndarray, keep_last: bool) -> None:
-    """Reverse stretches of the path for as long as that shortens it (2-opt)."""
-
-    def gaps(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.square(a - b).sum(axis=0))
-
-    line, improved = points[path].T.copy(), True
-    while improved:
-        improved = False
-        for i in range(1, len(path) - 1):
-            here, rest = line[:, i - 1 : i], line[:, i:]
-            from_here = gaps(here, rest)
-            far_end = gaps(rest[:, :-1], rest[:, 1:]) - gaps(rest[:, :1], rest[:, 1:])
-            saving = from_here[0] - from_here + np.append(far_end, -np.inf if keep_last else 0)
-            if saving.max() > _TIE_M:
-                stretch = slice(i, i + saving.argmax() + 1)
-                path[stretch], line[:, stretch] = path[stretch][::-1], line[:, stretch][:, ::-1]
-                improved = True
+def _walk(tiles: pa.Table) -> pa.Table:
+    """Each step opens tiles by the distance of their boxes, until none can hold a nearer stop."""
+    stops = pc.list_flatten(tiles["stops"]).combine_chunks()
+    ids, points = stops.field("stop").to_numpy(), np.column_stack([stops.field(axis) for axis in _AXES])
+    low, high = (pc.list_flatten(tiles[corner]).to_numpy().reshape(-1, 3).copy() for corner in ("low", "high"))
+    sizes = pc.list_value_length(tiles["stops"]).to_numpy()
+    tile_of = np.repeat(np.arange(len(tiles)), sizes)
+    unvisited = np.split(np.arange(len(ids)), np.cumsum(sizes)[:-1])
+
+    path = [ids.argmin()]
+    while len(path) < len(ids):
+        here, own = points[path[-1]], tile_of[path[-1]]
+        unvisited[own] = unvisited[own][unvisited[own] != path[-1]]
+        if not len(unvisited[own]):
+            low[own] = np.inf
+        to_tiles = _lengths(np.maximum(np.maximum(low - here, here - high), 0))
+        seen, gaps, reach = [], [], np.finfo(float).max
+        while to_tiles[tile := to_tiles.argmin()] <= reach:
+            to_tiles[tile] = np.inf
+            seen.append(unvisited[tile])
+            gaps.append(_lengths(points[seen[-1]] - here))
+            reach = min(reach, gaps[-1].min() + _TIE_M)
+        nearest = np.concatenate(seen)[np.concatenate(gaps) <= reach]
+        path.append(nearest[ids[nearest].argmin()])
+    return pa.table({"stop": ids[path], "turn": np.arange(len(path))})
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))

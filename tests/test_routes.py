@@ -40,9 +40,20 @@ def test_each_municipality_has_one_short_route_through_its_sample(request, spark
     check_routes(fieldwork.survey_routes(spark, data_dir).toPandas(), seats)
 
 
-def test_a_route_too_long_for_one_task_is_still_whole_and_short(spark):
+def test_a_route_over_several_tiles_is_whole_and_short(spark):
     places = np.random.default_rng(3).uniform([-8.7, 41.3], [-8.6, 41.4], (900, 2)).round(6)
     seats = pd.DataFrame([*places, *places[:1].repeat(100, axis=0), *places[:3]], columns=["lon", "lat"])
     seats = seats.assign(holding_id=seats.index[::-1], seat_municipality=[None] * 1000 + ["Small"] * 3)
-    routes = visiting_routes(spark.createDataFrame(seats), "seat_municipality", stops_per_task=200)
+    routes = visiting_routes(spark.createDataFrame(seats), "seat_municipality")
     check_routes(routes.toPandas(), seats)
+
+
+def test_a_very_long_route_follows_its_roads(spark):
+    road, along = np.divmod(np.arange(25_001), 1_000)
+    eastward = np.where(road % 2, 999 - along, along)
+    seats = pd.DataFrame({"lon": -8.7 + 0.0002 * eastward, "lat": 41.3 + 0.005 * road})
+    seats = seats.assign(holding_id=seats.index, seat_municipality="Long")
+    route = visiting_routes(spark.createDataFrame(seats), "seat_municipality").toPandas().sort_values("stop_no")
+    points = seats[["lon", "lat"]].to_numpy()
+    assert list(route.holding_id) == list(seats.holding_id)
+    assert route.leg_m.sum() == pytest.approx(metres(points[:-1], points[1:]).sum())
