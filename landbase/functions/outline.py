@@ -1,11 +1,10 @@
-"""Joining loose border segments end to end into a shape."""
+"""Putting loose border segments end to end."""
 
 from __future__ import annotations
 
 import cmath
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,31 +14,26 @@ from pyspark.sql import functions as F
 
 from landbase.functions.columns import Expression
 from landbase.functions.rings import nest
-from landbase.functions.shapes import SHAPE_TYPE
 
-Ring = list[complex]
 
+def rings_from_segments(segments: Expression) -> Column:
+    """The closed rings of [x, y] that [x0, y0, x1, y1] segments make, in the segments' direction."""
+    return F.arrow_udf(_listed_rings, "array<array<array<double>>>")(segments)
 
-def shape_from_segments(segments: Expression) -> Column:
-    """The shape bounded by [x0, y0, x1, y1] segments that have its inside on their left."""
-    return F.arrow_udf(_shapes, SHAPE_TYPE)(segments)
 
-
-def _shapes(borders: pa.Array) -> pa.Array:
+def _listed_rings(borders: pa.Array) -> pa.Array:
     ends = pc.list_flatten(borders, recursive=True).to_numpy().view(complex).reshape(-1, 2)
-    per_shape = np.split(ends, np.cumsum(pc.list_value_length(borders).fill_null(0)))[:-1]
-    level = [_polygons(list(_rings(segments.tolist()))) for segments in per_shape]
-    lengths = []
-    for _ in range(3):
-        lengths.append(np.array([len(part) for part in level], int))
-        level = [inner for part in level for inner in part]
-    nested = nest(pa.array(np.array(level, complex).view(float)), np.full(len(level), 2))
-    for sizes in reversed(lengths):
-        nested = nest(nested, sizes)
+    per_border = np.split(ends, np.cumsum(pc.list_value_length(borders).fill_null(0)))[:-1]
+    found = [list(_rings(segments.tolist())) for segments in per_border]
+    rings = [ring for own in found for ring in own]
+    points = np.array([point for ring in rings for point in ring], complex)
+    nested = nest(pa.array(points.view(float)), np.full(len(points), 2))
+    for level in (rings, found):
+        nested = nest(nested, np.array([len(part) for part in level], int))
     return nested
 
 
-def _rings(segments: list[list[complex]]) -> Iterator[Ring]:
+def _rings(segments: list[list[complex]]) -> Iterator[list[complex]]:
     """Follow the segments, keeping left at a fork, and cut off a ring at each return to a point."""
     onward = defaultdict(list)
     for start, end in (*segments, *_bridges(segments)):
@@ -66,22 +60,3 @@ def _bridges(segments: list[list[complex]]) -> Iterator[list[complex]]:
     loose = list((starts - ends).elements())
     for end in (ends - starts).elements() if loose else ():
         yield [end, loose.pop(np.abs(np.array(loose) - end).argmin())]
-
-
-def _polygons(rings: list[Ring]) -> list[list[Ring]]:
-    """Anticlockwise rings are shells, and each clockwise one is a hole of the smallest around it."""
-    measured = sorted(((_signed_area(ring), ring) for ring in rings), key=lambda pair: pair[0])
-    polygons = [[ring] for area, ring in measured if area > 0]
-    for hole in (ring for area, ring in measured if area < 0):
-        on_hole = (hole[0] + hole[1]) / 2
-        next((rings for rings in polygons if _surrounds(rings[0], on_hole)), []).append(hole)
-    return polygons[::-1]
-
-
-def _signed_area(ring: Ring) -> float:
-    return sum(((a - ring[0]).conjugate() * (b - ring[0])).imag for a, b in pairwise(ring)) / 2
-
-
-def _surrounds(ring: Ring, point: complex) -> bool:
-    turned = sum(cmath.phase((b - point) * (a - point).conjugate()) for a, b in pairwise(ring))
-    return turned > cmath.pi

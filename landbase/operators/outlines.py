@@ -5,6 +5,9 @@ edge that have no other land of the holding just to their right. Going along an
 where a neighbour's border crosses it is a step into or out of that neighbour, so a running sum of
 the steps tells which stretches are covered. Shared borders, partly shared ones, overlaps and
 enclosed parcels are all this one case.
+
+That work is spread by grid cell and by edge, whatever the size of a holding. Only the finished border
+of one patch of touching land is ever gathered into a row, as its result has to be.
 """
 
 from __future__ import annotations
@@ -14,46 +17,50 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import named
+from landbase.functions.columns import computed, named, record
 from landbase.functions.faults import shape_faults
 from landbase.functions.numbers import SQUARE_METRES_PER_HECTARE
-from landbase.functions.outline import shape_from_segments
-from landbase.functions.shapes import bounds, oriented_edges, planar_area
+from landbase.functions.outline import rings_from_segments
+from landbase.functions.shapes import bounds, contains, oriented_edges
 from landbase.operators.boxes import CELL_M, meeting_boxes
+from landbase.operators.components import connected_components
+from landbase.operators.ordering import OrderedGroups
 from landbase.operators.skew import lookup_join
 from landbase.operators.surface import with_holding
-from landbase.operators.tiling import split_into_tiles
 from landbase.workspace import materialize
 
-_SHEET = ("holding_id", "tile")
+# Shapes are dissolved together if they agree on these. The lot is 0, except while a pile is merged.
+_TOGETHER = ("holding_id", "lot")
 _EDGE = ("polygon", "x0", "y0", "x1", "y1")
-_CORNER = ("box.xmin", "box.ymin")
 _MERGED_AT_ONCE = 16
 
 # Points this close are one point. Crossings are rounded to a tenth of it, so both edges find the same.
 _HAIR_M = 1e-5
 
 
-def holding_outlines(records: DataFrame, shapes_per_sheet: int = 5_000) -> DataFrame:
-    """Each holding's dissolved ``geom``, with its records, parts, holes, area and perimeter.
+def holding_outlines(records: DataFrame) -> DataFrame:
+    """One row per connected part of each holding's dissolved land, largest first, with its ``geom``.
 
-    Shapes are in metres. Open rings are closed, and shapes with any other fault are left out. A
-    holding with more than ``shapes_per_sheet`` different shapes would not fit one row or one page:
-    it is drawn on several numbered sheets, each dissolved by itself.
+    Shapes are in metres. Parts that only meet at a point stay apart. Open rings are closed; a record
+    whose shape has any other fault cannot be drawn, and counts in ``n_skipped``. A holding with nothing
+    to draw has one row, without ``part_no`` or shape.
     """
-    drawable = with_holding(records).where(F.size(F.array_remove(shape_faults("geom"), "open_ring")) == 0)
-    shapes = _merge_piles(drawable.groupBy("holding_id", "geom").agg(*named(n_records="count(*)")))
-    return _dissolve(split_into_tiles(shapes, ["holding_id"], _CORNER, shapes_per_sheet)).select(
+    is_drawable = F.size(F.array_remove(shape_faults("geom"), "open_ring")) == 0
+    held = materialize(with_holding(records).select("holding_id", F.when(is_drawable, F.col("geom")).alias("geom")))
+    parts = _dissolve(_merge_piles(held.where("geom IS NOT NULL").distinct()).withColumn("lot", F.lit(0)))
+    numbered = OrderedGroups.of(parts, ["holding_id"], [-F.col("area"), "corner"]).numbered("part_no").sized("n_parts")
+    holdings = held.groupBy("holding_id").agg(*named(n_records="count(*)", n_skipped="count_if(geom IS NULL)"))
+    return lookup_join(holdings, numbered.rows(), ["holding_id"]).select(
         "holding_id",
-        "sheet_no",
+        *named(part_no="int(part_no)", n_parts="int(coalesce(n_parts, 0))"),
         "n_records",
+        "n_skipped",
         *named(
-            n_parts="size(geom)",
-            n_holes="size(flatten(geom)) - size(geom)",
-            outline_ha=planar_area("geom") / SQUARE_METRES_PER_HECTARE,
+            n_holes="coalesce(array_size(rings) - 1, 0)",
+            outline_ha=f"coalesce(area, 0) / {SQUARE_METRES_PER_HECTARE}",
+            perimeter_m="coalesce(perimeter_m, 0)",
+            geom="if(rings IS NULL, NULL, array(rings))",
         ),
-        "perimeter_m",
-        "geom",
     )
 
 
@@ -67,40 +74,86 @@ def _merge_piles(shapes: DataFrame) -> DataFrame:
         if piles.isEmpty():
             return reduce(DataFrame.unionByName, kept, placed).drop("spot")
         kept.append(lookup_join(placed, piles, ["spot"], "left_anti"))
-        handful = f"xxhash64(spot, pmod(xxhash64(geom), ceil(count / {_MERGED_AT_ONCE}))) AS tile"
+        handful = f"xxhash64(spot, pmod(xxhash64(geom), ceil(count / {_MERGED_AT_ONCE}))) AS lot"
         piled = materialize(lookup_join(placed, piles, ["spot"], "inner").selectExpr("*", handful))
-        shapes = _dissolve(piled).groupBy("holding_id", "geom").agg(*named(n_records="sum(n_records)"))
+        merged = _dissolve(piled).groupBy(*_TOGETHER).agg(*named(geom="sort_array(collect_list(rings))"))
+        shapes = merged.select("holding_id", "geom").distinct()
 
 
 def _dissolve(shapes: DataFrame) -> DataFrame:
-    """One stored row per holding and ``tile``: ``geom``, ``perimeter_m``, ``n_records`` and ``sheet_no``."""
-    borders = _uncovered_stretches(_polygons(shapes)).groupBy(*_SHEET).agg(
+    """A row per connected part: its ``rings``, shell first, with ``area``, ``perimeter_m`` and a ``corner``."""
+    rings = _border_rings(_polygons(shapes))
+    placed = rings.join(_hosts(rings), "ring_id", "left").withColumns(
+        # Rounding may leave a sliver of a hole outside every shell. It stays with its patch's largest.
+        computed(part="if(area > 0, ring_id, coalesce(host, largest))")
+    )
+    ordered = "sort_array(collect_list(struct(area, length, corner, ring)), false)"
+    return placed.groupBy(*_TOGETHER, "part").agg(*named(rings=ordered)).select(
+        *_TOGETHER,
         *named(
-            geom=shape_from_segments(F.sort_array(F.collect_list(F.array("x", "y", "to_x", "to_y")))),
-            perimeter_m="sum(rint(hypot(to_x - x, to_y - y) * 1e6)) / 1e6",
-        )
+            rings="rings.ring",
+            area=_total("rings.area"),
+            perimeter_m=_total("rings.length"),
+            corner="rings[0].corner",
+        ),
+    )
+
+
+def _border_rings(polygons: DataFrame) -> DataFrame:
+    """Each ``ring`` of each patch, stored. Its ``area`` is above 0 for a shell and below for a hole."""
+    touching = meeting_boxes(*[polygons.drop("edges")] * 2, CELL_M, _TOGETHER).where("left.polygon < right.polygon")
+    links = touching.select("left.holding_id", *named(a="left.polygon", b="right.polygon"))
+    patches = connected_components(links, near="holding_id").withColumnRenamed("node", "polygon")
+    borders = (
+        lookup_join(_uncovered_stretches(polygons), patches, ["polygon"])
+        .groupBy(*_TOGETHER, *named(patch="coalesce(component, polygon)"))
+        .agg(*named(rings=rings_from_segments(F.sort_array(F.collect_list(F.array("x", "y", "to_x", "to_y"))))))
+    )
+
+    def over_edges(term: str) -> str:
+        return _total(f"zip_with(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring)), (p, q) -> {term})")
+
+    area = over_edges("(p[0] + q[0] - 2 * ring[0][0]) * (q[1] - p[1]) / 2")
+    length = over_edges("hypot(q[0] - p[0], q[1] - p[1])")
+    measured = f"sort_array(transform(rings, ring -> struct({area} AS area, {length} AS length, ring AS ring)), false)"
+    sides = {f"{axis}{end}": f"array_{end}(transform(ring, p -> p[{i}]))" for end in ("min", "max") for i, axis in enumerate("xy")}
+    rings = materialize(borders).select(*_TOGETHER, "patch", F.posexplode(F.expr(measured))).select(
+        *_TOGETHER, "patch", "col.*", *named(ring_id="struct(patch, pos)", largest="struct(patch, 0 AS pos)")
     )
-    sheets = shapes.groupBy(*_SHEET).agg(*named(n_records="sum(n_records)", corner="min(box)"))
-    sheet_no = F.row_number().over(Window.partitionBy("holding_id").orderBy("corner", "tile"))
-    return materialize(borders.join(sheets.withColumn("sheet_no", sheet_no), list(_SHEET), "left"))
+    return materialize(rings.where("area != 0").withColumns(computed(box=record(**sides), corner="slice(ring, 1, 2)")))
+
+
+def _hosts(rings: DataFrame) -> DataFrame:
+    """For each hole's ``ring_id``, the smallest shell of its patch that lies around it."""
+    x, y = (f"(ring[0][{axis}] + ring[1][{axis}]) / 2" for axis in (0, 1))
+    holes = rings.where("area < 0").select("ring_id", "patch", *named(box=record(xmin=x, ymin=y, xmax=x, ymax=y)))
+    # The largest shell is the default, so the long border of a patch is not walked for each of its holes.
+    shells = rings.where("area > 0 AND ring_id != largest")
+    inside = meeting_boxes(holes, shells, CELL_M, ["patch"]).where(
+        contains("array(array(right.ring))", "left.box.xmin", "left.box.ymin")
+    )
+    return inside.groupBy("left.ring_id").agg(*named(host="max(right.ring_id)"))
+
+
+def _total(numbers: str) -> str:
+    return f"aggregate({numbers}, 0D, (total, number) -> total + number)"
 
 
 def _polygons(shapes: DataFrame) -> DataFrame:
     """A row per ``polygon``, named by its hash, with its ``box`` and directed ``edges``."""
     alone = F.array("rings")
     polygons = shapes.withColumn("rings", F.explode("geom")).select(
-        *_SHEET, *named(polygon="xxhash64(rings)", box=bounds(alone), edges=oriented_edges(alone))
+        *_TOGETHER, *named(polygon=F.xxhash64(*_TOGETHER, "rings"), box=bounds(alone), edges=oriented_edges(alone))
     )
     return materialize(polygons).where("box IS NOT NULL")
 
 
 def _uncovered_stretches(polygons: DataFrame) -> DataFrame:
     """The stretches of edge, from ``x``, ``y`` to ``to_x``, ``to_y``, that face no other land."""
-    edges = polygons.select(*_SHEET, "polygon", F.inline("edges"))
+    edges = polygons.select(*_TOGETHER, "polygon", F.inline("edges"))
     starts = edges.select("*", *named(along="0D", x="x0", y="y0", step="0D"))
-    # Sheets are bounded, so one shuffle by sheet can serve this window and the gathering after it.
-    marks = starts.unionByName(_steps_into_neighbours(polygons)).repartition(*_SHEET)
-    along_edge = Window.partitionBy(*_EDGE, *_SHEET).orderBy("along", "x", "y")
+    marks = starts.unionByName(_steps_into_neighbours(polygons))
+    along_edge = Window.partitionBy(*_EDGE, *_TOGETHER).orderBy("along", "x", "y")
     stretches = marks.withColumns(
         {
             "cover": F.sum("step").over(along_edge),
@@ -129,7 +182,7 @@ def _steps_into_neighbours(polygons: DataFrame) -> DataFrame:
     # Two polygons may run the same way along one border. The one that gives way there also counts
     # land on its left as cover, so that the border is drawn once.
     step = "if(gives_way, side0 - side1, least(side0, 0) - least(side1, 0))"
-    places = crossings.groupBy(*_SHEET, *_EDGE, "length", *named(x=crossing("x"), y=crossing("y")))
+    places = crossings.groupBy(*_TOGETHER, *_EDGE, "length", *named(x=crossing("x"), y=crossing("y")))
     along = "((x - x0) * (x1 - x0) + (y - y0) * (y1 - y0)) / length"
     steps = places.agg(*named(step=f"sum({step})")).withColumn("along", F.expr(along))
     at_start = {"along": "0", "x": "x0", "y": "y0"}
@@ -139,13 +192,13 @@ def _steps_into_neighbours(polygons: DataFrame) -> DataFrame:
 
 
 def _edge_pairs(polygons: DataFrame) -> DataFrame:
-    """Each edge beside every ``other`` edge of the sheet's polygons whose box it reaches.
+    """Each edge beside every ``other`` edge of the polygons whose box it reaches.
 
     ``aside0`` and ``aside1`` tell how far the other's ends lie to the left of the edge's line.
     """
-    neighbours = meeting_boxes(polygons, polygons, CELL_M, _SHEET).where("left.polygon != right.polygon")
+    neighbours = meeting_boxes(polygons, polygons, CELL_M, _TOGETHER).where("left.polygon != right.polygon")
     edges = neighbours.select(
-        *(f"left.{name}" for name in (*_SHEET, "polygon")),
+        *(f"left.{name}" for name in (*_TOGETHER, "polygon")),
         *named(gives_way="left.polygon > right.polygon", box="right.box", others="right.edges"),
         F.inline("left.edges"),
     )

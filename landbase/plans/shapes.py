@@ -61,7 +61,10 @@ def contiguous_land_blocks(
 def holding_outlines(
     spark: SparkSession, data_dir: str, registry: RegistrySource = REGISTRY
 ) -> DataFrame:
-    """Each holding's parcels dissolved into one WGS84 GeoJSON outline, for maps and inspections."""
+    """Each holding's parcels dissolved into a WGS84 GeoJSON outline, a row per connected part.
+
+    Every holding has a row, with the number of its records whose shape could not be drawn.
+    """
     dissolved = outlines.holding_outlines(Registry(spark, data_dir, registry).metric_records())
     in_degrees = geometry.reproject_parcels(dissolved, registry.epsg)
     return in_degrees.withColumn("outline", _as_geojson()).drop("geom")

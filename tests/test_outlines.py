@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landbase.functions.shapes import SHAPE_TYPE
@@ -20,10 +21,18 @@ from tests.support.tables import rectangle, ring
 SQUARE = rectangle(0, 0, 100, 100)
 
 
-def dissolved(spark, holdings: dict[int, list], **options) -> list[dict]:
+def per_holding(parts: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in ("n_holes", "outline_ha", "perimeter_m")]
+    return parts.groupBy("holding_id", "n_parts", "n_records", "n_skipped").agg(*totals)
+
+
+def parts_of(spark, holdings: dict[int, list]) -> DataFrame:
     records = [(holding, shape) for holding, own in holdings.items() for shape in own]
-    layer = spark.createDataFrame(records, f"holding_id long, geom {SHAPE_TYPE}")
-    return holding_outlines(layer, **options).orderBy("holding_id", "sheet_no").toArrow().to_pylist()
+    return holding_outlines(spark.createDataFrame(records, f"holding_id long, geom {SHAPE_TYPE}"))
+
+
+def dissolved(spark, holdings: dict[int, list]) -> list[dict]:
+    return per_holding(parts_of(spark, holdings)).orderBy("holding_id").toArrow().to_pylist()
 
 
 def test_parts_holes_area_and_perimeter_of_known_unions(spark):
@@ -68,16 +77,22 @@ def test_a_pile_of_redrawings_becomes_one_outline_with_the_area_of_their_union(s
     assert outline["outline_ha"] * 10_000 == pytest.approx(union.areas().first().area)
 
 
-def test_a_very_large_holding_is_drawn_whole_on_several_sheets(spark):
-    land = [[[rectangle(100 * x, 100 * y, 100, 100)]] for x in range(8) for y in range(8)]
-    sheets = dissolved(spark, {1: land}, shapes_per_sheet=20)
-    assert [sheet["sheet_no"] for sheet in sheets] == list(range(1, len(sheets) + 1))
-    assert max(sheet["n_records"] for sheet in sheets) <= 20
-    assert sum(sheet["outline_ha"] for sheet in sheets) == pytest.approx(64)
+def test_a_very_large_block_is_one_part_and_every_holding_has_a_row(spark):
+    block = [[[rectangle(50 * x, 50 * y, 50, 50)]] for x in range(100) for y in range(51)]
+    # An island with a pond of its own, in a lake.
+    nested = [[[SQUARE, rectangle(10, 10, 80, 80)]], [[rectangle(20, 20, 50, 50), rectangle(30, 30, 10, 10)]]]
+    parts = parts_of(spark, {1: block, 2: [None, [[ring((0, 0), (5, 5))]]], 3: [*nested, None]})
+    assert rows(parts.drop("geom")) == [
+        (1, 1, 1, 5_100, 0, 0, 1_275.0, 15_100.0),
+        (2, None, 0, 2, 2, 0, 0.0, 0.0),
+        (3, 1, 2, 3, 1, 1, 0.36, 720.0),
+        (3, 2, 2, 3, 1, 1, 0.24, 240.0),
+    ]
 
 
 def test_registry_outlines_have_the_area_that_the_overlay_gives_their_union(spark, sample_zone):
-    outlines = by_key(shapes.holding_outlines(spark, sample_zone), "holding_id")
+    parts = shapes.holding_outlines(spark, sample_zone)
+    outlines = by_key(per_holding(parts), "holding_id")
     faults = shapes.geometry_faults(spark, sample_zone).where("layer = 'parcels' AND fault != 'open_ring'")
     records = Registry(spark, sample_zone).records.dropna(subset="holding_id")
     drawable = records.join(faults, records.objectid == faults.feature_id, "left_anti")
@@ -86,5 +101,8 @@ def test_registry_outlines_have_the_area_that_the_overlay_gives_their_union(spar
     unions = Footprints.of(gathered)
     expected = dict(rows(unions.members.join(unions.areas(), "shape_id").select("holding_id", "area")))
     found = {holding_id: outline["outline_ha"] * 10_000 for holding_id, outline in outlines.items()}
-    assert found == pytest.approx(expected)
-    assert all(len(json.loads(o["outline"])["coordinates"]) == o["n_parts"] for o in outlines.values())
+    n_records = dict(rows(records.groupBy("holding_id").count()))
+    assert found == pytest.approx(dict.fromkeys(n_records, 0) | expected)
+    assert {holding_id: outline["n_records"] for holding_id, outline in outlines.items()} == n_records
+    for n_holes, text in rows(parts.where("n_parts > 0").select("n_holes", "outline")):
+        assert [len(polygon) for polygon in json.loads(text)["coordinates"]] == [1 + n_holes]
