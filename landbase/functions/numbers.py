@@ -6,10 +6,13 @@ terms, and so with partitioning; areas are therefore summed as decimals.
 
 from __future__ import annotations
 
-# Narrow enough that sums, differences and products with a row count keep all eight decimals.
-HECTARES = "decimal(24,8)"
+# The widest type whose sums and differences keep all eight decimals.
+HECTARES = "decimal(37,8)"
 ROW_COUNT = "decimal(13,0)"
 
+# Two billion times the Earth. It takes a billion such areas to overflow a sum.
+MAX_AREA_HA = 1e20
+
 SQUARE_METRES_PER_HECTARE = 10_000
 
 
@@ -23,9 +26,14 @@ def finite(value: str) -> str:
     return f"if({is_finite(value)}, {value}, NULL)"
 
 
+def is_oversized(area: str) -> str:
+    """Whether a finite area is too large to be summed exactly."""
+    return f"({is_finite(area)} AND abs({area}) >= {MAX_AREA_HA})"
+
+
 def hectares(value: str) -> str:
-    """An area as an exact decimal with eight places; null unless finite and below 1e16."""
-    return f"try_cast({value} AS {HECTARES})"
+    """An area, or a sum of them, as an exact decimal with eight places. A double must not be oversized."""
+    return f"if(typeof({value}) = 'double' AND abs({value}) >= {MAX_AREA_HA}, NULL, try_cast({value} AS {HECTARES}))"
 
 
 def exact_sum(area: str, where: str | None = None) -> str:
@@ -40,7 +48,11 @@ def count_sum(count: str, where: str | None = None) -> str:
 
 def times(area: str, count: str) -> str:
     """An exact area multiplied by a whole number."""
-    return f"cast({hectares(area)} * cast({count} AS {ROW_COUNT}) AS {HECTARES})"
+    # In one piece, the product would have no room for all its decimals.
+    exact, factor = f"cast({area} AS {HECTARES})", f"cast({count} AS {ROW_COUNT})"
+    whole = f"cast({exact} AS decimal(30,0))"
+    fraction = f"cast({exact} - cast({whole} AS {HECTARES}) AS decimal(9,8))"
+    return f"cast(cast({whole} * {factor} AS {HECTARES}) + {fraction} * {factor} AS {HECTARES})"
 
 
 def round_half_even(value: str, digits: int) -> str:

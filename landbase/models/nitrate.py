@@ -5,6 +5,8 @@ Concentrations are skewed and never negative, so the model works on ln(1 + mg/l)
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -33,8 +35,6 @@ FEATURES = {
 
 # Wells and parcels are snapped to a grid of about 100 m, so crowds on either side add no pairs.
 _GRID_DECIMALS = {"lon": 3, "lat": 3}
-# No solution holds more than a kilogram per litre.
-_MOST_MG_L = 1e6
 
 
 def describe_wells(wells: DataFrame, valid: DataFrame, parcels: DataFrame, radius_m: float) -> DataFrame:
@@ -59,7 +59,7 @@ def train(wells: DataFrame) -> PipelineModel | None:
     """A ridge regression on the training wells, or ``None`` if there is none."""
     if with_role(wells, TRAIN).isEmpty():
         return None
-    labelled = wells.withColumn("label", F.log1p(F.least("observed_mg_l", F.lit(_MOST_MG_L))))
+    labelled = wells.withColumn("label", F.log1p("observed_mg_l"))
     return fit(LinearRegression(regParam=0.01), list(FEATURES), labelled)
 
 
@@ -67,7 +67,7 @@ def predict(wells: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add ``predicted_mg_l``, which is finite and not negative; null if there is no model."""
     if model is None:
         return wells.withColumn("predicted_mg_l", F.lit(None).cast("double"))
-    level = f"round(least(greatest(expm1(prediction), 0), {_MOST_MG_L}), 6)"
+    level = f"round(least(greatest(expm1(prediction), 0), {sys.float_info.max}), 6)"
     return model.transform(wells).select(*wells.columns, *named(predicted_mg_l=level))
 
 

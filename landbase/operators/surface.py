@@ -109,7 +109,7 @@ def parcel_rollup(
     parcels = collapse_records(records, repeats, n_records="count(*)").join(cover, "parcel_id", "left")
 
     k = "n_records" if repeats is RepeatedKeys.MULTIPLY else "1"
-    areas = {name: times(f"coalesce({name}, 0)", k) for name in ("uaa_ha", *extras)}
+    areas = {name: f"coalesce(if({k} = 1, {name}, {times(name, k)}), 0)" for name in ("uaa_ha", *extras)}
     counts = {name: f"coalesce({name}, 0) * {k}" for name in ("n_subparcels", "n_uaa_subparcels")}
     return parcels.withColumns(computed(has_subparcels="n_subparcels IS NOT NULL", **areas, **counts))
 
