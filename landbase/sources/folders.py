@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landbase.workspace import run_together, shared_folder
+from landbase.workspace import hadoop_path, run_together, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -27,9 +28,14 @@ def child(folder: str, *names: str) -> str:
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a glob."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(child(folder, pattern))
-    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return sorted(status.getPath().toString() for status in found or ())
+    file_system, glob = hadoop_path(spark, child(folder, pattern))
+    return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or ())
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, marker = hadoop_path(spark, path)
+    file_system.create(marker).close()
 
 
 def finished_folders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -44,11 +50,11 @@ def finished_partitions(spark: SparkSession, table_path: str, column: str) -> li
     return sorted(int(name.partition("=")[2]) for name in names)
 
 
-def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(table: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write or replace the Parquet table ``name`` in a folder, and return it as stored."""
     path = child(folder, name)
     writer = table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("overwrite").parquet(path)
+    writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

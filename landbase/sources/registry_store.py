@@ -9,7 +9,7 @@ from landbase.operators import edits
 from landbase.operators.export import BASELINE_SCHEMA
 from landbase.operators.surface import PARCEL_TYPES, SURFACE_COLUMNS
 from landbase.sources.folders import child
-from landbase.sources.stored import KeyedTable
+from landbase.sources.stored import BatchLog, KeyedTable
 
 _SCHEMA = (
     ", ".join(f"{name} {PARCEL_TYPES[name]}" for name in SURFACE_COLUMNS)
@@ -22,6 +22,7 @@ class ParcelStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = KeyedTable(spark, child(folder, "parcel_state"), _SCHEMA, ["parcel_id"])
+        self._merged = BatchLog(spark, child(folder, "merged_edits"), "edit_id bigint")
 
     def start_from(self, parcels: DataFrame) -> None:
         """Store an edition's parcels as version 0, unless an earlier run has done so."""
@@ -31,10 +32,16 @@ class ParcelStore:
         """Apply a batch of edits as the next version. Edits that were merged before have no effect."""
         version = max(self._table.versions(), default=0) + 1
         self.commit(version, self.changes(batch, classes, version))
+        self._merged.append(version, batch)
+
+    def unmerged(self, feed: DataFrame) -> DataFrame:
+        """The edits of a feed that no finished ``merge`` has had."""
+        return feed.join(self._merged.read(), "edit_id", "left_anti")
 
     def changes(self, batch: DataFrame, classes: DataFrame, version: int) -> DataFrame:
         """The rows that a batch of edits changes as the given version, with the row each ``replaces``."""
-        return edits.effective_changes(self._table.read(before=version), batch.drop("geom"), classes)
+        state = self._table.read(before=version, near=batch)
+        return edits.effective_changes(state, batch.drop("geom"), classes)
 
     def commit(self, version: int, changes: DataFrame) -> None:
         """Store the changes as a version, unless an earlier run has done so."""

@@ -6,17 +6,22 @@ Writing a number again after a stop therefore neither loses nor doubles anything
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landbase.operators.skew import lookup_join
-from landbase.sources.folders import child, finished_folders, finished_partitions, write_table
+from landbase.sources.folders import child, finished_folders, finished_partitions, matching_paths, write_table
+from landbase.workspace import hadoop_path, materialize
 
 REMOVED = "is_removed"
+BUCKETS_SETTING = "spark.landbase.storeBuckets"
+
+_DEFAULT_BUCKETS = 8
 
 
 @dataclass(frozen=True)
@@ -49,12 +54,22 @@ class BatchLog:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 
+class _Part(NamedTuple):
+    """The folder that one version wrote for one bucket: all of the bucket's rows, or its changes."""
+
+    bucket: int
+    version: int
+    is_full: bool
+    path: str
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, stored as a full copy and the changes made since.
+    """A table with one row per key, in buckets that are each a full copy and the changes made since.
 
-    A commit writes only the rows that changed. After ``max_change_sets`` of those, the next one
-    writes a full copy again, and the folders before it are no longer read.
+    Rows are dealt to buckets by the first key, so that a batch reads and writes only the buckets that it
+    touches. A bucket that has ``max_change_sets`` gets a full copy at its next change. The number of
+    buckets is fixed by ``spark.landbase.storeBuckets`` when the table is first written.
     """
 
     spark: SparkSession
@@ -62,65 +77,102 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     max_change_sets: int = 8
+    _own_folders: set[str] = field(default_factory=set, init=False, compare=False)
 
     def versions(self) -> list[int]:
-        """The numbers of the finished versions, oldest first."""
+        """The numbers of the finished versions that are still stored, oldest first."""
         return [_version(name) for name in self._folders()]
 
     def commit(self, version: int, changes: DataFrame) -> None:
         """Insert or replace rows by key, and delete those with a true ``is_removed`` column.
 
-        A version that is already there is left as it is.
+        A version that is not newer than the last was committed before, and has no further effect.
         """
         folders = self._folders()
-        if version in map(_version, folders):
+        if folders and version <= _version(folders[-1]):
             return
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
-        changes = changes.select(*_empty(self.spark, self.schema).columns, REMOVED)
-        current = _since_full_copy(folders)
-        if 0 < len(current) <= self.max_change_sets:
-            write_table(changes, self.path, f"{version:010d}-changes")
-        else:
-            write_table(self._merge(current, changes), self.path, f"{version:010d}-full")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given version."""
+        rows = changes.select(*_empty(self.spark, self.schema).columns, REMOVED, F.expr(f"{version}L AS _version"))
+        bucket, parts = self._bucket(folders), self._live_parts(folders)
+        n_parts = Counter(part.bucket for part in parts)
+        due = {number for number, count in n_parts.items() if count > self.max_change_sets}
+        if due:
+            rows = materialize(rows)
+            due &= self._touched(rows, folders)
+            older = self._merge([part for part in parts if part.bucket in due])
+            rows = rows.unionByName(lookup_join(older, rows, self.keys, "left_anti"), allowMissingColumns=True)
+
+        kind = F.when(bucket.isin(sorted(n_parts.keys() - due)), "changes").otherwise("full")
+        dealt = rows.withColumns({"bucket": bucket, "kind": kind}).hint("rebalance", "bucket")
+        name = f"{version:010d}-in-{self._n_buckets(folders)}"
+        write_table(dealt, self.path, name, partition_by=["bucket", "kind"])
+        self._own_folders.add(name)
+        self._retire(folders, parts)
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was before its last or after its first version.
+
+        With ``near``, only the buckets of those rows' first key are read.
+        """
         folders = [name for name in self._folders() if before is None or _version(name) < before]
-        return self._merge(_since_full_copy(folders))
+        parts = self._live_parts(folders)
+        if near is not None and parts:
+            touched = self._touched(near, folders)
+            parts = [part for part in parts if part.bucket in touched]
+        return self._merge(parts)
 
     def _folders(self) -> list[str]:
-        return finished_folders(self.spark, self.path, "*-{full,changes}")
-
-    def _merge(self, folders: Sequence[str], *pending: DataFrame) -> DataFrame:
-        def load(name: str, schema: str) -> DataFrame:
-            return self.spark.read.schema(schema).parquet(child(self.path, name))
-
-        full = load(folders[0], self.schema) if folders else _empty(self.spark, self.schema)
-        stored = [load(name, f"{self.schema}, {REMOVED} boolean") for name in folders[1:]]
-        if not stored and not pending:
-            return full
-        latest = self._latest([*stored, *pending])
-        untouched = lookup_join(full, latest, self.keys, "left_anti")
-        return untouched.unionByName(latest.where(~F.col(REMOVED)).drop(REMOVED))
-
-    def _latest(self, change_sets: Sequence[DataFrame]) -> DataFrame:
-        if len(change_sets) == 1:
-            return change_sets[0]
-        numbered = (rows.withColumn("_set", F.lit(i)) for i, rows in enumerate(change_sets))
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_set")))
-        changes = reduce(DataFrame.unionByName, numbered).withColumn("_age", age)
-        return changes.where(F.col("_age") == 1).drop("_set", "_age")
+        return finished_folders(self.spark, self.path, "*-in-*")
+
+    def _n_buckets(self, folders: Sequence[str]) -> int:
+        if folders:
+            return int(folders[0].rpartition("-")[2])
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS)))
+
+    def _bucket(self, folders: Sequence[str]) -> Column:
+        return F.expr(f"pmod(xxhash64(string({self.keys[0]})), {self._n_buckets(folders)})")
+
+    def _touched(self, rows: DataFrame, folders: Sequence[str]) -> set[int]:
+        return set(rows.agg(F.collect_set(self._bucket(folders))).first()[0])
+
+    def _live_parts(self, folders: Sequence[str]) -> list[_Part]:
+        """Of the parts in these versions, each bucket's last full copy and what follows it."""
+        live = defaultdict(list)
+        for path in matching_paths(self.spark, self.path, "*-in-*/bucket=*/kind=*") if folders else ():
+            name, bucket, kind = path.split("/")[-3:]
+            if name in folders:
+                part = _Part(int(bucket.partition("=")[2]), _version(name), kind == "kind=full", path)
+                live[bucket] = [part] if part.is_full else [*live[bucket], part]
+        return [part for parts in live.values() for part in parts]
+
+    def _merge(self, parts: Sequence[_Part]) -> DataFrame:
+        schema = f"{self.schema}, {REMOVED} boolean, _version bigint"
+
+        def load(is_full: bool) -> DataFrame:
+            paths = [part.path for part in parts if part.is_full == is_full]
+            return self.spark.read.schema(schema).parquet(*paths) if paths else _empty(self.spark, schema)
+
+        rows = load(is_full=True)
+        if not all(part.is_full for part in parts):
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+            latest = load(is_full=False).withColumn("_age", age).where("_age = 1").drop("_age")
+            rows = lookup_join(rows, latest, self.keys, "left_anti").unionByName(latest)
+        return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED, "_version")
+
+    def _retire(self, earlier_folders: Sequence[str], earlier_parts: Sequence[_Part]) -> None:
+        """Remove the versions that this object wrote and that not even a replay of the last one needs."""
+        needed = {part.version for part in earlier_parts}
+        for name in self._own_folders.intersection(earlier_folders[1:-1]):
+            if _version(name) not in needed:
+                file_system, folder = hadoop_path(self.spark, child(self.path, name))
+                file_system.delete(folder, True)
+                self._own_folders.remove(name)
 
 
 def _version(folder: str) -> int:
     return int(folder.partition("-")[0])
 
 
-def _since_full_copy(folders: Sequence[str]) -> Sequence[str]:
-    full_copies = [i for i, name in enumerate(folders) if name.endswith("-full")]
-    return folders[full_copies[-1] :] if full_copies else []
-
-
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*").limit(0)

@@ -58,7 +58,8 @@ class HoldingTotals:
         moves = with_holding(changes.select(rows_of(sides))).withColumn("has_moved", F.lit(True))
 
         touched = moves.select("holding_id").distinct()
-        before = lookup_join(self._parishes.read(before=version), touched, ["holding_id"], "left_semi")
+        stored = self._parishes.read(before=version, near=moves)
+        before = lookup_join(stored, touched, ["holding_id"], "left_semi")
         parishes = materialize(
             before.unionByName(moves, allowMissingColumns=True)
             .groupBy("holding_id", "parish")

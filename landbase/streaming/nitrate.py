@@ -22,20 +22,21 @@ class NitrateEpisodes:
     """Keeps ``episodes``. Appends each result once to ``samples``, and if unusable to ``quarantine``.
 
     A late result may extend, create or split an episode anywhere in a well's past, so the episodes
-    of the wells in a batch are worked out afresh from their stored results.
+    of the wells in a batch are worked out afresh from their results, which ``usable_samples`` keeps by well.
     """
 
     def __init__(self, spark: SparkSession, folder: str, wells: DataFrame):
         self._folder, self._wells = folder, wells
         self._samples = BatchLog(spark, child(folder, "samples"), SAMPLES.schema)
         self.quarantine = BatchLog(spark, child(folder, "quarantine"), f"{SAMPLES.schema}, fault string")
+        self._usable = KeyedTable(spark, child(folder, "usable_samples"), SAMPLES.schema, ["well_id", "sample_id"])
         self._episodes = KeyedTable(
             spark, child(folder, "episodes"), _EPISODES, ["well_id", "first_sample_id"]
         )
 
     def follow(self, samples: DataFrame, pace: Pace = CATCH_UP) -> None:
         """Correct the episode table after every batch of results."""
-        run_stream(first_deliveries(samples, ["sample_id"], pace), self._folder, self._store, pace)
+        run_stream(first_deliveries(samples, ["sample_id"]), self._folder, self._store, pace)
 
     def read(self) -> DataFrame:
         """The episodes so far, each with the well's owner as ``holding_id``."""
@@ -48,10 +49,11 @@ class NitrateEpisodes:
 
         touched = self._wells.join(arrived.select("well_id").distinct(), "well_id")
         owners = touched.select("well_id", F.col("owner_id").alias("holding_id"))
-        usable = self._samples.read().where(result_fault().isNull())
-        history = lookup_join(usable, owners, ["well_id"], "left_semi")
+        self._usable.commit(batch_id, arrived.where(result_fault().isNull()))
+        history = lookup_join(self._usable.read(near=arrived), owners, ["well_id"], "left_semi")
         now = lookup_join(nitrate_episodes(history.drop("received_at")), owners, ["well_id"])
         keys = list(self._episodes.keys)
-        before = lookup_join(self._episodes.read(before=batch_id), owners, ["well_id"], "left_semi")
+        stored = self._episodes.read(before=batch_id, near=arrived)
+        before = lookup_join(stored, owners, ["well_id"], "left_semi")
         changes = now.join(before.select(*keys), keys, "full")
         self._episodes.commit(batch_id, changes.withColumn(REMOVED, F.isnull("n_samples")))

@@ -46,7 +46,7 @@ class RegistryState:
     def follow(self, feed: DataFrame, pace: Pace = CATCH_UP) -> None:
         """Track each key's winning edit. Shapes become points first, to keep the state small."""
         needed = feed.drop("holding_name", "parcel_label", "municipality")
-        once = _counted_once(parcel_centroids(needed, self._crs), pace)
+        once = _counted_once(parcel_centroids(needed, self._crs))
         run_stream(edits.winning_edits(once, n_edits="count(*)"), self._folder, self._store, pace)
 
     def read(self) -> DataFrame:
@@ -67,7 +67,7 @@ class EditActivity:
 
     def follow(self, feed: DataFrame, pace: Pace = CATCH_UP) -> None:
         """Count every edit once, on the UTC day on which it was made."""
-        once = _counted_once(feed.select(*self.late_edits.columns), pace)
+        once = _counted_once(feed.select(*self.late_edits.columns))
         run_stream(once, self._folder, self._store, pace)
 
     def read(self) -> DataFrame:
@@ -84,7 +84,8 @@ class EditActivity:
             *named(**{name: f"count_if(kind = '{kind}')" for name, kind in kinds.items()}),
             *named(upserted_area_ha=exact_sum("area_ha", where=f"kind = '{edits.UPSERT}'")),
         )
-        earlier = lookup_join(self._days.read(before=batch_id), added, self._days.keys, "left_semi")
+        stored = self._days.read(before=batch_id, near=added)
+        earlier = lookup_join(stored, added, self._days.keys, "left_semi")
         days = earlier.unionByName(added).groupBy(*self._days.keys).agg(
             *named(**{name: count_sum(name) for name in kinds}),
             *named(upserted_area_ha=exact_sum("upserted_area_ha")),
@@ -107,7 +108,7 @@ class NewClassAlerts:
         pieces = upserts.select("*", F.posexplode("pieces").alias("place", "piece")).select(
             "edit_id", "received_at", "place", "piece.*", first_place.alias("first_place")
         )
-        once = first_deliveries(unreviewed(pieces, self._classes), ["edit_id", "place"], pace)
+        once = first_deliveries(unreviewed(pieces, self._classes), ["edit_id", "place"])
         labels = once.groupBy("land_cover").agg(
             *named(
                 first=F.min(record(first_received_at="received_at", first_edit_id="edit_id")),
@@ -128,5 +129,5 @@ class NewClassAlerts:
         self._labels.commit(batch_id, labels)
 
 
-def _counted_once(feed: DataFrame, pace: Pace) -> DataFrame:
-    return first_deliveries(feed.where(edits.is_counted()), ["edit_id"], pace)
+def _counted_once(feed: DataFrame) -> DataFrame:
+    return first_deliveries(feed.where(edits.is_counted()), ["edit_id"])

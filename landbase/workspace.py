@@ -8,6 +8,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path or URI, and the path as that takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, where it outlives any executor."""
     shared_folder(table.sparkSession)
@@ -45,12 +52,15 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 def materialize_as_table(table: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, for loops that join a table with itself.
 
-    A checkpoint inherits its plan's size estimate, which every self-join would square.
+    A checkpoint inherits its plan's size estimate, which every self-join would square. The folder
+    that this makes is removed when the application ends.
     """
     spark = table.sparkSession
     shared_folder(spark)
     path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
     table.write.parquet(path)
+    file_system, written = hadoop_path(spark, path)
+    file_system.deleteOnExit(written)
     return spark.read.schema(table.schema).parquet(path)
 
 
