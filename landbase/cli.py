@@ -11,14 +11,24 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from landbase.config import Settings, load_settings
-from landbase.operators.conform import MissingFieldsError
+from landbase.operators.conform import MissingFieldsError, UnreadableValuesError
 from landbase.plans.catalog import JOBS
 from landbase.session import build_session
+from landbase.sources.fingerprints import StaleOutputError
 from landbase.sources.folders import child, write_table
+from landbase.sources.layers import CoordinateSystemError
 from landbase.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
 
+_INPUT_ERRORS = (
+    FileNotFoundError,
+    MissingFieldsError,
+    UnreadableValuesError,
+    CoordinateSystemError,
+    StaleOutputError,
+)
+
 # How a job's parameter of each type is read. Those of other types come from the settings file.
 _OPTION_KINDS = {
     int: {"type": int},
@@ -43,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job = JOBS[options.job]
     try:
         result = job(build_session(options.master), **_job_arguments(job, options, settings))
-    except (MissingFieldsError, FileNotFoundError) as error:
+    except _INPUT_ERRORS as error:
         log.error("%s", error)
         return 1
     if options.output_dir:
@@ -78,7 +88,6 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     if "pace" in parameters:
         command.add_argument("--every", help="keep running, with a batch per interval such as '1 minute'")
         command.add_argument("--files-per-batch", type=int, help="the most files to read in one batch")
-        command.add_argument("--forget-after", help="how long to remember ids, such as '90 days'")
 
 
 def _job_arguments(job: Callable[..., DataFrame], options: argparse.Namespace, settings: Settings) -> dict:
@@ -88,6 +97,6 @@ def _job_arguments(job: Callable[..., DataFrame], options: argparse.Namespace, s
         "platform": settings.platform,
         "sources": settings.sources,
         "delivery": settings.delivery,
-        "pace": Pace(given.get("every"), given.get("files_per_batch"), given.get("forget_after")),
+        "pace": Pace(given.get("every"), given.get("files_per_batch")),
     }
     return {name: available[name] for name in inspect.signature(job).parameters if name in available}

@@ -120,6 +120,9 @@ class RegistrySource:
     ``row_id_field`` gives the source row order, which settles repeated parcel keys; without one
     the rows are numbered in file order. ``eligible_classes`` overrides the decisions stored in
     ``class_table``, which then need not exist. With neither, the standard classes are eligible.
+
+    ``holding_key_type`` is 'string' for holding keys such as PT123, which the baseline and its exports
+    accept. Without ``multi_line_csv``, values may hold no line break and many tasks share a CSV file.
     """
 
     name: str = "registry"
@@ -133,6 +136,8 @@ class RegistrySource:
     epsg: int = 3763
     class_table: str | None = "cover_classes"
     eligible_classes: tuple[str, ...] | None = None
+    holding_key_type: str = "bigint"
+    multi_line_csv: bool = True
 
 
 @dataclass(frozen=True)
@@ -150,7 +155,8 @@ class DeliverySource:
     """Delivered layer files, one GeoJSON Feature per line.
 
     The lines are read from ``line_table`` unless ``folder`` is set. That folder has the files of
-    each layer in ``parcels`` and ``subparcels``, all in the coordinate system ``epsg``.
+    each layer in ``parcels`` and ``subparcels``, in the coordinate system ``epsg``. Batch jobs also take
+    ``.geojson`` files with one FeatureCollection, whose ``crs`` member overrides that system.
     """
 
     line_table: str = "export_lines"

@@ -32,6 +32,15 @@ class MissingFieldsError(ValueError):
         super().__init__(f"Required fields are missing: {listed}")
 
 
+class UnreadableValuesError(ValueError):
+    """Values are not of their field's type; ``counts`` says how many, by field."""
+
+    def __init__(self, counts: Mapping[str, int]):
+        self.counts = dict(counts)
+        listed = ", ".join(f"{count} of {field}" for field, count in counts.items())
+        super().__init__(f"Values cannot be read as what their fields should hold: {listed}")
+
+
 def check_columns(table: DataFrame, required: Iterable[str]) -> list[str]:
     """The required fields that the table lacks, comparing case-sensitively. Runs no job."""
     present = set(table.columns)
@@ -46,22 +55,45 @@ def require_fields(layers: Iterable[tuple[str, DataFrame, Iterable[str]]]) -> No
         raise MissingFieldsError(missing)
 
 
-def conform_columns(table: DataFrame, mapping: Mapping[str, str], clean_keys: bool = True) -> DataFrame:
+def conform_columns(
+    table: DataFrame, mapping: Mapping[str, str], clean_keys: bool = True, types: Mapping[str, str] | None = None
+) -> DataFrame:
     """Keep the mapped fields under their canonical names, given as canonical name to source field.
 
-    Parcel keys lose their outer white space. Numbers that are unreadable or not finite become null.
+    Parcel keys lose their outer white space. ``types`` overrides the type of a canonical column, such as
+    'string' for a ``holding_id`` that is no number. Blank or not finite numbers become null, and 123.0
+    is the integer 123. Any other value that is not of its type raises ``UnreadableValuesError``; to find
+    those, a table whose fields are not yet typed is read once here.
     """
     require_fields([("the table", table, mapping.values())])
     # Picked by position, since source names may hold dots or differ from each other only in case.
     places = [f"_{i}" for i in range(len(table.columns))]
-    place_of = dict(zip(table.columns, places, strict=True))
-    casts = {
-        name: f"try_cast({place_of[field]} AS {_TYPES[name]})" if name in _TYPES else place_of[field]
-        for name, field in mapping.items()
-    }
+    place_of, stored_types = dict(zip(table.columns, places, strict=True)), dict(table.dtypes)
+    casts, failures = {}, {}
+    for name, field in mapping.items():
+        value, stored = place_of[field], stored_types[field]
+        wanted = (_TYPES | dict(types or {})).get(name, stored)
+        casts[name] = _read_as(value, stored, wanted)
+        if wanted not in (stored, "string") and not stored.endswith("int"):
+            failures[field] = f"count_if(btrim(string({value})) != '' AND {casts[name]} IS NULL)"
+
+    numbered = table.toDF(*places)
+    if failures:
+        counts = dict(zip(failures, numbered.selectExpr(*failures.values()).first(), strict=True))
+        if any(counts.values()):
+            raise UnreadableValuesError({field: count for field, count in counts.items() if count})
     keys = {name: normalize_key(name) for name in mapping if clean_keys and name in _KEYS}
     measures = {name: finite(name) for name in mapping if name in _MEASURES}
-    return table.toDF(*places).select(*named(**casts)).withColumns(computed(**keys, **measures))
+    return numbered.select(*named(**casts)).withColumns(computed(**keys, **measures))
+
+
+def _read_as(value: str, stored: str, wanted: str) -> str:
+    if stored == wanted:
+        return value
+    if wanted == "bigint" and not stored.endswith("int"):
+        exact = f"try_cast({value} AS decimal(38,18))"
+        return f"if({exact} % 1 = 0, try_cast({exact} AS bigint), NULL)"
+    return f"try_cast({value} AS {wanted})"
 
 
 def round_measures(table: DataFrame, digits: Mapping[str, int]) -> DataFrame:

@@ -25,7 +25,8 @@ def holding_baseline(
 ) -> DataFrame:
     """One row per registry holding, with its farmed area, counts and seat on the map.
 
-    Raises ``MissingFieldsError``, naming all of them, if either layer lacks a configured field.
+    Raises ``MissingFieldsError``, naming all of them, if either layer lacks a configured field, and
+    ``UnreadableValuesError``, with their number by field, if holding ids or areas cannot be read.
     """
     return as_doubles(Registry(spark, data_dir, registry).baseline().select(*BASELINE_COLUMNS))
 
@@ -77,17 +78,20 @@ def baseline_full_run(
 ) -> DataFrame:
     """Check the layers, build the baseline, publish it, and return one row of stage counts.
 
-    Writes ``holdings_csv``, ``seats_geojson`` and ``zone_summary``, but nothing if a field is
-    missing. Logs each layer's fields and size, parcels without sub-parcels and the zone summary.
+    Writes ``holdings_csv``, ``seats_geojson``, ``zone_summary`` and ``oversized_areas``, but nothing if
+    a field is missing or a value unreadable. Logs each layer's fields and size, parcels without
+    sub-parcels and the zone summary.
     """
     layers = Registry(spark, data_dir, registry)
-    n_parcel_rows, n_subparcel_rows = run_together(
+    joined = layers.parcels()
+    folder = output_folder(spark, output_dir, "baseline_full_run")
+    parcels, n_parcel_rows, n_subparcel_rows, _ = run_together(
         spark,
+        lambda: materialize(joined),
         lambda: _report_layer(registry.parcel_layer, layers.parcel_layer),
         lambda: _report_layer(registry.subparcel_layer, layers.subparcel_layer),
+        lambda: _report_oversized(write_table(layers.oversized_areas(), folder, "oversized_areas")),
     )
-    parcels = layers.parcels()
-    folder = output_folder(spark, output_dir, "baseline_full_run")
     n_parcels, baseline = run_together(
         spark, lambda: _report_parcels(parcels), lambda: materialize(seats.holding_baseline(parcels))
     )
@@ -151,6 +155,11 @@ def _report_layer(name: str, layer: DataFrame) -> int:
     return n_rows
 
 
+def _report_oversized(areas: DataFrame) -> None:
+    if n_areas := areas.count():
+        log.warning("%d areas are too large to be summed and count as missing; see oversized_areas", n_areas)
+
+
 def _report_parcels(parcels: DataFrame) -> int:
     counts = diagnostics.parcel_counts(parcels).first()
     log.info("Parcels and their land cover: %s", counts.asDict())

@@ -1,4 +1,4 @@
-"""The tables of a data folder, checked and under canonical names. Nothing is read until it is used."""
+"""The tables of a data folder, checked and under canonical names. Nothing is opened until it is used."""
 
 from __future__ import annotations
 
@@ -19,13 +19,14 @@ from landbase.config import (
     RegistrySource,
 )
 from landbase.functions.columns import computed, named
-from landbase.functions.numbers import hectares
+from landbase.functions.numbers import hectares, is_oversized
 from landbase.functions.projection import grid_of
 from landbase.operators import geometry, integration, seats, surface
 from landbase.operators.conform import conform_columns, require_fields
 from landbase.operators.editions import EDITION_PARCEL_COLUMNS, archived_parcels
 from landbase.operators.surface import RepeatedKeys
-from landbase.sources.layers import read_table, scan_attribute_layer, scan_spatial_layer
+from landbase.sources.fingerprints import fingerprint
+from landbase.sources.layers import locate_layer, read_table, scan_attribute_layer, scan_spatial_layer
 from landbase.sources.tables import read_archive, read_classes
 
 Requirement = tuple[str, DataFrame, list[str]]
@@ -42,7 +43,8 @@ class Registry:
     @cached_property
     def parcel_layer(self) -> DataFrame:
         """The parcel layer as it is stored."""
-        return scan_spatial_layer(self.spark, self.data_dir, self.source.parcel_layer, **self._scan)
+        layer = self.source.parcel_layer
+        return scan_spatial_layer(self.spark, self.data_dir, layer, epsg=self.source.epsg, **self._scan)
 
     @cached_property
     def subparcel_layer(self) -> DataFrame:
@@ -54,7 +56,8 @@ class Registry:
     def records(self) -> DataFrame:
         """Every row of the parcel layer: ``objectid``, the parcel attributes and ``geom``."""
         require_fields([self._parcel_requirement()])
-        return conform_columns(self.parcel_layer, self._parcel_mapping)
+        types = {"holding_id": self.source.holding_key_type}
+        return conform_columns(self.parcel_layer, self._parcel_mapping, types=types)
 
     @cached_property
     def subparcels(self) -> DataFrame:
@@ -99,6 +102,20 @@ class Registry:
             REGISTRY.class_table: self.classes,
         }
 
+    def fingerprint(self, *tables: str) -> str:
+        """Changes with the settings, the class list, or the files of the tables: by default both layers."""
+        source = self.source
+        classes = [source.class_table] if source.eligible_classes is None and source.class_table else []
+        names = [*(tables or (source.parcel_layer, source.subparcel_layer)), *classes]
+        paths = [locate_layer(self.spark, self.data_dir, name)[0] for name in names]
+        return fingerprint(self.spark, paths, repr(source))
+
+    def oversized_areas(self) -> DataFrame:
+        """The rows of either layer whose area is too large to be summed, and counts as missing."""
+        declared = self.records.select(*named(layer=F.lit(self.source.parcel_layer)), "objectid", "area_ha")
+        covered = self.subparcels.select(F.lit(self.source.subparcel_layer), "objectid", "sub_area_ha")
+        return declared.union(covered).where(is_oversized("area_ha"))
+
     def metric_records(self) -> DataFrame:
         """The records, for work that measures their shapes in metres."""
         if grid_of(self.source.epsg) is None:
@@ -126,7 +143,8 @@ class Registry:
     @property
     def _scan(self) -> dict:
         number_as = None if self.source.row_id_field else self._row_id
-        return {"geometry_field": self.source.geometry_field, "number_as": number_as}
+        options = {name: getattr(self.source, name) for name in ("geometry_field", "multi_line_csv")}
+        return {**options, "number_as": number_as}
 
     @property
     def _row_id(self) -> str:
@@ -212,14 +230,9 @@ class Platform:
     @cached_property
     def links(self) -> DataFrame:
         """The verdicts: ``link_id``, ``farm_code``, ``holding_id`` and ``same_farm``."""
-        return self.link_table.select(
-            *named(
-                link_id="bigint(link_id)",
-                farm_code="string(farm_code)",
-                holding_id="bigint(decnif_num)",
-                same_farm="boolean(same_farm)",
-            )
-        )
+        mapping = {"link_id": "link_id", "farm_code": "farm_code", "holding_id": "decnif_num"}
+        types = {"link_id": "bigint", "same_farm": "boolean"}
+        return conform_columns(self.link_table, mapping | {"same_farm": "same_farm"}, types=types)
 
     def requirements(self) -> list[Requirement]:
         """Each table with the fields that it must have."""

@@ -34,12 +34,13 @@ def write_csv(baseline: DataFrame, output_dir: str) -> DataFrame:
     )
     writer = as_text.toDF(_BYTE_ORDER_MARK + first, *others).write.options(**_DIALECT)
     writer.csv(child(output_dir, CSV_FOLDER), mode="overwrite", emptyValue="", lineSep="\n")
-    return read_csv(baseline.sparkSession, output_dir)
+    return read_csv(baseline.sparkSession, output_dir, dict(baseline.dtypes)["holding_id"])
 
 
-def read_csv(spark: SparkSession, output_dir: str) -> DataFrame:
+def read_csv(spark: SparkSession, output_dir: str, key_type: str = "bigint") -> DataFrame:
     """The published records under the baseline's names and types; empty text reads as null."""
-    schema = ", ".join(f"{PUBLISHED_NAMES[name]} {kind}" for name, kind in BASELINE_TYPES.items())
+    types = BASELINE_TYPES | {"holding_id": key_type}
+    schema = ", ".join(f"{PUBLISHED_NAMES[name]} {kind}" for name, kind in types.items())
     reader = spark.read.schema(schema).options(**CSV_READ_OPTIONS)
     return reader.csv(child(output_dir, CSV_FOLDER), lineSep="\n").toDF(*BASELINE_TYPES)
 

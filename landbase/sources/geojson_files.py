@@ -40,12 +40,13 @@ def write_geojson(baseline: DataFrame, output_dir: str, features_per_file: int =
     )
     path = child(output_dir, GEOJSON_FOLDER)
     collections.write.option("maxRecordsPerFile", 1).json(path, mode="overwrite", ignoreNullFields=False)
-    return read_geojson(baseline.sparkSession, output_dir)
+    return read_geojson(baseline.sparkSession, output_dir, dict(baseline.dtypes)["holding_id"])
 
 
-def read_geojson(spark: SparkSession, output_dir: str) -> DataFrame:
+def read_geojson(spark: SparkSession, output_dir: str, key_type: str = "bigint") -> DataFrame:
     """The published features under the baseline's names and types."""
-    properties = ",".join(f"{PUBLISHED_NAMES[c]}:{BASELINE_TYPES[c]}" for c in PROPERTY_COLUMNS)
+    types = BASELINE_TYPES | {"holding_id": key_type}
+    properties = ",".join(f"{PUBLISHED_NAMES[c]}:{types[c]}" for c in PROPERTY_COLUMNS)
     feature = f"struct<geometry:struct<coordinates:array<double>>,properties:struct<{properties}>>"
     reader = spark.read.schema(f"features array<{feature}>")
     files = reader.json(child(output_dir, GEOJSON_FOLDER), multiLine=True, mode="FAILFAST")

@@ -1,23 +1,37 @@
 """Reading the named layers and tables of a data folder.
 
 A layer is a file, or a folder of files, called ``<name>.<format>``. One without a suffix is Parquet.
+A ``.geojson`` file is one document and is read by one task; give a large layer as ``.geojsonl``.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from landbase.functions.columns import computed, named
 from landbase.functions.shapes import SHAPE_TYPE
 from landbase.operators.ordering import OrderedGroups
 from landbase.sources.csv_files import CSV_READ_OPTIONS
 from landbase.sources.folders import child, matching_paths
 
+log = logging.getLogger(__name__)
+
 FORMATS = ("parquet", "orc", "csv", "geojsonl", "geojson")
 
 _MAX_PROPERTIES = 10_000
 _FEATURE = "properties map<string,string>, geometry struct<type string, coordinates string>"
+_CRS = "crs struct<properties struct<name string>>"
+_DECLARED_EPSG = """
+    if(crs.properties.name ILIKE '%CRS84', 4326,
+       try_cast(regexp_extract(crs.properties.name, '(?i)EPSG.*?([0-9]+)$') AS int))"""
+
+
+class CoordinateSystemError(ValueError):
+    """A layer declares another coordinate system than the one that it was said to be in."""
 
 
 def scan_spatial_layer(
@@ -26,27 +40,38 @@ def scan_spatial_layer(
     layer: str,
     geometry_field: str = "geom",
     number_as: str | None = None,
+    multi_line_csv: bool = True,
+    epsg: int | None = None,
 ) -> DataFrame:
     """All rows and fields of a layer.
 
     GeoJSON properties become text columns, and Polygon and MultiPolygon geometry becomes the shape
     column ``geometry_field``. ``number_as`` adds a column that counts the rows in file order, at
-    the price of sorting the layer once.
+    the price of sorting the layer once. With ``epsg``, a FeatureCollection that declares any other system
+    raises ``CoordinateSystemError``, and geometry that is no polygon is counted in a warning.
     """
     path, file_format = locate_layer(spark, data_dir, layer)
     reader = spark.read
     if file_format == "geojsonl":
         rows = reader.schema(_FEATURE).json(path, mode="FAILFAST")
     elif file_format == "geojson":
-        files = reader.schema(f"features array<struct<{_FEATURE}>>")
-        rows = files.json(path, multiLine=True, mode="FAILFAST").select(F.inline("features"))
+        reader = reader.schema(f"{_CRS}, features array<struct<{_FEATURE}>>")
+        files = reader.json(path, multiLine=True, mode="FAILFAST")
+        if epsg and (other := files.where(f"crs IS NOT NULL AND NOT {_DECLARED_EPSG} <=> {epsg}").select("crs.*").first()):
+            raise CoordinateSystemError(f"Layer {layer} is set to EPSG:{epsg} but declares {other.properties}")
+        rows = files.select(F.inline("features"))
     elif file_format == "csv":
-        rows = reader.options(**CSV_READ_OPTIONS).csv(path)
+        rows = reader.options(**CSV_READ_OPTIONS).csv(path, multiLine=multi_line_csv)
     else:
         rows = reader.format(file_format).load(path)
     if number_as:
         rows = number_in_file_order(rows, number_as)
-    return _unpack_features(rows, geometry_field) if file_format.startswith("geojson") else rows
+    if not file_format.startswith("geojson"):
+        return rows
+    table, n_unreadable = _unpack_features(rows, geometry_field)
+    if epsg and n_unreadable:
+        log.warning("%d features of layer %s have a geometry that is no readable polygon", n_unreadable, layer)
+    return table
 
 
 def scan_attribute_layer(
@@ -55,9 +80,10 @@ def scan_attribute_layer(
     layer: str,
     geometry_field: str = "geom",
     number_as: str | None = None,
+    multi_line_csv: bool = True,
 ) -> DataFrame:
     """A layer as a plain table, without its geometry if it has any."""
-    rows = scan_spatial_layer(spark, data_dir, layer, geometry_field, number_as)
+    rows = scan_spatial_layer(spark, data_dir, layer, geometry_field, number_as, multi_line_csv)
     return rows.drop(geometry_field)
 
 
@@ -67,8 +93,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_delivered_files(spark: SparkSession, folder: str, epsg: int | None) -> DataFrame:
-    """The numbered text lines of delivered files, which lie in one subfolder per layer."""
-    return number_in_file_order(_as_lines(spark.read.text(child(folder, "*")), epsg), "line_id")
+    """The numbered text lines of delivered files, which lie in one subfolder per layer.
+
+    Each feature of a FeatureCollection is a line too, in the system that the collection declares, if any.
+    """
+    lines = _as_lines(spark.read.text(child(folder, "*")), epsg)
+    if matching_paths(spark, folder, "*/*.geojson"):
+        reader = spark.read.schema(f"{_CRS}, features array<string>")
+        files = reader.json(child(folder, "*/*.geojson"), multiLine=True).select("_metadata", "*")
+        collections = files.where("features IS NOT NULL")
+        features = _as_lines(collections.withColumn("value", F.explode("features")), epsg, "crs")
+        declared = features.withColumns(computed(epsg=f"if(crs IS NULL, epsg, {_DECLARED_EPSG})")).drop("crs")
+        paths = collections.select(*named(collection="_metadata.file_path"))
+        in_order = [part.withColumn("_row", F.monotonically_increasing_id()) for part in (lines, declared)]
+        lines = in_order[0].join(paths, F.expr("_metadata.file_path = collection"), "left_anti").union(in_order[1])
+    return number_in_file_order(lines, "line_id")
 
 
 def stream_delivered_files(
@@ -89,7 +128,7 @@ def number_in_file_order(scanned: DataFrame, name: str) -> DataFrame:
     place = {
         "_file": F.col("_metadata.file_path"),
         "_block": F.col("_metadata.file_block_start"),
-        "_row": F.monotonically_increasing_id(),
+        "_row": F.col("_row") if "_row" in scanned.columns else F.monotonically_increasing_id(),
     }
     in_order = OrderedGroups.of(scanned.withColumns(place).drop("_metadata"), keys=[], order=list(place))
     return in_order.numbered(name).rows().drop(*place)
@@ -103,27 +142,31 @@ def locate_layer(spark: SparkSession, data_dir: str, layer: str) -> tuple[str, s
     raise FileNotFoundError(f"No layer '{layer}' in {data_dir} (formats: {', '.join(FORMATS)})")
 
 
-def _as_lines(text_files: DataFrame, epsg: int | None) -> DataFrame:
+def _as_lines(text_files: DataFrame, epsg: int | None, *kept: str) -> DataFrame:
     return text_files.select(
         "_metadata",
         "_metadata.file_name",
         F.element_at(F.split("_metadata.file_path", "/"), -2).alias("layer"),
         F.lit(epsg).cast("int").alias("epsg"),
         F.col("value").alias("line_text"),
+        *kept,
     )
 
 
-def _unpack_features(features: DataFrame, geometry_field: str) -> DataFrame:
-    used = features.select(F.explode(F.map_keys("properties")).alias("name")).distinct()
-    names = sorted(row.name for row in used.take(_MAX_PROPERTIES + 1))
-    if len(names) > _MAX_PROPERTIES:
-        raise ValueError(f"A layer cannot have more than {_MAX_PROPERTIES} different properties")
+def _unpack_features(features: DataFrame, geometry_field: str) -> tuple[DataFrame, int]:
+    """The features as a table, and how many of them have a geometry but no shape."""
     kind, coordinates = F.col("geometry.type"), F.col("geometry.coordinates")
     polygons = F.when(kind == "MultiPolygon", coordinates).when(
         kind == "Polygon", F.concat(F.lit("["), coordinates, F.lit("]"))
     )
-    return features.select(
-        *features.drop("properties", "geometry").columns,
-        *(F.col("properties")[name].alias(name) for name in names),
-        F.from_json(polygons, SHAPE_TYPE).alias(geometry_field),
-    )
+    shape = F.from_json(polygons, SHAPE_TYPE)
+    # One pass finds the property names, and counts the unreadable shapes under the null name.
+    marks = F.array_repeat(F.lit(None).cast("string"), (F.isnotnull("geometry") & shape.isNull()).cast("int"))
+    mentions = F.explode(F.concat(F.coalesce(F.map_keys("properties"), F.array()), marks))
+    counts = dict(features.select(mentions.alias("name")).groupBy("name").count().take(_MAX_PROPERTIES + 2))
+    n_unreadable = counts.pop(None, 0)
+    if len(counts) > _MAX_PROPERTIES:
+        raise ValueError(f"A layer cannot have more than {_MAX_PROPERTIES} different properties")
+    properties = (F.col("properties")[name].alias(name) for name in sorted(counts))
+    others = features.drop("properties", "geometry").columns
+    return features.select(*others, *properties, shape.alias(geometry_field)), n_unreadable

@@ -38,6 +38,19 @@ def test_baseline_scans_each_table_once_and_shuffles_no_shape(plan_of):
     assert "IsNotNull(itemid)" in plan and "IsNotNull(itemid_txt)" in plan
 
 
+def test_full_run_joins_the_layers_once(spark, sample_zone, tmp_path):
+    def plans() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        runs = store.executionsList(max(store.executionsCount() - 40, 0), 40)
+        return {run.executionId(): run.physicalPlanDescription() for run in map(runs.apply, range(runs.size()))}
+
+    earlier = max(plans(), default=-1)
+    JOBS["baseline_full_run"](spark, sample_zone, output_dir=str(tmp_path)).collect()
+    own = [plan for number, plan in plans().items() if number > earlier]
+    assert sum("subparcels.parquet" in plan and "Join" in plan for plan in own) == 1
+
+
 @pytest.mark.parametrize("job", ["parcel_surface", "zone_summary", "source_contribution", "holding_turnover"])
 def test_jobs_that_need_no_position_read_no_shape(plan_of, job):
     plan = plan_of(job)
