@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landbase.config import REGISTRY, RegistrySource
-from landbase.operators import editions, sketches
+from landbase.operators import editions, sketches, succession
 from landbase.operators.conform import as_doubles
 from landbase.plans.inputs import Editions, Registry
-from landbase.sources.folders import child, finished_partitions, output_folder, write_table
-from landbase.sources.tables import read_archive
+from landbase.sources.fingerprints import is_made_from, mark_made_from
+from landbase.sources.folders import child, output_folder, write_table
+from landbase.sources.tables import ARCHIVE_TABLE, read_archive
 from landbase.workspace import run_together
 
 
@@ -27,8 +28,8 @@ def edition_backfill(
     """Every edition's holdings by one fixed method, so that the years can be compared.
 
     Writes ``edition_holdings`` and the class list used, ``edition_classes``, both partitioned by
-    edition. Each edition is finished by itself. A run builds the unfinished editions and those named
-    in ``rebuild``, and leaves the others as they are.
+    edition. Each edition is finished by itself. A run builds the unfinished editions, those whose
+    layers, classes or settings have changed, and those named in ``rebuild``. It leaves the others.
     """
     layers = Registry(spark, data_dir, registry)
     history = Editions(layers)
@@ -36,13 +37,18 @@ def edition_backfill(
     folder = output_folder(spark, output_dir, "edition_backfill")
     table = child(folder, "edition_holdings")
 
+    current, archived = layers.fingerprint(), layers.fingerprint(ARCHIVE_TABLE)
+    inputs = {year: current if year == registry.edition else archived for year in [*history.years(), *rebuild]}
+
     def build(year: int) -> None:
         write_table(layers.classes, child(folder, "edition_classes"), f"edition={year}")
         write_table(holdings.where(F.col("edition") == year).drop("edition"), table, f"edition={year}")
+        mark_made_from(spark, child(table, f"edition={year}"), inputs[year])
 
-    unfinished = set(history.years()) - set(finished_partitions(spark, table, "edition"))
-    run_together(spark, *(partial(build, year) for year in sorted(unfinished.union(rebuild))))
-    return spark.read.schema(holdings.schema).parquet(table).select(*holdings.columns)
+    finished = {year for year in inputs if is_made_from(spark, child(table, f"edition={year}"), inputs[year])}
+    run_together(spark, *(partial(build, year) for year in inputs if year in rebuild or year not in finished))
+    stored = spark.read.schema(holdings.schema).parquet(table)
+    return stored.where(F.col("edition").isin(list(inputs))).select(*holdings.columns)
 
 
 def edition_series(spark: SparkSession, data_dir: str, registry: RegistrySource = REGISTRY) -> DataFrame:
@@ -58,6 +64,13 @@ def holding_turnover(
     return as_doubles(editions.holding_turnover(holdings))
 
 
+def holding_succession(
+    spark: SparkSession, data_dir: str, registry: RegistrySource = REGISTRY
+) -> DataFrame:
+    """Each farm through the editions, followed also where its land passes to a new tax number."""
+    return succession.holding_succession(Editions(Registry(spark, data_dir, registry)).records())
+
+
 def land_cover_transitions(
     spark: SparkSession, data_dir: str, registry: RegistrySource = REGISTRY
 ) -> DataFrame:

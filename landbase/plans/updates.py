@@ -1,6 +1,7 @@
 """Keeping stored tables in step with the registry's change feed.
 
-The feed holds the changes since an edition, so each new edition needs a new output folder.
+The feed holds the changes since an edition, so each new edition needs a new output folder. A job
+refuses a folder that was started from other layers, classes or settings.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from landbase.operators.conform import as_doubles
 from landbase.operators.skew import lookup_join
 from landbase.operators.surface import PARCEL_TYPES
 from landbase.plans.inputs import Registry
+from landbase.sources.fingerprints import claim_folder
 from landbase.sources.folders import output_folder, write_once, write_table
 from landbase.sources.registry_store import ParcelStore, stored_baseline
 from landbase.sources.stored import REMOVED
@@ -33,17 +35,18 @@ def registry_upsert(
     """Merge the change feed into the stored parcel table, and return that table.
 
     Keeps ``parcel_state``, merging the edits in ``n_batches`` by arrival, and writes
-    ``quarantined_edits``. Merged edits have no further effect, so after a stop just run it again.
+    ``quarantined_edits``. A rerun merges only the edits that are new, so after a stop just run it again.
     """
     layers, feed = Registry(spark, data_dir, registry), EDITS.read(spark, data_dir)
     folder = output_folder(spark, output_dir, "registry_upsert")
     store, parcels = ParcelStore(spark, folder), layers.parcels()
+    claim_folder(spark, folder, layers.fingerprint())
     run_together(
         spark,
         lambda: store.start_from(parcels),
         lambda: write_table(edits.rejected_edits(feed), folder, "quarantined_edits"),
     )
-    for batch in _by_arrival(feed, n_batches):
+    for batch in _by_arrival(store.unmerged(feed), n_batches):
         store.merge(batch, layers.classes)
     return as_doubles(store.parcels())
 
@@ -62,6 +65,7 @@ def baseline_refresh(
     """
     layers, feed = Registry(spark, data_dir, registry), EDITS.read(spark, data_dir)
     folder = output_folder(spark, output_dir, "baseline_refresh")
+    claim_folder(spark, folder, layers.fingerprint())
     parcels = write_once(layers.parcels().select(*PARCEL_TYPES), folder, "edition_parcels")
     table = stored_baseline(spark, folder)
     _, (affected, rebuilt) = run_together(

@@ -14,6 +14,8 @@ from landbase.functions.shapes import SHAPE_TYPE
 from landbase.operators.conform import conform_columns
 from landbase.sources.layers import locate_layer, read_table, stream_reader
 
+ARCHIVE_TABLE = "past_parcels"
+
 _PIECES = "pieces array<struct<subparcela:string,ocsolo:string,areaha:double>>"
 
 
@@ -72,7 +74,7 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = asdict(ParcelFields())
     kept = ("parcel_id", "holding_id", "area_ha", "parish", "municipality")
     mapping = {"objectid": "record_id", "edition": "edition", "pieces": "pieces"}
-    archive = read_table(spark, data_dir, "past_parcels")
+    archive = read_table(spark, data_dir, ARCHIVE_TABLE)
     return _conform_pieces(conform_columns(archive, mapping | {name: fields[name] for name in kept}))
 
 

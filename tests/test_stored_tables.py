@@ -9,13 +9,16 @@ import pytest
 
 from landbase.config import REGISTRY
 from landbase.operators.conform import as_doubles
-from landbase.plans import editions, updates
+from landbase.plans import editions, streams, updates
 from landbase.plans.inputs import Registry
+from landbase.sources.fingerprints import StaleOutputError
 from landbase.sources.registry_store import ParcelStore, stored_baseline
 from landbase.sources.stored import REMOVED, KeyedTable
 from landbase.sources.tables import EDITS
 from tests.support.compare import assert_same_rows, query, rows, stated
 from tests.support.stops import Stopped, stop_at
+from tests.support.tables import write_rows, write_tables
+from tests.support.worked_example import PARCELS
 
 
 def files_in(folder: Path) -> set[Path]:
@@ -37,14 +40,28 @@ def test_keyed_table_applies_versions_in_order_across_full_copies(spark, tmp_pat
 def test_a_half_written_version_is_not_read_and_can_be_written_again(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
     table.commit(0, spark.range(1))
-    (tmp_path / "0000000001-changes").mkdir()
-    (tmp_path / "0000000001-changes/part-0.parquet").write_text("cut off")
+    (tmp_path / "0000000001-in-8/bucket=0/kind=full").mkdir(parents=True)
+    (tmp_path / "0000000001-in-8/bucket=0/kind=full/part-0.parquet").write_text("cut off")
     assert rows(table.read()) == [(0,)]
     table.commit(1, spark.range(2))
     table.commit(1, spark.range(9))
     assert rows(table.read()) == [(0,), (1,)]
 
 
+def test_a_batch_costs_only_its_buckets_and_old_versions_are_retired(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], max_change_sets=3)
+    table.commit(0, spark.range(200).selectExpr("id", "0 AS value"))
+    untouched, one_key = files_in(tmp_path), spark.range(7, 8)
+    for version in range(1, 21):
+        table.commit(version, one_key.selectExpr("id", f"{version} AS value"))
+
+    written = {file.parent.parent.name for file in files_in(tmp_path) - untouched}
+    read = table.read(near=one_key).inputFiles()
+    assert len(written) == 1 and {file.split("/")[-3] for file in read} == written and len(read) <= 4
+    assert table.versions() == [0, 16, 17, 18, 19, 20]
+    assert_same_rows(table.read(), [(key, 20 * (key == 7)) for key in range(200)])
+
+
 def test_edits_merge_in_any_order_and_more_than_once(spark, awkward_zone, tmp_path):
     layers, feed = Registry(spark, awkward_zone), EDITS.read(spark, awkward_zone)
     store = ParcelStore(spark, str(tmp_path))
@@ -65,6 +82,21 @@ def test_upsert_resumes_after_a_stop_and_quarantines_unusable_edits(spark, awkwa
     quarantined = spark.read.parquet(str(tmp_path / "quarantined_edits"))
     assert_same_rows(quarantined.select("edit_id"), query(awkward_zone, unusable))
 
+    before = files_in(tmp_path / "parcel_state")
+    updates.registry_upsert(spark, awkward_zone, output_dir=str(tmp_path))
+    assert files_in(tmp_path / "parcel_state") == before
+
+
+def test_stored_state_is_refused_once_the_layers_or_classes_change(spark, tmp_path):
+    data_dir, folder = write_tables(tmp_path / "data", parcels=PARCELS), str(tmp_path / "out")
+    updates.registry_upsert(spark, data_dir, output_dir=folder)
+    with pytest.raises(StaleOutputError):
+        updates.baseline_refresh(spark, data_dir, replace(REGISTRY, eligible_classes=("Vinha",)), folder)
+    write_rows(tmp_path / "data/parcels.parquet", "parcels", PARCELS[:3])
+    for job in (updates.registry_upsert, updates.baseline_refresh, streams.stream_holding_totals):
+        with pytest.raises(StaleOutputError, match="new output folder"):
+            job(spark, data_dir, output_dir=folder)
+
 
 def test_refresh_keeps_a_whole_baseline_readable_and_is_repeatable(spark, awkward_zone, tmp_path):
     table = stored_baseline(spark, str(tmp_path))
@@ -89,8 +121,17 @@ def test_backfill_builds_only_unfinished_editions_and_those_asked_for(spark, awk
     assert len({file.parent.name for file in before ^ files_in(tmp_path)}) == 1
 
     before = files_in(tmp_path)
-    rebuilt = backfill(replace(REGISTRY, eligible_classes=("Nothing",)), rebuild=[2024])
+    backfill(rebuild=[2024])
     assert {file.parent.name for file in before ^ files_in(tmp_path)} == {"edition=2024"}
-    assert rows(rebuilt.where("edition = 2024").select("uaa_ha").distinct()) == [(0.0,)]
+
+    rebuilt = backfill(replace(REGISTRY, eligible_classes=("Nothing",)))
+    assert rows(rebuilt.select("uaa_ha").distinct()) == [(0.0,)]
     class_lists = spark.read.parquet(str(tmp_path / "edition_classes"))
-    assert rows(class_lists.where("edition = 2024").select("cover_label")) == [("Nothing",)]
+    assert rows(class_lists.select("cover_label").distinct()) == [("Nothing",)]
+
+
+def test_backfill_rebuilds_the_edition_whose_layer_has_changed(spark, tmp_path):
+    data_dir, folder = write_tables(tmp_path / "data", parcels=PARCELS), str(tmp_path / "out")
+    assert editions.edition_backfill(spark, data_dir, output_dir=folder).count() == 9
+    write_rows(tmp_path / "data/parcels.parquet", "parcels", PARCELS[:1])
+    assert editions.edition_backfill(spark, data_dir, output_dir=folder).count() == 1
