@@ -60,6 +60,15 @@ def mean_nitrate(valid: DataFrame) -> DataFrame:
     return valid.groupBy("well_id").agg(*named(n_samples="count(*)", mean_nitrate="avg(nitrate_mg_l)"))
 
 
+def with_well_indicators(holdings: DataFrame, wells: DataFrame, valid: DataFrame) -> DataFrame:
+    """Add ``has_well``, and ``over_limit`` if the last sample of some own well was; both are 1 or 0."""
+    last = valid.groupBy("well_id").agg(*named(nitrate_mg_l="max_by(nitrate_mg_l, struct(sampled_at, sample_id))"))
+    owned = wells.select("well_id", F.col("owner_id").alias("holding_id")).join(last, "well_id", "left")
+    owners = owned.groupBy("holding_id").agg(F.count_if(_over_limit()).alias("n_over"))
+    flags = computed(has_well="int(n_over IS NOT NULL)", over_limit="int(n_over > 0 IS TRUE)")
+    return holdings.join(owners, "holding_id", "left").withColumns(flags).drop("n_over")
+
+
 def yearly_means(valid: DataFrame) -> DataFrame:
     """Each well's ``mean``, samples and exceedances per UTC ``year``."""
     return valid.groupBy("well_id", utc_year("sampled_at").alias("year")).agg(

@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landbase.config import BASELINE_COLUMNS
 from landbase.functions.columns import computed, named, quoted, record
-from landbase.functions.numbers import exact_sum, percent, round_half_even
+from landbase.functions.numbers import exact_sum, hectares, percent, round_half_even
 from landbase.functions.sphere import IS_POSITION
 from landbase.functions.text import tax_number
 from landbase.operators.seats import holding_baseline
@@ -31,11 +32,12 @@ def crosswalk(links: DataFrame) -> DataFrame:
     return links.where("same_farm").groupBy("farm_code").agg(*named(holding_id="max_by(holding_id, link_id)"))
 
 
-def harmonize_source(plots: DataFrame, holding_of_farm: DataFrame) -> DataFrame:
+def harmonize_source(plots: DataFrame, holding_of_farm: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per conformed plot, with a registry holding id and the ``id_basis`` for it.
 
     The id comes from the crosswalk ``holding_of_farm`` ('link'), failing that from the digits of
     the typed tax number ('tax_ref'), or there is 'none'. Impossible positions become null.
+    ``keep`` names further columns to carry along.
     """
     linked = holding_of_farm.where("farm_code IS NOT NULL").selectExpr("farm_code", "holding_id AS linked_id")
     once = plots.distinct().withColumns(computed(typed_id=tax_number("tax_ref")))
@@ -53,9 +55,24 @@ def harmonize_source(plots: DataFrame, holding_of_farm: DataFrame) -> DataFrame:
             lon=f"if({IS_POSITION}, lon, NULL)",
             lat=f"if({IS_POSITION}, lat, NULL)",
         ),
+        *keep,
     )
 
 
+def farm_register(plots: DataFrame, key: str) -> DataFrame:
+    """Totals and seat of harmonised plots under each non-null ``key``, and what they have unlinked."""
+    farms = plots.where(F.isnotnull(key))
+    exact = computed(holding_id=key, area_ha=hectares("area_ha"), uaa_ha=f"coalesce({hectares('uaa_ha')}, 0)")
+    seated = holding_baseline(farms.withColumns(exact)).select(
+        *BASELINE_COLUMNS[:7], "seat_parish", "seat_parcel_id", "lat", "lon"
+    )
+    is_unlinked = "holding_id IS NULL"
+    unlinked = farms.groupBy(key).agg(
+        *named(n_unlinked_plots=f"count_if({is_unlinked})", unlinked_uaa_ha=exact_sum("uaa_ha", is_unlinked))
+    )
+    return seated.withColumnRenamed("holding_id", key).join(unlinked, key)
+
+
 def stack_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The parcels of all sources that have a holding, with their ``source``; overlaps included."""
     return reduce(DataFrame.unionByName, (_tagged(*source) for source in sources.items()))

@@ -1,10 +1,13 @@
-"""The sample for the annual farmer survey."""
+"""The sample for the annual farmer survey, and the estimates that it gives."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landbase.functions.columns import named, quoted, record, rows_of
 from landbase.operators.ordering import OrderedGroups
 
 STRATUM = ("seat_municipality", "source")
@@ -28,3 +31,33 @@ def stratified_sample(frame: DataFrame, year: int, one_in: int = 10, at_least: i
         .where(F.col("turn") <= F.col("sample_size"))
         .drop("ticket", "turn")
     )
+
+
+def sample_estimates(frame: DataFrame, sample: DataFrame, indicators: Sequence[str]) -> DataFrame:
+    """Each indicator's estimated total, its standard error and the frame's total, by municipality and zone.
+
+    A stratum of N holdings, n of them drawn with variance v, adds N * (N - n) * v / n to the variance.
+    """
+    figures = {"n_sampled": "count(*)"}
+    for name in indicators:
+        expansion = "max(double(stratum_size) * (stratum_size - sample_size) / sample_size)"
+        figures[f"{name}_estimate"] = f"max(weight) * double(sum({name}))"
+        figures[f"{name}_variance"] = f"{expansion} * coalesce(var_samp(double({name})), 0)"
+    drawn = sample.groupBy(*STRATUM).agg(*named(**figures))
+    whole = frame.groupBy(*STRATUM).agg(*named(**{f"{name}_total": f"sum({name})" for name in indicators}))
+    strata = drawn.unionByName(whole, allowMissingColumns=True)
+
+    sums = named(**{name: f"coalesce(sum({name}), 0)" for name in strata.drop(*STRATUM).columns})
+    municipalities = strata.groupBy("seat_municipality").agg(*named(level="'municipality'"), *sums)
+    levels = municipalities.unionByName(strata.agg(*named(level="'zone'"), *sums), allowMissingColumns=True)
+    estimates = (
+        record(
+            indicator=quoted(name),
+            n_sampled="n_sampled",
+            estimate=f"{name}_estimate",
+            std_error=f"if(sqrt({name}_variance) < 1e-6, 0, sqrt({name}_variance))",
+            frame_total=f"double({name}_total)",
+        )
+        for name in indicators
+    )
+    return levels.select("level", "seat_municipality", rows_of(estimates))

@@ -9,13 +9,26 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landbase.config import DELIVERIES, PARCELS, REGISTRY, SUBPARCELS, DeliverySource, RegistrySource
-from landbase.functions.columns import named
-from landbase.operators import deliveries, geometry
+from landbase.config import (
+    BASELINE_COLUMNS,
+    DELIVERIES,
+    PARCELS,
+    REGISTRY,
+    SUBPARCELS,
+    DeliverySource,
+    RegistrySource,
+)
+from landbase.functions.columns import computed, named
+from landbase.functions.numbers import finite
+from landbase.functions.projection import WGS84
+from landbase.operators import deliveries, geometry, seats, surface
+from landbase.operators.conform import as_doubles
 from landbase.plans.inputs import Registry
+from landbase.sources.csv_files import write_csv
 from landbase.sources.folders import child, output_folder, write_table, write_tables
+from landbase.sources.geojson_files import write_geojson
 from landbase.sources.layers import read_delivered_files, read_table
-from landbase.workspace import materialize
+from landbase.workspace import materialize, materialize_all, run_together
 
 log = logging.getLogger(__name__)
 
@@ -111,6 +124,51 @@ def layer_reprojection(
     return vertices.withColumns({"lon": F.col("vertex")[0], "lat": F.col("vertex")[1]}).drop("vertex")
 
 
+def delivery_baseline(
+    spark: SparkSession,
+    data_dir: str,
+    delivery: DeliverySource = DELIVERIES,
+    registry: RegistrySource = REGISTRY,
+    accepted: Sequence[int] = ACCEPTED_SYSTEMS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """From delivered files to published holdings, each shape read in the system that its file declares.
+
+    Writes ``holdings_csv`` and ``seats_geojson``, unless no holding results: then the earlier ones stay.
+    What was refused is in ``quarantined_lines``, ``files_lacking_fields``, ``files_in_other_systems``
+    and ``unreadable_values``. ``registry`` only says which classes are eligible.
+    """
+    lines, fields = _lines(spark, data_dir, delivery), delivery.layer_fields
+    parsed, checked = materialize_all(
+        deliveries.parse_lines(lines, fields), deliveries.required_fields_check(lines, fields)
+    )
+    judged = deliveries.refuse_unusable(parsed, checked, accepted)
+    records, subparcels = (
+        deliveries.accepted_rows(judged, layer, fields).withColumnRenamed("line_id", "objectid")
+        for layer in (PARCELS, SUBPARCELS)
+    )
+    located = geometry.parcel_centroids(geometry.reproject_as_declared(records, accepted), WGS84)
+    measured = located.withColumns(computed(area_ha=finite("area_ha")))
+    parcels = surface.parcel_rollup(measured, subparcels, Registry(spark, data_dir, registry).classes)
+
+    folder = output_folder(spark, output_dir, "delivery_baseline")
+    reasons = deliveries.rejected_lines(judged).select("line_id", F.col("status").alias("reason"))
+    other_systems = deliveries.files_in_other_systems(parsed.where(F.col("layer") == PARCELS), accepted)
+    baseline, *_ = run_together(
+        spark,
+        lambda: materialize(as_doubles(seats.holding_baseline(parcels).select(*BASELINE_COLUMNS))),
+        lambda: write_table(lines.join(reasons, "line_id"), folder, "quarantined_lines"),
+        lambda: _report_refused(deliveries.missing_field_messages(checked), folder, "files_lacking_fields"),
+        lambda: _report_refused(other_systems, folder, "files_in_other_systems"),
+        lambda: _report_unreadable(deliveries.unreadable_values(parsed, fields), folder),
+    )
+    if baseline.isEmpty():
+        log.warning("The delivery has no holding; any earlier publication in %s is kept", folder)
+    else:
+        run_together(spark, lambda: write_csv(baseline, folder), lambda: write_geojson(baseline, folder))
+    return baseline
+
+
 def _lines(spark: SparkSession, data_dir: str, delivery: DeliverySource) -> DataFrame:
     if delivery.folder:
         return read_delivered_files(spark, delivery.folder, delivery.epsg)
@@ -137,3 +195,8 @@ def _ingest(
 def _report_refused(files: DataFrame, folder: str, table: str) -> None:
     if n_files := write_table(files, folder, table).count():
         log.warning("%d files were refused; see %s in %s", n_files, table, folder)
+
+
+def _report_unreadable(counts: DataFrame, folder: str) -> None:
+    for layer, field, n_values in write_table(counts, folder, "unreadable_values").collect():
+        log.warning("%d values of %s in layer %s are unreadable", n_values, field, layer)

@@ -1,4 +1,4 @@
-"""The annual farmer survey: whom to visit, and in what order."""
+"""The annual farmer survey: whom to visit, in what order, and what the sample says of all."""
 
 from __future__ import annotations
 
@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landbase.config import CURRENT_EDITION, LAND_SOURCES, LandSource
 from landbase.operators.export import located_holdings
+from landbase.operators.groundwater import valid_samples, with_well_indicators
 from landbase.operators.routes import visiting_routes
-from landbase.operators.sampling import STRATUM, stratified_sample
+from landbase.operators.sampling import STRATUM, sample_estimates, stratified_sample
 from landbase.plans.inputs import Universe
 from landbase.sources.folders import output_folder, write_table
+from landbase.sources.tables import SAMPLES, read_wells
+from landbase.workspace import materialize
 
 
 def survey_sample(
@@ -41,6 +44,19 @@ def survey_routes(
     return visiting_routes(located_holdings(sample), team="seat_municipality")
 
 
+def survey_estimates(
+    spark: SparkSession,
+    data_dir: str,
+    sources: Sequence[LandSource] = LAND_SOURCES,
+    year: int = CURRENT_EDITION,
+) -> DataFrame:
+    """The sample expanded to farmed area, well owners and wells over the limit, with standard errors."""
+    wells = read_wells(spark, data_dir)
+    holdings = Universe(spark, data_dir, sources).baseline().select("holding_id", *STRATUM, "uaa_ha")
+    frame = materialize(with_well_indicators(holdings, wells, valid_samples(SAMPLES.read(spark, data_dir), wells)))
+    return sample_estimates(frame, stratified_sample(frame, year), ["uaa_ha", "has_well", "over_limit"])
+
+
 def _draw(universe: Universe, year: int) -> DataFrame:
     contact = ("holding_name", "seat_parish", "lat", "lon")
     return stratified_sample(universe.baseline().select("holding_id", *STRATUM, *contact), year)

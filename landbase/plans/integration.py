@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +16,13 @@ from landbase.config import (
     PlatformSource,
     RegistrySource,
 )
-from landbase.operators import identity, integration
-from landbase.operators.conform import as_doubles
+from landbase.operators import identity, integration, overlay
+from landbase.operators.conform import as_doubles, conform_columns, require_fields
 from landbase.plans.inputs import Platform, Registry, Universe
 from landbase.sources.folders import output_folder, write_table, write_tables
 from landbase.sources.geojson_files import write_geojson
 from landbase.sources.tables import read_declarations, read_wells
+from landbase.workspace import materialize
 
 
 def platform_harmonised(
@@ -38,6 +40,35 @@ def platform_harmonised(
     return write_table(plots, folder, "platform_harmonised")
 
 
+def platform_farm_register(
+    spark: SparkSession,
+    data_dir: str,
+    platform: PlatformSource = PLATFORM,
+    key_field: str | None = None,
+    numeric_key: bool = False,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Totals and seat of every platform farm under its own code, with or without a tax number.
+
+    ``key_field`` names another field to group by. Its values stay exactly as they are stored, unless
+    ``numeric_key`` asks for integers. Writes ``farm_register`` and ``plots_without_farm_code``, but
+    nothing if a key or an area cannot be read.
+    """
+    dump = Platform(spark, data_dir, platform)
+    require_fields(dump.requirements())
+    mapping = asdict(platform.plot_fields) | {"farm_key": key_field or platform.plot_fields.farm_code}
+    types = {"farm_key": "bigint"} if numeric_key else None
+    keyed = conform_columns(dump.plot_table, mapping, clean_keys=False, types=types)
+    plots = materialize(integration.harmonize_source(keyed, integration.crosswalk(dump.links), ["farm_key"]))
+    stored = write_tables(
+        spark,
+        output_folder(spark, output_dir, "platform_farm_register"),
+        farm_register=as_doubles(integration.farm_register(plots, "farm_key")).withColumnRenamed("farm_key", "farm_code"),
+        plots_without_farm_code=plots.where("farm_key IS NULL").drop("farm_key"),
+    )
+    return stored["farm_register"]
+
+
 def integrated_parcels(
     spark: SparkSession, data_dir: str, sources: Sequence[LandSource] = LAND_SOURCES
 ) -> DataFrame:
@@ -57,12 +88,13 @@ def integrated_baseline(
     ``integrated_baseline``, ``seats_geojson`` and, per platform, ``<name>_without_holding``.
     """
     universe = Universe(spark, data_dir, sources)
-    baseline = universe.baseline().select(*BASELINE_COLUMNS, "seat_municipality", "source")
-    unclaimed = {
-        f"{source.name}_without_holding": as_doubles(parcels.where("holding_id IS NULL"))
-        for source, parcels in zip(sources, universe.parcels_by_source.values(), strict=True)
-        if isinstance(source, PlatformSource)
+    platforms = {source.name for source in sources if isinstance(source, PlatformSource)}
+    land = {
+        name: materialize(parcels) if name in platforms else parcels
+        for name, parcels in universe.parcels_by_source.items()
     }
+    baseline = integration.integrated_baseline(land).select(*BASELINE_COLUMNS, "seat_municipality", "source")
+    unclaimed = {f"{name}_without_holding": as_doubles(land[name].where("holding_id IS NULL")) for name in platforms}
     folder = output_folder(spark, output_dir, "integrated_baseline")
     stored = write_tables(spark, folder, integrated_baseline=as_doubles(baseline), **unclaimed)
     write_geojson(stored["integrated_baseline"], folder)
@@ -89,6 +121,18 @@ def source_overlap(
     return as_doubles(integration.source_overlap(parcels, plots))
 
 
+def double_counted_land(
+    spark: SparkSession,
+    data_dir: str,
+    registry: RegistrySource = REGISTRY,
+    platform: PlatformSource = PLATFORM,
+) -> DataFrame:
+    """Platform-only holdings, and how many of their plots stand on land that the registry counts."""
+    plots = Universe(spark, data_dir, (registry, platform)).parcels().where(integration.is_from(platform.name))
+    records = Registry(spark, data_dir, registry).records
+    return as_doubles(overlay.double_counted_land(plots, records, registry.epsg))
+
+
 def holding_universe(
     spark: SparkSession,
     data_dir: str,
