@@ -10,23 +10,33 @@ without it is unfinished.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from landbase.functions.columns import named
 from landbase.llm.arrays import as_lists, portions
-from landbase.llm.frames import broadcast_if_small, texts_of
+from landbase.llm.frames import texts_of
 from landbase.llm.vocabulary import Vocabulary
+from landbase.operators.skew import broadcast_if_small
 from landbase.sources.folders import child
 
-_TOKENS = (
-    "doc_id bigint, shard int, start_in_shard bigint, end_in_shard bigint, n_tokens bigint,"
-    " token_ids array<int>"
+_TOKENS = pa.schema(
+    [
+        ("doc_id", pa.int64()),
+        ("shard", pa.int32()),
+        ("start_in_shard", pa.int64()),
+        ("end_in_shard", pa.int64()),
+        ("n_tokens", pa.int64()),
+        ("token_ids", pa.list_(pa.field("element", pa.int32(), nullable=False))),
+    ]
 )
+_FLAT_LISTS_SETTING = "spark.sql.parquet.writeLegacyFormat"
 _MANIFEST_ROW_BYTES = 64
 
 
@@ -52,7 +62,10 @@ class Layout:
             "compression": self.compression,
             "parquet.writer.version": "v2",
             "parquet.enable.dictionary": False,
-            "parquet.enable.dictionary#token_ids.list.element": self.encoding == "dictionary",
+            "parquet.enable.dictionary#token_ids.array": self.encoding == "dictionary",
+            "parquet.column.statistics.enabled#token_ids.array": False,
+            "parquet.size.statistics.enabled": False,
+            "parquet.compression.codec.zstd.level": 1,
             "parquet.dictionary.page.size": 4 << 20,
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
@@ -85,15 +98,16 @@ def write_token_files(
         n_before = 0
         for batch in portions(batches):
             ids, bounds = encoder().encode(batch["text"], end_id)
-            places = {"start_in_shard": n_before + bounds[:-1], "end_in_shard": n_before + bounds[1:]}
-            tokens = {"n_tokens": np.diff(bounds), "token_ids": as_lists(ids, bounds)}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "shard": batch["shard"], **places, **tokens})
+            places = [n_before + bounds[:-1], n_before + bounds[1:], np.diff(bounds)]
+            yield pa.record_batch([batch["doc_id"], batch["shard"], *places, as_lists(ids, bounds)], schema=_TOKENS)
             n_before += len(ids)
 
     order = ["doc_id", F.xxhash64("text")]
     shards = texts_of(docs).repartitionByRange(*([n_files] if n_files else []), *order)
     numbered = shards.sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
-    numbered.mapInArrow(tokenize, _TOKENS).write.options(**options).parquet(child(folder, "tokens"))
+    tokenized = numbered.mapInArrow(tokenize, from_arrow_schema(_TOKENS))
+    with _flat_lists(spark):
+        tokenized.write.options(**options).parquet(child(folder, "tokens"))
 
     files = TokenFiles(spark, folder)
     sizes = named(first_doc_id="min(doc_id)", last_doc_id="max(doc_id)", n_docs="count(*)", n_tokens="sum(n_tokens)")
@@ -112,7 +126,7 @@ class TokenFiles:
 
     def rows(self) -> DataFrame:
         """The rows as they are stored, with positions that count from the start of their file."""
-        return self.spark.read.schema(_TOKENS).parquet(child(self.folder, "tokens"))
+        return self.spark.read.schema(from_arrow_schema(_TOKENS)).parquet(child(self.folder, "tokens"))
 
     def manifest(self) -> DataFrame:
         """Each file's range of ids, its size, and the number of tokens before it."""
@@ -144,3 +158,14 @@ class TokenFiles:
         shards = broadcast_if_small(self.manifest().select("shard", "shard_start"), _MANIFEST_ROW_BYTES)
         placed = rows.join(shards, "shard")
         return placed.select("doc_id", *named(start="shard_start + start_in_shard"), "n_tokens", "token_ids")
+
+
+@contextmanager
+def _flat_lists(spark: SparkSession) -> Iterator[None]:
+    """Write a list as one repeated field, which readers also know. A group per element doubles the work."""
+    before = spark.conf.get(_FLAT_LISTS_SETTING)
+    spark.conf.set(_FLAT_LISTS_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FLAT_LISTS_SETTING, before)

@@ -1,9 +1,9 @@
 """Turning texts into the token ids of a public vocabulary, tokenising each distinct word once.
 
-Common tokenizers never let a token span the point before a single space, or either side of a single
-line feed. Texts are cut there, and the ids of each piece are remembered, which is several times faster
-than tokenising every occurrence. A vocabulary for which a probe shows this to change the ids gets whole
-texts instead.
+Common tokenizers never let a token span the point before a single space, either side of a single line
+feed, or the point between a word and its comma or full stop. Texts are cut there, and the ids of each
+piece are remembered, which is several times faster than tokenising every occurrence. A vocabulary for
+which a probe shows this to change the ids gets whole texts instead.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ _N_SLOTS = 1 << 22
 _MAX_REMEMBERED_IDS = 1 << 24
 
 _WORDS_PER_CALL = 256
-_SEPARATOR = " ~\n"
 
 # The bytes with which the UTF-8 form of a white-space character can begin.
 _SPACE_LEAD_BYTES = (*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3)
@@ -91,9 +90,10 @@ class Encoder:
             whole = self._tokenize
             self.id_of = tokenizer.token_to_id
 
-        self._separator = self._tokenize(_SEPARATOR)
+        self._mark, self._separator = ("\n", "\n") if self._tokenize("\n") else ("~", " ~ ")
+        self._separator_ids = self._tokenize(self._separator)
         self._forget_words()
-        self._goes_by_word = bool(self._separator) and (
+        self._goes_by_word = len(self._separator_ids) == 1 and (
             self._encode_by_word([self._prefix + _PROBE.encode()])[0].tolist() == whole(_PROBE)
         )
         if not self._goes_by_word:
@@ -131,7 +131,8 @@ class Encoder:
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> np.ndarray:
         # Outer white space, but for one leading space, could run into a separator. Such words go one by one.
-        is_bare = np.array([word != " " and word.strip() == word.removeprefix(" ") for word in words])
+        mark = self._mark
+        is_bare = np.array(["" != word.strip() == word.removeprefix(" ") and mark not in word for word in words])
         order, n_spaced = np.argsort(is_bare, kind="stable"), np.count_nonzero(~is_bare)
         words = [words[place] for place in order.tolist()]
         calls = pairwise([*range(n_spaced, len(words), _WORDS_PER_CALL), len(words)])
@@ -149,13 +150,12 @@ class Encoder:
         return entries
 
     def _tokenize_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """One call for many words, told apart by a separator unless one of them has its first token."""
-        ids = np.array(self._tokenize(_SEPARATOR.join([*words, ""])), np.int32)
-        stops = np.flatnonzero(ids == self._separator[0])
+        """One call for many words, told apart by a separator unless one of them has its token."""
+        ids = np.array(self._tokenize(self._separator.join([*words, ""])), np.int32)
+        stops = np.flatnonzero(ids == self._separator_ids[0])
         if len(stops) != len(words):
             return self._tokenize_each(words)
-        width = np.full(len(stops), len(self._separator))
-        return np.delete(ids, ranges(stops, width)), np.diff(stops + width, prepend=0) - width
+        return np.delete(ids, stops), np.diff(stops, prepend=-1) - 1
 
     def _tokenize_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lists = [self._tokenize(text) for text in texts]
@@ -169,7 +169,7 @@ class Encoder:
 
 
 def _cuts(chars: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The ends of the texts, the point before each single space, and both sides of each single line feed."""
+    """The ends of the texts, and the points within them that no token spans."""
     begins_space = np.zeros(256, bool)
     begins_space[list(_SPACE_LEAD_BYTES)] = True
     is_cut = np.zeros(len(chars) + 1, bool)
@@ -179,4 +179,7 @@ def _cuts(chars: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     feeds = np.flatnonzero((here == 0x0A) & (before > 0x20) & (before < 0x7F)) + 1
     spaces, feeds = (at[~(begins_space[chars[at + 1]] | is_cut[at + 1])] for at in (spaces, feeds))
     is_cut[spaces] = is_cut[feeds] = is_cut[feeds + 1] = True
+    stops = np.flatnonzero(((here == ord(",")) | (here == ord("."))) & is_cut[2:-1]) + 1
+    letters = chars[stops - 1] | 0x20
+    is_cut[stops[(letters >= ord("a")) & (letters <= ord("z"))]] = True
     return np.flatnonzero(is_cut)

@@ -16,7 +16,7 @@ from landbase.llm.vocabulary import Encoder, Vocabulary
 from tests.llm.support import ODD_TEXTS, prose, token_ids
 
 FILES = ("byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model")
-TRICKY = st.lists(st.sampled_from([*"    \n\t\r~'s1.aAé́  \u0085\x1c▁東😀", "the", "'ll"])).map("".join)
+TRICKY = st.lists(st.sampled_from([*"    \n\t\r~'s1.,aAé́  \u0085\x1c▁東😀", "the", "'ll"])).map("".join)
 
 
 @cache
