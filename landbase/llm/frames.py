@@ -7,13 +7,9 @@ from pyspark.sql import functions as F
 
 from landbase.functions.columns import Expression, named
 
-BROADCAST_BYTES_SETTING = "spark.landbase.broadcastBytes"
-
 # A null text is an empty one, and bytes that are not UTF-8 become the replacement character.
 WHOLE_TEXT = "coalesce(make_valid_utf8(text), '')"
 
-_DEFAULT_BROADCAST_BYTES = 32 << 20
-
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and a ``text`` that is never null."""
@@ -35,14 +31,3 @@ def unpacked(table: DataFrame, **results: Expression) -> DataFrame:
 def let(name: str, value: str, body: str) -> str:
     """Compute a value once for all its uses. Spark would repeat it for each use inside a lambda."""
     return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def broadcast_if_small(stored: DataFrame, bytes_per_row: str | int) -> DataFrame:
-    """Measure a stored table, and mark it for broadcast if it is small and for a shuffle otherwise.
-
-    Spark's own estimate is the size of the compressed files, and its limit is too low to spare a
-    corpus from being shuffled for the sake of a list of ids.
-    """
-    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    n_bytes = stored.selectExpr(f"coalesce(sum({bytes_per_row}), 0)").first()[0]
-    return stored.hint("broadcast" if n_bytes <= limit else "merge")

@@ -22,11 +22,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from landbase.functions.columns import computed, named
 from landbase.llm.arrays import bounds_of, from_lists, owners, portions, ranges
-from landbase.llm.frames import WHOLE_TEXT, broadcast_if_small, texts_of, whole_row
+from landbase.llm.frames import WHOLE_TEXT, texts_of, whole_row
 from landbase.llm.partenum import ShingleSets, Similarity
 from landbase.llm.shared_signatures import candidate_cells
 from landbase.operators.components import connected_components
-from landbase.operators.skew import lookup_join
+from landbase.operators.skew import broadcast_if_small, lookup_join
 from landbase.workspace import materialize, materialize_as_table
 
 TILE_BYTES = 8 << 20

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landbase.functions.columns import Expression, computed, named, quoted
-from landbase.llm.frames import broadcast_if_small, unpacked, whole_row
-from landbase.operators.skew import lookup_join
+from landbase.llm.frames import unpacked, whole_row
+from landbase.operators.skew import broadcast_if_small, lookup_join
 from landbase.workspace import materialize_as_table
 
 WORD_COUNT = r"regexp_count(text, r'[^\x20\x09-\x0D]+')"

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landbase.functions.columns import computed, named
-from landbase.llm.frames import broadcast_if_small, unpacked, whole_row
+from landbase.llm.frames import unpacked, whole_row
 from landbase.llm.text_measures import MEASURES, text_measures
 from landbase.llm.vocabulary import Vocabulary
-from landbase.operators.skew import lookup_join
+from landbase.operators.skew import broadcast_if_small, lookup_join
 from landbase.workspace import materialize_as_table
 
 _BANDED = ("chars_per_token", "fallback_share", "token_entropy")

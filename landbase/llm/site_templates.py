@@ -18,10 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from landbase.functions.columns import named
 from landbase.llm.arrays import in_slices
-from landbase.llm.frames import broadcast_if_small
 from landbase.llm.html_page import Element, Page, digest_of, furniture_and_articles
 from landbase.llm.urls import host_of
-from landbase.operators.skew import lookup_join
+from landbase.operators.skew import broadcast_if_small, lookup_join
 from landbase.workspace import materialize_as_table
 
 _HASHED = pa.schema({"host": pa.string(), "article": pa.int64(), "subtrees": pa.list_(pa.int64())})

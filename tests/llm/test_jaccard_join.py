@@ -14,9 +14,9 @@ import pytest
 
 from landbase.llm import jobs, shared_signatures, sql
 from landbase.llm.arrays import bounds_of
-from landbase.llm.frames import BROADCAST_BYTES_SETTING
 from landbase.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
 from landbase.llm.partenum import ENTRY, ShingleSets, Similarity
+from landbase.operators.skew import BROADCAST_BYTES_SETTING
 from tests.llm.support import by_sql, documents, odd_rows, prose, with_clashes, words_of
 from tests.support.compare import assert_same_rows, rows
 from tests.support.settings import spark_settings

@@ -9,8 +9,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from landbase.llm import jobs
-from landbase.llm.frames import BROADCAST_BYTES_SETTING
 from landbase.llm.mixing import Mixture, Recipe
+from landbase.operators.skew import BROADCAST_BYTES_SETTING
 from tests.llm.support import frame, odd_rows, plan_of, records, stored, with_clashes, words_of
 from tests.support.compare import by_key, rows
 from tests.support.settings import spark_settings

@@ -10,9 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from landbase.llm import jobs
-from landbase.llm.frames import BROADCAST_BYTES_SETTING
 from landbase.llm.html_page import Page
 from landbase.llm.site_templates import extract_main_text, learn_templates, main_text
+from landbase.operators.skew import BROADCAST_BYTES_SETTING
 from tests.llm.support import frame, prose, records, stored, with_clashes
 from tests.support.compare import assert_same_rows, by_key
 from tests.support.settings import spark_settings

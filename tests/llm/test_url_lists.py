@@ -6,8 +6,8 @@ import random
 import re
 from datetime import UTC, datetime, timedelta
 
-from landbase.llm.frames import BROADCAST_BYTES_SETTING
 from landbase.llm.url_lists import judge_captures, unusable_entries, validity_intervals
+from landbase.operators.skew import BROADCAST_BYTES_SETTING
 from tests.llm.support import frame, plan_of, records, with_clashes
 from tests.support.compare import assert_same_rows, rows
 from tests.support.settings import spark_settings
