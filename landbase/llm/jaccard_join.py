@@ -103,7 +103,8 @@ class _Candidates:
 
         shortest = f"min(struct(n_bytes + {_BYTES_PER_SET} AS weight, row_key))"
         sets = rows.groupBy("set_key", "fingerprint").agg(*named(text=shortest))
-        members = materialize_as_table(cells.join(sets, "set_key").select("cell", "fingerprint", "signatures", "text.*"))
+        members = cells.join(sets, "set_key").select("cell", "fingerprint", "signatures", "text.*")
+        members = materialize_as_table(members)
         wanted = texts.join(broadcast_if_small(members.select("row_key"), _KEY_ROW_BYTES), "row_key", "left_semi")
         return cls(similarity, tile_bytes, rows, members, wanted.select("row_key", "text").dropDuplicates(["row_key"]))
 

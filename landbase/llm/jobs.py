@@ -60,8 +60,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     by_pattern = listed(f"filter(secrets, s -> s.kind != '{RANDOM_KIND}')")
     counts = {f"n_{pattern.kind}": count(pattern.kind) for pattern in PATTERNS}
-    report = named(**counts, base_sha256=f"sha2({by_pattern}, 256)", spans=listed("secrets"), n_random=count(RANDOM_KIND))
-    return found.select("doc_id", *report)
+    lists = named(base_sha256=f"sha2({by_pattern}, 256)", spans=listed("secrets"))
+    return found.select("doc_id", *named(**counts), *lists, *named(n_random=count(RANDOM_KIND)))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

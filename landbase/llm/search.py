@@ -54,7 +54,8 @@ def search(
         record(id="query_id", terms="terms.term", weights="terms.weight", idfs="terms.idf").alias("query"),
     )
     to_blocks = index.shards.select(
-        *named(block=f"explode(sequence(0, {n_blocks - 1}))", lane=f"turn % {n_lanes}", shard=F.struct(*index.shards.columns))
+        *named(block=f"explode(sequence(0, {n_blocks - 1}))", lane=f"turn % {n_lanes}"),
+        F.struct(*index.shards.columns).alias("shard"),
     )
     tasks = (
         to_lanes.unionByName(to_blocks, allowMissingColumns=True)

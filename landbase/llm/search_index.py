@@ -23,8 +23,9 @@ from landbase.llm.frames import texts_of
 from landbase.llm.words import Words, is_alphanumeric
 from landbase.sources.folders import child
 
-# Documents are numbered within their shard. The posting lists follow the order of the sorted terms,
-# and are packed as little-endian unsigned integers: 16 bits for a document, 32 for a frequency.
+# A shard's turn serves to deal shards evenly to tasks. Its documents are numbered within it. The posting
+# lists follow the order of the sorted terms, and are packed as little-endian unsigned integers: 16 bits
+# for a document, 32 for a frequency.
 SHARD = pa.schema(
     {
         "turn": pa.int32(),
@@ -39,6 +40,11 @@ SHARD = pa.schema(
     }
 )
 _MAX_SHARD_DOCUMENTS = 1 << 15
+_ONE_ROW_PER_GROUP = {
+    "parquet.block.size": 1 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
 
 
 @dataclass(frozen=True)
@@ -70,10 +76,9 @@ class SearchIndex:
 
         spark, schema = docs.sparkSession, from_arrow_schema(SHARD)
         shards = texts_of(docs).where("doc_id IS NOT NULL").mapInArrow(invert, schema)
-        # Rows are large, so each gets a row group of its own.
-        layout = {"parquet.block.size": 1 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
-        shards.write.options(**layout).parquet(child(folder, "shards"))
-        lists = spark.read.schema(schema).parquet(child(folder, "shards")).select(F.inline(F.arrays_zip("terms", "list_sizes")))
+        shards.write.options(**_ONE_ROW_PER_GROUP).parquet(child(folder, "shards"))
+        stored = spark.read.schema(schema).parquet(child(folder, "shards"))
+        lists = stored.select(F.inline(F.arrays_zip("terms", "list_sizes")))
         terms = lists.groupBy(F.col("terms").alias("term")).agg(F.sum("list_sizes").alias("n_documents"))
         terms.write.parquet(child(folder, "terms"))
         return cls.open(spark, folder)
@@ -105,4 +110,5 @@ def _shard(
     lists = (doc_ids[by_length], lengths[by_length], np.sort(distinct), np.bincount(term_ranks).astype(np.int32))
     totals = ([turn], [len(doc_ids)], [lengths.sum()])
     postings = ([documents[order].astype("<u2").tobytes()], [frequencies[order].tobytes()])
-    return pa.record_batch([*totals, *(as_lists(values, [0, len(values)]) for values in lists), *postings], schema=SHARD)
+    listed = (as_lists(values, [0, len(values)]) for values in lists)
+    return pa.record_batch([*totals, *listed, *postings], schema=SHARD)

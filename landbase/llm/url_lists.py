@@ -122,5 +122,6 @@ def _as_of_join(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     scales_in_use = F.lit(scaled.agg(F.collect_set("scale")).first()[0]).cast("array<int>")
 
     listed = lookup_join(probes, filed.select("pattern"), ["pattern"], "left_semi")
-    placed = listed.withColumn("scale", F.explode(scales_in_use)).withColumn("cell", F.expr("shiftright(instant, scale)"))
+    on_scales = listed.withColumn("scale", F.explode(scales_in_use))
+    placed = on_scales.withColumns(computed(cell="shiftright(instant, scale)"))
     return lookup_join(placed, filed, ["pattern", "scale", "cell"], "inner").where("instant BETWEEN begin AND stop - 1")

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from landbase.llm.arrays import bounds_of, places_in, ranges
+from landbase.llm.arrays import bounds_of, owners, places_in, ranges
 
 SCORE_UNIT = 2.0**-24
 
@@ -60,7 +60,9 @@ class TopK:
 class Shard:
     """A shard's postings for the terms of some queries, scored with the statistics of the whole corpus."""
 
-    def __init__(self, row: pa.StructScalar, terms: np.ndarray, idfs: np.ndarray, mean_length: float, bm25: Bm25) -> None:
+    def __init__(
+        self, row: pa.StructScalar, terms: np.ndarray, idfs: np.ndarray, mean_length: float, bm25: Bm25
+    ) -> None:
         self._doc_ids, lengths = row["doc_ids"].values.to_numpy(), row["doc_lengths"].values.to_numpy()
         self._n_places = -(-len(lengths) // _BLOCK_SIZE) * _BLOCK_SIZE
         stored_sizes = row["list_sizes"].values.to_numpy().astype(np.int64)
@@ -73,8 +75,10 @@ class Shard:
         self._documents = np.frombuffer(row["documents"].as_buffer(), "<u2")[postings].astype(np.int64)
         frequencies = np.frombuffer(row["frequencies"].as_buffer(), "<u4")[postings]
         damping = bm25.k1 * (1 - bm25.b + bm25.b * lengths / mean_length)
-        scores = np.repeat(idfs, self._sizes) * frequencies * (bm25.k1 + 1) / (frequencies + damping[self._documents])
-        self._scores = np.ceil(scores / SCORE_UNIT)
+        self._scores = np.repeat(idfs * (bm25.k1 + 1) / SCORE_UNIT, self._sizes)
+        self._scores *= frequencies
+        self._scores /= damping[self._documents] + frequencies
+        np.ceil(self._scores, out=self._scores)
         self._list_maxima = np.zeros(len(terms))
         self._list_maxima[found] = np.maximum.reduceat(self._scores, self._starts[found])
 
@@ -83,7 +87,7 @@ class Shard:
         self._long_number[long] = np.arange(len(long))
         postings = ranges(self._starts[long], self._sizes[long])
         self._long_lists = np.zeros((self._n_places, len(long)))
-        self._long_lists[self._documents[postings], np.repeat(np.arange(len(long)), self._sizes[long])] = self._scores[postings]
+        self._long_lists[self._documents[postings], owners(bounds_of(self._sizes[long]))] = self._scores[postings]
         blocks = self._long_lists.reshape(self._n_places // _BLOCK_SIZE, _BLOCK_SIZE, len(long))
         self._block_maxima = np.ascontiguousarray(blocks.max(axis=1).T)
 
