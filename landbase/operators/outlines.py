@@ -116,7 +116,11 @@ def _border_rings(polygons: DataFrame) -> DataFrame:
     area = over_edges("(p[0] + q[0] - 2 * ring[0][0]) * (q[1] - p[1]) / 2")
     length = over_edges("hypot(q[0] - p[0], q[1] - p[1])")
     measured = f"sort_array(transform(rings, ring -> struct({area} AS area, {length} AS length, ring AS ring)), false)"
-    sides = {f"{axis}{end}": f"array_{end}(transform(ring, p -> p[{i}]))" for end in ("min", "max") for i, axis in enumerate("xy")}
+    sides = {
+        f"{axis}{end}": f"array_{end}(transform(ring, p -> p[{i}]))"
+        for end in ("min", "max")
+        for i, axis in enumerate("xy")
+    }
     rings = materialize(borders).select(*_TOGETHER, "patch", F.posexplode(F.expr(measured))).select(
         *_TOGETHER, "patch", "col.*", *named(ring_id="struct(patch, pos)", largest="struct(patch, 0 AS pos)")
     )

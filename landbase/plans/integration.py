@@ -60,10 +60,11 @@ def platform_farm_register(
     types = {"farm_key": "bigint"} if numeric_key else None
     keyed = conform_columns(dump.plot_table, mapping, clean_keys=False, types=types)
     plots = materialize(integration.harmonize_source(keyed, integration.crosswalk(dump.links), ["farm_key"]))
+    register = as_doubles(integration.farm_register(plots, "farm_key"))
     stored = write_tables(
         spark,
         output_folder(spark, output_dir, "platform_farm_register"),
-        farm_register=as_doubles(integration.farm_register(plots, "farm_key")).withColumnRenamed("farm_key", "farm_code"),
+        farm_register=register.withColumnRenamed("farm_key", "farm_code"),
         plots_without_farm_code=plots.where("farm_key IS NULL").drop("farm_key"),
     )
     return stored["farm_register"]

@@ -57,8 +57,9 @@ def scan_spatial_layer(
     elif file_format == "geojson":
         reader = reader.schema(f"{_CRS}, features array<struct<{_FEATURE}>>")
         files = reader.json(path, multiLine=True, mode="FAILFAST")
-        if epsg and (other := files.where(f"crs IS NOT NULL AND NOT {_DECLARED_EPSG} <=> {epsg}").select("crs.*").first()):
-            raise CoordinateSystemError(f"Layer {layer} is set to EPSG:{epsg} but declares {other.properties}")
+        declared = files.select("crs").where("crs IS NOT NULL")
+        if epsg and (other := declared.where(f"NOT {_DECLARED_EPSG} <=> {epsg}").first()):
+            raise CoordinateSystemError(f"Layer {layer} is set to EPSG:{epsg} but declares {other.crs.properties}")
         rows = files.select(F.inline("features"))
     elif file_format == "csv":
         rows = reader.options(**CSV_READ_OPTIONS).csv(path, multiLine=multi_line_csv)

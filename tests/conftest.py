@@ -49,13 +49,13 @@ def tiny_tasks(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_zone() -> str:
     """A realistic zone of about 4,000 parcels."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given_zone("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_zone() -> str:
     """A realistic zone of about 40,000 parcels, which is enough to judge a model."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _given_zone("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -75,3 +75,9 @@ def worked_zone(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The registry whose results were worked out by hand."""
     layers = {"parcels": worked_example.PARCELS, "subparcels": worked_example.SUBPARCELS}
     return write_tables(tmp_path_factory.mktemp("worked"), **layers)
+
+
+def _given_zone(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample zone {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))

@@ -73,7 +73,8 @@ def test_one_large_csv_file_can_be_read_by_several_tasks(spark, tmp_path):
     export_layer(tmp_path / "subparcels.csv", SUBPARCELS * 200)
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
         layer = scan_attribute_layer(spark, str(tmp_path), "subparcels", multi_line_csv=False)
-        n_rows, n_tasks = layer.selectExpr("spark_partition_id() AS task").selectExpr("count(*)", "max(task) + 1").first()
+        tasks = layer.selectExpr("spark_partition_id() AS task")
+        n_rows, n_tasks = tasks.selectExpr("count(*)", "max(task) + 1").first()
     assert n_rows == 4_000 and n_tasks > 3
 
 
