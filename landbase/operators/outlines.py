@@ -134,7 +134,7 @@ def _hosts(rings: DataFrame) -> DataFrame:
     # The largest shell is the default, so the long border of a patch is not walked for each of its holes.
     shells = rings.where("area > 0 AND ring_id != largest")
     inside = meeting_boxes(holes, shells, CELL_M, ["patch"]).where(
-        contains("array(array(right.ring))", "left.box.xmin", "left.box.ymin")
+        contains(F.array(F.array("right.ring")), "left.box.xmin", "left.box.ymin")
     )
     return inside.groupBy("left.ring_id").agg(*named(host="max(right.ring_id)"))
 

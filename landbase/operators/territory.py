@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landbase.functions.columns import named, quoted
-from landbase.functions.numbers import ROW_COUNT, count_sum, exact_sum, percent, ratio
+from landbase.functions.numbers import count_sum, exact_sum, percent, ratio, times
 from landbase.functions.sphere import distance_m
 from landbase.operators.export import located_holdings
 from landbase.operators.integration import is_from
@@ -125,7 +125,7 @@ def holding_size_distribution(baseline: DataFrame) -> DataFrame:
         above = f"max(double(uaa_ha)) FILTER (WHERE rank = ceil({position}))"
         return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
 
-    half_of_all_differences = f"sum(cast(2 * rank - n - 1 AS {ROW_COUNT}) * uaa_ha)"
+    half_of_all_differences = f"sum({times('uaa_ha', '2 * rank - n - 1')})"
     return ranked.groupBy(*group).agg(
         *named(
             n_holdings="count(*)",

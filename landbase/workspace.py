@@ -58,7 +58,7 @@ def materialize_as_table(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     shared_folder(spark)
     path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
-    table.write.parquet(path)
+    table.write.parquet(path, compression="zstd")
     file_system, written = hadoop_path(spark, path)
     file_system.deleteOnExit(written)
     return spark.read.schema(table.schema).parquet(path)
