@@ -17,7 +17,7 @@ from landbase.functions.columns import computed, named, quoted, record
 from landbase.functions.numbers import exact_sum, hectares, percent, round_half_even
 from landbase.functions.sphere import IS_POSITION
 from landbase.functions.text import tax_number
-from landbase.operators.seats import holding_baseline
+from landbase.operators.seats import best_source_baseline, holding_baseline, place_summaries
 from landbase.operators.skew import lookup_join
 from landbase.operators.surface import PARCEL_TYPES, complete_parcels, with_holding
 
@@ -80,11 +80,15 @@ def stack_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 def integrate_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Every holding's parcels from the best source that has it, with that ``source``."""
-    tagged = [_tagged(*source) for source in sources.items()]
-    kept = tagged[:1]
-    for i, parcels in enumerate(tagged[1:], start=1):
-        known = reduce(DataFrame.union, (better.select("holding_id") for better in tagged[:i]))
-        kept.append(lookup_join(parcels, known.distinct(), ["holding_id"], "left_anti"))
+    return without_overlap([_tagged(*source) for source in sources.items()])
+
+
+def without_overlap(best_first: Sequence[DataFrame]) -> DataFrame:
+    """The union of the tables, in which each holding has only its rows from the first that has any."""
+    kept = [best_first[0]]
+    for i, rows in enumerate(best_first[1:], start=1):
+        known = reduce(DataFrame.union, (better.select("holding_id") for better in best_first[:i]))
+        kept.append(lookup_join(rows, known.distinct(), ["holding_id"], "left_anti"))
     return reduce(DataFrame.unionByName, kept)
 
 
@@ -101,7 +105,7 @@ def keep_best_source(holdings: DataFrame, priority: Sequence[str]) -> DataFrame:
 
 def integrated_baseline(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The baseline of the integrated parcels, with each holding's ``source``."""
-    return keep_best_source(holding_baseline(stack_sources(sources), by=["source"]), list(sources))
+    return best_source_baseline(place_summaries(stack_sources(sources), ["source", "parish"]), list(sources))
 
 
 def source_contribution(holdings: DataFrame, sources: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landbase.config import BASELINE_COLUMNS
-from landbase.functions.columns import named
+from landbase.functions.columns import computed, named, quoted
 from landbase.functions.numbers import count_sum, exact_sum, non_uaa_area, uaa_share
 from landbase.operators.ordering import OrderedGroups
 from landbase.operators.skew import lookup_join
@@ -55,26 +55,35 @@ def holding_baseline(parcels: DataFrame, borrow: bool = True, by: Sequence[str]
     With ``borrow``, a label, declared area or position that the seat parcel lacks comes from the
     next-ranked parcel of the dominant parish that has it. ``by`` names further key columns.
     """
-    keys = ["holding_id", *by]
-    per_parish = (
-        with_holding(complete_parcels(parcels))
-        .groupBy(*keys, "parish")
-        .agg(*named(**_TOTALS, **_seat_measures(borrow)))
-    )
-    # The position has an aggregate of its own, so that a job that needs none never reads a shape.
-    holdings = per_parish.groupBy(*keys).agg(
-        *named(
-            first_named="min(first_named)",
-            **_AREA_SUMS,
-            **{name: f"sum({name})" for name in _COUNTS},
-            n_parishes="count(parish)",
-            seat=of_dominant_parish(f"struct({_SEAT_PARISH}, parcel.*)"),
-            details=of_dominant_parish("struct(seat_parcel_label, seat_parcel_area_ha)"),
-            position=of_dominant_parish("position"),
-        )
-    )
-    unpacked = holdings.select("*", "seat.*", "details.*", "position.*", *_derived_totals())
-    return unpacked.select(*by, *BASELINE_COLUMNS, "seat_municipality", "n_parishes")
+    per_parish = _with_winners(place_summaries(parcels, [*by, "parish"], borrow))
+    return _as_baseline(per_parish.groupBy("holding_id", *by).agg(*named(**_holding_figures())), by)
+
+
+def place_summaries(parcels: DataFrame, by: Sequence[str], borrow: bool = True) -> DataFrame:
+    """One row per holding and value of ``by``: its totals there, and its contenders for the seat."""
+    held = with_holding(complete_parcels(parcels))
+    return held.groupBy("holding_id", *by).agg(*named(**_TOTALS, **_contenders(borrow)))
+
+
+def merge_summaries(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``place_summaries`` under fewer keys, without going back to the parcels."""
+    best = {name: f"min({name})" for name in _contenders()}
+    return summaries.groupBy("holding_id", *by).agg(*named(**_summed_totals(), **best))
+
+
+def best_source_baseline(per_parish: DataFrame, priority: Sequence[str]) -> DataFrame:
+    """From summaries by ``source`` and parish, each holding's baseline row in the first source that has it.
+
+    All sources are totalled side by side in one aggregation, so choosing takes no shuffle of its own.
+    """
+    figures = {name: _holding_figures(f"source = {name}") | {"source": name} for name in map(quoted, priority)}
+
+    def of_best_source(figure: str) -> str:
+        cases = (f"WHEN bool_or(source = {name}) THEN {own[figure]}" for name, own in figures.items())
+        return f"CASE {' '.join(cases)} END"
+
+    chosen = {figure: of_best_source(figure) for figure in ("source", *_holding_figures())}
+    return _as_baseline(_with_winners(per_parish).groupBy("holding_id").agg(*named(**chosen)), ["source"])
 
 
 def holding_totals(parcels: DataFrame) -> DataFrame:
@@ -102,9 +111,9 @@ def dominant_parish(holding_parishes: DataFrame) -> DataFrame:
     return holding_parishes.groupBy("holding_id").agg(*best).select("holding_id", "best.*")
 
 
-def of_dominant_parish(value: str) -> str:
+def of_dominant_parish(value: str, among: str = "true") -> str:
     """Aggregate over a holding's rows per parish: the value in its dominant parish, if it has one."""
-    return _of_largest(value, tie_key="parish", among="parish IS NOT NULL")
+    return f"({_largest(value, 'parish', f'parish IS NOT NULL AND {among}')}).value"
 
 
 def attach_seat_parish(parcels: DataFrame, dominant: DataFrame) -> DataFrame:
@@ -119,28 +128,57 @@ def seat_candidates(tagged_parcels: DataFrame) -> DataFrame:
 
 def seat_parcel(candidates: DataFrame, borrow: bool = True) -> DataFrame:
     """Each holding's seat parcel among its candidates, with its municipality, label, areas and position."""
-    seats = candidates.groupBy("holding_id").agg(*named(**_seat_measures(borrow)))
+    seats = _with_winners(candidates.groupBy("holding_id").agg(*named(**_contenders(borrow))))
     return seats.select("holding_id", "parcel.*", "seat_parcel_label", "seat_parcel_area_ha", "position.*")
 
 
-def _seat_measures(borrow: bool) -> dict[str, str]:
-    """Aggregates over the parcels of one parish: the seat that they would give."""
+def _contenders(borrow: bool = True) -> dict[str, str]:
+    """Aggregates over parcels: each part of the seat that they would give, with the rank of its parcel."""
 
     def borrowable(value: str, needs: str) -> str:
-        return _of_largest(value, "parcel_id", among=f"{needs} IS NOT NULL" if borrow else "true")
+        return _largest(value, "parcel_id", among=f"{needs} IS NOT NULL" if borrow else "true")
 
     return {
-        "parcel": _of_largest(f"struct({_SEAT_PARCEL})", "parcel_id"),
+        "parcel": _largest(f"struct({_SEAT_PARCEL})", "parcel_id"),
         "seat_parcel_label": borrowable("parcel_label", needs="parcel_label"),
         "seat_parcel_area_ha": borrowable("double(area_ha)", needs="area_ha"),
         "position": borrowable("struct(lat, lon)", needs="lon"),
     }
 
 
-def _of_largest(value: str, tie_key: str, among: str = "true") -> str:
-    """Aggregate: the value on the largest of the rows that meet the condition ``among``."""
+def _largest(value: str, tie_key: str, among: str = "true") -> str:
+    """Aggregate: the sort keys and ``value`` of the largest of the rows that meet the condition ``among``."""
     order = ", ".join([*_LARGEST_FIRST, tie_key])
-    return f"(min(struct({order}, {value} AS value)) FILTER (WHERE {among})).value"
+    return f"min(struct({order}, {value} AS value)) FILTER (WHERE {among})"
+
+
+def _with_winners(summaries: DataFrame) -> DataFrame:
+    return summaries.withColumns(computed(**{name: f"{name}.value" for name in _contenders()}))
+
+
+def _summed_totals(among: str = "true") -> dict[str, str]:
+    return {
+        "first_named": f"min(first_named) FILTER (WHERE {among})",
+        **{name: exact_sum(name, among) for name in _AREA_SUMS},
+        **{name: count_sum(name, among) for name in _COUNTS},
+    }
+
+
+def _holding_figures(among: str = "true") -> dict[str, str]:
+    """Aggregates over a holding's rows per parish."""
+    # The position has an aggregate of its own, so that a job that needs none never reads a shape.
+    return {
+        **_summed_totals(among),
+        "n_parishes": f"count(parish) FILTER (WHERE {among})",
+        "seat": of_dominant_parish(f"struct({_SEAT_PARISH}, parcel.*)", among),
+        "details": of_dominant_parish("struct(seat_parcel_label, seat_parcel_area_ha)", among),
+        "position": of_dominant_parish("position", among),
+    }
+
+
+def _as_baseline(holdings: DataFrame, by: Sequence[str]) -> DataFrame:
+    unpacked = holdings.select("*", "seat.*", "details.*", "position.*", *_derived_totals())
+    return unpacked.select(*by, *BASELINE_COLUMNS, "seat_municipality", "n_parishes")
 
 
 def _derived_totals() -> list[Column]:

@@ -13,7 +13,7 @@ from landbase.functions.sphere import distance_m
 from landbase.operators.export import located_holdings
 from landbase.operators.integration import is_from
 from landbase.operators.ordering import OrderedGroups
-from landbase.operators.seats import holding_baseline
+from landbase.operators.seats import holding_baseline, place_summaries
 from landbase.operators.skew import lookup_join
 from landbase.workspace import materialize
 
@@ -22,15 +22,19 @@ SIZE_QUANTILES = {"p25_ha": 0.25, "median_ha": 0.5, "p75_ha": 0.75, "p90_ha": 0.
 
 def territorial_rollup(parcels: DataFrame) -> DataFrame:
     """Totals per parish, per municipality and for the zone, counting land where it lies."""
+    return roll_up_places(place_summaries(parcels, ["municipality", "parish"]))
+
+
+def roll_up_places(summaries: DataFrame) -> DataFrame:
+    """The ``territorial_rollup`` from each holding's summaries by municipality and parish."""
     sums = {
         "uaa_ha": exact_sum("uaa_ha"),
         "area_ha": exact_sum("area_ha"),
         **{name: count_sum(name) for name in ("n_parcels", "n_subparcels", "n_uaa_subparcels")},
     }
-    counted = parcels.withColumn("n_parcels", F.lit(1))
-    per_holding = counted.groupBy("municipality", "parish", "holding_id").agg(*named(**sums))
+    per_holding = summaries.select("municipality", "parish", "holding_id", *sums)
     # Spark rolls no rows up to no rows; one blank row makes sure of the zone's.
-    blank = parcels.sparkSession.range(1, numPartitions=1).selectExpr("0 AS n_parcels")
+    blank = summaries.sparkSession.range(1, numPartitions=1).selectExpr("0 AS n_parcels")
     level = "CASE grouping_id() WHEN 0 THEN 'parish' WHEN 1 THEN 'municipality' ELSE 'zone' END"
     return (
         per_holding.unionByName(blank, allowMissingColumns=True)

@@ -22,24 +22,31 @@ def edition_report(
 ) -> DataFrame:
     """Regenerate all report tables from one reading of the sources, and return the indicators.
 
+    The parcels are reduced at once to a row per source, holding and place, and all tables come from those.
     Writes ``indicators``, ``territorial_totals``, ``uaa_by_municipality``, ``seat_density``,
     ``holdings_by_municipality`` and, per registry, ``<name>_unreviewed_classes``.
     """
     universe = Universe(spark, data_dir, sources)
     names = universe.names
-    land = universe.parcels().drop("holding_name", "parcel_label")
+    land = integration.stack_sources(universe.parcels_by_source).drop("holding_name", "parcel_label")
     folder = output_folder(spark, output_dir, "edition_report")
 
     def publish(**tables: DataFrame) -> dict[str, DataFrame]:
         return write_tables(spark, folder, **{name: as_doubles(table) for name, table in tables.items()})
 
-    parcels, _ = run_together(spark, lambda: materialize(land), lambda: publish(**_awaiting_ruling(universe)))
+    places, _ = run_together(
+        spark,
+        lambda: materialize(seats.place_summaries(land, ["source", "municipality", "parish"])),
+        lambda: publish(**_awaiting_ruling(universe)),
+    )
+    counted = integration.without_overlap([places.where(integration.is_from(name)) for name in names])
+    holdings = seats.best_source_baseline(seats.merge_summaries(places, ["source", "parish"]), names)
     baseline, by_place = run_together(
         spark,
-        lambda: materialize(seats.holding_baseline(parcels, by=["source"])),
+        lambda: materialize(holdings.select("source", "uaa_ha", "n_parishes", "seat_municipality", "lon", "lat")),
         lambda: publish(
-            territorial_totals=territory.territorial_rollup(parcels),
-            uaa_by_municipality=territory.uaa_by_municipality_source(parcels, names),
+            territorial_totals=territory.roll_up_places(counted),
+            uaa_by_municipality=territory.uaa_by_municipality_source(counted, names),
         ),
     )
     by_holding = publish(

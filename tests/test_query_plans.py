@@ -38,7 +38,9 @@ def test_baseline_scans_each_table_once_and_shuffles_no_shape(plan_of):
     assert "IsNotNull(itemid)" in plan and "IsNotNull(itemid_txt)" in plan
 
 
-def test_full_run_joins_the_layers_once(spark, sample_zone, tmp_path):
+def executed_plans(spark, job: str, data_dir: str) -> list[str]:
+    """The physical plans of all the actions that one run of a job takes."""
+
     def plans() -> dict[int, str]:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         store = spark._jsparkSession.sharedState().statusStore()
@@ -46,9 +48,25 @@ def test_full_run_joins_the_layers_once(spark, sample_zone, tmp_path):
         return {run.executionId(): run.physicalPlanDescription() for run in map(runs.apply, range(runs.size()))}
 
     earlier = max(plans(), default=-1)
-    JOBS["baseline_full_run"](spark, sample_zone, output_dir=str(tmp_path)).collect()
-    own = [plan for number, plan in plans().items() if number > earlier]
-    assert sum("subparcels.parquet" in plan and "Join" in plan for plan in own) == 1
+    JOBS[job](spark, data_dir).collect()
+    return [plan for number, plan in plans().items() if number > earlier]
+
+
+def test_full_run_joins_the_layers_once(spark, sample_zone):
+    plans = executed_plans(spark, "baseline_full_run", sample_zone)
+    assert sum("subparcels.parquet" in plan and "Join" in plan for plan in plans) == 1
+
+
+def test_edition_report_scans_the_parcels_and_the_plots_once(spark, sample_zone):
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plans = "\n".join(executed_plans(spark, "edition_report", sample_zone))
+    assert plans.count("/parcels.parquet") == plans.count("/platform_plots.parquet") == 1
+
+
+def test_the_best_source_is_chosen_in_the_last_aggregation(plan_of):
+    plan = plan_of("seat_density")
+    assert "Window" not in steps(plan)
+    assert plan.count("hashpartitioning(holding_id") == 2
 
 
 @pytest.mark.parametrize("job", ["parcel_surface", "zone_summary", "source_contribution", "holding_turnover"])
