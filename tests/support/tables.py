@@ -104,6 +104,12 @@ def write_rows(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), pa.schema(COLUMNS[table])), path)
 
 
+def as_rows(fields: str, table: Iterable[tuple], numbered_as: str | None = None, **constants) -> list[dict]:
+    """Tuples under the space-separated field names, with constant fields and perhaps a running number."""
+    rows = [dict(zip(fields.split(), row, strict=True)) | constants for row in table]
+    return [row | {numbered_as: number} for number, row in enumerate(rows)] if numbered_as else rows
+
+
 def ring(*corners: tuple[float, float]) -> list[list[float]]:
     """A closed ring through the corners."""
     return [[float(x), float(y)] for x, y in (*corners, corners[0])]

@@ -11,7 +11,7 @@ import pytest
 from landbase.config import PLATFORM
 from landbase.plans.catalog import JOBS
 from tests.support.compare import assert_same_rows
-from tests.support.tables import rectangle, write_tables
+from tests.support.tables import as_rows, rectangle, write_tables
 from tests.support.worked_example import IN_DEGREES
 
 # Key, holding, municipality, parish, declared and farmed hectares, and the centre of the shape.
@@ -118,11 +118,6 @@ EXPECTED = {
 }
 
 
-def as_rows(fields: str, table: list[tuple], numbered_as: str | None = None, **constants) -> list[dict]:
-    rows = [dict(zip(fields.split(), row, strict=True)) | constants for row in table]
-    return [row | {numbered_as: number} for number, row in enumerate(rows)] if numbered_as else rows
-
-
 def write_zone(folder) -> str:
     def square(centre: tuple[float, float] | None) -> list | None:
         return centre and [[rectangle(centre[0] - 2**-10, centre[1] - 2**-10, 2**-9, 2**-9)]]
