@@ -7,7 +7,7 @@ Writing a number again after a stop therefore neither loses nor doubles anything
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -42,10 +42,15 @@ class BatchLog:
         write_table(rows.select(*self.columns), self.path, f"batch={batch_id}")
         return self._read([batch_id])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all finished batches, or of those before the given one."""
-        finished = finished_partitions(self.spark, self.path, "batch")
-        return self._read([batch_id for batch_id in finished if before is None or batch_id < before])
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        return self._read(finished_partitions(self.spark, self.path, "batch"))
+
+    def newest_first(self, before: int) -> Iterator[DataFrame]:
+        """The finished batches before the given one. Each is looked up only when it is asked for."""
+        for batch_id in reversed(range(before)):
+            if finished_folders(self.spark, self.path, f"batch={batch_id}"):
+                yield self._read([batch_id])
 
     def _read(self, batch_ids: Sequence[int]) -> DataFrame:
         if not batch_ids:
