@@ -18,13 +18,17 @@ _ACTIONS_AT_ONCE = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared working folder. Only a local session may do without the setting."""
+    """The cluster's shared working folder.
+
+    Only a local session may do without the setting. It gets a temporary folder, which goes when it ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="landbase-")
+        _remove_at_exit(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -59,8 +63,7 @@ def materialize_as_table(table: DataFrame) -> DataFrame:
     shared_folder(spark)
     path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
     table.write.parquet(path, compression="zstd")
-    file_system, written = hadoop_path(spark, path)
-    file_system.deleteOnExit(written)
+    _remove_at_exit(spark, path)
     return spark.read.schema(table.schema).parquet(path)
 
 
@@ -72,3 +75,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, folder = hadoop_path(spark, own_folder)
+    file_system.deleteOnExit(folder)
