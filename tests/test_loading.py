@@ -11,9 +11,11 @@ import pytest
 
 from landbase.config import DeliverySource
 from landbase.operators.conform import UnreadableValuesError, conform_columns
+from landbase.operators.deliveries import parse_lines
 from landbase.plans import baseline, deliveries, integration
 from landbase.sources.geojson_files import CRS_NAME
 from landbase.sources.layers import CoordinateSystemError, scan_attribute_layer, scan_spatial_layer
+from landbase.sources.tables import LINES
 from tests.support.compare import rows
 from tests.support.exports import as_feature, export_layer
 from tests.support.settings import spark_settings
@@ -145,3 +147,15 @@ def test_the_farm_register_takes_any_key_field_and_refuses_mistyped_keys(spark,
     register = integration.platform_farm_register(spark, data_dir, key_field="tax_ref", **options)
     assert rows(register.select("farm_code", "uaa_ha")) == [(12, 3.0)]
     assert rows(spark.read.parquet(str(folder / "plots_without_farm_code")).select("parcel_id")) == [("c",)]
+
+
+def test_extra_properties_are_ignored_but_a_repeated_name_sets_the_line_aside(spark):
+    members = ['"key": "P1", "note": 1', '"key": "P1", "note": 1, "note": 2', '"key": "P1", "key": "P2"']
+    texts = [f'{{"type": "Feature", "properties": {{{properties}}}}}' for properties in members]
+    delivered = [{"line_id": n, "layer": "subparcels", "line_text": text} for n, text in enumerate(texts)]
+    parsed = parse_lines(spark.createDataFrame(delivered, LINES.schema), {"subparcels": {"parcel_id": "key"}})
+    assert rows(parsed.select("line_id", "status", "line_text")) == [
+        (0, "ok", None),
+        (1, "malformed", texts[1]),
+        (2, "malformed", texts[2]),
+    ]
