@@ -103,7 +103,9 @@ def write_token_files(
             n_before += len(ids)
 
     order = ["doc_id", F.xxhash64("text")]
-    shards = texts_of(docs).repartitionByRange(*([n_files] if n_files else []), *order)
+    # Copies of a row are interchangeable, so where they were read may spread them over several files.
+    texts = texts_of(docs).withColumn("origin", F.spark_partition_id())
+    shards = texts.repartitionByRange(*([n_files] if n_files else []), *order, "origin").drop("origin")
     numbered = shards.sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
     tokenized = numbered.mapInArrow(tokenize, from_arrow_schema(_TOKENS))
     with _flat_lists(spark):

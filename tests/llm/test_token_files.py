@@ -63,6 +63,13 @@ def test_sizes_are_read_without_the_ids(written):
     assert "token_ids" not in plan and "EqualTo(doc_id,900)" in plan
 
 
+def test_copies_of_one_row_are_spread_over_the_files(spark, tmp_path):
+    copies = spark.range(600, numPartitions=12).selectExpr("7 AS doc_id", "'same' AS text")
+    files = write_token_files(copies, str(tmp_path), VOCABULARY, 0, n_files=3)
+    assert [row["n_docs"] for row in records(files.manifest())] == [200, 200, 200]
+    assert sorted(row["start"] for row in records(files.documents())) == list(range(0, 1_200, 2))
+
+
 def test_earlier_files_are_not_replaced(spark, written):
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(documents(spark, []), written[1].folder, VOCABULARY, 0)
