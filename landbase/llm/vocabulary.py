@@ -9,6 +9,7 @@ which a probe shows this to change the ids gets whole texts instead.
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
@@ -33,6 +34,13 @@ _WORDS_PER_CALL = 256
 # The bytes with which the UTF-8 form of a white-space character can begin.
 _SPACE_LEAD_BYTES = (*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
+# The bytes of Latin letters in UTF-8, but for two that the signs of multiplication and division have too.
+_LETTER_BYTES = {*string.ascii_letters.encode(), *range(0xC3, 0xCA), *range(0x80, 0xC0)} - {0x97, 0xB7}
+_IS_LETTER_BYTE = np.array([byte in _LETTER_BYTES for byte in range(256)])
+
+# How byte-level and SentencePiece vocabularies spell the space with which a word's first token begins.
+_WORD_OPENERS = ("Ġ", "▁")
+
 # SentencePiece writes a space like this, and reads it as one.
 _SPACE_MARK = "▁".encode()
 
@@ -79,6 +87,7 @@ class Encoder:
             self._tokenize = lambda text: pieces.encode("\n" + text)[n_leading:]
             whole = pieces.encode
             self.id_of = lambda token: None if pieces.is_unknown(found := pieces.piece_to_id(token)) else found
+            tokens, word_end = pieces.id_to_piece(list(range(len(pieces)))), None
         else:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             tokenizer = Tokenizer.from_buffer(model)
@@ -89,7 +98,11 @@ class Encoder:
             self._tokenize = lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
             whole = self._tokenize
             self.id_of = tokenizer.token_to_id
+            tokens = [tokenizer.id_to_token(n) or "" for n in range(max(tokenizer.get_vocab().values()) + 1)]
+            word_end = getattr(tokenizer.model, "end_of_word_suffix", None)
 
+        self._marks_ends = bool(word_end)
+        self._is_marked = np.array([t.endswith(word_end) if word_end else t.startswith(_WORD_OPENERS) for t in tokens])
         self._mark, self._separator = ("\n", "\n") if self._tokenize("\n") else ("~", " ~ ")
         self._separator_ids = self._tokenize(self._separator)
         self._forget_words()
@@ -114,8 +127,7 @@ class Encoder:
     def _encode_by_word(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if self._n_ids > _MAX_REMEMBERED_IDS:
             self._forget_words()
-        joined = b"".join(texts)
-        chars = np.frombuffer(joined, np.uint8)
+        chars = np.frombuffer(b"".join(texts), np.uint8)
         text_bounds = bounds_of(np.array([len(text) for text in texts], np.int64))
         cuts = _cuts(chars, text_bounds)
         keys = hashes_of_runs(chars, cuts).view(np.int64)
@@ -124,20 +136,27 @@ class Encoder:
         unknown = np.flatnonzero(words["key"] != keys)
         if len(unknown):
             new_keys, first, which = np.unique(keys[unknown], return_index=True, return_inverse=True)
-            spans = zip(cuts[unknown[first]].tolist(), cuts[unknown[first] + 1].tolist(), strict=True)
-            words[unknown] = self._learn(new_keys, [joined[start:end].decode() for start, end in spans])[which]
+            starts, stops = cuts[unknown[first]], cuts[unknown[first] + 1]
+            words[unknown] = self._learn(new_keys, chars, starts, stops - starts)[which]
         counts = words["count"].astype(np.int64)
         return self._ids[ranges(words["start"], counts)], bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
 
-    def _learn(self, keys: np.ndarray, words: list[str]) -> np.ndarray:
+    def _learn(self, keys: np.ndarray, chars: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Tokenise new words in as few calls as can be taken apart again, and remember their ids."""
+        is_plain = _are_plain(chars, starts, lengths) & self._is_marked.any()
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        words = {n: chars[starts[n] : starts[n] + lengths[n]].tobytes().decode() for n in others.tolist()}
         # Outer white space, but for one leading space, could run into a separator. Such words go one by one.
-        mark = self._mark
-        is_bare = np.array(["" != word.strip() == word.removeprefix(" ") and mark not in word for word in words])
-        order, n_spaced = np.argsort(is_bare, kind="stable"), np.count_nonzero(~is_bare)
-        words = [words[place] for place in order.tolist()]
-        calls = pairwise([*range(n_spaced, len(words), _WORDS_PER_CALL), len(words)])
-        tokenized = [self._tokenize_together(words[first:last]) for first, last in calls]
-        ids, counts = map(np.concatenate, zip(self._tokenize_each(words[:n_spaced]), *tokenized, strict=True))
+        fits = ("" != word.strip() == word.removeprefix(" ") and self._mark not in word for word in words.values())
+        is_bare = np.fromiter(fits, bool)
+        spaced, bare = others[~is_bare], others[is_bare]
+        tokenized = [
+            self._tokenize_each([words[n] for n in spaced.tolist()]),
+            *(self._tokenize_together([words[n] for n in call.tolist()]) for call in _in_calls(bare)),
+            *(self._tokenize_plain(chars[ranges(starts[call], lengths[call])]) for call in _in_calls(plain)),
+        ]
+        order = np.concatenate([spaced, bare, plain])
+        ids, counts = map(np.concatenate, zip(*tokenized, strict=True))
         bounds = self._n_ids + bounds_of(counts)
         if bounds[-1] > len(self._ids):
             self._ids = np.resize(self._ids, bounds[-1] * 5 // 4)
@@ -149,6 +168,15 @@ class Encoder:
         self._slots[keys & (_N_SLOTS - 1)] = entries
         return entries
 
+    def _tokenize_plain(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One call for a run of plain words, told apart by the tokens that open or close a word."""
+        text = chars.tobytes().decode()
+        ids = np.array(self._tokenize(text), np.int32)
+        marked = np.flatnonzero(self._is_marked[ids])
+        if len(marked) != text.count(" "):
+            return self._tokenize_together([f" {word}" for word in text.split(" ")[1:]])
+        return ids, np.diff(marked, prepend=-1) if self._marks_ends else np.diff(marked, append=len(ids))
+
     def _tokenize_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """One call for many words, told apart by a separator unless one of them has its token."""
         ids = np.array(self._tokenize(self._separator.join([*words, ""])), np.int32)
@@ -168,6 +196,17 @@ class Encoder:
         self._n_ids = 0
 
 
+def _are_plain(chars: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Which words are one space and then Latin letters, as most are."""
+    is_letter = _IS_LETTER_BYTE[chars[ranges(starts, lengths)]]
+    n_letters = np.add.reduceat(is_letter, bounds_of(lengths)[:-1], dtype=np.int64)
+    return (chars[starts] == 0x20) & (n_letters == lengths - 1) & (n_letters > 0)
+
+
+def _in_calls(words: np.ndarray) -> list[np.ndarray]:
+    return [words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL)]
+
+
 def _cuts(chars: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """The ends of the texts, and the points within them that no token spans."""
     begins_space = np.zeros(256, bool)

@@ -52,6 +52,15 @@ def test_any_texts(name, texts):
     assert encoded(encoder(name), texts) == [whole(name, text) for text in texts]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_words_with_every_latin_letter_and_sign(name):
+    # Some of these fall into several words when they are lower-cased, or look like the mark of a space.
+    texts = [f"a {letter} {letter}ing un{letter}ed re{letter}" for letter in map(chr, range(0x21, 0x300))]
+    fresh = Encoder(Vocabulary(name), Vocabulary(name).read())
+    expected = [whole(name, text) for text in texts]
+    assert [encoded(fresh, [text])[0] for text in texts] == encoded(encoder(name), texts) == expected
+
+
 def test_a_crowded_and_overflowing_memory_changes_nothing(monkeypatch):
     monkeypatch.setattr(vocabulary, "_N_SLOTS", 16)
     monkeypatch.setattr(vocabulary, "_MAX_REMEMBERED_IDS", 500)
