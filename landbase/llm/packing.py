@@ -5,7 +5,8 @@ packing", 2006) is online. It counts the partly filled windows at each fill leve
 document so that the sum of the squared counts stays least. That keeps gaps of many different sizes
 in stock, so that most documents find one to fill exactly.
 
-Spark deals the documents by hash into streams of a bounded size, and one task packs each stream.
+Spark deals the documents by hash into streams of a bounded size, and one task packs each stream. Copies
+of a row that would swell a stream are dealt one by one.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from landbase.functions.columns import named
+from landbase.functions.columns import computed, named
 from landbase.llm.arrays import portions
 from landbase.llm.frames import texts_of
 from landbase.llm.vocabulary import Encoder, Vocabulary
+from landbase.operators.skew import broadcast_if_small, lookup_join
+from landbase.workspace import materialize_as_table
 
 _PIECE = pa.struct(dict.fromkeys(("doc_id", "start", "length", "doc_tokens", "offset"), pa.int64()))
 _SEQUENCE = pa.schema(
@@ -68,9 +71,6 @@ def pack_documents(
     """
     if window < 1 or max_gap < 0:
         raise ValueError("The window must be positive, and the gap must not be negative")
-    texts = texts_of(docs)
-    n_bytes = docs.selectExpr(f"coalesce(sum(octet_length(text)), 0) + {_BYTES_PER_ROW} * count(*)").first()[0]
-    n_streams = n_bytes // stream_bytes + 1
     encoder = vocabulary.on_executors(docs.sparkSession)
 
     def pack_stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,10 +88,7 @@ def pack_documents(
                     ]
                     yield pa.RecordBatch.from_pylist(sequences, _SEQUENCE)
 
-    drawn = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
-    streams = drawn.withColumn("stream", F.expr(f"int(pmod(draw, {n_streams}))"))
-    ordered = streams.repartitionById(n_streams, "stream").sortWithinPartitions("draw", "doc_id")
-    return ordered.mapInArrow(pack_stream, from_arrow_schema(_SEQUENCE))
+    return _in_streams(texts_of(docs), stream_bytes).mapInArrow(pack_stream, from_arrow_schema(_SEQUENCE))
 
 
 def packed_pieces(sequences: DataFrame, keep_ids: bool = False) -> DataFrame:
@@ -170,10 +167,40 @@ def topped_up(windows: list[list[Piece]], window: int, max_gap: int) -> list[lis
     return [pieces for pieces in windows if pieces]
 
 
+def _in_streams(texts: DataFrame, stream_bytes: int) -> DataFrame:
+    """The rows with their ``stream``, a partition for each, in an order that only their content decides."""
+    drawn = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
+    sizes = named(n_copies="count(*)", n_bytes=f"sum(octet_length(text) + {_BYTES_PER_ROW})")
+    is_crowd = f"n_bytes - n_bytes div n_copies > {stream_bytes}"
+    groups = drawn.groupBy("draw").agg(*sizes)
+    n_bytes, n_crowds = groups.selectExpr("coalesce(sum(n_bytes), 0)", f"count_if({is_crowd})").first()
+    n_streams = n_bytes // stream_bytes + 1
+    if n_crowds:
+        crowds = broadcast_if_small(materialize_as_table(groups.where(is_crowd).select("draw")), _BYTES_PER_ROW)
+        ordinary, copies = (lookup_join(drawn, crowds, ["draw"], how) for how in ("anti", "semi"))
+        drawn = ordinary.unionByName(_drawn_one_by_one(copies, n_streams))
+    streams = drawn.withColumns(computed(stream=f"int(pmod(draw, {n_streams}))"))
+    return streams.repartitionById(n_streams, "stream").sortWithinPartitions("draw", "doc_id")
+
+
+def _drawn_one_by_one(copies: DataFrame, n_tasks: int) -> DataFrame:
+    """Give each copy of a row its own ``draw``, which stays the same if a task has to run again.
+
+    The copies are counted where they lie and made anew in hands, each the square root of their number.
+    """
+    n_hands = "ceil(sqrt(n_copies))"
+    counted = copies.groupBy("draw", "doc_id", "text").agg(*named(n_copies="count(*)"))
+    hands = counted.withColumns(computed(hand=f"explode(sequence(0, {n_hands} - 1))"))
+    numbered = hands.repartition(n_tasks, "draw", "hand").withColumns(
+        computed(copy=f"explode(sequence(hand, n_copies - 1, {n_hands}))")
+    )
+    return numbered.select("doc_id", "text", *named(draw="xxhash64(draw, copy)"))
+
+
 def _tokenized(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, max_bytes: int
 ) -> Iterator[list[tuple[int | None, np.ndarray]]]:
-    """The documents and their ids. A stream that copies of one row have swollen comes in several lists."""
+    """The documents and their ids. A stream that chance has swollen comes in several lists."""
     documents, n_bytes = [], 0
     for batch in batches:
         ids, bounds = encoder.encode(batch["text"], end_id)

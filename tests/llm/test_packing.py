@@ -88,6 +88,17 @@ def test_sequences_hold_every_token_of_odd_rows(spark):
     assert rows(packed_pieces(again)) == rows(packed_pieces(packed))
 
 
+@pytest.mark.parametrize("copied", [(7, prose(7, 40)), (None, None)], ids=["text", "nulls"])
+def test_copies_of_one_row_are_shared_among_the_streams(spark, copied):
+    docs = documents(spark, [copied] * 3_000 + [(doc_id, prose(doc_id, 40)) for doc_id in range(100, 400)])
+    pieces = records(packed_pieces(pack_documents(docs, VOCABULARY, end_id=2, window=256, stream_bytes=100_000)))
+    firsts = [piece for piece in pieces if piece["start"] == 0]
+    assert Counter(piece["doc_id"] for piece in firsts) == {copied[0]: 3_000} | dict.fromkeys(range(100, 400), 1)
+    assert sum(piece["length"] for piece in pieces) == sum(piece["doc_tokens"] for piece in firsts)
+    streams = Counter(piece["sequence_id"] >> 32 for piece in firsts)
+    assert len(streams) > 3 and max(streams.values()) < 1.3 * len(firsts) / len(streams)
+
+
 def test_job_packs_the_sample_corpus_tightly(spark, sample_zone):
     ids = {row["doc_id"]: [*token_ids(VOCABULARY.path, row["text"]), 2] for row in stored(sample_zone, "documents")}
     pieces, reached = records(jobs.packed_sequences(spark, sample_zone)), Counter()
