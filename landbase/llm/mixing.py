@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from landbase.functions.columns import Expression, computed, named, quoted
 from landbase.llm.frames import unpacked, whole_row
+from landbase.operators.ordering import OrderedGroups
 from landbase.operators.skew import broadcast_if_small, lookup_join
 from landbase.workspace import materialize_as_table
 
@@ -172,9 +173,18 @@ def _schedule(sources: DataFrame) -> DataFrame:
     return mapped.where("point >= first_point AND point < end_point").select("source_no", *ranks)
 
 
+def _with_own_draws(rows: DataFrame) -> DataFrame:
+    """Tell rows of equal id, source and size apart, or they would stay side by side and fill one task."""
+    alike = ["source", "size", "draw"]
+    if not rows.groupBy(*alike).count().where("count > 1").count():
+        return rows
+    numbered = OrderedGroups.of(rows, alike, ["row_id"]).numbered("copy").rows()
+    return numbered.withColumns(computed(draw="if(copy = 1, draw, xxhash64(draw, copy))")).drop("copy")
+
+
 def _blocks(rows: DataFrame, sources: DataFrame, block_size: int) -> DataFrame:
     """Lay each source's shuffled epochs end to end, up to its quota, and cut them into blocks."""
-    sized = rows.where("size > 0").select("row_id", "source", "size", "draw")
+    sized = _with_own_draws(rows.where("size > 0").select("row_id", "source", "size", "draw"))
     uses = (
         _with_source(sized, sources)
         .where("quota > 0")

@@ -10,7 +10,7 @@ import pytest
 
 from landbase.llm import jobs
 from landbase.llm.mixing import Mixture, Recipe
-from landbase.operators.skew import BROADCAST_BYTES_SETTING
+from landbase.operators.skew import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
 from tests.llm.support import frame, odd_rows, plan_of, records, stored, with_clashes, words_of
 from tests.support.compare import by_key, rows
 from tests.support.settings import spark_settings
@@ -88,6 +88,17 @@ def test_documents_come_in_the_order_of_the_mix_and_reruns_agree(spark, mixture)
         assert records(again.documents()) == mixed
 
 
+@pytest.mark.parametrize("rows_per_task", ["50", "1000"])
+def test_copies_of_one_row_are_shuffled_among_the_other_rows(spark, rows_per_task):
+    given_rows = [(None, "web", 10)] * 200 + [(doc_id, "web", 10) for doc_id in range(400)]
+    docs, recipe = frame(spark, SIZES, given_rows), Recipe({"web": 1}, total_share=0.5, block_size=50)
+    with spark_settings(spark, {ROWS_PER_TASK_SETTING: rows_per_task}):
+        mixed, again = (records(Mixture.of(d, recipe, "n_tokens").documents()) for d in (docs, docs.repartition(5)))
+    assert len(mixed) == 300 and again == mixed
+    for first in (0, 100, 200):
+        assert 15 < sum(row["doc_id"] is None for row in mixed[first : first + 100]) < 50
+
+
 def test_odd_rows(spark):
     sources = ["b", "É", None, "a"]
     given_rows = [(*row, sources[place % 4]) for place, row in enumerate(odd_rows())] + [(99, None, "Z")] * 2
