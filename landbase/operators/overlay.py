@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import named, record
+from landbase.functions.columns import computed, named, record
 from landbase.functions.faults import shape_faults
 from landbase.functions.numbers import count_sum, exact_sum
 from landbase.functions.projection import CoordinateSystem
@@ -30,33 +30,34 @@ from landbase.workspace import materialize, materialize_all, run_together
 SLIVER_M2 = 1.0
 
 _RECORD = ("objectid", "parcel_id", "holding_id")
+_PIECES_PER_SLAB = 32
 
 
 @dataclass(frozen=True)
 class Footprints:
     """A layer's shapes made ready for overlays. Copies of a shape are worked on once.
 
-    ``members`` has the layer's rows with a ``shape_id`` in place of ``geom``. ``shapes`` has each
-    sound shape's ``shape_id``, ``box`` and trapezoid ``pieces``.
+    ``members`` has the layer's rows with a ``shape_id`` in place of ``geom``. ``slabs`` has each sound
+    shape's trapezoids from west to east, a few dozen ``pieces`` to a row with the ``box`` around them.
+    Only slabs whose boxes meet are compared, so an intricate shape is never copied whole to a neighbour.
     """
 
     members: DataFrame
-    shapes: DataFrame
+    slabs: DataFrame
 
     @classmethod
     def of(cls, layer: DataFrame) -> Footprints:
         """Find a layer's distinct shapes and store them as trapezoids."""
         distinct = layer.select(_digest("geom").alias("shape_id"), "geom").distinct()
-        members, shapes = materialize_all(
+        members, slabs = materialize_all(
             layer.withColumn("shape_id", _digest("geom")).drop("geom"),
-            distinct.select("shape_id", *named(box=bounds("geom"), pieces=trapezoids("geom"))),
+            _in_slabs(distinct.select("shape_id", *named(pieces=trapezoids("geom")))),
         )
-        return cls(members, shapes.where("pieces IS NOT NULL"))
+        return cls(members, slabs)
 
     def areas(self) -> DataFrame:
         """``shape_id`` and ``area`` of each sound shape."""
-        area = f"aggregate(pieces, 0D, (total, piece) -> total + {trapezoid_area('piece')})"
-        return self.shapes.select("shape_id", *named(area=area))
+        return self.slabs.where("slab_no = 0").select("shape_id", *named(area="shape_area"))
 
 
 def parcel_overlaps(records: DataFrame) -> DataFrame:
@@ -150,8 +151,24 @@ def double_counted_land(plots: DataFrame, records: DataFrame, crs: CoordinateSys
     return totals.join(main_hosts, "holding_id", "left").fillna({"n_shared_plots": 0})
 
 
+def _in_slabs(shapes: DataFrame) -> DataFrame:
+    """Cut each shape's trapezoids into slabs. A faulty shape has none."""
+    area = f"aggregate(pieces, 0D, (total, piece) -> total + {trapezoid_area('piece')})"
+    ordered = shapes.withColumns(computed(shape_area=area, pieces="sort_array(pieces)"))
+    numbers = f"sequence(0, int((array_size(pieces) - 1) div {_PIECES_PER_SLAB}))"
+    slabs = f"transform({numbers}, n -> slice(pieces, n * {_PIECES_PER_SLAB} + 1, {_PIECES_PER_SLAB}))"
+    box = record(
+        xmin="array_min(pieces.x0)",
+        ymin="array_min(pieces.low0 || pieces.low1)",
+        xmax="array_max(pieces.x1)",
+        ymax="array_max(pieces.high0 || pieces.high1)",
+    )
+    cut = ordered.selectExpr("shape_id", "shape_area", f"posexplode({slabs}) AS (slab_no, pieces)")
+    return cut.withColumn("box", box)
+
+
 def _shared_areas(met: DataFrame) -> DataFrame:
-    """``shape_a``, ``shape_b`` and ``overlap_m2`` for the met footprints that really overlap."""
+    """``shape_a``, ``shape_b`` and ``overlap_m2`` for the shapes whose met slabs really overlap."""
     box_a, box_b = trapezoid_bounds("a"), trapezoid_bounds("b")
     return (
         met.withColumn("a", F.explode("left.pieces"))
@@ -171,20 +188,20 @@ def _shared_areas(met: DataFrame) -> DataFrame:
 def _overlapping_shapes(parcels: Footprints) -> DataFrame:
     """Each pair of different shapes that overlap, once. A hot key's own shapes are not compared."""
 
-    def among(shapes: DataFrame) -> DataFrame:
-        return _shared_areas(meeting_boxes(shapes, shapes, CELL_M).where("left.shape_id < right.shape_id"))
+    def among(slabs: DataFrame) -> DataFrame:
+        return _shared_areas(meeting_boxes(slabs, slabs, CELL_M).where("left.shape_id < right.shape_id"))
 
     hot = hot_keys(parcels.members, "parcel_id", math.isqrt(rows_per_task(parcels.members)))
     if not (n_hot := hot.count()):
-        return among(parcels.shapes)
+        return among(parcels.slabs)
     # Each hot key's shapes form a group. Group 0 has the rest, and any shape that two keys share.
     numbered = OrderedGroups.of(hot.select("parcel_id"), [], ["parcel_id"]).numbered("group_no").rows()
     sole_key = "if(min(parcel_id) = max(parcel_id), min(parcel_id), NULL)"
     owners = parcels.members.groupBy("shape_id").agg(*named(parcel_id=sole_key))
     groups = lookup_join(owners, numbered, ["parcel_id"]).select("shape_id", *named(group_no="nvl(group_no, 0)"))
-    shapes = materialize(parcels.shapes.join(groups, "shape_id", "left"))
-    across = _shared_areas(meeting_across_groups(shapes, n_hot, CELL_M))
-    return among(shapes.where("group_no = 0")).unionByName(across)
+    slabs = materialize(parcels.slabs.join(groups, "shape_id", "left"))
+    across = _shared_areas(meeting_across_groups(slabs, n_hot, CELL_M))
+    return among(slabs.where("group_no = 0")).unionByName(across)
 
 
 def _drawn_under_several_keys(parcels: Footprints) -> DataFrame:
@@ -214,7 +231,7 @@ def _record_pairs(shape_pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 def _main_hosts(guests: Footprints, parcels: Footprints, tie_m2: float) -> DataFrame:
     """For each guest's ``shape_id``, the record that shares most area with it, and ``overlap_m2``."""
-    overlaps = materialize(_shared_areas(meeting_boxes(guests.shapes, parcels.shapes, CELL_M)))
+    overlaps = materialize(_shared_areas(meeting_boxes(guests.slabs, parcels.slabs, CELL_M)))
     largest = overlaps.groupBy("shape_a").agg(*named(largest_m2="max(overlap_m2)"))
     tied = lookup_join(overlaps, largest, ["shape_a"]).where(f"overlap_m2 >= largest_m2 - {tie_m2}")
     first_records = parcels.members.groupBy(*named(shape_b="shape_id")).agg(
