@@ -1,7 +1,7 @@
 """Reading the named layers and tables of a data folder.
 
 A layer is a file, or a folder of files, called ``<name>.<format>``. One without a suffix is Parquet.
-A ``.geojson`` file is one document and is read by one task; give a large layer as ``.geojsonl``.
+A ``.geojson`` file is shared among tasks if each feature has a line of its own, and else read by one.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from landbase.functions.columns import computed, named
 from landbase.functions.shapes import SHAPE_TYPE
 from landbase.operators.ordering import OrderedGroups
 from landbase.sources.csv_files import CSV_READ_OPTIONS
+from landbase.sources.feature_collections import CRS, FEATURE, scan_collections
 from landbase.sources.folders import child, matching_paths
 
 log = logging.getLogger(__name__)
@@ -23,8 +24,6 @@ log = logging.getLogger(__name__)
 FORMATS = ("parquet", "orc", "csv", "geojsonl", "geojson")
 
 _MAX_PROPERTIES = 10_000
-_FEATURE = "properties map<string,string>, geometry struct<type string, coordinates string>"
-_CRS = "crs struct<properties struct<name string>>"
 _DECLARED_EPSG = """
     if(crs.properties.name ILIKE '%CRS84', 4326,
        try_cast(regexp_extract(crs.properties.name, '(?i)EPSG.*?([0-9]+)$') AS int))"""
@@ -53,14 +52,11 @@ def scan_spatial_layer(
     path, file_format = locate_layer(spark, data_dir, layer)
     reader = spark.read
     if file_format == "geojsonl":
-        rows = reader.schema(_FEATURE).json(path, mode="FAILFAST")
+        rows = reader.schema(FEATURE).json(path, mode="FAILFAST")
     elif file_format == "geojson":
-        reader = reader.schema(f"{_CRS}, features array<struct<{_FEATURE}>>")
-        files = reader.json(path, multiLine=True, mode="FAILFAST")
-        declared = files.select("crs").where("crs IS NOT NULL")
-        if epsg and (other := declared.where(f"NOT {_DECLARED_EPSG} <=> {epsg}").first()):
+        rows, systems = scan_collections(spark, path)
+        if epsg and (other := systems.where(f"crs IS NOT NULL AND NOT {_DECLARED_EPSG} <=> {epsg}").first()):
             raise CoordinateSystemError(f"Layer {layer} is set to EPSG:{epsg} but declares {other.crs.properties}")
-        rows = files.select(F.inline("features"))
     elif file_format == "csv":
         rows = reader.options(**CSV_READ_OPTIONS).csv(path, multiLine=multi_line_csv)
     else:
@@ -100,7 +96,7 @@ def read_delivered_files(spark: SparkSession, folder: str, epsg: int | None) ->
     """
     lines = _as_lines(spark.read.text(child(folder, "*")), epsg)
     if matching_paths(spark, folder, "*/*.geojson"):
-        reader = spark.read.schema(f"{_CRS}, features array<string>")
+        reader = spark.read.schema(f"{CRS}, features array<string>")
         files = reader.json(child(folder, "*/*.geojson"), multiLine=True).select("_metadata", "*")
         collections = files.where("features IS NOT NULL")
         features = _as_lines(collections.withColumn("value", F.explode("features")), epsg, "crs")
