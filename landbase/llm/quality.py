@@ -2,7 +2,8 @@
 
 Junk shows in the tokens. Shouting, symbols and mangled encodings fall apart into short pieces or raw
 bytes, and lists and stutter repeat a few tokens. What is normal depends on the language, so each has
-its own bands, which are fitted on all of its documents.
+its own bands, which are fitted on all of its documents. A group of exact or near copies counts once
+there, or a much copied text would decide what is normal.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from landbase.functions.columns import computed, named
 from landbase.llm.frames import unpacked, whole_row
-from landbase.llm.text_measures import MEASURES, text_measures
+from landbase.llm.text_measures import COPY_KEYS, MEASURES, text_measures
 from landbase.llm.vocabulary import Vocabulary
 from landbase.operators.skew import broadcast_if_small, lookup_join
 from landbase.workspace import materialize_as_table
@@ -30,8 +31,8 @@ _BAND_ROW_BYTES = "128 + octet_length(band)"
 class QualityRules:
     """The limits. A band reaches ``sigmas`` robust standard deviations from its group's median.
 
-    It is never narrower than its least reach, so that a group full of copies does not reject all other
-    texts. Chance plays a larger part in short texts and small groups: the variance that a band allows
+    It is never narrower than its least reach, so that a group of very even texts does not reject all
+    others. Chance plays a larger part in short texts and small groups: the variance that a band allows
     doubles at ``steady_tokens`` tokens, and again at ``steady_documents`` documents.
     """
 
@@ -91,7 +92,10 @@ def drop_low_quality(docs: DataFrame, vocabulary: Vocabulary, rules: QualityRule
 
 
 def fit_bands(docs: DataFrame, vocabulary: Vocabulary, rules: QualityRules = QualityRules()) -> DataFrame:
-    """One row per language or script: the median of each measure, and how far its band reaches."""
+    """One row per language or script: the median of each measure, and how far its band reaches.
+
+    ``n_documents`` counts each group of copies once.
+    """
     return _fitted(_measured(docs, vocabulary, rules, keep_text=False), rules)
 
 
@@ -109,10 +113,23 @@ def _measured(docs: DataFrame, vocabulary: Vocabulary, rules: QualityRules, keep
     return materialize_as_table(measured.select("row", "lang", "found.*").withColumns(verdicts).drop("lang"))
 
 
+def _without_copies(measured: DataFrame) -> DataFrame:
+    """One row for each group of copies in a band, whatever the order of the rows.
+
+    The near copies that one key misses meet under a later one. Each step combines before its shuffle,
+    so a large group does not land in one task.
+    """
+    texts = measured.select("band", F.struct(*COPY_KEYS, *_BANDED).alias("found"))
+    for key in COPY_KEYS:
+        texts = texts.groupBy("band", F.col("found")[key]).agg(F.min("found").alias("found"))
+    return texts.select("band", "found.*")
+
+
 def _fitted(measured: DataFrame, rules: QualityRules) -> DataFrame:
     # Rounding bounds the distinct values, so exact quartiles need only a small histogram from each task.
     quartiles = {name: f"percentile(round({name}, 3), array(0.25, 0.5, 0.75))" for name in _BANDED}
-    groups = measured.where("NOT base_failed").groupBy("band").agg(*named(n_documents="count(*)", **quartiles))
+    distinct = _without_copies(measured.where("NOT base_failed"))
+    groups = distinct.groupBy("band").agg(*named(n_documents="count(*)", **quartiles))
     least_reaches = {
         "chars_per_token": f"{rules.least_chars_per_token_reach} * chars_per_token[1]",
         "fallback_share": rules.least_fallback_reach,

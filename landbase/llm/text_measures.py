@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from landbase.llm.arrays import bounds_of, owners, portions, ranges, run_bounds
+from landbase.llm.arrays import bounds_of, owners, portions, ranges, run_bounds, scrambled
 from landbase.llm.frames import WHOLE_TEXT
 from landbase.llm.vocabulary import Encoder, Vocabulary
 from landbase.llm.words import Words
@@ -29,7 +29,11 @@ MEASURES = {
 SYMBOLS = "#*$%&|<>"
 REPEAT_WORDS = 5
 ENTROPY_TOKENS = 128
+COPY_KEYS = tuple(f"copy_key_{number}" for number in range(8))
 
+_MINIMA_PER_KEY = 3
+_REORDERING_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
+_SHORT_TEXT_WORDS = 50
 _SPACES = " \t\n\v\f\r"
 
 # The first and last code points of the Unicode blocks that hold each script's letters.
@@ -54,7 +58,7 @@ _SCRIPTS = {
 
 
 def text_measures(spark: SparkSession, vocabulary: Vocabulary) -> Column:
-    """A struct of the ``MEASURES`` of the column ``text``. Words are what ASCII white space separates.
+    """A struct of the ``MEASURES`` and ``COPY_KEYS`` of ``text``. Words are what ASCII white space separates.
 
     - ``word_chars``: code points in words. ``n_symbols``: characters among ``SYMBOLS``.
     - ``n_dup_lines``: lines with a word that equal an earlier line.
@@ -65,11 +69,13 @@ def text_measures(spark: SparkSession, vocabulary: Vocabulary) -> Column:
     - ``token_entropy``: the entropy of the tokens in stretches of up to 128, as a share of the most
       that such a stretch can have. Unlike that of the whole text, it does not grow with the length.
 
-    The last three are null for a text without tokens.
+    The last three are null for a text without tokens. The keys are min-hashes of its runs of words.
+    Exact copies agree in all of them, and near copies very likely in some.
     """
     encoder = vocabulary.on_executors(spark)
+    fields = MEASURES | dict.fromkeys(COPY_KEYS, "bigint")
 
-    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in MEASURES.items()))
+    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in fields.items()))
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         script_of, fallback_ids = _script_table(), _fallback_ids(encoder())
         for texts in batches:
@@ -80,6 +86,7 @@ def text_measures(spark: SparkSession, vocabulary: Vocabulary) -> Column:
                     **_word_counts(portion["text"], words),
                     "script": _main_script(words, script_of),
                     **_fertility(*encoder().encode(portion["text"]), words, fallback_ids),
+                    **_copy_keys(words),
                 }
                 measured.append(pa.record_batch(columns).to_struct_array())
             yield pa.concat_arrays(measured)
@@ -112,6 +119,25 @@ def _in_repeated_run(words: Words) -> np.ndarray:
     return covered
 
 
+def _copy_keys(words: Words) -> dict[str, np.ndarray]:
+    # A text too short for any run goes by all its words.
+    keys = {name: _totals(words.hashes.view(np.int64), words.bounds) for name in COPY_KEYS}
+    # One changed word spoils most of a short text's longer runs, so that goes by its pairs.
+    is_short = words.counts < _SHORT_TEXT_WORDS
+    for run_words, is_chosen in ((2, is_short), (REPEAT_WORDS, ~is_short)):
+        hashes, _, text_of_run = words.ngrams(run_words)
+        chosen = is_chosen[text_of_run]
+        hashes, text_of_run = hashes[chosen], text_of_run[chosen]
+        firsts = run_bounds(text_of_run)[:-1]
+        for key in keys.values():
+            minima = np.zeros(len(firsts), np.uint64)
+            for _ in range(_MINIMA_PER_KEY):
+                hashes *= _REORDERING_MULTIPLIER
+                minima = scrambled(minima + np.minimum.reduceat(hashes, firsts))
+            key[text_of_run[firsts]] = minima.view(np.int64)
+    return keys
+
+
 def _script_table() -> np.ndarray:
     script_of = np.zeros(0x10000, np.int64)
     for number, blocks in enumerate(_SCRIPTS.values(), start=1):
