@@ -25,7 +25,7 @@ from landbase.llm.quality import judge_quality
 from landbase.llm.search import search
 from landbase.llm.search_index import SearchIndex
 from landbase.llm.secret_scan import PATTERNS, RANDOM_KIND, Scanner, find_secrets
-from landbase.llm.site_templates import extract_main_text, learn_templates
+from landbase.llm.site_templates import remove_templates
 from landbase.llm.token_files import write_token_files
 from landbase.llm.vocabulary import Vocabulary
 from landbase.sources.folders import child, output_folder
@@ -39,8 +39,7 @@ TRAINING_RECIPE = Recipe(weights=(5, 2, 1), total_share=1.5, max_epochs=2)
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, without its site's template."""
-    pages = read_table(spark, data_dir, "pages")
-    return extract_main_text(pages, learn_templates(pages))
+    return remove_templates(read_table(spark, data_dir, "pages"))
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:

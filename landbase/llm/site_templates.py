@@ -23,7 +23,7 @@ from landbase.llm.urls import host_of
 from landbase.operators.skew import broadcast_if_small, lookup_join
 from landbase.workspace import materialize_as_table
 
-_HASHED = pa.schema({"host": pa.string(), "article": pa.int64(), "subtrees": pa.list_(pa.int64())})
+_HASHED = pa.schema({"host": pa.string(), "page": pa.int64(), "article": pa.int64(), "subtrees": pa.list_(pa.int64())})
 _EXTRACTED = pa.schema(
     {"page_id": pa.int64(), "url": pa.string(), "text": pa.string()}
     | dict.fromkeys(("n_chars", "n_template_chars"), pa.int64())
@@ -35,30 +35,21 @@ _PAGES_PER_BATCH = 256
 class Recurrence:
     """On how many of a host's pages, and on what share of them, a subtree must stand to be template.
 
+    ``ample_pages`` suffice whatever their share, as a section of a large host has a template of its own.
     Articles quote each other and reuse lines, so within the article a subtree must be nearly site-wide.
-    Pages with the same article count once. The shares bound a host's template, to the subtrees of its
-    average page divided by ``min_share``.
+    Pages with the same article count once.
     """
 
     min_pages: int = 3
     min_share: float = 0.01
     min_pages_in_article: int = 5
     min_share_in_article: float = 0.8
+    ample_pages: int = 100
 
 
 def learn_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """One row per host that has a template: its ``recurring`` subtrees, and the ``site_wide`` ones."""
-    hashed = _with_host(pages).where("host IS NOT NULL").select("host", "html")
-    hashed = hashed.mapInArrow(_hash_pages, from_arrow_schema(_HASHED))
-    distinct = materialize_as_table(hashed.groupBy("host", "article").agg(F.max("subtrees").alias("subtrees")))
-    hosts = distinct.groupBy("host").agg(*named(host_pages="count(*)"))
-    counts = distinct.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
-    recurring = lookup_join(counts.where(f"count >= {recurrence.min_pages}"), hosts, ["host"]).where(
-        f"count >= {recurrence.min_share} * host_pages"
-    )
-    site_wide = f"count >= greatest({recurrence.min_pages_in_article}, {recurrence.min_share_in_article} * host_pages)"
-    lists = named(recurring="collect_list(subtree)", site_wide=f"collect_list(subtree) FILTER (WHERE {site_wide})")
-    return recurring.groupBy("host").agg(*lists)
+    """One row per ``host`` and recurring ``subtree``, and whether that is ``site_wide``."""
+    return _learnt(_hashed(pages), recurrence)
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -70,9 +61,13 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     Null or empty ``html``, or a page that is all template, gives an empty text. A page without a URL or
     host has no template. Every row gives one row, also if it is repeated; other columns are ignored.
     """
-    row_bytes = "128 + 2 * octet_length(host) + 8 * (size(recurring) + size(site_wide))"
-    templates = broadcast_if_small(materialize_as_table(templates), row_bytes)
-    return lookup_join(_with_host(pages), templates, ["host"]).mapInArrow(_extract_pages, from_arrow_schema(_EXTRACTED))
+    return _extracted(pages, _hashed(pages), templates)
+
+
+def remove_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
+    """``extract_main_text`` with the templates of these same pages, which are hashed only once."""
+    hashed = materialize_as_table(_hashed(pages))
+    return _extracted(pages, hashed, _learnt(hashed, recurrence))
 
 
 def main_text(page: Page, recurring: frozenset[int], site_wide: frozenset[int]) -> tuple[str, int]:
@@ -100,7 +95,34 @@ def main_text(page: Page, recurring: frozenset[int], site_wide: frozenset[int])
 
 def _with_host(pages: DataFrame) -> DataFrame:
     url, html = "make_valid_utf8(url)", "coalesce(make_valid_utf8(html), '')"
-    return pages.select(*named(page_id="bigint(page_id)", url=url, host=host_of(url), html=html))
+    pages = pages.select(*named(page_id="bigint(page_id)", url=url, host=host_of(url), html=html))
+    return pages.withColumn("page", F.xxhash64("host", "html"))
+
+
+def _hashed(pages: DataFrame) -> DataFrame:
+    hosted = _with_host(pages).where("host IS NOT NULL").select("host", "page", "html")
+    return hosted.mapInArrow(_hash_pages, from_arrow_schema(_HASHED))
+
+
+def _learnt(hashed: DataFrame, recurrence: Recurrence) -> DataFrame:
+    distinct = materialize_as_table(hashed.groupBy("host", "article").agg(F.max("subtrees").alias("subtrees")))
+    hosts = distinct.groupBy("host").agg(*named(host_pages="count(*)"))
+    counts = distinct.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
+    recurring = lookup_join(counts.where(f"count >= {recurrence.min_pages}"), hosts, ["host"]).where(
+        f"count >= least({recurrence.ample_pages}, {recurrence.min_share} * host_pages)"
+    )
+    site_wide = f"count >= greatest({recurrence.min_pages_in_article}, {recurrence.min_share_in_article} * host_pages)"
+    return recurring.select("host", "subtree", *named(site_wide=site_wide))
+
+
+def _extracted(pages: DataFrame, hashed: DataFrame, templates: DataFrame) -> DataFrame:
+    """A page gets only those of its host's subtrees that it has itself, so a template may be of any size."""
+    templates = broadcast_if_small(materialize_as_table(templates), "64 + 2 * octet_length(host)")
+    subtrees = hashed.select("host", "page", F.explode("subtrees").alias("subtree"))
+    lists = named(recurring="collect_set(subtree)", site_wide="collect_set(subtree) FILTER (WHERE site_wide)")
+    found = lookup_join(subtrees, templates, ["host", "subtree"], "inner").groupBy("page").agg(*lists)
+    found = broadcast_if_small(materialize_as_table(found), "64 + 8 * (size(recurring) + size(site_wide))")
+    return lookup_join(_with_host(pages), found, ["page"]).mapInArrow(_extract_pages, from_arrow_schema(_EXTRACTED))
 
 
 def _hash_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,17 +131,16 @@ def _hash_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in map(Page.of, batch["html"].to_pylist()):
             articles.append(digest_of(main_text(page, frozenset(), frozenset())[0]))
             subtrees.append(sorted(page.digests()))
-        yield pa.record_batch([batch["host"], articles, subtrees], schema=_HASHED)
+        yield pa.record_batch([batch["host"], batch["page"], articles, subtrees], schema=_HASHED)
 
 
 def _extract_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, _PAGES_PER_BATCH):
-        templates, extracted = {}, []
-        for row, (host, html) in enumerate(zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True)):
-            if host not in templates:
-                lists = (batch[name].slice(row, 1).flatten().to_numpy() for name in ("recurring", "site_wide"))
-                templates[host] = [frozenset(subtrees.tolist()) for subtrees in lists]
-            extracted.append(main_text(Page.of(html), *templates[host]))
+        rows = zip(*(batch[name].to_pylist() for name in ("html", "recurring", "site_wide")), strict=True)
+        extracted = [
+            main_text(Page.of(html), frozenset(recurring or ()), frozenset(site_wide or ()))
+            for html, recurring, site_wide in rows
+        ]
         texts, n_template_chars = map(list, zip(*extracted, strict=True))
         columns = [batch["page_id"], batch["url"], texts, [len(text) for text in texts], n_template_chars]
         yield pa.record_batch(columns, schema=_EXTRACTED)

@@ -93,6 +93,18 @@ def test_recurring_subtrees_go_and_articles_stay(spark, broadcast_bytes):
     assert_same_rows(found, [(*page[:2], text, len(text)) for page, text in zip(pages + others, texts, strict=True)])
 
 
+def test_a_small_section_of_a_large_host_loses_its_menu(spark):
+    # The section has under 1% of the pages. The line that its articles share is not template.
+    articles = [[f"The whole story number {n}"] + ["A much quoted line"] * (n < 110) for n in range(12_000)]
+    pages = [
+        (n, f"https://large.example/{n}", "<div>Chess corner</div>" * (n < 110) + unmarked_page(lines, n))
+        for n, lines in enumerate(articles)
+    ]
+    table = frame(spark, PAGES, pages)
+    found = extract_main_text(table, learn_templates(table)).select("page_id", "text")
+    assert_same_rows(found, enumerate(map("\n".join, articles)))
+
+
 def test_versions_of_one_declared_article_are_not_a_template():
     page = Page.of("<div>Site name</div><article><p>The long shared story</p><p>v2</p></article>")
     shared = frozenset(page.digests() & Page.of("<div>Site name</div><p>The long shared story</p>").digests())
