@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landbase.functions.columns import named
 from landbase.functions.sphere import GEOCENTRIC, distance_m
 from landbase.operators.ordering import OrderedGroups
-from landbase.operators.skew import lookup_join
+from landbase.operators.skew import lookup_join, spread_join, spread_out
 from landbase.operators.tiling import split_into_tiles
 from landbase.workspace import materialize
 
 _AXES = ("x", "y", "z")
 _STOPS_PER_TILE = 512
+_STOPS_PER_LIST = 9
 _TIE_M = 1e-6
 
 
@@ -24,20 +27,12 @@ def visiting_routes(holdings: DataFrame, team: str) -> DataFrame:
     """One open route per value of ``team`` through its located holdings, from the smallest id.
 
     Adds ``stop_no`` and ``leg_m``. A route of any length always goes on to the nearest unvisited seat,
-    and to the smallest id on a tie. Spark reduces the seats to distinct places and indexes those in
-    compact tiles. Each step depends on the last, so one task walks a team's tiles, at 32 bytes a place.
+    and to the smallest id on a tie. Spark reduces the seats to distinct places and ranks the nearest
+    neighbours of each. Each step depends on the last, so one task follows a team's lists.
     """
     holdings = materialize(holdings.select("holding_id", F.col(team).alias("team"), "lon", "lat"))
     places = holdings.groupBy("team", "lon", "lat").agg(F.min("holding_id").alias("stop"))
-    tiled = split_into_tiles(places.select("team", "stop", *named(**GEOCENTRIC)), ["team"], _AXES, _STOPS_PER_TILE)
-    index = tiled.groupBy("team", "tile").agg(
-        *named(
-            low=F.array(*map(F.min, _AXES)),
-            high=F.array(*map(F.max, _AXES)),
-            stops=F.collect_list(F.struct("stop", *_AXES)),
-        )
-    )
-    turns = index.groupBy("team").applyInArrow(_walk, "stop long, turn long")
+    turns = _with_neighbours(places).groupBy("team").applyInArrow(_walk, "stop long, turn long")
     visits = lookup_join(holdings, places.join(turns, "stop"), ["team", "lon", "lat"])
     in_order = OrderedGroups.of(visits, ["team"], ["turn", "holding_id"]).numbered("stop_no")
     return in_order.previous("last", F.struct("lon", "lat")).rows().select(
@@ -50,31 +45,109 @@ def visiting_routes(holdings: DataFrame, team: str) -> DataFrame:
     )
 
 
-def _walk(tiles: pa.Table) -> pa.Table:
-    """Each step opens tiles by the distance of their boxes, until none can hold a nearer stop."""
-    stops = pc.list_flatten(tiles["stops"]).combine_chunks()
-    ids, points = stops.field("stop").to_numpy(), np.column_stack([stops.field(axis) for axis in _AXES])
-    low, high = (pc.list_flatten(tiles[corner]).to_numpy().reshape(-1, 3).copy() for corner in ("low", "high"))
-    sizes = pc.list_value_length(tiles["stops"]).to_numpy()
-    tile_of = np.repeat(np.arange(len(tiles)), sizes)
-    unvisited = np.split(np.arange(len(ids)), np.cumsum(sizes)[:-1])
+def _with_neighbours(places: DataFrame) -> DataFrame:
+    """Each stop with its ``tile``, and the stops ``near`` it, itself included, by ascending ``gaps``.
+
+    The list has every stop of the team that is closer than ``horizon``.
+    """
+    tiled = split_into_tiles(places.select("team", "stop", *named(**GEOCENTRIC)), ["team"], _AXES, _STOPS_PER_TILE)
+    met = spread_out(_tile_pairs(tiled)).mapInArrow(_nearest_in_tiles, "stop long, near long, gap double, reach double")
+    rank = F.row_number().over(Window.partitionBy("stop").orderBy("gap", "near"))
+    nearest = met.withColumn("rank", rank).where(f"rank <= {_STOPS_PER_LIST}")
+    lists = nearest.groupBy("stop").agg(
+        *named(
+            ranked="sort_array(collect_list(struct(gap, near)))",
+            horizon=f"if(count(*) = {_STOPS_PER_LIST}, max(gap), max(reach))",
+        )
+    )
+    return tiled.join(lists.select("stop", "horizon", *named(near="ranked.near", gaps="ranked.gap")), "stop")
+
+
+def _tile_pairs(tiled: DataFrame) -> DataFrame:
+    """The ``stops`` of each tile beside the ``others`` of every tile within a ``reach`` that fits its density."""
+    diagonal = " + ".join(f"pow(max({axis}) - min({axis}), 2)" for axis in _AXES)
+    contents = named(
+        own="min(stop)",
+        low=F.array(*map(F.min, _AXES)),
+        high=F.array(*map(F.max, _AXES)),
+        reach=f"sqrt(({diagonal}) * {_STOPS_PER_LIST} / count(*))",
+        stops=F.collect_list(F.struct("stop", *_AXES)),
+    )
+    # Within a struct, a null team is a join key like any other.
+    index = materialize(tiled.groupBy(F.struct("team").alias("team"), "tile").agg(*contents))
+    boxes = index.select("team", *named(other="own", other_low="low", other_high="high"))
+    apart = " + ".join(f"pow(greatest(low[{i}] - other_high[{i}], other_low[{i}] - high[{i}], 0), 2)" for i in range(3))
+    pairs = spread_join(index.drop("stops"), boxes, "team").where(f"sqrt({apart}) <= reach + {_TIE_M}")
+    pairs = lookup_join(pairs.select("own", "other", "reach"), index.select("own", "stops"), ["own"], "inner")
+    pairs = lookup_join(pairs, index.select(*named(other="own", others="stops")), ["other"], "inner")
+    return pairs.select("stops", "others", "reach")
 
-    path = [ids.argmin()]
+
+def _nearest_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for stops, others, reach in zip(batch["stops"], batch["others"], batch["reach"].to_pylist(), strict=True):
+            (ids, points), (other_ids, other_points) = (
+                _ids_and_points(pa.Table.from_struct_array(side.values)) for side in (stops, others)
+            )
+            gaps = _lengths((other_points - points[:, None]).reshape(-1, 3)).reshape(len(ids), -1)
+            nearest = gaps.argsort(axis=1)[:, :_STOPS_PER_LIST]
+            gaps = np.take_along_axis(gaps, nearest, axis=1)
+            found = np.nonzero(gaps <= reach)
+            columns = {"stop": ids[found[0]], "near": other_ids[nearest[found]], "gap": gaps[found]}
+            yield pa.record_batch(columns | {"reach": np.full(len(found[0]), reach)})
+
+
+def _walk(stops: pa.Table) -> pa.Table:
+    """Follow the lists. Only a stop whose list is used up, or ends in a tie, has to search the tiles."""
+    ids, points = _ids_and_points(stops)
+    tiles = _Tiles(points, stops["tile"].to_numpy())
+    by_id = ids.argsort()
+    near = by_id[np.searchsorted(ids[by_id], pc.list_flatten(stops["near"]).to_numpy())]
+    gaps, horizons = pc.list_flatten(stops["gaps"]).to_numpy(), stops["horizon"].to_numpy()
+    bounds = np.append(0, np.cumsum(pc.list_value_length(stops["near"]).to_numpy()))
+    is_open = np.ones(len(ids), bool)
+
+    def nearest_listed(here: int) -> list[int]:
+        left = [place for place in range(bounds[here], bounds[here + 1]) if is_open[near[place]]]
+        if not left or (reach := gaps[left[0]] + _TIE_M) >= horizons[here]:
+            return []
+        return [near[place] for place in left if gaps[place] <= reach]
+
+    path = [by_id[0]]
     while len(path) < len(ids):
-        here, own = points[path[-1]], tile_of[path[-1]]
-        unvisited[own] = unvisited[own][unvisited[own] != path[-1]]
-        if not len(unvisited[own]):
-            low[own] = np.inf
-        to_tiles = _lengths(np.maximum(np.maximum(low - here, here - high), 0))
+        is_open[here := path[-1]] = False
+        path.append(min(nearest_listed(here) or tiles.nearest(here, is_open), key=ids.item))
+    return pa.table({"stop": ids[path], "turn": np.arange(len(path))})
+
+
+class _Tiles:
+    """A team's stops by tile. Visited stops leave a tile when a search next opens it."""
+
+    def __init__(self, points: np.ndarray, tile_of: np.ndarray) -> None:
+        order = tile_of.argsort()
+        _, firsts = np.unique(tile_of[order], return_index=True)
+        self.points, self.stops = points, np.split(order, firsts[1:])
+        self.low, self.high = (extreme.reduceat(points[order], firsts) for extreme in (np.minimum, np.maximum))
+
+    def nearest(self, stop: int, is_open: np.ndarray) -> np.ndarray:
+        """The open stops that tie for nearest. Tiles are opened by distance, until none can hold a nearer one."""
+        here = self.points[stop]
+        to_tiles = _lengths(np.maximum(np.maximum(self.low - here, here - self.high), 0))
         seen, gaps, reach = [], [], np.finfo(float).max
         while to_tiles[tile := to_tiles.argmin()] <= reach:
             to_tiles[tile] = np.inf
-            seen.append(unvisited[tile])
-            gaps.append(_lengths(points[seen[-1]] - here))
+            self.stops[tile] = self.stops[tile][is_open[self.stops[tile]]]
+            if not len(self.stops[tile]):
+                self.low[tile] = np.inf
+                continue
+            seen.append(self.stops[tile])
+            gaps.append(_lengths(self.points[seen[-1]] - here))
             reach = min(reach, gaps[-1].min() + _TIE_M)
-        nearest = np.concatenate(seen)[np.concatenate(gaps) <= reach]
-        path.append(nearest[ids[nearest].argmin()])
-    return pa.table({"stop": ids[path], "turn": np.arange(len(path))})
+        return np.concatenate(seen)[np.concatenate(gaps) <= reach]
+
+
+def _ids_and_points(stops: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return stops["stop"].to_numpy(), np.column_stack([stops[axis].to_numpy() for axis in _AXES])
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:

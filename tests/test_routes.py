@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from landbase.operators.routes import visiting_routes
+from landbase.operators.routes import _Tiles, _walk, _with_neighbours, visiting_routes
 from landbase.plans import fieldwork
 from tests.support.compare import stated
 from tests.support.distances import metres
@@ -48,6 +50,23 @@ def test_a_route_over_several_tiles_is_whole_and_short(spark):
     check_routes(routes.toPandas(), seats)
 
 
+def test_the_walk_follows_its_lists_and_seldom_searches(spark, tiny_tasks):
+    chance = np.random.default_rng(5)
+    village = chance.normal([-8.65, 41.35], 0.001, (700, 2))
+    farms = chance.uniform([-8.7, 41.3], [-8.6, 41.4], (800, 2))
+    points = np.vstack([village, farms, [[-8.4, 41.6]]])
+    places = pd.DataFrame(points, columns=["lon", "lat"]).assign(stop=range(len(points)), team="Large")
+    stops = _with_neighbours(spark.createDataFrame(places)).toArrow()
+    with patch.object(_Tiles, "nearest", autospec=True, side_effect=_Tiles.nearest) as search:
+        found = _walk(stops)["stop"].to_pylist()
+
+    path, left = [0], list(range(1, len(points)))
+    while left:
+        path.append(left.pop(metres(points[path[-1]], points[left]).argmin()))
+    assert found == path
+    assert 0 < search.call_count < 0.15 * len(points)
+
+
 def test_a_very_long_route_follows_its_roads(spark):
     road, along = np.divmod(np.arange(25_001), 1_000)
     eastward = np.where(road % 2, 999 - along, along)
