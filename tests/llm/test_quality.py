@@ -88,7 +88,7 @@ def test_much_copied_texts_do_not_set_the_bands(spark, ending):
     # Made-up texts, the junk deliberately spoilt. Each group of copies has a third of the rows.
     texts = [(prose(seed, 200), "en" if seed % 2 else "fr") for seed in range(290)]
     texts += [(prose(seed, 200).upper().replace(" ", "!! "), "en") for seed in range(290, 299)]
-    texts += [("Agricultural authorities published comprehensive information about groundwater quality last year", "fr")]
+    texts += [(prose(901, 20), "fr")]
     copies = [(text + ending.format(number), lang) for text, lang in texts[-2:] for number in range(300)]
     table = [(doc_id, *row) for doc_id, row in enumerate(texts + copies)]
     docs = frame(spark, "doc_id bigint, text string, lang string", table)
@@ -96,9 +96,9 @@ def test_much_copied_texts_do_not_set_the_bands(spark, ending):
     judged = by_key(judge_quality(docs, VOCABULARY, keep_text=False), "doc_id")
     assert len(judged) == 900
     assert {doc_id for doc_id, row in judged.items() if not row["kept"]} == {*range(290, 299), *range(300, 600)}
-    bands, without = (by_key(fit_bands(part, VOCABULARY), "band") for part in (docs, docs.where("doc_id < 300")))
-    for band, fitted in without.items():
-        assert bands[band] == pytest.approx(fitted, rel=0.01 if ending else 0)
+    bands, without = (rows(fit_bands(part, VOCABULARY)) for part in (docs, docs.where("doc_id < 300")))
+    for found, wanted in zip(bands, without, strict=True):
+        assert found[1:] == pytest.approx(wanted[1:], rel=0.01 if ending else 0)
 
 
 def test_dropping_leaves_the_kept_rows_as_they_are(spark):
