@@ -1,7 +1,8 @@
 """The corpus operators with their production settings, as jobs on a data folder.
 
 ``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``pages`` has ``page_id``, ``url`` and
-``html``. Each job returns flat columns, with checksums in place of token ids.
+``html``; ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``. Each job returns flat columns,
+with checksums in place of token ids and rewritten texts.
 """
 
 from __future__ import annotations
@@ -12,16 +13,21 @@ from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landbase.functions.columns import named
 from landbase.llm.arrays import from_lists
+from landbase.llm.chat_format import ChatTemplate, format_branches
+from landbase.llm.infilling import Infilling, fill_in_middle, restored_text
 from landbase.llm.jaccard_join import similar_groups
 from landbase.llm.licence_scan import find_licences
 from landbase.llm.markov import RandomnessModel, labelled_samples
 from landbase.llm.mixing import Mixture, Recipe
 from landbase.llm.packing import pack_documents, packed_pieces
 from landbase.llm.partenum import Similarity
+from landbase.llm.periodic_runs import find_periodic_runs
 from landbase.llm.quality import judge_quality
+from landbase.llm.reply_trees import best_branches, chain_links, turns_as_messages
 from landbase.llm.search import search
 from landbase.llm.search_index import SearchIndex
 from landbase.llm.secret_scan import PATTERNS, RANDOM_KIND, Scanner, find_secrets
@@ -35,6 +41,7 @@ FERTILITY_VOCABULARY = Vocabulary("piece_bpe_32k.model")
 PACKING_VOCABULARY, PACKING_END_ID = Vocabulary("word_bpe_49k.json"), 2
 EXPORT_VOCABULARY, EXPORT_END_ID = Vocabulary("byte_bpe_50k.json"), 0
 TRAINING_RECIPE = Recipe(weights=(5, 2, 1), total_share=1.5, max_epochs=2)
+LINE_INFILLING = Infilling(unit="line", rate_percent=100, spm_percent=50, seed=7)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +129,48 @@ def similar_documents(
     docs = read_table(spark, data_dir, "documents")
     index = SearchIndex.build(docs, child(output_folder(spark, output_dir, "similar_documents"), "search_index"))
     return search(index, docs.where(f"doc_id % {query_every} = 0").select(*named(query_id="doc_id"), "text"), k)
+
+
+def infilling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document is cut for infilling, with checksums of the result and of the text rebuilt from it."""
+    cut = fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"), LINE_INFILLING)
+    digests = named(output_sha256="sha2(output, 256)", restored_sha256=F.sha2(restored_text(LINE_INFILLING), 256))
+    return cut.select("doc_id", *named(n="n_units"), "form", "prefix_chars", "middle_chars", *digests)
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs, the one that repeats most often, and checksums of all.
+
+    Of runs that repeat equally often the first is shown, and then that with the shorter period.
+    """
+    repeats_more = "run.length * best.period > best.length * run.period"
+    strongest = f"aggregate(runs, get(runs, 0), (best, run) -> if({repeats_more}, run, best))"
+    listed = r"array_join(transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n'), '')"
+    found = find_periodic_runs(docs.select("doc_id", "text")).withColumn("strongest", F.expr(strongest))
+    return found.select(
+        "doc_id",
+        *named(n_runs="bigint(size(runs))"),
+        "strongest.*",
+        *named(
+            exponent_milli="1000 * strongest.length div strongest.period",
+            runs_sha256=f"sha2({listed}, 256)",
+            collapsed_sha256=r"sha2(trim(regexp_replace(collapsed, r'\s{2,}|[\t-\r]', ' ')), 256)",
+        ),
+    )
+
+
+def chat_report(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format every conversation, and give checksums of the turns and of the trained text as they read back."""
+    messages = turns_as_messages(conversations)
+    formatted = format_branches(messages, best_branches(chain_links(messages)), template)
+    read_back = formatted.withColumns({"turns": template.turns(), "trained": F.array_join(template.masked_texts(), "")})
+    return read_back.select(
+        *named(
+            conv_id="tree_id",
+            n_turns="bigint(size(turns))",
+            turns_sha256=r"sha2(array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), ''), 256)",
+            loss_chars="bigint(length(trained))",
+            loss_sha256="sha2(trained, 256)",
+            formatted_chars="bigint(length(formatted))",
+        )
+    )
