@@ -1,17 +1,17 @@
 """Exact area arithmetic and the rounding of published figures, from and to Spark SQL text.
 
-Seats are chosen by comparing sums of areas. Floating-point sums change with the order of their
-terms, and so with partitioning; areas are therefore summed as decimals.
+Seats are chosen by comparing sums of areas. Floating-point sums change with the order of their terms, and so
+with partitioning. An area is therefore a double, but a sum has two parts: an ``exact`` decimal with eight
+places, and the ``overflow`` of the terms that no decimal can hold. So no area is lost however large it is, and
+an absurd one does not swallow the others: if it is cancelled or withdrawn, their sum is still there.
 """
 
 from __future__ import annotations
 
-# The widest type whose sums and differences keep all eight decimals.
-HECTARES = "decimal(37,8)"
-ROW_COUNT = "decimal(13,0)"
+AREA_PARTS = "struct<exact:decimal(38,8),overflow:double>"
 
-# Two billion times the Earth. It takes a billion such areas to overflow a sum.
-MAX_AREA_HA = 1e20
+# Terms of this type leave their sum ten more digits.
+_EXACT_TERM, _EXACT_BELOW_HA = "decimal(28,8)", 1e20
 
 SQUARE_METRES_PER_HECTARE = 10_000
 
@@ -26,19 +26,36 @@ def finite(value: str) -> str:
     return f"if({is_finite(value)}, {value}, NULL)"
 
 
-def is_oversized(area: str) -> str:
-    """Whether a finite area is too large to be summed exactly."""
-    return f"({is_finite(area)} AND abs({area}) >= {MAX_AREA_HA})"
+def hectares(value: str) -> str:
+    """A given area to eight decimals, or null if it is not finite."""
+    return eight_places(finite(value))
 
 
-def hectares(value: str) -> str:
-    """An area, or a sum of them, as an exact decimal with eight places. A double must not be oversized."""
-    return f"if(typeof({value}) = 'double' AND abs({value}) >= {MAX_AREA_HA}, NULL, try_cast({value} AS {HECTARES}))"
+def eight_places(value: str) -> str:
+    """A sum, difference or multiple of a few areas, without the noise of binary arithmetic."""
+    return f"round(double({value}), 8)"
 
 
 def exact_sum(area: str, where: str | None = None) -> str:
-    """Aggregate: the exact sum of the finite areas, 0 if there is none."""
-    return f"cast({count_sum(hectares(area), where)} AS {HECTARES})"
+    """Aggregate: the two-part sum of the areas as one double, 0 if there is none."""
+    exact, overflow = (count_sum(part, where) for part in _split(area))
+    return f"(double({exact}) + {overflow})"
+
+
+def area_parts(area: str) -> str:
+    """An area as ``AREA_PARTS``, the form for subtotals that will be added to or taken from."""
+    return "struct({} AS exact, {} AS overflow)".format(*_split(area))
+
+
+def summed_parts(parts: str, where: str | None = None) -> str:
+    """Aggregate: the sum of ``AREA_PARTS``, still in two parts."""
+    sums = (f"{count_sum(f'{parts}.{part}', where)} AS {part}" for part in ("exact", "overflow"))
+    return f"struct({', '.join(sums)})"
+
+
+def total_of(parts: str) -> str:
+    """``AREA_PARTS`` as one double."""
+    return f"(double({parts}.exact) + {parts}.overflow)"
 
 
 def count_sum(count: str, where: str | None = None) -> str:
@@ -47,12 +64,8 @@ def count_sum(count: str, where: str | None = None) -> str:
 
 
 def times(area: str, count: str) -> str:
-    """An exact area multiplied by a whole number."""
-    # In one piece, the product would have no room for all its decimals.
-    exact, factor = f"cast({area} AS {HECTARES})", f"cast({count} AS {ROW_COUNT})"
-    whole = f"cast({exact} AS decimal(30,0))"
-    fraction = f"cast({exact} - cast({whole} AS {HECTARES}) AS decimal(9,8))"
-    return f"cast(cast({whole} * {factor} AS {HECTARES}) + {fraction} * {factor} AS {HECTARES})"
+    """An area multiplied by a whole number."""
+    return eight_places(f"({area}) * ({count})")
 
 
 def round_half_even(value: str, digits: int) -> str:
@@ -83,3 +96,7 @@ def uaa_share(area_ha: str, uaa_ha: str) -> str:
 def without_noise(value: str) -> str:
     """0 for a difference so small that only floating-point noise can have caused it."""
     return f"if(abs({value}) < 1e-9, 0D, {value})"
+
+
+def _split(area: str) -> tuple[str, str]:
+    return f"try_cast({area} AS {_EXACT_TERM})", f"if(abs({area}) < {_EXACT_BELOW_HA}, 0D, double({area}))"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landbase.functions.columns import named
+from landbase.functions.numbers import exact_sum
 from landbase.models.training import TEST, TRAIN, fit, row_role, with_role
 from landbase.operators.conform import round_measures
 from landbase.operators.groundwater import located_wells, mean_nitrate
@@ -89,7 +90,7 @@ def _land_around(spots: DataFrame, parcels: DataFrame, radius_m: float) -> DataF
     """The hectares of each crop group near each spot, counting less with distance and none at the edge."""
     placed = round_measures(parcels.where("lon IS NOT NULL"), _GRID_DECIMALS)
     cells = placed.groupBy("lon", "lat").agg(
-        *named(**{area: f"double(sum(greatest({area}, 0)))" for area in CROP_AREAS})
+        *named(**{area: exact_sum(f"greatest({area}, 0)") for area in CROP_AREAS})
     )
     weight = f"greatest(1 - pow(distance_m / {radius_m}, 2), 0)"
     around = pairs_within(*materialize_all(spots, cells), radius_m).groupBy("lon", "lat")

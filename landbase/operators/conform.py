@@ -1,4 +1,4 @@
-"""From source layers to canonical names and types, and from exact areas to published numbers."""
+"""From source layers to canonical names and types, and the rounding of published numbers."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from landbase.functions.columns import computed, named
 from landbase.functions.numbers import finite, round_half_even
@@ -99,9 +98,3 @@ def _read_as(value: str, stored: str, wanted: str) -> str:
 def round_measures(table: DataFrame, digits: Mapping[str, int]) -> DataFrame:
     """Round each named column, half to even, to its number of decimals."""
     return table.withColumns({name: F.expr(round_half_even(name, n)) for name, n in digits.items()})
-
-
-def as_doubles(table: DataFrame) -> DataFrame:
-    """Turn exact decimal areas into the doubles that results are published as."""
-    exact = [field.name for field in table.schema if isinstance(field.dataType, DecimalType)]
-    return table.withColumns({name: F.expr(f"double(`{name}`)") for name in exact})

@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 from landbase.functions.columns import computed, named, quoted, record, rows_of
-from landbase.functions.numbers import (
-    SQUARE_METRES_PER_HECTARE,
-    count_sum,
-    exact_sum,
-    hectares,
-    ratio,
-    times,
-)
+from landbase.functions.numbers import SQUARE_METRES_PER_HECTARE, count_sum, exact_sum, ratio, times
 from landbase.functions.shapes import planar_area
 from landbase.functions.text import fold_label
 from landbase.operators.skew import lookup_join
@@ -176,7 +169,7 @@ def duplicate_parcel_keys(records: DataFrame, parcels: DataFrame) -> DataFrame:
 def area_reconciliation(records: DataFrame, subparcels: DataFrame, tolerance_pct: int = 5) -> DataFrame:
     """Each record's declared area beside the sum of its sub-parcels and its shape, drawn in metres."""
     pieces = with_key(subparcels).groupBy("parcel_id").agg(
-        *named(pieces_ha=f"sum({hectares('sub_area_ha')})")
+        *named(pieces_ha=f"if(count(sub_area_ha) > 0, {exact_sum('sub_area_ha')}, NULL)")
     )
     measured = records.select(
         "objectid",
@@ -185,9 +178,10 @@ def area_reconciliation(records: DataFrame, subparcels: DataFrame, tolerance_pct
     )
 
     def differs(name: str) -> str:
-        # As decimals, so that a figure exactly on the tolerance does not tip over by rounding.
-        figure, declared = (f"try_cast({c} AS decimal(28,12))" for c in (name, "declared_ha"))
-        return f"abs({figure} - {declared}) * 100 > abs({declared}) * {tolerance_pct}"
+        # As decimals where they fit, so that a figure exactly on the tolerance does not tip over by rounding.
+        compared = (name, "declared_ha")
+        beyond = f"abs({{0}} - {{1}}) * 100 > abs({{1}}) * {tolerance_pct}".format
+        return f"coalesce({beyond(*(f'try_cast({c} AS decimal(28,12))' for c in compared))}, {beyond(*compared)})"
 
     return lookup_join(measured, pieces, ["parcel_id"]).select(
         "objectid",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from landbase.functions.columns import computed, named, record, rows_of
-from landbase.functions.numbers import exact_sum, percent
+from landbase.functions.numbers import eight_places, exact_sum, percent
 from landbase.operators.seats import holding_baseline
 from landbase.operators.surface import (
     COVER_MEASURES,
@@ -60,11 +60,12 @@ def edition_series(edition_parcels: DataFrame) -> DataFrame:
         *named(n_holdings="count(DISTINCT holding_id)", n_parcels="count(*)", uaa_ha=exact_sum("uaa_ha"))
     )
     earlier_uaa = a_year_earlier("uaa_ha", "municipality")
+    change = eight_places(f"uaa_ha - {earlier_uaa}")
     return yearly.withColumns(
         computed(
             holdings_change=f"n_holdings - {a_year_earlier('n_holdings', 'municipality')}",
-            uaa_change_ha=f"uaa_ha - {earlier_uaa}",
-            uaa_change_pct=percent(f"uaa_ha - {earlier_uaa}", earlier_uaa),
+            uaa_change_ha=change,
+            uaa_change_pct=percent(change, earlier_uaa),
         )
     )
 

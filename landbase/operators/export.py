@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landbase.config import BASELINE_COLUMNS, PUBLISHED_NAMES
 from landbase.functions.columns import record
-from landbase.operators.conform import as_doubles, round_measures
+from landbase.operators.conform import round_measures
 
 BASELINE_TYPES = {
     "holding_id": "bigint",
@@ -44,13 +44,13 @@ def located_holdings(baseline: DataFrame) -> DataFrame:
 
 def export_columns(baseline: DataFrame, names: Mapping[str, str] = PUBLISHED_NAMES) -> DataFrame:
     """The twenty published columns in their fixed order, renamed as ``names`` says."""
-    ordered = as_doubles(baseline.select(*BASELINE_COLUMNS))
+    ordered = baseline.select(*BASELINE_COLUMNS)
     return ordered.toDF(*(names.get(name, name) for name in BASELINE_COLUMNS))
 
 
 def point_features(baseline: DataFrame) -> DataFrame:
     """``holding_id`` and a GeoJSON Point ``feature`` struct for every located holding."""
-    located = round_measures(as_doubles(located_holdings(baseline)), {"lon": 6, "lat": 6})
+    located = round_measures(located_holdings(baseline), {"lon": 6, "lat": 6})
     feature = record(
         type=F.lit("Feature"),
         geometry=record(type=F.lit("Point"), coordinates=F.array("lon", "lat")),

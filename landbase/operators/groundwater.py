@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from landbase.functions.columns import computed, named
 from landbase.functions.dates import utc_year
-from landbase.functions.numbers import exact_sum, is_finite, without_noise
+from landbase.functions.numbers import count_sum, exact_sum, is_finite, without_noise
 from landbase.functions.projection import CoordinateSystem
 from landbase.functions.sphere import IS_POSITION
 from landbase.operators.editions import a_year_earlier, edition_holdings, edition_series
@@ -166,7 +166,8 @@ def well_pressure(
         **{f"{name}_uaa_ha": exact_sum("uaa_ha", where=is_from(name)) for name in shown_sources},
     }
     around = summaries_within(spots, land, radius_m, figures, owner="holding_id")
-    pressure = around.groupBy("lon", "lat").agg(*named(**{name: F.sum(name) for name in figures}))
+    sums = {name: exact_sum(name) if name.endswith("_ha") else count_sum(name) for name in figures}
+    pressure = around.groupBy("lon", "lat").agg(*named(**sums))
     totals = (F.zeroifnull(name).alias(name) for name in (*figures, "n_samples"))
     return (
         lookup_join(wells, pressure, ["lon", "lat"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landbase.functions.columns import computed, named, quoted, record, rows_of
-from landbase.functions.numbers import exact_sum, hectares, times
+from landbase.functions.numbers import eight_places, exact_sum, times
 from landbase.operators.seats import holding_baseline
 from landbase.operators.skew import lookup_join
 from landbase.operators.surface import with_holding, with_key
@@ -45,7 +45,7 @@ def eligibility_sensitivity(parcels: DataFrame, subparcels: DataFrame, classes:
     shift = times("coalesce(try_element_at(shifts, cover_label), 0)", "n_records")
     versions = [
         record(is_reversed="false", uaa_ha="uaa_ha"),
-        record(is_reversed="true", uaa_ha=hectares(f"uaa_ha + {shift}")),
+        record(is_reversed="true", uaa_ha=eight_places(f"uaa_ha + {shift}")),
     ]
     scenarios = lookup_join(parcels, affected.distinct(), ["holding_id"], "inner")
     baselines = holding_baseline(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landbase.functions.columns import named, quoted, record, rows_of
+from landbase.functions.numbers import count_sum, exact_sum
 from landbase.operators.ordering import OrderedGroups
 
 STRATUM = ("seat_municipality", "source")
@@ -41,13 +42,14 @@ def sample_estimates(frame: DataFrame, sample: DataFrame, indicators: Sequence[s
     figures = {"n_sampled": "count(*)"}
     for name in indicators:
         expansion = "max(double(stratum_size) * (stratum_size - sample_size) / sample_size)"
-        figures[f"{name}_estimate"] = f"max(weight) * double(sum({name}))"
+        figures[f"{name}_estimate"] = f"max(weight) * {exact_sum(name)}"
         figures[f"{name}_variance"] = f"{expansion} * coalesce(var_samp(double({name})), 0)"
     drawn = sample.groupBy(*STRATUM).agg(*named(**figures))
-    whole = frame.groupBy(*STRATUM).agg(*named(**{f"{name}_total": f"sum({name})" for name in indicators}))
+    whole = frame.groupBy(*STRATUM).agg(*named(**{f"{name}_total": exact_sum(name) for name in indicators}))
     strata = drawn.unionByName(whole, allowMissingColumns=True)
 
-    sums = named(**{name: f"coalesce(sum({name}), 0)" for name in strata.drop(*STRATUM).columns})
+    totals = {name: exact_sum(name) for name in whole.drop(*STRATUM).columns}
+    sums = named(**{name: count_sum(name) for name in figures}, **totals)
     municipalities = strata.groupBy("seat_municipality").agg(*named(level="'municipality'"), *sums)
     levels = municipalities.unionByName(strata.agg(*named(level="'zone'"), *sums), allowMissingColumns=True)
     estimates = (

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from landbase.config import BASELINE_COLUMNS
 from landbase.functions.columns import computed, named, quoted
-from landbase.functions.numbers import count_sum, exact_sum, non_uaa_area, uaa_share
+from landbase.functions.numbers import area_parts, count_sum, exact_sum, non_uaa_area, summed_parts, total_of, uaa_share
 from landbase.operators.ordering import OrderedGroups
 from landbase.operators.skew import lookup_join
 from landbase.operators.surface import complete_parcels, with_holding
@@ -28,6 +28,7 @@ from landbase.operators.surface import complete_parcels, with_holding
 _LARGEST_FIRST = ("-double(uaa_ha)", "coalesce(-double(area_ha), double('infinity'))")
 
 _AREA_SUMS = {name: exact_sum(name) for name in ("uaa_ha", "area_ha")}
+_SUBTOTALS = {f"{name}_parts": summed_parts(area_parts(name)) for name in _AREA_SUMS}
 _COUNTS = {
     "n_parcels": "count(*)",
     # Goes by eligible sub-parcels whatever their area, and by UAA only for sources that have none.
@@ -62,13 +63,14 @@ def holding_baseline(parcels: DataFrame, borrow: bool = True, by: Sequence[str]
 def place_summaries(parcels: DataFrame, by: Sequence[str], borrow: bool = True) -> DataFrame:
     """One row per holding and value of ``by``: its totals there, and its contenders for the seat."""
     held = with_holding(complete_parcels(parcels))
-    return held.groupBy("holding_id", *by).agg(*named(**_TOTALS, **_contenders(borrow)))
+    return held.groupBy("holding_id", *by).agg(*named(**_TOTALS, **_SUBTOTALS, **_contenders(borrow)))
 
 
 def merge_summaries(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ``place_summaries`` under fewer keys, without going back to the parcels."""
     best = {name: f"min({name})" for name in _contenders()}
-    return summaries.groupBy("holding_id", *by).agg(*named(**_summed_totals(), **best))
+    subtotals = {name: summed_parts(name) for name in _SUBTOTALS}
+    return summaries.groupBy("holding_id", *by).agg(*named(**_summed_totals(), **subtotals, **best))
 
 
 def best_source_baseline(per_parish: DataFrame, priority: Sequence[str]) -> DataFrame:
@@ -159,7 +161,7 @@ def _with_winners(summaries: DataFrame) -> DataFrame:
 def _summed_totals(among: str = "true") -> dict[str, str]:
     return {
         "first_named": f"min(first_named) FILTER (WHERE {among})",
-        **{name: exact_sum(name, among) for name in _AREA_SUMS},
+        **{name: total_of(summed_parts(f"{name}_parts", among)) for name in _AREA_SUMS},
         **{name: count_sum(name, among) for name in _COUNTS},
     }
 

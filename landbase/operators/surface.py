@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landbase.functions.columns import Expression, computed, named
-from landbase.functions.numbers import HECTARES, exact_sum, finite, hectares, times
+from landbase.functions.numbers import exact_sum, finite, hectares, times
 from landbase.operators.skew import lookup_join, spread_join
 
 PARCEL_TYPES = {
@@ -23,8 +23,8 @@ PARCEL_TYPES = {
     "parcel_label": "string",
     "parish": "string",
     "municipality": "string",
-    "area_ha": HECTARES,
-    "uaa_ha": HECTARES,
+    "area_ha": "double",
+    "uaa_ha": "double",
     "n_subparcels": "bigint",
     "n_uaa_subparcels": "bigint",
     "lon": "double",

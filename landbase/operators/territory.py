@@ -129,13 +129,13 @@ def holding_size_distribution(baseline: DataFrame) -> DataFrame:
         above = f"max(double(uaa_ha)) FILTER (WHERE rank = ceil({position}))"
         return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
 
-    half_of_all_differences = f"sum({times('uaa_ha', '2 * rank - n - 1')})"
+    half_of_all_differences = exact_sum("uaa_ha * (2 * rank - n - 1)")
     return ranked.groupBy(*group).agg(
         *named(
             n_holdings="count(*)",
             n_under_1_ha="count_if(uaa_ha < 1)",
             **{name: quantile(p) for name, p in SIZE_QUANTILES.items()},
-            gini=ratio(half_of_all_differences, "count(*) * double(sum(uaa_ha))"),
+            gini=ratio(half_of_all_differences, f"count(*) * {exact_sum('uaa_ha')}"),
         )
     )
 

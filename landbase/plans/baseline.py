@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from landbase.config import BASELINE_COLUMNS, REGISTRY, RegistrySource
 from landbase.operators import diagnostics, export, land_use, seats, surface
-from landbase.operators.conform import as_doubles
 from landbase.operators.surface import RepeatedKeys
 from landbase.plans.inputs import Registry
 from landbase.sources.csv_files import write_csv
@@ -28,7 +27,7 @@ def holding_baseline(
     Raises ``MissingFieldsError``, naming all of them, if either layer lacks a configured field, and
     ``UnreadableValuesError``, with their number by field, if holding ids or areas cannot be read.
     """
-    return as_doubles(Registry(spark, data_dir, registry).baseline().select(*BASELINE_COLUMNS))
+    return Registry(spark, data_dir, registry).baseline().select(*BASELINE_COLUMNS)
 
 
 def strict_baseline(
@@ -45,7 +44,7 @@ def strict_baseline(
     baseline = seats.holding_baseline(layers.parcels(RepeatedKeys.FIRST), borrow=False)
     folder = output_folder(spark, output_dir, "strict_baseline")
     write_table(surface.dropped_records(layers.records.drop("geom")), folder, "dropped_records")
-    return as_doubles(baseline.select(*BASELINE_COLUMNS))
+    return baseline.select(*BASELINE_COLUMNS)
 
 
 def baseline_csv_export(
@@ -78,19 +77,18 @@ def baseline_full_run(
 ) -> DataFrame:
     """Check the layers, build the baseline, publish it, and return one row of stage counts.
 
-    Writes ``holdings_csv``, ``seats_geojson``, ``zone_summary`` and ``oversized_areas``, but nothing if
+    Writes ``holdings_csv``, ``seats_geojson`` and ``zone_summary``, but nothing if
     a field is missing or a value unreadable. Logs each layer's fields and size, parcels without
     sub-parcels and the zone summary.
     """
     layers = Registry(spark, data_dir, registry)
     joined = layers.parcels()
     folder = output_folder(spark, output_dir, "baseline_full_run")
-    parcels, n_parcel_rows, n_subparcel_rows, _ = run_together(
+    parcels, n_parcel_rows, n_subparcel_rows = run_together(
         spark,
         lambda: materialize(joined),
         lambda: _report_layer(registry.parcel_layer, layers.parcel_layer),
         lambda: _report_layer(registry.subparcel_layer, layers.subparcel_layer),
-        lambda: _report_oversized(write_table(layers.oversized_areas(), folder, "oversized_areas")),
     )
     n_parcels, baseline = run_together(
         spark, lambda: _report_parcels(parcels), lambda: materialize(seats.holding_baseline(parcels))
@@ -99,7 +97,7 @@ def baseline_full_run(
         spark,
         lambda: write_csv(baseline, folder).count(),
         lambda: write_geojson(baseline, folder).count(),
-        lambda: write_table(as_doubles(diagnostics.zone_summary(baseline)), folder, "zone_summary").first(),
+        lambda: write_table(diagnostics.zone_summary(baseline), folder, "zone_summary").first(),
     )
     log.info("Published in %s. Zone summary: %s", folder, summary.asDict())
     return diagnostics.stage_counts(baseline).drop("n_located").select(
@@ -111,7 +109,7 @@ def baseline_full_run(
 
 def zone_summary(spark: SparkSession, data_dir: str, registry: RegistrySource = REGISTRY) -> DataFrame:
     """One row for the whole zone: holdings, farmed and declared area, and the mean farmed share."""
-    return as_doubles(diagnostics.zone_summary(Registry(spark, data_dir, registry).baseline()))
+    return diagnostics.zone_summary(Registry(spark, data_dir, registry).baseline())
 
 
 def holding_crop_mix(
@@ -119,7 +117,7 @@ def holding_crop_mix(
 ) -> DataFrame:
     """Each holding's farmed area by crop group, which picks out intensive horticulture."""
     parcels = Registry(spark, data_dir, registry).parcels(extra_areas=land_use.crop_group_areas())
-    return as_doubles(land_use.holding_crop_mix(parcels))
+    return land_use.holding_crop_mix(parcels)
 
 
 def eligibility_sensitivity(
@@ -127,8 +125,7 @@ def eligibility_sensitivity(
 ) -> DataFrame:
     """The holdings that would gain or lose area, or move seat, if a doubtful ruling were reversed."""
     layers = Registry(spark, data_dir, registry)
-    changes = land_use.eligibility_sensitivity(layers.parcels(), layers.subparcels, layers.classes)
-    return as_doubles(changes)
+    return land_use.eligibility_sensitivity(layers.parcels(), layers.subparcels, layers.classes)
 
 
 def located_holdings(
@@ -155,11 +152,6 @@ def _report_layer(name: str, layer: DataFrame) -> int:
     return n_rows
 
 
-def _report_oversized(areas: DataFrame) -> None:
-    if n_areas := areas.count():
-        log.warning("%d areas are too large to be summed and count as missing; see oversized_areas", n_areas)
-
-
 def _report_parcels(parcels: DataFrame) -> int:
     counts = diagnostics.parcel_counts(parcels).first()
     log.info("Parcels and their land cover: %s", counts.asDict())

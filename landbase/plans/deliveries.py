@@ -22,7 +22,6 @@ from landbase.functions.columns import computed, named
 from landbase.functions.numbers import finite
 from landbase.functions.projection import WGS84
 from landbase.operators import deliveries, geometry, seats, surface
-from landbase.operators.conform import as_doubles
 from landbase.plans.inputs import Registry
 from landbase.sources.csv_files import write_csv
 from landbase.sources.folders import child, output_folder, write_table, write_tables
@@ -156,7 +155,7 @@ def delivery_baseline(
     other_systems = deliveries.files_in_other_systems(parsed.where(F.col("layer") == PARCELS), accepted)
     baseline, *_ = run_together(
         spark,
-        lambda: materialize(as_doubles(seats.holding_baseline(parcels).select(*BASELINE_COLUMNS))),
+        lambda: materialize(seats.holding_baseline(parcels).select(*BASELINE_COLUMNS)),
         lambda: write_table(lines.join(reasons, "line_id"), folder, "quarantined_lines"),
         lambda: _report_refused(deliveries.missing_field_messages(checked), folder, "files_lacking_fields"),
         lambda: _report_refused(other_systems, folder, "files_in_other_systems"),

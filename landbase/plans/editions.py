@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from landbase.config import REGISTRY, RegistrySource
 from landbase.operators import editions, sketches, succession
-from landbase.operators.conform import as_doubles
 from landbase.plans.inputs import Editions, Registry
 from landbase.sources.fingerprints import is_made_from, mark_made_from
 from landbase.sources.folders import child, output_folder, write_table
@@ -33,7 +32,7 @@ def edition_backfill(
     """
     layers = Registry(spark, data_dir, registry)
     history = Editions(layers)
-    holdings = as_doubles(editions.edition_holdings(history.parcels()))
+    holdings = editions.edition_holdings(history.parcels())
     folder = output_folder(spark, output_dir, "edition_backfill")
     table = child(folder, "edition_holdings")
 
@@ -53,7 +52,7 @@ def edition_backfill(
 
 def edition_series(spark: SparkSession, data_dir: str, registry: RegistrySource = REGISTRY) -> DataFrame:
     """Holdings and farmed area per municipality and edition, with the change on the year before."""
-    return as_doubles(editions.edition_series(Editions(Registry(spark, data_dir, registry)).parcels()))
+    return editions.edition_series(Editions(Registry(spark, data_dir, registry)).parcels())
 
 
 def holding_turnover(
@@ -61,7 +60,7 @@ def holding_turnover(
 ) -> DataFrame:
     """Each year's change, explained by holdings that entered, left, stayed or moved their seat."""
     holdings = editions.edition_holdings(Editions(Registry(spark, data_dir, registry)).parcels())
-    return as_doubles(editions.holding_turnover(holdings))
+    return editions.holding_turnover(holdings)
 
 
 def holding_succession(
@@ -76,7 +75,7 @@ def land_cover_transitions(
 ) -> DataFrame:
     """How parcels' main land cover changes from each edition to the next."""
     history = Editions(Registry(spark, data_dir, registry))
-    return as_doubles(editions.land_cover_transitions(history.records(), history.subparcels()))
+    return editions.land_cover_transitions(history.records(), history.subparcels())
 
 
 def approx_holdings_by_territory(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landbase.config import LAND_SOURCES, REGISTRY, LandSource, RegistrySource
 from landbase.operators import groundwater, livestock
-from landbase.operators.conform import as_doubles
 from landbase.plans.inputs import Editions, Registry, Universe
 from landbase.sources.tables import SAMPLES, read_declarations, read_wells
 
@@ -38,9 +37,7 @@ def well_pressure(
     """Each well's nitrate level beside the parcels, holdings and farmed area around it."""
     universe, wells = Universe(spark, data_dir, sources), read_wells(spark, data_dir)
     valid = groundwater.valid_samples(SAMPLES.read(spark, data_dir), wells)
-    return as_doubles(
-        groundwater.well_pressure(wells, valid, universe.parcels(), universe.names[1:], radius_m)
-    )
+    return groundwater.well_pressure(wells, valid, universe.parcels(), universe.names[1:], radius_m)
 
 
 def well_nitrate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +52,7 @@ def livestock_density(
     """Livestock placed at each keeper's seat, per parish and year and per farmed hectare."""
     herds = livestock.yearly_herds(read_declarations(spark, data_dir))
     baseline = Universe(spark, data_dir, sources).baseline()
-    return as_doubles(livestock.livestock_density(herds, baseline))
+    return livestock.livestock_density(herds, baseline)
 
 
 def pressure_nitrate_series(
@@ -66,4 +63,4 @@ def pressure_nitrate_series(
     herds = livestock.yearly_herds(read_declarations(spark, data_dir))
     wells = read_wells(spark, data_dir)
     valid = groundwater.valid_samples(SAMPLES.read(spark, data_dir), wells)
-    return as_doubles(groundwater.pressure_nitrate_series(parcels, herds, wells, valid))
+    return groundwater.pressure_nitrate_series(parcels, herds, wells, valid)

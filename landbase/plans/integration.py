@@ -17,7 +17,7 @@ from landbase.config import (
     RegistrySource,
 )
 from landbase.operators import identity, integration, overlay
-from landbase.operators.conform import as_doubles, conform_columns, require_fields
+from landbase.operators.conform import conform_columns, require_fields
 from landbase.plans.inputs import Platform, Registry, Universe
 from landbase.sources.folders import output_folder, write_table, write_tables
 from landbase.sources.geojson_files import write_geojson
@@ -60,7 +60,7 @@ def platform_farm_register(
     types = {"farm_key": "bigint"} if numeric_key else None
     keyed = conform_columns(dump.plot_table, mapping, clean_keys=False, types=types)
     plots = materialize(integration.harmonize_source(keyed, integration.crosswalk(dump.links), ["farm_key"]))
-    register = as_doubles(integration.farm_register(plots, "farm_key"))
+    register = integration.farm_register(plots, "farm_key")
     stored = write_tables(
         spark,
         output_folder(spark, output_dir, "platform_farm_register"),
@@ -74,7 +74,7 @@ def integrated_parcels(
     spark: SparkSession, data_dir: str, sources: Sequence[LandSource] = LAND_SOURCES
 ) -> DataFrame:
     """The parcels of all sources, each holding's taken only from the best source that has it."""
-    return as_doubles(Universe(spark, data_dir, sources).parcels())
+    return Universe(spark, data_dir, sources).parcels()
 
 
 def integrated_baseline(
@@ -95,9 +95,9 @@ def integrated_baseline(
         for name, parcels in universe.parcels_by_source.items()
     }
     baseline = integration.integrated_baseline(land).select(*BASELINE_COLUMNS, "seat_municipality", "source")
-    unclaimed = {f"{name}_without_holding": as_doubles(land[name].where("holding_id IS NULL")) for name in platforms}
+    unclaimed = {f"{name}_without_holding": land[name].where("holding_id IS NULL") for name in platforms}
     folder = output_folder(spark, output_dir, "integrated_baseline")
-    stored = write_tables(spark, folder, integrated_baseline=as_doubles(baseline), **unclaimed)
+    stored = write_tables(spark, folder, integrated_baseline=baseline, **unclaimed)
     write_geojson(stored["integrated_baseline"], folder)
     return stored["integrated_baseline"]
 
@@ -107,7 +107,7 @@ def source_contribution(
 ) -> DataFrame:
     """The holdings and farmed hectares that each source contributes, with their shares."""
     universe = Universe(spark, data_dir, sources)
-    return as_doubles(integration.source_contribution(universe.baseline(), universe.names))
+    return integration.source_contribution(universe.baseline(), universe.names)
 
 
 def source_overlap(
@@ -119,7 +119,7 @@ def source_overlap(
     """The holdings in both sources, side by side: the area that adding them would count twice."""
     parcels = Registry(spark, data_dir, registry).parcels()
     plots = Platform(spark, data_dir, platform).parcels()
-    return as_doubles(integration.source_overlap(parcels, plots))
+    return integration.source_overlap(parcels, plots)
 
 
 def double_counted_land(
@@ -131,7 +131,7 @@ def double_counted_land(
     """Platform-only holdings, and how many of their plots stand on land that the registry counts."""
     plots = Universe(spark, data_dir, (registry, platform)).parcels().where(integration.is_from(platform.name))
     records = Registry(spark, data_dir, registry).records
-    return as_doubles(overlay.double_counted_land(plots, records, registry.epsg))
+    return overlay.double_counted_land(plots, records, registry.epsg)
 
 
 def holding_universe(

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landbase.config import LAND_SOURCES, LandSource
 from landbase.operators import clusters, density, diagnostics, integration, seats, territory
-from landbase.operators.conform import as_doubles
 from landbase.plans.inputs import Registry, Universe
 from landbase.sources.folders import output_folder, write_tables
 from landbase.workspace import materialize, run_together
@@ -30,10 +30,7 @@ def edition_report(
     names = universe.names
     land = integration.stack_sources(universe.parcels_by_source).drop("holding_name", "parcel_label")
     folder = output_folder(spark, output_dir, "edition_report")
-
-    def publish(**tables: DataFrame) -> dict[str, DataFrame]:
-        return write_tables(spark, folder, **{name: as_doubles(table) for name, table in tables.items()})
-
+    publish = partial(write_tables, spark, folder)
     places, _ = run_together(
         spark,
         lambda: materialize(seats.place_summaries(land, ["source", "municipality", "parish"])),
@@ -66,7 +63,7 @@ def territorial_rollup(
     spark: SparkSession, data_dir: str, sources: Sequence[LandSource] = LAND_SOURCES
 ) -> DataFrame:
     """Areas, parcels, sub-parcels and holdings per parish, per municipality and for the zone."""
-    return as_doubles(territory.territorial_rollup(Universe(spark, data_dir, sources).parcels()))
+    return territory.territorial_rollup(Universe(spark, data_dir, sources).parcels())
 
 
 def holding_fragmentation(
@@ -90,7 +87,7 @@ def uaa_by_municipality_source(
 ) -> DataFrame:
     """Farmed area by the municipality it lies in, with a column per source."""
     universe = Universe(spark, data_dir, sources)
-    return as_doubles(territory.uaa_by_municipality_source(universe.parcels(), universe.names))
+    return territory.uaa_by_municipality_source(universe.parcels(), universe.names)
 
 
 def holdings_by_municipality_source(
@@ -112,14 +109,14 @@ def largest_holdings(
     spark: SparkSession, data_dir: str, sources: Sequence[LandSource] = LAND_SOURCES, top: int = 10
 ) -> DataFrame:
     """The holdings that farm most land in each municipality, as priorities for inspection."""
-    return as_doubles(territory.largest_holdings(Universe(spark, data_dir, sources).parcels(), top))
+    return territory.largest_holdings(Universe(spark, data_dir, sources).parcels(), top)
 
 
 def holding_dispersion(
     spark: SparkSession, data_dir: str, sources: Sequence[LandSource] = LAND_SOURCES
 ) -> DataFrame:
     """How far each holding's parcels lie from its seat, which bears on manure transport."""
-    return as_doubles(territory.holding_dispersion(Universe(spark, data_dir, sources).parcels()))
+    return territory.holding_dispersion(Universe(spark, data_dir, sources).parcels())
 
 
 def seat_density(
@@ -130,7 +127,7 @@ def seat_density(
 ) -> DataFrame:
     """Seats and their farmed area on a regular longitude and latitude grid."""
     universe = Universe(spark, data_dir, sources)
-    return as_doubles(density.seat_density(universe.baseline(), universe.names[1:], cell_degrees))
+    return density.seat_density(universe.baseline(), universe.names[1:], cell_degrees)
 
 
 def seat_heatmap(

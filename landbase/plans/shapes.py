@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from landbase.config import REGISTRY, RegistrySource
 from landbase.functions.columns import record
 from landbase.operators import blocks, geometry, outlines, overlay, parishes
-from landbase.operators.conform import as_doubles
 from landbase.plans.inputs import Registry
 from landbase.sources.tables import read_greenhouses
 
@@ -55,7 +54,7 @@ def contiguous_land_blocks(
     spark: SparkSession, data_dir: str, registry: RegistrySource = REGISTRY
 ) -> DataFrame:
     """Each holding's touching parcels joined into blocks, a finer measure of fragmentation."""
-    return as_doubles(blocks.contiguous_land_blocks(Registry(spark, data_dir, registry).records))
+    return blocks.contiguous_land_blocks(Registry(spark, data_dir, registry).records)
 
 
 def holding_outlines(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landbase.config import REGISTRY, RegistrySource
 from landbase.operators import seats, surface
-from landbase.operators.conform import as_doubles
 from landbase.operators.surface import PARCEL_TYPES, SURFACE_COLUMNS
 from landbase.plans.inputs import Registry
 from landbase.workspace import materialize
@@ -45,12 +44,12 @@ def subparcel_eligibility(
 
 def parcel_surface(spark: SparkSession, data_dir: str, registry: RegistrySource = REGISTRY) -> DataFrame:
     """One row per parcel key, with the utilised agricultural area of its eligible sub-parcels."""
-    return as_doubles(Registry(spark, data_dir, registry).parcels().select(*SURFACE_COLUMNS))
+    return Registry(spark, data_dir, registry).parcels().select(*SURFACE_COLUMNS)
 
 
 def holding_totals(spark: SparkSession, data_dir: str, registry: RegistrySource = REGISTRY) -> DataFrame:
     """Each holding's areas, farmed share and counts, without the cost of finding its seat."""
-    return as_doubles(seats.holding_totals(Registry(spark, data_dir, registry).parcels()))
+    return seats.holding_totals(Registry(spark, data_dir, registry).parcels())
 
 
 def holding_parish_ranking(
@@ -58,13 +57,13 @@ def holding_parish_ranking(
 ) -> DataFrame:
     """The parishes where each holding has land, ranked as for choosing the dominant one."""
     parishes = seats.holding_parish_rollup(Registry(spark, data_dir, registry).parcels())
-    return as_doubles(seats.rank_within_holding(parishes, "parish", "parish_rank"))
+    return seats.rank_within_holding(parishes, "parish", "parish_rank")
 
 
 def dominant_parish(spark: SparkSession, data_dir: str, registry: RegistrySource = REGISTRY) -> DataFrame:
     """The parish that holds most of each holding's farmed area, with its figures there."""
     parishes = seats.holding_parish_rollup(Registry(spark, data_dir, registry).parcels())
-    return as_doubles(seats.dominant_parish(parishes))
+    return seats.dominant_parish(parishes)
 
 
 def seat_candidates(spark: SparkSession, data_dir: str, registry: RegistrySource = REGISTRY) -> DataFrame:
@@ -72,14 +71,14 @@ def seat_candidates(spark: SparkSession, data_dir: str, registry: RegistrySource
     candidates = _candidates(Registry(spark, data_dir, registry)).select(
         "holding_id", "parish", "parcel_id", "parcel_label", "uaa_ha", "area_ha", "lat", "lon"
     )
-    return as_doubles(seats.rank_within_holding(candidates, "parcel_id", "seat_rank"))
+    return seats.rank_within_holding(candidates, "parcel_id", "seat_rank")
 
 
 def seat_parcel(
     spark: SparkSession, data_dir: str, registry: RegistrySource = REGISTRY, borrow: bool = True
 ) -> DataFrame:
     """Each holding's seat parcel, with its municipality, label, areas and position."""
-    return as_doubles(seats.seat_parcel(_candidates(Registry(spark, data_dir, registry)), borrow))
+    return seats.seat_parcel(_candidates(Registry(spark, data_dir, registry)), borrow)
 
 
 def _candidates(layers: Registry) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from landbase.config import REGISTRY, RegistrySource
 from landbase.operators import edits, geometry, lineage, seats
-from landbase.operators.conform import as_doubles
 from landbase.operators.skew import lookup_join
 from landbase.operators.surface import PARCEL_TYPES
 from landbase.plans.inputs import Registry
@@ -48,7 +47,7 @@ def registry_upsert(
     )
     for batch in _by_arrival(store.unmerged(feed), n_batches):
         store.merge(batch, layers.classes)
-    return as_doubles(store.parcels())
+    return store.parcels()
 
 
 def baseline_refresh(
@@ -70,7 +69,7 @@ def baseline_refresh(
     table = stored_baseline(spark, folder)
     _, (affected, rebuilt) = run_together(
         spark,
-        lambda: table.commit(0, as_doubles(seats.holding_baseline(parcels))),
+        lambda: table.commit(0, seats.holding_baseline(parcels)),
         lambda: _rebuild_affected(parcels, feed, layers),
     )
 
@@ -117,7 +116,7 @@ def _rebuild_affected(parcels: DataFrame, feed: DataFrame, layers: Registry) ->
         edits.edited_parcels(winners, layers.classes), edits.affected_holdings(parcels, feed)
     )
     land = lookup_join(edits.apply_edits(parcels, edited), affected, ["holding_id"], "left_semi")
-    return affected, materialize(as_doubles(seats.holding_baseline(land)))
+    return affected, materialize(seats.holding_baseline(land))
 
 
 def _by_arrival(feed: DataFrame, n_batches: int) -> Iterator[DataFrame]:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import named, record, rows_of
-from landbase.functions.numbers import HECTARES, count_sum, exact_sum, times
+from landbase.functions.columns import computed, named, record, rows_of
+from landbase.functions.numbers import AREA_PARTS, area_parts, count_sum, summed_parts, total_of
 from landbase.operators.seats import of_dominant_parish
 from landbase.operators.skew import lookup_join
 from landbase.operators.surface import with_holding
@@ -16,9 +16,9 @@ from landbase.sources.stored import REMOVED, KeyedTable
 from landbase.streaming.runner import CATCH_UP, Pace, run_stream
 from landbase.workspace import materialize, run_together
 
-_FIGURES = f"n_parcels bigint, uaa_ha {HECTARES}, area_ha {HECTARES}"
-_PARISHES = f"holding_id bigint, parish string, {_FIGURES}"
-_TOTALS = f"holding_id bigint, {_FIGURES}, seat_parish string"
+_PARTS = {"uaa_ha": "uaa_parts", "area_ha": "area_parts"}
+_PARISHES = f"holding_id bigint, parish string, n_parcels bigint, uaa_parts {AREA_PARTS}, area_parts {AREA_PARTS}"
+_TOTALS = "holding_id bigint, n_parcels bigint, uaa_ha double, area_ha double, seat_parish string"
 
 
 class HoldingTotals:
@@ -39,7 +39,7 @@ class HoldingTotals:
     def start_from(self, parcels: DataFrame) -> None:
         """Store an edition's parcels and totals as version 0, as far as no earlier run has."""
         self._parcels.start_from(parcels)
-        held = with_holding(self._parcels.parcels()).withColumn("n_parcels", F.lit(1))
+        held = with_holding(self._parcels.parcels()).select(rows_of([_share("", 1)]))
         self._parishes.commit(0, held.groupBy("holding_id", "parish").agg(*_sums()))
         self._totals.commit(0, _per_holding(self._parishes.read(before=1)))
 
@@ -77,14 +77,16 @@ class HoldingTotals:
 
 def _share(prefix: str, sign: int) -> Column:
     """What the parcel in the columns with that prefix adds to, or takes from, its holding and parish."""
-    areas = {name: times(prefix + name, str(sign)) for name in ("uaa_ha", "area_ha")}
+    areas = {parts: area_parts(f"{sign} * {prefix}{name}") for name, parts in _PARTS.items()}
     return record(holding_id=f"{prefix}holding_id", parish=f"{prefix}parish", n_parcels=str(sign), **areas)
 
 
 def _sums() -> list[Column]:
-    return named(n_parcels=count_sum("n_parcels"), uaa_ha=exact_sum("uaa_ha"), area_ha=exact_sum("area_ha"))
+    return named(n_parcels=count_sum("n_parcels"), **{parts: summed_parts(parts) for parts in _PARTS.values()})
 
 
 def _per_holding(parishes: DataFrame) -> DataFrame:
-    still_held = parishes.withColumn("parish", F.when(F.col("n_parcels") > 0, F.col("parish")))
-    return still_held.groupBy("holding_id").agg(*_sums(), *named(seat_parish=of_dominant_parish("parish")))
+    totals = computed(**{name: total_of(parts) for name, parts in _PARTS.items()})
+    still_held = parishes.withColumns(totals | computed(parish="if(n_parcels > 0, parish, NULL)"))
+    holdings = still_held.groupBy("holding_id").agg(*_sums(), *named(seat_parish=of_dominant_parish("parish")))
+    return holdings.withColumns(totals)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landbase.functions.columns import computed, named, record
 from landbase.functions.dates import utc_date
-from landbase.functions.numbers import HECTARES, count_sum, exact_sum
+from landbase.functions.numbers import count_sum, exact_sum, finite
 from landbase.functions.projection import CoordinateSystem
 from landbase.operators import edits
 from landbase.operators.diagnostics import unreviewed
@@ -21,19 +21,19 @@ LATE_AFTER_HOURS = 168
 
 _STATE = (
     "parcel_id string, n_edits bigint, last_edit_id bigint, last_edited_at timestamp,"
-    f" is_deleted boolean, holding_id bigint, parish string, area_ha {HECTARES},"
-    f" uaa_ha {HECTARES}, lon double, lat double"
+    " is_deleted boolean, holding_id bigint, parish string, area_ha double,"
+    " uaa_ha double, lon double, lat double"
 )
 _DAYS = (
     "edit_day date, municipality string, n_upserts bigint, n_deletes bigint, n_late bigint,"
-    f" upserted_area_ha {HECTARES}"
+    " upserted_area_ha double"
 )
 _LATE_EDITS = (
     "edit_id bigint, edited_at timestamp, received_at timestamp, edit_kind string,"
     " parcel_id string, holding_id bigint, municipality string, area_ha double"
 )
 _ALERTS = "land_cover string, first_edit_id bigint, first_received_at timestamp"
-_LABELS = f"{_ALERTS}, n_edits bigint, n_pieces bigint, area_ha {HECTARES}"
+_LABELS = f"{_ALERTS}, n_edits bigint, n_pieces bigint, area_ha double"
 
 
 class RegistryState:
@@ -114,7 +114,7 @@ class NewClassAlerts:
                 first=F.min(record(first_received_at="received_at", first_edit_id="edit_id")),
                 n_edits=F.count_if(F.col("place") == F.col("first_place")),
                 n_pieces="count(*)",
-                area_ha=exact_sum("sub_area_ha"),
+                area_ha=exact_sum(finite("sub_area_ha")),
             )
         )
         run_stream(labels.select("*", "first.*"), self._folder, self._store, pace)

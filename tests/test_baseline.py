@@ -13,7 +13,7 @@ from pyspark.sql import Row
 
 from landbase.config import BASELINE_COLUMNS, ParcelFields, PlatformSource, PlotFields, SubparcelFields
 from landbase.operators import integration, seats
-from landbase.operators.conform import MissingFieldsError, as_doubles
+from landbase.operators.conform import MissingFieldsError
 from landbase.plans import baseline, quality, report, stages
 from landbase.plans.inputs import Registry, Universe
 from tests.support.compare import assert_same_rows, by_key, rows
@@ -93,7 +93,7 @@ def test_sources_need_distinct_plain_names(spark, worked_zone, name):
 def test_integrating_a_source_with_itself_changes_nothing(spark, worked_zone):
     parcels = Registry(spark, worked_zone, IN_DEGREES).parcels()
     twice = integration.integrated_baseline({"first": parcels, "again": parcels})
-    assert rows(as_doubles(twice.select(*BASELINE_COLUMNS, "source"))) == [(*h, "first") for h in BASELINE]
+    assert rows(twice.select(*BASELINE_COLUMNS, "source")) == [(*h, "first") for h in BASELINE]
 
 
 def test_priority_decides_which_source_describes_a_shared_holding(spark, awkward_zone):

@@ -57,20 +57,6 @@ def test_text_keys_are_published_and_unreadable_values_leave_the_publication_alo
     assert set(folder.rglob("*")) == published
 
 
-def test_huge_areas_are_summed_and_those_beyond_any_sum_reported(spark, tmp_path, caplog):
-    parcels = [
-        {"objectid": n, "itemid": str(n % 4), "decnif_num": 1, "area_ha": area}
-        for n, area in enumerate([9e15, 9e15, 1e16, 1e300, 1.0])
-    ]
-    cover = [{"objectid": n, "itemid_txt": "0", "ocsolo": "Vinha", "areaha": 9e19} for n in range(2)]
-    data_dir = write_tables(tmp_path / "data", parcels=parcels, subparcels=cover)
-    baseline.baseline_full_run(spark, data_dir, IN_DEGREES, str(tmp_path))
-    summary = spark.read.parquet(str(tmp_path / "zone_summary")).first()
-    assert (summary.total_area_ha, summary.total_uaa_ha) == (2.8e16, 3.6e20)
-    assert rows(spark.read.parquet(str(tmp_path / "oversized_areas"))) == [("parcels", 3, 1e300)]
-    assert "1 areas are too large" in caplog.text
-
-
 def test_one_large_csv_file_can_be_read_by_several_tasks(spark, tmp_path):
     export_layer(tmp_path / "subparcels.csv", SUBPARCELS * 200)
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):

@@ -8,7 +8,6 @@ from pathlib import Path
 import pytest
 
 from landbase.config import REGISTRY
-from landbase.operators.conform import as_doubles
 from landbase.plans import editions, streams, updates
 from landbase.plans.inputs import Registry
 from landbase.sources.fingerprints import StaleOutputError
@@ -68,7 +67,7 @@ def test_edits_merge_in_any_order_and_more_than_once(spark, awkward_zone, tmp_pa
     store.start_from(layers.parcels())
     for batch in ("edit_kind = 'delete'", "edit_id > 50", "edit_id < 100"):
         store.merge(feed.where(batch), layers.classes)
-    assert_same_rows(as_doubles(store.parcels()), stated("registry_upsert", awkward_zone))
+    assert_same_rows(store.parcels(), stated("registry_upsert", awkward_zone))
 
 
 def test_upsert_resumes_after_a_stop_and_quarantines_unusable_edits(spark, awkward_zone, tmp_path):
