@@ -14,15 +14,17 @@ from landbase.config import Settings, load_settings
 from landbase.operators.conform import MissingFieldsError, UnreadableValuesError
 from landbase.plans.catalog import JOBS
 from landbase.session import build_session
+from landbase.sources.coordinate_systems import CoordinateSystemError
 from landbase.sources.fingerprints import StaleOutputError
 from landbase.sources.folders import child, write_table
-from landbase.sources.layers import CoordinateSystemError
+from landbase.sources.layers import MalformedLayerError
 from landbase.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
 
 _INPUT_ERRORS = (
     FileNotFoundError,
+    MalformedLayerError,
     MissingFieldsError,
     UnreadableValuesError,
     CoordinateSystemError,
@@ -34,6 +36,7 @@ _OPTION_KINDS = {
     int: {"type": int},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
+    str: {"type": str},
     str | None: {"type": str},
     Sequence[int]: {"type": int, "nargs": "+"},
 }
@@ -82,7 +85,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     command.add_argument("--master", help="Spark master, unless spark-submit has set one")
     parameters, types = inspect.signature(job).parameters, typing.get_type_hints(job)
     for name, parameter in parameters.items():
-        if name != "output_dir" and types[name] in _OPTION_KINDS:
+        if name not in ("data_dir", "output_dir") and types[name] in _OPTION_KINDS:
             flag, kind = f"--{name.replace('_', '-')}", _OPTION_KINDS[types[name]]
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
     if "pace" in parameters:

@@ -122,7 +122,8 @@ class RegistrySource:
     ``class_table``, which then need not exist. With neither, the standard classes are eligible.
 
     ``holding_key_type`` is 'string' for holding keys such as PT123, which the baseline and its exports
-    accept. Without ``multi_line_csv``, values may hold no line break and many tasks share a CSV file.
+    accept. ``epsg`` is the coordinate system of all shapes whose layer declares none. Turning off
+    ``multi_line_csv`` promises that no value holds a line break, which saves the scan that finds out.
     """
 
     name: str = "registry"

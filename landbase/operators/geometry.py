@@ -33,12 +33,24 @@ def parcel_centroids(layer: DataFrame, crs: CoordinateSystem) -> DataFrame:
     return round_measures(centred.drop("geom", "centre"), {"lon": 6, "lat": 6})
 
 
+def with_part_counts(layer: DataFrame) -> DataFrame:
+    """Add ``n_polygons``, ``n_rings`` and ``n_vertices`` of each shape; they are 0 without one."""
+    rings = "flatten(array_compact(geom))"
+    parts = {"n_polygons": "geom", "n_rings": rings, "n_vertices": f"flatten(array_compact({rings}))"}
+    return layer.withColumns({name: F.expr(f"zeroifnull(array_size({listed}))") for name, listed in parts.items()})
+
+
 def geometry_faults(layer: DataFrame, name: str, id_column: str) -> DataFrame:
     """A row for each feature of a layer and each fault that its shape has."""
     faults = F.explode(shape_faults("geom"))
     return layer.select(*named(layer=F.lit(name), feature_id=id_column, fault=faults))
 
 
+def without_faulty_shapes(layer: DataFrame) -> DataFrame:
+    """The layer with null in place of each shape that has a fault."""
+    return layer.withColumn("geom", F.when(F.array_size(shape_faults("geom")) == 0, F.col("geom")))
+
+
 def list_vertices(layer: DataFrame) -> DataFrame:
     """Replace ``geom`` by a row per listed ``vertex``, numbered from 0 at each level."""
     others = layer.drop("geom").columns

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import asdict, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,12 @@ from landbase.functions.numbers import finite
 from landbase.functions.projection import WGS84
 from landbase.operators import deliveries, geometry, seats, surface
 from landbase.plans.inputs import Registry
+from landbase.sources.coordinate_systems import write_projection_file
 from landbase.sources.csv_files import write_csv
 from landbase.sources.folders import child, output_folder, write_table, write_tables
 from landbase.sources.geojson_files import write_geojson
-from landbase.sources.layers import read_delivered_files, read_table
+from landbase.sources.gis_exports import EXPORT_FORMS
+from landbase.sources.layers import UNREADABLE, read_delivered_files, read_table
 from landbase.workspace import materialize, materialize_all, run_together
 
 log = logging.getLogger(__name__)
@@ -53,6 +56,61 @@ def registry_snapshot(
     return reduce(DataFrame.union, counts)
 
 
+def gis_export_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    registry: RegistrySource = REGISTRY,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load a parcel layer as a GIS exported it, and return each loaded record with a summary of its shape.
+
+    The shapes may be well-known text or binary, or GeoJSON. Writes the data folder ``loaded``, with ``parcels``
+    under the standard field names and its coordinate system, and ``quarantined_shapes`` with the records whose
+    shape cannot be read. Nothing is written if a field is missing or the export declares no supported system.
+    """
+    layers = Registry(spark, data_dir, registry)
+    export = layers.spatial_layer
+    records = layers.as_records(export.rows.where(F.isnull(UNREADABLE)))
+    epsg = export.epsg(default=None if export.is_export else registry.epsg)
+
+    folder = output_folder(spark, output_dir, "gis_export_ingest")
+    loaded, standard = child(folder, "loaded"), records.withColumnsRenamed(asdict(REGISTRY.parcel_fields))
+    run_together(
+        spark,
+        lambda: write_table(standard, loaded, PARCELS),
+        lambda: write_table(export.rows.where(F.isnotnull(UNREADABLE)), folder, "quarantined_shapes"),
+    )
+    write_projection_file(spark, loaded, PARCELS, epsg)
+    if export.n_unreadable:
+        log.warning("%d records have an unreadable shape; see quarantined_shapes in %s", export.n_unreadable, folder)
+
+    stored = Registry(spark, loaded, replace(REGISTRY, holding_key_type=registry.holding_key_type))
+    summarised = geometry.parcel_centroids(geometry.with_part_counts(stored.records), stored.epsg)
+    return summarised.select("objectid", F.lit(stored.epsg).alias("epsg"), *summarised.drop("objectid").columns)
+
+
+def parcel_layer_export(
+    spark: SparkSession,
+    data_dir: str,
+    registry: RegistrySource = REGISTRY,
+    form: str = "geojson",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Export the parcel layer for a GIS as 'geojson', 'csv_wkt' or 'parquet_wkb', and return it as it reads back.
+
+    Writes a folder named after the form; an earlier export there is an error. A record whose shape has a fault
+    is exported without it, as GIS programs refuse such shapes. The result counts the parts of each shape.
+    """
+    if form not in EXPORT_FORMS:
+        raise ValueError(f"The form is one of {', '.join(EXPORT_FORMS)}, not {form!r}")
+    layers = Registry(spark, data_dir, registry)
+    sound = geometry.without_faulty_shapes(layers.records).withColumnsRenamed(asdict(REGISTRY.parcel_fields))
+    folder = child(output_folder(spark, output_dir, "parcel_layer_export"), form)
+    EXPORT_FORMS[form](sound, folder, PARCELS, layers.epsg)
+    exported = Registry(spark, folder, replace(REGISTRY, holding_key_type=registry.holding_key_type))
+    return geometry.with_part_counts(exported.records.select("objectid", "holding_id", "geom")).drop("geom")
+
+
 def required_fields_check(
     spark: SparkSession,
     data_dir: str,

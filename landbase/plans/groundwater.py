@@ -24,8 +24,8 @@ def wells_in_parcels(
     spark: SparkSession, data_dir: str, registry: RegistrySource = REGISTRY
 ) -> DataFrame:
     """The registered parcel on which each well stands, and whether its owner holds that land."""
-    records = Registry(spark, data_dir, registry).records
-    return groundwater.wells_in_parcels(read_wells(spark, data_dir), records, registry.epsg)
+    layers = Registry(spark, data_dir, registry)
+    return groundwater.wells_in_parcels(read_wells(spark, data_dir), layers.records, layers.epsg)
 
 
 def well_pressure(

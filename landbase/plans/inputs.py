@@ -26,7 +26,7 @@ from landbase.operators.conform import conform_columns, require_fields
 from landbase.operators.editions import EDITION_PARCEL_COLUMNS, archived_parcels
 from landbase.operators.surface import RepeatedKeys
 from landbase.sources.fingerprints import fingerprint
-from landbase.sources.layers import locate_layer, read_table, scan_attribute_layer, scan_spatial_layer
+from landbase.sources.layers import SpatialLayer, locate_layer, open_spatial_layer, read_table, scan_attribute_layer
 from landbase.sources.tables import read_archive, read_classes
 
 Requirement = tuple[str, DataFrame, list[str]]
@@ -40,11 +40,20 @@ class Registry:
     data_dir: str
     source: RegistrySource = REGISTRY
 
+    @cached_property
+    def spatial_layer(self) -> SpatialLayer:
+        """The parcel layer, with what it declares and what could not be read."""
+        return open_spatial_layer(self.spark, self.data_dir, self.source.parcel_layer, **self._scan)
+
     @cached_property
     def parcel_layer(self) -> DataFrame:
         """The parcel layer as it is stored."""
-        layer = self.source.parcel_layer
-        return scan_spatial_layer(self.spark, self.data_dir, layer, epsg=self.source.epsg, **self._scan)
+        return self.spatial_layer.table()
+
+    @cached_property
+    def epsg(self) -> int:
+        """The coordinate system that the parcel layer declares, or else that of the settings."""
+        return self.spatial_layer.epsg(default=self.source.epsg)
 
     @cached_property
     def subparcel_layer(self) -> DataFrame:
@@ -55,9 +64,7 @@ class Registry:
     @cached_property
     def records(self) -> DataFrame:
         """Every row of the parcel layer: ``objectid``, the parcel attributes and ``geom``."""
-        require_fields([self._parcel_requirement()])
-        types = {"holding_id": self.source.holding_key_type}
-        return conform_columns(self.parcel_layer, self._parcel_mapping, types=types)
+        return self.as_records(self.parcel_layer)
 
     @cached_property
     def subparcels(self) -> DataFrame:
@@ -81,6 +88,11 @@ class Registry:
             )
         )
 
+    def as_records(self, rows: DataFrame) -> DataFrame:
+        """Some rows of the parcel layer under canonical names, after checking the layer's fields."""
+        require_fields([self._parcel_requirement()])
+        return conform_columns(rows, self._parcel_mapping, types={"holding_id": self.source.holding_key_type})
+
     def requirements(self) -> list[Requirement]:
         """Each layer with the fields that it must have."""
         return [self._parcel_requirement(), self._subparcel_requirement()]
@@ -112,13 +124,13 @@ class Registry:
 
     def metric_records(self) -> DataFrame:
         """The records, for work that measures their shapes in metres."""
-        if grid_of(self.source.epsg) is None:
+        if grid_of(self.epsg) is None:
             raise ValueError(f"Layer {self.source.parcel_layer} is in degrees; this job needs metres")
         return self.records
 
     def located_records(self) -> DataFrame:
         """The records with a centroid in place of their shape."""
-        return geometry.parcel_centroids(self.records, self.source.epsg)
+        return geometry.parcel_centroids(self.records, self.epsg)
 
     def bare_parcels(self) -> DataFrame:
         """One row per parcel key with its attributes and position, but no land cover."""

@@ -130,8 +130,8 @@ def double_counted_land(
 ) -> DataFrame:
     """Platform-only holdings, and how many of their plots stand on land that the registry counts."""
     plots = Universe(spark, data_dir, (registry, platform)).parcels().where(integration.is_from(platform.name))
-    records = Registry(spark, data_dir, registry).records
-    return overlay.double_counted_land(plots, records, registry.epsg)
+    layers = Registry(spark, data_dir, registry)
+    return overlay.double_counted_land(plots, layers.records, layers.epsg)
 
 
 def holding_universe(

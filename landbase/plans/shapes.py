@@ -9,6 +9,7 @@ from landbase.config import REGISTRY, RegistrySource
 from landbase.functions.columns import record
 from landbase.operators import blocks, geometry, outlines, overlay, parishes
 from landbase.plans.inputs import Registry
+from landbase.sources.coordinate_systems import CoordinateSystemError
 from landbase.sources.tables import read_greenhouses
 
 
@@ -23,8 +24,9 @@ def reproject_parcels(
     spark: SparkSession, data_dir: str, registry: RegistrySource = REGISTRY
 ) -> DataFrame:
     """Every parcel record's shape as WGS84 GeoJSON text, for drawing on a web map."""
-    layer = geometry.reproject_parcels(Registry(spark, data_dir, registry).records, registry.epsg)
-    return layer.select("objectid", "parcel_id", "holding_id", _as_geojson().alias("geometry"))
+    layers = Registry(spark, data_dir, registry)
+    in_degrees = geometry.reproject_parcels(layers.records, layers.epsg)
+    return in_degrees.select("objectid", "parcel_id", "holding_id", _as_geojson().alias("geometry"))
 
 
 def geometry_faults(spark: SparkSession, data_dir: str, registry: RegistrySource = REGISTRY) -> DataFrame:
@@ -45,6 +47,8 @@ def greenhouse_overlay(
 ) -> DataFrame:
     """Each mapped greenhouse's parcel and holding, and whether the registry knows of its crops."""
     layers = Registry(spark, data_dir, registry)
+    if layers.epsg != registry.epsg:
+        raise CoordinateSystemError(f"The parcels are in EPSG:{layers.epsg}, the greenhouses in EPSG:{registry.epsg}")
     return overlay.greenhouse_overlay(
         read_greenhouses(spark, data_dir), layers.metric_records(), layers.subparcels, layers.classes
     )
@@ -64,8 +68,8 @@ def holding_outlines(
 
     Every holding has a row, with the number of its records whose shape could not be drawn.
     """
-    dissolved = outlines.holding_outlines(Registry(spark, data_dir, registry).metric_records())
-    in_degrees = geometry.reproject_parcels(dissolved, registry.epsg)
+    layers = Registry(spark, data_dir, registry)
+    in_degrees = geometry.reproject_parcels(outlines.holding_outlines(layers.metric_records()), layers.epsg)
     return in_degrees.withColumn("outline", _as_geojson()).drop("geom")
 
 

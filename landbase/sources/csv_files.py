@@ -13,13 +13,13 @@ CSV_FOLDER = "holdings_csv"
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Spark's defaults would trim values and escape quotes with a backslash.
-_DIALECT = {
+CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-CSV_READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
+CSV_READ_OPTIONS = {**CSV_DIALECT, "multiLine": True, "mode": "FAILFAST"}
 
 
 def write_csv(baseline: DataFrame, output_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def write_csv(baseline: DataFrame, output_dir: str) -> DataFrame:
     as_text = published.withColumns(
         {name: _without_exponent(name) for name, kind in published.dtypes if kind == "double"}
     )
-    writer = as_text.toDF(_BYTE_ORDER_MARK + first, *others).write.options(**_DIALECT)
+    writer = as_text.toDF(_BYTE_ORDER_MARK + first, *others).write.options(**CSV_DIALECT)
     writer.csv(child(output_dir, CSV_FOLDER), mode="overwrite", emptyValue="", lineSep="\n")
     return read_csv(baseline.sparkSession, output_dir, dict(baseline.dtypes)["holding_id"])
 

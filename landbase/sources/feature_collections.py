@@ -1,66 +1,115 @@
-"""Reading a layer that is stored as GeoJSON FeatureCollections.
+"""Reading GeoJSON FeatureCollections of any size and layout, each file with as many tasks as it needs.
 
-A collection is one JSON document, which Spark parses whole in one task. GIS programs, however, export
-each feature on a line of its own. Files that prove to be laid out like that are read line by line, by as
-many tasks as their size calls for. Either way gives the same rows.
+A collection is one JSON document, which Spark's own reader would parse in one task. Here a file is cut at every
+opening brace, so lines and indentation play no part. The running depth of braces outside strings shows where
+each *member* begins: an object directly in the collection, or in one of its lists. Nearly all members are
+followed by just a comma. The few others, with the text around them, make the file's *frame*: a small document
+of the same form in which one stub stands for a whole run of members. The frame tells whether the file is a
+collection, which runs are its features, and which coordinate system it declares.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from dataclasses import dataclass
 
-from landbase.functions.columns import named
+from pyspark.sql import DataFrame, SparkSession
+
+from landbase.functions.columns import computed, named, quoted
+from landbase.operators.skew import broadcast_if_small, lookup_join
+from landbase.sources.split_text import QUOTE, block_states, joined_records, n_quotes, scan_fragments
 from landbase.workspace import materialize
 
-FEATURE = "properties map<string,string>, geometry struct<type string, coordinates string>"
-CRS = "crs struct<properties struct<name string>>"
-
-# A file's frame is what stands around its feature lines: the collection's name, system and bounding box.
-_MAX_FRAME_CHARS = 1 << 16
-_MAX_HEADER_LINES = 50
-_BOUNDING_BOX = r"\[[-+0-9eE., ]+\]"
-_ONLY_FEATURES_ARE_LISTED = r'^[^\[\]]*"features"\s*:\s*\[\s*\][^\[\]]*$'
-
-
-def scan_collections(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The features of a file or folder, and each file's ``crs``. A malformed file is an error."""
-    systems = _systems_if_line_by_line(spark.read.text(path))
-    if systems is not None:
-        lines = spark.read.schema(f"type string, {FEATURE}").json(path)
-        return lines.where("type = 'Feature'").drop("type"), systems
-    reader = spark.read.schema(f"{CRS}, features array<struct<{FEATURE}>>")
-    files = reader.json(path, multiLine=True, mode="FAILFAST")
-    return files.select(F.inline("features")), files.select("crs")
-
-
-def _systems_if_line_by_line(lines: DataFrame) -> DataFrame | None:
-    """Each file's ``crs``, if without their feature lines all files are collections of no features."""
-    if lines.limit(_MAX_HEADER_LINES).where(_is_one_feature()).isEmpty():
-        return None
-    placed = named(
-        file="_metadata.file_path",
-        place="struct(_metadata.file_block_start, monotonically_increasing_id())",
-        line=f"left(value, {_MAX_FRAME_CHARS})",
+# The text before the collection gets a brace too, so the collection opens at depth 1.
+_COLLECTION_DEPTH, _MEMBER_DEPTH = 1, 2
+
+# A file with more than this around its members is something else, such as one feature to a line.
+_MAX_FRAME_CHARS = 1 << 24
+_STUB_CHARS = 64
+
+_NO_QUOTE_OR_BRACE = r'(?s)[^"}\\]++|\\.?'
+_BEFORE_COMMA = r"(?s)^(.*\})\s*+,\s*+\z"
+_UP_TO_CLOSING_BRACE = r'(?s)^(?:(?:[^"}]++|"(?:[^"\\]++|\\.)*+")*+\}(?!\s*+\z))*+'
+
+
+@dataclass(frozen=True)
+class Collections:
+    """``files`` has every ``file``, whether it ``is_collection``, and the ``crs`` that it names, if any.
+
+    ``features`` has those of the collections: ``file``, an ascending ``place``, ``crs`` and the ``feature`` as text.
+    """
+
+    files: DataFrame
+    features: DataFrame
+
+
+def scan_collections(spark: SparkSession, path: str) -> Collections:
+    """Find the features of a file, folder or glob. The files are scanned twice and shuffled once."""
+    fragments = _between_braces(spark, path)
+    states = block_states(fragments)
+    balanced = states.where(f"NOT ends_quoted AND file_total = {_COLLECTION_DEPTH}")
+    starts_record = f"NOT is_quoted AND total_before <= {_MEMBER_DEPTH}"
+    records = _split_off_tails(joined_records(fragments, balanced, starts_record))
+    described = states.select("file").distinct().join(_parsed_frames(records), "file", "left")
+    files = materialize(described.withColumns(computed(is_collection="listed IS NOT NULL")))
+
+    listed = files.selectExpr("file", "crs", "posexplode(listed) AS (position, entry)").withColumns(
+        computed(**{end: f"try_variant_get(entry, '$.{end}', 'bigint')" for end in ("first", "last")})
+    )
+    runs = listed.where("last IS NOT NULL").select("file", "crs", "first", "last")
+    runs = broadcast_if_small(runs, "96 + octet_length(concat_ws('', file, crs))")
+    members = lookup_join(records, runs, ["file"], "inner").where("place BETWEEN first AND last")
+    # What is listed but no object is passed on too, for the caller to refuse.
+    strays = listed.where("last IS NULL").selectExpr("file", "-bigint(position)", "crs", "to_json(entry)")
+    features = members.select("file", "place", "crs", *named(feature="member")).union(strays)
+    return Collections(files.drop("listed"), features)
+
+
+def _between_braces(spark: SparkSession, path: str) -> DataFrame:
+    """Fragments that each begin with an opening brace, and how each changes the depth."""
+
+    def n_closed(marks: str) -> str:
+        return f"""length(regexp_replace({marks}, '"[^"]*+"?', ''))"""
+
+    quotes_and_braces = f"regexp_replace(text, {quoted(_NO_QUOTE_OR_BRACE)}, '')"
+    marked = scan_fragments(spark, path, "{").withColumns(computed(marks=quotes_and_braces, text="'{' || text"))
+    changes = computed(
+        n_quotes=n_quotes("marks"),
+        if_unquoted=f"1 - {n_closed('marks')}",
+        if_quoted="-" + n_closed(f"{QUOTE} || marks"),
+    )
+    return marked.withColumns(changes).drop("marks")
+
+
+def _split_off_tails(records: DataFrame) -> DataFrame:
+    """Part each record into its ``member`` and the ``tail`` after it, which is null if it is just a comma."""
+    extracted = f"if(total_before = {_MEMBER_DEPTH}, regexp_extract(text, {{}}, {{}}), '')".format
+    member = f"if(before_comma = '', {extracted(quoted(_UP_TO_CLOSING_BRACE), 0)}, before_comma)"
+    return (
+        records.withColumns(computed(before_comma=extracted(quoted(_BEFORE_COMMA), 1)))
+        .withColumns(computed(member=member))
+        .withColumns(computed(tail="if(before_comma = '', substring(text, length(member) + 1), NULL)"))
+        .select("file", "place", "member", "tail")
+    )
+
+
+def _parsed_frames(records: DataFrame) -> DataFrame:
+    """Per file, its ``crs``, and what is ``listed`` as its features: null unless the frame is one sound document."""
+    name, code = (f"get_json_object(member, '$.properties.{member}')" for member in ("name", "code"))
+    described = named(is_member="member != ''", name=f"coalesce({name}, 'EPSG:' || {code})")
+    parts = materialize(records.where("tail IS NOT NULL").select("file", "place", "tail", *described))
+    sizes = parts.groupBy("file").agg(*named(n_chars=f"sum(length(concat_ws('', tail, name)) + {_STUB_CHARS})"))
+    bounded = lookup_join(parts, sizes.where(f"n_chars <= {_MAX_FRAME_CHARS}"), ["file"], "left_semi")
+
+    stub = "to_json(struct(lag(place) OVER (PARTITION BY file ORDER BY place) + 1 AS first, place AS last, name))"
+    stubbed = bounded.withColumns(computed(part=f"if(is_member, {stub}, '') || tail"))
+    frame = "substring(array_join(sort_array(collect_list(struct(place, part))).part, ''), 2)"
+    # Inside a list, the parser cannot overlook what follows the first document.
+    frames = stubbed.groupBy("file").agg(*named(parsed=f"try_parse_json('[' || {frame} || ']')"))
+    found = "try_variant_get(parsed, '${}', '{}')".format
+    return frames.select(
+        "file",
+        *named(
+            crs=f"coalesce({found('[0].crs.name', 'string')}, {found('[0].crs', 'string')})",
+            listed=f"if({found('[1]', 'variant')} IS NULL, {found('[0].features', 'array<variant>')}, NULL)",
+        ),
     )
-    by_file = materialize(lines.where(~_is_one_feature()).select(*placed)).groupBy("file")
-    if not by_file.agg(*named(n_chars="sum(length(line) + 1)")).where(f"n_chars > {_MAX_FRAME_CHARS}").isEmpty():
-        return None
-    frames = by_file.agg(*named(frame=r"array_join(sort_array(collect_list(struct(place, line))).line, '\n')"))
-    parsed = frames.select("frame", _parsed(F.col("frame"), f"{CRS}, features array<string>").alias("collection"))
-    lists_nothing_else = F.regexp_replace("frame", _BOUNDING_BOX, "").rlike(_ONLY_FEATURES_ARE_LISTED)
-    is_empty = F.expr("collection.fault IS NULL AND array_size(collection.features) <=> 0")
-    return parsed.select("collection.crs") if parsed.where(~(lists_nothing_else & is_empty)).isEmpty() else None
-
-
-def _is_one_feature() -> Column:
-    """Whether a line holds exactly one readable feature, with or without a comma after it."""
-    listed = F.concat(F.lit('{"features": ['), F.rtrim("value", F.lit(", \t")), F.lit("]}"))
-    parsed = _parsed(listed, f"features array<struct<type string, {FEATURE}>>")
-    one = F.lit(["Feature"])
-    return F.exists(F.array(parsed), lambda line: line["fault"].isNull() & line["features"]["type"].eqNullSafe(one))
-
-
-def _parsed(text: Column, members: str) -> Column:
-    """The members of a JSON object, and a ``fault`` that is null unless some of it cannot be read."""
-    return F.from_json(text, f"{members}, fault string", {"columnNameOfCorruptRecord": "fault"})

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +33,11 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or ())
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
+def write_marker(spark: SparkSession, path: str, content: str = "") -> None:
+    """Create a small file."""
     file_system, marker = hadoop_path(spark, path)
-    file_system.create(marker).close()
+    with closing(file_system.create(marker)) as file:
+        file.write(content.encode())
 
 
 def finished_folders(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -1,74 +1,133 @@
 """Reading the named layers and tables of a data folder.
 
-A layer is a file, or a folder of files, called ``<name>.<format>``. One without a suffix is Parquet.
-A ``.geojson`` file is shared among tasks if each feature has a line of its own, and else read by one.
+A layer is a file, or a folder of files, called ``<name>.<format>``. One without a suffix is Parquet. In every
+format a large file is shared among tasks.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from landbase.functions.columns import computed, named
-from landbase.functions.shapes import SHAPE_TYPE
-from landbase.operators.ordering import OrderedGroups
-from landbase.sources.csv_files import CSV_READ_OPTIONS
-from landbase.sources.feature_collections import CRS, FEATURE, scan_collections
+from landbase.functions.projection import grid_of
+from landbase.functions.shape_formats import from_geojson, from_wkb, from_wkt, srid_of_wkt
+from landbase.operators.skew import lookup_join
+from landbase.sources.coordinate_systems import (
+    CoordinateSystemError,
+    declared_epsg,
+    read_geoparquet_system,
+    read_projection_file,
+)
+from landbase.sources.csv_layers import scan_csv
+from landbase.sources.feature_collections import scan_collections
+from landbase.sources.file_order import PLACE, number_in_file_order, place_in_file, with_place
 from landbase.sources.folders import child, matching_paths
+from landbase.workspace import materialize_as_table, write_working_files
 
 log = logging.getLogger(__name__)
 
 FORMATS = ("parquet", "orc", "csv", "geojsonl", "geojson")
+UNREADABLE = "unreadable_shape"
 
+_FEATURE = "properties map<string,string>, geometry string"
 _MAX_PROPERTIES = 10_000
-_DECLARED_EPSG = """
-    if(crs.properties.name ILIKE '%CRS84', 4326,
-       try_cast(regexp_extract(crs.properties.name, '(?i)EPSG.*?([0-9]+)$') AS int))"""
+_EXAMPLES_SHOWN = 5
 
 
-class CoordinateSystemError(ValueError):
-    """A layer declares another coordinate system than the one that it was said to be in."""
+class MalformedLayerError(ValueError):
+    """Files of a layer are not in the format that their name promises."""
 
 
-def scan_spatial_layer(
+@dataclass(frozen=True)
+class SpatialLayer:
+    """An opened layer. Beside its fields, ``rows`` has as ``unreadable_shape`` any geometry that is no polygon.
+
+    ``systems`` has the EPSG codes that it declares, each with its wording, and None if a part declares nothing.
+    ``is_export`` tells that its shapes came as text or binary, and not as nested arrays.
+    """
+
+    name: str
+    rows: DataFrame
+    systems: Mapping[int | None, str | None]
+    n_unreadable: int = 0
+    is_export: bool = False
+
+    def table(self) -> DataFrame:
+        """All rows and fields. A row whose shape cannot be read has none, and is counted in a warning."""
+        if self.n_unreadable:
+            message = "%d features of layer %s have a geometry that is no readable polygon"
+            log.warning(message, self.n_unreadable, self.name)
+        return self.rows.drop(UNREADABLE)
+
+    def epsg(self, default: int | None) -> int:
+        """The layer's one coordinate system: the declared one, or else the default.
+
+        Raises ``CoordinateSystemError`` if that leaves none or several, or one that is not supported.
+        """
+        codes = {default if code is None else code for code in self.systems or [None]}
+        wordings = "; ".join(wording or "nothing" for wording in self.systems.values())
+        if None in codes:
+            raise CoordinateSystemError(f"Layer {self.name} declares no coordinate system; add {self.name}.prj")
+        if len(codes) > 1:
+            raise CoordinateSystemError(f"Parts of layer {self.name} declare different systems: {wordings}")
+        (code,) = codes
+        try:
+            grid_of(code)
+        except ValueError as error:
+            raise CoordinateSystemError(f"Layer {self.name} declares {wordings}. {error}") from None
+        return code
+
+
+def open_spatial_layer(
     spark: SparkSession,
     data_dir: str,
     layer: str,
     geometry_field: str = "geom",
     number_as: str | None = None,
     multi_line_csv: bool = True,
-    epsg: int | None = None,
-) -> DataFrame:
-    """All rows and fields of a layer.
+) -> SpatialLayer:
+    """Open a layer whose shapes are nested arrays, well-known text or binary, or GeoJSON geometry.
+
+    They become the shape column ``geometry_field``, and GeoJSON properties text columns. Text and binary are
+    parsed once, into a working table. ``number_as`` adds a column that counts the rows in file order.
 
-    GeoJSON properties become text columns, and Polygon and MultiPolygon geometry becomes the shape
-    column ``geometry_field``. ``number_as`` adds a column that counts the rows in file order, at
-    the price of sorting the layer once. With ``epsg``, a FeatureCollection that declares any other system
-    raises ``CoordinateSystemError``, and geometry that is no polygon is counted in a warning.
+    A shape's coordinate system is the first that is given of: its own SRID or its collection's ``crs``, the
+    GeoParquet footer, and the file ``<layer>.prj``.
     """
-    path, file_format = locate_layer(spark, data_dir, layer)
-    reader = spark.read
-    if file_format == "geojsonl":
-        rows = reader.schema(FEATURE).json(path, mode="FAILFAST")
-    elif file_format == "geojson":
-        rows, systems = scan_collections(spark, path)
-        if epsg and (other := systems.where(f"crs IS NOT NULL AND NOT {_DECLARED_EPSG} <=> {epsg}").first()):
-            raise CoordinateSystemError(f"Layer {layer} is set to EPSG:{epsg} but declares {other.crs.properties}")
-    elif file_format == "csv":
-        rows = reader.options(**CSV_READ_OPTIONS).csv(path, multiLine=multi_line_csv)
-    else:
-        rows = reader.format(file_format).load(path)
-    if number_as:
-        rows = number_in_file_order(rows, number_as)
-    if not file_format.startswith("geojson"):
-        return rows
-    table, n_unreadable = _unpack_features(rows, geometry_field)
-    if epsg and n_unreadable:
-        log.warning("%d features of layer %s have a geometry that is no readable polygon", n_unreadable, layer)
-    return table
+    rows, file_format = _scan(spark, data_dir, layer, multi_line_csv, is_placed=bool(number_as))
+    declared, is_geojson = read_projection_file(spark, data_dir, layer), file_format.startswith("geojson")
+    given_field = "geometry" if is_geojson else geometry_field
+    form = "geojson" if is_geojson else dict(rows.dtypes).get(geometry_field)
+    if form not in ("geojson", "string", "binary"):
+        as_stored = _numbered(rows, number_as).withColumn(UNREADABLE, F.expr("string(NULL)"))
+        return SpatialLayer(layer, as_stored, _coded(spark, declared))
+
+    if form == "binary" and file_format == "parquet":
+        declared = read_geoparquet_system(rows, geometry_field) or declared
+    shaped = _with_parsed_shapes(rows, given_field, form)
+    found = (
+        shaped.groupBy(F.coalesce("_crs", F.lit(declared)).alias("wording"))
+        .agg(F.count(UNREADABLE).alias("n_unreadable"))
+        .groupBy(declared_epsg("wording").alias("epsg"))
+        .agg(*named(wording="min(wording)", n_unreadable="sum(n_unreadable)"))
+        .take(_EXAMPLES_SHOWN)
+    )
+    rows = _numbered(shaped.drop("_crs"), number_as)
+    if is_geojson:
+        rows = _unpack_properties(rows.withColumnRenamed(given_field, geometry_field))
+    systems = {row.epsg: row.wording for row in found} or _coded(spark, declared)
+    return SpatialLayer(layer, rows, systems, sum(row.n_unreadable for row in found), is_export=bool(found))
+
+
+def scan_spatial_layer(spark: SparkSession, data_dir: str, layer: str, **options) -> DataFrame:
+    """All rows and fields of a layer, with its shapes. The options are those of ``open_spatial_layer``."""
+    return open_spatial_layer(spark, data_dir, layer, **options).table()
 
 
 def scan_attribute_layer(
@@ -79,39 +138,51 @@ def scan_attribute_layer(
     number_as: str | None = None,
     multi_line_csv: bool = True,
 ) -> DataFrame:
-    """A layer as a plain table, without its geometry if it has any."""
-    rows = scan_spatial_layer(spark, data_dir, layer, geometry_field, number_as, multi_line_csv)
-    return rows.drop(geometry_field)
+    """A layer as a plain table. If it has any geometry, that is left unread."""
+    rows, file_format = _scan(spark, data_dir, layer, multi_line_csv, is_placed=bool(number_as))
+    if file_format.startswith("geojson"):
+        return _unpack_properties(_numbered(rows.drop("geometry", "_crs"), number_as))
+    return _numbered(rows.drop(geometry_field), number_as)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder, as it is stored."""
+    """A table of the data folder, with any ``geom`` as a shape."""
+    path, file_format = locate_layer(spark, data_dir, name)
+    if file_format in ("parquet", "orc"):
+        table = spark.read.format(file_format).load(path)
+        if dict(table.dtypes).get("geom") not in ("string", "binary"):
+            return table
     return scan_spatial_layer(spark, data_dir, name)
 
 
 def read_delivered_files(spark: SparkSession, folder: str, epsg: int | None) -> DataFrame:
     """The numbered text lines of delivered files, which lie in one subfolder per layer.
 
-    Each feature of a FeatureCollection is a line too, in the system that the collection declares, if any.
+    Each feature of a FeatureCollection is a line too, in the system that the collection declares, if any. A
+    ``.geojson`` file that is no sound collection is read line by line, like any other.
     """
-    lines = _as_lines(spark.read.text(child(folder, "*")), epsg)
-    if matching_paths(spark, folder, "*/*.geojson"):
-        reader = spark.read.schema(f"{CRS}, features array<string>")
-        files = reader.json(child(folder, "*/*.geojson"), multiLine=True).select("_metadata", "*")
-        collections = files.where("features IS NOT NULL")
-        features = _as_lines(collections.withColumn("value", F.explode("features")), epsg, "crs")
-        declared = features.withColumns(computed(epsg=f"if(crs IS NULL, epsg, {_DECLARED_EPSG})")).drop("crs")
-        paths = collections.select(*named(collection="_metadata.file_path"))
-        in_order = [part.withColumn("_row", F.monotonically_increasing_id()) for part in (lines, declared)]
-        lines = in_order[0].join(paths, F.expr("_metadata.file_path = collection"), "left_anti").union(in_order[1])
-    return number_in_file_order(lines, "line_id")
+    text = spark.read.text(child(folder, "*"))
+    if not matching_paths(spark, folder, "*/*.geojson"):
+        return number_in_file_order(_as_lines(with_place(text), f"{PLACE}.file", epsg), "line_id")
+
+    collections = scan_collections(spark, child(folder, "*/*.geojson"))
+    features = collections.features.select(place_in_file("file", "place"), "crs", *named(value="feature"))
+    is_geojson = F.expr("_metadata.file_name LIKE '%.geojson'")
+    lines, others = with_place(text.where(~is_geojson)), collections.files.where("NOT is_collection")
+    if not others.isEmpty():
+        candidates = with_place(text.where(is_geojson)).withColumns(computed(file=f"{PLACE}.file"))
+        lines = lines.unionByName(lookup_join(candidates, others, ["file"], "left_semi").drop("file"))
+    both = _as_lines(features.unionByName(lines, allowMissingColumns=True), f"{PLACE}.file", epsg)
+    declared = F.when(F.isnull("crs"), F.col("epsg")).otherwise(F.nullifzero(declared_epsg("crs")))
+    return number_in_file_order(both.withColumn("epsg", declared).drop("crs"), "line_id")
 
 
 def stream_delivered_files(
     spark: SparkSession, folder: str, epsg: int | None, files_per_batch: int | None = None
 ) -> DataFrame:
     """The same lines as the files arrive. They are still to be numbered, batch by batch."""
-    return _as_lines(stream_reader(spark, files_per_batch).text(child(folder, "*")), epsg)
+    text = stream_reader(spark, files_per_batch).text(child(folder, "*"))
+    return _as_lines(text.select("_metadata", "value"), "_metadata.file_path", epsg)
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -120,17 +191,6 @@ def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStrea
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def number_in_file_order(scanned: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1, by file path and then by place in the file."""
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_block": F.col("_metadata.file_block_start"),
-        "_row": F.col("_row") if "_row" in scanned.columns else F.monotonically_increasing_id(),
-    }
-    in_order = OrderedGroups.of(scanned.withColumns(place).drop("_metadata"), keys=[], order=list(place))
-    return in_order.numbered(name).rows().drop(*place)
-
-
 def locate_layer(spark: SparkSession, data_dir: str, layer: str) -> tuple[str, str]:
     """A layer's path and format."""
     for name, file_format in [*((f"{layer}.{f}", f) for f in FORMATS), (layer, "parquet")]:
@@ -139,31 +199,78 @@ def locate_layer(spark: SparkSession, data_dir: str, layer: str) -> tuple[str, s
     raise FileNotFoundError(f"No layer '{layer}' in {data_dir} (formats: {', '.join(FORMATS)})")
 
 
-def _as_lines(text_files: DataFrame, epsg: int | None, *kept: str) -> DataFrame:
-    return text_files.select(
-        "_metadata",
-        "_metadata.file_name",
-        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("layer"),
-        F.lit(epsg).cast("int").alias("epsg"),
-        F.col("value").alias("line_text"),
-        *kept,
+def _scan(
+    spark: SparkSession, data_dir: str, layer: str, multi_line_csv: bool, is_placed: bool
+) -> tuple[DataFrame, str]:
+    """A layer's rows and format. GeoJSON has ``properties``, ``geometry`` as text, and the declared ``_crs``."""
+    path, file_format = locate_layer(spark, data_dir, layer)
+    if file_format == "geojson":
+        rows = _collection_features(spark, path)
+    elif file_format == "geojsonl":
+        features = spark.read.schema(_FEATURE).json(path, mode="FAILFAST")
+        rows = with_place(features).withColumns(computed(_crs="string(NULL)"))
+    elif file_format == "csv":
+        rows = scan_csv(spark, path, multi_line_csv)
+    else:
+        stored = spark.read.format(file_format).load(path)
+        return (with_place(stored) if is_placed else stored), file_format
+    return (rows if is_placed else rows.drop(PLACE)), file_format
+
+
+def _collection_features(spark: SparkSession, path: str) -> DataFrame:
+    collections = scan_collections(spark, path)
+    if broken := collections.files.where("NOT is_collection").take(_EXAMPLES_SHOWN):
+        raise MalformedLayerError(f"Not a complete FeatureCollection: {', '.join(row.file for row in broken)}")
+    # Spark's file reader keeps a number as it is spelt, whereas from_json would turn the key 1.50 into 1.5.
+    one_line = r"regexp_replace(feature, r'[\r\n]\s*+', ' ')"
+    lines = collections.features.selectExpr(
+        f"""concat('{{"origin":', to_json(struct(file, place, crs)), ',"feature":', {one_line}, '}}')"""
     )
+    reader = spark.read.schema(f"origin struct<file string, place bigint, crs string>, feature struct<{_FEATURE}>")
+    parsed = reader.json(write_working_files(lines, "text", "none"), mode="FAILFAST")
+    return parsed.select("feature.*", place_in_file("origin.file", "origin.place"), *named(_crs="origin.crs"))
+
+
+def _with_parsed_shapes(rows: DataFrame, field: str, form: str) -> DataFrame:
+    """Store the rows with shapes in ``field``, the ``_crs`` that each declares, and what was unreadable."""
+    # By position, since source names may hold dots or differ from each other only in case.
+    names = [name for name in rows.columns if name != "_crs"]
+    positional = rows.toDF(*(name if name == "_crs" else f"_{place}" for place, name in enumerate(rows.columns)))
+    given = f"_{rows.columns.index(field)}"
+    if form == "geojson":
+        parsed = positional.withColumn("shape", from_geojson(given))
+    else:
+        own = from_wkb(given) if form == "binary" else F.struct(*named(shape=from_wkt(given), srid=srid_of_wkt(given)))
+        parts = computed(shape="own.shape", _crs="'EPSG:' || nullifzero(own.srid)")
+        parsed = positional.withColumn("own", own).withColumns(parts).drop("own")
+    as_text = f"hex({given})" if form == "binary" else given
+    unreadable = f"if(shape IS NULL AND btrim({as_text}) != '', {as_text}, NULL)"
+    fields = [F.col("shape").alias(given) if place == given else place for place in positional.drop("_crs").columns]
+    stored = materialize_as_table(parsed.select(*fields, "_crs", *named(unreadable=unreadable)))
+    return stored.toDF(*names, "_crs", UNREADABLE)
 
 
-def _unpack_features(features: DataFrame, geometry_field: str) -> tuple[DataFrame, int]:
-    """The features as a table, and how many of them have a geometry but no shape."""
-    kind, coordinates = F.col("geometry.type"), F.col("geometry.coordinates")
-    polygons = F.when(kind == "MultiPolygon", coordinates).when(
-        kind == "Polygon", F.concat(F.lit("["), coordinates, F.lit("]"))
-    )
-    shape = F.from_json(polygons, SHAPE_TYPE)
-    # One pass finds the property names, and counts the unreadable shapes under the null name.
-    marks = F.array_repeat(F.lit(None).cast("string"), (F.isnotnull("geometry") & shape.isNull()).cast("int"))
-    mentions = F.explode(F.concat(F.coalesce(F.map_keys("properties"), F.array()), marks))
-    counts = dict(features.select(mentions.alias("name")).groupBy("name").count().take(_MAX_PROPERTIES + 2))
-    n_unreadable = counts.pop(None, 0)
-    if len(counts) > _MAX_PROPERTIES:
-        raise ValueError(f"A layer cannot have more than {_MAX_PROPERTIES} different properties")
-    properties = (F.col("properties")[name].alias(name) for name in sorted(counts))
-    others = features.drop("properties", "geometry").columns
-    return features.select(*others, *properties, shape.alias(geometry_field)), n_unreadable
+def _coded(spark: SparkSession, declared: str | None) -> dict[int | None, str | None]:
+    if declared is None:
+        return {None: None}
+    wording = spark.range(1, numPartitions=1).select(F.lit(declared).alias("wording"))
+    return {wording.select(declared_epsg("wording")).first()[0]: declared}
+
+
+def _numbered(rows: DataFrame, name: str | None) -> DataFrame:
+    return number_in_file_order(rows, name) if name else rows
+
+
+def _as_lines(text: DataFrame, path: str, epsg: int | None) -> DataFrame:
+    steps = F.split(F.expr(path), "/")
+    origin = {"file_name": F.element_at(steps, -1), "layer": F.element_at(steps, -2), "epsg": F.lit(epsg).cast("int")}
+    return text.withColumns(origin | {"line_text": F.col("value")}).drop("value")
+
+
+def _unpack_properties(features: DataFrame) -> DataFrame:
+    """A text column for each property that any feature has."""
+    names = features.select(F.explode(F.map_keys("properties"))).distinct().take(_MAX_PROPERTIES + 1)
+    if len(names) > _MAX_PROPERTIES:
+        raise MalformedLayerError(f"A layer cannot have more than {_MAX_PROPERTIES} different properties")
+    properties = (F.col("properties")[name].alias(name) for (name,) in sorted(names))
+    return features.select(*properties, *(f"`{name}`" for name in features.drop("properties").columns))

@@ -59,12 +59,17 @@ def materialize_as_table(table: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate, which every self-join would square. The folder
     that this makes is removed when the application ends.
     """
+    return table.sparkSession.read.schema(table.schema).parquet(write_working_files(table, "parquet", "zstd"))
+
+
+def write_working_files(table: DataFrame, file_format: str, compression: str) -> str:
+    """Write a table to a new folder in the shared one, which goes when the application ends. Returns its path."""
     spark = table.sparkSession
     shared_folder(spark)
     path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
-    table.write.parquet(path, compression="zstd")
+    table.write.format(file_format).option("compression", compression).save(path)
     _remove_at_exit(spark, path)
-    return spark.read.schema(table.schema).parquet(path)
+    return path
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

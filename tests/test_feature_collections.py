@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrame
 
 from landbase.sources.feature_collections import scan_collections
 from landbase.sources.geojson_files import CRS_NAME
-from landbase.sources.layers import CoordinateSystemError, scan_spatial_layer
+from landbase.sources.layers import MalformedLayerError, read_delivered_files, scan_spatial_layer
+from landbase.sources.split_text import scan_fragments
 from tests.support.compare import rows
 from tests.support.exports import as_feature
 from tests.support.settings import spark_settings
+from tests.support.tables import ring
 from tests.support.worked_example import PARCELS
 
 HEAD = f"""{{
@@ -25,6 +28,7 @@ HEAD = f"""{{
 """
 TAIL = "\n]\n}\n"
 A, B, C = (json.dumps(as_feature({"key": key})) for key in "ABC")
+SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "0"}
 
 
 def scanned(spark, folder: Path, text: str, **options) -> DataFrame:
@@ -33,38 +37,90 @@ def scanned(spark, folder: Path, text: str, **options) -> DataFrame:
     return scan_spatial_layer(spark, str(folder), "parcels", **options)
 
 
-def test_a_file_with_a_feature_on_each_line_is_shared_among_tasks(spark, tmp_path):
+def found_in(spark, folder: Path, texts: dict[str, str]) -> dict[str, tuple | None]:
+    """Each file's declared system and parsed features, or None if it is no collection."""
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    with spark_settings(spark, SMALL_BLOCKS):
+        collections = scan_collections(spark, str(folder))
+    features = collections.features.orderBy("place").collect()
+    return {
+        Path(file).name: (crs, [json.loads(f.feature) for f in features if f.file == file]) if is_collection else None
+        for file, crs, is_collection in collections.files.select("file", "crs", "is_collection").collect()
+    }
+
+
+def test_features_are_those_of_a_json_parser_wherever_the_blocks_are_cut(spark, tmp_path):
+    chance = random.Random(1)
+    pieces = ["{", "}", "},", '"', "\\", '\\"', "[", "]", '"features": [', "\n", "é", "😀", " "]
+    features = [as_feature({"name": "".join(chance.choices(pieces, k=9)), "more": {"a": [{}]}}) for _ in range(60)]
+    # These two span several blocks each, one with no brace in them and one with nothing else.
+    features[20] = as_feature({"geom": [[ring(*((n, n * n) for n in range(600)))]]})
+    features[40] = as_feature({"name": "{{}" * 4_000})
+    members = {"name": "a}{b", "features": features, "crs": {"properties": {"name": "EPSG:3763"}}, "x": [{}, {}, "}"]}
+    texts = {
+        "indented": json.dumps(members, indent=1, ensure_ascii=False),
+        "one_line": json.dumps(dict(reversed(members.items())), separators=(",", ":")),
+        "marked": "\N{ZERO WIDTH NO-BREAK SPACE} " + json.dumps(members, indent="\t").replace("\n", "\r\n") + "\r\n",
+    }
+    assert found_in(spark, tmp_path, texts) == dict.fromkeys(texts, ("EPSG:3763", features))
+
+
+def test_no_feature_is_lost_or_gained_in_an_odd_layout_and_broken_files_are_told_apart(spark, tmp_path):
+    sound = {
+        "two_on_a_line": f"{A},\n{B},{C}{TAIL}",
+        "one_on_two_lines": f"{A},\n{B[:-1]}\n}},\n{C}{TAIL}",
+        "closed_on_the_last_line": f"{A},\n{B},\n{C}]}}",
+        "a_second_list": f'{A},\n{B},\n{C}\n],\n"withdrawn": [\n{A},{B}{TAIL}',
+    }
+    broken = {
+        "file_cut_off": f"{A},\n{B},\n",
+        "last_brace_missing": f"{A},\n{B}]",
+        "line_cut_off": f"{A},\n{B[:30]}\n{C}{TAIL}",
+        "comma_missing": f"{A}\n{B}{TAIL}",
+        "comma_too_many": f"{A},\n{B},{TAIL}",
+        "two_documents": f"{A}{TAIL}{HEAD}{B}{TAIL}",
+    }
+    others = {"empty": '{"features":[]}', "stray": f'{{"features":[null,{A}],"crs":null}}', "lines": f"{A}\n{B}\n"}
+    a, b, c = map(json.loads, (A, B, C))
+    assert found_in(spark, tmp_path, {name: HEAD + body for name, body in (sound | broken).items()} | others) == {
+        **dict.fromkeys(sound, (CRS_NAME, [a, b, c])),
+        **dict.fromkeys([*broken, "lines"]),
+        "empty": (None, []),
+        "stray": (None, [None, a]),
+    }
+
+
+def test_an_indented_layer_is_shared_among_tasks_and_gives_the_rows_of_its_lines(spark, tmp_path):
     spelt_out = '{"properties": {"decnif_num": 123456789.0, "itemid": 1.50}, "geometry": null, "type": "Feature"}'
-    features = [json.dumps(as_feature(row), ensure_ascii=False) for row in PARCELS * 30] + [spelt_out]
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
-        by_line = scanned(spark, tmp_path / "lines", HEAD + ",\r\n".join(features) + TAIL, number_as="n", epsg=4326)
-        whole = scanned(spark, tmp_path / "whole", HEAD + ",".join(features) + TAIL, number_as="n", epsg=4326)
-        assert by_line.count() == len(features) and rows(by_line) == rows(whole)
-        scan, _ = scan_collections(spark, str(tmp_path / "lines"))
-        assert scan.selectExpr("spark_partition_id()").distinct().count() > 3
-    with pytest.raises(CoordinateSystemError, match="CRS84"):
-        scan_spatial_layer(spark, str(tmp_path / "lines"), "parcels", epsg=3763)
-
-
-@pytest.mark.parametrize(
-    "body",
-    [
-        f"{A},\n{B},{C}{TAIL}",
-        f"{A},\n{B[:-1]}\n}},\n{C}{TAIL}",
-        f"{A},\n{B},\n{C}]}}",
-        f'{A},\n{B},\n{C}\n],\n"withdrawn": [\n{A}{TAIL}',
-    ],
-    ids=["two on a line", "one on two lines", "closed on the last line", "a second list"],
-)
-def test_no_feature_is_lost_or_gained_if_the_layout_changes_midway(spark, tmp_path, body):
-    assert rows(scanned(spark, tmp_path, HEAD + body).select("key")) == [("A",), ("B",), ("C",)]
-
-
-@pytest.mark.parametrize(
-    "body",
-    [f"{A},\n{B},\n", f"{A},\n{B[:30]}\n{C}{TAIL}", f'{A},\n{{"type": "Feature", "properties": 7}}{TAIL}'],
-    ids=["file cut off", "line cut off", "unreadable properties"],
-)
-def test_a_broken_file_is_an_error_although_some_lines_are_sound(spark, tmp_path, body):
-    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
-        scanned(spark, tmp_path, HEAD + body).collect()
+    lines, indented = ([json.dumps(as_feature(r), indent=n) for r in PARCELS * 3] + [spelt_out] for n in (None, 2))
+    (tmp_path / "lines.geojsonl").write_text("\n".join(lines))
+    with spark_settings(spark, SMALL_BLOCKS):
+        layer = scanned(spark, tmp_path, HEAD + ",\n".join(indented) + TAIL, number_as="n")
+        fragments = scan_fragments(spark, str(tmp_path / "parcels.geojson"), "{")
+        assert fragments.selectExpr("spark_partition_id()").distinct().count() > 5
+    assert layer.count() == len(lines)
+    assert rows(layer) == rows(scan_spatial_layer(spark, str(tmp_path), "lines", number_as="n"))
+
+
+def test_an_inbox_numbers_features_and_lines_in_file_order(spark, tmp_path):
+    features = [json.dumps(as_feature(row), indent=2) for row in PARCELS * 2]
+    (tmp_path / "parcels").mkdir()
+    files = {"a.geojsonl": A, "b.geojson": HEAD + ",".join(features) + TAIL, "c.geojson": f"{B}\n{C}"}
+    for name, text in files.items():
+        (tmp_path / "parcels" / name).write_text(text)
+    with spark_settings(spark, SMALL_BLOCKS):
+        lines = read_delivered_files(spark, str(tmp_path), 3763).orderBy("line_id").collect()
+    assert [line.line_id for line in lines] == list(range(1, len(features) + 4))
+    assert [(line.file_name, line.epsg, line.line_text) for line in lines] == [
+        ("a.geojsonl", 3763, A),
+        *(("b.geojson", 4326, feature) for feature in features),
+        *(("c.geojson", 3763, line) for line in (B, C)),
+    ]
+
+
+def test_a_broken_file_is_an_error_although_some_features_are_sound(spark, tmp_path):
+    with pytest.raises(MalformedLayerError, match="parcels.geojson"):
+        scanned(spark, tmp_path / "cut", f"{HEAD}{A},\n{B},\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        scanned(spark, tmp_path / "mistyped", f'{HEAD}{A},\n{{"type": "Feature", "properties": 7}}{TAIL}')

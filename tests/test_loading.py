@@ -14,11 +14,9 @@ from landbase.operators.conform import UnreadableValuesError, conform_columns
 from landbase.operators.deliveries import parse_lines
 from landbase.plans import baseline, deliveries, integration
 from landbase.sources.geojson_files import CRS_NAME
-from landbase.sources.layers import CoordinateSystemError, scan_attribute_layer, scan_spatial_layer
 from landbase.sources.tables import LINES
 from tests.support.compare import rows
 from tests.support.exports import as_feature, export_layer
-from tests.support.settings import spark_settings
 from tests.support.tables import rectangle, write_tables
 from tests.support.worked_example import BASELINE, IN_DEGREES, PARCELS, SUBPARCELS
 
@@ -57,26 +55,6 @@ def test_text_keys_are_published_and_unreadable_values_leave_the_publication_alo
     assert set(folder.rglob("*")) == published
 
 
-def test_one_large_csv_file_can_be_read_by_several_tasks(spark, tmp_path):
-    export_layer(tmp_path / "subparcels.csv", SUBPARCELS * 200)
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
-        layer = scan_attribute_layer(spark, str(tmp_path), "subparcels", multi_line_csv=False)
-        tasks = layer.selectExpr("spark_partition_id() AS task")
-        n_rows, n_tasks = tasks.selectExpr("count(*)", "max(task) + 1").first()
-    assert n_rows == 4_000 and n_tasks > 3
-
-
-def test_a_declared_system_must_be_the_expected_one_and_unreadable_shapes_are_counted(spark, tmp_path, caplog):
-    point = {"type": "Feature", "properties": None, "geometry": {"type": "Point", "coordinates": [1, 2]}}
-    features = [as_feature(PARCELS[0]), point, as_feature({"itemid": "no shape"})]
-    collection = {"type": "FeatureCollection", "crs": {"properties": {"name": CRS_NAME}}, "features": features}
-    (tmp_path / "parcels.geojson").write_text(json.dumps(collection, indent=1))
-    with pytest.raises(CoordinateSystemError, match="CRS84"):
-        scan_spatial_layer(spark, str(tmp_path), "parcels", epsg=3763)
-    assert scan_spatial_layer(spark, str(tmp_path), "parcels", epsg=4326).count() == 3
-    assert "1 features of layer parcels have a geometry that is no readable polygon" in caplog.text
-
-
 def test_a_delivery_is_published_in_its_declared_systems_and_the_rest_accounted_for(spark, tmp_path, caplog):
     def parcel(holding: int, x: float, y: float, side: float, **changes) -> dict:
         fields = {"itemId": f"P{holding}", "DecNIF_num": holding, "Area_ha": 2, "Freguesia_1": "F"}
