@@ -9,15 +9,32 @@ from landbase.functions.numbers import SQUARE_METRES_PER_HECTARE, count_sum, exa
 from landbase.functions.shapes import planar_area
 from landbase.functions.text import fold_label
 from landbase.operators.skew import lookup_join
-from landbase.operators.surface import COVER_MEASURES, flag_eligible, with_holding, with_key
+from landbase.operators.surface import COVER_MEASURES, IS_PARCEL, flag_eligible, with_holding, with_key
 from landbase.workspace import materialize
 
 _ELIGIBILITY = {name: count_sum(name) for name in ("n_subparcels", "n_uaa_subparcels")}
 _COVERAGE = {
-    "n_parcels": "count(*)",
-    "n_full": "count_if(n_uaa_subparcels = n_subparcels)",
-    "n_mixed": "count_if(n_uaa_subparcels > 0 AND n_uaa_subparcels < n_subparcels)",
-    "n_none": "count_if(n_uaa_subparcels = 0)",
+    "n_parcels": "true",
+    "n_full": "n_uaa_subparcels = n_subparcels",
+    "n_mixed": "n_uaa_subparcels > 0 AND n_uaa_subparcels < n_subparcels",
+    "n_none": "n_uaa_subparcels = 0",
+}
+
+# Aggregates that a job can observe on its way: over a rollup that keeps unmatched keys, and over a baseline.
+LAYER_COUNTS = {
+    "n_parcel_rows": count_sum("n_records"),
+    "n_subparcel_rows": count_sum("n_pieces"),
+    **{name: f"count_if({IS_PARCEL} AND {condition})" for name, condition in _COVERAGE.items()},
+    **{name: count_sum(f"if({IS_PARCEL}, {name}, 0)") for name in _ELIGIBILITY},
+    "n_childless": f"count_if({IS_PARCEL} AND n_pieces IS NULL)",
+    "n_orphans": count_sum("if(n_records IS NULL, n_pieces, 0)"),
+}
+STAGE_COUNTS = {
+    "n_holdings": "count(*)",
+    "n_dominant_parishes": "count(seat_parish)",
+    "n_seat_parcels": "count(seat_parcel_id)",
+    "n_with_uaa": "count_if(uaa_ha > 0)",
+    "n_located": "count(lon, lat)",
 }
 
 
@@ -90,25 +107,12 @@ def coverage_counts(parcels: DataFrame) -> DataFrame:
     The tests are independent. A parcel without sub-parcels is both full and none, and one with
     eligible sub-parcels that lack a number may be in no class.
     """
-    return parcels.agg(*named(**_COVERAGE))
-
-
-def parcel_counts(parcels: DataFrame) -> DataFrame:
-    """One row with the coverage and eligibility counts, and the parcels without sub-parcels."""
-    return parcels.agg(*named(**_COVERAGE, **_ELIGIBILITY, n_childless="count_if(NOT has_subparcels)"))
+    return parcels.agg(*named(**{name: f"count_if({condition})" for name, condition in _COVERAGE.items()}))
 
 
 def stage_counts(baseline: DataFrame) -> DataFrame:
     """One row: how many holdings there are, and how many got a parish, seat, UAA and map point."""
-    return baseline.agg(
-        *named(
-            n_holdings="count(*)",
-            n_dominant_parishes="count(seat_parish)",
-            n_seat_parcels="count(seat_parcel_id)",
-            n_with_uaa="count_if(uaa_ha > 0)",
-            n_located="count(lon, lat)",
-        )
-    )
+    return baseline.agg(*named(**STAGE_COUNTS))
 
 
 def zone_summary(baseline: DataFrame) -> DataFrame:

@@ -23,6 +23,11 @@ def rows_per_task(table: DataFrame) -> int:
     return int(table.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
 
 
+def broadcast_limit(table: DataFrame) -> int:
+    """How many bytes may be sent to every executor."""
+    return int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def hot_keys(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """A stored table of every key value that has more than ``limit`` rows, with their ``count``."""
     return materialize(rows.groupBy(key).count().where(f"count > {limit}"))
@@ -33,9 +38,8 @@ def broadcast_if_small(stored: DataFrame, bytes_per_row: str | int) -> DataFrame
 
     Spark's own estimate is the size of compressed files, or that of the plan behind a checkpoint.
     """
-    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     n_bytes = stored.selectExpr(f"coalesce(sum({bytes_per_row}), 0)").first()[0]
-    return stored.hint("broadcast" if n_bytes <= limit else "merge")
+    return stored.hint("broadcast" if n_bytes <= broadcast_limit(stored) else "merge")
 
 
 def spread_out(rows: DataFrame) -> DataFrame:

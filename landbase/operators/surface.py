@@ -31,6 +31,7 @@ PARCEL_TYPES = {
     "lat": "double",
 }
 SURFACE_COLUMNS = tuple(name for name in PARCEL_TYPES if name not in ("lon", "lat"))
+IS_PARCEL = "parcel_id IS NOT NULL AND n_records IS NOT NULL"
 
 # Aggregates over flagged sub-parcels: UAA, numbered sub-parcels and eligible ones.
 COVER_MEASURES = {
@@ -82,12 +83,7 @@ def collapse_records(
 
     ``by`` names further key columns, such as the edition.
     """
-    present = [name for name in records.columns if name in PARCEL_TYPES and name != "parcel_id"]
-    first = {name: f"min_by({name}, objectid)" for name in present}
-    if repeats is not RepeatedKeys.FIRST:
-        first = {name: f"{value} FILTER (WHERE {name} IS NOT NULL)" for name, value in first.items()}
-    parcels = with_key(records).groupBy("parcel_id", *by).agg(*named(**first, **measures))
-    return parcels.withColumns(computed(area_ha=hectares("area_ha")))
+    return _per_key(with_key(records), repeats, by, measures)
 
 
 def parcel_rollup(
@@ -96,22 +92,29 @@ def parcel_rollup(
     classes: DataFrame,
     repeats: RepeatedKeys = RepeatedKeys.MULTIPLY,
     extra_areas: Mapping[str, str] | None = None,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
     """One row per parcel key with its attributes, UAA and sub-parcel counts.
 
     Declared area is taken once, never summed. Sub-parcels of no known parcel vanish. Each entry of
     ``extra_areas`` adds a column with the area of the flagged sub-parcels that meet its condition.
     Both layers are reduced to one row per key before they meet, so no key can be hot in the join.
+
+    With ``keep_unmatched``, null and orphan keys have rows too, which ``IS_PARCEL`` tells from the parcels.
+    Then ``n_records`` and ``n_pieces`` add up to the rows of the two layers.
     """
     extras = {name: exact_sum("sub_area_ha", condition) for name, condition in (extra_areas or {}).items()}
-    flagged = flag_eligible(with_key(subparcels), classes)
-    cover = flagged.groupBy("parcel_id").agg(*named(**COVER_MEASURES, **extras))
-    parcels = collapse_records(records, repeats, n_records="count(*)").join(cover, "parcel_id", "left")
+    if not keep_unmatched:
+        records, subparcels = with_key(records), with_key(subparcels)
+    flagged = flag_eligible(subparcels, classes)
+    cover = flagged.groupBy("parcel_id").agg(*named(**COVER_MEASURES, **extras, n_pieces="count(*)"))
+    keys = _per_key(records, repeats, (), {"n_records": "count(*)"})
+    parcels = keys.join(cover, "parcel_id", "full" if keep_unmatched else "left")
 
     k = "n_records" if repeats is RepeatedKeys.MULTIPLY else "1"
     areas = {name: f"coalesce(if({k} = 1, {name}, {times(name, k)}), 0)" for name in ("uaa_ha", *extras)}
     counts = {name: f"coalesce({name}, 0) * {k}" for name in ("n_subparcels", "n_uaa_subparcels")}
-    return parcels.withColumns(computed(has_subparcels="n_subparcels IS NOT NULL", **areas, **counts))
+    return parcels.withColumns(computed(**areas, **counts))
 
 
 def complete_parcels(parcels: DataFrame) -> DataFrame:
@@ -139,3 +142,14 @@ def list_pieces(rows: DataFrame) -> DataFrame:
     """Replace a list of ``pieces`` by a sub-parcel row for each; one of nulls if there is none."""
     listed = rows.select("*", F.inline_outer("pieces")).drop("pieces")
     return listed.withColumns(computed(sub_area_ha=finite("sub_area_ha")))
+
+
+def _per_key(
+    records: DataFrame, repeats: RepeatedKeys, by: Sequence[str], measures: Mapping[str, Expression]
+) -> DataFrame:
+    present = [name for name in records.columns if name in PARCEL_TYPES and name != "parcel_id"]
+    first = {name: f"min_by({name}, objectid)" for name in present}
+    if repeats is not RepeatedKeys.FIRST:
+        first = {name: f"{value} FILTER (WHERE {name} IS NOT NULL)" for name, value in first.items()}
+    parcels = records.groupBy("parcel_id", *by).agg(*named(**first, **measures))
+    return parcels.withColumns(computed(area_ha=hectares("area_ha")))

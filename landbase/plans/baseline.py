@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landbase.config import BASELINE_COLUMNS, REGISTRY, RegistrySource
@@ -12,22 +12,24 @@ from landbase.operators import diagnostics, export, land_use, seats, surface
 from landbase.operators.surface import RepeatedKeys
 from landbase.plans.inputs import Registry
 from landbase.sources.csv_files import write_csv
-from landbase.sources.folders import output_folder, write_table
+from landbase.sources.folders import child, output_folder, write_table
 from landbase.sources.geojson_files import write_geojson
-from landbase.workspace import materialize, run_together
+from landbase.sources.publication import publish_baseline
+from landbase.workspace import materialize_observed
 
 log = logging.getLogger(__name__)
 
 
 def holding_baseline(
-    spark: SparkSession, data_dir: str, registry: RegistrySource = REGISTRY
+    spark: SparkSession, data_dir: str, registry: RegistrySource = REGISTRY, late_shapes: bool = False
 ) -> DataFrame:
     """One row per registry holding, with its farmed area, counts and seat on the map.
 
     Raises ``MissingFieldsError``, naming all of them, if either layer lacks a configured field, and
-    ``UnreadableValuesError``, with their number by field, if holding ids or areas cannot be read.
+    ``UnreadableValuesError``, with their number by field, if holding ids or areas cannot be read. With
+    ``late_shapes`` only the seats' shapes are reprojected, which pays if shapes have many vertices.
     """
-    return Registry(spark, data_dir, registry).baseline().select(*BASELINE_COLUMNS)
+    return Registry(spark, data_dir, registry).baseline(late_shapes).select(*BASELINE_COLUMNS)
 
 
 def strict_baseline(
@@ -66,7 +68,8 @@ def seat_geojson_export(
 ) -> DataFrame:
     """Publish the located holdings as ``seats_geojson``, and return the features read back."""
     folder = output_folder(spark, output_dir, "seat_geojson_export")
-    return write_geojson(materialize(holding_baseline(spark, data_dir, registry)), folder)
+    baseline, counts = materialize_observed(holding_baseline(spark, data_dir, registry), n_points="count(lon, lat)")
+    return write_geojson(baseline, folder, **counts)
 
 
 def baseline_full_run(
@@ -77,34 +80,25 @@ def baseline_full_run(
 ) -> DataFrame:
     """Check the layers, build the baseline, publish it, and return one row of stage counts.
 
-    Writes ``holdings_csv``, ``seats_geojson`` and ``zone_summary``, but nothing if
-    a field is missing or a value unreadable. Logs each layer's fields and size, parcels without
-    sub-parcels and the zone summary.
+    Publishes ``holdings_csv``, ``seats_geojson`` and ``zone_summary`` together, as a new folder in ``versions``.
+    If a field is missing, a value unreadable or a write fails, the earlier version stays current. Logs each
+    layer's fields and size, parcels without sub-parcels and the zone summary. The counts are observed on the way.
     """
     layers = Registry(spark, data_dir, registry)
-    joined = layers.parcels()
+    joined = layers.parcels(keep_unmatched=True)
+    parcels, counts = materialize_observed(joined, keep=surface.IS_PARCEL, **diagnostics.LAYER_COUNTS)
+    _report_layers(layers, counts)
+    baseline, stages = materialize_observed(seats.holding_baseline(parcels), **diagnostics.STAGE_COUNTS)
+
+    n_holdings, n_located = stages["n_holdings"], stages.pop("n_located")
     folder = output_folder(spark, output_dir, "baseline_full_run")
-    parcels, n_parcel_rows, n_subparcel_rows = run_together(
-        spark,
-        lambda: materialize(joined),
-        lambda: _report_layer(registry.parcel_layer, layers.parcel_layer),
-        lambda: _report_layer(registry.subparcel_layer, layers.subparcel_layer),
-    )
-    n_parcels, baseline = run_together(
-        spark, lambda: _report_parcels(parcels), lambda: materialize(seats.holding_baseline(parcels))
-    )
-    n_csv_records, n_points, summary = run_together(
-        spark,
-        lambda: write_csv(baseline, folder).count(),
-        lambda: write_geojson(baseline, folder).count(),
-        lambda: write_table(diagnostics.zone_summary(baseline), folder, "zone_summary").first(),
-    )
-    log.info("Published in %s. Zone summary: %s", folder, summary.asDict())
-    return diagnostics.stage_counts(baseline).drop("n_located").select(
-        *_constants(n_parcel_rows=n_parcel_rows, n_subparcel_rows=n_subparcel_rows, n_parcels=n_parcels),
-        "*",
-        *_constants(n_csv_records=n_csv_records, n_points=n_points),
-    )
+    version = publish_baseline(baseline, folder, n_holdings, n_located, zone_summary=diagnostics.zone_summary(baseline))
+    if log.isEnabledFor(logging.INFO):
+        summary = spark.read.parquet(child(version, "zone_summary")).first()
+        log.info("Published in %s. Zone summary: %s", version, summary.asDict())
+    sizes = {name: counts[name] for name in ("n_parcel_rows", "n_subparcel_rows", "n_parcels")}
+    reported = sizes | stages | {"n_csv_records": n_holdings, "n_points": n_located}
+    return spark.range(1, numPartitions=1).selectExpr(*(f"{count}L AS {name}" for name, count in reported.items()))
 
 
 def zone_summary(spark: SparkSession, data_dir: str, registry: RegistrySource = REGISTRY) -> DataFrame:
@@ -146,19 +140,10 @@ def point_features(spark: SparkSession, data_dir: str, registry: RegistrySource
     return points.withColumn("feature", F.to_json("feature", {"ignoreNullFields": "false"}))
 
 
-def _report_layer(name: str, layer: DataFrame) -> int:
-    n_rows = layer.count()
-    log.info("Layer %s has %d rows and the fields %s", name, n_rows, ", ".join(layer.columns))
-    return n_rows
-
-
-def _report_parcels(parcels: DataFrame) -> int:
-    counts = diagnostics.parcel_counts(parcels).first()
-    log.info("Parcels and their land cover: %s", counts.asDict())
-    if counts.n_childless:
-        log.warning("%d of %d parcels have no sub-parcels, and no UAA", counts.n_childless, counts.n_parcels)
-    return counts.n_parcels
-
-
-def _constants(**counts: int) -> list[Column]:
-    return [F.lit(count).cast("long").alias(name) for name, count in counts.items()]
+def _report_layers(layers: Registry, counts: dict[str, int]) -> None:
+    sizes = (counts["n_parcel_rows"], counts["n_subparcel_rows"])
+    for (name, layer, _), n_rows in zip(layers.requirements(), sizes, strict=True):
+        log.info("Layer %s has %d rows and the fields %s", name, n_rows, ", ".join(layer.columns))
+    log.info("Parcels and their land cover: %s", counts)
+    if counts["n_childless"]:
+        log.warning("%(n_childless)d of %(n_parcels)d parcels have no sub-parcels, and no UAA", counts)

@@ -23,14 +23,14 @@ from landbase.functions.columns import computed, named
 from landbase.functions.numbers import finite
 from landbase.functions.projection import WGS84
 from landbase.operators import deliveries, geometry, seats, surface
+from landbase.operators.diagnostics import STAGE_COUNTS
 from landbase.plans.inputs import Registry
 from landbase.sources.coordinate_systems import write_projection_file
-from landbase.sources.csv_files import write_csv
 from landbase.sources.folders import child, output_folder, write_table, write_tables
-from landbase.sources.geojson_files import write_geojson
 from landbase.sources.gis_exports import EXPORT_FORMS
 from landbase.sources.layers import UNREADABLE, read_delivered_files, read_table
-from landbase.workspace import materialize, materialize_all, run_together
+from landbase.sources.publication import publish_baseline
+from landbase.workspace import materialize, materialize_all, materialize_observed, run_together
 
 log = logging.getLogger(__name__)
 
@@ -46,12 +46,12 @@ def registry_snapshot(
 ) -> DataFrame:
     """Store a registry's exported layers as typed Parquet tables, and count the rows of each.
 
-    Writes ``snapshot``, a data folder with the standard table and field names. Shapes stay in their
-    coordinate system, which is then all that a later job has to be told.
+    Writes ``snapshot``, a data folder with the standard table and field names that declares its coordinate
+    system. Both layers are in the same buckets of the parcel key, and each record has its centroid beside its
+    shape. So later jobs get from the snapshot to the parcels without a shuffle, and without reading a shape.
     """
-    tables = Registry(spark, data_dir, registry).standard_tables()
     folder = child(output_folder(spark, output_dir, "registry_snapshot"), "snapshot")
-    stored = write_tables(spark, folder, **tables)
+    stored = Registry(spark, data_dir, registry).write_snapshot(folder)
     counts = (rows.agg(*named(table_name=F.lit(name), n_rows="count(*)")) for name, rows in stored.items())
     return reduce(DataFrame.union, counts)
 
@@ -191,7 +191,7 @@ def delivery_baseline(
 ) -> DataFrame:
     """From delivered files to published holdings, each shape read in the system that its file declares.
 
-    Writes ``holdings_csv`` and ``seats_geojson``, unless no holding results: then the earlier ones stay.
+    Publishes ``holdings_csv`` and ``seats_geojson`` as a new folder in ``versions``, unless no holding results.
     What was refused is in ``quarantined_lines``, ``files_lacking_fields``, ``files_in_other_systems``
     and ``unreadable_values``. ``registry`` only says which classes are eligible.
     """
@@ -211,18 +211,19 @@ def delivery_baseline(
     folder = output_folder(spark, output_dir, "delivery_baseline")
     reasons = deliveries.rejected_lines(judged).select("line_id", F.col("status").alias("reason"))
     other_systems = deliveries.files_in_other_systems(parsed.where(F.col("layer") == PARCELS), accepted)
-    baseline, *_ = run_together(
+    holdings = seats.holding_baseline(parcels).select(*BASELINE_COLUMNS)
+    (baseline, counts), *_ = run_together(
         spark,
-        lambda: materialize(seats.holding_baseline(parcels).select(*BASELINE_COLUMNS)),
+        lambda: materialize_observed(holdings, **STAGE_COUNTS),
         lambda: write_table(lines.join(reasons, "line_id"), folder, "quarantined_lines"),
         lambda: _report_refused(deliveries.missing_field_messages(checked), folder, "files_lacking_fields"),
         lambda: _report_refused(other_systems, folder, "files_in_other_systems"),
         lambda: _report_unreadable(deliveries.unreadable_values(parsed, fields), folder),
     )
-    if baseline.isEmpty():
+    if not counts["n_holdings"]:
         log.warning("The delivery has no holding; any earlier publication in %s is kept", folder)
     else:
-        run_together(spark, lambda: write_csv(baseline, folder), lambda: write_geojson(baseline, folder))
+        publish_baseline(baseline, folder, counts["n_holdings"], counts["n_located"])
     return baseline
 
 

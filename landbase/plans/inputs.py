@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +24,11 @@ from landbase.functions.projection import grid_of
 from landbase.operators import geometry, integration, seats, surface
 from landbase.operators.conform import conform_columns, require_fields
 from landbase.operators.editions import EDITION_PARCEL_COLUMNS, archived_parcels
+from landbase.operators.seat_positions import baseline_with_late_shapes
 from landbase.operators.surface import RepeatedKeys
 from landbase.sources.fingerprints import fingerprint
 from landbase.sources.layers import SpatialLayer, locate_layer, open_spatial_layer, read_table, scan_attribute_layer
+from landbase.sources.snapshots import SNAPSHOT_COLUMNS, snapshot_parts, write_snapshot
 from landbase.sources.tables import read_archive, read_classes
 
 Requirement = tuple[str, DataFrame, list[str]]
@@ -43,7 +45,8 @@ class Registry:
     @cached_property
     def spatial_layer(self) -> SpatialLayer:
         """The parcel layer, with what it declares and what could not be read."""
-        return open_spatial_layer(self.spark, self.data_dir, self.source.parcel_layer, **self._scan)
+        layer, fields = self.source.parcel_layer, list(self._parcel_mapping.values())
+        return open_spatial_layer(self.spark, self.data_dir, layer, fields_if_empty=fields, **self._scan)
 
     @cached_property
     def parcel_layer(self) -> DataFrame:
@@ -58,8 +61,8 @@ class Registry:
     @cached_property
     def subparcel_layer(self) -> DataFrame:
         """The land-cover layer as it is stored, without geometry."""
-        layer = self.source.subparcel_layer
-        return scan_attribute_layer(self.spark, self.data_dir, layer, **self._scan)
+        layer, fields = self.source.subparcel_layer, list(self._subparcel_mapping.values())
+        return scan_attribute_layer(self.spark, self.data_dir, layer, fields_if_empty=fields, **self._scan)
 
     @cached_property
     def records(self) -> DataFrame:
@@ -99,20 +102,16 @@ class Registry:
 
     def attribute_layers(self) -> dict[str, DataFrame]:
         """Both layers by name, as they are stored but without row ids and geometry."""
-        technical = (self._row_id, self.source.geometry_field)
+        technical = (self._row_id, self.source.geometry_field, *SNAPSHOT_COLUMNS)
         return {
             self.source.parcel_layer: self.parcel_layer.drop(*technical),
             self.source.subparcel_layer: self.subparcel_layer.drop(*technical),
         }
 
-    def standard_tables(self) -> dict[str, DataFrame]:
-        """Both layers and the class list, typed and under the default table and field names."""
+    def write_snapshot(self, folder: str) -> dict[str, DataFrame]:
+        """Store both layers and the class list under the standard names, and return them as stored."""
         require_fields(self.requirements())
-        return {
-            REGISTRY.parcel_layer: self.records.withColumnsRenamed(asdict(REGISTRY.parcel_fields)),
-            REGISTRY.subparcel_layer: self.subparcels.withColumnsRenamed(asdict(REGISTRY.subparcel_fields)),
-            REGISTRY.class_table: self.classes,
-        }
+        return write_snapshot(self.records, self.subparcels, self.classes, self.epsg, folder)
 
     def fingerprint(self, *tables: str) -> str:
         """Changes with the settings, the class list, or the files of the tables: by default both layers."""
@@ -139,13 +138,22 @@ class Registry:
     def parcels(self, repeats: RepeatedKeys = RepeatedKeys.MULTIPLY, **options) -> DataFrame:
         """One row per parcel key with its UAA and position, after checking both layers."""
         require_fields(self.requirements())
-        records = self.located_records()
-        return surface.parcel_rollup(records, self.subparcels, self.classes, repeats, **options)
-
-    def baseline(self) -> DataFrame:
-        """One row per holding of this registry."""
+        parts = self._snapshot_parts or [(self.located_records(), self.subparcels)]
+        rollups = (surface.parcel_rollup(*part, self.classes, repeats, **options) for part in parts)
+        return reduce(DataFrame.union, rollups)
+
+    def baseline(self, late_shapes: bool = False) -> DataFrame:
+        """One row per holding. With ``late_shapes``, only the shapes that give a seat its position are reprojected."""
+        if late_shapes and not self._snapshot_parts:
+            require_fields(self.requirements())
+            unplaced = surface.parcel_rollup(self.records, self.subparcels, self.classes)
+            return baseline_with_late_shapes(unplaced, self.records, self.epsg)
         return seats.holding_baseline(self.parcels())
 
+    @cached_property
+    def _snapshot_parts(self) -> list[tuple[DataFrame, DataFrame]]:
+        return snapshot_parts(self.spark, self.data_dir, self.source)
+
     @property
     def _scan(self) -> dict:
         number_as = None if self.source.row_id_field else self._row_id
@@ -291,6 +299,15 @@ class Universe:
         """Every holding's parcels, from the best source that has the holding."""
         return integration.integrate_sources(self.parcels_by_source)
 
-    def baseline(self) -> DataFrame:
-        """One row per holding of any source."""
-        return integration.integrated_baseline(self.parcels_by_source)
+    def baseline(self, late_shapes: bool = False) -> DataFrame:
+        """One row per holding of any source. ``late_shapes`` is that of ``Registry.baseline``."""
+        parcels = self.parcels_by_source
+        if not late_shapes:
+            return integration.integrated_baseline(parcels)
+
+        def own_baseline(tables: Registry | Platform) -> DataFrame:
+            name, has_shapes = tables.source.name, isinstance(tables, Registry)
+            holdings = tables.baseline(late_shapes) if has_shapes else seats.holding_baseline(parcels[name])
+            return holdings.select(F.lit(name).alias("source"), "*")
+
+        return integration.keep_best_source(reduce(DataFrame.unionByName, map(own_baseline, self.opened)), self.names)

@@ -124,10 +124,14 @@ def seat_density(
     data_dir: str,
     sources: Sequence[LandSource] = LAND_SOURCES,
     cell_degrees: float = 0.005,
+    late_shapes: bool = False,
 ) -> DataFrame:
-    """Seats and their farmed area on a regular longitude and latitude grid."""
+    """Seats and their farmed area on a regular longitude and latitude grid.
+
+    With ``late_shapes`` only the seats' shapes are reprojected, which pays if shapes have many vertices.
+    """
     universe = Universe(spark, data_dir, sources)
-    return density.seat_density(universe.baseline(), universe.names[1:], cell_degrees)
+    return density.seat_density(universe.baseline(late_shapes), universe.names[1:], cell_degrees)
 
 
 def seat_heatmap(

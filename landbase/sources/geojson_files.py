@@ -16,14 +16,16 @@ GEOJSON_FOLDER = "seats_geojson"
 CRS_NAME = "urn:ogc:def:crs:OGC:1.3:CRS84"
 
 
-def write_geojson(baseline: DataFrame, output_dir: str, features_per_file: int = 20_000) -> DataFrame:
+def write_geojson(
+    baseline: DataFrame, output_dir: str, features_per_file: int = 20_000, n_points: int | None = None
+) -> DataFrame:
     """Write or replace ``seats_geojson`` in a folder, and return the located holdings as they read back.
 
     A FeatureCollection is one document, so the points are dealt by holding over as many files as
-    keep each near ``features_per_file``. The baseline is read twice: pass a stored one.
+    keep each near ``features_per_file``. Unless ``n_points`` is known, the baseline is read twice: pass a stored one.
     """
     points = point_features(baseline)
-    n_files = math.ceil(points.count() / features_per_file)
+    n_files = math.ceil((points.count() if n_points is None else n_points) / features_per_file)
     if n_files:
         dealt = points.withColumns(computed(file_no=f"pmod(xxhash64(holding_id), {n_files})"))
         files = dealt.repartition("file_no").groupBy("file_no")

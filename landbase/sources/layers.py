@@ -7,7 +7,7 @@ format a large file is shared among tasks.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,11 +91,13 @@ def open_spatial_layer(
     geometry_field: str = "geom",
     number_as: str | None = None,
     multi_line_csv: bool = True,
+    fields_if_empty: Sequence[str] = (),
 ) -> SpatialLayer:
     """Open a layer whose shapes are nested arrays, well-known text or binary, or GeoJSON geometry.
 
     They become the shape column ``geometry_field``, and GeoJSON properties text columns. Text and binary are
-    parsed once, into a working table. ``number_as`` adds a column that counts the rows in file order.
+    parsed once, into a working table. ``number_as`` adds a column that counts the rows in file order. GeoJSON
+    without features names no fields, and gets ``fields_if_empty``.
 
     A shape's coordinate system is the first that is given of: its own SRID or its collection's ``crs``, the
     GeoParquet footer, and the file ``<layer>.prj``.
@@ -120,7 +122,7 @@ def open_spatial_layer(
     )
     rows = _numbered(shaped.drop("_crs"), number_as)
     if is_geojson:
-        rows = _unpack_properties(rows.withColumnRenamed(given_field, geometry_field))
+        rows = _unpack_properties(rows.withColumnRenamed(given_field, geometry_field), fields_if_empty)
     systems = {row.epsg: row.wording for row in found} or _coded(spark, declared)
     return SpatialLayer(layer, rows, systems, sum(row.n_unreadable for row in found), is_export=bool(found))
 
@@ -137,11 +139,12 @@ def scan_attribute_layer(
     geometry_field: str = "geom",
     number_as: str | None = None,
     multi_line_csv: bool = True,
+    fields_if_empty: Sequence[str] = (),
 ) -> DataFrame:
     """A layer as a plain table. If it has any geometry, that is left unread."""
     rows, file_format = _scan(spark, data_dir, layer, multi_line_csv, is_placed=bool(number_as))
     if file_format.startswith("geojson"):
-        return _unpack_properties(_numbered(rows.drop("geometry", "_crs"), number_as))
+        return _unpack_properties(_numbered(rows.drop("geometry", "_crs"), number_as), fields_if_empty)
     return _numbered(rows.drop(geometry_field), number_as)
 
 
@@ -267,10 +270,11 @@ def _as_lines(text: DataFrame, path: str, epsg: int | None) -> DataFrame:
     return text.withColumns(origin | {"line_text": F.col("value")}).drop("value")
 
 
-def _unpack_properties(features: DataFrame) -> DataFrame:
+def _unpack_properties(features: DataFrame, fields_if_empty: Sequence[str]) -> DataFrame:
     """A text column for each property that any feature has."""
-    names = features.select(F.explode(F.map_keys("properties"))).distinct().take(_MAX_PROPERTIES + 1)
+    mentions = features.select(F.explode_outer(F.map_keys("properties"))).distinct().take(_MAX_PROPERTIES + 2)
+    names = {name for (name,) in mentions} - {None} if mentions else set(fields_if_empty) - set(features.columns)
     if len(names) > _MAX_PROPERTIES:
         raise MalformedLayerError(f"A layer cannot have more than {_MAX_PROPERTIES} different properties")
-    properties = (F.col("properties")[name].alias(name) for (name,) in sorted(names))
+    properties = (F.col("properties")[name].alias(name) for name in sorted(names))
     return features.select(*properties, *(f"`{name}`" for name in features.drop("properties").columns))

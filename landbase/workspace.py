@@ -10,7 +10,9 @@ from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from landbase.functions.columns import named
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -46,6 +48,15 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def materialize_observed(table: DataFrame, keep: str = "true", **figures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize the rows that meet ``keep``, and get aggregates over all rows from that same pass.
+
+    They are taken in its last stage. Spark counts that once, whereas an earlier one may run again after a failure.
+    """
+    observation = Observation()
+    return materialize(table.observe(observation, *named(**figures)).where(keep)), observation.get
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize several tables side by side."""
     spark = tables[0].sparkSession

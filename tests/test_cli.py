@@ -11,6 +11,7 @@ from landbase import cli
 from landbase.config import DELIVERED_PARCEL_FIELDS, DELIVERED_SUBPARCEL_FIELDS
 from landbase.plans.catalog import JOBS
 from landbase.sources.csv_files import read_csv
+from landbase.sources.publication import current_version
 from tests.support import worked_example
 from tests.support.compare import rows
 from tests.support.exports import export_layer
@@ -34,7 +35,7 @@ def test_example_settings_publish_an_exported_registry(spark, tmp_path):
 
     options = ["--settings", str(tmp_path / "zone.toml"), "--output-dir", str(tmp_path / "out")]
     assert cli.main(["baseline_full_run", str(tmp_path), *options]) == 0
-    assert rows(read_csv(spark, str(tmp_path / "out"))) == worked_example.BASELINE
+    assert rows(read_csv(spark, current_version(spark, str(tmp_path / "out")))) == worked_example.BASELINE
 
 
 def test_a_job_takes_its_own_parameters_as_options(spark, awkward_zone, tmp_path):

@@ -11,13 +11,14 @@ from pathlib import Path
 
 import pytest
 
-from landbase.config import PUBLISHED_NAMES, DeliverySource, ParcelFields, RegistrySource
+from landbase.config import PUBLISHED_NAMES, DeliverySource, ParcelFields
 from landbase.operators.conform import MissingFieldsError
 from landbase.plans import baseline, deliveries, integration, shapes
 from landbase.plans.catalog import JOBS
 from landbase.plans.sql import statement
 from landbase.sources.csv_files import write_csv
 from landbase.sources.geojson_files import CRS_NAME, read_geojson, write_geojson
+from landbase.sources.publication import current_version
 from tests.support import worked_example
 from tests.support.compare import assert_same_rows, query, rows, stated
 from tests.support.exports import as_feature, export_layer
@@ -98,15 +99,16 @@ def test_reprojected_shapes_parse_back_to_the_converted_vertices(spark, sample_z
     assert_same_rows(query(sample_zone, expected), found)
 
 
-def test_full_run_reports_its_stages_and_clears_up_after_a_stop(spark, worked_zone, tmp_path, caplog):
-    leftovers = [tmp_path / "holdings_csv/part-9.csv", tmp_path / "seats_geojson/_temporary/0/part-9.json"]
-    for file in leftovers:
+def test_full_run_reports_its_stages_and_publishes_nothing_of_a_stopped_run(spark, worked_zone, tmp_path, caplog):
+    stopped = tmp_path / "versions/000001-stopped"
+    for file in (stopped / "holdings_csv/part-9.csv", stopped / "seats_geojson/_temporary/0/part-9.json"):
         file.parent.mkdir(parents=True)
         file.write_text("cut off")
     with caplog.at_level(logging.INFO, "landbase"):
         counts = baseline.baseline_full_run(spark, worked_zone, IN_DEGREES, str(tmp_path))
     assert rows(counts) == [(17, 20, 16, 9, 8, 8, 7, 9, 8)]
-    assert not any(file.exists() for file in leftovers)
+    published = Path(current_version(spark, str(tmp_path)).removeprefix("file:"))
+    assert published.name.startswith("000002") and not list(published.rglob("part-9.*"))
     assert "1 of 16 parcels have no sub-parcels" in caplog.text
     for told in ("parcels has 17 rows", "itemid_txt", "'n_mixed': 3", "'total_uaa_ha': 20.25"):
         assert told in caplog.text
@@ -153,7 +155,7 @@ def test_exported_layers_and_their_snapshot_give_the_same_baseline(spark, tmp_pa
 
     counts = deliveries.registry_snapshot(spark, str(tmp_path), in_file_order, str(tmp_path))
     assert dict(rows(counts)) == {"parcels": 17, "subparcels": 20, "cover_classes": 14}
-    from_snapshot = baseline.holding_baseline(spark, str(tmp_path / "snapshot"), RegistrySource(epsg=4326))
+    from_snapshot = baseline.holding_baseline(spark, str(tmp_path / "snapshot"))
     assert rows(from_snapshot) == BASELINE
 
 

@@ -91,10 +91,10 @@ def test_a_delivery_is_published_in_its_declared_systems_and_the_rest_accounted_
     assert written("unreadable_values", "*") == [("parcels", "Area_ha", 1)]
     assert written("files_in_other_systems", "*") == [("mercator.geojson", 3857, 1)]
 
-    published = set(folder.glob("holdings_csv/*.csv"))
+    published = set(folder.rglob("holdings_csv/*.csv"))
     with caplog.at_level(logging.WARNING, "landbase"):
         assert deliveries.delivery_baseline(spark, str(tmp_path), inbox, IN_DEGREES, [32629], str(folder)).isEmpty()
-    assert published and set(folder.glob("holdings_csv/*.csv")) == published and "no holding" in caplog.text
+    assert published and set(folder.rglob("holdings_csv/*.csv")) == published and "no holding" in caplog.text
 
 
 def test_the_farm_register_takes_any_key_field_and_refuses_mistyped_keys(spark, tmp_path):

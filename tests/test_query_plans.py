@@ -52,9 +52,9 @@ def executed_plans(spark, job: str, data_dir: str) -> list[str]:
     return [plan for number, plan in plans().items() if number > earlier]
 
 
-def test_full_run_joins_the_layers_once(spark, sample_zone):
-    plans = executed_plans(spark, "baseline_full_run", sample_zone)
-    assert sum("subparcels.parquet" in plan and "Join" in plan for plan in plans) == 1
+def test_full_run_reads_the_layers_in_one_action_and_starts_none_to_count_them(spark, sample_zone):
+    (reading,) = [plan for plan in executed_plans(spark, "baseline_full_run", sample_zone) if "parcels.parquet" in plan]
+    assert "Join" in reading and "CollectMetrics" in reading
 
 
 def test_edition_report_scans_the_parcels_and_the_plots_once(spark, sample_zone):
