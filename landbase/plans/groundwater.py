@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from landbase.config import LAND_SOURCES, REGISTRY, LandSource, RegistrySource
-from landbase.operators import groundwater, livestock
+from landbase.operators import exposure, groundwater, livestock
 from landbase.plans.inputs import Editions, Registry, Universe
 from landbase.sources.tables import SAMPLES, read_declarations, read_wells
 
@@ -40,6 +40,18 @@ def well_pressure(
     return groundwater.well_pressure(wells, valid, universe.parcels(), universe.names[1:], radius_m)
 
 
+def holding_nitrate_exposure(
+    spark: SparkSession,
+    data_dir: str,
+    sources: Sequence[LandSource] = LAND_SOURCES,
+    radius_m: float = 500,
+) -> DataFrame:
+    """Each holding's farmed area over groundwater above the limit, year by year, estimated from nearby wells."""
+    wells = read_wells(spark, data_dir)
+    valid = groundwater.valid_samples(SAMPLES.read(spark, data_dir), wells)
+    return exposure.holding_nitrate_exposure(Universe(spark, data_dir, sources).parcels(), wells, valid, radius_m)
+
+
 def well_nitrate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well's latest nitrate level, its exceedances and a yearly trend that resists outliers."""
     valid = groundwater.valid_samples(SAMPLES.read(spark, data_dir), read_wells(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landbase.config import REGISTRY, RegistrySource
 from landbase.functions.columns import record
-from landbase.operators import blocks, geometry, outlines, overlay, parishes
+from landbase.operators import area_grid, blocks, geometry, outlines, overlay, parishes, stated_places
 from landbase.plans.inputs import Registry
 from landbase.sources.coordinate_systems import CoordinateSystemError
 from landbase.sources.tables import read_greenhouses
@@ -80,6 +80,22 @@ def missing_parish_proposals(
     return parishes.missing_parish_proposals(Registry(spark, data_dir, registry).bare_parcels())
 
 
+def stated_place_check(spark: SparkSession, data_dir: str, registry: RegistrySource = REGISTRY) -> DataFrame:
+    """Each record's parish and municipality against those of the land that borders it.
+
+    Finds the misspelt and misplaced names that move seats and inflate fragmentation, and proposes better ones.
+    """
+    return stated_places.stated_place_check(Registry(spark, data_dir, registry).records)
+
+
+def farmed_area_grid(
+    spark: SparkSession, data_dir: str, registry: RegistrySource = REGISTRY, cell_m: float = 250.0
+) -> DataFrame:
+    """Where the farmed area lies: each parcel's UAA shared among the grid cells that its shape covers."""
+    layers = Registry(spark, data_dir, registry)
+    return area_grid.farmed_area_grid(layers.parcels(), layers.metric_records(), cell_m)
+
+
 def _as_geojson() -> Column:
     multipolygon = F.to_json(record(type=F.lit("MultiPolygon"), coordinates="geom"))
     return F.when(F.isnotnull("geom"), multipolygon)

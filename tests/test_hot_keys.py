@@ -36,10 +36,11 @@ SPLITTING_JOBS = [
     ("survey_sample", "parcel_holder_history", "stream_nitrate_episodes", "farmer_name_matches"),
     ("parcel_overlaps", "greenhouse_overlay", "wells_in_parcels", "contiguous_land_blocks"),
     ("nearest_well", "missing_parish_proposals", "well_pressure", "seat_clusters"),
+    ("stated_place_check", "holding_nitrate_exposure", "farmed_area_grid"),
 ]
 
 
-@pytest.mark.parametrize("jobs", SPLITTING_JOBS, ids=["rankings", "sequences", "overlays", "neighbours"])
+@pytest.mark.parametrize("jobs", SPLITTING_JOBS, ids=["rankings", "sequences", "overlays", "neighbours", "land"])
 def test_jobs_give_the_same_rows_when_every_key_is_hot(spark, awkward_zone, jobs):
     def check(job: str) -> None:
         assert_same_rows(JOBS[job](spark, awkward_zone), stated(job, awkward_zone))
