@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -18,6 +20,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _ACTIONS_AT_ONCE = 8
 
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared working folder.
@@ -80,9 +84,23 @@ def write_working_files(table: DataFrame, file_format: str, compression: str) ->
     path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
     table.write.format(file_format).option("compression", compression).save(path)
     _remove_at_exit(spark, path)
+    _scoped_folders.get([]).append(path)
     return path
 
 
+@contextmanager
+def working_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the working files that this thread writes in a ``with`` block as soon as it ends."""
+    own_folders = []
+    token = _scoped_folders.set(own_folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for file_system, folder in (hadoop_path(spark, path) for path in own_folders):
+            file_system.delete(folder, True)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions side by side, so that one's last tasks do not leave the cluster idle.
 
