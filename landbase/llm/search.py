@@ -1,13 +1,15 @@
 """Exact top-k BM25 search for a table of queries.
 
-Queries go in bounded blocks, and shards in lanes. A task takes one block through one lane, carrying each
-query's threshold from shard to shard. All tasks score with the statistics of the whole corpus, so the
-best of their results are exactly the best overall. Nothing is broadcast or collected.
+The index stays where it is stored, and is never shuffled. The queries go to it in blocks of a measured size,
+one broadcast and one scan for each. A task takes the block through a few shards, one at a time, carrying each
+query's threshold along. All tasks score with the statistics of the whole corpus, so the best of their results
+are exactly the best overall.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -16,112 +18,124 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import named, record
+from landbase.functions.columns import named
 from landbase.llm.arrays import from_lists, portions
 from landbase.llm.frames import WHOLE_TEXT
+from landbase.llm.postings import PER_DOCUMENT, Postings
 from landbase.llm.search_index import SearchIndex, count_terms
-from landbase.llm.wand import SCORE_UNIT, Bm25, Shard, TopK
+from landbase.llm.wand import SCORE_UNIT, ShardSearch, TopK
 from landbase.operators.skew import lookup_join
-from landbase.workspace import materialize_as_table
+from landbase.workspace import materialize_as_table, write_working_files
 
-_SHARDS_PER_LANE = 32
+_FOUND = "query_id bigint, doc_id bigint, score double"
+_SHARDS_PER_TASK = 32
 
 
-def search(
-    index: SearchIndex, queries: DataFrame, k: int = 10, bm25: Bm25 = Bm25(), terms_per_block: int = 2_000_000
-) -> DataFrame:
+def search(index: SearchIndex, queries: DataFrame, k: int = 10, terms_per_block: int = 1_000_000) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``doc_id`` and ``score`` of the ``k`` best documents of each query.
 
-    Queries have ``query_id`` and ``text``, of any length; other columns are ignored. A term counts as
-    often as the query has it, with the weight ln(1 + (N - n + 0.5) / (n + 0.5)) if n of N documents do.
-    Of equal scores the smaller ``doc_id`` comes first.
+    Queries have ``query_id`` and ``text``; other columns are ignored. A term counts as often as the query has it.
+    On a tie the smaller ``doc_id`` comes first. Beside its longest query, a block has at most ``terms_per_block``
+    terms and places for results, of 24 bytes each. So a very long query is searched whole too.
 
-    Only documents that share a term are found, so a null or empty text gives no rows. Rows with the same
-    ``query_id``, null included, are one query that has each term as often as the row that has it most.
+    Only documents that share a term are found, so a null or empty text gives no rows, as does an empty table.
+    Rows with the same ``query_id``, null included, are one query that has each term as often as the row that has
+    it most.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
-    totals = index.shards.selectExpr("count(*)", "coalesce(sum(n_documents), 0)", "coalesce(sum(n_words), 0)")
-    n_shards, n_documents, n_words = totals.first()
-    mean_length = n_words / n_documents if n_words else 1.0
-    weighted = materialize_as_table(_weighted_terms(queries, index.terms, n_documents))
-    n_blocks = weighted.selectExpr(f"coalesce(sum(size(terms.term) + {k}), 0)").first()[0] // terms_per_block + 1
-    n_cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_lanes = max(min(-(-n_cores // n_blocks), n_shards), n_shards // _SHARDS_PER_LANE + 1)
-
-    to_lanes = weighted.select(
-        *named(block=f"pmod(xxhash64(query_id), {n_blocks})", lane=f"explode(sequence(0, {n_lanes - 1}))"),
-        record(id="query_id", terms="terms.term", weights="terms.weight", idfs="terms.idf").alias("query"),
-    )
-    to_blocks = index.shards.select(
-        *named(block=f"explode(sequence(0, {n_blocks - 1}))", lane=f"turn % {n_lanes}"),
-        F.struct(*index.shards.columns).alias("shard"),
-    )
-    tasks = (
-        to_lanes.unionByName(to_blocks, allowMissingColumns=True)
-        .repartitionById(n_blocks * n_lanes, F.expr(f"int(block * {n_lanes} + lane)"))
-        .sortWithinPartitions(F.isnull("query"))
-        .select("query", "shard")
-    )
-    found = tasks.mapInArrow(
-        lambda batches: _search_lane(batches, k, mean_length, bm25), "query_id bigint, doc_id bigint, score double"
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    return found.select("query_id", rank.alias("rank"), "doc_id", "score").where(f"rank <= {k}")
-
-
-def _weighted_terms(queries: DataFrame, corpus_terms: DataFrame, n_documents: int) -> DataFrame:
-    """Each query with those of its terms that the corpus has."""
+    if k < 1 or terms_per_block < 1:
+        raise ValueError("k and the size of a block must be positive")
+    spark = queries.sparkSession
+    n_tasks = max(index.shards.count() // _SHARDS_PER_TASK, spark.sparkContext.defaultParallelism)
+    paged = index.shards.coalesce(n_tasks).selectExpr(*PER_DOCUMENT, "posexplode(pages) AS (page_no, page)")
+    pages = paged.select(*named(**{name: f"if(page_no = 0, {name}, NULL)" for name in PER_DOCUMENT}), "page.*")
+    weighted = materialize_as_table(_weighted_terms(queries, index.terms))
+    results = [_searched(pages, _QueryBlock.of(block), k) for block in _in_blocks(weighted, k, terms_per_block)]
+    return spark.read.parquet(*results)
+
+
+@dataclass(frozen=True)
+class _QueryBlock:
+    """Queries end to end within ``bounds``, each as the ``weights`` and ``numbers`` of some distinct ``terms``."""
+
+    ids: pa.Array
+    bounds: np.ndarray
+    numbers: np.ndarray
+    weights: np.ndarray
+    terms: np.ndarray
+    peaks: np.ndarray
+
+    @classmethod
+    def of(cls, weighted: DataFrame) -> _QueryBlock:
+        queries = weighted.select("query_id", "terms.term", "terms.weight", "terms.peak").toArrow()
+        terms, bounds = from_lists(queries["term"])
+        distinct, first, numbers = np.unique(terms, return_index=True, return_inverse=True)
+        weights, peaks = (pc.list_flatten(queries[name]).to_numpy() for name in ("weight", "peak"))
+        ids = queries["query_id"].combine_chunks()
+        return cls(ids, bounds, numbers.astype(np.int32), weights, distinct, peaks[first])
+
+    def best_in(self, shards: Iterator[Postings], k: int) -> Iterator[pa.RecordBatch]:
+        """The ``k`` best documents of each query in these shards."""
+        tops = [TopK(k) for _ in self.ids]
+        for postings in shards:
+            shard = ShardSearch(postings, self.terms, self.peaks)
+            for (first, end), top in zip(pairwise(self.bounds.tolist()), tops, strict=True):
+                shard.search(self.numbers[first:end], self.weights[first:end], top)
+        if tops:
+            query_ids = self.ids.take(np.repeat(np.arange(len(tops)), [len(top.scores) for top in tops]))
+            doc_ids = np.concatenate([top.doc_ids for top in tops])
+            scores = np.concatenate([top.scores for top in tops]) * SCORE_UNIT
+            yield pa.record_batch({"query_id": query_ids, "doc_id": doc_ids, "score": scores})
+
+
+def _weighted_terms(queries: DataFrame, corpus_terms: DataFrame) -> DataFrame:
+    """Each query with those of its terms that the corpus has, in the order of the index."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             _, n_terms, terms, frequencies = count_terms(batch["text"])
             query_ids = batch["query_id"].take(np.repeat(np.arange(len(batch)), n_terms))
-            yield pa.record_batch({"query_id": query_ids, "term": terms, "weight": frequencies.astype(float)})
+            yield pa.record_batch({"query_id": query_ids, "term": terms, "weight": frequencies.astype(np.int32)})
 
     texts = queries.select(*named(query_id="bigint(query_id)", text=WHOLE_TEXT))
-    terms = texts.mapInArrow(split, "query_id bigint, term bigint, weight double")
+    terms = texts.mapInArrow(split, "query_id bigint, term bigint, weight int")
     distinct = terms.groupBy("query_id", "term").agg(F.max("weight").alias("weight"))
-    idf = f"ln(1 + ({n_documents} - n_documents + 0.5d) / (n_documents + 0.5d))"
     known = lookup_join(distinct, corpus_terms, ["term"], "inner")
-    return known.groupBy("query_id").agg(*named(terms=f"collect_list(struct(term, weight, {idf} AS idf))"))
-
-
-def _search_lane(batches: Iterator[pa.RecordBatch], k: int, mean_length: float, bm25: Bm25) -> Iterator[pa.RecordBatch]:
-    """The queries arrive first and are kept; the shards then pass by one at a time."""
-    arrived, block = [], None
+    return known.groupBy("query_id").agg(*named(terms="sort_array(collect_list(struct(term, weight, peak)))"))
+
+
+def _in_blocks(weighted: DataFrame, k: int, terms_per_block: int) -> list[DataFrame]:
+    """Deal the queries by hash into more and more blocks, until each is measured to be small enough."""
+    n_blocks, size = 1, f"size(terms.term) + {k}L"
+    while True:
+        block = F.expr(f"pmod(xxhash64(query_id), {n_blocks})")
+        sizes = weighted.groupBy(block).agg(*named(size=f"sum({size}) - max({size})"))
+        largest = sizes.selectExpr("coalesce(max(size), 0)").first()[0]
+        if largest <= terms_per_block:
+            return [weighted.where(block == number) for number in range(n_blocks)]
+        n_blocks = n_blocks * largest // terms_per_block + 1
+
+
+def _searched(pages: DataFrame, block: _QueryBlock, k: int) -> str:
+    """Take one block through the whole index, and return the path of its ranked results."""
+    sent = pages.sparkSession.sparkContext.broadcast(block)
+    try:
+        found = pages.mapInArrow(lambda batches: sent.value.best_in(_shards(batches), k), _FOUND)
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
+        best = found.select("query_id", rank.alias("rank"), "doc_id", "score").where(f"rank <= {k}")
+        return write_working_files(best, "parquet", "zstd")
+    finally:
+        sent.destroy()
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Postings]:
+    """Put shards together again from their pages. Only the first page of each has the document ids."""
+    pages = []
     for batch in batches:
-        n_queries = batch["shard"].null_count
-        if n_queries:
-            arrived.append(batch["query"].take(np.arange(n_queries)))
-        for shard in batch["shard"].slice(n_queries):
-            if arrived:
-                block, arrived = _QueryBlock(pa.concat_arrays(arrived), k), []
-            if block:
-                block.search(shard, mean_length, bm25)
-    if block:
-        yield block.results()
-
-
-class _QueryBlock:
-    """The queries of one task, with their terms numbered, and the best documents of each so far."""
-
-    def __init__(self, queries: pa.StructArray, k: int) -> None:
-        terms, bounds = from_lists(queries.field("terms"))
-        self._terms, first, numbers = np.unique(terms, return_index=True, return_inverse=True)
-        self._idfs = pc.list_flatten(queries.field("idfs")).to_numpy()[first]
-        weights = pc.list_flatten(queries.field("weights")).to_numpy()
-        self._ids = queries.field("id")
-        self._queries = [(numbers[a:b], weights[a:b], TopK(k)) for a, b in pairwise(bounds.tolist())]
-
-    def search(self, row: pa.StructScalar, mean_length: float, bm25: Bm25) -> None:
-        shard = Shard(row, self._terms, self._idfs, mean_length, bm25)
-        for terms, weights, top in self._queries:
-            shard.search(terms, weights, top)
-
-    def results(self) -> pa.RecordBatch:
-        tops = [top for *_, top in self._queries]
-        query_ids = self._ids.take(np.repeat(np.arange(len(tops)), [len(top.scores) for top in tops]))
-        doc_ids = np.concatenate([top.doc_ids for top in tops])
-        scores = np.concatenate([top.scores for top in tops]) * SCORE_UNIT
-        return pa.record_batch({"query_id": query_ids, "doc_id": doc_ids, "score": scores})
+        firsts = pc.indices_nonzero(batch["doc_ids"].is_valid()).to_pylist()
+        for first, end in pairwise(sorted({0, *firsts, len(batch)})):
+            if pages and first in firsts:
+                yield Postings.from_pages(pa.Table.from_batches(pages))
+                pages = []
+            pages.append(batch.slice(first, end - first))
+    if pages:
+        yield Postings.from_pages(pa.Table.from_batches(pages))

@@ -1,45 +1,31 @@
-"""An inverted index of a corpus, in shards of documents, with the statistics of the whole.
+"""A block-max inverted index of a corpus, in shards of documents, with the statistics of the whole.
 
-A term is a run of letters and digits in lower case, held as its 64-bit hash. Tasks turn the texts that
-they read into shards of a bounded size, so no text and no posting is shuffled to build the index.
+A term is a run of letters and digits in lower case, held as its 64-bit hash. A first pass finds the mean length
+of a document, on which the block maxima depend. In the second, tasks turn the texts that they read into shards
+of a bounded size, so no text and no posting is shuffled to build the index.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from landbase.llm.arrays import as_lists, in_slices, portions, tally
+from landbase.functions.columns import named
+from landbase.llm.arrays import in_slices, portions, tally
 from landbase.llm.frames import texts_of
+from landbase.llm.postings import DOCUMENT_BITS, SHARD, Postings
 from landbase.llm.words import Words, is_alphanumeric
 from landbase.sources.folders import child
 
-# A shard's turn serves to deal shards evenly to tasks. Its documents are numbered within it. The posting
-# lists follow the order of the sorted terms, and are packed as little-endian unsigned integers: 16 bits
-# for a document, 32 for a frequency.
-SHARD = pa.schema(
-    {
-        "turn": pa.int32(),
-        "n_documents": pa.int64(),
-        "n_words": pa.int64(),
-        "doc_ids": pa.list_(pa.int64()),
-        "doc_lengths": pa.list_(pa.int64()),
-        "terms": pa.list_(pa.int64()),
-        "list_sizes": pa.list_(pa.int32()),
-        "documents": pa.binary(),
-        "frequencies": pa.binary(),
-    }
-)
-_MAX_SHARD_DOCUMENTS = 1 << 15
+# A shard is closed once it has so many documents, and the last portion may add as many again.
+_SHARD_DOCUMENTS = 1 << DOCUMENT_BITS - 1
 _ONE_ROW_PER_GROUP = {
     "parquet.block.size": 1 << 20,
     "parquet.page.size.row.check.min": 1,
@@ -47,40 +33,54 @@ _ONE_ROW_PER_GROUP = {
 }
 
 
+@dataclass(frozen=True)
+class Bm25:
+    """The scoring function's parameters."""
+
+    k1: float = 1.2
+    b: float = 0.75
+
+    def __post_init__(self) -> None:
+        if self.k1 < 0 or not 0 <= self.b <= 1:
+            raise ValueError("k1 must not be negative, and b must lie between 0 and 1")
+
+
 @dataclass(frozen=True)
 class SearchIndex:
-    """A stored index: ``shards`` has one row per shard, ``terms`` the documents that have each term."""
+    """A stored index: ``shards`` has one row per shard, and ``terms`` each term's ``n_documents`` and ``peak``.
+
+    If n of N documents have a term, its peak, the highest score that it can give, is
+    (k1 + 1) * ln(1 + (N - n + 0.5) / (n + 0.5)).
+    """
 
     shards: DataFrame
     terms: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, folder: str, postings_per_shard: int = 1 << 21) -> SearchIndex:
-        """Index the whole ``text`` of every row. An earlier index in the folder is an error.
+    def build(cls, docs: DataFrame, folder: str, postings_per_shard: int = 1 << 20, bm25: Bm25 = Bm25()) -> SearchIndex:
+        """Index the whole ``text`` of every row, however long. An earlier index in the folder is an error.
 
         A null or empty text is a document of no words, which counts in the statistics and is never
         found. Repeated rows are as many documents. Rows without ``doc_id`` could not be named in a
-        result and are left out; other columns are ignored.
+        result and are left out; other columns are ignored. An empty table gives an index that finds nothing.
         """
+        texts = texts_of(docs).where("doc_id IS NOT NULL")
+        sizes = texts.select("text").mapInArrow(_count_words, "n_words bigint")
+        n_documents, n_words = sizes.selectExpr("count(*)", "sum(n_words)").first()
+        mean_length = n_words / n_documents if n_words else 1.0
 
         def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            turns, waiting = count(TaskContext.get().partitionId()), []
-            for batch in portions(in_slices(batches, _MAX_SHARD_DOCUMENTS)):
-                waiting.append((batch["doc_id"].to_numpy(), *count_terms(batch["text"])))
-                n_documents, n_postings = (sum(len(part[field]) for part in waiting) for field in (0, -1))
-                if n_documents >= _MAX_SHARD_DOCUMENTS or n_postings >= postings_per_shard:
-                    yield _shard(next(turns), *map(np.concatenate, zip(*waiting, strict=True)))
-                    waiting = []
-            if waiting:
-                yield _shard(next(turns), *map(np.concatenate, zip(*waiting, strict=True)))
+            for doc_ids, lengths, *terms in _in_shards(batches, postings_per_shard):
+                dampings = bm25.k1 * (1 - bm25.b + bm25.b * lengths / mean_length)
+                yield Postings.inverted(doc_ids, dampings, *terms).as_row()
 
         spark, schema = docs.sparkSession, from_arrow_schema(SHARD)
-        shards = texts_of(docs).where("doc_id IS NOT NULL").mapInArrow(invert, schema)
-        shards.write.options(**_ONE_ROW_PER_GROUP).parquet(child(folder, "shards"))
+        texts.mapInArrow(invert, schema).write.options(**_ONE_ROW_PER_GROUP).parquet(child(folder, "shards"))
         stored = spark.read.schema(schema).parquet(child(folder, "shards"))
-        lists = stored.select(F.inline(F.arrays_zip("terms", "list_sizes")))
-        terms = lists.groupBy(F.col("terms").alias("term")).agg(F.sum("list_sizes").alias("n_documents"))
-        terms.write.parquet(child(folder, "terms"))
+        listed = stored.select(*named(term="flatten(pages.terms)", size="flatten(pages.list_sizes)"))
+        peak = f"{bm25.k1 + 1}D * ln(1 + ({n_documents} - sum(size) + 0.5D) / (sum(size) + 0.5D))"
+        terms = listed.select(F.inline(F.arrays_zip("term", "size"))).groupBy("term")
+        terms.agg(*named(n_documents="sum(size)", peak=peak)).write.parquet(child(folder, "terms"))
         return cls.open(spark, folder)
 
     @classmethod
@@ -91,24 +91,28 @@ class SearchIndex:
 
 def count_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each text's number of words and of distinct terms, then those terms and their frequencies."""
-    words = Words.of(pc.utf8_lower(texts), is_alphanumeric)
+    words = _words(texts)
     terms, frequencies, bounds = tally(words.hashes.view(np.int64), words.bounds)
     return words.counts, np.diff(bounds), terms, frequencies.astype("<u4")
 
 
-def _shard(
-    turn: int, doc_ids: np.ndarray, lengths: np.ndarray, n_terms: np.ndarray, terms: np.ndarray, frequencies: np.ndarray
-) -> pa.RecordBatch:
-    # Neighbours of like length have like scores, which keeps the maxima of blocks tight.
-    by_length = np.argsort(lengths, kind="stable")
-    documents = np.repeat(np.argsort(by_length), n_terms)
-    encoded = pa.array(terms).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy()
-    term_ranks = np.argsort(np.argsort(distinct))[encoded.indices.to_numpy()]
-    order = np.argsort(term_ranks << 16 | documents)
-
-    lists = (doc_ids[by_length], lengths[by_length], np.sort(distinct), np.bincount(term_ranks).astype(np.int32))
-    totals = ([turn], [len(doc_ids)], [lengths.sum()])
-    postings = ([documents[order].astype("<u2").tobytes()], [frequencies[order].tobytes()])
-    listed = (as_lists(values, [0, len(values)]) for values in lists)
-    return pa.record_batch([*totals, *listed, *postings], schema=SHARD)
+def _words(texts: pa.Array) -> Words:
+    return Words.of(pc.utf8_lower(texts), is_alphanumeric)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in portions(batches):
+        yield pa.record_batch({"n_words": _words(batch["text"]).counts})
+
+
+def _in_shards(batches: Iterator[pa.RecordBatch], postings_per_shard: int) -> Iterator[list[np.ndarray]]:
+    """The ids and ``count_terms`` of the documents of one shard after another."""
+    waiting = []
+    for batch in portions(in_slices(batches, _SHARD_DOCUMENTS)):
+        waiting.append((batch["doc_id"].to_numpy().copy(), *count_terms(batch["text"])))
+        n_documents, n_postings = (sum(len(part[field]) for part in waiting) for field in (0, -1))
+        if n_documents >= _SHARD_DOCUMENTS or n_postings >= postings_per_shard:
+            yield [np.concatenate(column) for column in zip(*waiting, strict=True)]
+            waiting = []
+    if waiting:
+        yield [np.concatenate(column) for column in zip(*waiting, strict=True)]

@@ -1,13 +1,14 @@
 """Block-max WAND for BM25 within one shard.
 
 After Ding and Suel, "Faster top-k document retrieval using block-max indexes", 2011. A query keeps a
-threshold, the k-th best score so far. A document is a pivot, and is scored, only if the upper bounds of
-its terms add up to the threshold: first the maxima of whole lists, then those of the blocks around it.
+threshold, the k-th best score so far. A document is a pivot only if the upper bounds of its terms add up to
+the threshold: first the maxima of whole lists, then the stored maxima of its block. Frequencies are decoded and
+scored for pivots alone, whatever the length of the list.
 
-Moving one cursor at a time would spend all its time in the Python interpreter, so the bounds of all of
-a shard's documents are added up as arrays. Long lists, which hold most of a query's postings, take part
-only through their block maxima and are opened for pivots alone. In a short list nearly every posting
-is alone in its block, and is its own bound. Pivots are taken best first, so the threshold rises early.
+Moving one cursor at a time would spend all its time in the Python interpreter, so the bounds of all of a shard's
+documents are added up as arrays. A short list adds its block maximum to the documents that a cursor on it would
+stop at. A long list is not walked at all: it adds to whole blocks, and is entered only by skipping to a pivot.
+Pivots are taken best first, so the threshold rises early.
 
 Scores are whole multiples of ``SCORE_UNIT``. Their sums are exact in any order, so a document has the
 same score in every shard, and no bound can fall short through rounding.
@@ -15,39 +16,38 @@ same score in every shard, and no bound can fall short through rounding.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from landbase.llm.arrays import bounds_of, owners, places_in, ranges
+from landbase.llm.postings import DOCUMENT_BITS, LEVELS, Postings, as_binaries, saturation
 
 SCORE_UNIT = 2.0**-24
 
-_BLOCK_SIZE = 8
+# A list is long if it has this share of a shard's documents, and so has postings in most blocks.
+_LONG_LIST_SHARE = 1 / 4
 
-# A list is long if it has at least one posting in the average block.
-_LONG_LIST_SHARE = 1 / _BLOCK_SIZE
 
+class _Cursors(NamedTuple):
+    """A query's ``lists``, which of them are ``long`` or ``short``, and the short ones' ``documents`` in ``bounds``."""
 
-@dataclass(frozen=True)
-class Bm25:
-    """The scoring function's parameters."""
-
-    k1: float = 1.2
-    b: float = 0.75
+    lists: np.ndarray
+    long: np.ndarray
+    short: np.ndarray
+    bounds: np.ndarray
+    documents: np.ndarray
 
 
 class TopK:
     """The best documents of one query so far. Of equal scores, the smaller ``doc_id`` is better."""
 
     def __init__(self, k: int) -> None:
-        self.k, self.threshold, self.n_scored = k, 1.0, 0
+        self.k, self.threshold = k, 1.0
         self.doc_ids, self.scores = np.empty(0, np.int64), np.empty(0)
 
     def offer(self, doc_ids: np.ndarray, scores: np.ndarray) -> None:
         """Take in fully scored documents."""
-        self.n_scored += len(scores)
         good = np.flatnonzero(scores >= self.threshold)
         if len(good):
             doc_ids, scores = np.append(self.doc_ids, doc_ids[good]), np.append(self.scores, scores[good])
@@ -57,59 +57,81 @@ class TopK:
                 self.threshold = self.scores[-1]
 
 
-class Shard:
-    """A shard's postings for the terms of some queries, scored with the statistics of the whole corpus."""
-
-    def __init__(
-        self, row: pa.StructScalar, terms: np.ndarray, idfs: np.ndarray, mean_length: float, bm25: Bm25
-    ) -> None:
-        self._doc_ids, lengths = row["doc_ids"].values.to_numpy(), row["doc_lengths"].values.to_numpy()
-        self._n_places = -(-len(lengths) // _BLOCK_SIZE) * _BLOCK_SIZE
-        stored_sizes = row["list_sizes"].values.to_numpy().astype(np.int64)
-        found, stored = places_in(row["terms"].values.to_numpy(), terms)
-        postings = ranges(bounds_of(stored_sizes)[stored], stored_sizes[stored])
-        self._sizes = np.zeros(len(terms), np.int64)
-        self._sizes[found] = stored_sizes[stored]
-        self._starts = bounds_of(self._sizes)
-
-        self._documents = np.frombuffer(row["documents"].as_buffer(), "<u2")[postings].astype(np.int64)
-        frequencies = np.frombuffer(row["frequencies"].as_buffer(), "<u4")[postings]
-        damping = bm25.k1 * (1 - bm25.b + bm25.b * lengths / mean_length)
-        self._scores = np.repeat(idfs * (bm25.k1 + 1) / SCORE_UNIT, self._sizes)
-        self._scores *= frequencies
-        self._scores /= damping[self._documents] + frequencies
-        np.ceil(self._scores, out=self._scores)
-        self._list_maxima = np.zeros(len(terms))
-        self._list_maxima[found] = np.maximum.reduceat(self._scores, self._starts[found])
-
-        long = np.flatnonzero(self._sizes >= _LONG_LIST_SHARE * self._n_places)
-        self._long_number = np.full(len(terms), -1)
+class ShardSearch:
+    """Searches one shard for queries made of some ``terms``, whose highest possible scores are ``peaks``.
+
+    ``n_decoded`` counts the postings whose frequency has been read.
+    """
+
+    def __init__(self, postings: Postings, terms: np.ndarray, peaks: np.ndarray) -> None:
+        self._postings, self.n_decoded = postings, 0
+        sizes, documents = postings.list_sizes, postings.documents
+        found, lists = places_in(postings.terms, terms)
+        self._list_of_term = np.full(len(terms), -1, np.int32)
+        self._list_of_term[found] = lists
+        self._peaks = np.zeros(len(sizes))
+        self._peaks[lists] = peaks[found] / SCORE_UNIT
+        self._per_level = np.ceil(self._peaks / LEVELS) + 1
+
+        self._starts = bounds_of(sizes)
+        maxima = postings.block_maxima[np.cumsum(postings.opens_block(), dtype=np.int32) - 1]
+        self._list_maxima = np.maximum.reduceat(maxima, self._starts[:-1])
+        self._stops = as_binaries(np.column_stack([documents, maxima]).view("<u4").ravel(), self._starts)
+
+        long = lists[sizes[lists] >= _LONG_LIST_SHARE * len(postings.doc_ids)]
+        self._long_number = np.full(len(sizes), -1, np.int32)
         self._long_number[long] = np.arange(len(long))
-        postings = ranges(self._starts[long], self._sizes[long])
-        self._long_lists = np.zeros((self._n_places, len(long)))
-        self._long_lists[self._documents[postings], owners(bounds_of(self._sizes[long]))] = self._scores[postings]
-        blocks = self._long_lists.reshape(self._n_places // _BLOCK_SIZE, _BLOCK_SIZE, len(long))
-        self._block_maxima = np.ascontiguousarray(blocks.max(axis=1).T)
+        self._long_postings, numbers = ranges(self._starts[long], sizes[long]), owners(bounds_of(sizes[long]))
+        self._skip_keys = numbers << DOCUMENT_BITS | documents[self._long_postings]
+        self._long_maxima = np.zeros((len(long), postings.blocks[-1] + 1))
+        self._long_maxima[numbers, postings.blocks[documents[self._long_postings]]] = maxima[self._long_postings]
 
     def search(self, terms: np.ndarray, weights: np.ndarray, top: TopK) -> None:
         """Offer every document that could enter a query's best. ``terms`` index those of the constructor."""
-        if weights @ self._list_maxima[terms] < top.threshold:
+        lists = self._list_of_term[terms]
+        weights, lists = weights[lists >= 0], lists[lists >= 0]
+        per_level = weights * self._per_level[lists]
+        if per_level @ self._list_maxima[lists] < top.threshold:
             return
-        numbers = self._long_number[terms]
-        is_long = numbers >= 0
-        long, long_weights, short = numbers[is_long], weights[is_long], terms[~is_long]
-        sizes = self._sizes[short]
-        postings = ranges(self._starts[short], sizes)
-        scores = self._scores.take(postings) * np.repeat(weights[~is_long], sizes)
-        from_short = np.bincount(self._documents.take(postings), scores, self._n_places)
-        bounds = from_short + np.repeat(long_weights @ self._block_maxima[long], _BLOCK_SIZE)
-
-        pivots = np.flatnonzero(bounds[: len(self._doc_ids)] >= top.threshold)
-        n_at_once = 4 * top.k
+        cursors, bounds = self._walk(lists, per_level)
+        pivots, n_at_once = np.flatnonzero(bounds >= top.threshold), 4 * top.k
         while len(pivots):
             if len(pivots) > n_at_once:
                 pivots = pivots[np.argpartition(-bounds[pivots], n_at_once)]
-            best, pivots = pivots[:n_at_once], pivots[n_at_once:]
-            top.offer(self._doc_ids[best], from_short[best] + self._long_lists[best][:, long] @ long_weights)
+            best, pivots = np.sort(pivots[:n_at_once]), pivots[n_at_once:]
+            term, postings = self._postings_of(best, cursors)
+            top.offer(self._postings.doc_ids[best], self._scores(postings, lists[term], weights[term])[best])
             pivots = pivots[bounds[pivots] >= top.threshold]
             n_at_once *= 8
+
+    def _walk(self, lists: np.ndarray, per_level: np.ndarray) -> tuple[_Cursors, np.ndarray]:
+        """Open the lists, and sum for each document the block maxima of those that may have it."""
+        is_long = self._long_number[lists] >= 0
+        long, short = np.flatnonzero(is_long), np.flatnonzero(~is_long)
+        sizes = self._postings.list_sizes[lists[short]]
+        added = np.repeat(per_level[short], sizes)
+        stops = np.frombuffer(self._stops.take(lists[short]).buffers()[2], "<u2", 2 * len(added))
+        added *= stops[1::2]
+        cursors = _Cursors(lists, long, short, bounds_of(sizes), stops[::2].astype(np.intp))
+        from_long = (per_level[long] @ self._long_maxima[self._long_number[lists[long]]]).take(self._postings.blocks)
+        return cursors, from_long + np.bincount(cursors.documents, added, len(from_long))
+
+    def _postings_of(self, pivots: np.ndarray, cursors: _Cursors) -> tuple[np.ndarray, np.ndarray]:
+        """The postings that the pivots have in the open lists: which list of the query, and where in the shard."""
+        is_pivot = np.zeros(len(self._postings.doc_ids), bool)
+        is_pivot[pivots] = True
+        stops = np.flatnonzero(is_pivot.take(cursors.documents))
+        walked = np.searchsorted(cursors.bounds, stops, side="right") - 1
+        short = cursors.short[walked]
+        in_short = self._starts[cursors.lists[short]] + stops - cursors.bounds[walked]
+
+        targets = self._long_number[cursors.lists[cursors.long], None].astype(np.int64) << DOCUMENT_BITS | pivots
+        found, places = places_in(self._skip_keys, targets.ravel())
+        return np.append(short, cursors.long[found // len(pivots)]), np.append(in_short, self._long_postings[places])
+
+    def _scores(self, postings: np.ndarray, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What these postings give each document."""
+        self.n_decoded += len(postings)
+        documents = self._postings.documents[postings]
+        shares = saturation(self._postings.frequencies[postings], self._postings.dampings[documents])
+        return np.bincount(documents, weights * np.ceil(self._peaks[lists] * shares), len(self._postings.doc_ids))

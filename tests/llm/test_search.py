@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -13,11 +13,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from landbase.llm import jobs, sql
+from landbase.llm.postings import LEVELS, Postings
 from landbase.llm.search import search
 from landbase.llm.search_index import SearchIndex, count_terms
-from landbase.llm.wand import Bm25, Shard, TopK
+from landbase.llm.wand import ShardSearch, TopK
 from tests.llm.support import by_sql, documents, frame, odd_rows, prose, records, with_clashes
 from tests.support.compare import assert_same_rows
+from tests.support.settings import spark_settings
 
 QUERIES = "query_id bigint, text string"
 ROWS = odd_rows() + [(100 + seed, prose(seed % 350, 20 + seed % 350)) for seed in range(400)]
@@ -42,14 +44,15 @@ def best_by_scoring_all(query: Counter, k: int) -> list[tuple[int, float]]:
     return sorted((hit for hit in scored if hit[1]), key=lambda hit: (-hit[1], hit[0]))[:k]
 
 
-@pytest.mark.parametrize(("postings_per_shard", "terms_per_block"), [(1, 300), (10**6, 10**6)])
+@pytest.mark.parametrize(("postings_per_shard", "terms_per_block"), [(1, 40), (10**6, 10**6)])
 def test_results_are_exact_however_the_work_is_cut(spark, tmp_path, postings_per_shard, terms_per_block):
     docs = with_clashes(documents(spark, ROWS), "terms", "turn").repartition(7)
     SearchIndex.build(docs, str(tmp_path), postings_per_shard)
     texts = [None, "", "unheardof", "the", "THE the an", "copies tie", "東京都 οδοσ", prose(51, 40), prose(9, 9_000)]
     queries = [*enumerate(texts), (None, "one"), (20, "the the"), (20, "the er")]
     asked = with_clashes(frame(spark, QUERIES, queries), "doc_id", "score", "shard")
-    found = records(search(SearchIndex.open(spark, str(tmp_path)), asked, k=5, terms_per_block=terms_per_block))
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        found = records(search(SearchIndex.open(spark, str(tmp_path)), asked, k=5, terms_per_block=terms_per_block))
 
     for query_id, text in [*queries[:-2], (20, "the the er")]:
         hits = sorted((row for row in found if row["query_id"] == query_id), key=lambda row: row["rank"])
@@ -58,18 +61,39 @@ def test_results_are_exact_however_the_work_is_cut(spark, tmp_path, postings_per
         assert [row["score"] for row in hits] == pytest.approx([score for _, score in expected], rel=1e-6)
 
 
-def test_most_documents_are_never_scored(spark, tmp_path):
-    docs = documents(spark, [(seed, prose(seed, 100)) for seed in range(2_000)]).coalesce(1)
-    row = SearchIndex.build(docs, str(tmp_path)).shards.toArrow().to_struct_array()[0]
-    terms, holders = row["terms"].values.to_numpy(), row["list_sizes"].values.to_numpy()
-    shard = Shard(row, terms, np.log(1 + (2_000 - holders + 0.5) / (holders + 0.5)), 100, Bm25())
-    *_, asked, frequencies = count_terms(pa.array([prose(7, 30)]))
+def one_shard(texts: list[str], k1: float = 1.2) -> Postings:
+    lengths, *terms = count_terms(pa.array(texts))
+    return Postings.inverted(np.arange(len(texts)), k1 * (0.25 + 0.75 * lengths / lengths.mean()), *terms)
 
-    pruned, unpruned = TopK(5), TopK(2_000)
-    for top in (pruned, unpruned):
-        shard.search(np.searchsorted(terms, asked), frequencies.astype(float), top)
-    assert pruned.doc_ids.tolist() == unpruned.doc_ids[:5].tolist() and pruned.doc_ids[0] == 7
-    assert pruned.n_scored < unpruned.n_scored / 10
+
+@pytest.mark.parametrize("largest_share", [1, 0.02], ids=["all terms", "rare terms"])
+def test_most_postings_are_never_decoded(largest_share):
+    postings = one_shard([prose(seed, 50 + seed % 300) for seed in range(2_000)])
+    peaks = 2.2 * np.log(1 + (2_000 - postings.list_sizes + 0.5) / (postings.list_sizes + 0.5))
+    *_, terms, frequencies = count_terms(pa.array([prose(299, 349)]))
+    lists = np.searchsorted(postings.terms, terms)
+    is_asked = postings.list_sizes[lists] <= largest_share * 2_000
+
+    def searched(k: int) -> tuple[list[int], int]:
+        shard, top = ShardSearch(postings, postings.terms, peaks), TopK(k)
+        shard.search(lists[is_asked], frequencies[is_asked], top)
+        return top.doc_ids.tolist(), shard.n_decoded
+
+    (best, n_decoded), (ranking, n_postings) = searched(5), searched(2_000)
+    assert best == ranking[:5] and best[0] == 299
+    assert n_postings == postings.list_sizes[lists[is_asked]].sum() and n_decoded < n_postings / 5
+
+
+@pytest.mark.parametrize("k1", [0, 1.2])
+def test_each_stored_maximum_bounds_its_block_tightly(k1):
+    postings = one_shard([prose(seed, seed % 700) for seed in range(0, 3_000, 11)] + ["the " * 70_000], k1)
+    best = defaultdict(float)
+    lists = np.repeat(postings.terms, postings.list_sizes)
+    for term, document, frequency in zip(lists, postings.documents, postings.frequencies.tolist(), strict=True):
+        block = (term, postings.blocks[document])
+        best[block] = max(best[block], frequency / (frequency + postings.dampings[document]))
+    stored = b"".join(page["block_maxima"] for page in postings.as_row()["pages"][0].as_py())
+    assert all(level - 1 <= LEVELS * share < level for level, share in zip(stored, best.values(), strict=True))
 
 
 @pytest.mark.parametrize("given_rows", [[], [(1, None), (2, " ")]])
