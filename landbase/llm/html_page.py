@@ -9,7 +9,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Container, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from hashlib import blake2b
 from itertools import accumulate
@@ -26,37 +26,53 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements by the part that they play in HTML.
-_TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _TEXT_BLOCKS | frozenset(
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_BLOCKS = HEADINGS | {"p"}
+_BLOCKS = TEXT_BLOCKS | frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure
     footer form header hgroup li main menu nav ol pre section summary table td th tr ul""".split()
 )
 _BREAKS = frozenset(("br", "hr"))
 _IGNORED = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 _ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",)}
-_ENDED_BY |= dict.fromkeys(("td", "th"), ("td", "th", "tr")) | dict.fromkeys(_TEXT_BLOCKS, _BLOCKS)
-_FURNITURE = frozenset("aside audio button canvas dialog footer menu nav object select svg video".split())
-
-# Words in a class, id or role by which pages declare what is not their article.
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored
-    subscribe""".split()
+_ENDED_BY |= dict.fromkeys(("td", "th"), ("td", "th", "tr")) | dict.fromkeys(TEXT_BLOCKS, _BLOCKS)
+FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select svg video".split())
+
+# Words in a class, id or role by which pages declare what is not their article, and words that add nothing to them.
+_COMMENT_WORDS = frozenset("comment comments replies reply".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs complementary consent contentinfo cookie
+    cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    related share sharing sidebar social sponsor sponsored subscribe""".split()
+)
+_NEUTRAL_WORDS = frozenset(
+    "area bar block bottom box buttons left links list reader right section site slot thread top user widget".split()
 )
 
 
 class Element:
-    """An element, which spans ``pieces[first:last]`` of its page. Only a block with text has a digest."""
+    """An element, which spans ``pieces[first:last]`` of its page. Only a block with text has a digest.
+
+    It ``mentions_furniture`` if any word of a name does, and ``has_furniture_name`` if some name says nothing else.
+    """
 
     last = digest = None
-    is_hidden = is_named_furniture = is_header = has_title = False
-    n_chars = n_paragraph_chars = n_link_chars = n_links = 0
+    is_hidden = is_comments = has_title = has_heading_or_article = False
+    mentions_furniture = has_furniture_name = has_furniture_class = False
+    n_chars = n_own_chars = n_link_chars = n_links = 0
 
     def __init__(self, tag: str, first: int, block: Element | None) -> None:
         self.tag, self.role, self.first = tag, tag, first
         self.block = block
         self.content = [tag]
+        self.is_header = tag == "header"
+
+    @classmethod
+    def spanning(cls, first: Element, last: Element) -> Element:
+        """A stand-in for the stretch from one element to another."""
+        span = cls("", first.first, first.block)
+        span.last = last.last
+        return span
 
 
 @dataclass(frozen=True)
@@ -65,6 +81,7 @@ class Page:
 
     pieces: list[str | None]
     elements: list[Element]
+    has_empty_article: bool
 
     @classmethod
     def of(cls, markup: str) -> Page:
@@ -83,16 +100,12 @@ class Page:
             if text:
                 reader.add_text(text)
         reader.close_through(reader.open[1])
-        return cls(reader.pieces, reader.closed)
+        return cls(reader.pieces, reader.closed, reader.has_empty_article)
 
     def digests(self) -> set[int]:
         """The distinct hashes of its subtrees. They cover tags and text, but no attributes."""
         return {element.digest for element in self.elements} - {None}
 
-    def subtrees(self, digests: Container[int]) -> list[Element]:
-        """The subtrees that have one of these hashes."""
-        return [element for element in self.elements if element.digest in digests]
-
     def covered(self, elements: Iterable[Element]) -> list[int]:
         """For each piece, how many of the elements span it."""
         steps = [0] * (len(self.pieces) + 1)
@@ -128,6 +141,7 @@ class _Reader:
     def __init__(self) -> None:
         self.pieces: list[str | None] = []
         self.closed: list[Element] = []
+        self.has_empty_article = False
         self.block = Element("", 0, None)
         self.open = [self.block]
         self.open_by_tag: dict[str, list[Element]] = defaultdict(list)
@@ -138,7 +152,7 @@ class _Reader:
         self.pieces.append(text)
         if words := _squeezed(text):
             self.block.content.append(words)
-            self.block.n_paragraph_chars += len(words)
+            self.block.n_own_chars += len(words)
             self.open[-1].n_chars += len(words)
 
     def start(self, tag: str, attributes: str) -> None:
@@ -153,7 +167,7 @@ class _Reader:
 
     def end(self, tag: str) -> None:
         if candidates := self.open_by_tag.get(tag):
-            if tag in _BLOCKS or tag in _FURNITURE or tag == "a" or candidates[-1].block is self.block:
+            if tag in _BLOCKS or tag in FURNITURE_TAGS or tag == "a" or candidates[-1].block is self.block:
                 self.close_through(candidates[-1])
 
     def close_through(self, outermost: Element) -> None:
@@ -169,7 +183,11 @@ class _Reader:
                 parent.n_links += 1 if is_link else element.n_links
                 parent.n_link_chars += element.n_chars if is_link else element.n_link_chars
                 parent.has_title |= element.has_title or element.role in ("h1", "main")
+                element.has_heading_or_article |= element.tag in HEADINGS or element.role in ("article", "main")
+                parent.has_heading_or_article |= element.has_heading_or_article
                 self.closed.append(element)
+            elif element.role == "article":
+                self.has_empty_article = True
 
     def _push(self, tag: str, is_block: bool) -> Element:
         element = Element(tag, len(self.pieces), self.block)
@@ -186,9 +204,6 @@ class _Reader:
         if element.n_chars:
             element.digest = digest_of("\0".join(element.content))
             self.block.content.append(str(element.digest))
-            if element.tag in _TEXT_BLOCKS:
-                self.block.n_paragraph_chars += element.n_paragraph_chars
-                element.n_paragraph_chars = 0
 
     def _read_attributes(self, element: Element, attributes: str) -> None:
         for name, value in _ATTRIBUTE.findall(attributes):
@@ -198,33 +213,11 @@ class _Reader:
             elif name == "role" and value in ("main", "article"):
                 element.role = value
             elif name in ("class", "id", "role") and not (self.open_by_tag["pre"] or self.open_by_tag["code"]):
-                words = {word.lower() for word in _NAME_PART.findall(value)}
-                element.is_named_furniture |= not words.isdisjoint(_FURNITURE_NAMES)
-                element.is_header |= "header" in words
-
-
-def furniture_and_articles(page: Page) -> tuple[list[Element], list[Element]]:
-    """What a page says about itself: the elements that are not its article, and those that are."""
-    if not page.elements:
-        return [], []
-    n_chars = page.elements[-1].n_chars
-
-    def is_furniture(element: Element) -> bool:
-        if element.tag in _FURNITURE or element.is_hidden:
-            return True
-        if element.is_named_furniture or element.tag == "form":
-            # A wrapper around the whole page may be a form, or be named after its sidebar.
-            return not (element.has_title and 3 * element.n_chars > n_chars)
-        is_list_of_links = element.n_links > 1 and element.n_link_chars >= 0.8 * element.n_chars
-        return is_list_of_links and element.tag in _BLOCKS - _TEXT_BLOCKS and not element.has_title
-
-    furniture = [element for element in page.elements if is_furniture(element)]
-    in_furniture = page.covered(furniture)
-    marked = [e for e in page.elements if e.role in ("article", "main") and not in_furniture[e.first]]
-    articles = [element for element in marked if element.role == "article"]
-    articles = [element for element in articles if element.has_title] or articles or marked
-    # An article's own header has its title; any other is the site's.
-    in_article = page.covered(articles)
-    headers = [e for e in page.elements if (e.is_header or e.tag == "header") and not in_article[e.first]]
-    wrappers = [e for e in headers if e.tag != "header" and e.has_title and 2 * e.n_chars > n_chars]
-    return furniture + [element for element in headers if element not in wrappers], articles
+                for given_name in value.split():
+                    words = {word.lower() for word in _NAME_PART.findall(given_name)} - _NEUTRAL_WORDS
+                    element.is_header |= "header" in words
+                    element.mentions_furniture |= not words.isdisjoint(_FURNITURE_WORDS)
+                    if words and words <= _FURNITURE_WORDS:
+                        element.has_furniture_name = True
+                        element.has_furniture_class |= name != "id"
+                        element.is_comments |= words <= _COMMENT_WORDS

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +17,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from landbase.functions.columns import named
 from landbase.llm.arrays import in_slices
-from landbase.llm.html_page import Element, Page, digest_of, furniture_and_articles
+from landbase.llm.html_page import Page, digest_of
+from landbase.llm.main_text import Spread, main_text
 from landbase.llm.urls import host_of
 from landbase.operators.skew import broadcast_if_small, lookup_join
 from landbase.workspace import materialize_as_table
@@ -36,19 +36,21 @@ class Recurrence:
     """On how many of a host's pages, and on what share of them, a subtree must stand to be template.
 
     ``ample_pages`` suffice whatever their share, as a section of a large host has a template of its own.
-    Articles quote each other and reuse lines, so within the article a subtree must be nearly site-wide.
-    Pages with the same article count once.
+    Articles quote each other and reuse lines, so within one a subtree must be widespread, and a paragraph of a
+    declared article site-wide. Pages with the same article count once.
     """
 
     min_pages: int = 3
     min_share: float = 0.01
-    min_pages_in_article: int = 5
-    min_share_in_article: float = 0.8
     ample_pages: int = 100
+    widespread_pages: int = 20
+    widespread_share: float = 0.2
+    site_wide_pages: int = 5
+    site_wide_share: float = 0.8
 
 
 def learn_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """One row per ``host`` and recurring ``subtree``, and whether that is ``site_wide``."""
+    """One row per ``host`` and recurring ``subtree``, with its ``n_pages`` and its ``Spread`` as ``spread``."""
     return _learnt(_hashed(pages), recurrence)
 
 
@@ -59,7 +61,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     are decoded, white space within a block becomes one space, and blocks are joined by line feeds.
 
     Null or empty ``html``, or a page that is all template, gives an empty text. A page without a URL or
-    host has no template. Every row gives one row, also if it is repeated; other columns are ignored.
+    host has no template. Every row gives one row, also if it is repeated, and an empty table none; other columns
+    are ignored. A very long page is read whole. If two blocks tie for most text, the first is the article.
     """
     return _extracted(pages, _hashed(pages), templates)
 
@@ -70,29 +73,6 @@ def remove_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) ->
     return _extracted(pages, hashed, _learnt(hashed, recurrence))
 
 
-def main_text(page: Page, recurring: frozenset[int], site_wide: frozenset[int]) -> tuple[str, int]:
-    """A page's main text, and how many characters its host's template took."""
-    if not page.elements:
-        return "", 0
-    furniture, articles = furniture_and_articles(page)
-    if not recurring:
-        return page.text(articles or page.elements[-1:], furniture), 0
-    in_furniture = page.covered(furniture)
-    densest = max(page.elements, key=lambda element: (not in_furniture[element.first], element.n_paragraph_chars))
-    pieces_before = [0, *accumulate(page.covered(articles or [densest]))]
-
-    def touches_article(element: Element) -> bool:
-        return pieces_before[element.last] > pieces_before[element.first]
-
-    around = [element for element in page.subtrees(recurring) if not touches_article(element)]
-    inside = [element for element in page.subtrees(site_wide) if touches_article(element)]
-    # If most of a declared article is site-wide, the pages are versions of one article.
-    if inside and articles and 2 * len(page.text(inside)) > len(page.text(articles)):
-        inside = []
-    template = around + inside
-    return page.text(articles or page.elements[-1:], template + furniture), len(page.text(template))
-
-
 def _with_host(pages: DataFrame) -> DataFrame:
     url, html = "make_valid_utf8(url)", "coalesce(make_valid_utf8(html), '')"
     pages = pages.select(*named(page_id="bigint(page_id)", url=url, host=host_of(url), html=html))
@@ -111,17 +91,22 @@ def _learnt(hashed: DataFrame, recurrence: Recurrence) -> DataFrame:
     recurring = lookup_join(counts.where(f"count >= {recurrence.min_pages}"), hosts, ["host"]).where(
         f"count >= least({recurrence.ample_pages}, {recurrence.min_share} * host_pages)"
     )
-    site_wide = f"count >= greatest({recurrence.min_pages_in_article}, {recurrence.min_share_in_article} * host_pages)"
-    return recurring.select("host", "subtree", *named(site_wide=site_wide))
+    spread = f"""CASE
+        WHEN count >= greatest({recurrence.site_wide_pages}, {recurrence.site_wide_share} * host_pages)
+            THEN {Spread.SITE_WIDE}
+        WHEN count >= greatest({recurrence.widespread_pages}, {recurrence.widespread_share} * host_pages)
+            THEN {Spread.WIDESPREAD}
+        ELSE {Spread.RECURRING} END"""
+    return recurring.select("host", "subtree", *named(n_pages="count", spread=spread))
 
 
 def _extracted(pages: DataFrame, hashed: DataFrame, templates: DataFrame) -> DataFrame:
     """A page gets only those of its host's subtrees that it has itself, so a template may be of any size."""
     templates = broadcast_if_small(materialize_as_table(templates), "64 + 2 * octet_length(host)")
     subtrees = hashed.select("host", "page", F.explode("subtrees").alias("subtree"))
-    lists = named(recurring="collect_set(subtree)", site_wide="collect_set(subtree) FILTER (WHERE site_wide)")
-    found = lookup_join(subtrees, templates, ["host", "subtree"], "inner").groupBy("page").agg(*lists)
-    found = broadcast_if_small(materialize_as_table(found), "64 + 8 * (size(recurring) + size(site_wide))")
+    own = lookup_join(subtrees, templates, ["host", "subtree"], "inner").groupBy("page")
+    found = own.agg(*named(own="collect_set(struct(subtree, spread))")).select("page", "own.subtree", "own.spread")
+    found = broadcast_if_small(materialize_as_table(found), "64 + 12 * size(subtree)")
     return lookup_join(_with_host(pages), found, ["page"]).mapInArrow(_extract_pages, from_arrow_schema(_EXTRACTED))
 
 
@@ -129,17 +114,17 @@ def _hash_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, _PAGES_PER_BATCH):
         articles, subtrees = [], []
         for page in map(Page.of, batch["html"].to_pylist()):
-            articles.append(digest_of(main_text(page, frozenset(), frozenset())[0]))
+            articles.append(digest_of(main_text(page, {})[0]))
             subtrees.append(sorted(page.digests()))
         yield pa.record_batch([batch["host"], batch["page"], articles, subtrees], schema=_HASHED)
 
 
 def _extract_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, _PAGES_PER_BATCH):
-        rows = zip(*(batch[name].to_pylist() for name in ("html", "recurring", "site_wide")), strict=True)
+        rows = zip(*(batch[name].to_pylist() for name in ("html", "subtree", "spread")), strict=True)
         extracted = [
-            main_text(Page.of(html), frozenset(recurring or ()), frozenset(site_wide or ()))
-            for html, recurring, site_wide in rows
+            main_text(Page.of(html), dict(zip(subtrees or (), spreads or (), strict=True)))
+            for html, subtrees, spreads in rows
         ]
         texts, n_template_chars = map(list, zip(*extracted, strict=True))
         columns = [batch["page_id"], batch["url"], texts, [len(text) for text in texts], n_template_chars]

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import html
+import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +14,8 @@ from hypothesis import strategies as st
 
 from landbase.llm import jobs
 from landbase.llm.html_page import Page
-from landbase.llm.site_templates import extract_main_text, learn_templates, main_text
+from landbase.llm.main_text import Spread, main_text
+from landbase.llm.site_templates import extract_main_text, learn_templates, remove_templates
 from landbase.operators.skew import BROADCAST_BYTES_SETTING
 from tests.llm.support import frame, prose, records, stored, with_clashes
 from tests.support.compare import assert_same_rows, by_key
@@ -21,7 +25,7 @@ PAGES = "page_id bigint, url string, html string"
 
 
 def alone(markup: str) -> str:
-    return main_text(Page.of(markup), frozenset(), frozenset())[0]
+    return main_text(Page.of(markup), {})[0]
 
 
 def paragraphs(seed: int) -> list[str]:
@@ -107,8 +111,59 @@ def test_a_small_section_of_a_large_host_loses_its_menu(spark):
 
 def test_versions_of_one_declared_article_are_not_a_template():
     page = Page.of("<div>Site name</div><article><p>The long shared story</p><p>v2</p></article>")
-    shared = frozenset(page.digests() & Page.of("<div>Site name</div><p>The long shared story</p>").digests())
-    assert main_text(page, shared, shared) == ("The long shared story\nv2", len("Site name"))
+    shared = page.digests() & Page.of("<div>Site name</div><p>The long shared story</p>").digests()
+    assert main_text(page, dict.fromkeys(shared, Spread.SITE_WIDE)) == ("The long shared story\nv2", len("Site name"))
+
+
+def test_names_never_cost_an_article_and_counts_remove_what_no_name_marks(spark):
+    people = '<table><tr><td><a href="/a">Ada</a><td><a href="/b">Bo</a></table>'
+    own_sections = '<section id="related-work"><p>Work {n}</p></section><h2 id="market-share">Share {n}</h2>'
+    notice = f"<p>{'This site uses a very long notice. ' * 20}</p>"
+    layouts = {
+        "tagged": '<article class="post category-social">{story}</article>',
+        "one-word": '<div id="sidebar"><article class="post social">{story}</article></div><p>Run by us</p>',
+        "wrapped": '<div class="layout has-sidebar"><div>{story}</div><div class="sidebar">Top {n}</div></div>',
+        "advert-beside": "<main>{advert}<div>{story}</div></main>",
+        "advert-within": "<main>{story}{advert}</main>",
+        "advert-in-article": "<article>{story}{advert}</article>",
+        "notice": f"<article>{{story}}{notice}</article>",
+        "sections": f"<article>{{story}}{own_sections}{{people}}</article>",
+        "undeclared-sections": f"<div>{{story}}{own_sections}{{people}}</div>",
+    }
+    pages, expected = [], []
+    for host, n in product(layouts, range(90)):
+        lines = [f"Title {n}", *(f"{line} {n}" for line in prose(n, 3 + 4 * n).split("\n"))]
+        story = f"<h2>{lines[0]}</h2>" + "".join(f"<p>{line}</p>" for line in lines[1:])
+        extras = {"advert": "<div><p>Buy our hats</p></div>" * (n % 3 == 0), "people": people * (n == 1)}
+        pages.append((len(pages), f"https://{host}.example/", layouts[host].format(story=story, n=n, **extras)))
+        if host.endswith("sections"):
+            lines += [f"Work {n}", f"Share {n}", *["Ada", "Bo"] * (n == 1)]
+        expected.append((pages[-1][1], "\n".join(lines)))
+    assert_same_rows(remove_templates(frame(spark, PAGES, pages)).select("url", "text"), expected)
+
+
+def test_of_two_blocks_with_equally_much_text_the_first_is_the_article():
+    first, second = '<div class="menu-one"><p>same size</p></div>', '<div class="menu-two"><p>size same</p></div>'
+    assert (alone(first + second), alone(second + first)) == ("same size", "size same")
+
+
+def test_subtrees_are_counted_as_a_plain_count_per_host_does(spark):
+    chance, pages, counts = random.Random(1), [], Counter()
+    for n in range(400):
+        host = chance.choice("aaabc")
+        items = [f"<li>item {int(chance.expovariate(0.4))}</li>" for _ in range(2)]
+        subtrees = [f"<ul>{''.join(items)}</ul>", f"<p>story {n}</p>", "<div>everywhere</div>"]
+        pages += [(n, f"http://{host}/", "".join(subtrees))] * chance.randint(1, 2)
+        counts.update((host, subtree) for subtree in {*items, *subtrees})
+
+    def described(host: str, markup: str) -> tuple:
+        count, share = counts[host, markup], counts[host, markup] / counts[host, "<div>everywhere</div>"]
+        spread = 3 if share >= 0.8 else 2 if count >= 20 and share >= 0.2 else 1
+        return host, Page.of(markup).elements[-2].digest, count, spread
+
+    expected = [described(*subtree) for subtree, count in counts.items() if count >= 3]
+    assert {row[-1] for row in expected} == {1, 2, 3}
+    assert_same_rows(learn_templates(frame(spark, PAGES, pages)), expected)
 
 
 def test_no_pages(spark):
@@ -116,10 +171,29 @@ def test_no_pages(spark):
     assert records(extract_main_text(table, learn_templates(table))) == []
 
 
+def article_of(markup: str) -> str:
+    blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+
+
 def test_job_gives_the_articles_of_the_sample_pages(spark, large_zone):
     found = by_key(jobs.page_texts(spark, large_zone), "page_id")
     for page in stored(large_zone, "pages"):
-        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        lines = (" ".join(html.unescape(block).split()) for block in blocks)
-        assert found[page["page_id"]]["text"] == "\n".join(filter(None, lines))
+        assert found[page["page_id"]]["text"] == article_of(page["html"])
     assert any(row["n_template_chars"] for row in found.values())
+
+
+def test_without_telling_tags_and_names_the_counts_find_the_articles_of_the_sample_pages(spark, large_zone):
+    # Footers rotate, so only the pages whose footer recurs on their host can come out exactly.
+    given = stored(large_zone, "pages")
+    footers = {page["page_id"]: re.search("(?s)<footer>.*</footer>", page["html"])[0] for page in given}
+    n_pages = Counter(footers.values())
+    articles = {p["page_id"]: article_of(p["html"]) for p in given if n_pages[footers[p["page_id"]]] >= 4}
+    bare = "regexp_replace(regexp_replace(html, '(</?)(article|nav|footer)', '$1div'), ' class=[^>]*', '')"
+    pages = spark.read.parquet(f"{large_zone}/pages.parquet").selectExpr("page_id", "url", f"{bare} AS html")
+
+    def n_right(templates) -> int:
+        return sum(row["text"] == articles.get(row["page_id"]) for row in records(extract_main_text(pages, templates)))
+
+    templates = learn_templates(pages)
+    assert n_right(templates) > 0.98 * len(articles) > 300 and n_right(templates.limit(0)) == 0
