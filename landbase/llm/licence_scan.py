@@ -8,9 +8,10 @@ text at once, and leave only a few passages to try for the rest. The scan needs
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from itertools import pairwise
+from itertools import pairwise, repeat, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ _SAME_WORDS = {
     "licences": "licenses",
     "sublicence": "sublicense",
     "https": "http",
+    "a": "the",
     **dict.fromkeys(("licenced", "released", "distributed", "published", "available"), "licensed"),
 }
 _MATCHES = pa.list_(
@@ -50,8 +52,8 @@ def find_licences(
     breaks are ignored. Where passages overlap, the one whose shared bigrams most outnumber the unshared
     wins; then the earlier and shorter passage, and the first template.
 
-    A null or empty text has none. Each row is scanned by itself, whatever its other columns hold; one
-    named ``licences`` is replaced.
+    A null or empty text has none, and a very long one is scanned whole. Each row is scanned by itself, so
+    repeated rows agree and an empty table gives an empty one. A column named ``licences`` is replaced.
     """
     catalogue = Catalogue(templates, min_dice)
 
@@ -84,6 +86,8 @@ class Catalogue:
 
         bigrams, counts, bounds = tally(words.ngrams(2)[0], bounds_of(self._sizes))
         self._own = [(bigrams[first:last], counts[first:last]) for first, last in pairwise(bounds)]
+        namings, _, named = self._normalised(pa.array([t.naming for t in templates], pa.string())).ngrams(2)
+        self._is_naming = [np.isin(own, namings[named == number]) for number, (own, _) in enumerate(self._own)]
         order = np.argsort(bigrams)
         self._bounds = run_bounds(bigrams[order])
         self._bigrams = bigrams[order[self._bounds[:-1]]]
@@ -98,12 +102,12 @@ class Catalogue:
         is_taken = np.zeros(len(words.hashes), bool)
         for first, last in pairwise(run_bounds(text_of_bigram[hits]).tolist()):
             own, text = hits[first:last], text_of_bigram[hits[first]]
-            passages = [
-                passage
+            by_start = [
+                takewhile(lambda passage: not is_taken[passage[1]], passages)
                 for template in self._candidates(known[first:last])
-                for passage in self._passages(template, bigrams[own], first_words[own])
+                for passages in self._passages(template, bigrams[own], first_words[own])
             ]
-            for _, first_word, last_word, template, dice in sorted(passages):
+            for _, first_word, last_word, template, dice in heapq.merge(*by_start):
                 if not is_taken[first_word : last_word + 1].any():
                     is_taken[first_word : last_word + 1] = True
                     start, end = np.array([words.starts[first_word], words.ends[last_word]]) - words.text_bounds[text]
@@ -126,8 +130,8 @@ class Catalogue:
         shared = np.minimum(self._counts[uses], np.repeat(counts, n_users))
         return np.flatnonzero(np.bincount(self._users[uses], shared, len(self._sizes)) >= self._least).tolist()
 
-    def _passages(self, template: int, bigrams: np.ndarray, places: np.ndarray) -> Iterator[tuple]:
-        """The best passage from each start that has one: its rank, first and last word, template and Dice.
+    def _passages(self, template: int, bigrams: np.ndarray, places: np.ndarray) -> Iterator[Iterator[tuple]]:
+        """The passages from each start that has any, best first: rank, first and last word, template and Dice.
 
         A passage only loses by starting or ending on a bigram that the template lacks.
         """
@@ -141,12 +145,15 @@ class Catalogue:
         used_up_from = np.empty(len(hits), np.int64)
         used_up_from[order] = np.where((back >= 0) & (which[earlier] == which[order]), earlier, -1)
 
+        names, n_naming = self._is_naming[template][which], own_counts[self._is_naming[template]].sum()
         reach = np.searchsorted(places, places + self._most[template])
         for first in np.flatnonzero(reach - numbers >= self._least[template]).tolist():
-            shared = np.cumsum(used_up_from[first : reach[first]] < first)
+            is_shared = used_up_from[first : reach[first]] < first
+            shared, is_named = np.cumsum(is_shared), np.cumsum(is_shared & names[first : reach[first]]) == n_naming
             both_sizes = places[first : reach[first]] - places[first] + 1 + self._sizes[template]
-            ends = np.flatnonzero(2 * shared >= self._min_dice * both_sizes - _ROUNDING)
+            ends = np.flatnonzero(is_named & (2 * shared >= self._min_dice * both_sizes - _ROUNDING))
             if len(ends):
                 rank = both_sizes - 3 * shared
-                end = ends[rank[ends].argmin()]
-                yield rank[end], places[first], places[first + end] + 1, template, 2 * shared[end] / both_sizes[end]
+                ends = ends[rank[ends].argsort(kind="stable")]
+                dice = 2 * shared[ends] / both_sizes[ends]
+                yield zip(rank[ends], repeat(places[first]), places[first + ends] + 1, repeat(template), dice)

@@ -1,16 +1,21 @@
-"""The licences that a scan knows unless it is given others: their notices, and the short full texts."""
+"""The licences that a scan knows unless it is given others: their notices and full texts."""
 
 from __future__ import annotations
 
+from importlib import resources
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording that stands for a licence, under its SPDX identifier where it has one."""
+    """A wording that stands for a licence, under its SPDX identifier where it has one.
+
+    Most of a short notice could introduce any licence, so a passage must have all bigrams of its ``naming`` part.
+    """
 
     licence: str
     category: str
     text: str
+    naming: str = ""
 
 
 # The standard wording of short licences and of the headers that longer ones recommend.
@@ -92,9 +97,10 @@ _COMMONS_LICENCES = (
 
 def wordings(licence: str, category: str, *names: str, full_text: str | None = None) -> list[Template]:
     """The templates of one licence: its SPDX tag, the usual notices for each name, and its text."""
-    notices = [f"Licensed under {terms}{name}" for name in names for terms in ("", "the terms of ")]
-    texts = [f"SPDX-License-Identifier: {licence}", *notices, *([full_text] if full_text else [])]
-    return [Template(licence, category, text) for text in texts]
+    tag = (f"SPDX-License-Identifier: {licence}", f"Identifier: {licence}")
+    notices = [(f"Licensed under {terms}{name}", name) for name in names for terms in ("", "the terms of ")]
+    whole = [(full_text, "")] if full_text else []
+    return [Template(licence, category, text, naming) for text, naming in (tag, *notices, *whole)]
 
 
 def _common_templates() -> tuple[Template, ...]:
@@ -107,8 +113,12 @@ def _common_templates() -> tuple[Template, ...]:
         *wordings("GPL", "copyleft", "the GNU General Public License"),
         *wordings("Unlicense", "public_domain", "the Unlicense", full_text=_UNLICENSE),
         *wordings("CC0-1.0", "public_domain", "CC0 1.0"),
-        Template("All-Rights-Reserved", "proprietary", "All rights reserved."),
+        Template("All-Rights-Reserved", "proprietary", "All rights reserved.", "All rights reserved"),
     ]
+    # Other long licences are found by the notice that they end with. These two have none.
+    for licence, category in (("LGPL-3.0", "copyleft"), ("CC0-1.0", "public_domain")):
+        file = resources.files(__package__) / "licence_texts" / f"{licence}.txt"
+        templates.append(Template(licence, category, file.read_text(encoding="utf-8")))
     for n_clauses, third_clause in ((2, ""), (3, _BSD_THIRD_CLAUSE)):
         name, text = f"the BSD {n_clauses}-Clause License", _BSD.format(third_clause=third_clause)
         templates += wordings(f"BSD-{n_clauses}-Clause", "permissive", name, full_text=text)

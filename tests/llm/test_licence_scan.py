@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -14,7 +16,7 @@ from landbase.llm import jobs
 from landbase.llm.licence_scan import Catalogue, find_licences
 from landbase.llm.licence_templates import COMMON_TEMPLATES, Template
 from tests.llm.support import documents, odd_rows, plan_of, prose, records, stored, with_clashes
-from tests.support.compare import by_key
+from tests.support.compare import assert_same_rows, by_key
 
 CATALOGUE = Catalogue(COMMON_TEMPLATES, 0.87)
 
@@ -42,12 +44,51 @@ def test_every_template_is_found_as_itself_inside_prose():
         ("“Distributed under the MIT licence” — or licensed under CC BY-SA 4.0", ["MIT", "CC-BY-SA-4.0"]),
         ("She was licensed under the old rules, and reserved all rights.", []),
         ("Licensed under the Example License, Version 2.0.", []),
+        ("This software is distributed under the terms of the Acme Commercial Agreement.", []),
+        ("Licensed under the terms of the Business Source License", []),
+        ("The grant is available under the terms of the contract.", []),
+        ("Licensed under the Creative Commons Attribution-ShareAlike 4.0 International License", ["CC-BY-SA-4.0"]),
+        (full_text("LGPL-3.0")[300:], ["LGPL-3.0"]),
+        (full_text("CC0-1.0")[600:], ["CC0-1.0"]),
     ],
 )
 def test_wordings(text, expected):
     assert licences(text) == expected
 
 
+def test_no_notice_matches_once_its_name_or_version_is_another():
+    for licence, _, text, naming in (template for template in COMMON_TEMPLATES if template.naming):
+        assert licences(text.replace(naming, "the Example Agreement")) == []
+        assert licence not in licences(re.sub(r"\w+\W*$", "9", text))
+
+
+def test_job_finds_what_trying_every_passage_against_every_template_finds(spark, tmp_path):
+    def bigrams(text: str) -> Counter:
+        return Counter(pairwise({"a": "the"}.get(word, word) for word in re.findall(r"[^\W_]+", text.lower())))
+
+    notices = [(t.licence, bigrams(t.text), bigrams(t.naming)) for t in COMMON_TEMPLATES if t.naming]
+
+    def spans(text: str) -> str:
+        passages, taken = [], []
+        for first, last in combinations(re.finditer(r"[^\W_]+", text), 2):
+            own = bigrams(text[first.start() : last.end()])
+            for number, (licence, template, naming) in enumerate(notices):
+                if naming.keys() <= own.keys():
+                    shared, both_sizes = (own & template).total(), own.total() + template.total()
+                    if 2 * shared >= 0.87 * both_sizes:
+                        passages.append((both_sizes - 3 * shared, first.start(), last.end(), number, licence))
+        for _, start, end, _, licence in sorted(passages):
+            if all(end <= other[0] or start >= other[1] for other in taken):
+                taken.append((start, end, licence))
+        return ",".join(f"{licence}:{start}:{end}" for start, end, licence in sorted(taken))
+
+    chance, wordings = random.Random(1), [template.text for template in COMMON_TEMPLATES if template.naming]
+    pairs = (" ".join(chance.choices(wordings, k=2)).split() for _ in range(120))
+    texts = [" ".join(chance.choices([word, "", "other"], [30, 1, 1])[0] for word in words) for words in pairs]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same_rows(jobs.licence_report(spark, str(tmp_path)).select("doc_id", "spans"), enumerate(map(spans, texts)))
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.text("abc", min_size=2, max_size=9), st.text("abcx", max_size=22), st.sampled_from([0.5, 0.75, 1.0]))
 def test_size_bounds_lose_no_passage(template, text, min_dice):
