@@ -62,9 +62,10 @@ def judge_quality(
     ``bands`` from ``fit_bands`` on another corpus replace those of this one; a group that they lack
     is held to the fixed limits alone.
 
-    A null or empty text has no words and fails. Every row is judged by itself, so repeated rows get the
-    same verdict, and a value on the edge of a band is inside. A column that has the name of a result is
-    replaced. ``keep_text=False`` leaves out the texts, which saves storing them between the two passes.
+    A null or empty text has no words and fails, and a very long one is measured whole. Every row is judged by
+    itself, so repeated rows get the same verdict, and a value that ties with the edge of a band is inside. An empty
+    table gives an empty one. A column that has the name of a result is replaced. ``keep_text=False`` leaves out
+    the texts, which saves storing them between the two passes.
     """
     measured = _measured(docs, vocabulary, rules, keep_text)
     bands = materialize_as_table(_fitted(measured, rules) if bands is None else bands)

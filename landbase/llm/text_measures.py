@@ -31,9 +31,10 @@ REPEAT_WORDS = 5
 ENTROPY_TOKENS = 128
 COPY_KEYS = tuple(f"copy_key_{number}" for number in range(8))
 
+# Unrelated long texts share many pairs of words, and one changed word spoils most longer runs of a short text.
+_COPY_RUN_WORDS = 3
 _MINIMA_PER_KEY = 3
 _REORDERING_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
-_SHORT_TEXT_WORDS = 50
 _SPACES = " \t\n\v\f\r"
 
 # The first and last code points of the Unicode blocks that hold each script's letters.
@@ -69,7 +70,7 @@ def text_measures(spark: SparkSession, vocabulary: Vocabulary) -> Column:
     - ``token_entropy``: the entropy of the tokens in stretches of up to 128, as a share of the most
       that such a stretch can have. Unlike that of the whole text, it does not grow with the length.
 
-    The last three are null for a text without tokens. The keys are min-hashes of its runs of words.
+    The last three are null for a text without tokens. The keys are min-hashes of its runs of three words.
     Exact copies agree in all of them, and near copies very likely in some.
     """
     encoder = vocabulary.on_executors(spark)
@@ -122,19 +123,14 @@ def _in_repeated_run(words: Words) -> np.ndarray:
 def _copy_keys(words: Words) -> dict[str, np.ndarray]:
     # A text too short for any run goes by all its words.
     keys = {name: _totals(words.hashes.view(np.int64), words.bounds) for name in COPY_KEYS}
-    # One changed word spoils most of a short text's longer runs, so that goes by its pairs.
-    is_short = words.counts < _SHORT_TEXT_WORDS
-    for run_words, is_chosen in ((2, is_short), (REPEAT_WORDS, ~is_short)):
-        hashes, _, text_of_run = words.ngrams(run_words)
-        chosen = is_chosen[text_of_run]
-        hashes, text_of_run = hashes[chosen], text_of_run[chosen]
-        firsts = run_bounds(text_of_run)[:-1]
-        for key in keys.values():
-            minima = np.zeros(len(firsts), np.uint64)
-            for _ in range(_MINIMA_PER_KEY):
-                hashes *= _REORDERING_MULTIPLIER
-                minima = scrambled(minima + np.minimum.reduceat(hashes, firsts))
-            key[text_of_run[firsts]] = minima.view(np.int64)
+    hashes, _, text_of_run = words.ngrams(_COPY_RUN_WORDS)
+    firsts = run_bounds(text_of_run)[:-1]
+    for key in keys.values():
+        minima = np.zeros(len(firsts), np.uint64)
+        for _ in range(_MINIMA_PER_KEY):
+            hashes *= _REORDERING_MULTIPLIER
+            minima = scrambled(minima + np.minimum.reduceat(hashes, firsts))
+        key[text_of_run[firsts]] = minima.view(np.int64)
     return keys
 
 

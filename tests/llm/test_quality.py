@@ -5,12 +5,15 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from landbase.llm import jobs
 from landbase.llm.quality import drop_low_quality, fit_bands, judge_quality
+from landbase.llm.text_measures import COPY_KEYS, text_measures
 from tests.llm.support import documents, frame, odd_rows, prose, records, stored, with_clashes, words_of
 from tests.support.compare import by_key, rows
 
@@ -101,6 +104,34 @@ def test_much_copied_texts_do_not_set_the_bands(spark, ending):
         assert found[1:] == pytest.approx(wanted[1:], rel=0.01 if ending else 0)
 
 
+def test_near_copies_share_keys_at_every_length(spark):
+    words = [f"word{number}" for number in range(400)]
+    docs = documents(spark, [(n, " ".join(words[:n])) for n in range(30, 400)])
+    measured = docs.select(text_measures(spark, VOCABULARY).alias("found")).select("found.*")
+    for shorter, longer in pairwise(records(measured)):
+        assert sum(shorter[key] == longer[key] for key in COPY_KEYS) >= len(COPY_KEYS) / 2
+
+
+def test_verdicts_are_those_of_bands_fitted_in_plain_python(spark):
+    def shouting(seed: int) -> str:
+        """Every seventh text is deliberately spoilt, each a little more than the last."""
+        return prose(seed, 100 + seed % 150).replace(" ", "!! ", seed // 3 * (seed % 7 == 0))
+
+    table = [(seed, shouting(seed), ["en", "fr", None][seed % 3]) for seed in range(400)]
+    judged = records(judge_quality(frame(spark, "doc_id bigint, text string, lang string", table), VOCABULARY))
+
+    def excess(row: dict, measure: str, least_reach: float, is_relative: bool = False) -> float:
+        peers = [other[measure] for other in judged if other["lang"] == row["lang"]]
+        low, median, high = np.percentile(np.round(peers, 3), [25, 50, 75])
+        reach = max(4 * min(median - low, high - median) / 0.6745, least_reach * (median if is_relative else 1))
+        return (row[measure] - median) / (reach * math.sqrt((1 + 10 / len(peers)) * (1 + 100 / row["n_tokens"])))
+
+    for row in judged:
+        is_usual = abs(excess(row, "chars_per_token", 0.15, True)) <= 1 and excess(row, "fallback_share", 0.05) <= 1
+        assert row["kept"] == (is_usual and excess(row, "token_entropy", 0.033) >= -1)
+    assert 0 < sum(not row["kept"] for row in judged) < 58
+
+
 def test_dropping_leaves_the_kept_rows_as_they_are(spark):
     good = [(1, prose(1, 80)), (1, prose(1, 80)), (None, prose(2, 80))]
     docs = with_clashes(documents(spark, [*good, (3, None), (4, "short")]), "kept", "document", "n_words")
