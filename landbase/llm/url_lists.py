@@ -15,7 +15,7 @@ from landbase.functions.columns import computed, named
 from landbase.llm.frames import unpacked, whole_row
 from landbase.llm.urls import host_of, segments_of
 from landbase.operators.ordering import OrderedGroups
-from landbase.operators.skew import broadcast_if_small, lookup_join
+from landbase.operators.skew import broadcast_if_small, lookup_join, spread_out
 from landbase.workspace import materialize_as_table
 
 _ENTRY = ("list_name", "verdict", "pattern", "n_labels", "n_segments")
@@ -67,16 +67,17 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     ``pattern``, ``valid_from`` and ``valid_to`` are that entry's, or null if there is none.
 
     A capture without a time is held against the entries that are still in force. One without a URL or
-    host is not blocked. Repeated rows get the same verdict, and a column that has the name of a result
-    is replaced.
+    host is not blocked. A very long URL is matched like any other. Repeated rows get the same verdict, an empty
+    table gives an empty one, and empty lists block nothing. A column that has the name of a result is replaced.
     """
     intervals = materialize_as_table(validity_intervals(entries))
     instant = f"coalesce(unix_micros(timestamp(fetched_at)), {_END_OF_TIME - 1})"
     keyed = captures.select(whole_row(), "url", *named(instant=instant))
 
     precedence = "struct(-n_labels, -n_segments, verdict, list_name, pattern, valid_from, valid_to)"
+    distinct = spread_out(keyed.select("url", "instant").distinct())
     decisions = materialize_as_table(
-        _as_of_join(_covering_patterns(keyed.select("url", "instant").distinct(), intervals), intervals)
+        _as_of_join(_covering_patterns(distinct, intervals), intervals)
         .groupBy("url", "instant")
         .agg(*named(n_entries="count(*)", entry=f"min({precedence})"))
     )
