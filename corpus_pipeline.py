@@ -5,7 +5,7 @@
 Each stage takes all that the one before it kept, and is stored as Parquet before the next begins. All but
 the last return the columns of ``documents``. Null, empty and very short texts leave at the first stage,
 and repeated rows at the second. A null ``doc_id``, ``lang`` or ``source`` is carried along, further
-columns pass through untouched, and an empty table gives empty stages.
+columns pass through untouched, and an empty table gives empty stages. Every stage takes very long texts whole.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from landbase.llm import jobs
+from landbase.llm.frames import with_stored_order
 from landbase.llm.jaccard_join import drop_near_duplicates
 from landbase.llm.markov import RandomnessModel, labelled_samples
 from landbase.llm.mixing import Mixture
@@ -23,34 +24,47 @@ from landbase.llm.partenum import Similarity
 from landbase.llm.quality import drop_low_quality
 from landbase.llm.secret_scan import Scanner, redact_secrets
 from landbase.session import build_session
-from landbase.sources.folders import child, output_folder
-from landbase.sources.layers import read_table
+from landbase.sources.fingerprints import claim_folder, fingerprint
+from landbase.sources.folders import child, finished_folders, matching_paths, output_folder
+from landbase.sources.layers import locate_layer, read_table
+from landbase.workspace import working_scope
+
+NEAR_COPIES = Similarity(shingle_words=5, min_percent=80)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject. One that ties with a limit stays."""
     return drop_low_quality(docs, jobs.FERTILITY_VOCABULARY)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
-    return drop_near_duplicates(docs, Similarity(shingle_words=5, min_percent=80))
+    """Keep the smallest ``doc_id`` of each group of exact and near copies. Of rows that tie on it, one stays."""
+    return drop_near_duplicates(docs, NEAR_COPIES)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a mask, and bring ``n_chars`` of those documents up to date."""
+    """Mask every secret, once where several tie or overlap, and bring ``n_chars`` of those documents up to date."""
     scanner = Scanner(RandomnessModel.fit(labelled_samples(docs)))
     return redact_secrets(docs, scanner, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until each source has its target, in the order of the mix."""
+    """Leave out or repeat whole documents until each source has its target, in the order of the mix.
+
+    Rows that tie on id, source and size each count by themselves.
+    """
     return Mixture.of(docs, jobs.TRAINING_RECIPE).documents()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack the mix: one row per piece of a document, with its place and its token ids."""
-    return packed_pieces(pack_documents(docs, jobs.PACKING_VOCABULARY, jobs.PACKING_END_ID), keep_ids=True)
+    """Tokenise and pack the mix: one row per piece of a document, with its place and its token ids.
+
+    The documents are packed in their stored order, so every long stretch of ``sequence_id`` has the sources in
+    their shares. Of fill levels that tie, a document goes to the fuller.
+    """
+    in_order = with_stored_order(docs.select("doc_id", "text"), "place")
+    sequences = pack_documents(in_order, jobs.PACKING_VOCABULARY, jobs.PACKING_END_ID, order="place")
+    return packed_pieces(sequences, keep_ids=True)
 
 
 STAGES = [
@@ -65,14 +79,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the ``documents`` of a data folder through all stages, and return the last one's table.
 
-    Each stage gets a numbered subfolder of ``output_dir``, where an earlier run's result is an error.
+    Each stage gets a numbered subfolder of ``output_dir``. A rerun there skips the stages that were finished, and
+    takes a new subfolder for one that was stopped. It raises ``StaleOutputError`` if the documents or settings differ.
     """
     folder = output_folder(spark, output_dir, "corpus_pipeline")
+    settings = (jobs.FERTILITY_VOCABULARY, NEAR_COPIES, jobs.TRAINING_RECIPE, jobs.PACKING_VOCABULARY)
+    claim_folder(spark, folder, fingerprint(spark, [locate_layer(spark, sf_dir, "documents")[0]], repr(settings)))
     docs = read_table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, start=1):
-        result, path = stage(spark, docs, sf_dir), child(folder, f"{number}_{name}")
-        result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+        attempts = f"{number}_{name}.*"
+        if not finished_folders(spark, folder, attempts):
+            path = child(folder, f"{number}_{name}.{len(matching_paths(spark, folder, attempts)) + 1}")
+            with working_scope(spark):
+                writer = stage(spark, docs, sf_dir).write
+                writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        docs = spark.read.parquet(child(folder, finished_folders(spark, folder, attempts)[0]))
     return docs
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landbase.functions.columns import Expression, named
+from landbase.operators.skew import broadcast_if_small
+from landbase.workspace import materialize_as_table
 
 # A null text is an empty one, and bytes that are not UTF-8 become the replacement character.
 WHOLE_TEXT = "coalesce(make_valid_utf8(text), '')"
@@ -28,6 +31,24 @@ def unpacked(table: DataFrame, **results: Expression) -> DataFrame:
     return table.select(*own, *added.values())
 
 
+def with_stored_order(table: DataFrame, name: str) -> DataFrame:
+    """Number the rows from 0 in the order in which they were written, or in that of their partitions if they were not.
+
+    Spark reads files by size and not by name. Counting the rows of each split restores the order without a sort.
+    """
+    try:
+        origin = table.metadataColumn("_metadata")
+        split = [F.length(origin.file_path), origin.file_path, origin.file_block_start]
+    except AnalysisException:
+        split = []
+    place = named(split=F.struct(*split, F.spark_partition_id()), row_no="monotonically_increasing_id()")
+    rows = table.select(whole_row(), *place).withColumn("split_id", F.xxhash64("split"))
+    splits = rows.groupBy("split", "split_id").agg(*named(n_rows="count(*)", first_row_no="min(row_no)"))
+    shifts = splits.select("split_id", *named(shift="sum(n_rows) OVER (ORDER BY split) - n_rows - first_row_no"))
+    shifted = rows.join(broadcast_if_small(materialize_as_table(shifts), 32), "split_id", "left")
+    return unpacked(shifted, **{name: "row_no + shift"})
+
+
 def let(name: str, value: str, body: str) -> str:
     """Compute a value once for all its uses. Spark would repeat it for each use inside a lambda."""
     return f"transform(array({value}), {name} -> {body})[0]"

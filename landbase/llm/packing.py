@@ -6,7 +6,8 @@ document so that the sum of the squared counts stays least. That keeps gaps of m
 in stock, so that most documents find one to fill exactly.
 
 Spark deals the documents by hash into streams of a bounded size, and one task packs each stream. Copies
-of a row that would swell a stream are dealt one by one.
+of a row that would swell a stream are dealt one by one. Documents that come in an order, such as that of
+a mix, are instead cut into consecutive streams and packed as they come.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from landbase.functions.columns import computed, named
 from landbase.llm.arrays import portions
-from landbase.llm.frames import texts_of
+from landbase.llm.frames import WHOLE_TEXT, texts_of
 from landbase.llm.vocabulary import Encoder, Vocabulary
 from landbase.operators.skew import broadcast_if_small, lookup_join
 from landbase.workspace import materialize_as_table
@@ -55,6 +56,7 @@ def pack_documents(
     pad_id: int = 0,
     max_gap: int = 16,
     stream_bytes: int = 32 << 20,
+    order: str | None = None,
 ) -> DataFrame:
     """Tokenise ``text``, end each document with ``end_id``, and pack them into sequences.
 
@@ -66,8 +68,11 @@ def pack_documents(
     windows left open at the end of a stream are topped up if more than ``max_gap`` tokens are free;
     with ``max_gap=window`` that never happens. Larger streams cut fewer documents and take more memory.
 
-    A null or empty text is the end id alone. Every row is packed, also if it is repeated or has no
-    ``doc_id``; other columns are ignored. The result does not depend on how the rows are partitioned.
+    ``order`` names a column of evenly spread integers, such as slots or row numbers. ``sequence_id`` then ascends
+    with it, so any long stretch of sequences is a stretch of that order. Nulls come last; ties go by id and text.
+
+    A null or empty text is the end id alone, and an empty table gives no sequence. Every row is packed, also if it
+    is repeated or has no ``doc_id``; other columns are ignored. Partitioning has no effect on the result.
     """
     if window < 1 or max_gap < 0:
         raise ValueError("The window must be positive, and the gap must not be negative")
@@ -77,8 +82,9 @@ def pack_documents(
         for stream, rows in groupby(portions(batches), lambda batch: batch["stream"][0].as_py()):
             sequence_ids = count(stream << 32)
             for documents in _tokenized(rows, encoder(), end_id, 2 * stream_bytes):
-                # Copies of a row arrive side by side, and should not end up in one sequence.
-                np.random.RandomState(stream).shuffle(documents)
+                if order is None:
+                    # Copies of a row arrive side by side, and should not end up in one sequence.
+                    np.random.RandomState(stream).shuffle(documents)
                 windows = sum_of_squares([len(ids) for _, ids in documents], window)
                 windows = topped_up(windows, window, max_gap)
                 for first in range(0, len(windows), _SEQUENCES_PER_BATCH):
@@ -88,7 +94,8 @@ def pack_documents(
                     ]
                     yield pa.RecordBatch.from_pylist(sequences, _SEQUENCE)
 
-    return _in_streams(texts_of(docs), stream_bytes).mapInArrow(pack_stream, from_arrow_schema(_SEQUENCE))
+    streams = _in_streams(texts_of(docs), stream_bytes) if order is None else _in_ranges(docs, order, stream_bytes)
+    return streams.mapInArrow(pack_stream, from_arrow_schema(_SEQUENCE))
 
 
 def packed_pieces(sequences: DataFrame, keep_ids: bool = False) -> DataFrame:
@@ -183,6 +190,17 @@ def _in_streams(texts: DataFrame, stream_bytes: int) -> DataFrame:
     return streams.repartitionById(n_streams, "stream").sortWithinPartitions("draw", "doc_id")
 
 
+def _in_ranges(docs: DataFrame, order: str, stream_bytes: int) -> DataFrame:
+    """The rows with their ``stream``, a partition for each of equally wide ranges of the order."""
+    texts = docs.select(*named(doc_id="bigint(doc_id)", text=WHOLE_TEXT, place=f"bigint(`{order}`)"))
+    totals = (f"sum(octet_length(text) + {_BYTES_PER_ROW})", "min(place)", "max(place)")
+    n_bytes, first, last = texts.selectExpr(*(f"coalesce({total}, 0)" for total in totals)).first()
+    n_streams = n_bytes // stream_bytes + 1
+    stream = f"int(least((place - ({first}D)) / {last - first + 1}D * {n_streams}, {n_streams - 1}))"
+    streams = texts.withColumns(computed(stream=stream)).repartitionById(n_streams, "stream")
+    return streams.sortWithinPartitions(F.asc_nulls_last("place"), "doc_id", "text")
+
+
 def _drawn_one_by_one(copies: DataFrame, n_tasks: int) -> DataFrame:
     """Give each copy of a row its own ``draw``, which stays the same if a task has to run again.
 

@@ -118,3 +118,11 @@ def test_no_documents_give_no_sequences(spark):
 def test_a_window_must_hold_something(spark):
     with pytest.raises(ValueError, match="window"):
         pack_documents(documents(spark, []), VOCABULARY, 2, window=0)
+
+
+def test_sequences_follow_a_given_order_with_nulls_last(spark):
+    docs = documents(spark, [(n, prose(n, 60)) for n in range(300)]).selectExpr("*", "nullif(-doc_id, -7) AS `my slot`")
+    sequences = pack_documents(docs.repartition(5), VOCABULARY, 2, window=32, stream_bytes=20_000, order="my slot")
+    firsts = packed_pieces(sequences).where("start = 0").orderBy("sequence_id").collect()
+    assert [piece.doc_id for piece in firsts] == [*(n for n in reversed(range(300)) if n != 7), 7]
+    assert firsts[-1].sequence_id >> 32 > 3

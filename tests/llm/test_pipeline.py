@@ -7,10 +7,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from landbase.llm import jobs
+from landbase.llm.frames import with_stored_order
+from landbase.sources.fingerprints import StaleOutputError
+from landbase.workspace import shared_folder
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, frame, prose, records, token_ids, with_clashes, words_of
+from tests.support.settings import spark_settings
+from tests.support.stops import Stopped, stop_at
 
 KEY = "5e884898da28047151d0e56f8dc6292773603d0d"
 
@@ -28,7 +34,7 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
 
     pieces = records(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")))
-    stages = [pq.read_table(folder) for folder in sorted(Path(tmp_path, "out").iterdir())]
+    stages = [pq.read_table(folder) for folder in sorted(Path(tmp_path, "out").glob("[0-9]*"))]
     assert [stage.column_names for stage in stages[:-1]] == [docs.columns] * 4
     good, distinct, masked, mixed = (stage.to_pylist() for stage in stages[:-1])
 
@@ -50,6 +56,48 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     assert packed == Counter((row["doc_id"], *token) for row in mixed for token in enumerate(ids[row["doc_id"]]))
 
 
+def test_every_stretch_of_sequences_has_the_sources_in_their_shares(spark, tmp_path):
+    table = [(n, prose(n, 100 + n % 200), "en", "abc"[n % 3], None) for n in range(3_000)]
+    mix = corpus_pipeline.mix_sources(spark, frame(spark, DOCUMENTS, table), "")
+    with spark_settings(spark, {"spark.sql.files.maxRecordsPerFile": "700"}):
+        mix.write.parquet(str(tmp_path / "mix"))
+    pieces = corpus_pipeline.pack(spark, spark.read.parquet(str(tmp_path / "mix")), "").drop("token_ids").toPandas()
+
+    stretch = pieces.sequence_id.rank(method="dense").sub(1) * 12 // pieces.sequence_id.nunique()
+    tokens = pieces.groupby([stretch, pieces.doc_id % 3])["length"].sum().unstack()
+    # A stretch has 36 blocks of the schedule, and a source may stray by two.
+    assert np.abs(tokens.div(tokens.sum(axis=1), axis=0) - np.array([12, 10, 5]) / 27).max(axis=None) < 2 / 36
+    in_mix = pq.read_table(tmp_path / "mix")["doc_id"].to_pandas().drop_duplicates().tolist()
+    assert np.corrcoef(stretch.groupby(pieces.doc_id).min()[in_mix], range(len(in_mix)))[0, 1] > 0.9
+
+
+def test_rows_are_numbered_as_they_were_written_although_larger_files_are_read_first(spark, tmp_path):
+    for number, (first, end) in enumerate([(0, 10), (10, 5_000), (5_000, 5_300)]):
+        pq.write_table(spark.range(first, end).toArrow(), tmp_path / f"part-{number + 8}.parquet", row_group_size=500)
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "0"}):
+        for table in (spark.read.parquet(str(tmp_path)), spark.range(5_300, numPartitions=7)):
+            assert with_stored_order(table, "place").where("place = id").count() == 5_300
+
+
+def test_a_rerun_skips_the_finished_stages_and_refuses_other_documents(spark, tmp_path):
+    docs = frame(spark, DOCUMENTS, [(n, prose(n, 100), "en", "a", None) for n in range(20)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    folder, working_tables = tmp_path / "out", set(Path(shared_folder(spark)).glob("*/table-*"))
+    with stop_at(corpus_pipeline, "pack_documents", call=1), pytest.raises(Stopped):
+        corpus_pipeline.run(spark, str(tmp_path), str(folder))
+    finished = set(folder.glob("[1-4]*/*"))
+    (folder / "5_packing.1").mkdir()
+    (folder / "5_packing.1/part-0.parquet").write_text("cut off")
+
+    with stop_at(corpus_pipeline, "drop_low_quality", call=1):
+        pieces = corpus_pipeline.run(spark, str(tmp_path), str(folder))
+    assert pieces.select("doc_id").distinct().count() == 20 and set(folder.glob("[1-4]*/*")) == finished
+    assert set(Path(shared_folder(spark)).glob("*/table-*")) == working_tables
+    docs.write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+    with pytest.raises(StaleOutputError):
+        corpus_pipeline.run(spark, str(tmp_path), str(folder))
+
+
 def test_no_documents(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert records(corpus_pipeline.run(spark, str(tmp_path))) == []
