@@ -6,7 +6,8 @@ A cell too large for one task is cut into tiles. No candidate is ever dropped.
 
 For every function here: a null text or one without words links with nothing, not even its like. Each
 row counts by itself, also if it is repeated or its ``doc_id`` is null or shared. Only ``doc_id`` and
-``text`` are read, and an empty table gives an empty result.
+``text`` are read, and an empty table gives an empty result. A very long text is compared by all its
+shingles, and a pair that ties with the threshold links.
 """
 
 from __future__ import annotations

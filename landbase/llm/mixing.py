@@ -74,6 +74,7 @@ class Mixture:
         Null is a source like any other. A null or negative size is 0, and such a row is never taken.
         Each row counts by itself, also if it is repeated or has no ``doc_id``. Reruns agree however the
         rows are partitioned, except that rows of equal id, source and size may take each other's place.
+        A very long text spans as many blocks as it needs, and an empty table gives an empty mix.
         ``keep_text=False`` leaves out the texts, which saves storing them.
         """
         described = docs.select(*named(row=whole_row() if keep_text else F.struct("*").dropFields("text"), size=size))

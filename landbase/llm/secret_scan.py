@@ -68,8 +68,9 @@ class Scanner:
 def find_secrets(docs: DataFrame, scanner: Scanner) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end`` of each, in code points from 0.
 
-    Spans of different kinds may overlap. A null or empty text has none. Each row is scanned by itself,
-    whatever its other columns hold; one named ``secrets`` is replaced.
+    Spans of different kinds may overlap, and those that tie on their start go by kind. A null or empty text has
+    none, and a very long one is scanned whole. Each row is scanned by itself, so repeated rows agree and an empty
+    table gives an empty one. A column named ``secrets`` is replaced.
     """
     return unpacked(_with_whole_text(docs), secrets=scanner.spans())
 

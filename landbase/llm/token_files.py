@@ -89,7 +89,7 @@ def write_token_files(
 
     A null or empty text is the end id alone. Every row is written: those without ``doc_id`` come first,
     and those that share one are ordered by a hash of the text. Other columns are ignored, and an empty
-    table gives files without rows.
+    table gives files without rows. A very long text stays one row, in a page as large as it needs.
     """
     spark, options = docs.sparkSession, layout.writer_options()
     encoder = vocabulary.on_executors(spark)
