@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landbase.functions.columns import named
-from landbase.llm.arrays import from_lists, portions
+from landbase.llm.arrays import from_lists, owners, portions
 from landbase.llm.frames import WHOLE_TEXT
 from landbase.llm.postings import PER_DOCUMENT, Postings
 from landbase.llm.search_index import SearchIndex, count_terms
-from landbase.llm.wand import SCORE_UNIT, ShardSearch, TopK
+from landbase.llm.wand import SCORE_UNIT, QueryTerms, ShardSearch, TopK
 from landbase.operators.skew import lookup_join
 from landbase.workspace import materialize_as_table, write_working_files
 
@@ -36,7 +36,7 @@ def search(index: SearchIndex, queries: DataFrame, k: int = 10, terms_per_block:
 
     Queries have ``query_id`` and ``text``; other columns are ignored. A term counts as often as the query has it.
     On a tie the smaller ``doc_id`` comes first. Beside its longest query, a block has at most ``terms_per_block``
-    terms and places for results, of 24 bytes each. So a very long query is searched whole too.
+    terms and places for results, of up to 32 bytes each. So a very long query is searched whole too.
 
     Only documents that share a term are found, so a null or empty text gives no rows, as does an empty table.
     Rows with the same ``query_id``, null included, are one query that has each term as often as the row that has
@@ -47,7 +47,8 @@ def search(index: SearchIndex, queries: DataFrame, k: int = 10, terms_per_block:
     spark = queries.sparkSession
     n_tasks = max(index.shards.count() // _SHARDS_PER_TASK, spark.sparkContext.defaultParallelism)
     paged = index.shards.coalesce(n_tasks).selectExpr(*PER_DOCUMENT, "posexplode(pages) AS (page_no, page)")
-    pages = paged.select(*named(**{name: f"if(page_no = 0, {name}, NULL)" for name in PER_DOCUMENT}), "page.*")
+    # Empty lists and not nulls, a run of which takes Spark quadratic time to write to Arrow.
+    pages = paged.select(*named(**{name: f"if(page_no = 0, {name}, array())" for name in PER_DOCUMENT}), "page.*")
     weighted = materialize_as_table(_weighted_terms(queries, index.terms))
     results = [_searched(pages, _QueryBlock.of(block), k) for block in _in_blocks(weighted, k, terms_per_block)]
     return spark.read.parquet(*results)
@@ -55,12 +56,10 @@ def search(index: SearchIndex, queries: DataFrame, k: int = 10, terms_per_block:
 
 @dataclass(frozen=True)
 class _QueryBlock:
-    """Queries end to end within ``bounds``, each as the ``weights`` and ``numbers`` of some distinct ``terms``."""
+    """Some queries, whose ``asked`` terms are numbered by their place among the distinct ``terms``."""
 
     ids: pa.Array
-    bounds: np.ndarray
-    numbers: np.ndarray
-    weights: np.ndarray
+    asked: QueryTerms
     terms: np.ndarray
     peaks: np.ndarray
 
@@ -70,16 +69,14 @@ class _QueryBlock:
         terms, bounds = from_lists(queries["term"])
         distinct, first, numbers = np.unique(terms, return_index=True, return_inverse=True)
         weights, peaks = (pc.list_flatten(queries[name]).to_numpy() for name in ("weight", "peak"))
-        ids = queries["query_id"].combine_chunks()
-        return cls(ids, bounds, numbers.astype(np.int32), weights, distinct, peaks[first])
+        asked = QueryTerms(owners(bounds), numbers.astype(np.int32), weights)
+        return cls(queries["query_id"].combine_chunks(), asked, distinct, peaks[first])
 
     def best_in(self, shards: Iterator[Postings], k: int) -> Iterator[pa.RecordBatch]:
         """The ``k`` best documents of each query in these shards."""
         tops = [TopK(k) for _ in self.ids]
         for postings in shards:
-            shard = ShardSearch(postings, self.terms, self.peaks)
-            for (first, end), top in zip(pairwise(self.bounds.tolist()), tops, strict=True):
-                shard.search(self.numbers[first:end], self.weights[first:end], top)
+            ShardSearch(postings, self.terms, self.peaks).search(self.asked, tops)
         if tops:
             query_ids = self.ids.take(np.repeat(np.arange(len(tops)), [len(top.scores) for top in tops]))
             doc_ids = np.concatenate([top.doc_ids for top in tops])
@@ -131,7 +128,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Postings]:
     """Put shards together again from their pages. Only the first page of each has the document ids."""
     pages = []
     for batch in batches:
-        firsts = pc.indices_nonzero(batch["doc_ids"].is_valid()).to_pylist()
+        firsts = pc.indices_nonzero(pc.list_value_length(batch["doc_ids"])).to_pylist()
         for first, end in pairwise(sorted({0, *firsts, len(batch)})):
             if pages and first in firsts:
                 yield Postings.from_pages(pa.Table.from_batches(pages))

@@ -65,8 +65,8 @@ class SearchIndex:
         result and are left out; other columns are ignored. An empty table gives an index that finds nothing.
         """
         texts = texts_of(docs).where("doc_id IS NOT NULL")
-        sizes = texts.select("text").mapInArrow(_count_words, "n_words bigint")
-        n_documents, n_words = sizes.selectExpr("count(*)", "sum(n_words)").first()
+        sizes = texts.select("text").mapInArrow(_count_words, "n_documents bigint, n_words bigint")
+        n_documents, n_words = sizes.selectExpr("coalesce(sum(n_documents), 0)", "sum(n_words)").first()
         mean_length = n_words / n_documents if n_words else 1.0
 
         def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,18 +91,17 @@ class SearchIndex:
 
 def count_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each text's number of words and of distinct terms, then those terms and their frequencies."""
-    words = _words(texts)
+    words = Words.of(pc.utf8_lower(texts), is_alphanumeric)
     terms, frequencies, bounds = tally(words.hashes.view(np.int64), words.bounds)
     return words.counts, np.diff(bounds), terms, frequencies.astype("<u4")
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.utf8_lower(texts), is_alphanumeric)
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    n_documents = n_words = 0
     for batch in portions(batches):
-        yield pa.record_batch({"n_words": _words(batch["text"]).counts})
+        in_word = is_alphanumeric(np.frombuffer("\n".join(["", *batch["text"].to_pylist()]).encode("utf-32-le"), "<u4"))
+        n_documents, n_words = n_documents + len(batch), n_words + np.count_nonzero(in_word[1:] > in_word[:-1])
+    yield pa.record_batch({"n_documents": [n_documents], "n_words": [n_words]})
 
 
 def _in_shards(batches: Iterator[pa.RecordBatch], postings_per_shard: int) -> Iterator[list[np.ndarray]]:

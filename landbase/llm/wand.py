@@ -5,10 +5,10 @@ threshold, the k-th best score so far. A document is a pivot only if the upper b
 the threshold: first the maxima of whole lists, then the stored maxima of its block. Frequencies are decoded and
 scored for pivots alone, whatever the length of the list.
 
-Moving one cursor at a time would spend all its time in the Python interpreter, so the bounds of all of a shard's
-documents are added up as arrays. A short list adds its block maximum to the documents that a cursor on it would
-stop at. A long list is not walked at all: it adds to whole blocks, and is entered only by skipping to a pivot.
-Pivots are taken best first, so the threshold rises early.
+Moving one cursor at a time would spend all its time in the Python interpreter, so the bounds of a shard's
+documents are added up as arrays, for some dozens of queries at once. Each list adds its block maximum to the
+documents that a cursor on it would stop at. Nearly all queries walk the same few long lists, so those are walked
+once per shard, into a table of a fixed size. Pivots are taken best first, so the thresholds rise early.
 
 Scores are whole multiples of ``SCORE_UNIT``. Their sums are exact in any order, so a document has the
 same score in every shard, and no bound can fall short through rounding.
@@ -16,27 +16,38 @@ same score in every shard, and no bound can fall short through rounding.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from landbase.llm.arrays import bounds_of, owners, places_in, ranges
-from landbase.llm.postings import DOCUMENT_BITS, LEVELS, Postings, as_binaries, saturation
+from landbase.llm.arrays import bounds_of, owners, places_in, ranges, run_bounds, runs_within
+from landbase.llm.postings import LEVELS, Postings, as_binaries, saturation
 
 SCORE_UNIT = 2.0**-24
 
-# A list is long if it has this share of a shard's documents, and so has postings in most blocks.
-_LONG_LIST_SHARE = 1 / 4
+# The table of long lists has those with this share of a shard's documents, as far as it has cells for them.
+_LONG_LIST_SHARE = 1 / 16
+_LONG_LIST_CELLS = 1 << 22
 
+# How many bounds and cursor stops the queries that are searched together may have.
+_STOPS_AT_ONCE = 1 << 20
 
-class _Cursors(NamedTuple):
-    """A query's ``lists``, which of them are ``long`` or ``short``, and the short ones' ``documents`` in ``bounds``."""
+# The long lists' bounds are summed in single precision, which may lose this share for each term.
+_ROUNDING = 2.0**-23
 
-    lists: np.ndarray
-    long: np.ndarray
-    short: np.ndarray
-    bounds: np.ndarray
-    documents: np.ndarray
+
+class QueryTerms(NamedTuple):
+    """For each term of some queries, in the order of those: its ``query``, its ``number`` and its ``weight``."""
+
+    query: np.ndarray
+    number: np.ndarray
+    weight: np.ndarray
+
+    def at(self, places: np.ndarray | slice) -> QueryTerms:
+        """Some of the terms."""
+        return QueryTerms(*(values[places] for values in self))
 
 
 class TopK:
@@ -78,60 +89,89 @@ class ShardSearch:
         self._list_maxima = np.maximum.reduceat(maxima, self._starts[:-1])
         self._stops = as_binaries(np.column_stack([documents, maxima]).view("<u4").ravel(), self._starts)
 
-        long = lists[sizes[lists] >= _LONG_LIST_SHARE * len(postings.doc_ids)]
+        n_documents = len(postings.doc_ids)
+        long = lists[sizes[lists] >= _LONG_LIST_SHARE * n_documents]
+        long = long[np.argsort(-sizes[long])[: _LONG_LIST_CELLS // n_documents]]
         self._long_number = np.full(len(sizes), -1, np.int32)
         self._long_number[long] = np.arange(len(long))
-        self._long_postings, numbers = ranges(self._starts[long], sizes[long]), owners(bounds_of(sizes[long]))
-        self._skip_keys = numbers << DOCUMENT_BITS | documents[self._long_postings]
-        self._long_maxima = np.zeros((len(long), postings.blocks[-1] + 1))
-        self._long_maxima[numbers, postings.blocks[documents[self._long_postings]]] = maxima[self._long_postings]
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, top: TopK) -> None:
-        """Offer every document that could enter a query's best. ``terms`` index those of the constructor."""
-        lists = self._list_of_term[terms]
-        weights, lists = weights[lists >= 0], lists[lists >= 0]
-        per_level = weights * self._per_level[lists]
-        if per_level @ self._list_maxima[lists] < top.threshold:
-            return
-        cursors, bounds = self._walk(lists, per_level)
-        pivots, n_at_once = np.flatnonzero(bounds >= top.threshold), 4 * top.k
-        while len(pivots):
-            if len(pivots) > n_at_once:
-                pivots = pivots[np.argpartition(-bounds[pivots], n_at_once)]
-            best, pivots = np.sort(pivots[:n_at_once]), pivots[n_at_once:]
-            term, postings = self._postings_of(best, cursors)
-            top.offer(self._postings.doc_ids[best], self._scores(postings, lists[term], weights[term])[best])
-            pivots = pivots[bounds[pivots] >= top.threshold]
-            n_at_once *= 8
-
-    def _walk(self, lists: np.ndarray, per_level: np.ndarray) -> tuple[_Cursors, np.ndarray]:
-        """Open the lists, and sum for each document the block maxima of those that may have it."""
-        is_long = self._long_number[lists] >= 0
-        long, short = np.flatnonzero(is_long), np.flatnonzero(~is_long)
-        sizes = self._postings.list_sizes[lists[short]]
-        added = np.repeat(per_level[short], sizes)
-        stops = np.frombuffer(self._stops.take(lists[short]).buffers()[2], "<u2", 2 * len(added))
-        added *= stops[1::2]
-        cursors = _Cursors(lists, long, short, bounds_of(sizes), stops[::2].astype(np.intp))
-        from_long = (per_level[long] @ self._long_maxima[self._long_number[lists[long]]]).take(self._postings.blocks)
-        return cursors, from_long + np.bincount(cursors.documents, added, len(from_long))
-
-    def _postings_of(self, pivots: np.ndarray, cursors: _Cursors) -> tuple[np.ndarray, np.ndarray]:
-        """The postings that the pivots have in the open lists: which list of the query, and where in the shard."""
-        is_pivot = np.zeros(len(self._postings.doc_ids), bool)
+        own = ranges(self._starts[long], sizes[long])
+        cells = documents[own], owners(bounds_of(sizes[long]))
+        self._long_maxima, self._skips = (np.zeros((n_documents, len(long)), kind) for kind in (np.float32, np.uint16))
+        self._long_maxima[cells], self._skips[cells] = maxima[own], ranges(1, sizes[long])
+
+    def search(self, terms: QueryTerms, tops: Sequence[TopK]) -> None:
+        """Offer every document that could enter a query's best. Terms are numbered as in the constructor."""
+        terms = terms._replace(number=self._list_of_term[terms.number])
+        terms = terms.at(terms.number >= 0)
+        most = np.bincount(terms.query, self._per_level_of(terms) * self._list_maxima[terms.number], len(tops))
+        terms = terms.at((most >= [top.threshold for top in tops])[terms.query])
+
+        walked = np.where(self._long_number < 0, self._postings.list_sizes, 1)[terms.number]
+        n_stops = np.bincount(terms.query, walked, len(tops)).astype(np.int64) + sum(self._skips.shape)
+        for first, end in runs_within(n_stops, _STOPS_AT_ONCE):
+            some = terms.at(slice(*np.searchsorted(terms.query, [first, end])))
+            self._search_together(some._replace(query=some.query - first), tops[first:end])
+
+    def _search_together(self, terms: QueryTerms, tops: Sequence[TopK]) -> None:
+        """Terms are numbered by their lists here. A cell is the place of a query and a document among the bounds."""
+        n_documents, is_long = len(self._postings.doc_ids), self._long_number[terms.number] >= 0
+        long, short = terms.at(is_long), terms.at(~is_long)
+        stops, bounds = self._walk(long, short, len(tops))
+        n_at_once, most_at_once = 2 * tops[0].k, _STOPS_AT_ONCE // (len(long.query) + 1) + 1
+        while len(pivots := _best_pivots(bounds, tops, min(n_at_once, most_at_once))):
+            scores = self._from_long(long, pivots) + self._from_short(short, stops, pivots, bounds.size)
+            queries, documents = np.divmod(pivots, n_documents)
+            for first, end in pairwise(run_bounds(queries).tolist()):
+                tops[queries[first]].offer(self._postings.doc_ids[documents[first:end]], scores[first:end])
+            bounds[queries, documents], n_at_once = 0, 8 * n_at_once
+
+    def _walk(self, long: QueryTerms, short: QueryTerms, n_queries: int) -> tuple[np.ndarray, np.ndarray]:
+        """The cells at which the short lists stop, and for each query and document the sum of the block maxima."""
+        n_documents, n_long = self._long_maxima.shape
+        sizes = self._postings.list_sizes[short.number]
+        stored = np.frombuffer(self._stops.take(short.number).buffers()[2], "<u2", 2 * sizes.sum())
+        stops, added = np.repeat(short.query * n_documents, sizes), np.repeat(self._per_level_of(short), sizes)
+        stops += stored[::2]
+        added *= stored[1::2]
+
+        per_level = np.zeros((n_queries, n_long), np.float32)
+        per_level[long.query, self._long_number[long.number]] = self._per_level_of(long) * (1 + n_long * _ROUNDING)
+        bounds = (per_level @ self._long_maxima.T).astype(np.float64)
+        np.add.at(bounds.ravel(), stops, added)
+        return stops, bounds
+
+    def _from_long(self, long: QueryTerms, pivots: np.ndarray) -> np.ndarray:
+        """What each pivot gets from the long lists, in each of which a cursor skips straight to it."""
+        queries, documents = np.divmod(pivots, len(self._postings.doc_ids))
+        firsts, ends = (np.searchsorted(long.query, queries, side) for side in ("left", "right"))
+        term, pivot = ranges(firsts, ends - firsts), owners(bounds_of(ends - firsts))
+        skips = self._skips[documents[pivot], self._long_number[long.number][term]]
+        found = np.flatnonzero(skips)
+        return self._scores(long.at(term[found]), skips[found] - 1, pivot[found], len(pivots))
+
+    def _from_short(self, short: QueryTerms, stops: np.ndarray, pivots: np.ndarray, n_cells: int) -> np.ndarray:
+        """What each pivot gets from the short lists that stop at it."""
+        is_pivot, firsts = np.zeros(n_cells, bool), bounds_of(self._postings.list_sizes[short.number])
         is_pivot[pivots] = True
-        stops = np.flatnonzero(is_pivot.take(cursors.documents))
-        walked = np.searchsorted(cursors.bounds, stops, side="right") - 1
-        short = cursors.short[walked]
-        in_short = self._starts[cursors.lists[short]] + stops - cursors.bounds[walked]
-
-        targets = self._long_number[cursors.lists[cursors.long], None].astype(np.int64) << DOCUMENT_BITS | pivots
-        found, places = places_in(self._skip_keys, targets.ravel())
-        return np.append(short, cursors.long[found // len(pivots)]), np.append(in_short, self._long_postings[places])
+        found = np.flatnonzero(is_pivot.take(stops))
+        term = np.searchsorted(firsts, found, side="right") - 1
+        return self._scores(short.at(term), found - firsts[term], np.searchsorted(pivots, stops[found]), len(pivots))
 
-    def _scores(self, postings: np.ndarray, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What these postings give each document."""
+    def _scores(self, terms: QueryTerms, places: np.ndarray, pivot: np.ndarray, n_pivots: int) -> np.ndarray:
+        """Decode and score the posting at a place in each term's list, and sum the scores by pivot."""
+        postings, stored = self._starts[terms.number] + places, self._postings
         self.n_decoded += len(postings)
-        documents = self._postings.documents[postings]
-        shares = saturation(self._postings.frequencies[postings], self._postings.dampings[documents])
-        return np.bincount(documents, weights * np.ceil(self._peaks[lists] * shares), len(self._postings.doc_ids))
+        shares = saturation(stored.frequencies[postings], stored.dampings[stored.documents[postings]])
+        return np.bincount(pivot, terms.weight * np.ceil(self._peaks[terms.number] * shares), n_pivots)
+
+    def _per_level_of(self, terms: QueryTerms) -> np.ndarray:
+        return terms.weight * self._per_level[terms.number]
+
+
+def _best_pivots(bounds: np.ndarray, tops: Sequence[TopK], n_each: int) -> np.ndarray:
+    """The cells of each query's highest bounds, as far as they reach its threshold."""
+    is_pivot = bounds >= np.array([[top.threshold] for top in tops])
+    n_pivots = np.bincount(np.flatnonzero(is_pivot) // bounds.shape[1])
+    for query in np.flatnonzero(n_pivots > n_each).tolist():
+        is_pivot[query, np.argpartition(bounds[query], -n_each)[:-n_each]] = False
+    return np.flatnonzero(is_pivot)

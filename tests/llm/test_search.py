@@ -16,7 +16,7 @@ from landbase.llm import jobs, sql
 from landbase.llm.postings import LEVELS, Postings
 from landbase.llm.search import search
 from landbase.llm.search_index import SearchIndex, count_terms
-from landbase.llm.wand import ShardSearch, TopK
+from landbase.llm.wand import QueryTerms, ShardSearch, TopK
 from tests.llm.support import by_sql, documents, frame, odd_rows, prose, records, with_clashes
 from tests.support.compare import assert_same_rows
 from tests.support.settings import spark_settings
@@ -76,7 +76,7 @@ def test_most_postings_are_never_decoded(largest_share):
 
     def searched(k: int) -> tuple[list[int], int]:
         shard, top = ShardSearch(postings, postings.terms, peaks), TopK(k)
-        shard.search(lists[is_asked], frequencies[is_asked], top)
+        shard.search(QueryTerms(np.zeros_like(lists), lists, frequencies).at(is_asked), [top])
         return top.doc_ids.tolist(), shard.n_decoded
 
     (best, n_decoded), (ranking, n_postings) = searched(5), searched(2_000)
