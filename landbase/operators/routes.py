@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from landbase.functions.columns import named
 from landbase.functions.sphere import GEOCENTRIC, distance_m
+from landbase.operators.boxes import CELL_M, meeting_boxes
 from landbase.operators.ordering import OrderedGroups
-from landbase.operators.skew import lookup_join, spread_join, spread_out
+from landbase.operators.skew import lookup_join, spread_out
 from landbase.operators.tiling import split_into_tiles
 from landbase.workspace import materialize
 
@@ -73,11 +74,14 @@ def _tile_pairs(tiled: DataFrame) -> DataFrame:
         reach=f"sqrt(({diagonal}) * {_STOPS_PER_LIST} / count(*))",
         stops=F.collect_list(F.struct("stop", *_AXES)),
     )
-    # Within a struct, a null team is a join key like any other.
-    index = materialize(tiled.groupBy(F.struct("team").alias("team"), "tile").agg(*contents))
-    boxes = index.select("team", *named(other="own", other_low="low", other_high="high"))
+    index = materialize(tiled.groupBy("team", "tile").agg(*contents))
+    # Tiles that are within reach in space are so in any plane too, where a join on grid cells finds them.
+    shadow = "struct(low[1] - {0} AS xmin, low[2] - {0} AS ymin, high[1] + {0} AS xmax, high[2] + {0} AS ymax)".format
+    widened = index.select("team", "own", "low", "high", "reach", *named(box=shadow(f"(reach + {2 * _TIE_M})")))
+    boxes = index.select("team", *named(other="own", other_low="low", other_high="high", box=shadow(0)))
     apart = " + ".join(f"pow(greatest(low[{i}] - other_high[{i}], other_low[{i}] - high[{i}], 0), 2)" for i in range(3))
-    pairs = spread_join(index.drop("stops"), boxes, "team").where(f"sqrt({apart}) <= reach + {_TIE_M}")
+    met = meeting_boxes(widened, boxes, CELL_M, within=["team"]).select("left.*", "right.*")
+    pairs = met.where(f"sqrt({apart}) <= reach + {_TIE_M}")
     pairs = lookup_join(pairs.select("own", "other", "reach"), index.select("own", "stops"), ["own"], "inner")
     pairs = lookup_join(pairs, index.select(*named(other="own", others="stops")), ["other"], "inner")
     return pairs.select("stops", "others", "reach")
