@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from landbase.config import BASELINE_COLUMNS
 from landbase.functions.columns import computed, named, quoted, record
-from landbase.functions.numbers import exact_sum, hectares, percent, round_half_even
+from landbase.functions.numbers import eight_places, exact_sum, hectares, percent, round_half_even
 from landbase.functions.sphere import IS_POSITION
 from landbase.functions.text import tax_number
 from landbase.operators.seats import best_source_baseline, holding_baseline, place_summaries
@@ -155,7 +155,7 @@ def source_overlap(parcels: DataFrame, plots: DataFrame) -> DataFrame:
         "registry_uaa_ha",
         "n_plots",
         "platform_uaa_ha",
-        "platform_uaa_ha - registry_uaa_ha AS uaa_gap_ha",
+        f"{eight_places('platform_uaa_ha - registry_uaa_ha')} AS uaa_gap_ha",
         "n_farm_codes",
         "n_shared_parishes",
     )
