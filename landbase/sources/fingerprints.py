@@ -11,6 +11,9 @@ from landbase.sources.folders import child, matching_paths, write_marker
 
 _MARKER = "_inputs-"
 
+# Raised whenever stored tables change their layout, so that older ones are not taken up again.
+_STORAGE_FORMAT = 2
+
 
 class StaleOutputError(RuntimeError):
     """An output folder holds work that was made from other layers, classes or settings."""
@@ -21,7 +24,7 @@ def fingerprint(spark: SparkSession, paths: Sequence[str], settings: str) -> str
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     listing = "bit_xor(xxhash64(_metadata.file_name, length, modificationTime))"
     n_files, digest = files.selectExpr("count(*)", listing).first()
-    return hashlib.sha256(f"{n_files} {digest} {settings}".encode()).hexdigest()[:24]
+    return hashlib.sha256(f"{_STORAGE_FORMAT} {n_files} {digest} {settings}".encode()).hexdigest()[:24]
 
 
 def is_made_from(spark: SparkSession, folder: str, inputs: str) -> bool:

@@ -52,10 +52,10 @@ def finished_partitions(spark: SparkSession, table_path: str, column: str) -> li
     return sorted(int(name.partition("=")[2]) for name in names)
 
 
-def write_table(table: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(table: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), **options) -> DataFrame:
     """Write or replace the Parquet table ``name`` in a folder, and return it as stored."""
     path = child(folder, name)
-    writer = table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer = table.write.options(**options).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by) or None)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 

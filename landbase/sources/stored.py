@@ -14,14 +14,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landbase.operators.skew import lookup_join
+from landbase.operators.skew import lookup_join, rows_per_task
 from landbase.sources.folders import child, finished_folders, finished_partitions, matching_paths, write_table
-from landbase.workspace import hadoop_path, materialize
+from landbase.workspace import hadoop_path, materialize, materialize_observed
 
 REMOVED = "is_removed"
 BUCKETS_SETTING = "spark.landbase.storeBuckets"
 
-_DEFAULT_BUCKETS = 8
+_LEAST_BUCKETS = 8
+_TASKS_OF_ROWS_PER_BUCKET = 4
+_MAX_PUSHED_KEYS = 256
+_SMALL_PAGES = {"parquet.page.row.count.limit": 500}
 
 
 @dataclass(frozen=True)
@@ -73,8 +76,9 @@ class KeyedTable:
     """A table with one row per key, in buckets that are each a full copy and the changes made since.
 
     Rows are dealt to buckets by the first key, so that a batch reads and writes only the buckets that it
-    touches. A bucket that has ``max_change_sets`` gets a full copy at its next change. The number of
-    buckets is fixed by ``spark.landbase.storeBuckets`` when the table is first written.
+    touches. They are sorted by that key in small pages, so that a small batch reads only the pages of its keys.
+    A bucket that has ``max_change_sets`` gets a full copy at its next change. The number of buckets follows
+    from the size of the first version, unless ``spark.landbase.storeBuckets`` gives it.
     """
 
     spark: SparkSession
@@ -99,7 +103,8 @@ class KeyedTable:
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
         rows = changes.select(*_empty(self.spark, self.schema).columns, REMOVED, F.expr(f"{version}L AS _version"))
-        bucket, parts = self._bucket(folders), self._live_parts(folders)
+        rows, n_buckets = (rows, _n_buckets(folders)) if folders else self._sized(rows)
+        bucket, parts = self._bucket(n_buckets), self._live_parts(folders)
         n_parts = Counter(part.bucket for part in parts)
         due = {number for number, count in n_parts.items() if count > self.max_change_sets}
         if due:
@@ -109,37 +114,45 @@ class KeyedTable:
             rows = rows.unionByName(lookup_join(older, rows, self.keys, "left_anti"), allowMissingColumns=True)
 
         kind = F.when(bucket.isin(sorted(n_parts.keys() - due)), "changes").otherwise("full")
-        dealt = rows.withColumns({"bucket": bucket, "kind": kind}).hint("rebalance", "bucket")
-        name = f"{version:010d}-in-{self._n_buckets(folders)}"
-        write_table(dealt, self.path, name, partition_by=["bucket", "kind"])
+        dealt = rows.withColumns({"_bucket": bucket, "bucket": bucket, "kind": kind}).hint("rebalance", "bucket")
+        name, partitions = f"{version:010d}-in-{n_buckets}", ["bucket", "kind"]
+        write_table(dealt.sortWithinPartitions(*partitions, self.keys[0]), self.path, name, partitions, **_SMALL_PAGES)
         self._own_folders.add(name)
         self._retire(folders, parts)
 
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or as it was before its last or after its first version.
 
-        With ``near``, only the buckets of those rows' first key are read.
+        With ``near``, only the rows that share their first key with one of those are sure to be read.
         """
         folders = [name for name in self._folders() if before is None or _version(name) < before]
         parts = self._live_parts(folders)
-        if near is not None and parts:
+        if near is None or not parts:
+            return self._merge(parts)
+        key, bucket = self.keys[0], self._bucket(_n_buckets(folders))
+        bucket_of = dict(near.select(F.expr(f"hex(string({key}))"), bucket).distinct().take(_MAX_PUSHED_KEYS + 1))
+        if len(bucket_of) > _MAX_PUSHED_KEYS:
             touched = self._touched(near, folders)
-            parts = [part for part in parts if part.bucket in touched]
-        return self._merge(parts)
+            return self._merge([part for part in parts if part.bucket in touched])
+        # Every bucket has a page in whose range a key lies, so each key is tied to its own.
+        key_type = dict(_empty(self.spark, self.schema).dtypes)[key]
+        wanted = [f"_bucket = {number} AND {_equals(key, key_type, value)}" for value, number in bucket_of.items()]
+        return self._merge([part for part in parts if part.bucket in bucket_of.values()], _any_of(wanted))
 
     def _folders(self) -> list[str]:
         return finished_folders(self.spark, self.path, "*-in-*")
 
-    def _n_buckets(self, folders: Sequence[str]) -> int:
-        if folders:
-            return int(folders[0].rpartition("-")[2])
-        return int(self.spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS)))
+    def _sized(self, first_rows: DataFrame) -> tuple[DataFrame, int]:
+        if chosen := self.spark.conf.get(BUCKETS_SETTING, None):
+            return first_rows, int(chosen)
+        rows, found = materialize_observed(first_rows, n_rows="count(*)")
+        return rows, max(found["n_rows"] // (_TASKS_OF_ROWS_PER_BUCKET * rows_per_task(rows)), _LEAST_BUCKETS)
 
-    def _bucket(self, folders: Sequence[str]) -> Column:
-        return F.expr(f"pmod(xxhash64(string({self.keys[0]})), {self._n_buckets(folders)})")
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.expr(f"pmod(xxhash64(string({self.keys[0]})), {n_buckets})")
 
     def _touched(self, rows: DataFrame, folders: Sequence[str]) -> set[int]:
-        return set(rows.agg(F.collect_set(self._bucket(folders))).first()[0])
+        return set(rows.agg(F.collect_set(self._bucket(_n_buckets(folders)))).first()[0])
 
     def _live_parts(self, folders: Sequence[str]) -> list[_Part]:
         """Of the parts in these versions, each bucket's last full copy and what follows it."""
@@ -151,12 +164,13 @@ class KeyedTable:
                 live[bucket] = [part] if part.is_full else [*live[bucket], part]
         return [part for parts in live.values() for part in parts]
 
-    def _merge(self, parts: Sequence[_Part]) -> DataFrame:
-        schema = f"{self.schema}, {REMOVED} boolean, _version bigint"
+    def _merge(self, parts: Sequence[_Part], wanted: str = "true") -> DataFrame:
+        schema = f"{self.schema}, {REMOVED} boolean, _version bigint, _bucket bigint"
 
         def load(is_full: bool) -> DataFrame:
             paths = [part.path for part in parts if part.is_full == is_full]
-            return self.spark.read.schema(schema).parquet(*paths) if paths else _empty(self.spark, schema)
+            stored = self.spark.read.schema(schema).parquet(*paths) if paths else _empty(self.spark, schema)
+            return stored.where(wanted).drop("_bucket")
 
         rows = load(is_full=True)
         if not all(part.is_full for part in parts):
@@ -175,6 +189,21 @@ class KeyedTable:
                 self._own_folders.remove(name)
 
 
+def _equals(key: str, key_type: str, hex_value: str | None) -> str:
+    return f"{key} IS NULL" if hex_value is None else f"{key} = cast(string(X'{hex_value}') AS {key_type})"
+
+
+def _any_of(conditions: Sequence[str]) -> str:
+    """A balanced tree, each leaf of which Parquet holds against its page index. Of a list it takes only the range."""
+    if half := len(conditions) // 2:
+        return f"({_any_of(conditions[:half])} OR {_any_of(conditions[half:])})"
+    return conditions[0] if conditions else "false"
+
+
+def _n_buckets(folders: Sequence[str]) -> int:
+    return int(folders[0].rpartition("-")[2])
+
+
 def _version(folder: str) -> int:
     return int(folder.partition("-")[0])
 

@@ -61,6 +61,21 @@ def test_a_batch_costs_only_its_buckets_and_old_versions_are_retired(spark, tmp_
     assert_same_rows(table.read(), [(key, 20 * (key == 7)) for key in range(200)])
 
 
+def test_a_small_batch_reads_a_small_share_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key string, id bigint", ["key"])
+    everything = spark.range(1_000_000).selectExpr("if(id = 0, NULL, 'é' || id) AS key", "id")
+    table.commit(0, everything)
+    near = table.read(near=everything.where("id % 10000 = 0"))
+    assert sorted(row.id for row in near.collect()) == list(range(0, 1_000_000, 10_000))
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 100 <= scan.metrics().apply("numOutputRows").value() <= 60_000
+
+
+def test_a_new_table_gets_as_many_buckets_as_its_rows_need(spark, tmp_path, tiny_tasks):
+    KeyedTable(spark, str(tmp_path), "id bigint", ["id"]).commit(0, spark.range(320))
+    assert [folder.name for folder in tmp_path.iterdir()] == ["0000000000-in-20"]
+
+
 def test_edits_merge_in_any_order_and_more_than_once(spark, awkward_zone, tmp_path):
     layers, feed = Registry(spark, awkward_zone), EDITS.read(spark, awkward_zone)
     store = ParcelStore(spark, str(tmp_path))
