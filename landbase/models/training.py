@@ -28,4 +28,7 @@ def with_role(rows: DataFrame, role: str) -> DataFrame:
 def fit(estimator: Estimator, features: Sequence[str], rows: DataFrame) -> PipelineModel:
     """A model of the named numeric columns that has seen the training rows and no others."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assembler, estimator]).fit(with_role(rows, TRAIN))
+    model = Pipeline(stages=[assembler, estimator]).fit(with_role(rows, TRAIN))
+    # The training summary holds the session, which cannot be sent to a task once it has observed any metric.
+    model.stages[-1]._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return model

@@ -13,6 +13,7 @@ import pytest
 from landbase.models import typology
 from landbase.operators.land_use import CROP_AREAS
 from landbase.plans import learning
+from landbase.workspace import materialize_observed
 from tests.support.awkward import CLASSES, LAT, LON
 from tests.support.compare import assert_same_rows, query, rows, stated
 from tests.support.tables import day, write_tables
@@ -147,3 +148,8 @@ def test_one_training_well_is_enough_and_none_is_not(spark, tmp_path, sampled_we
         well_samples=[{"sample_id": 1, "well_id": sampled_well, "sampled_at": day(0), "nitrate_mg_l": 30.0}],
     )
     assert_same_rows(learning.nitrate_level_model(spark, zone).select("predicted_mg_l"), [(predicted,)] * 2)
+
+
+def test_a_model_can_be_applied_after_the_session_has_observed_metrics(spark, awkward_zone):
+    materialize_observed(spark.range(1), n_rows="count(*)")
+    assert learning.farm_link_model(spark, awkward_zone).toArrow().num_rows == 40
