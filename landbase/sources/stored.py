@@ -77,8 +77,11 @@ class KeyedTable:
 
     Rows are dealt to buckets by the first key, so that a batch reads and writes only the buckets that it
     touches. They are sorted by that key in small pages, so that a small batch reads only the pages of its keys.
-    A bucket that has ``max_change_sets`` gets a full copy at its next change. The number of buckets follows
-    from the size of the first version, unless ``spark.landbase.storeBuckets`` gives it.
+    A bucket that has ``max_change_sets`` gets a full copy at its next change.
+
+    The number of buckets follows from the rows, unless ``spark.landbase.storeBuckets`` fixes it. If a full copy
+    finds that the table needs twice as many as it has, that version deals all rows anew. So a table that grows
+    from nothing keeps small buckets, and all its regrowths together rewrite it at most twice.
     """
 
     spark: SparkSession
@@ -104,15 +107,18 @@ class KeyedTable:
             changes = changes.withColumn(REMOVED, F.lit(False))
         rows = changes.select(*_empty(self.spark, self.schema).columns, REMOVED, F.expr(f"{version}L AS _version"))
         rows, n_buckets = (rows, _n_buckets(folders)) if folders else self._sized(rows)
-        bucket, parts = self._bucket(n_buckets), self._live_parts(folders)
+        parts = self._live_parts(folders)
         n_parts = Counter(part.bucket for part in parts)
         due = {number for number, count in n_parts.items() if count > self.max_change_sets}
         if due:
             rows = materialize(rows)
             due &= self._touched(rows, folders)
+            if more_buckets := self._outgrown(n_buckets, parts, due):
+                n_buckets, due = more_buckets, set(n_parts)
             older = self._merge([part for part in parts if part.bucket in due])
             rows = rows.unionByName(lookup_join(older, rows, self.keys, "left_anti"), allowMissingColumns=True)
 
+        bucket = self._bucket(n_buckets)
         kind = F.when(bucket.isin(sorted(n_parts.keys() - due)), "changes").otherwise("full")
         dealt = rows.withColumns({"_bucket": bucket, "bucket": bucket, "kind": kind}).hint("rebalance", "bucket")
         name, partitions = f"{version:010d}-in-{n_buckets}", ["bucket", "kind"]
@@ -146,7 +152,20 @@ class KeyedTable:
         if chosen := self.spark.conf.get(BUCKETS_SETTING, None):
             return first_rows, int(chosen)
         rows, found = materialize_observed(first_rows, n_rows="count(*)")
-        return rows, max(found["n_rows"] // (_TASKS_OF_ROWS_PER_BUCKET * rows_per_task(rows)), _LEAST_BUCKETS)
+        return rows, max(found["n_rows"] // _rows_per_bucket(rows), _LEAST_BUCKETS)
+
+    def _outgrown(self, n_buckets: int, parts: Sequence[_Part], due: set[int]) -> int | None:
+        """How many buckets the table needs, if that is at least twice as many as it has.
+
+        All are counted only if those that are due are too full, which one hot key can also be the cause of.
+        """
+        if not due or self.spark.conf.get(BUCKETS_SETTING, None):
+            return None
+        due_rows = self._merge([part for part in parts if part.bucket in due])
+        if due_rows.count() // _rows_per_bucket(due_rows) < 2 * len(due):
+            return None
+        n_needed = self._merge(parts).count() // _rows_per_bucket(due_rows)
+        return n_needed if n_needed >= 2 * n_buckets else None
 
     def _bucket(self, n_buckets: int) -> Column:
         return F.expr(f"pmod(xxhash64(string({self.keys[0]})), {n_buckets})")
@@ -155,9 +174,11 @@ class KeyedTable:
         return set(rows.agg(F.collect_set(self._bucket(_n_buckets(folders)))).first()[0])
 
     def _live_parts(self, folders: Sequence[str]) -> list[_Part]:
-        """Of the parts in these versions, each bucket's last full copy and what follows it."""
+        """Of the parts since these versions were last dealt, each bucket's last full copy and what follows it."""
+        if not folders:
+            return []
         live = defaultdict(list)
-        for path in matching_paths(self.spark, self.path, "*-in-*/bucket=*/kind=*") if folders else ():
+        for path in matching_paths(self.spark, self.path, f"*-in-{_n_buckets(folders)}/bucket=*/kind=*"):
             name, bucket, kind = path.split("/")[-3:]
             if name in folders:
                 part = _Part(int(bucket.partition("=")[2]), _version(name), kind == "kind=full", path)
@@ -200,8 +221,12 @@ def _any_of(conditions: Sequence[str]) -> str:
     return conditions[0] if conditions else "false"
 
 
+def _rows_per_bucket(rows: DataFrame) -> int:
+    return _TASKS_OF_ROWS_PER_BUCKET * rows_per_task(rows)
+
+
 def _n_buckets(folders: Sequence[str]) -> int:
-    return int(folders[0].rpartition("-")[2])
+    return int(folders[-1].rpartition("-")[2])
 
 
 def _version(folder: str) -> int:

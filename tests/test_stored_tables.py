@@ -10,6 +10,7 @@ import pytest
 from landbase.config import REGISTRY
 from landbase.plans import editions, streams, updates
 from landbase.plans.inputs import Registry
+from landbase.sources import stored
 from landbase.sources.fingerprints import StaleOutputError
 from landbase.sources.registry_store import ParcelStore, stored_baseline
 from landbase.sources.stored import REMOVED, KeyedTable
@@ -76,6 +77,32 @@ def test_a_new_table_gets_as_many_buckets_as_its_rows_need(spark, tmp_path, tiny
     assert [folder.name for folder in tmp_path.iterdir()] == ["0000000000-in-20"]
 
 
+def test_a_table_that_outgrows_its_buckets_is_dealt_anew_in_one_version(spark, tmp_path, tiny_tasks):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value int", ["id"], max_change_sets=1)
+    table.commit(0, spark.range(40).selectExpr("id", "0 AS value"))
+    table.commit(1, spark.range(30, 480).selectExpr("id", "1 AS value"))
+    before = {key: int(key >= 30) for key in range(480)}
+    changes = spark.range(2).selectExpr("id", "2 AS value", f"id = 0 AS {REMOVED}")
+    with stop_at(stored, "write_table", call=1), pytest.raises(Stopped):
+        table.commit(2, changes)
+    assert dict(rows(table.read())) == before
+
+    table.commit(2, changes)
+    assert (tmp_path / "0000000002-in-30").exists() and dict(rows(table.read(before=2))) == before
+    one_key = spark.range(7, 8)
+    table.commit(3, one_key.selectExpr("id", "3 AS value"))
+    assert dict(rows(table.read())) == {key: value for key, value in before.items() if key} | {1: 2, 7: 3}
+    assert rows(table.read(near=one_key)) == [(7, 3)] and len(table.read(near=one_key).inputFiles()) == 2
+    assert table.versions() == [0, 2, 3] and table.read(before=1).count() == 40
+
+
+def test_one_hot_key_does_not_multiply_the_buckets(spark, tmp_path, tiny_tasks):
+    table = KeyedTable(spark, str(tmp_path), "well bigint, id bigint", ["well", "id"], max_change_sets=1)
+    for version in range(3):
+        table.commit(version, spark.range(60 * version, 60 * version + 60).selectExpr("1L AS well", "id"))
+    assert all(folder.name.endswith("-in-8") for folder in tmp_path.iterdir()) and table.read().count() == 180
+
+
 def test_edits_merge_in_any_order_and_more_than_once(spark, awkward_zone, tmp_path):
     layers, feed = Registry(spark, awkward_zone), EDITS.read(spark, awkward_zone)
     store = ParcelStore(spark, str(tmp_path))
