@@ -42,8 +42,8 @@ class Collections:
     features: DataFrame
 
 
-def scan_collections(spark: SparkSession, path: str) -> Collections:
-    """Find the features of a file, folder or glob. The files are scanned twice and shuffled once."""
+def scan_collections(spark: SparkSession, path: str | list[str]) -> Collections:
+    """Find the features of files, folders or globs. The files are scanned twice and shuffled once."""
     fragments = _between_braces(spark, path)
     states = block_states(fragments)
     balanced = states.where(f"NOT ends_quoted AND file_total = {_COLLECTION_DEPTH}")
@@ -64,7 +64,7 @@ def scan_collections(spark: SparkSession, path: str) -> Collections:
     return Collections(files.drop("listed"), features)
 
 
-def _between_braces(spark: SparkSession, path: str) -> DataFrame:
+def _between_braces(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Fragments that each begin with an opening brace, and how each changes the depth."""
 
     def n_closed(marks: str) -> str:

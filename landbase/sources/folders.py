@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
@@ -27,6 +28,11 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def escape_glob(path: str) -> str:
+    """A glob that matches this path and no other."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a glob."""
     file_system, glob = hadoop_path(spark, child(folder, pattern))

@@ -27,7 +27,7 @@ from landbase.sources.coordinate_systems import (
 from landbase.sources.csv_layers import scan_csv
 from landbase.sources.feature_collections import scan_collections
 from landbase.sources.file_order import PLACE, number_in_file_order, place_in_file, with_place
-from landbase.sources.folders import child, matching_paths
+from landbase.sources.folders import child, escape_glob, matching_paths
 from landbase.workspace import materialize_as_table, write_working_files
 
 log = logging.getLogger(__name__)
@@ -36,6 +36,8 @@ FORMATS = ("parquet", "orc", "csv", "geojsonl", "geojson")
 UNREADABLE = "unreadable_shape"
 
 _FEATURE = "properties map<string,string>, geometry string"
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_MAX_FILES_PER_BATCH = 10_000
 _MAX_PROPERTIES = 10_000
 _EXAMPLES_SHOWN = 5
 
@@ -164,28 +166,20 @@ def read_delivered_files(spark: SparkSession, folder: str, epsg: int | None) ->
     Each feature of a FeatureCollection is a line too, in the system that the collection declares, if any. A
     ``.geojson`` file that is no sound collection is read line by line, like any other.
     """
-    text = spark.read.text(child(folder, "*"))
-    if not matching_paths(spark, folder, "*/*.geojson"):
-        return number_in_file_order(_as_lines(with_place(text), f"{PLACE}.file", epsg), "line_id")
+    documents = [child(folder, "*/*.geojson")] if matching_paths(spark, folder, "*/*.geojson") else []
+    return _numbered_lines(spark, [child(folder, "*")], documents, epsg)
 
-    collections = scan_collections(spark, child(folder, "*/*.geojson"))
-    features = collections.features.select(place_in_file("file", "place"), "crs", *named(value="feature"))
-    is_geojson = F.expr("_metadata.file_name LIKE '%.geojson'")
-    lines, others = with_place(text.where(~is_geojson)), collections.files.where("NOT is_collection")
-    if not others.isEmpty():
-        candidates = with_place(text.where(is_geojson)).withColumns(computed(file=f"{PLACE}.file"))
-        lines = lines.unionByName(lookup_join(candidates, others, ["file"], "left_semi").drop("file"))
-    both = _as_lines(features.unionByName(lines, allowMissingColumns=True), f"{PLACE}.file", epsg)
-    declared = F.when(F.isnull("crs"), F.col("epsg")).otherwise(F.nullifzero(declared_epsg("crs")))
-    return number_in_file_order(both.withColumn("epsg", declared).drop("crs"), "line_id")
 
+def stream_arrivals(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``path`` of each file as it reaches such a folder, at most 10,000 to a batch. No file is opened."""
+    reader = stream_reader(spark, min(files_per_batch or _MAX_FILES_PER_BATCH, _MAX_FILES_PER_BATCH))
+    return reader.load(child(folder, "*"), "binaryFile", _FILE_LISTING).select("path")
 
-def stream_delivered_files(
-    spark: SparkSession, folder: str, epsg: int | None, files_per_batch: int | None = None
-) -> DataFrame:
-    """The same lines as the files arrive. They are still to be numbered, batch by batch."""
-    text = stream_reader(spark, files_per_batch).text(child(folder, "*"))
-    return _as_lines(text.select("_metadata", "value"), "_metadata.file_path", epsg)
+
+def read_arrived_files(arrivals: DataFrame, epsg: int | None) -> DataFrame:
+    """Like ``read_delivered_files``, for the files in one batch of ``stream_arrivals``."""
+    paths = [escape_glob(path) for (path,) in arrivals.collect()]
+    return _numbered_lines(arrivals.sparkSession, paths, [path for path in paths if path.endswith(".geojson")], epsg)
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -264,8 +258,27 @@ def _numbered(rows: DataFrame, name: str | None) -> DataFrame:
     return number_in_file_order(rows, name) if name else rows
 
 
-def _as_lines(text: DataFrame, path: str, epsg: int | None) -> DataFrame:
-    steps = F.split(F.expr(path), "/")
+def _numbered_lines(spark: SparkSession, paths: list[str], documents: list[str], epsg: int | None) -> DataFrame:
+    """The lines of the files that ``paths`` match. ``documents`` match those of them that end in ``.geojson``."""
+    text = spark.read.text(paths)
+    if not documents:
+        return number_in_file_order(_as_lines(with_place(text), epsg), "line_id")
+
+    collections = scan_collections(spark, documents)
+    features = collections.features.select(place_in_file("file", "place"), "crs", *named(value="feature"))
+    is_geojson = F.expr("_metadata.file_name LIKE '%.geojson'")
+    lines, others = with_place(text.where(~is_geojson)), collections.files.where("NOT is_collection")
+    if not others.isEmpty():
+        candidates = with_place(text.where(is_geojson)).withColumns(computed(file=f"{PLACE}.file"))
+        lines = lines.unionByName(lookup_join(candidates, others, ["file"], "left_semi").drop("file"))
+    both = _as_lines(features.unionByName(lines, allowMissingColumns=True), epsg)
+    declared = F.when(F.isnull("crs"), F.col("epsg")).otherwise(F.nullifzero(declared_epsg("crs")))
+    return number_in_file_order(both.withColumn("epsg", declared).drop("crs"), "line_id")
+
+
+def _as_lines(text: DataFrame, epsg: int | None) -> DataFrame:
+    # Spark gives the path as a URI, in which a plus sign is no space.
+    steps = F.expr(f"split(url_decode(replace({PLACE}.file, '+', '%2B')), '/')")
     origin = {"file_name": F.element_at(steps, -1), "layer": F.element_at(steps, -2), "epsg": F.lit(epsg).cast("int")}
     return text.withColumns(origin | {"line_text": F.col("value")}).drop("value")
 

@@ -22,7 +22,7 @@ _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _IN_BLOCK = "PARTITION BY file, block ORDER BY row"
 
 
-def scan_fragments(spark: SparkSession, path: str, separator: str) -> DataFrame:
+def scan_fragments(spark: SparkSession, path: str | list[str], separator: str) -> DataFrame:
     """``file``, ``block``, an ascending ``row`` and the ``text`` between each two separators."""
     place = named(file="_metadata.file_path", block="_metadata.file_block_start", row="monotonically_increasing_id()")
     return spark.read.text(path, lineSep=separator).select(*place, *named(text="value"))
