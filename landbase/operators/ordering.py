@@ -62,15 +62,11 @@ class OrderedGroups:
 
     def running_count(self, name: str, condition: Column) -> OrderedGroups:
         """Add how many rows of the group meet a condition, up to and including each row."""
-        count = F.count_if(condition)
-        so_far = (Window.unboundedPreceding, Window.currentRow)
-        ordinary = self.ordinary.withColumn(name, count.over(self._rows().rowsBetween(*so_far)))
-        if self.sliced is None:
-            return replace(self, ordinary=ordinary)
-        earlier = F.sum("_summary").over(self._slices().rowsBetween(*so_far)) - F.col("_summary")
-        total = F.col("_carried") + count.over(self._rows("_slice").rowsBetween(*so_far))
-        sliced = self._carry(count, earlier).withColumn(name, total)
-        return replace(self, ordinary=ordinary, sliced=sliced.drop("_carried"))
+        return self._running(name, F.count_if(condition))
+
+    def running_total(self, name: str, amount: Column) -> OrderedGroups:
+        """Add the group's sum of an amount that is never null, up to and including each row."""
+        return self._running(name, F.sum(amount))
 
     def previous(self, name: str, value: Column) -> OrderedGroups:
         """Add the value that the row before has; null on a group's first row."""
@@ -91,6 +87,16 @@ class OrderedGroups:
             return self.ordinary.drop("_group")
         return self.ordinary.unionByName(self.sliced.drop("_slice")).drop("_group")
 
+    def _running(self, name: str, additive: Column) -> OrderedGroups:
+        so_far = (Window.unboundedPreceding, Window.currentRow)
+        ordinary = self.ordinary.withColumn(name, additive.over(self._rows().rowsBetween(*so_far)))
+        if self.sliced is None:
+            return replace(self, ordinary=ordinary)
+        earlier = F.sum("_summary").over(self._slices().rowsBetween(*so_far)) - F.col("_summary")
+        total = F.col("_carried") + additive.over(self._rows("_slice").rowsBetween(*so_far))
+        sliced = self._carry(additive, earlier).withColumn(name, total)
+        return replace(self, ordinary=ordinary, sliced=sliced.drop("_carried"))
+
     def _rows(self, *within: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
 

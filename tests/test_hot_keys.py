@@ -134,3 +134,9 @@ def test_similar_texts_equal_measuring_every_pair(spark, empty_zone):
         FROM unnest({left}) l(a), unnest({right}) r(b)
         WHERE distance <= 2"""
     assert_same_rows(found, query(empty_zone, every_pair))
+
+
+def test_a_running_total_is_carried_from_slice_to_slice(spark):
+    table = spark.range(30).selectExpr("id", "if(id < 27, NULL, 1) AS key", "id * id - 50 AS amount")
+    totalled = OrderedGroups.of(table, ["key"], ["id"]).running_total("total", F.col("amount"))
+    assert_same_rows(totalled.rows(), table.selectExpr("*", "sum(amount) OVER (PARTITION BY key ORDER BY id) AS total"))
