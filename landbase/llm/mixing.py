@@ -5,11 +5,13 @@ van der Corput sequence is mapped through the sources' cumulative weights to giv
 a source, and a source's n-th slot takes its n-th block. Any stretch of the mix then has each source in
 its share, to within a few blocks, where random draws would stray by the square root of the length.
 
-A window never holds more than one row per source, or the square root of one source's documents.
+Sources may be as many as a crawl has hosts: they are numbered and summed in slices. No other window holds more
+than about the square root of one source's documents.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,7 +22,7 @@ from landbase.functions.columns import Expression, computed, named, quoted
 from landbase.llm.frames import unpacked, whole_row
 from landbase.operators.ordering import OrderedGroups
 from landbase.operators.skew import broadcast_if_small, lookup_join
-from landbase.workspace import materialize_as_table
+from landbase.workspace import materialize, materialize_as_table
 
 WORD_COUNT = r"regexp_count(text, r'[^\x20\x09-\x0D]+')"
 
@@ -118,23 +120,34 @@ def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
 def _targets(rows: DataFrame, recipe: Recipe) -> DataFrame:
     """Water-filling: every source gets one amount per unit of weight, up to its own limit."""
     sizes = rows.groupBy("source").agg(*named(source_size="sum(size)", n_documents="count(*)"))
-    numbered = sizes.withColumn("source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))))
-    weighted = numbered.withColumn("weight", _weight(recipe.weights)).withColumns(
-        computed(most=f"if(weight > 0, {recipe.max_epochs} * source_size, 0)")
-    )
-    # The amount if exactly the sources that run dry before this one are at their limit. The largest is right.
-    by_dryness = "ORDER BY try_divide(most, weight), source_no ROWS BETWEEN"
-    left = f"{recipe.total_share}d * sum(source_size) OVER () + most"
-    used_up = f"sum(most) OVER ({by_dryness} UNBOUNDED PRECEDING AND CURRENT ROW)"
-    weight_left = f"sum(weight) OVER () + weight - sum(weight) OVER ({by_dryness} UNBOUNDED PRECEDING AND CURRENT ROW)"
-    levelled = weighted.withColumns(computed(amount=f"try_divide({left} - {used_up}, {weight_left})"))
-    target = "least(double(most), weight * coalesce(max(amount) OVER (), 0))"
-    return levelled.withColumns(computed(target=target)).drop("most", "amount")
+    numbered = OrderedGroups.of(sizes, [], [F.isnull("source"), "source"]).numbered("source_no").rows()
+    weighted = numbered.withColumn("weight", _weight(recipe.weights))
+    limited = materialize(weighted.withColumns(computed(most=f"if(weight > 0, {recipe.max_epochs} * source_size, 0)")))
+    target = f"least(double(most), weight * {_amount_per_weight(limited, recipe.total_share)}d)"
+    return limited.withColumns(computed(target=target)).drop("most")
+
+
+def _amount_per_weight(sources: DataFrame, total_share: float) -> float:
+    """Share out again what the sources that run dry cannot give, until no more of them do.
+
+    This is Newton's method, so it takes few passes however many sources there are. Each fetches a row of whole
+    numbers per weight of the recipe, and the amount does not depend on the order of any sum.
+    """
+    amount = 0.0
+    while True:
+        is_dry = f"weight * {amount}d > most"
+        figures = named(size="sum(source_size)", given=f"sum(if({is_dry}, most, 0))", n_open=f"count_if(NOT {is_dry})")
+        by_weight = sources.groupBy("weight").agg(*figures).collect()
+        left = total_share * sum(row.size for row in by_weight) - sum(row.given for row in by_weight)
+        open_weight = math.fsum(row.weight * row.n_open for row in by_weight)
+        if not open_weight or left / open_weight <= amount:
+            return amount
+        amount = left / open_weight
 
 
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     if not isinstance(weights, Mapping):
-        return F.lit([float(weight) for weight in weights])[(F.col("source_no") - 1) % len(weights)]
+        return F.lit([float(weight) for weight in weights])[F.expr(f"int((source_no - 1) % {len(weights)})")]
     pairs = ", ".join(f"{quoted(name)}, {float(weight)}d" for name, weight in weights.items() if name is not None)
     of_named = f"coalesce(try_element_at(cast(map({pairs}) AS map<string, double>), source), 0)"
     return F.expr(f"if(source IS NULL, {float(weights.get(None, 0))}d, {of_named})")
@@ -143,9 +156,9 @@ def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
 def _with_blocks(sources: DataFrame, block_size: int) -> DataFrame:
     """Cumulative weights in whole blocks: a source owns the points from ``first_point`` to ``end_point``."""
     n_blocks = f"(quota + {block_size - 1}) div {block_size}"
-    end_point = f"sum({n_blocks}) OVER (ORDER BY source_no)"
     sized = sources.withColumns(computed(quota="bigint(round(target))"))
-    return sized.withColumns(computed(first_point=f"{end_point} - {n_blocks}", end_point=end_point))
+    placed = OrderedGroups.of(sized, [], ["source_no"]).running_total("end_point", F.expr(n_blocks)).rows()
+    return placed.withColumns(computed(first_point=f"end_point - {n_blocks}"))
 
 
 def _schedule(sources: DataFrame) -> DataFrame:

@@ -99,6 +99,18 @@ def test_copies_of_one_row_are_shuffled_among_the_other_rows(spark, rows_per_tas
         assert 15 < sum(row["doc_id"] is None for row in mixed[first : first + 100]) < 50
 
 
+def test_more_sources_than_one_task_takes(spark):
+    hosts = [*(f"host{number:03d}" for number in range(299)), None]
+    docs = frame(spark, SIZES, [(n, hosts[n % 300], 2 ** (n % 300 % 11)) for n in range(600)])
+    with spark_settings(spark, {ROWS_PER_TASK_SETTING: "50"}):
+        mixture = Mixture.of(docs, Recipe((5, 0.1, 1), total_share=1.9, max_epochs=2, block_size=500), "n_tokens")
+    weights = {host: (5, 0.1, 1)[place % 3] for place, host in enumerate(hosts)}
+    assert_mix_meets_targets(records(mixture.taken()), weights, 1.9, 2)
+    sources = sorted(records(mixture.sources), key=lambda row: row["source_no"])
+    assert [row["source"] for row in sources] == hosts
+    assert [row["first_point"] for row in sources] == [0, *(row["end_point"] for row in sources[:-1])]
+
+
 def test_odd_rows(spark):
     sources = ["b", "É", None, "a"]
     given_rows = [(*row, sources[place % 4]) for place, row in enumerate(odd_rows())] + [(99, None, "Z")] * 2
