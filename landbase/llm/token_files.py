@@ -9,6 +9,7 @@ without it is unfinished.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -107,8 +108,7 @@ def write_token_files(
     texts = texts_of(docs).withColumn("origin", F.spark_partition_id())
     shards = texts.repartitionByRange(*([n_files] if n_files else []), *order, "origin").drop("origin")
     numbered = shards.sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
-    tokenized = numbered.mapInArrow(tokenize, from_arrow_schema(_TOKENS))
-    with _flat_lists(spark):
+    with _with_flat_lists(numbered.mapInArrow(tokenize, from_arrow_schema(_TOKENS))) as tokenized:
         tokenized.write.options(**options).parquet(child(folder, "tokens"))
 
     files = TokenFiles(spark, folder)
@@ -163,11 +163,19 @@ class TokenFiles:
 
 
 @contextmanager
-def _flat_lists(spark: SparkSession) -> Iterator[None]:
-    """Write a list as one repeated field, which readers also know. A group per element doubles the work."""
-    before = spark.conf.get(_FLAT_LISTS_SETTING)
-    spark.conf.set(_FLAT_LISTS_SETTING, "true")
+def _with_flat_lists(table: DataFrame) -> Iterator[DataFrame]:
+    """The table in a session that writes a list as one repeated field. A group per element doubles the work.
+
+    Spark takes this from the session and not from the writer, so the caller's other writes need to be kept apart.
+    """
+    spark, view = table.sparkSession, f"tokens_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        if own.conf.isModifiable(name) or not name.startswith("spark."):
+            own.conf.set(name, value)
+    own.conf.set(_FLAT_LISTS_SETTING, "true")
+    table.createGlobalTempView(view)
     try:
-        yield
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(_FLAT_LISTS_SETTING, before)
+        spark.catalog.dropGlobalTempView(view)

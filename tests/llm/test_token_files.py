@@ -9,10 +9,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from landbase.llm import jobs
 from landbase.llm.token_files import Layout, TokenFiles, write_token_files
 from tests.llm.support import documents, odd_rows, plan_of, prose, records, stored, token_ids, with_clashes
+from tests.support.settings import spark_settings
 
 VOCABULARY = jobs.EXPORT_VOCABULARY
 ROWS = odd_rows() + [(1000 - seed, prose(seed, 200)) for seed in range(300)] + [(-5, "negative id")]
@@ -70,6 +72,21 @@ def test_copies_of_one_row_are_spread_over_the_files(spark, tmp_path):
     assert sorted(row["start"] for row in records(files.documents())) == list(range(0, 1_200, 2))
 
 
+def test_the_write_follows_the_callers_settings_and_leaves_them_alone(spark, tmp_path, monkeypatch):
+    seen, parquet = set(), DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, path: str) -> None:
+        seen.add(spark.conf.get("spark.sql.parquet.writeLegacyFormat"))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    five_tasks = {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with spark_settings(spark, five_tasks):
+        files = write_token_files(documents(spark, ROWS), str(tmp_path), VOCABULARY, 0)
+    assert seen == {"false"} and files.manifest().count() == 5
+    assert SparkSession.getActiveSession().conf.get("spark.sql.parquet.writeLegacyFormat") == "false"
+
+
 def test_earlier_files_are_not_replaced(spark, written):
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(documents(spark, []), written[1].folder, VOCABULARY, 0)
