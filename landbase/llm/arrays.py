@@ -67,15 +67,16 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
 def tally(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct values of each list in ascending order, how often each occurs, and their bounds."""
     ordered = values.copy()
-    for first, last in pairwise(bounds.tolist()):
-        ordered[first:last].sort()
-    is_edge = np.ones(len(ordered) + 1, bool)
-    is_edge[1:-1] = ordered[1:] != ordered[:-1]
-    is_edge[bounds] = True
-    edges = np.flatnonzero(is_edge)
+    edges = np.flatnonzero(_sort_each(ordered, bounds))
     return ordered[edges[:-1]], np.diff(edges), np.searchsorted(edges, bounds)
 
 
+def into_sets(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``tally`` without the counts, in less memory: the given array is sorted in place."""
+    is_new = _sort_each(values, bounds)[:-1]
+    return values[is_new], bounds - np.searchsorted(np.flatnonzero(~is_new), bounds)
+
+
 def places_in(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The indexes of the values that a sorted array has, and where it has them."""
     if not len(known):
@@ -117,3 +118,13 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
 def from_lists(lists: pa.ListArray | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """An Arrow column of lists of numbers, without nulls, as a flat array and its bounds."""
     return pc.list_flatten(lists).to_numpy(), bounds_of(pc.list_value_length(lists).to_numpy())
+
+
+def _sort_each(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sort each list in place, and mark the bounds of its runs of equal values."""
+    for first, last in pairwise(bounds.tolist()):
+        values[first:last].sort()
+    is_edge = np.ones(len(values) + 1, bool)
+    is_edge[1:-1] = values[1:] != values[:-1]
+    is_edge[bounds] = True
+    return is_edge

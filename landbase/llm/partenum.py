@@ -21,8 +21,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from landbase.llm.arrays import bounds_of, ranges, scrambled, tally
-from landbase.llm.words import Words
+from landbase.llm.arrays import bounds_of, into_sets, ranges, scrambled
+from landbase.llm.words import WordHashes
 
 ENTRY = np.dtype([("signature", "<i8"), ("set_key", "<i8"), ("spare", "<i4"), ("band", "i1")])
 
@@ -39,15 +39,14 @@ class ShingleSets:
     @classmethod
     def of(cls, texts: pa.Array, n_words: int) -> ShingleSets:
         """A-Z are lower-cased. A text with fewer words is one shingle, and one without words has none."""
-        words = Words.of(pc.ascii_lower(texts))
-        shingles, _, text_of_shingle = words.ngrams(n_words)
+        words = WordHashes.of(pc.ascii_lower(texts))
+        shingles, bounds = words.ngram_hashes(n_words)
         short = np.flatnonzero((words.counts > 0) & (words.counts < n_words))
         lengths = words.counts[short]
         placed_words = words.hashes[ranges(words.bounds[short], lengths)] + scrambled(ranges(0, lengths))
         whole_texts = np.add.reduceat(scrambled(placed_words), bounds_of(lengths)[:-1])
-        shingles = np.insert(shingles, np.searchsorted(text_of_shingle, short), whole_texts)
-        distinct, _, bounds = tally(shingles, bounds_of(np.maximum(words.counts - n_words + 1, words.counts > 0)))
-        return cls(distinct, bounds)
+        shingles = np.insert(shingles, bounds[short], whole_texts)
+        return cls(*into_sets(shingles, bounds_of(np.maximum(np.diff(bounds), words.counts > 0))))
 
     @property
     def sizes(self) -> np.ndarray:

@@ -9,6 +9,7 @@ which a probe shows this to change the ids gets whole texts instead.
 from __future__ import annotations
 
 import os
+import re
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from landbase.llm.arrays import bounds_of, hashes_of_runs, ranges
+from landbase.llm.stretches import by_stretches
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -44,6 +46,8 @@ _WORD_OPENERS = ("Ġ", "▁")
 # SentencePiece writes a space like this, and reads it as one.
 _SPACE_MARK = "▁".encode()
 
+_SINGLE_SPACE = re.compile(b"(?<![ %c]) (?=[^%b])" % (_SPACE_MARK[-1], bytes(_SPACE_LEAD_BYTES)))
+
 _PROBE = "One of the words  in a line,\n and it's 12.5 % of  the café's «Total» - 東京 is One too.\nOne more\n(end) "
 
 
@@ -116,7 +120,7 @@ class Encoder:
         """The ids of texts, none of them null, and their bounds. ``end_id`` is put after each text."""
         utf8 = [text and self._prefix + text for text in texts.cast(pa.large_binary()).to_pylist()]
         if self._goes_by_word:
-            ids, bounds = self._encode_by_word(utf8)
+            ids, bounds = by_stretches(utf8, _SINGLE_SPACE, self._encode_by_word)
         else:
             ids, counts = self._tokenize_each([text.decode() for text in utf8])
             bounds = bounds_of(counts)

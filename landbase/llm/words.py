@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,8 +10,14 @@ import numpy as np
 import pyarrow as pa
 
 from landbase.llm.arrays import bounds_of, hashes_of_runs, owners, ranges, scrambled
+from landbase.llm.stretches import Lists, by_stretches
 
+# Tells which code points belong to words. Spaces and line feeds never do.
+CharacterTest = Callable[[np.ndarray], np.ndarray]
+
+_IN_NO_WORD = re.compile("[ \n]")
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_HASHES_AT_ONCE = 1 << 16
 
 
 def is_not_space(chars: np.ndarray) -> np.ndarray:
@@ -28,39 +35,66 @@ def is_alphanumeric(chars: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class Words:
-    """The words of several texts. Positions are indexes into ``chars``, which has all their code points."""
+class WordHashes:
+    """The words of several texts, without their positions. A very long text costs little more than these."""
 
-    chars: np.ndarray
-    text_bounds: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
     hashes: np.ndarray
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray] = is_not_space) -> Words:
+    def of(cls, texts: pa.Array, in_word: CharacterTest = is_not_space) -> WordHashes:
         """Split texts, none of them null, into the longest runs of characters that ``in_word`` accepts."""
-        strings = texts.to_pylist()
-        chars = np.frombuffer("\n".join([*strings, ""]).encode("utf-32-le"), "<u4")
-        text_bounds = bounds_of(np.array([len(text) + 1 for text in strings], np.int64))
-        inside = in_word(chars)
-        starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T
-        hashes = hashes_of_runs(chars[inside], bounds_of(ends - starts))
-        return cls(chars, text_bounds, starts, ends, hashes, np.searchsorted(starts, text_bounds))
+
+        def hashed(strings: list[str]) -> Lists:
+            words = Words.of_strings(strings, in_word)
+            return words.hashes, words.bounds
+
+        return cls(*by_stretches(texts.to_pylist(), _IN_NO_WORD, hashed))
 
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
-    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every run of ``n`` words within one text: its hash, its first word and its text."""
-        n_runs = max(len(self.hashes) - n + 1, 0)
-        hashes = np.full(n_runs, n, np.uint64)
+    def ngram_hashes(self, n: int) -> Lists:
+        """The hash of every run of ``n`` words within one text, and the bounds of each text's runs."""
+        counts, n_runs = self.counts, max(len(self.hashes) - n + 1, 0)
+        hashes, is_whole = np.full(n_runs, n, np.uint64), np.ones(len(self.hashes), bool)
         for place in range(n):
             hashes *= _ODD_MULTIPLIER
             hashes += self.hashes[place : place + n_runs]
-        per_text = np.maximum(self.counts - n + 1, 0)
-        first_words = ranges(self.bounds[:-1], per_text)
-        return scrambled(hashes[first_words]), first_words, owners(bounds_of(per_text))
+        for n_left in range(1, n):
+            is_whole[self.bounds[1:][counts >= n_left] - n_left] = False
+        for first in range(0, n_runs, _HASHES_AT_ONCE):
+            hashes[first : first + _HASHES_AT_ONCE] = scrambled(hashes[first : first + _HASHES_AT_ONCE])
+        return hashes[is_whole[:n_runs]], bounds_of(np.maximum(counts - n + 1, 0))
+
+    def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every run of ``n`` words within one text: its hash, its first word and its text."""
+        hashes, bounds = self.ngram_hashes(n)
+        return hashes, ranges(self.bounds[:-1], np.diff(bounds)), owners(bounds)
+
+
+@dataclass(frozen=True)
+class Words(WordHashes):
+    """Words with their positions. These are indexes into ``chars``, which has the code points of all the texts."""
+
+    chars: np.ndarray
+    text_bounds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, in_word: CharacterTest = is_not_space) -> Words:
+        """Split texts, none of them null, into the longest runs of characters that ``in_word`` accepts."""
+        return cls.of_strings(texts.to_pylist(), in_word)
+
+    @classmethod
+    def of_strings(cls, strings: list[str], in_word: CharacterTest) -> Words:
+        """The same for a list."""
+        chars = np.frombuffer("\n".join([*strings, ""]).encode("utf-32-le"), "<u4")
+        text_bounds = bounds_of(np.array([len(text) + 1 for text in strings], np.int64))
+        inside = in_word(chars)
+        starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T
+        hashes = hashes_of_runs(chars[inside], bounds_of(ends - starts))
+        return cls(hashes, np.searchsorted(starts, text_bounds), chars, text_bounds, starts, ends)
