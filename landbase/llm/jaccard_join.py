@@ -2,7 +2,7 @@
 
 Documents with the same shingle set are worked on once. PartEnum signatures gather the sets that might
 link into cells, and a task checks the sets of a cell that share a signature against their whole texts.
-A cell too large for one task is cut into tiles. No candidate is ever dropped.
+A cell with too much text or too many pairs for one task is cut into tiles. No candidate is ever dropped.
 
 For every function here: a null text or one without words links with nothing, not even its like. Each
 row counts by itself, also if it is repeated or its ``doc_id`` is null or shared. Only ``doc_id`` and
@@ -12,6 +12,7 @@ shingles, and a pair that ties with the threshold links.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,12 +28,12 @@ from landbase.llm.frames import WHOLE_TEXT, texts_of, whole_row
 from landbase.llm.partenum import ShingleSets, Similarity
 from landbase.llm.shared_signatures import candidate_cells
 from landbase.operators.components import connected_components
-from landbase.operators.skew import broadcast_if_small, lookup_join
+from landbase.operators.skew import broadcast_if_small, lookup_join, rows_per_task
 from landbase.workspace import materialize, materialize_as_table
 
 TILE_BYTES = 8 << 20
 
-# Added to each text's weight, so that a tile is bounded in its sets as well as in its bytes.
+# What a set takes in a tile beside its text.
 _BYTES_PER_SET = 2_000
 _ROW_KEY = f"concat_ws(':', bigint(doc_id), xxhash64({WHOLE_TEXT}))"
 _KEY_ROW_BYTES = 96
@@ -102,7 +103,9 @@ class _Candidates:
         estimate = f"coalesce(bigint(sum(8 + n_shingles * {similarity.signatures_per_shingle()}d)), 0)"
         cells = candidate_cells(texts, similarity, rows.selectExpr(estimate).first()[0])
 
-        shortest = f"min(struct(n_bytes + {_BYTES_PER_SET} AS weight, row_key))"
+        # Short texts weigh more than their bytes, so that the pairs of a tile are bounded too.
+        least_weight = tile_bytes // math.isqrt(rows_per_task(docs))
+        shortest = f"min(struct(greatest(n_bytes + {_BYTES_PER_SET}, {least_weight}) AS weight, row_key))"
         sets = rows.groupBy("set_key", "fingerprint").agg(*named(text=shortest))
         members = cells.join(sets, "set_key").select("cell", "fingerprint", "signatures", "text.*")
         members = materialize_as_table(members)

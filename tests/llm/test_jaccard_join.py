@@ -14,9 +14,9 @@ import pytest
 
 from landbase.llm import jobs, shared_signatures, sql
 from landbase.llm.arrays import bounds_of
-from landbase.llm.jaccard_join import drop_near_duplicates, similar_groups, similar_pairs
+from landbase.llm.jaccard_join import _Candidates, drop_near_duplicates, similar_groups, similar_pairs
 from landbase.llm.partenum import ENTRY, ShingleSets, Similarity
-from landbase.operators.skew import BROADCAST_BYTES_SETTING
+from landbase.operators.skew import BROADCAST_BYTES_SETTING, ROWS_PER_TASK_SETTING
 from tests.llm.support import by_sql, documents, odd_rows, prose, with_clashes, words_of
 from tests.support.compare import assert_same_rows, rows
 from tests.support.settings import spark_settings
@@ -89,6 +89,22 @@ def test_groups_in_crowded_cells_and_without_broadcasts(spark):
     assert_same_rows(found, by_sql(sql.statement("near_duplicate_groups"), docs.toArrow()))
 
 
+def test_a_cell_of_short_texts_is_cut_by_its_pairs_and_loses_no_link(spark, monkeypatch):
+    tile_sizes, links = [], _Candidates._links
+
+    def watched(candidates: _Candidates, tiled, spanning: bool):
+        tile_sizes.extend(size for *_, size in rows(tiled.groupBy("cell", "tile").count()))
+        return links(candidates, tiled, spanning)
+
+    monkeypatch.setattr(_Candidates, "_links", watched)
+    docs = documents(spark, corpus() + [(1_000 + n, f"{prose(9, 60)} {n}") for n in range(400)])
+    with spark_settings(spark, {ROWS_PER_TASK_SETTING: str(40 * 40)}):
+        found = similar_groups(docs, SIMILARITY)
+    # Sets are dealt at random, so the bound of 40 holds on average.
+    assert max(tile_sizes) < 2 * 40
+    assert_same_rows(found, by_sql(sql.statement("near_duplicate_groups"), docs.toArrow()))
+
+
 def test_every_link_between_different_sets(spark):
     names = {}
     for doc_id, text in corpus():
