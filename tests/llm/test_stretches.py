@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tracemalloc
+from functools import partial
 from unittest import mock
 
 import pyarrow as pa
@@ -45,8 +46,9 @@ def test_no_shingle_is_lost_at_a_cut(texts, length, n):
     assert sizes.tolist() == list(map(len, sets))
 
 
-@pytest.mark.parametrize("work", [lambda texts: ShingleSets.of(texts, 4), lambda texts: encoder(FILES[0]).encode(texts)])
-def test_a_very_long_text_takes_few_bytes_per_character(work):
+@pytest.mark.parametrize("result", ["shingles", "tokens"])
+def test_a_very_long_text_takes_few_bytes_per_character(result):
+    work = partial(ShingleSets.of, n_words=4) if result == "shingles" else encoder(FILES[0]).encode
     passage = prose(1, 20_000) + " "
     work(pa.array([passage]))
     texts = pa.array([passage * 150])
