@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landbase.functions.columns import computed, quoted
 from landbase.sources.csv_files import CSV_READ_OPTIONS
 from landbase.sources.file_order import place_in_file, with_place
-from landbase.sources.split_text import QUOTE, block_states, joined_records, n_quotes, scan_fragments
+from landbase.sources.split_text import QUOTE, block_states, joined_records, scan_fragments
 
 log = logging.getLogger(__name__)
 
@@ -19,9 +19,9 @@ def scan_csv(spark: SparkSession, path: str, may_span_lines: bool = True) -> Dat
     """The rows of a file or folder under the names in its header, as text and with their place.
 
     A first scan checks whether every line is a record, in which case Spark's own reader can share the files.
-    Without ``may_span_lines`` that is taken on trust. Otherwise records end at the line breaks that have an
-    even number of quotes before them. That needs quoting by the rules of RFC 4180, which is checked too: files
-    with a stray quote are each read by one task, with a warning. All three ways give the same rows.
+    Without ``may_span_lines`` that is taken on trust. Otherwise records end at the line breaks outside quotes. Only
+    a quote at the start of a value opens it; one within a bare value, as in ``5" pipe``, is text. Files in which a
+    value goes on after its closing quote are each read by one task, with a warning. All three ways give the same rows.
     """
     reader, lines = spark.read.options(**CSV_READ_OPTIONS), scan_fragments(spark, path, "\n")
     if not may_span_lines or lines.where(f"NOT {_is_record('text', never_quoted=r'\r')}").isEmpty():
@@ -29,7 +29,7 @@ def scan_csv(spark: SparkSession, path: str, may_span_lines: bool = True) -> Dat
 
     file_by_file = reader.csv(path, multiLine=True)
     if (records := _records(lines)) is None:
-        log.warning("%s has stray quotes, bare carriage returns or odd headers; one task reads each file", path)
+        log.warning("%s has broken quoting, bare carriage returns or odd headers; one task reads each file", path)
         return with_place(file_by_file)
     names = file_by_file.columns
     schema = ", ".join(f"_{number} string" for number in range(len(names)))
@@ -41,12 +41,15 @@ def scan_csv(spark: SparkSession, path: str, may_span_lines: bool = True) -> Dat
 
 def _records(lines: DataFrame) -> DataFrame | None:
     """The records after the header, or None unless all files are well quoted and begin with the same header."""
-
-    def n_faults(text: str, closes_at: int) -> str:
-        return f"""int(NOT {_is_record(f"{text} || if(n_quotes % 2 = {closes_at}, '', {QUOTE})")})"""
-
-    fragments = lines.withColumns(computed(n_quotes=n_quotes("text"))).withColumns(
-        computed(if_unquoted=n_faults("text", 0), if_quoted=n_faults(f"{QUOTE} || text", 1), text=r"text || '\n'")
+    ends = computed(from_outside=_ends_quoted("text"), from_inside=_ends_quoted(f"{QUOTE} || text"))
+    fragments = lines.withColumns(ends).withColumns(
+        computed(
+            n_quotes="coalesce(from_outside, 0)",
+            ends_as="if(from_outside != from_inside, NULL, coalesce(from_outside, from_inside))",
+            if_unquoted="int(from_outside IS NULL)",
+            if_quoted="int(from_inside IS NULL)",
+            text=r"text || '\n'",
+        )
     )
     states = block_states(fragments)
     if not states.where("ends_quoted OR file_total > 0").isEmpty():
@@ -57,6 +60,11 @@ def _records(lines: DataFrame) -> DataFrame | None:
     return records.where("place > 1 AND trim(text) != ''") if len(headers) == 1 and headers[0].text.strip() else None
 
 
+def _ends_quoted(text: str) -> str:
+    """0 for a whole record, 1 for one that breaks off inside quotes, and null for anything else."""
+    return f"CASE WHEN {_is_record(text)} THEN 0 WHEN {_is_record(f'{text} || {QUOTE}')} THEN 1 END"
+
+
 def _is_record(text: str, never_quoted: str = "") -> str:
-    value = rf'(?:"(?:[^"{never_quoted}]++|"")*+"|[^",\r]*+)'
+    value = rf'(?:"(?:[^"{never_quoted}]++|"")*+"|(?!")[^,\r]*+)'
     return f"(({text}) RLIKE {quoted(rf'^{value}(?:,{value})*+\r?\z')})"

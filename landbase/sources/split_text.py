@@ -19,6 +19,7 @@ QUOTE = quoted('"')
 
 _BLOCK = ["file", "block"]
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _IN_BLOCK = "PARTITION BY file, block ORDER BY row"
 
 
@@ -38,13 +39,18 @@ def block_states(fragments: DataFrame) -> DataFrame:
 
     Each fragment has ``n_quotes``, and what it adds to the running total: ``if_quoted`` if it starts inside quotes,
     and else ``if_unquoted``. Only those numbers are shuffled.
+
+    If a format has quotes that open nothing, some fragments end in the same state however they start. A column
+    ``ends_as`` then gives that state, 1 for inside quotes and 0 for outside, and is null for the others.
     """
     from_zero = computed(quotes_before="0L", total_before="0L")
     assumed = _running(fragments.drop("text").withColumns(from_zero), _IN_BLOCK)
-    both_cases = named(if_unquoted="sum(amount)", if_quoted="sum(if_quoted + if_unquoted - amount)")
-    blocks = assumed.groupBy(*_BLOCK).agg(*named(n_quotes="sum(n_quotes)"), *both_cases)
-    whole = "OVER (PARTITION BY file)"
-    of_file = named(file_total=f"sum(amount) {whole}", ends_quoted=f"sum(n_quotes) {whole} % 2 = 1")
+    other_amount = "if(settled IS NULL, if_quoted + if_unquoted - amount, amount)"
+    sums = {"n_quotes": "sum(n_quotes)", "if_unquoted": "sum(amount)", "if_quoted": f"sum({other_amount})"}
+    if "ends_as" in fragments.columns:
+        sums["ends_as"] = "if(count(ends_as) > 0, max_by(end_state, row), NULL)"
+    blocks, whole = assumed.groupBy(*_BLOCK).agg(*named(**sums)), "OVER (PARTITION BY file)"
+    of_file = named(file_total=f"sum(amount) {whole}", ends_quoted=f"max_by(end_state, block) {whole} = 1")
     states = _running(blocks.withColumns(from_zero), "PARTITION BY file ORDER BY block")
     return materialize(states.select(*_BLOCK, "quotes_before", "total_before", *of_file))
 
@@ -72,16 +78,25 @@ def joined_records(fragments: DataFrame, states: DataFrame, starts_record: str)
 
 
 def _running(parts: DataFrame, window: str) -> DataFrame:
-    """Advance ``quotes_before`` and ``total_before`` from the start of the window to each part."""
+    """Advance ``quotes_before`` and ``total_before`` from the start of the window to each part.
+
+    After a part that has ``ends_as``, the quotes count on from there: ``settled`` takes the place of the start.
+    """
 
-    def advanced(start: str, step: str) -> dict[str, Column]:
-        return computed(**{start: f"{start} + sum({step}) OVER ({window} {_SO_FAR}) - {step}"})
+    def before(step: str) -> str:
+        return f"sum({step}) OVER ({window} {_SO_FAR}) - {step}"
 
+    settled = ends_as = "bigint(NULL)"
+    if "ends_as" in parts.columns:
+        ends_as, settled = "ends_as", f"last(own_quotes + n_quotes + ends_as, true) OVER ({window} {_EARLIER})"
     return (
-        parts.withColumns(advanced("quotes_before", "n_quotes"))
+        parts.withColumns(computed(own_quotes=before("n_quotes")))
+        .withColumns(computed(settled=settled))
+        .withColumns(computed(quotes_before="coalesce(settled, quotes_before) + own_quotes"))
         .withColumns(computed(is_quoted="quotes_before % 2 = 1"))
         .withColumns(computed(amount="if(is_quoted, if_quoted, if_unquoted)"))
-        .withColumns(advanced("total_before", "amount"))
+        .withColumns(computed(total_before=f"total_before + {before('amount')}"))
+        .withColumns(computed(end_state=f"coalesce({ends_as}, (quotes_before + n_quotes) % 2)"))
     )
 
 

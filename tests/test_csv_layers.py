@@ -53,4 +53,30 @@ def test_a_stray_quote_does_not_join_records(spark, tmp_path, caplog):
     (tmp_path / "a.csv").write_text('id,"name, in full",a.b\n1,a 5" pipe,x\n2,"two\nlines",y\n3,a 6" pipe,z\n')
     records, _ = read(spark, tmp_path / "a.csv")
     assert records == [["1", 'a 5" pipe', "x"], ["2", "two\nlines", "y"], ["3", 'a 6" pipe', "z"]]
+    assert not caplog.text
+
+
+@pytest.mark.parametrize("line_break", ["", "\n"])
+def test_files_with_quotes_in_bare_values_are_shared_too(spark, tmp_path, caplog, line_break):
+    chance = random.Random(2)
+
+    def value() -> str:
+        if chance.random() < 0.6:
+            return chance.choice(['5"', 'a 5" pipe', 'a""b', ' "c"', ' "d', "plain", ""])
+        return '"' + "".join(chance.choices(['""', ",", "x", line_break], k=chance.randrange(6))) + '"'
+
+    lines = [f"{n},{value()},{value()}" for n in range(1_500)]
+    # Whole blocks without a quote, inside a value and outside, pass the state on.
+    lines[500], lines[1_000] = f'500,"{f"a,b,c{line_break}" * 2_000}",5"', "\n".join(["a,b,c"] * 2_000)
+    (tmp_path / "a.csv").write_text('id,"name, in full",a.b\n' + "\n".join(lines))
+    with (tmp_path / "a.csv").open(newline="") as file:
+        _, *records = csv.reader(file)
+    found, n_blocks = read(spark, tmp_path / "a.csv")
+    assert found == records and n_blocks > 3 and not caplog.text
+
+
+def test_a_value_that_goes_on_after_its_closing_quote_is_left_to_one_task(spark, tmp_path, caplog):
+    (tmp_path / "a.csv").write_text('id,"name, in full",a.b\n1,"big" pipe,x\n2,"two\nlines",y\n')
+    records, _ = read(spark, tmp_path / "a.csv")
+    assert records == [["1", '"big" pipe', "x"], ["2", "two\nlines", "y"]]
     assert "one task reads each file" in caplog.text
