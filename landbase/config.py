@@ -123,7 +123,8 @@ class RegistrySource:
 
     ``holding_key_type`` is 'string' for holding keys such as PT123, which the baseline and its exports
     accept. ``epsg`` is the coordinate system of all shapes whose layer declares none. Turning off
-    ``multi_line_csv`` promises that no value holds a line break, which saves the scan that finds out.
+    ``multi_line_csv`` promises sound text in which no value holds a line break, which saves the scan that finds out.
+    ``decimal_comma`` accepts numbers written as 1,5.
     """
 
     name: str = "registry"
@@ -139,6 +140,7 @@ class RegistrySource:
     eligible_classes: tuple[str, ...] | None = None
     holding_key_type: str = "bigint"
     multi_line_csv: bool = True
+    decimal_comma: bool = False
 
 
 @dataclass(frozen=True)
@@ -149,6 +151,7 @@ class PlatformSource:
     plot_table: str = "platform_plots"
     link_table: str = "farm_links"
     plot_fields: PlotFields = PlotFields()
+    decimal_comma: bool = False
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-WGS84 = 4326
+WGS84, ETRS89 = 4326, 4258
+
+_WGS84_UTM_NORTH, _WGS84_UTM_SOUTH, _ETRS89_UTM = range(32601, 32661), range(32701, 32761), range(25828, 25838)
+GRIDS_ON_DATUM = {WGS84: (*_WGS84_UTM_NORTH, *_WGS84_UTM_SOUTH), ETRS89: (3763, *_ETRS89_UTM)}
 
 _WGS84_INVERSE_FLATTENING = 298.257223563
 _GRS80_INVERSE_FLATTENING = 298.257222101
@@ -75,17 +78,17 @@ def grid_of(crs: CoordinateSystem) -> TransverseMercator | None:
     """The grid that an EPSG code names, or ``None`` for coordinates that are degrees already."""
     if isinstance(crs, TransverseMercator):
         return crs
-    if crs == WGS84:
+    if crs in (WGS84, ETRS89):
         return None
     if crs == 3763:
         return PORTUGAL_TM06
-    if crs in range(32601, 32661):
+    if crs in _WGS84_UTM_NORTH:
         return _utm(crs - 32600)
-    if crs in range(32701, 32761):
+    if crs in _WGS84_UTM_SOUTH:
         return _utm(crs - 32700, false_northing=10_000_000.0)
-    if crs in range(25828, 25838):
+    if crs in _ETRS89_UTM:
         return _utm(crs - 25800, inverse_flattening=_GRS80_INVERSE_FLATTENING)
-    raise ValueError(f"Unsupported coordinate system {crs!r}: use EPSG 3763, 4326 or a UTM zone")
+    raise ValueError(f"Unsupported coordinate system {crs!r}: use EPSG 3763, 4258, 4326 or a UTM zone")
 
 
 def _utm(zone: int, **differences: float) -> TransverseMercator:

@@ -22,6 +22,7 @@ from landbase.functions.shapes import SHAPE_TYPE
 
 _NUMBER = r"[-+]?+(?:\d++\.?+\d*+|\.\d++)(?:E[-+]?+\d++)?+"
 _SRID = r"SRID\s*+=\s*+(\d++)\s*+;\s*+"
+_HEXADECIMAL = r"(?i)^\s*+(?:\\x|0x)?+(0[01][0-9a-f]++)\s*+\z"
 
 # Geometry types of well-known binary, and the flags of its extended form.
 _POLYGON, _MULTIPOLYGON = 3, 6
@@ -57,6 +58,11 @@ def from_wkb(data: Expression) -> Column:
     return F.arrow_udf(_read_binaries, f"shape {SHAPE_TYPE}, srid int")(data)
 
 
+def wkb_of_hex(text: str) -> Column:
+    """The well-known binary that a database spelt out in hexadecimal digits, or null for any other text."""
+    return F.expr(f"unhex(nullif(regexp_extract({text}, {quoted(_HEXADECIMAL)}), ''))")
+
+
 def from_geojson(text: str) -> Column:
     """The shape of a GeoJSON geometry object."""
 

@@ -55,14 +55,19 @@ def require_fields(layers: Iterable[tuple[str, DataFrame, Iterable[str]]]) -> No
 
 
 def conform_columns(
-    table: DataFrame, mapping: Mapping[str, str], clean_keys: bool = True, types: Mapping[str, str] | None = None
+    table: DataFrame,
+    mapping: Mapping[str, str],
+    clean_keys: bool = True,
+    types: Mapping[str, str] | None = None,
+    decimal_comma: bool = False,
 ) -> DataFrame:
     """Keep the mapped fields under their canonical names, given as canonical name to source field.
 
     Parcel keys lose their outer white space. ``types`` overrides the type of a canonical column, such as
     'string' for a ``holding_id`` that is no number. Blank or not finite numbers become null, and 123.0
     is the integer 123. Any other value that is not of its type raises ``UnreadableValuesError``; to find
-    those, a table whose fields are not yet typed is read once here.
+    those, a table whose fields are not yet typed is read once here. With ``decimal_comma``, the text 1,5 is
+    the number 1.5; digits are never grouped.
     """
     require_fields([("the table", table, mapping.values())])
     # Picked by position, since source names may hold dots or differ from each other only in case.
@@ -72,7 +77,8 @@ def conform_columns(
     for name, field in mapping.items():
         value, stored = place_of[field], stored_types[field]
         wanted = (_TYPES | dict(types or {})).get(name, stored)
-        casts[name] = _read_as(value, stored, wanted)
+        has_comma = decimal_comma and stored == "string" and wanted in ("double", "bigint")
+        casts[name] = _read_as(f"replace({value}, ',', '.')" if has_comma else value, stored, wanted)
         if wanted not in (stored, "string") and not stored.endswith("int"):
             failures[field] = f"count_if(btrim(string({value})) != '' AND {casts[name]} IS NULL)"
 

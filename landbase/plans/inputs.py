@@ -27,7 +27,7 @@ from landbase.operators.editions import EDITION_PARCEL_COLUMNS, archived_parcels
 from landbase.operators.seat_positions import baseline_with_late_shapes
 from landbase.operators.surface import RepeatedKeys
 from landbase.sources.fingerprints import fingerprint
-from landbase.sources.layers import SpatialLayer, locate_layer, open_spatial_layer, read_table, scan_attribute_layer
+from landbase.sources.layers import SpatialLayer, layer_files, open_spatial_layer, read_table, scan_attribute_layer
 from landbase.sources.snapshots import SNAPSHOT_COLUMNS, snapshot_parts, write_snapshot
 from landbase.sources.tables import read_archive, read_classes
 
@@ -73,7 +73,7 @@ class Registry:
     def subparcels(self) -> DataFrame:
         """Every row of the land-cover layer: ``objectid`` and the sub-parcel attributes."""
         require_fields([self._subparcel_requirement()])
-        return conform_columns(self.subparcel_layer, self._subparcel_mapping)
+        return conform_columns(self.subparcel_layer, self._subparcel_mapping, decimal_comma=self.source.decimal_comma)
 
     @cached_property
     def classes(self) -> DataFrame:
@@ -94,7 +94,8 @@ class Registry:
     def as_records(self, rows: DataFrame) -> DataFrame:
         """Some rows of the parcel layer under canonical names, after checking the layer's fields."""
         require_fields([self._parcel_requirement()])
-        return conform_columns(rows, self._parcel_mapping, types={"holding_id": self.source.holding_key_type})
+        types = {"holding_id": self.source.holding_key_type}
+        return conform_columns(rows, self._parcel_mapping, types=types, decimal_comma=self.source.decimal_comma)
 
     def requirements(self) -> list[Requirement]:
         """Each layer with the fields that it must have."""
@@ -118,7 +119,7 @@ class Registry:
         source = self.source
         classes = [source.class_table] if source.eligible_classes is None and source.class_table else []
         names = [*(tables or (source.parcel_layer, source.subparcel_layer)), *classes]
-        paths = [locate_layer(self.spark, self.data_dir, name)[0] for name in names]
+        paths = [path for name in names for path in layer_files(self.spark, self.data_dir, name)]
         return fingerprint(self.spark, paths, repr(source))
 
     def metric_records(self) -> DataFrame:
@@ -234,7 +235,8 @@ class Platform:
     def plots(self) -> DataFrame:
         """Every row of the dump under canonical names, repeats included and keys as they are."""
         require_fields([self._plot_requirement()])
-        return conform_columns(self.plot_table, asdict(self.source.plot_fields), clean_keys=False)
+        mapping = asdict(self.source.plot_fields)
+        return conform_columns(self.plot_table, mapping, clean_keys=False, decimal_comma=self.source.decimal_comma)
 
     @cached_property
     def link_table(self) -> DataFrame:

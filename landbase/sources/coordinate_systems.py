@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import json
-from contextlib import closing
+import re
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landbase.functions.columns import quoted
-from landbase.functions.projection import WGS84, grid_of
-from landbase.sources.folders import child, matching_paths, write_marker
-from landbase.workspace import hadoop_path
+from landbase.functions.projection import ETRS89, GRIDS_ON_DATUM, WGS84, grid_of
+from landbase.sources.folders import child, read_small_file, write_marker
+from landbase.sources.system_definitions import defined_epsg
+from landbase.workspace import hadoop_path, run_together
 
 UNKNOWN_SYSTEM = 0
 
-# Projection files without a code give these names. A UTM zone's number is added to the code.
+_FOOTERS_PER_BATCH = 64
+
+# In well-known text, only the code that closes the whole is the system's; the others are those of its parts.
+_CLOSING_CODE = r'\["EPSG",\s*"?(\d+)"?\s*\]\s*\]\s*$'
+
+# Declarations with neither a code nor units go by these names. A UTM zone's number is added to the code.
 _NAMED_SYSTEMS = {
     "GCS_WGS_1984()": WGS84,
     "ETRS_1989_Portugal_TM06()": 3763,
@@ -39,27 +46,26 @@ def declared_epsg(declaration: str) -> Column:
     def number(pattern: str) -> str:
         return f"try_cast(regexp_extract({declaration}, {quoted(f'(?i){pattern}')}) AS int)"
 
-    named = {rf'^\s*\w+\["{name}"': code for name, code in _NAMED_SYSTEMS.items()} | {r"CRS84()\W*$": WGS84}
+    named = {rf'(?s)^(?!.*UNIT\[)\s*\w+\["{name}"': code for name, code in _NAMED_SYSTEMS.items()}
+    named[r"CRS84()\W*$"] = WGS84
     cases = (
         f"WHEN {declaration} RLIKE {quoted(f'(?i){pattern}')} THEN {code} + coalesce({number(pattern)}, 0)"
         for pattern, code in named.items()
     )
-    # In well-known text, only the code that closes the whole is the system's; the others are those of its parts.
-    codes = (number(r"^[^\[]*EPSG[^\[]*?(\d+)\s*$"), number(r'\["EPSG",\s*"?(\d+)"?\s*\]\s*\]\s*$'))
+    codes = (number(r"^[^\[]*EPSG[^\[]*?(\d+)\s*$"), number(_CLOSING_CODE))
     found = f"coalesce({', '.join(codes)}, CASE {' '.join(cases)} END, {UNKNOWN_SYSTEM})"
     return F.expr(f"if({declaration} IS NULL, NULL, {found})")
 
 
 def read_projection_file(spark: SparkSession, data_dir: str, layer: str) -> str | None:
-    """The text of ``<layer>.prj``, if there is such a file."""
-    paths = matching_paths(spark, data_dir, f"{layer}.prj")
-    content = spark.read.text(paths, wholetext=True).first() if paths else None
-    return content.value if content else None
+    """What ``<layer>.prj`` declares, if there is such a file. A definition counts for more than its name."""
+    wording = read_small_file(spark, data_dir, f"{layer}.prj")
+    return wording and _recognised(wording)
 
 
 def write_projection_file(spark: SparkSession, data_dir: str, layer: str, epsg: int) -> None:
     """Declare a layer's coordinate system in ``<layer>.prj``, as well-known text that GIS programs read too."""
-    definition = _ON_WGS84
+    definition = datum = _ON_ETRS89 if epsg in (ETRS89, *GRIDS_ON_DATUM[ETRS89]) else _ON_WGS84
     if grid := grid_of(epsg):
         parameters = {
             "latitude_of_origin": grid.origin_lat,
@@ -68,24 +74,38 @@ def write_projection_file(spark: SparkSession, data_dir: str, layer: str, epsg:
             "false_easting": grid.false_easting,
             "false_northing": grid.false_northing,
         }
-        datum = _ON_WGS84 if epsg > 32600 else _ON_ETRS89
         listed = "".join(f'PARAMETER["{name}",{value}],' for name, value in parameters.items())
         definition = f'PROJCS["EPSG:{epsg}",{datum}],PROJECTION["Transverse_Mercator"],{listed}UNIT["metre",1]'
     write_marker(spark, child(data_dir, f"{layer}.prj"), f'{definition},AUTHORITY["EPSG","{epsg}"]]')
 
 
-def read_geoparquet_system(layer: DataFrame, geometry_field: str) -> str | None:
-    """What the footer of a Parquet layer's first file declares for a column, by the GeoParquet convention."""
+def read_geoparquet_systems(layer: DataFrame, geometry_field: str) -> set[str | None]:
+    """What the footers of a Parquet layer's files declare for a column, by the GeoParquet convention.
+
+    Spark's reader does not show footers, so they are fetched here, several at a time and without their row groups.
+    """
     spark, files = layer.sparkSession, layer.inputFiles()
-    if not files:
-        return None
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    _, path = hadoop_path(spark, unquote(min(files)))
-    file = parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
-    with closing(parquet.ParquetFileReader.open(file)) as reader:
-        described = reader.getFileMetaData().getKeyValueMetaData().get("geo")
-    column = json.loads(described or "{}").get("columns", {}).get(geometry_field, {"crs": None})
-    system = column.get("crs", "OGC:CRS84")
+    parquet, settings = spark._jvm.org.apache.parquet, spark._jsc.hadoopConfiguration()
+    reader = parquet.hadoop.ParquetFileReader
+    without_rows = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+
+    def declared_in(some: list[str]) -> set[str | None]:
+        footers = (reader.readFooter(settings, hadoop_path(spark, unquote(file))[1], without_rows) for file in some)
+        described = (footer.getFileMetaData().getKeyValueMetaData().get("geo") for footer in footers)
+        return {_system_of_column(json.loads(text or "{}"), geometry_field) for text in described}
+
+    batches = (files[first : first + _FOOTERS_PER_BATCH] for first in range(0, len(files), _FOOTERS_PER_BATCH))
+    return set().union(*run_together(spark, *(partial(declared_in, batch) for batch in batches))) or {None}
+
+
+def _system_of_column(described: dict, name: str) -> str | None:
+    system = described.get("columns", {}).get(name, {"crs": None}).get("crs", "OGC:CRS84")
     if isinstance(system, dict):
         return "{authority}:{code}".format(**system["id"]) if "id" in system else system.get("name", "unnamed")
-    return system
+    return system and _recognised(system)
+
+
+def _recognised(wording: str) -> str:
+    """A wording that names no code, but defines a supported system, becomes that system's code."""
+    code = None if re.search(_CLOSING_CODE, wording, re.IGNORECASE) else defined_epsg(wording)
+    return f"EPSG:{code}" if code else wording

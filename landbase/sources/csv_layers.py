@@ -3,46 +3,85 @@
 from __future__ import annotations
 
 import logging
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from landbase.functions.columns import computed, quoted
+from landbase.sources.code_pages import READ_AS, CodePage, TextEncodingError
 from landbase.sources.csv_files import CSV_READ_OPTIONS
-from landbase.sources.file_order import place_in_file, with_place
+from landbase.sources.file_order import PLACE, place_in_file, with_place
 from landbase.sources.split_text import QUOTE, block_states, joined_records, scan_fragments
 
 log = logging.getLogger(__name__)
 
+_SEPARATORS = ",;\t|"
 
-def scan_csv(spark: SparkSession, path: str, may_span_lines: bool = True) -> DataFrame:
+
+def scan_csv(
+    spark: SparkSession, path: str, may_span_lines: bool = True, code_page: CodePage | None = None
+) -> DataFrame:
     """The rows of a file or folder under the names in its header, as text and with their place.
 
-    A first scan checks whether every line is a record, in which case Spark's own reader can share the files.
-    Without ``may_span_lines`` that is taken on trust. Otherwise records end at the line breaks outside quotes. Only
+    Values are separated by commas, semicolons, tabs or bars: whichever the header has most of outside quotes, and
+    on a tie the first of these. Without a ``code_page``, text that is not UTF-8 raises ``TextEncodingError``, since
+    a land-cover label that lost its accents would no longer count as farmed.
+
+    A first scan checks that, and whether every line is a record, in which case Spark's own reader can share the files.
+    Without ``may_span_lines`` both are taken on trust. Otherwise records end at the line breaks outside quotes. Only
     a quote at the start of a value opens it; one within a bare value, as in ``5" pipe``, is text. Files in which a
     value goes on after its closing quote are each read by one task, with a warning. All three ways give the same rows.
     """
-    reader, lines = spark.read.options(**CSV_READ_OPTIONS), scan_fragments(spark, path, "\n")
-    if not may_span_lines or lines.where(f"NOT {_is_record('text', never_quoted=r'\r')}").isEmpty():
-        return with_place(reader.csv(path, multiLine=False))
+    lines = scan_fragments(spark, path, "\n")
+    if code_page:
+        lines = lines.withColumns(computed(text=f"decode(binary(text), '{READ_AS}')"))
+    separator = _separator_of(lines)
+    reader = spark.read.options(**CSV_READ_OPTIONS, sep=separator, encoding=READ_AS if code_page else "UTF-8")
+    is_record = _is_record("text", separator, never_quoted=r"\r")
+    if not may_span_lines or lines.where(f"NOT (is_valid_utf8(text) AND {is_record})").isEmpty():
+        rows = with_place(reader.csv(path, multiLine=False))
+    else:
+        _require_utf8(lines)
+        rows = _spanning_lines(reader, path, lines, separator)
+    return _translated(rows, code_page) if code_page else rows
+
+
+def _separator_of(lines: DataFrame) -> str:
+    header = lines.where(r"block = 0 AND text RLIKE r'\S'").selectExpr("make_valid_utf8(text)").first()
+    unquoted = re.sub(r'"[^"]*"?', "", header[0] if header else "")
+    return max(_SEPARATORS, key=unquoted.count)
+
 
+def _require_utf8(lines: DataFrame) -> None:
+    if garbled := lines.where("NOT is_valid_utf8(text)").select("file").first():
+        raise TextEncodingError(f"{garbled.file} is not UTF-8; name its code page, such as 1252, in a .cpg file")
+
+
+def _spanning_lines(reader: DataFrameReader, path: str, lines: DataFrame, separator: str) -> DataFrame:
     file_by_file = reader.csv(path, multiLine=True)
-    if (records := _records(lines)) is None:
+    if (records := _records(lines, separator)) is None:
         log.warning("%s has broken quoting, bare carriage returns or odd headers; one task reads each file", path)
         return with_place(file_by_file)
     names = file_by_file.columns
     schema = ", ".join(f"_{number} string" for number in range(len(names)))
-    options = {name: str(value) for name, value in CSV_READ_OPTIONS.items()}
+    options = {name: str(value) for name, value in CSV_READ_OPTIONS.items()} | {"sep": separator}
     parsed = records.withColumn("values", F.from_csv("text", schema, options))
     values = (F.col(f"values._{number}").alias(name) for number, name in enumerate(names))
     return parsed.select(*values, place_in_file("file", "place"))
 
 
-def _records(lines: DataFrame) -> DataFrame | None:
+def _translated(rows: DataFrame, code_page: CodePage) -> DataFrame:
+    # By position, since source names may hold dots or differ from each other only in case.
+    names = {f"_{number}": code_page.text(name) for number, name in enumerate(rows.columns[:-1])}
+    values = (code_page.column(F.col(position)).alias(name) for position, name in names.items())
+    return rows.toDF(*names, PLACE).select(*values, PLACE)
+
+
+def _records(lines: DataFrame, separator: str) -> DataFrame | None:
     """The records after the header, or None unless all files are well quoted and begin with the same header."""
-    ends = computed(from_outside=_ends_quoted("text"), from_inside=_ends_quoted(f"{QUOTE} || text"))
-    fragments = lines.withColumns(ends).withColumns(
+    from_outside, from_inside = (_ends_quoted(text, separator) for text in ("text", f"{QUOTE} || text"))
+    fragments = lines.withColumns(computed(from_outside=from_outside, from_inside=from_inside)).withColumns(
         computed(
             n_quotes="coalesce(from_outside, 0)",
             ends_as="if(from_outside != from_inside, NULL, coalesce(from_outside, from_inside))",
@@ -60,11 +99,13 @@ def _records(lines: DataFrame) -> DataFrame | None:
     return records.where("place > 1 AND trim(text) != ''") if len(headers) == 1 and headers[0].text.strip() else None
 
 
-def _ends_quoted(text: str) -> str:
+def _ends_quoted(text: str, separator: str) -> str:
     """0 for a whole record, 1 for one that breaks off inside quotes, and null for anything else."""
-    return f"CASE WHEN {_is_record(text)} THEN 0 WHEN {_is_record(f'{text} || {QUOTE}')} THEN 1 END"
+    is_whole, breaks_off = (_is_record(candidate, separator) for candidate in (text, f"{text} || {QUOTE}"))
+    return f"CASE WHEN {is_whole} THEN 0 WHEN {breaks_off} THEN 1 END"
 
 
-def _is_record(text: str, never_quoted: str = "") -> str:
-    value = rf'(?:"(?:[^"{never_quoted}]++|"")*+"|(?!")[^,\r]*+)'
-    return f"(({text}) RLIKE {quoted(rf'^{value}(?:,{value})*+\r?\z')})"
+def _is_record(text: str, separator: str, never_quoted: str = "") -> str:
+    value = rf'(?:"(?:[^"{never_quoted}]++|"")*+"|(?!")[^{separator}\r]*+)'
+    pattern = quoted(rf"^{value}(?:[{separator}]{value})*+\r?\z")
+    return f"(({text}) RLIKE {pattern})"

@@ -46,6 +46,13 @@ def write_marker(spark: SparkSession, path: str, content: str = "") -> None:
         file.write(content.encode())
 
 
+def read_small_file(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The text of a file that describes a layer, or None if it is absent or empty."""
+    paths = matching_paths(spark, folder, name)
+    content = spark.read.text(paths, wholetext=True).selectExpr("make_valid_utf8(value)").first() if paths else None
+    return content[0].removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}") if content else None
+
+
 def finished_folders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted names of the matching subfolders whose write ran to its end."""
     markers = matching_paths(spark, folder, f"{pattern}/_SUCCESS")

@@ -1,7 +1,8 @@
 """Reading the named layers and tables of a data folder.
 
 A layer is a file, or a folder of files, called ``<name>.<format>``. One without a suffix is Parquet. In every
-format a large file is shared among tasks.
+format a large file is shared among tasks. Beside it, ``<name>.prj`` may declare its coordinate system, and
+``<name>.cpg`` the code page of a CSV layer that is not UTF-8.
 """
 
 from __future__ import annotations
@@ -15,19 +16,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from landbase.functions.columns import computed, named
+from landbase.functions.numbers import count_sum
 from landbase.functions.projection import grid_of
-from landbase.functions.shape_formats import from_geojson, from_wkb, from_wkt, srid_of_wkt
+from landbase.functions.shape_formats import from_geojson, from_wkb, from_wkt, srid_of_wkt, wkb_of_hex
 from landbase.operators.skew import lookup_join
+from landbase.sources.code_pages import CodePage
 from landbase.sources.coordinate_systems import (
     CoordinateSystemError,
     declared_epsg,
-    read_geoparquet_system,
+    read_geoparquet_systems,
     read_projection_file,
 )
 from landbase.sources.csv_layers import scan_csv
 from landbase.sources.feature_collections import scan_collections
 from landbase.sources.file_order import PLACE, number_in_file_order, place_in_file, with_place
-from landbase.sources.folders import child, escape_glob, matching_paths
+from landbase.sources.folders import child, escape_glob, matching_paths, read_small_file
 from landbase.workspace import materialize_as_table, write_working_files
 
 log = logging.getLogger(__name__)
@@ -95,14 +98,14 @@ def open_spatial_layer(
     multi_line_csv: bool = True,
     fields_if_empty: Sequence[str] = (),
 ) -> SpatialLayer:
-    """Open a layer whose shapes are nested arrays, well-known text or binary, or GeoJSON geometry.
+    """Open a layer whose shapes are nested arrays, well-known text or binary (raw or hexadecimal), or GeoJSON.
 
     They become the shape column ``geometry_field``, and GeoJSON properties text columns. Text and binary are
     parsed once, into a working table. ``number_as`` adds a column that counts the rows in file order. GeoJSON
     without features names no fields, and gets ``fields_if_empty``.
 
-    A shape's coordinate system is the first that is given of: its own SRID or its collection's ``crs``, the
-    GeoParquet footer, and the file ``<layer>.prj``.
+    A shape's coordinate system is the first that is given of: its own SRID or its collection's ``crs``, its
+    file's GeoParquet footer, and the file ``<layer>.prj``.
     """
     rows, file_format = _scan(spark, data_dir, layer, multi_line_csv, is_placed=bool(number_as))
     declared, is_geojson = read_projection_file(spark, data_dir, layer), file_format.startswith("geojson")
@@ -112,20 +115,17 @@ def open_spatial_layer(
         as_stored = _numbered(rows, number_as).withColumn(UNREADABLE, F.expr("string(NULL)"))
         return SpatialLayer(layer, as_stored, _coded(spark, declared))
 
+    of_files = [declared]
     if form == "binary" and file_format == "parquet":
-        declared = read_geoparquet_system(rows, geometry_field) or declared
+        of_files = [wording or declared for wording in read_geoparquet_systems(rows, geometry_field)]
     shaped = _with_parsed_shapes(rows, given_field, form)
-    found = (
-        shaped.groupBy(F.coalesce("_crs", F.lit(declared)).alias("wording"))
-        .agg(F.count(UNREADABLE).alias("n_unreadable"))
-        .groupBy(declared_epsg("wording").alias("epsg"))
-        .agg(*named(wording="min(wording)", n_unreadable="sum(n_unreadable)"))
-        .take(_EXAMPLES_SHOWN)
-    )
+    found = _declared_systems(shaped, given_field, of_files).take(_EXAMPLES_SHOWN)
     rows = _numbered(shaped.drop("_crs"), number_as)
     if is_geojson:
         rows = _unpack_properties(rows.withColumnRenamed(given_field, geometry_field), fields_if_empty)
-    systems = {row.epsg: row.wording for row in found} or _coded(spark, declared)
+    # A row without a shape has no SRID either, and needs none.
+    in_use = [row for row in found if row.n_shapes] or found
+    systems = {row.epsg: row.wording for row in in_use} or _coded(spark, of_files[0])
     return SpatialLayer(layer, rows, systems, sum(row.n_unreadable for row in found), is_export=bool(found))
 
 
@@ -196,6 +196,11 @@ def locate_layer(spark: SparkSession, data_dir: str, layer: str) -> tuple[str, s
     raise FileNotFoundError(f"No layer '{layer}' in {data_dir} (formats: {', '.join(FORMATS)})")
 
 
+def layer_files(spark: SparkSession, data_dir: str, layer: str) -> list[str]:
+    """A layer's path, and those of the files that say how to read it."""
+    return [locate_layer(spark, data_dir, layer)[0], *matching_paths(spark, data_dir, layer + ".{prj,cpg}")]
+
+
 def _scan(
     spark: SparkSession, data_dir: str, layer: str, multi_line_csv: bool, is_placed: bool
 ) -> tuple[DataFrame, str]:
@@ -207,7 +212,7 @@ def _scan(
         features = spark.read.schema(_FEATURE).json(path, mode="FAILFAST")
         rows = with_place(features).withColumns(computed(_crs="string(NULL)"))
     elif file_format == "csv":
-        rows = scan_csv(spark, path, multi_line_csv)
+        rows = scan_csv(spark, path, multi_line_csv, CodePage.named(read_small_file(spark, data_dir, f"{layer}.cpg")))
     else:
         stored = spark.read.format(file_format).load(path)
         return (with_place(stored) if is_placed else stored), file_format
@@ -244,9 +249,39 @@ def _with_parsed_shapes(rows: DataFrame, field: str, form: str) -> DataFrame:
     unreadable = f"if(shape IS NULL AND btrim({as_text}) != '', {as_text}, NULL)"
     fields = [F.col("shape").alias(given) if place == given else place for place in positional.drop("_crs").columns]
     stored = materialize_as_table(parsed.select(*fields, "_crs", *named(unreadable=unreadable)))
+    if form == "string":
+        stored = _with_hexadecimal_shapes(stored, given)
     return stored.toDF(*names, "_crs", UNREADABLE)
 
 
+def _with_hexadecimal_shapes(stored: DataFrame, field: str) -> DataFrame:
+    """Try as binary what was ``unreadable`` as text. This way a layer of plain text never needs Python workers."""
+    binary = wkb_of_hex("unreadable")
+    if stored.where(binary.isNotNull()).isEmpty():
+        return stored
+    parts = {
+        field: f"coalesce({field}, own.shape)",
+        "_crs": "coalesce(_crs, 'EPSG:' || nullifzero(own.srid))",
+        "unreadable": "if(own.shape IS NULL, unreadable, NULL)",
+    }
+    return materialize_as_table(stored.withColumn("own", from_wkb(binary)).withColumns(computed(**parts)).drop("own"))
+
+
+def _declared_systems(shaped: DataFrame, field: str, of_files: list[str | None]) -> DataFrame:
+    """Each ``epsg`` with a ``wording``, ``n_shapes`` and ``n_unreadable``. Rows that declare none have the files'."""
+    positional = shaped.toDF(*(f"_{place}" for place in range(len(shaped.columns) - 2)), "_crs", UNREADABLE)
+    counts = named(n_shapes=f"count(_{shaped.columns.index(field)})", n_unreadable=f"count({UNREADABLE})")
+    wordings = F.when(F.isnull("_crs"), F.lit(of_files).cast("array<string>")).otherwise(F.array("_crs"))
+    counted_once = count_sum("n_unreadable", where="number = 0")
+    return (
+        positional.groupBy("_crs")
+        .agg(*counts)
+        .select("*", F.posexplode(wordings).alias("number", "wording"))
+        .groupBy(declared_epsg("wording").alias("epsg"))
+        .agg(*named(wording="min(wording)", n_shapes="sum(n_shapes)", n_unreadable=counted_once))
+    )
+
+
 def _coded(spark: SparkSession, declared: str | None) -> dict[int | None, str | None]:
     if declared is None:
         return {None: None}

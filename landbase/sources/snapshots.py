@@ -65,7 +65,8 @@ def snapshot_parts(spark: SparkSession, data_dir: str, source: RegistrySource) -
 
     There are none unless both layers are from one snapshot and the settings read them by their standard fields.
     """
-    unrelated = ("name", "edition", "epsg", "class_table", "eligible_classes", "holding_key_type", "multi_line_csv")
+    unrelated = ("name", "edition", "epsg", "class_table", "eligible_classes", "holding_key_type")
+    unrelated += ("multi_line_csv", "decimal_comma")
     if source != replace(REGISTRY, **{name: getattr(source, name) for name in unrelated}):
         return []
     parcels = BucketedTable.find(spark, child(data_dir, PARCELS))
