@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landbase.functions.bands import bands
 from landbase.functions.columns import computed, named, record
 from landbase.functions.faults import shape_faults
 from landbase.functions.numbers import count_sum, exact_sum
 from landbase.functions.projection import CoordinateSystem
-from landbase.functions.shapes import bounds, contains, reproject
+from landbase.functions.shapes import contains, reproject
 from landbase.functions.trapezoids import (
     clip_trapezoid,
     shared_area,
@@ -108,16 +109,19 @@ def greenhouse_overlay(
 
 
 def points_in_shapes(points: DataFrame, layer: DataFrame, crs: CoordinateSystem) -> DataFrame:
-    """Each distinct ``lon``, ``lat`` beside the rows of a layer whose sound shape contains it."""
+    """Each distinct ``lon``, ``lat`` beside the rows of a layer whose sound shape contains it.
+
+    A point meets only the band of a shape that lies at its latitude, so an intricate shape is never copied whole.
+    """
     attributes = layer.drop("geom").columns
     point_box = record(xmin="lon", ymin="lat", xmax="lon", ymax="lat")
-    in_degrees = layer.select(*attributes, *named(faults=shape_faults("geom"), geom=reproject("geom", crs)))
-    spots, shapes = materialize_all(
+    banded = layer.select(*attributes, *named(faults=shape_faults("geom"), bands=bands(reproject("geom", crs))))
+    spots, sound = materialize_all(
         points.select("lon", "lat").distinct().withColumn("box", point_box),
-        in_degrees.withColumn("box", bounds("geom")),
+        banded.select(*attributes, F.expr("inline(if(size(faults) = 0, bands, NULL))")),
     )
-    sound = shapes.where("size(faults) = 0 AND box IS NOT NULL").drop("faults")
-    inside = meeting_boxes(spots, sound, CELL_DEGREES).where(contains("right.geom", "left.lon", "left.lat"))
+    met = meeting_boxes(spots, sound, CELL_DEGREES).where("left.lat < right.box.ymax")
+    inside = met.where(contains("right.geom", "left.lon", "left.lat"))
     return inside.select("left.lon", "left.lat", *(f"right.{name}" for name in attributes))
 
 

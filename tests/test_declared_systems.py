@@ -100,7 +100,8 @@ def test_a_database_dump_with_hexadecimal_shapes_gives_the_seats_of_its_parquet_
 
 def test_text_and_hexadecimal_shapes_may_share_a_column(spark, tmp_path):
     digits = as_wkb(TRIANGLE).hex()
-    readable, broken = [f"POLYGON (({CORNERS}))", digits, f"\\x{digits}", f" 0x{digits} "], [digits[:-2], digits[:-1], "0"]
+    readable = [f"POLYGON (({CORNERS}))", digits, f"\\x{digits}", f" 0x{digits} "]
+    broken = [digits[:-2], digits[:-1], "0"]
     layer = open_spatial_layer(spark, wkt_registry(tmp_path, GRID, readable + broken), "parcels", number_as="number")
     found = layer.rows.orderBy("number").select("geom", UNREADABLE).collect()
     assert found == [([[TRIANGLE]], None)] * len(readable) + [(None, text) for text in broken]

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import random
+from itertools import product
 
 import pytest
 
+from landbase.functions.bands import bands
 from landbase.functions.shapes import SHAPE_TYPE
 from landbase.operators.boxes import CELL_M, meeting_boxes
-from landbase.operators.overlay import Footprints, parcel_overlaps
+from landbase.operators.overlay import Footprints, parcel_overlaps, points_in_shapes
 from tests.support.compare import rows
 from tests.support.tables import rectangle
 
@@ -35,3 +38,47 @@ def test_intricate_shapes_share_their_true_area_and_compare_only_nearby_trapezoi
     assert areas == pytest.approx([2_000, math.pi * RADIUS_M**2, math.pi * RADIUS_M**2], rel=1e-5)
     met = meeting_boxes(footprints.slabs, footprints.slabs, CELL_M).where("left.shape_id < right.shape_id")
     assert met.selectExpr("sum(size(left.pieces) * size(right.pieces))").first()[0] < 100 * N_VERTICES
+
+
+def is_inside(shape: list | None, x: float, y: float) -> bool:
+    def in_ring(ring: list) -> bool:
+        edges = ((a, b) for a, b in zip(ring, ring[1:] + ring[:1], strict=True) if (a[1] > y) != (b[1] > y))
+        return sum(x - a[0] < (y - a[1]) * (b[0] - a[0]) / (b[1] - a[1]) for a, b in edges) % 2 == 1
+
+    return any(rings and in_ring(rings[0]) and not any(map(in_ring, rings[1:])) for rings in shape or ())
+
+
+def bands_of(spark, shapes: list) -> list[list[dict]]:
+    table = spark.createDataFrame([(shape,) for shape in shapes], f"geom {SHAPE_TYPE}").coalesce(1)
+    return table.select(bands("geom")).toArrow()[0].to_pylist()
+
+
+def test_a_point_lies_in_one_band_if_it_lies_in_the_shape_and_otherwise_in_none(spark):
+    chance = random.Random(1)
+
+    def ring() -> list:
+        bottom = chance.randrange(12)
+        return [[float(chance.randrange(9)), float(bottom + chance.randrange(7))] for _ in range(chance.randrange(60))]
+
+    shapes = [[[ring() for _ in range(chance.randrange(4))] for _ in range(chance.randrange(4))] for _ in range(60)]
+    found = bands_of(spark, [None, *shapes])[1:]
+    for (shape, own), x, y in product(zip(shapes, found, strict=True), range(17), range(37)):
+        at_height = [band for band in own if band["box"]["ymin"] <= y / 2 < band["box"]["ymax"]]
+        met = [band["geom"] for band in at_height if band["box"]["xmin"] <= x / 2 <= band["box"]["xmax"]]
+        assert sum(is_inside(band, x / 2, y / 2) for band in met) == is_inside(shape, x / 2, y / 2)
+    assert max(map(len, found)) > 3
+    assert bands_of(spark, [None, [], [[[[0.0, math.nan], [1.0, 1.0]]]], [[[[0.0, 1.0]]]]]) == [[]] * 4
+
+
+def test_bands_are_small_and_those_of_a_comb_add_up_to_a_few_times_its_size(spark):
+    comb = [[[[float(n), (n + 1.0) * (-1) ** n] for n in range(N_VERTICES)]]]
+    of_disc, of_comb = ([len(band["geom"][0][0]) for band in own] for own in bands_of(spark, [disc(0, 0), comb]))
+    assert max(of_disc) < 40 and sum(of_comb) < 4 * N_VERTICES
+
+
+def test_points_are_found_in_an_intricate_shape_but_not_in_its_hole(spark):
+    shell, hole = ([[x * scale, y * scale] for x, y in disc(0, 0)[0][0]] for scale in (1e-5, 0.5e-5))
+    layer = spark.createDataFrame([(1, [[shell, hole]]), (2, None)], f"objectid bigint, geom {SHAPE_TYPE}")
+    spots = [(x * 1.7e-4, y * 1.7e-4) for x, y in product(range(-30, 30), repeat=2)]
+    found = points_in_shapes(spark.createDataFrame(spots * 2, "lon double, lat double"), layer, 4326)
+    assert sorted(rows(found)) == [(*spot, 1) for spot in spots if 0.002 < math.hypot(*spot) < 0.004]
