@@ -3,6 +3,8 @@
 Every element subtree is hashed, Spark counts on how many pages of its host each one stands, and those
 that recur are deleted. That finds menus, notices and footers whatever they are called. What cannot
 recur, such as readers' comments or the menu of a host with one page, goes by what the markup declares.
+
+A page is parsed once, into its texts and the hashed elements around them. No markup is stored or shuffled.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ from landbase.llm.urls import host_of
 from landbase.operators.skew import broadcast_if_small, lookup_join
 from landbase.workspace import materialize_as_table
 
-_HASHED = pa.schema({"host": pa.string(), "page": pa.int64(), "article": pa.int64(), "subtrees": pa.list_(pa.int64())})
+_IDENTITY = {"page_id": pa.int64(), "url": pa.string(), "host": pa.string(), "page": pa.int64()}
+_PARSED = pa.schema(_IDENTITY | {"article": pa.int64(), "subtrees": pa.list_(pa.int64()), "packed": pa.binary()})
 _EXTRACTED = pa.schema(
     {"page_id": pa.int64(), "url": pa.string(), "text": pa.string()}
     | dict.fromkeys(("n_chars", "n_template_chars"), pa.int64())
@@ -51,7 +54,7 @@ class Recurrence:
 
 def learn_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
     """One row per ``host`` and recurring ``subtree``, with its ``n_pages`` and its ``Spread`` as ``spread``."""
-    return _learnt(_hashed(pages), recurrence)
+    return _learnt(_parsed(pages), recurrence)
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -64,28 +67,24 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     host has no template. Every row gives one row, also if it is repeated, and an empty table none; other columns
     are ignored. A very long page is read whole. If two blocks tie for most text, the first is the article.
     """
-    return _extracted(pages, _hashed(pages), templates)
+    return _extracted(materialize_as_table(_parsed(pages)), templates)
 
 
 def remove_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
-    """``extract_main_text`` with the templates of these same pages, which are hashed only once."""
-    hashed = materialize_as_table(_hashed(pages))
-    return _extracted(pages, hashed, _learnt(hashed, recurrence))
+    """``extract_main_text`` with the templates of these same pages, which are parsed only once."""
+    parsed = materialize_as_table(_parsed(pages))
+    return _extracted(parsed, _learnt(parsed, recurrence))
 
 
-def _with_host(pages: DataFrame) -> DataFrame:
+def _parsed(pages: DataFrame) -> DataFrame:
     url, html = "make_valid_utf8(url)", "coalesce(make_valid_utf8(html), '')"
     pages = pages.select(*named(page_id="bigint(page_id)", url=url, host=host_of(url), html=html))
-    return pages.withColumn("page", F.xxhash64("host", "html"))
-
-
-def _hashed(pages: DataFrame) -> DataFrame:
-    hosted = _with_host(pages).where("host IS NOT NULL").select("host", "page", "html")
-    return hosted.mapInArrow(_hash_pages, from_arrow_schema(_HASHED))
+    return pages.withColumn("page", F.xxhash64("host", "html")).mapInArrow(_parse_pages, from_arrow_schema(_PARSED))
 
 
-def _learnt(hashed: DataFrame, recurrence: Recurrence) -> DataFrame:
-    distinct = materialize_as_table(hashed.groupBy("host", "article").agg(F.max("subtrees").alias("subtrees")))
+def _learnt(parsed: DataFrame, recurrence: Recurrence) -> DataFrame:
+    hosted = parsed.where("host IS NOT NULL")
+    distinct = materialize_as_table(hosted.groupBy("host", "article").agg(F.max("subtrees").alias("subtrees")))
     hosts = distinct.groupBy("host").agg(*named(host_pages="count(*)"))
     counts = distinct.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
     recurring = lookup_join(counts.where(f"count >= {recurrence.min_pages}"), hosts, ["host"]).where(
@@ -100,31 +99,33 @@ def _learnt(hashed: DataFrame, recurrence: Recurrence) -> DataFrame:
     return recurring.select("host", "subtree", *named(n_pages="count", spread=spread))
 
 
-def _extracted(pages: DataFrame, hashed: DataFrame, templates: DataFrame) -> DataFrame:
+def _extracted(parsed: DataFrame, templates: DataFrame) -> DataFrame:
     """A page gets only those of its host's subtrees that it has itself, so a template may be of any size."""
     templates = broadcast_if_small(materialize_as_table(templates), "64 + 2 * octet_length(host)")
-    subtrees = hashed.select("host", "page", F.explode("subtrees").alias("subtree"))
+    subtrees = parsed.select("host", "page", F.explode("subtrees").alias("subtree"))
     own = lookup_join(subtrees, templates, ["host", "subtree"], "inner").groupBy("page")
     found = own.agg(*named(own="collect_set(struct(subtree, spread))")).select("page", "own.subtree", "own.spread")
     found = broadcast_if_small(materialize_as_table(found), "64 + 12 * size(subtree)")
-    return lookup_join(_with_host(pages), found, ["page"]).mapInArrow(_extract_pages, from_arrow_schema(_EXTRACTED))
+    pages = parsed.select("page_id", "url", "page", "packed")
+    return lookup_join(pages, found, ["page"]).mapInArrow(_extract_pages, from_arrow_schema(_EXTRACTED))
 
 
-def _hash_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, _PAGES_PER_BATCH):
-        articles, subtrees = [], []
+        articles, subtrees, packed = [], [], []
         for page in map(Page.of, batch["html"].to_pylist()):
             articles.append(digest_of(main_text(page, {})[0]))
             subtrees.append(sorted(page.digests()))
-        yield pa.record_batch([batch["host"], batch["page"], articles, subtrees], schema=_HASHED)
+            packed.append(page.packed())
+        yield pa.record_batch([*(batch[name] for name in _IDENTITY), articles, subtrees, packed], schema=_PARSED)
 
 
 def _extract_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, _PAGES_PER_BATCH):
-        rows = zip(*(batch[name].to_pylist() for name in ("html", "subtree", "spread")), strict=True)
+        rows = zip(*(batch[name].to_pylist() for name in ("packed", "subtree", "spread")), strict=True)
         extracted = [
-            main_text(Page.of(html), dict(zip(subtrees or (), spreads or (), strict=True)))
-            for html, subtrees, spreads in rows
+            main_text(Page.unpacked(packed), dict(zip(subtrees or (), spreads or (), strict=True)))
+            for packed, subtrees, spreads in rows
         ]
         texts, n_template_chars = map(list, zip(*extracted, strict=True))
         columns = [batch["page_id"], batch["url"], texts, [len(text) for text in texts], n_template_chars]
