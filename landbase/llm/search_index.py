@@ -21,7 +21,7 @@ from landbase.functions.columns import named
 from landbase.llm.arrays import in_slices, portions, tally
 from landbase.llm.frames import texts_of
 from landbase.llm.postings import DOCUMENT_BITS, SHARD, Postings
-from landbase.llm.words import Words, is_alphanumeric
+from landbase.llm.words import WordHashes, is_alphanumeric
 from landbase.sources.folders import child
 
 # A shard is closed once it has so many documents, and the last portion may add as many again.
@@ -91,7 +91,7 @@ class SearchIndex:
 
 def count_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each text's number of words and of distinct terms, then those terms and their frequencies."""
-    words = Words.of(pc.utf8_lower(texts), is_alphanumeric)
+    words = WordHashes.of(pc.utf8_lower(texts), is_alphanumeric)
     terms, frequencies, bounds = tally(words.hashes.view(np.int64), words.bounds)
     return words.counts, np.diff(bounds), terms, frequencies.astype("<u4")
 

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from landbase.llm import stretches
 from landbase.llm.partenum import ShingleSets
+from landbase.llm.search_index import count_terms
 from landbase.llm.words import WordHashes, Words, is_alphanumeric, is_not_space
 from tests.llm.support import prose, words_of
 from tests.llm.test_vocabulary import FILES, TRICKY, encoded, encoder, whole
@@ -46,9 +47,10 @@ def test_no_shingle_is_lost_at_a_cut(texts, length, n):
     assert sizes.tolist() == list(map(len, sets))
 
 
-@pytest.mark.parametrize("result", ["shingles", "tokens"])
+@pytest.mark.parametrize("result", ["shingles", "terms", "tokens"])
 def test_a_very_long_text_takes_few_bytes_per_character(result):
-    work = partial(ShingleSets.of, n_words=4) if result == "shingles" else encoder(FILES[0]).encode
+    kinds = {"shingles": partial(ShingleSets.of, n_words=4), "terms": count_terms, "tokens": encoder(FILES[0]).encode}
+    work = kinds[result]
     passage = prose(1, 20_000) + " "
     work(pa.array([passage]))
     texts = pa.array([passage * 150])
