@@ -14,11 +14,15 @@ from landbase.functions.columns import computed, named, quoted
 from landbase.llm.frames import WHOLE_TEXT, let
 from landbase.llm.markers import require_distinguishable
 from landbase.llm.reply_trees import MESSAGE, best_branches
+from landbase.operators.ordering import OrderedGroups
 from landbase.operators.skew import broadcast_if_small, hot_keys, lookup_join, rows_per_task
 
 _USUAL_ROLES = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[REPLY]", "</s>")}
 _BYTES_PER_CODE_POINT = 4
 
+_CONVERSATION, _TURN_ORDER = ["tree_id", "branch"], ["depth", "role", "text"]
+_TURN_CHARS = "length(opening) + length(text) + length(closing)"
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -114,14 +118,47 @@ def format_branches(messages: DataFrame, branches: DataFrame, template: ChatTemp
     Messages have ``tree_id``, ``message_id``, ``role`` and ``text``; other columns are ignored. A span has its
     ``start`` and exclusive ``end`` in code points. A null role or text is empty. Rows that share a message id,
     repeated ones too, are all kept, as consecutive turns in the order of role and text. A very long text is
-    kept whole, but a conversation is one row and must fit in a task. An empty table gives an empty one.
+    kept whole. A conversation is one row; ``format_in_parts`` takes those that no task can hold. An empty table
+    gives an empty one.
     """
+    return _joined(_marked(_on_branches(messages, branches), template), _CONVERSATION, template)
+
+
+def format_in_parts(
+    messages: DataFrame, branches: DataFrame, part_chars: int, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
+    """Like ``format_branches``, but with a row for each ``part`` of a conversation, which may be of any length.
+
+    Part n has the turns that begin in the n-th stretch of ``part_chars`` code points, counted from 0. No turn is
+    cut, so a part exceeds that length by less than its last turn, and numbers are skipped after a very long one.
+    Each part starts like a conversation, and has its own ``loss_spans``. Many tasks share a long conversation,
+    also if it is one message repeated.
+    """
+    if part_chars < 1:
+        raise ValueError("A part has at least one character")
+    places = branches.select(*MESSAGE, "branch", "branch_score", "depth").hint("merge")
+    turns = _marked(lookup_join(_texts(messages), places, MESSAGE, "inner"), template)
+    # Only equal turns tie, so it does not matter which copy gets which number.
+    copies = turns.withColumn("copy", F.monotonically_increasing_id())
+    in_order = OrderedGroups.of(copies, _CONVERSATION, [*_TURN_ORDER, "copy"])
+    measured = in_order.running_total("n_chars", F.expr(_TURN_CHARS)).rows()
+    parted = measured.withColumns(computed(part=f"(n_chars - ({_TURN_CHARS})) div {part_chars}"))
+    return _joined(parted, [*_CONVERSATION, "part"], template)
+
+
+def _texts(messages: DataFrame) -> DataFrame:
+    return messages.select(*MESSAGE, *named(role="coalesce(make_valid_utf8(role), '')", text=WHOLE_TEXT))
+
+
+def _marked(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     opening, closing = template.around_turn("role")
-    turns = _on_branches(messages, branches).withColumns(
-        computed(opening=opening, text=template.escaped("text"), closing=closing)
-    )
-    in_order = Window.partitionBy("tree_id", "branch").orderBy("depth", "role", "text")
-    length_so_far = F.sum(F.expr("length(opening) + length(text) + length(closing)"))
+    return turns.withColumns(computed(opening=opening, text=template.escaped("text"), closing=closing))
+
+
+def _joined(turns: DataFrame, keys: Sequence[str], template: ChatTemplate) -> DataFrame:
+    """The marked turns that share the keys as one text, with the spans of its loss mask."""
+    in_order = Window.partitionBy(*keys).orderBy(*_TURN_ORDER)
+    length_so_far = F.sum(F.expr(_TURN_CHARS))
     end = len(template.begin) + length_so_far.over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     span = F.struct(
         *named(
@@ -133,7 +170,7 @@ def format_branches(messages: DataFrame, branches: DataFrame, template: ChatTemp
         "span", F.when(F.col("role").isin(*template.trained_roles), span)
     )
     pieces = "sort_array(collect_list((turn_end, concat(opening, text, closing) AS piece))).piece"
-    return placed.groupBy("tree_id", "branch", "branch_score").agg(
+    return placed.groupBy(*keys, "branch_score").agg(
         *named(
             formatted=f"{quoted(template.begin)} || array_join({pieces}, '')",
             loss_spans="sort_array(collect_list(span))",
@@ -147,7 +184,7 @@ def _on_branches(messages: DataFrame, branches: DataFrame) -> DataFrame:
     A join would shuffle the texts by message, and then again by conversation. Here they travel once, beside the
     branches of their tree. Those of a large tree are first thinned to the chosen ones, by many tasks.
     """
-    texts = messages.select(*MESSAGE, *named(role="coalesce(make_valid_utf8(role), '')", text=WHOLE_TEXT))
+    texts = _texts(messages)
     large = hot_keys(texts, "tree_id", rows_per_task(texts))
     if not large.isEmpty():
         large = broadcast_if_small(large, "64 + coalesce(octet_length(string(tree_id)), 0)")

@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 
 from landbase.llm import jobs
-from landbase.llm.chat_format import ChatTemplate, format_branches, format_reply_trees
+from landbase.llm.chat_format import ChatTemplate, format_branches, format_in_parts, format_reply_trees
 from landbase.llm.reply_trees import best_branches, root_to_leaf_paths
 from tests.llm.support import ODD_TEXTS, frame, plan_of, prose, records, with_clashes
 from tests.support.compare import assert_same_rows, rows
@@ -87,6 +87,27 @@ def test_no_text_can_forge_a_turn_and_the_mask_covers_the_answers(spark, templat
     assert all(chat["formatted"].endswith(opening, 0, span["start"]) for span in chat["loss_spans"])
 
 
+@pytest.mark.usefixtures("tiny_tasks")
+def test_a_long_conversation_is_cut_between_turns_and_no_turn_is_lost(spark):
+    turns = [(n, ["user", "assistant"][n % 2], text) for n, text in enumerate([*ODD_TEXTS[:9], prose(1, 300)] * 4)]
+    turns += [(40, "assistant", "again")] * 30
+    places = [(None, branch, 0.0, n, n) for branch, length in ((1, 41), (2, 3)) for n in range(length)]
+    expected = defaultdict(list)
+    for branch, own in ((1, turns), (2, turns[:3])):
+        n_chars = 0
+        for _, role, text in own:
+            expected[branch, n_chars // 100].append({"role": role, "text": text or ""})
+            n_chars += len(text or "") + len("[INST][/INST]" if role == "user" else "[REPLY]</s>")
+
+    template = ChatTemplate()
+    messages = frame(spark, MESSAGES, [(None, n, None, None, role, text) for n, role, text in turns[::-1]])
+    parts = format_in_parts(with_clashes(messages, "part", "copy"), frame(spark, BRANCHES, places), 100)
+    found = records(parts.withColumns({"turns": template.turns(), "trained": template.masked_texts()}))
+    assert sorted(((part["branch"], part["part"]), part["turns"]) for part in found) == sorted(expected.items())
+    assert all(part["trained"] == [t["text"] for t in part["turns"] if t["role"] == "assistant"] for part in found)
+    assert "Python" not in plan_of(parts)
+
+
 def test_report_keeps_every_row_of_a_conversation_in_the_order_of_its_turns(spark):
     conversations = {
         1: [(-5, "system", "be brief"), *[(3, "assistant", "b")] * 2, (3, "user", "a"), (None, None, None)],
@@ -108,6 +129,7 @@ def test_report_keeps_every_row_of_a_conversation_in_the_order_of_its_turns(spar
 
 def test_no_messages(spark):
     assert records(format_reply_trees(frame(spark, MESSAGES, []))) == []
+    assert records(format_in_parts(frame(spark, MESSAGES, []), frame(spark, BRANCHES, []), 10)) == []
     assert records(jobs.chat_report(frame(spark, TURNS, []))) == []
 
 
