@@ -7,14 +7,12 @@ parent, stray end tags are ignored, and no input is an error.
 from __future__ import annotations
 
 import html
-import marshal
 import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from hashlib import blake2b
 from itertools import accumulate
-from operator import attrgetter
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -51,11 +49,6 @@ _NEUTRAL_WORDS = frozenset(
     "area bar block bottom box buttons left links list reader right section site slot thread top user widget".split()
 )
 
-# What a packed page keeps of an element, beside the number of its block.
-_PACKED = """tag role first last digest n_chars n_own_chars n_link_chars n_links is_header is_hidden is_comments
-    has_title has_heading_or_article mentions_furniture has_furniture_name has_furniture_class""".split()
-_packed_values = attrgetter(*_PACKED)
-
 
 class Element:
     """An element, which spans ``pieces[first:last]`` of its page. Only a block with text has a digest.
@@ -109,22 +102,6 @@ class Page:
         reader.close_through(reader.open[1])
         return cls(reader.pieces, reader.closed, reader.has_empty_article)
 
-    @classmethod
-    def unpacked(cls, data: bytes) -> Page:
-        """The page behind the result of ``packed``."""
-        pieces, described, blocks, has_empty_article = marshal.loads(data)
-        elements = [Element.__new__(Element) for _ in described]
-        for element, values, block in zip(elements, described, blocks, strict=True):
-            element.__dict__ = dict(zip(_PACKED, values, strict=True))
-            element.block = None if block is None else elements[block]
-        return cls(pieces, elements, has_empty_article)
-
-    def packed(self) -> bytes:
-        """The page without its markup, for a later step of the same job, which then need not parse or hash it."""
-        numbers = {element: number for number, element in enumerate(self.elements)}
-        blocks = [numbers.get(element.block) for element in self.elements]
-        return marshal.dumps((self.pieces, list(map(_packed_values, self.elements)), blocks, self.has_empty_article))
-
     def digests(self) -> set[int]:
         """The distinct hashes of its subtrees. They cover tags and text, but no attributes."""
         return {element.digest for element in self.elements} - {None}

@@ -22,8 +22,6 @@ from tests.support.compare import assert_same_rows, by_key
 from tests.support.settings import spark_settings
 
 PAGES = "page_id bigint, url string, html string"
-MARKUP = [*"<p> </p> <div> </div> <a> </a> <h1> <main> <article> </article> <header> <nav> <b> x yy".split(), " z "]
-MARKUP += ["<div class=comments>", "<div id=sidebar>", "<div class=has-menu>", "<p hidden>", "<div role=main>"]
 
 
 def alone(markup: str) -> str:
@@ -78,19 +76,6 @@ def test_any_markup_gives_trimmed_lines(pieces):
     assert not text or all(line and line == line.strip() for line in text.split("\n"))
 
 
-@settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from(MARKUP), max_size=40), st.randoms())
-def test_a_packed_page_gives_the_text_of_the_parsed_one(pieces, chance):
-    page = Page.of("".join(pieces))
-    spreads = {digest: chance.randint(1, 3) for digest in sorted(page.digests()) if chance.random() < 0.4}
-    assert main_text(Page.unpacked(page.packed()), spreads) == main_text(page, spreads)
-
-
-def test_scripts_and_attributes_are_not_packed():
-    markup = f'<script>{"track();" * 5_000}</script><p data-state="{"x" * 5_000}">story</p>'
-    assert len(Page.of(markup).packed()) < 300
-
-
 @pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
 def test_recurring_subtrees_go_and_articles_stay(spark, broadcast_bytes):
     # A third of the pages are copies of one article, and a third of the others quote one line.
