@@ -45,7 +45,9 @@ def search(index: SearchIndex, queries: DataFrame, k: int = 10, terms_per_block:
     if k < 1 or terms_per_block < 1:
         raise ValueError("k and the size of a block must be positive")
     spark = queries.sparkSession
-    n_tasks = max(index.shards.count() // _SHARDS_PER_TASK, spark.sparkContext.defaultParallelism)
+    # Whole waves of tasks, as every block waits for its last one.
+    n_cores = spark.sparkContext.defaultParallelism
+    n_tasks = n_cores * max(index.shards.count() // (_SHARDS_PER_TASK * n_cores), 1)
     paged = index.shards.coalesce(n_tasks).selectExpr(*PER_DOCUMENT, "posexplode(pages) AS (page_no, page)")
     # Empty lists and not nulls, a run of which takes Spark quadratic time to write to Arrow.
     pages = paged.select(*named(**{name: f"if(page_no = 0, {name}, array())" for name in PER_DOCUMENT}), "page.*")

@@ -8,21 +8,22 @@ scored for pivots alone, whatever the length of the list.
 Moving one cursor at a time would spend all its time in the Python interpreter, so the bounds of a shard's
 documents are added up as arrays, for some dozens of queries at once. Each list adds its block maximum to the
 documents that a cursor on it would stop at. Nearly all queries walk the same few long lists, so those are walked
-once per shard, into a table of a fixed size. Pivots are taken best first, so the thresholds rise early.
+once per shard, into a table of a fixed size. The others are walked query by query, and each query's pivots are
+picked while its stops are still in the processor's cache. They are taken best first, so the thresholds rise early.
 
 Scores are whole multiples of ``SCORE_UNIT``. Their sums are exact in any order, so a document has the
-same score in every shard, and no bound can fall short through rounding.
+same score in every shard. Bounds are summed in single precision, and the thresholds allow for what that loses.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from landbase.llm.arrays import bounds_of, owners, places_in, ranges, run_bounds, runs_within
+from landbase.llm.arrays import bounds_of, owners, places_in, ranges, run_bounds
 from landbase.llm.postings import LEVELS, Postings, as_binaries, saturation
 
 SCORE_UNIT = 2.0**-24
@@ -31,11 +32,18 @@ SCORE_UNIT = 2.0**-24
 _LONG_LIST_SHARE = 1 / 16
 _LONG_LIST_CELLS = 1 << 22
 
-# How many bounds and cursor stops the queries that are searched together may have.
-_STOPS_AT_ONCE = 1 << 20
+# How many bounds the queries that are searched together may have, and how many postings they may look up in a turn.
+_BOUNDS_AT_ONCE = 1 << 19
+_LOOKUPS_AT_ONCE = 1 << 20
 
-# The long lists' bounds are summed in single precision, which may lose this share for each term.
+# The share that a bound may lose for each of its terms, and how often each has been rounded before it is added.
 _ROUNDING = 2.0**-23
+_EARLIER_ROUNDINGS = 4
+
+_STOP = np.dtype([("document", np.int32), ("maximum", np.float32)])
+
+# Query by query: its number, the number of its first stop among those of all, and the documents that it stops at.
+_Walk = Iterator[tuple[int, int, np.ndarray]]
 
 
 class QueryTerms(NamedTuple):
@@ -49,6 +57,10 @@ class QueryTerms(NamedTuple):
         """Some of the terms."""
         return QueryTerms(*(values[places] for values in self))
 
+    def where(self, is_kept: np.ndarray) -> QueryTerms:
+        """The terms that a mask keeps."""
+        return self.at(np.flatnonzero(is_kept))
+
 
 class TopK:
     """The best documents of one query so far. Of equal scores, the smaller ``doc_id`` is better."""
@@ -82,80 +94,100 @@ class ShardSearch:
         self._list_of_term[found] = lists
         self._peaks = np.zeros(len(sizes))
         self._peaks[lists] = peaks[found] / SCORE_UNIT
-        self._per_level = np.ceil(self._peaks / LEVELS) + 1
+        per_level = (np.ceil(self._peaks / LEVELS) + 1).astype(np.float32)
 
         self._starts = bounds_of(sizes)
-        maxima = postings.block_maxima[np.cumsum(postings.opens_block(), dtype=np.int32) - 1]
+        stops = np.empty(len(documents), _STOP)
+        maxima = np.repeat(per_level, sizes)
+        maxima *= postings.block_maxima[np.cumsum(postings.opens_block(), dtype=np.int32) - 1]
+        stops["document"], stops["maximum"] = documents, maxima
         self._list_maxima = np.maximum.reduceat(maxima, self._starts[:-1])
-        self._stops = as_binaries(np.column_stack([documents, maxima]).view("<u4").ravel(), self._starts)
+        self._stops = np.empty(len(sizes), object)
+        self._stops[lists] = as_binaries(stops.view(np.uint64), self._starts).take(lists).to_numpy(zero_copy_only=False)
 
         n_documents = len(postings.doc_ids)
         long = lists[sizes[lists] >= _LONG_LIST_SHARE * n_documents]
         long = long[np.argsort(-sizes[long])[: _LONG_LIST_CELLS // n_documents]]
         self._long_number = np.full(len(sizes), -1, np.int32)
         self._long_number[long] = np.arange(len(long))
-        own = ranges(self._starts[long], sizes[long])
-        cells = documents[own], owners(bounds_of(sizes[long]))
-        self._long_maxima, self._skips = (np.zeros((n_documents, len(long)), kind) for kind in (np.float32, np.uint16))
-        self._long_maxima[cells], self._skips[cells] = maxima[own], ranges(1, sizes[long])
+        self._long_maxima, self._skips = (np.zeros((len(long), n_documents), kind) for kind in (np.float32, np.uint16))
+        for row, (first, end) in enumerate(zip(self._starts[long], self._starts[long + 1], strict=True)):
+            own = documents[first:end].astype(np.intp)
+            self._long_maxima[row][own], self._skips[row][own] = maxima[first:end], np.arange(1, len(own) + 1)
 
     def search(self, terms: QueryTerms, tops: Sequence[TopK]) -> None:
         """Offer every document that could enter a query's best. Terms are numbered as in the constructor."""
-        terms = terms._replace(number=self._list_of_term[terms.number])
-        terms = terms.at(terms.number >= 0)
-        most = np.bincount(terms.query, self._per_level_of(terms) * self._list_maxima[terms.number], len(tops))
-        terms = terms.at((most >= [top.threshold for top in tops])[terms.query])
-
-        walked = np.where(self._long_number < 0, self._postings.list_sizes, 1)[terms.number]
-        n_stops = np.bincount(terms.query, walked, len(tops)).astype(np.int64) + sum(self._skips.shape)
-        for first, end in runs_within(n_stops, _STOPS_AT_ONCE):
-            some = terms.at(slice(*np.searchsorted(terms.query, [first, end])))
-            self._search_together(some._replace(query=some.query - first), tops[first:end])
-
-    def _search_together(self, terms: QueryTerms, tops: Sequence[TopK]) -> None:
+        n_together = _BOUNDS_AT_ONCE // sum(self._skips.shape) + 1
+        bounds = np.empty((min(n_together, len(tops)), len(self._postings.doc_ids)), np.float32)
+        for first in range(0, len(tops), n_together):
+            own = tops[first : first + n_together]
+            some = terms.at(slice(*np.searchsorted(terms.query, [first, first + n_together])))
+            some = QueryTerms(some.query - first, self._list_of_term.take(some.number).astype(np.intp), some.weight)
+            self._search_together(some.where(some.number >= 0), own, bounds[: len(own)])
+
+    def _search_together(self, terms: QueryTerms, tops: Sequence[TopK], bounds: np.ndarray) -> None:
         """Terms are numbered by their lists here. A cell is the place of a query and a document among the bounds."""
-        n_documents, is_long = len(self._postings.doc_ids), self._long_number[terms.number] >= 0
-        long, short = terms.at(is_long), terms.at(~is_long)
-        stops, bounds = self._walk(long, short, len(tops))
-        n_at_once, most_at_once = 2 * tops[0].k, _STOPS_AT_ONCE // (len(long.query) + 1) + 1
-        while len(pivots := _best_pivots(bounds, tops, min(n_at_once, most_at_once))):
-            scores = self._from_long(long, pivots) + self._from_short(short, stops, pivots, bounds.size)
-            queries, documents = np.divmod(pivots, n_documents)
+        slack = (1 - _ROUNDING) ** (np.bincount(terms.query, minlength=len(tops)) + _EARLIER_ROUNDINGS)
+        needed = (slack * [top.threshold for top in tops]).astype(np.float32)
+        may_enter = np.bincount(terms.query, terms.weight * self._list_maxima[terms.number], len(tops)) >= needed
+        is_walked, is_long = may_enter[terms.query], self._long_number[terms.number] >= 0
+        long, short = terms.where(is_walked & is_long), terms.where(is_walked & ~is_long)
+        short = short.at(np.lexsort((short.weight != 1, short.query.astype(np.min_scalar_type(len(tops))))))
+        weights = np.zeros((len(tops), len(self._long_maxima)), np.float32)
+        weights[long.query, self._long_number[long.number]] = long.weight
+        np.matmul(weights, self._long_maxima, out=bounds)
+
+        firsts = bounds_of(self._postings.list_sizes[short.number])
+        n_at_once, most_at_once = 2 * tops[0].k, _LOOKUPS_AT_ONCE // (len(terms.query) + 1) + 1
+        unfinished, adding_to = np.flatnonzero(may_enter).tolist(), bounds
+        while unfinished:
+            walk = self._walk(short, firsts, unfinished, adding_to)
+            pivots, stops, unfinished = _best_pivots(walk, bounds, needed, min(n_at_once, most_at_once))
+            scores = self._from_long(long, pivots) + self._from_short(short, firsts, stops, pivots)
+            queries, documents = np.divmod(pivots, bounds.shape[1])
+            bounds[queries, documents], n_at_once, adding_to = 0, 8 * n_at_once, None
+            good = scores >= needed[queries]
+            queries, doc_ids, scores = queries[good], self._postings.doc_ids[documents[good]], scores[good]
             for first, end in pairwise(run_bounds(queries).tolist()):
-                tops[queries[first]].offer(self._postings.doc_ids[documents[first:end]], scores[first:end])
-            bounds[queries, documents], n_at_once = 0, 8 * n_at_once
-
-    def _walk(self, long: QueryTerms, short: QueryTerms, n_queries: int) -> tuple[np.ndarray, np.ndarray]:
-        """The cells at which the short lists stop, and for each query and document the sum of the block maxima."""
-        n_documents, n_long = self._long_maxima.shape
-        sizes = self._postings.list_sizes[short.number]
-        stored = np.frombuffer(self._stops.take(short.number).buffers()[2], "<u2", 2 * sizes.sum())
-        stops, added = np.repeat(short.query * n_documents, sizes), np.repeat(self._per_level_of(short), sizes)
-        stops += stored[::2]
-        added *= stored[1::2]
-
-        per_level = np.zeros((n_queries, n_long), np.float32)
-        per_level[long.query, self._long_number[long.number]] = self._per_level_of(long) * (1 + n_long * _ROUNDING)
-        bounds = (per_level @ self._long_maxima.T).astype(np.float64)
-        np.add.at(bounds.ravel(), stops, added)
-        return stops, bounds
+                tops[queries[first]].offer(doc_ids[first:end], scores[first:end])
+            needed = (slack * [top.threshold for top in tops]).astype(np.float32)
+            unfinished = [query for query in unfinished if bounds[query].max() >= needed[query]]
+
+    def _walk(self, short: QueryTerms, firsts: np.ndarray, queries: list[int], bounds: np.ndarray | None) -> _Walk:
+        """Walk the short lists of some queries, adding the block maxima to the ``bounds`` if there are any.
+
+        The stops of each term are numbered from its place in ``firsts``. A query's repeated terms come last.
+        """
+        term_bounds = np.searchsorted(short.query, np.arange(queries[-1] + 2)).tolist()
+        n_repeated = np.bincount(short.query[short.weight != 1], minlength=len(term_bounds)).tolist()
+        weights, sizes = short.weight.astype(np.float32), np.diff(firsts)
+        for query in queries:
+            first, end = term_bounds[query : query + 2]
+            stops = np.frombuffer(bytearray().join(self._stops.take(short.number[first:end]).tolist()), _STOP)
+            documents = stops["document"].astype(np.intp)
+            if bounds is not None:
+                added, repeated = stops["maximum"], end - n_repeated[query]
+                added[firsts[repeated] - firsts[first] :] *= weights[repeated:end].repeat(sizes[repeated:end])
+                np.add.at(bounds[query], documents, added)
+            yield query, firsts[first], documents
 
     def _from_long(self, long: QueryTerms, pivots: np.ndarray) -> np.ndarray:
         """What each pivot gets from the long lists, in each of which a cursor skips straight to it."""
-        queries, documents = np.divmod(pivots, len(self._postings.doc_ids))
+        n_documents = len(self._postings.doc_ids)
+        queries, documents = np.divmod(pivots, n_documents)
         firsts, ends = (np.searchsorted(long.query, queries, side) for side in ("left", "right"))
         term, pivot = ranges(firsts, ends - firsts), owners(bounds_of(ends - firsts))
-        skips = self._skips[documents[pivot], self._long_number[long.number][term]]
-        found = np.flatnonzero(skips)
+        skips = self._skips.take((self._long_number[long.number] * n_documents)[term] + documents[pivot])
+        found = np.flatnonzero(skips > 0)
         return self._scores(long.at(term[found]), skips[found] - 1, pivot[found], len(pivots))
 
-    def _from_short(self, short: QueryTerms, stops: np.ndarray, pivots: np.ndarray, n_cells: int) -> np.ndarray:
-        """What each pivot gets from the short lists that stop at it."""
-        is_pivot, firsts = np.zeros(n_cells, bool), bounds_of(self._postings.list_sizes[short.number])
-        is_pivot[pivots] = True
-        found = np.flatnonzero(is_pivot.take(stops))
+    def _from_short(self, short: QueryTerms, firsts: np.ndarray, found: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+        """What each pivot gets from the short lists, given the stops that were ``found`` at pivots."""
         term = np.searchsorted(firsts, found, side="right") - 1
-        return self._scores(short.at(term), found - firsts[term], np.searchsorted(pivots, stops[found]), len(pivots))
+        terms, places = short.at(term), found - firsts[term]
+        documents = self._postings.documents[self._starts[terms.number] + places]
+        cells = terms.query * len(self._postings.doc_ids) + documents
+        return self._scores(terms, places, np.searchsorted(pivots, cells), len(pivots))
 
     def _scores(self, terms: QueryTerms, places: np.ndarray, pivot: np.ndarray, n_pivots: int) -> np.ndarray:
         """Decode and score the posting at a place in each term's list, and sum the scores by pivot."""
@@ -164,14 +196,20 @@ class ShardSearch:
         shares = saturation(stored.frequencies[postings], stored.dampings[stored.documents[postings]])
         return np.bincount(pivot, terms.weight * np.ceil(self._peaks[terms.number] * shares), n_pivots)
 
-    def _per_level_of(self, terms: QueryTerms) -> np.ndarray:
-        return terms.weight * self._per_level[terms.number]
-
 
-def _best_pivots(bounds: np.ndarray, tops: Sequence[TopK], n_each: int) -> np.ndarray:
-    """The cells of each query's highest bounds, as far as they reach its threshold."""
-    is_pivot = bounds >= np.array([[top.threshold] for top in tops])
-    n_pivots = np.bincount(np.flatnonzero(is_pivot) // bounds.shape[1])
-    for query in np.flatnonzero(n_pivots > n_each).tolist():
-        is_pivot[query, np.argpartition(bounds[query], -n_each)[:-n_each]] = False
-    return np.flatnonzero(is_pivot)
+def _best_pivots(
+    walk: _Walk, bounds: np.ndarray, needed: np.ndarray, n_each: int
+) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """The cells of each query's highest bounds that reach what it needs, the stops there, and the queries with more."""
+    pivots, stops, unfinished = [np.empty(0, np.intp)], [np.empty(0, np.intp)], []
+    for query, first_stop, stopped_at in walk:
+        is_pivot = bounds[query] >= needed[query]
+        (documents,) = is_pivot.nonzero()
+        if len(documents) > n_each:
+            is_pivot[documents[np.argpartition(bounds[query].take(documents), -n_each)[:-n_each]]] = False
+            (documents,) = is_pivot.nonzero()
+            unfinished.append(query)
+        if len(documents):
+            pivots.append(query * len(is_pivot) + documents)
+            stops.append(first_stop + is_pivot.take(stopped_at).nonzero()[0])
+    return np.concatenate(pivots), np.concatenate(stops), unfinished

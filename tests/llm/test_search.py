@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -84,6 +85,21 @@ def test_most_postings_are_never_decoded(largest_share):
     assert n_postings == postings.list_sizes[lists[is_asked]].sum() and n_decoded < n_postings / 5
 
 
+def test_many_queries_are_searched_exactly_in_little_working_memory():
+    texts = [prose(seed, 50 + seed % 300) for seed in range(2_000)]
+    postings = one_shard(texts)
+    peaks = 2.2 * np.log(1 + (2_000 - postings.list_sizes + 0.5) / (postings.list_sizes + 0.5))
+    _, n_terms, terms, frequencies = count_terms(pa.array(texts[::4]))
+    asked = QueryTerms(np.repeat(np.arange(500), n_terms), np.searchsorted(postings.terms, terms), frequencies)
+    shard, tops = ShardSearch(postings, postings.terms, peaks), [TopK(1) for _ in n_terms]
+    tracemalloc.start()
+    shard.search(asked, tops)
+    peak_bytes = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [top.doc_ids.item() for top in tops] == list(range(0, 2_000, 4))
+    assert peak_bytes < 12 << 20
+
+
 @pytest.mark.parametrize("k1", [0, 1.2])
 def test_each_stored_maximum_bounds_its_block_tightly(k1):
     postings = one_shard([prose(seed, seed % 700) for seed in range(0, 3_000, 11)] + ["the " * 70_000], k1)
