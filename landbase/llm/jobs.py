@@ -53,10 +53,11 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of every document, counted by kind and listed as ``kind:start:end``.
 
     ``base_sha256`` digests the list without the model's finds, so it stays the same when the model is
-    trained again. The report never holds a secret itself.
+    trained again. The span of an assignment starts at its name. The report never holds a secret itself.
     """
     docs = read_table(spark, data_dir, "documents")
-    found = find_secrets(docs.select("doc_id", "text"), Scanner(RandomnessModel.fit(labelled_samples(docs))))
+    scanner = Scanner(RandomnessModel.fit(labelled_samples(docs)), whole_matches=True)
+    found = find_secrets(docs.select("doc_id", "text"), scanner)
 
     def listed(secrets: str) -> str:
         return f"array_join(transform({secrets}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"

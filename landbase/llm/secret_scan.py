@@ -47,6 +47,7 @@ class Scanner:
 
     The model judges every run of at least ``min_length`` key-like characters. The run is random if its
     log-likelihood ratio is ``min_log_ratio`` or more, and ``min_log_ratio_per_char`` for each character.
+    With ``whole_matches`` a span covers all that its pattern matched, such as the name before an assigned value.
     """
 
     model: RandomnessModel
@@ -54,6 +55,7 @@ class Scanner:
     min_log_ratio: float = 12.0
     min_log_ratio_per_char: float = 0.4
     patterns: tuple[Pattern, ...] = PATTERNS
+    whole_matches: bool = False
 
     def spans(self) -> str:
         """Spark SQL for the secrets in ``text``, by their start and then in the order of their kinds."""
@@ -61,7 +63,7 @@ class Scanner:
         needed = f"greatest({self.min_log_ratio}, {self.min_log_ratio_per_char} * length(secret))"
         tests = [(pattern, f"length(secret) >= {pattern.min_length}") for pattern in self.patterns]
         tests.append((run, f"{self.model.log_ratio('secret')} >= {needed}"))
-        found = ", ".join(_spans_of(pattern, accepted, rank) for rank, (pattern, accepted) in enumerate(tests))
+        found = ", ".join(_spans_of(*test, rank, self.whole_matches) for rank, test in enumerate(tests))
         return f"transform(sort_array(concat({found})), span -> struct(span.kind, span.start, span.end))"
 
 
@@ -102,11 +104,13 @@ def _with_whole_text(docs: DataFrame) -> DataFrame:
     return docs.select(whole_row(), *named(text=WHOLE_TEXT))
 
 
-def _spans_of(pattern: Pattern, accepted: str, rank: int) -> str:
+def _spans_of(pattern: Pattern, accepted: str, rank: int, whole_matches: bool) -> str:
     """Spark gives matches and the text between them, but no positions: those are sums of lengths."""
     regex = quoted(pattern.regex)
     secrets = f"transform(matches, match -> regexp_extract(match, {regex}, {pattern.group}))"
     lengths = f"transform({secrets if pattern.group else 'matches'}, secret -> if({accepted}, length(secret), 0))"
+    if whole_matches and pattern.group:
+        lengths = f"zip_with({lengths}, matches, (n, match) -> if(n > 0, length(match), 0))"
     before = f"slice(split(text, {regex}), 1, size(matches))"
     ends = _running(f"zip_with({before}, matches, (gap, match) -> length(gap) + length(match))", "try_add")
     span = f"struct(stop - n AS start, {rank} AS rank, stop AS end, {quoted(pattern.kind)} AS kind)"
