@@ -1,24 +1,29 @@
 """Checking each record's stated parish and municipality against those of the records that border it.
 
-Records are never paired. Those that have exactly the same shared edges, such as the copies of a shape, have the
-same neighbours, and form one *site*. Names are counted per site, and the counts are summed over adjacent sites.
+Edges are shuffled once, and the few records on an ordinary edge are paired by their ids. Records on a *crowded*
+edge, such as the many copies of a shape, are never paired. Those with exactly the same crowded edges have the same
+neighbours there, and form one *site*. Names are counted per site, and the counts are summed over adjacent sites.
 A key must not vote for itself, so its own records there are counted too, and taken off.
 """
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from landbase.functions.columns import computed, named
 from landbase.functions.text import fold_label
 from landbase.operators.geometry import list_edges
-from landbase.operators.skew import lookup_join, spread_join
+from landbase.operators.skew import broadcast_if_small, hot_keys, lookup_join, rows_per_task, spread_join
 from landbase.operators.surface import with_key
-from landbase.workspace import materialize, materialize_all
+from landbase.workspace import materialize, materialize_all, materialize_as_table
 
 LEVELS = ("parish", "municipality")
 
-_CLAIM = ["site", "parcel_id", "level", "stated_name"]
+_CLAIM = ["objectid", "parcel_id", "level", "stated_name"]
+_MOST_PAIRED_ON_AN_EDGE = 8
 
 
 def stated_place_check(records: DataFrame) -> DataFrame:
@@ -30,29 +35,51 @@ def stated_place_check(records: DataFrame) -> DataFrame:
     proposed; on a tie, the first by code point.
     """
     keyed = with_key(records)
-    borders = materialize(_shared_borders(keyed))
-    levels = ", ".join(f"'{level}', {level}" for level in LEVELS)
-    stated = keyed.join(borders.drop("edges"), "objectid", "left").selectExpr(
-        "objectid", "site", "parcel_id", f"stack({len(LEVELS)}, {levels}) AS (level, stated_name)"
-    )
-    stated, adjacent = materialize_all(stated.where("stated_name IS NOT NULL"), _adjacent_sites(borders))
-    claims = stated.where("site IS NOT NULL").groupBy(*_CLAIM).agg(*named(n_records="count(*)"))
-    return lookup_join(stated, _verdicts(materialize(claims), adjacent), _CLAIM).select(
-        "objectid",
-        "level",
-        "stated_name",
-        *named(n_voters="coalesce(n_voters, 0)", status="coalesce(status, 'unchecked')"),
-        "proposed_name",
+    names, edges = keyed.select("objectid", "parcel_id", *LEVELS), _undirected_edges(keyed)
+    crowded = hot_keys(edges, "edge_hash", min(_MOST_PAIRED_ON_AN_EDGE, isqrt(rows_per_task(records))))
+    if crowded.isEmpty():
+        return _verdicts(names, _votes_of_pairs(names, _pairs(edges)))
+
+    crowded = broadcast_if_small(crowded.select("edge_hash"), 32)
+    ordinary, in_crowd = (lookup_join(edges, crowded, ["edge_hash"], how) for how in ("anti", "semi"))
+    borders, pairs = materialize(_borders(in_crowd)), materialize_as_table(_pairs(ordinary))
+    sites = borders.select("objectid", "site")
+    members, adjacent = materialize_all(names.join(sites, "objectid"), _adjacent_sites(borders))
+    # Neighbours on both kinds of edge vote with their site alone.
+    placed = pairs.join(sites, "objectid").join(sites.toDF("voter", "voting_site"), "voter")
+    apart = pairs.join(placed.join(adjacent, ["site", "voting_site"], "semi"), ["objectid", "voter"], "anti")
+    return _verdicts(names, _votes_of_pairs(names, apart).unionByName(_votes_of_sites(members, adjacent)))
+
+
+def _undirected_edges(records: DataFrame) -> DataFrame:
+    """Each record's edges. The hash only picks out the crowded ones; records meet on the ``edge`` itself."""
+    ends = named(low="least(start, `end`)", high="greatest(start, `end`)")
+    return (
+        list_edges(records.select("objectid", "geom"))
+        .select("objectid", *ends)
+        .selectExpr("objectid", "struct(low.x AS x0, low.y AS y0, high.x AS x1, high.y AS y1) AS edge")
+        .withColumns(computed(edge_hash="xxhash64(edge)"))
     )
 
 
-def _shared_borders(records: DataFrame) -> DataFrame:
-    """Each record's ``edges`` that some other key has too, and the ``site`` that names this set of them."""
-    undirected = named(edge="struct(least(start, `end`) AS low, greatest(start, `end`) AS high)")
-    edges = list_edges(records.select("objectid", "parcel_id", "geom")).select("objectid", "parcel_id", *undirected)
-    shared = edges.select("edge", "parcel_id").distinct().groupBy("edge").count().where("count > 1")
-    own = lookup_join(edges, shared, ["edge"], "left_semi").groupBy("objectid")
-    listed = own.agg(*named(edges="sort_array(collect_set(edge))"))
+def _pairs(edges: DataFrame) -> DataFrame:
+    """Each ``objectid`` beside every other record on one of its edges, once, as ``voter``."""
+    on_edge = "collect_list(objectid) OVER (PARTITION BY x0, y0, x1, y1) AS voters"
+    met = edges.select("objectid", "edge.*").selectExpr("objectid", on_edge)
+    pairs = met.selectExpr("objectid", "explode(voters) AS voter").where("objectid != voter")
+    return pairs.repartition("voter").distinct()
+
+
+def _votes_of_pairs(names: DataFrame, pairs: DataFrame) -> DataFrame:
+    """A vote on each record for the names of each neighbour, which holds unless the record has ``voter_key``."""
+    voters = names.toDF("voter", "voter_key", *LEVELS)
+    votes = pairs.hint("merge").join(voters, "voter")
+    return votes.selectExpr("objectid", "voter_key", "string(NULL) AS for_key", *LEVELS, "1L AS n_votes")
+
+
+def _borders(edges: DataFrame) -> DataFrame:
+    """Each record's ``edges``, and the ``site`` that names this set of them."""
+    listed = edges.groupBy("objectid").agg(*named(edges="sort_array(collect_set(edge))"))
     return listed.withColumns(computed(site="hex(xxhash64(1, edges)) || ':' || hex(xxhash64(2, edges))"))
 
 
@@ -62,27 +89,51 @@ def _adjacent_sites(borders: DataFrame) -> DataFrame:
     return spread_join(edges, edges.toDF("voting_site", "edge"), "edge").drop("edge").distinct()
 
 
-def _verdicts(claims: DataFrame, adjacent: DataFrame) -> DataFrame:
-    """The verdict on each claim that has a voter."""
-    voters = claims.withColumnsRenamed({"site": "voting_site", "stated_name": "name"})
-    per_site = voters.groupBy("voting_site", "level", "name").agg(*named(n_records="sum(n_records)"))
+def _votes_of_sites(members: DataFrame, adjacent: DataFrame) -> DataFrame:
+    """The votes on each member for each name around its site, without those of its own key, ``for_key``."""
+    voters = members.selectExpr("site AS voting_site", "parcel_id", _by_level("name")).where("name IS NOT NULL")
+    per_key = materialize(voters.groupBy(*voters.columns).agg(*named(n_records="count(*)")))
+    per_site = per_key.groupBy("voting_site", "level", "name").agg(*named(n_records="sum(n_records)"))
     around = lookup_join(adjacent, per_site, ["voting_site"], "inner").groupBy("site", "level", "name")
-    of_own_key = lookup_join(claims.select("site", "parcel_id").distinct(), adjacent, ["site"], "inner")
-    own = of_own_key.join(voters, ["voting_site", "parcel_id"]).groupBy("site", "parcel_id", "level", "name")
-
-    ballots = (
-        lookup_join(claims, around.agg(*named(n_around="sum(n_records)")), ["site", "level"], "inner")
+    of_own_key = lookup_join(members.select("site", "parcel_id").distinct(), adjacent, ["site"], "inner")
+    own = of_own_key.join(per_key, ["voting_site", "parcel_id"]).groupBy("site", "parcel_id", "level", "name")
+    names = {level: f"if(level = '{level}', name, NULL)" for level in LEVELS}
+    vote = named(voter_key="string(NULL)", for_key="parcel_id", **names, n_votes="n_around - coalesce(n_own, 0)")
+    return (
+        lookup_join(members.drop(*LEVELS), around.agg(*named(n_around="sum(n_records)")), ["site"], "inner")
         .join(own.agg(*named(n_own="sum(n_records)")), ["site", "parcel_id", "level", "name"], "left")
-        .withColumns(computed(n_votes="n_around - coalesce(n_own, 0)"))
+        .select("objectid", *vote)
         .where("n_votes > 0")
     )
+
+
+def _verdicts(names: DataFrame, votes: DataFrame) -> DataFrame:
+    """The verdict on each stated name. One shuffle by record serves the join and all the counts."""
+    stated = names.repartition("objectid").selectExpr("objectid", "parcel_id", _by_level("stated_name"))
+    claims = stated.where("stated_name IS NOT NULL").groupBy(*_CLAIM).agg(*named(n_rows="int(count(*))"))
+    holds = F.expr("objectid = voted_on AND coalesce(parcel_id != voter_key, parcel_id = for_key)")
+    at_level = " ".join(f"WHEN '{level}' THEN {level}" for level in LEVELS)
+    ballots = (
+        claims.join(votes.withColumnRenamed("objectid", "voted_on").hint("merge"), holds, "left")
+        .groupBy(*_CLAIM, "n_rows", *named(name=f"CASE level {at_level} END"))
+        .agg(*named(n_votes="sum(n_votes)"))
+    )
     is_variant = f"{fold_label('name')} = {fold_label('stated_name')}"
-    remoteness = f"CASE WHEN name = stated_name THEN 0 WHEN {is_variant} THEN 1 ELSE 2 END"
-    counted = ballots.groupBy(*_CLAIM).agg(
-        *named(n_voters="sum(n_votes)", best=f"min(struct({remoteness} AS remoteness, -n_votes, name))")
+    remoteness = f"CASE WHEN name IS NULL THEN 3 WHEN name = stated_name THEN 0 WHEN {is_variant} THEN 1 ELSE 2 END"
+    counted = ballots.groupBy(*_CLAIM, "n_rows").agg(
+        *named(
+            n_voters="coalesce(sum(n_votes) FILTER (WHERE name IS NOT NULL), 0)",
+            best=f"min(struct({remoteness} AS remoteness, -n_votes, name))",
+        )
     )
     verdict = named(
-        status="array('confirmed', 'variant', 'conflict')[best.remoteness]",
+        status="array('confirmed', 'variant', 'conflict', 'unchecked')[best.remoteness]",
         proposed_name="if(best.remoteness > 0, best.name, NULL)",
     )
-    return counted.select(*_CLAIM, "n_voters", *verdict)
+    per_row = counted.selectExpr("*", "explode(array_repeat(true, n_rows))")
+    return per_row.select("objectid", "level", "stated_name", "n_voters", *verdict)
+
+
+def _by_level(name: str) -> str:
+    levels = ", ".join(f"'{level}', {level}" for level in LEVELS)
+    return f"stack({len(LEVELS)}, {levels}) AS (level, {name})"
