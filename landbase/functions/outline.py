@@ -17,14 +17,14 @@ from landbase.functions.rings import nest
 
 
 def rings_from_segments(segments: Expression) -> Column:
-    """The closed rings of [x, y] that [x0, y0, x1, y1] segments make, in the segments' direction."""
+    """The closed rings of [x, y] that [x0, y0, x1, y1] segments make, in their direction. Repeats count once."""
     return F.arrow_udf(_listed_rings, "array<array<array<double>>>")(segments)
 
 
 def _listed_rings(borders: pa.Array) -> pa.Array:
     ends = pc.list_flatten(borders, recursive=True).to_numpy().view(complex).reshape(-1, 2)
     per_border = np.split(ends, np.cumsum(pc.list_value_length(borders).fill_null(0)))[:-1]
-    found = [list(_rings(segments.tolist())) for segments in per_border]
+    found = [list(_rings(list(dict.fromkeys(map(tuple, segments.tolist()))))) for segments in per_border]
     rings = [ring for own in found for ring in own]
     points = np.array([point for ring in rings for point in ring], complex)
     nested = nest(pa.array(points.view(float)), np.full(len(points), 2))
@@ -33,7 +33,7 @@ def _listed_rings(borders: pa.Array) -> pa.Array:
     return nested
 
 
-def _rings(segments: list[list[complex]]) -> Iterator[list[complex]]:
+def _rings(segments: list[tuple[complex, complex]]) -> Iterator[list[complex]]:
     """Follow the segments, keeping left at a fork, and cut off a ring at each return to a point."""
     onward = defaultdict(list)
     for start, end in (*segments, *_bridges(segments)):
@@ -54,7 +54,7 @@ def _rings(segments: list[list[complex]]) -> Iterator[list[complex]]:
                 trail.append(end)
 
 
-def _bridges(segments: list[list[complex]]) -> Iterator[list[complex]]:
+def _bridges(segments: list[tuple[complex, complex]]) -> Iterator[list[complex]]:
     """Rounding can leave a hairline gap at a crossing: join each dead end to the nearest loose start."""
     starts, ends = (Counter(points) for points in zip(*segments, strict=True))
     loose = list((starts - ends).elements())

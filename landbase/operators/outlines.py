@@ -6,8 +6,9 @@ where a neighbour's border crosses it is a step into or out of that neighbour, s
 the steps tells which stretches are covered. Shared borders, partly shared ones, overlaps and
 enclosed parcels are all this one case.
 
-That work is spread by grid cell and by edge, whatever the size of a holding. Only the finished border
-of one patch of touching land is ever gathered into a row, as its result has to be.
+That work is spread by grid cell and by edge, whatever the size of a holding. An edge without a step
+is uncovered from end to end, and stays in the row of its polygon. Only the finished border of one
+patch of touching land is ever gathered into a row, as its result has to be.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ from landbase.workspace import materialize
 
 # Shapes are dissolved together if they agree on these. The lot is 0, except while a pile is merged.
 _TOGETHER = ("holding_id", "lot")
-_EDGE = ("polygon", "x0", "y0", "x1", "y1")
+_EDGE = ("polygon", "edge_no", "x0", "y0", "x1", "y1")
+_LENGTH = "hypot(x1 - x0, y1 - y0)"
 _MERGED_AT_ONCE = 16
 
 # Points this close are one point. Crossings are rounded to a tenth of it, so both edges find the same.
@@ -83,12 +85,15 @@ def _merge_piles(shapes: DataFrame) -> DataFrame:
 def _dissolve(shapes: DataFrame) -> DataFrame:
     """A row per connected part: its ``rings``, shell first, with ``area``, ``perimeter_m`` and a ``corner``."""
     rings = _border_rings(_polygons(shapes))
-    placed = rings.join(_hosts(rings), "ring_id", "left").withColumns(
+    holed = rings.where("has_holes")
+    placed = holed.join(_hosts(holed), "ring_id", "left").withColumns(
         # Rounding may leave a sliver of a hole outside every shell. It stays with its patch's largest.
         computed(part="if(area > 0, ring_id, coalesce(host, largest))")
     )
-    ordered = "sort_array(collect_list(struct(area, length, corner, ring)), false)"
-    return placed.groupBy(*_TOGETHER, "part").agg(*named(rings=ordered)).select(
+    measured = "struct(area, length, corner, ring)"
+    gathered = placed.groupBy(*_TOGETHER, "part").agg(*named(rings=f"sort_array(collect_list({measured}), false)"))
+    solid = rings.where("NOT has_holes").select(*_TOGETHER, *named(rings=f"array({measured})"))
+    return gathered.drop("part").unionByName(solid).select(
         *_TOGETHER,
         *named(
             rings="rings.ring",
@@ -100,14 +105,16 @@ def _dissolve(shapes: DataFrame) -> DataFrame:
 
 
 def _border_rings(polygons: DataFrame) -> DataFrame:
-    """Each ``ring`` of each patch, stored. Its ``area`` is above 0 for a shell and below for a hole."""
+    """Each ``ring`` of each patch, stored, and whether that patch ``has_holes``. A hole's ``area`` is below 0."""
     touching = meeting_boxes(*[polygons.drop("edges")] * 2, CELL_M, _TOGETHER).where("left.polygon < right.polygon")
     links = touching.select("left.holding_id", *named(a="left.polygon", b="right.polygon"))
     patches = connected_components(links, near="holding_id").withColumnRenamed("node", "polygon")
     borders = (
-        lookup_join(_uncovered_stretches(polygons), patches, ["polygon"])
+        _uncovered_stretches(polygons)
+        .join(patches, "polygon", "left")
+        .where("size(stretches) > 0")
         .groupBy(*_TOGETHER, *named(patch="coalesce(component, polygon)"))
-        .agg(*named(rings=rings_from_segments(F.sort_array(F.collect_list(F.array("x", "y", "to_x", "to_y"))))))
+        .agg(*named(rings=rings_from_segments(F.sort_array(F.flatten(F.collect_list("stretches"))))))
     )
 
     def over_edges(term: str) -> str:
@@ -121,8 +128,13 @@ def _border_rings(polygons: DataFrame) -> DataFrame:
         for end in ("min", "max")
         for i, axis in enumerate("xy")
     }
-    rings = materialize(borders).select(*_TOGETHER, "patch", F.posexplode(F.expr(measured))).select(
-        *_TOGETHER, "patch", "col.*", *named(ring_id="struct(patch, pos)", largest="struct(patch, 0 AS pos)")
+    listed = materialize(borders).select(*_TOGETHER, "patch", *named(rings=measured))
+    rings = listed.select("*", *named(has_holes="array_min(rings.area) < 0")).select("*", F.posexplode("rings")).select(
+        *_TOGETHER,
+        "patch",
+        "has_holes",
+        "col.*",
+        *named(ring_id="struct(patch, pos)", largest="struct(patch, 0 AS pos)"),
     )
     return materialize(rings.where("area != 0").withColumns(computed(box=record(**sides), corner="slice(ring, 1, 2)")))
 
@@ -153,11 +165,20 @@ def _polygons(shapes: DataFrame) -> DataFrame:
 
 
 def _uncovered_stretches(polygons: DataFrame) -> DataFrame:
-    """The stretches of edge, from ``x``, ``y`` to ``to_x``, ``to_y``, that face no other land."""
-    edges = polygons.select(*_TOGETHER, "polygon", F.inline("edges"))
-    starts = edges.select("*", *named(along="0D", x="x0", y="y0", step="0D"))
-    marks = starts.unionByName(_steps_into_neighbours(polygons))
-    along_edge = Window.partitionBy(*_EDGE, *_TOGETHER).orderBy("along", "x", "y")
+    """Each polygon with the ``stretches`` of its edges that face no other land, as [x0, y0, x1, y1]."""
+    numbers = "array_except(transform(edges, (edge, edge_no) -> edge_no), coalesce(cut, array()))"
+    whole = f"transform({numbers}, i -> array(edges[i].x0, edges[i].y0, edges[i].x1, edges[i].y1))"
+    is_visible = f"abs(s[2] - s[0]) + abs(s[3] - s[1]) > {_HAIR_M}"
+    stretches = f"filter(concat({whole}, coalesce(remains, array())), s -> {is_visible})"
+    joined = polygons.join(_cut_edges(polygons).hint("merge"), "polygon", "left")
+    return joined.select(*_TOGETHER, "polygon", *named(stretches=stretches))
+
+
+def _cut_edges(polygons: DataFrame) -> DataFrame:
+    """Per ``polygon``, the numbers of the edges that are ``cut`` by a step, and their uncovered ``remains``."""
+    with_start = "stack(2, along, x, y, step, 0D, x0, y0, 0D) AS (along, x, y, step)"
+    marks = _steps_into_neighbours(polygons).selectExpr(*_EDGE, with_start)
+    along_edge = Window.partitionBy("polygon", "edge_no").orderBy("along", "x", "y")
     stretches = marks.withColumns(
         {
             "cover": F.sum("step").over(along_edge),
@@ -165,7 +186,8 @@ def _uncovered_stretches(polygons: DataFrame) -> DataFrame:
             "to_y": F.coalesce(F.lead("y").over(along_edge), "y1"),
         }
     )
-    return stretches.where(f"cover <= 0 AND abs(to_x - x) + abs(to_y - y) > {_HAIR_M}")
+    remains = "collect_list(array(x, y, to_x, to_y)) FILTER (WHERE cover <= 0 AND (x != to_x OR y != to_y))"
+    return stretches.groupBy("polygon").agg(*named(cut="collect_set(edge_no)", remains=remains))
 
 
 def _steps_into_neighbours(polygons: DataFrame) -> DataFrame:
@@ -186,9 +208,10 @@ def _steps_into_neighbours(polygons: DataFrame) -> DataFrame:
     # Two polygons may run the same way along one border. The one that gives way there also counts
     # land on its left as cover, so that the border is drawn once.
     step = "if(gives_way, side0 - side1, least(side0, 0) - least(side1, 0))"
-    places = crossings.groupBy(*_TOGETHER, *_EDGE, "length", *named(x=crossing("x"), y=crossing("y")))
+    places = crossings.select(*_EDGE, *named(x=crossing("x"), y=crossing("y"), step=step))
+    summed = places.repartition("polygon", "edge_no").groupBy(*_EDGE, "x", "y").agg(*named(step="sum(step)"))
     along = "((x - x0) * (x1 - x0) + (y - y0) * (y1 - y0)) / length"
-    steps = places.agg(*named(step=f"sum({step})")).withColumn("along", F.expr(along))
+    steps = summed.withColumn("length", F.expr(_LENGTH)).withColumn("along", F.expr(along))
     at_start = {"along": "0", "x": "x0", "y": "y0"}
     return steps.where(f"step != 0 AND along < length - {_HAIR_M}").drop("length").withColumns(
         {name: F.expr(f"if(along <= {_HAIR_M}, {start}, {name})") for name, start in at_start.items()}
@@ -202,17 +225,17 @@ def _edge_pairs(polygons: DataFrame) -> DataFrame:
     """
     neighbours = meeting_boxes(polygons, polygons, CELL_M, _TOGETHER).where("left.polygon != right.polygon")
     edges = neighbours.select(
-        *(f"left.{name}" for name in (*_TOGETHER, "polygon")),
+        "left.polygon",
         *named(gives_way="left.polygon > right.polygon", box="right.box", others="right.edges"),
-        F.inline("left.edges"),
-    )
+        F.posexplode("left.edges").alias("edge_no", "edge"),
+    ).select("*", "edge.*")
     near = edges.where(
         "least(x0, x1) <= box.xmax AND greatest(x0, x1) >= box.xmin"
         " AND least(y0, y1) <= box.ymax AND greatest(y0, y1) >= box.ymin"
     )
     aside = "(other_y{0} - y0) * east - (other_x{0} - x0) * north"
     return (
-        near.withColumn("length", F.expr("hypot(x1 - x0, y1 - y0)"))
+        near.withColumn("length", F.expr(_LENGTH))
         .select("*", *named(east="(x1 - x0) / length", north="(y1 - y0) / length"))
         .select("*", F.inline("others").alias("other_x0", "other_y0", "other_x1", "other_y1"))
         .select("*", *named(aside0=aside.format(0), aside1=aside.format(1)))

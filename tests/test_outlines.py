@@ -17,6 +17,7 @@ from landbase.plans import shapes
 from landbase.plans.inputs import Registry
 from tests.support.compare import by_key, rows
 from tests.support.tables import rectangle, ring
+from tests.support.traffic import shuffled_bytes
 
 SQUARE = rectangle(0, 0, 100, 100)
 
@@ -106,3 +107,9 @@ def test_registry_outlines_have_the_area_that_the_overlay_gives_their_union(spar
     assert {holding_id: outline["n_records"] for holding_id, outline in outlines.items()} == n_records
     for n_holes, text in rows(parts.where("n_parts > 0").select("n_holes", "outline")):
         assert [len(polygon) for polygon in json.loads(text)["coordinates"]] == [1 + n_holes]
+
+
+def test_edges_that_meet_no_neighbour_are_not_shuffled_one_by_one(spark):
+    circles = 30 * np.exp(2j * np.pi * np.arange(200) / 200) + (125 + 125j) + (250 + 250j) * np.arange(50)[:, None]
+    fields = [[[ring(*zip(circle.real.tolist(), circle.imag.tolist(), strict=True))]] for circle in circles]
+    assert 0 < shuffled_bytes(spark, lambda: parts_of(spark, {1: fields}).toArrow()) < 190 * circles.size
