@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from functools import partial
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landbase.functions.columns import computed, quoted
 from landbase.functions.shape_formats import to_geojson, to_wkb, to_wkt
 from landbase.functions.shapes import reproject
 from landbase.sources.coordinate_systems import write_projection_file
@@ -17,10 +20,9 @@ from landbase.sources.geojson_files import CRS_NAME
 from landbase.workspace import materialize_as_table
 
 _CRS_MEMBER = json.dumps({"type": "name", "properties": {"name": CRS_NAME}})
-_HEAD = f'{{\n  "type": "FeatureCollection",\n  "crs": {_CRS_MEMBER},\n  "features": ['
+_HEAD = f'{{\n  "type": "FeatureCollection",\n  "crs": {_CRS_MEMBER},\n  "features": ['.encode()
 _FEATURE = '{\n      "type": "Feature",\n      "properties": %s,\n      "geometry": %s\n    }'
-_TAIL = "  ]\n}"
-_ROW_IN_PARTITION = f"monotonically_increasing_id() % {1 << 33}"
+_TAIL = b"\n  ]\n}"
 
 
 def write_csv_wkt(layer: DataFrame, folder: str, name: str, epsg: int) -> None:
@@ -39,20 +41,39 @@ def write_parquet_wkb(layer: DataFrame, folder: str, name: str, epsg: int) -> No
 def write_collections(layer: DataFrame, folder: str, name: str, epsg: int, bytes_per_file: int = 256 << 20) -> None:
     """Write ``<name>.geojson``: indented FeatureCollections with the shapes converted from ``epsg`` to WGS84.
 
-    Each task streams one file from its head to its tail, so no collection is ever held in memory.
+    Each task streams its own features into files, so nothing is shuffled and no collection is held in memory.
+    A file has at most as many features as fill ``bytes_per_file`` at their mean size.
     """
     properties = F.to_json(F.struct("*").dropFields("geom"), {"ignoreNullFields": "false"})
     geometry = F.coalesce(to_geojson("geom", margin=6), F.lit("null"))
     in_degrees = layer.withColumn("geom", reproject("geom", epsg))
     features = materialize_as_table(in_degrees.select(F.format_string(_FEATURE, properties, geometry).alias("text")))
-    n_files = features.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0] // bytes_per_file + 1
-
-    dealt = features.withColumns(computed(file_no=f"pmod(xxhash64(text), {n_files})", part="1"))
-    ends = f"stack(2, 0, {quoted(_HEAD)}, 2, {quoted(_TAIL)}) AS (part, text)"
-    files = dealt.unionByName(layer.sparkSession.range(n_files).selectExpr("id AS file_no", ends))
-    in_order = files.repartitionById(n_files, F.expr("int(file_no)")).sortWithinPartitions("part", "text")
-    lead = f"CASE WHEN {_ROW_IN_PARTITION} = 1 THEN '    ' WHEN part = 1 THEN '  , ' ELSE '' END"
-    in_order.selectExpr(f"{lead} || text").write.option("maxRecordsPerFile", 0).text(child(folder, f"{name}.geojson"))
+    mean_bytes = features.selectExpr("coalesce(avg(octet_length(text)), 1)").first()[0]
+    n_per_file = max(int(bytes_per_file / mean_bytes), 1)
+    framed = features.mapInArrow(partial(_framed, n_per_file=n_per_file), "text string")
+    framed.write.option("maxRecordsPerFile", n_per_file).text(child(folder, f"{name}.geojson"))
+
+
+def _framed(batches: Iterator[pa.RecordBatch], n_per_file: int) -> Iterator[pa.RecordBatch]:
+    """A row per feature. The first of each file also has the head of the collection, and the last its tail."""
+    n_listed, rows = 0, []
+    for batch in batches:
+        for feature in batch["text"].cast(pa.large_binary()).to_numpy(zero_copy_only=False):
+            if n_listed == n_per_file:
+                rows[-1] += _TAIL
+                n_listed = 0
+            rows.append((b"  , " if n_listed else _HEAD + b"\n    ") + feature)
+            n_listed += 1
+        # The last row waits until it is known whether its file ends there.
+        yield _as_text(rows[:-1])
+        rows = rows[-1:]
+    # The first task writes a file even if it has no features.
+    if rows or TaskContext.get().partitionId() == 0:
+        yield _as_text([(rows[0] if rows else _HEAD) + _TAIL])
+
+
+def _as_text(rows: list[bytes]) -> pa.RecordBatch:
+    return pa.record_batch({"text": pa.array(rows, pa.binary()).view(pa.string())})
 
 
 EXPORT_FORMS = {"csv_wkt": write_csv_wkt, "parquet_wkb": write_parquet_wkb, "geojson": write_collections}

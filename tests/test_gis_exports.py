@@ -25,7 +25,9 @@ from landbase.sources.layers import open_spatial_layer
 from landbase.workspace import run_together
 from tests.support.compare import assert_same_rows, rows, stated
 from tests.support.exports import as_feature, export_layer
+from tests.support.settings import spark_settings
 from tests.support.tables import rectangle, write_rows
+from tests.support.traffic import shuffled_bytes
 from tests.support.worked_example import BASELINE, PARCELS, SUBPARCELS
 
 # The settings keep their default system, in metres, whereas the worked registry is in degrees.
@@ -187,3 +189,14 @@ def test_every_exported_collection_is_complete_by_itself(spark, worked_zone, tmp
     collections = [json.loads(file.read_text()) for file in tmp_path.glob("parcels.geojson/part-*")]
     features = sorted((f for own in collections for f in own["features"]), key=lambda f: f["properties"]["objectid"])
     assert len(collections) > 3 and features == list(map(as_feature, PARCELS))
+
+
+@pytest.mark.parametrize("n_features", [0, 2_000])
+def test_collections_are_written_without_shuffling_their_features(spark, tmp_path, n_features):
+    shape = "array(array(array(array(sin(id), cos(id))))) AS geom"
+    layer = spark.range(n_features, numPartitions=3).selectExpr("id", shape)
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        assert shuffled_bytes(spark, partial(write_collections, layer, str(tmp_path), "parcels", 4326, 50_000)) < 2_000
+    collections = [json.loads(file.read_text()) for file in tmp_path.glob("parcels.geojson/part-*")]
+    found = sorted(feature["properties"]["id"] for own in collections for feature in own["features"])
+    assert collections and found == list(range(n_features))
