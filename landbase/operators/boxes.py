parcel_overlaps: shuffle a cell's shapes once, not once per join side

Symptom: The query shuffled 617 MB to find the overlaps in 407,225 parcels.
Evidence: The self-join on grid cells wrote the same trapezoids twice, 193 and 190 MB.
Fix: The shapes of an ordinary cell, at most 500 by default, are gathered once and paired where they arrive. Crowded cells and very large shapes still go through the spreading join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 913 -> 754 s, shuffle 6.51 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 269 -> 185 MB; at 6 GB of input CPU 3126 -> 2724 s, shuffle 39.57 -> 18.12 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.59 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 871 -> 773 s, shuffle 6.51 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 269 -> 185 MB.

@@ -7,13 +7,14 @@ levels, where the larger box is the *host* and the smaller its guest. Guests nev
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landbase.functions.columns import named, record
-from landbase.operators.skew import spread_join
+from landbase.operators.skew import broadcast_if_small, hot_keys, lookup_join, rows_per_task, spread_join
 
 # Cells a few parcels wide. Their size affects speed only.
 CELL_M = 250.0
@@ -30,8 +31,7 @@ def meeting_boxes(
     Only rows that agree on the columns ``within`` are paired. Both sides are read several times: pass
     stored tables.
     """
-    cells_wide = f"greatest(box.xmax - box.xmin, box.ymax - box.ymin) / {cell_size}"
-    level = f"floor(log({_COARSER}, greatest({cells_wide}, 1)))"
+    level = _level("box", cell_size)
     left = left.select(*named(left="struct(*)", level=level))
     right = right.select(*named(right="struct(*)", level=level))
     grids = _grids_in_use(left, right)
@@ -40,13 +40,28 @@ def meeting_boxes(
         _in_cells(right, "right", grids, cell_size, within).select("right", "cell"),
         "cell",
     )
-    # A pair counts in the one cell that holds the lower left corner of what its boxes share.
-    conditions = [
-        "cell_x = floor(greatest(left.box.xmin, right.box.xmin) / grid.size)",
-        "cell_y = floor(greatest(left.box.ymin, right.box.ymin) / grid.size)",
-        *(f"left.{name} <=> right.{name}" for name in within),
-    ]
-    return met.where(" AND ".join([boxes_meet("left.box", "right.box"), *conditions])).select("left", "right")
+    return _meeting_in_own_cell(met, within)
+
+
+def meeting_among(rows: DataFrame, cell_size: float) -> DataFrame:
+    """The pairs that ``meeting_boxes`` finds between a stored table and itself, with half the shuffle.
+
+    A join would move every row once for each side. Here the few rows of an ordinary cell are gathered once and
+    paired where they arrive. Crowded cells and the boxes of coarser levels are still joined.
+    """
+    level = _level("box", cell_size)
+    cells = _in_cells(rows.select(*named(left="struct(*)", level=level)), "left", [("left", 0)], cell_size, ())
+    crowded = broadcast_if_small(hot_keys(cells, "cell", math.isqrt(rows_per_task(rows))), bytes_per_row=32)
+    sparse, crowd = (lookup_join(cells, crowded, ["cell"], how) for how in ("left_anti", "left_semi"))
+    gathered = sparse.groupBy("grid", "cell_x", "cell_y").agg(*named(in_cell="collect_list(left)"))
+    paired = gathered.withColumn("left", F.explode("in_cell")).withColumn("right", F.explode("in_cell"))
+    joined = spread_join(crowd, crowd.select("cell", *named(right="left")), "cell")
+
+    with_large = meeting_boxes(rows.where(f"{level} > 0"), rows, cell_size)
+    as_met, mirrored = "struct(left, right)", "struct(right AS left, left AS right)"
+    orders = f"if({_level('right.box', cell_size)} > 0, array({as_met}), array({as_met}, {mirrored}))"
+    among_small = _meeting_in_own_cell(paired).union(_meeting_in_own_cell(joined))
+    return among_small.union(with_large.selectExpr(f"inline({orders})"))
 
 
 def meeting_across_groups(rows: DataFrame, last_group: int, cell_size: float) -> DataFrame:
@@ -65,6 +80,21 @@ def boxes_meet(a: str, b: str) -> str:
     return f"{a}.xmin <= {b}.xmax AND {b}.xmin <= {a}.xmax AND {a}.ymin <= {b}.ymax AND {b}.ymin <= {a}.ymax"
 
 
+def _level(box: str, cell_size: float) -> str:
+    cells_wide = f"greatest({box}.xmax - {box}.xmin, {box}.ymax - {box}.ymin) / {cell_size}"
+    return f"floor(log({_COARSER}, greatest({cells_wide}, 1)))"
+
+
+def _meeting_in_own_cell(pairs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """A pair counts in the one cell that holds the lower left corner of what its boxes share."""
+    conditions = [
+        "cell_x = floor(greatest(left.box.xmin, right.box.xmin) / grid.size)",
+        "cell_y = floor(greatest(left.box.ymin, right.box.ymin) / grid.size)",
+        *(f"left.{name} <=> right.{name}" for name in within),
+    ]
+    return pairs.where(" AND ".join([boxes_meet("left.box", "right.box"), *conditions])).select("left", "right")
+
+
 def _grids_in_use(left: DataFrame, right: DataFrame) -> list[tuple[str, int]]:
     """Each hosting side and level that has guests. Doubles have room for fewer than 350 levels."""
     sides = left.select(F.lit("left"), "level").union(right.select(F.lit("right"), "level"))
@@ -95,7 +125,8 @@ def _in_cells(
         return F.expr(f"explode(sequence({first}, {last}))")
 
     return (
-        boxes.withColumn("grid", F.explode(F.array(*visits).cast("array<struct<number:int,size:double>>")))
+        (boxes if grids else boxes.limit(0))
+        .withColumn("grid", F.explode(F.array(*visits).cast("array<struct<number:int,size:double>>")))
         .where("grid IS NOT NULL")
         .withColumn("cell_x", touched("x"))
         .withColumn("cell_y", touched("y"))

@@ -21,7 +21,14 @@ from landbase.functions.trapezoids import (
     trapezoid_bounds,
     trapezoids,
 )
-from landbase.operators.boxes import CELL_DEGREES, CELL_M, boxes_meet, meeting_across_groups, meeting_boxes
+from landbase.operators.boxes import (
+    CELL_DEGREES,
+    CELL_M,
+    boxes_meet,
+    meeting_across_groups,
+    meeting_among,
+    meeting_boxes,
+)
 from landbase.operators.ordering import OrderedGroups
 from landbase.operators.skew import hot_keys, lookup_join, rows_per_task
 from landbase.operators.surface import with_holding, with_key
@@ -193,7 +200,8 @@ def _overlapping_shapes(parcels: Footprints) -> DataFrame:
     """Each pair of different shapes that overlap, once. A hot key's own shapes are not compared."""
 
     def among(slabs: DataFrame) -> DataFrame:
-        return _shared_areas(meeting_boxes(slabs, slabs, CELL_M).where("left.shape_id < right.shape_id"))
+        met = meeting_among(slabs.select("shape_id", "pieces", "box"), CELL_M)
+        return _shared_areas(met.where("left.shape_id < right.shape_id"))
 
     hot = hot_keys(parcels.members, "parcel_id", math.isqrt(rows_per_task(parcels.members)))
     if not (n_hot := hot.count()):

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from landbase.operators.boxes import meeting_across_groups, meeting_boxes
+from landbase.operators.boxes import meeting_across_groups, meeting_among, meeting_boxes
 from landbase.operators.nearest import nearest_sites
 from landbase.operators.surroundings import summaries_within
 from tests.support.compare import assert_same_rows
@@ -82,6 +82,21 @@ def test_boxes_of_any_size_meet_exactly_once(spark):
     assert_same_rows(met.selectExpr("left.id AS a", "right.id AS b"), expected)
 
 
+def test_the_boxes_of_one_table_meet_exactly_once_in_sparse_cells_crowds_and_coarse_grids(spark):
+    draw = np.random.default_rng(6)
+    corners = draw.integers(-20, 20, (160, 2)) * 10.0
+    corners[:20] = 0
+    sizes = draw.choice([0, 10, 90, 700, 6_000, 1e12], (160, 2), p=[0.1, 0.6, 0.2, 0.05, 0.03, 0.02])
+    sides = pd.DataFrame(np.hstack([corners, corners + sizes]), columns=["xmin", "ymin", "xmax", "ymax"])
+    boxes = spark.createDataFrame(sides.reset_index(names="id")).select("id", F.struct(*sides).alias("box"))
+    expected = [
+        (a.Index, b.Index)
+        for a, b in product(sides.itertuples(), repeat=2)
+        if a.xmin <= b.xmax and b.xmin <= a.xmax and a.ymin <= b.ymax and b.ymin <= a.ymax
+    ]
+    assert_same_rows(meeting_among(boxes, cell_size=20).selectExpr("left.id AS a", "right.id AS b"), expected)
+
+
 def test_boxes_in_one_place_meet_only_those_of_other_groups(spark):
     box = "struct(0D AS xmin, 0D AS ymin, 1D AS xmax, 1D AS ymax) AS box"
     met = meeting_across_groups(spark.range(18).selectExpr("id", "id % 6 AS group_no", box), 5, cell_size=20)

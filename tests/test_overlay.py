@@ -12,8 +12,9 @@ from landbase.functions.bands import bands
 from landbase.functions.shapes import SHAPE_TYPE
 from landbase.operators.boxes import CELL_M, meeting_boxes
 from landbase.operators.overlay import Footprints, parcel_overlaps, points_in_shapes
-from tests.support.compare import rows
+from tests.support.compare import assert_same_rows, rows
 from tests.support.tables import rectangle
+from tests.support.traffic import shuffled_bytes
 
 RECORDS = f"objectid bigint, parcel_id string, holding_id bigint, geom {SHAPE_TYPE}"
 RADIUS_M, N_VERTICES = 400.0, 4_000
@@ -40,6 +41,33 @@ def test_intricate_shapes_share_their_true_area_and_compare_only_nearby_trapezoi
     assert met.selectExpr("sum(size(left.pieces) * size(right.pieces))").first()[0] < 100 * N_VERTICES
 
 
+def test_odd_records_overlap_by_their_keys_and_shapes(spark):
+    square, shifted, far = ([[rectangle(x, 0.0, 10.0, 10.0)]] for x in (0.0, 6.0, 500.0))
+    tiny, long = [[rectangle(900.0, 0.0, 0.5, 0.5)]], [[rectangle(-9_000.0, 9.0, 9_003.0, 5.0)]]
+    listed = [(1, "A", 7, square), (1, "A", 7, square), (2, "", None, square), (3, None, 7, square)]
+    listed += [(4, "B", 7, shifted), (5, "C", 8, far), (6, "C", 9, far), (7, "D", 8, None), (8, "E", 8, None)]
+    listed += [(9, "F", 8, []), (10, "G", 8, []), (11, "H", 8, tiny), (12, "I", 8, tiny), (13, "J", 8, long)]
+    of_repeated_record = [(1, 2, 100.0, None), (1, 4, 40.0, True), (1, 13, 3.0, False)]
+    expected = [*of_repeated_record * 2, (2, 4, 40.0, None), (2, 13, 3.0, None)]
+    assert_same_rows(parcel_overlaps(spark.createDataFrame(listed, RECORDS)), expected)
+    assert parcel_overlaps(spark.createDataFrame([], RECORDS)).isEmpty()
+
+
+def test_the_trapezoids_of_ordinary_parcels_are_shuffled_once(spark):
+    chance = random.Random(1)
+
+    def blob(x: float, y: float) -> list:
+        radii = (chance.uniform(20, 40) for _ in range(24))
+        ring = [[x + r * math.cos(n * math.pi / 12), y + r * math.sin(n * math.pi / 12)] for n, r in enumerate(radii)]
+        return [[[*ring, ring[0]]]]
+
+    centres = product(range(50, 3_000, 125), repeat=2)
+    records = spark.createDataFrame([(n, f"P{n}", n, blob(*centre)) for n, centre in enumerate(centres)], RECORDS)
+    slabs = Footprints.of(records).slabs
+    once = shuffled_bytes(spark, slabs.repartition("shape_id").collect)
+    assert shuffled_bytes(spark, lambda: parcel_overlaps(records).collect()) < 2.2 * once
+
+
 def is_inside(shape: list | None, x: float, y: float) -> bool:
     def in_ring(ring: list) -> bool:
         edges = ((a, b) for a, b in zip(ring, ring[1:] + ring[:1], strict=True) if (a[1] > y) != (b[1] > y))
