parcel_overlaps: drop neighbours that only touch before summing areas

Symptom: 75 MB of candidate pairs were shuffled to sum their shared area, and nearly all sums were zero.
Evidence: The partial sum wrote 1,143,512 rows for a result of 10,434.
Fix: Two trapezoids of which one lies wholly below the other share nothing, so they are filtered out before any area is computed. greenhouse_overlay uses the same step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 913 -> 754 s, shuffle 6.51 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 269 -> 185 MB; at 6 GB of input CPU 3126 -> 2724 s, shuffle 39.57 -> 18.12 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.59 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 871 -> 773 s, shuffle 6.51 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 269 -> 185 MB.

@@ -48,6 +48,11 @@ def clip_trapezoid(piece: str, other: str) -> str:
     return f"struct({', '.join(f'{value} AS {name}' for name, value in sides.items())})"
 
 
+def lies_below(a: str, b: str) -> str:
+    """Of two trapezoids on the same stretch of x, whether the first nowhere rises above the floor of the second."""
+    return f"({a}.high0 <= {b}.low0 AND {a}.high1 <= {b}.low1)"
+
+
 def shared_area(a: str, b: str) -> str:
     """The area common to two trapezoids that stand on the same stretch of x."""
 

@@ -16,6 +16,7 @@ from landbase.functions.projection import CoordinateSystem
 from landbase.functions.shapes import contains, reproject
 from landbase.functions.trapezoids import (
     clip_trapezoid,
+    lies_below,
     shared_area,
     trapezoid_area,
     trapezoid_bounds,
@@ -190,6 +191,8 @@ def _shared_areas(met: DataFrame) -> DataFrame:
             *named(shape_a="left.shape_id", shape_b="right.shape_id"),
             *named(a=clip_trapezoid("a", "b"), b=clip_trapezoid("b", "a")),
         )
+        # Most pairs are neighbours that only touch. They would be shuffled just to add up to nothing.
+        .where(f"NOT ({lies_below('a', 'b')} OR {lies_below('b', 'a')})")
         .groupBy("shape_a", "shape_b")
         .agg(*named(overlap_m2=f"sum({shared_area('a', 'b')})"))
         .where(F.col("overlap_m2") > SLIVER_M2)

@@ -68,6 +68,18 @@ def test_the_trapezoids_of_ordinary_parcels_are_shuffled_once(spark):
     assert shuffled_bytes(spark, lambda: parcel_overlaps(records).collect()) < 2.2 * once
 
 
+def test_neighbours_that_only_touch_add_little_to_the_shuffle(spark):
+    diamond = [(32.0, 0.0), (0.0, 32.0), (-32.0, 0.0), (0.0, -32.0), (32.0, 0.0)]
+
+    def shuffled(step: int) -> int:
+        corners = ((step * (x + y), step * (x - y)) for x, y in product(range(40), repeat=2))
+        rings = ([[x + dx, y + dy] for dx, dy in diamond] for x, y in corners)
+        records = spark.createDataFrame([(n, f"P{n}", n, [[ring]]) for n, ring in enumerate(rings)], RECORDS)
+        return shuffled_bytes(spark, lambda: assert_same_rows(parcel_overlaps(records), []))
+
+    assert shuffled(step=32) < 1.1 * shuffled(step=72)
+
+
 def is_inside(shape: list | None, x: float, y: float) -> bool:
     def in_ring(ring: list) -> bool:
         edges = ((a, b) for a, b in zip(ring, ring[1:] + ring[:1], strict=True) if (a[1] > y) != (b[1] > y))
