parcel_overlaps: spot shapes under several keys while grouping them

Symptom: Finding the few shapes that different parcel keys share took three shuffles over all parcels.
Evidence: A distinct count per shape and its join to the areas wrote 18, 15 and 18 MB.
Fix: The grouping that finds the distinct shapes now also notes whether their keys differ. A shape's digest is computed after that shuffle instead of travelling through it, and tells a copy with null heights from its flat twin.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 913 -> 754 s, shuffle 6.51 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 269 -> 185 MB; at 6 GB of input CPU 3126 -> 2724 s, shuffle 39.57 -> 18.12 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.59 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 871 -> 773 s, shuffle 6.51 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 269 -> 185 MB.

@@ -55,23 +55,25 @@ class Footprints:
     slabs: DataFrame
 
     @classmethod
-    def of(cls, layer: DataFrame) -> Footprints:
-        """Find a layer's distinct shapes and store them as trapezoids."""
-        distinct = layer.select(_digest("geom").alias("shape_id"), "geom").distinct()
+    def of(cls, layer: DataFrame, **measures: str) -> Footprints:
+        """Find a layer's distinct shapes and store them as trapezoids, with any ``measures`` of each one's rows."""
+        distinct = layer.groupBy("geom").agg(*named(shape_id=_digest("geom"), **measures))
         members, slabs = materialize_all(
             layer.withColumn("shape_id", _digest("geom")).drop("geom"),
-            _in_slabs(distinct.select("shape_id", *named(pieces=trapezoids("geom")))),
+            _in_slabs(distinct.select("shape_id", *measures, *named(pieces=trapezoids("geom")))),
         )
         return cls(members, slabs)
 
-    def areas(self) -> DataFrame:
-        """``shape_id`` and ``area`` of each sound shape."""
-        return self.slabs.where("slab_no = 0").select("shape_id", *named(area="shape_area"))
+    def areas(self, where: str = "true") -> DataFrame:
+        """``shape_id`` and ``area`` of each sound shape, or of those whose measures meet a condition."""
+        return self.slabs.where("slab_no = 0").where(where).select("shape_id", *named(area="shape_area"))
 
 
 def parcel_overlaps(records: DataFrame) -> DataFrame:
     """The pairs of records with different keys whose sound shapes, in metres, overlap."""
-    parcels = Footprints.of(with_key(records).select(*_RECORD, "geom"))
+    keyed = with_key(records).select(*_RECORD, "geom")
+    # The least and greatest of the keys as text would make Spark sort all shapes to group them.
+    parcels = Footprints.of(keyed, has_several_keys="min(xxhash64(parcel_id)) != max(xxhash64(parcel_id))")
     shape_pairs = materialize(_overlapping_shapes(parcels).unionByName(_drawn_under_several_keys(parcels)))
     return _record_pairs(shape_pairs, parcels.members).select(
         *named(objectid_a="least(objectid_a, objectid_b)", objectid_b="greatest(objectid_a, objectid_b)"),
@@ -175,7 +177,7 @@ def _in_slabs(shapes: DataFrame) -> DataFrame:
         xmax="array_max(pieces.x1)",
         ymax="array_max(pieces.high0 || pieces.high1)",
     )
-    cut = ordered.selectExpr("shape_id", "shape_area", f"posexplode({slabs}) AS (slab_no, pieces)")
+    cut = ordered.selectExpr(*ordered.drop("pieces").columns, f"posexplode({slabs}) AS (slab_no, pieces)")
     return cut.withColumn("box", box)
 
 
@@ -221,8 +223,7 @@ def _overlapping_shapes(parcels: Footprints) -> DataFrame:
 
 def _drawn_under_several_keys(parcels: Footprints) -> DataFrame:
     """The shapes that different parcel keys share, each as a pair that overlaps in full."""
-    claims = parcels.members.groupBy("shape_id").agg(*named(n_keys="count(DISTINCT parcel_id)"))
-    contested = parcels.areas().where(F.col("area") > SLIVER_M2).join(claims.where("n_keys > 1"), "shape_id")
+    contested = parcels.areas(where="has_several_keys").where(F.col("area") > SLIVER_M2)
     return contested.select(*named(shape_a="shape_id", shape_b="shape_id", overlap_m2="area"))
 
 
@@ -262,6 +263,8 @@ def _main_hosts(guests: Footprints, parcels: Footprints, tie_m2: float) -> DataF
 
 def _digest(geom: str) -> Column:
     """128 bits, as text, that tell different shapes apart."""
-    nesting = f"string(transform({geom}, polygon -> transform(polygon, ring -> array_size(ring))))"
+    # The hash passes over nulls, such as missing heights, so each ring's numbers are counted too.
+    sizes = "array(array_size(ring), array_size(flatten(ring)))"
+    nesting = f"string(transform({geom}, polygon -> transform(polygon, ring -> {sizes})))"
     halves = (F.expr(f"hex(xxhash64({seed}, {geom}, {nesting}))") for seed in (1, 2))
     return F.concat_ws(":", *halves)

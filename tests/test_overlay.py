@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from itertools import product
+from unittest import mock
 
 import pytest
 
 from landbase.functions.bands import bands
 from landbase.functions.shapes import SHAPE_TYPE
+from landbase.operators import overlay
 from landbase.operators.boxes import CELL_M, meeting_boxes
 from landbase.operators.overlay import Footprints, parcel_overlaps, points_in_shapes
 from tests.support.compare import assert_same_rows, rows
@@ -80,6 +83,21 @@ def test_neighbours_that_only_touch_add_little_to_the_shuffle(spark):
     assert shuffled(step=32) < 1.1 * shuffled(step=72)
 
 
+def test_shapes_under_several_keys_are_found_without_grouping_the_records_again(spark):
+    square, same_square = [[rectangle(0.0, 0.0, 10.0, 10.0)]], [[rectangle(-0.0, -0.0, 10.0, 10.0)]]
+    records = spark.createDataFrame([(1, "A", 7, square), (2, "B", 7, same_square)], RECORDS)
+    with mock.patch.object(overlay, "materialize", wraps=overlay.materialize) as stored:
+        assert rows(parcel_overlaps(records)) == [(1, 2, 100.0, True)]
+    plans = [call.args[0]._jdf.queryExecution().optimizedPlan().toString() for call in stored.call_args_list]
+    assert plans and not any(re.search(r"Aggregate \[shape_id.*parcel_id", plan) for plan in plans)
+
+
+def test_a_copy_with_missing_heights_overlaps_its_flat_twin_once(spark):
+    ring = rectangle(0.0, 0.0, 10.0, 10.0)
+    listed = [(1, "A", 7, [[ring]]), (2, "B", 7, [[[[*vertex, None] for vertex in ring]]])]
+    assert rows(parcel_overlaps(spark.createDataFrame(listed, RECORDS))) == [(1, 2, 100.0, True)]
+
+
 def is_inside(shape: list | None, x: float, y: float) -> bool:
     def in_ring(ring: list) -> bool:
         edges = ((a, b) for a, b in zip(ring, ring[1:] + ring[:1], strict=True) if (a[1] > y) != (b[1] > y))
