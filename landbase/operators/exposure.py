holding_nitrate_exposure: let the wells look for the parcels

Symptom: The query shuffled 496 MB for 50 MB of input.
Evidence: Every parcel position was copied to eight search cubes (128 MB), and its partial sums from those cubes were shuffled together again (160 MB).
Fix: The far fewer wells are now copied to the eight cubes. A parcel position goes to one, where its estimates are finished without another shuffle. That join keeps its shuffle partitions, since merged tasks needed more memory.
Effect: at 1 GB of input CPU 964 -> 816 s, shuffle 5.59 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 554 -> 554 MB; at 6 GB of input CPU 3214 -> 2514 s, shuffle 35.93 -> 15.09 GB, spill 0.00 -> 0.21 GB, read 3.03 -> 3.03 GB, longest task 36 -> 16 s, peak JVM execution memory of a task 638 -> 822 MB; with hot keys, at 1 GB of input CPU 815 -> 759 s, shuffle 5.45 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from landbase.functions.columns import named
+from landbase.functions.columns import computed, named
 from landbase.functions.numbers import exact_sum, ratio
 from landbase.operators.cubes import POSITION
 from landbase.operators.groundwater import NITRATE_LIMIT_MG_L, located_wells, yearly_means
@@ -23,15 +24,19 @@ def nitrate_estimates(spots: DataFrame, wells: DataFrame, valid: DataFrame, radi
     """Per distinct spot and ``sample_year``: the ``estimate`` from the yearly means of all wells in the radius.
 
     A well weighs the inverse square of its distance. Wells at one point, and all their years, travel as one row,
-    so each pair of positions is measured once.
+    so each pair of positions is measured once. The wells look for the spots, of which there are far more: that way
+    a spot is shuffled once, and all its wells reach it in one task.
     """
     yearly = yearly_means(valid).join(located_wells(wells), "well_id").groupBy(*POSITION, "year")
     stations = yearly.agg(*named(n_wells="count(*)", summed_means="sum(mean)")).groupBy(*POSITION)
     years = stations.agg(*named(years="collect_list(struct(year AS sample_year, n_wells, summed_means))"))
-    pairs = pairs_within(*materialize_all(spots.select(*POSITION).distinct(), years), radius_m)
-    weighted = pairs.selectExpr(*POSITION, f"pow(greatest(distance_m, {_NEAREST_M}D), -2) AS weight", "inline(years)")
+    years, places = materialize_all(years, spots.select(*POSITION).distinct())
+    places = places.withColumns(computed(spot_lon="lon", spot_lat="lat"))
+    pairs = pairs_within(years, places, radius_m, merge_tasks=False)
+    weight = f"pow(greatest(distance_m, {_NEAREST_M}D), -2)"
+    weighted = pairs.select("point_cube", *named(lon="spot_lon", lat="spot_lat", weight=weight), F.inline("years"))
     estimate = "sum(weight * summed_means) / sum(weight * n_wells)"
-    return weighted.groupBy(*POSITION, "sample_year").agg(*named(estimate=estimate))
+    return weighted.groupBy("point_cube", *POSITION, "sample_year").agg(*named(estimate=estimate)).drop("point_cube")
 
 
 def holding_nitrate_exposure(parcels: DataFrame, wells: DataFrame, valid: DataFrame, radius_m: float) -> DataFrame:

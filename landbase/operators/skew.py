@@ -62,18 +62,23 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(own_names), same_key, how).drop(*own_names.values())
 
 
-def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner", merge_tasks: bool = True) -> DataFrame:
     """An inner or left join for keys that may repeat on both sides.
 
     Few rows can make very many pairs, which adaptive execution does not see coming. The pairs of
     each key are counted first. Those of a hot key are cut into a grid of tiles, so that every pair
     still meets exactly once. Both sides are read twice: pass scans or stored tables.
+
+    Spark merges tasks by the bytes that they read. Without ``merge_tasks``, a join with no hot key keeps all its
+    shuffle partitions, for callers that hold much more than those bytes in the same tasks.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A spread join is 'inner' or 'left', not {how!r}")
     tiling = materialize(_tile_hot_keys(left, right, key))
     # Neither side is ever broadcast: Spark's estimate of their size ignores that they were exploded.
     if tiling.isEmpty():
+        if not merge_tasks:
+            right = right.repartition(int(right.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
         return left.join(right.hint("merge"), key, how)
     tiling = broadcast_if_small(tiling, f"64 + octet_length(string({key}))")
 

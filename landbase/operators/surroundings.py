@@ -18,15 +18,18 @@ from landbase.workspace import materialize
 _PARTS_PER_SIDE = 4
 
 
-def pairs_within(spots: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
+def pairs_within(spots: DataFrame, points: DataFrame, radius_m: float, merge_tasks: bool = True) -> DataFrame:
     """Every spot, with its position, beside every point within ``radius_m``, and their ``distance_m``.
 
     One side must be thinly spread; if both may be crowded, use ``summaries_within``. Both are read
-    twice: pass stored tables.
+    twice: pass stored tables. A spot is shuffled eight times and a point once. Unless a cube is crowded, the
+    pairs of one ``point_cube`` are in one task, so grouping by it takes no further shuffle. ``merge_tasks`` is
+    that of ``spread_join``.
     """
     side = cubes.cube_side(radius_m)
     sites = cubes.in_cubes(cubes.as_sites(points), side).drop(*POSITION)
-    return cubes.in_reach(spread_join(cubes.probe(spots, side), sites, "cube"), f"{chord_m(radius_m)}D")
+    met = spread_join(cubes.probe(spots, side), sites, "cube", merge_tasks=merge_tasks)
+    return cubes.in_reach(met.withColumns(computed(point_cube="cube")), f"{chord_m(radius_m)}D")
 
 
 def summaries_within(

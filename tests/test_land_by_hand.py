@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 
 from landbase.functions.sphere import EARTH_RADIUS_M
+from landbase.operators.exposure import holding_nitrate_exposure, nitrate_estimates
 from landbase.plans import groundwater, shapes
 from tests.support.awkward import CLASSES
 from tests.support.compare import assert_same_rows
 from tests.support.tables import as_rows, day, rectangle, ring, write_tables
+from tests.support.traffic import shuffled_bytes
 
 
 def test_farmed_area_is_shared_by_what_each_cell_has_of_the_first_sound_shape(spark, tmp_path):
@@ -66,6 +68,28 @@ def test_a_shape_that_many_keys_share_is_checked_without_pairing_them(spark, tmp
     assert_same_rows(counted, [(59_999, "confirmed", None, 59_999), (59_999, "conflict", "Fão", 1)])
 
 
+def test_spots_are_not_shuffled_once_for_each_cube_around_them(spark):
+    def scattered(n: int):
+        return spark.range(n).selectExpr("id AS well_id", "0.05 * sin(id) AS lon", "0.05 * cos(id * id) AS lat")
+
+    spots, wells = scattered(20_000).drop("well_id"), scattered(150)
+    valid = wells.selectExpr("well_id", "timestamp'2025-06-01' AS sampled_at", "40D AS nitrate_mg_l")
+    once = shuffled_bytes(spark, spots.repartition("lon").collect)
+    assert shuffled_bytes(spark, lambda: nitrate_estimates(spots, wells, valid, 500).collect()) < 5 * once
+
+
+def test_odd_wells_samples_and_parcels_keep_their_part_in_the_exposure(spark):
+    land = [(1, 2.0, 0.0, 0.0), (1, 2.0, 0.0, 0.0), (1, None, -0.0, 0.0), (2, 1.0, None, None), (None, 3.0, 0.0, 0.0)]
+    parcels = spark.createDataFrame(land, "holding_id long, uaa_ha double, lon double, lat double")
+    sites = [(1, 0.001, 0.0), (1, 0.001, 0.0), (2, -0.001, 0.0), (3, None, 0.0), (None, 0.0, 0.0)]
+    wells = spark.createDataFrame(sites, "well_id long, lon double, lat double")
+    results = spark.createDataFrame([(1, 90.0), (2, 30.0), (3, 999.0), (None, 999.0)], "well_id long, mg_l double")
+    valid = results.selectExpr("well_id", "timestamp'2025-06-01' AS sampled_at", "mg_l AS nitrate_mg_l")
+    expected = [(2025, 1, 3, 4.0, 4.0, 70.0, 70.0), (2025, None, 1, 3.0, 3.0, 70.0, 70.0)]
+    assert_same_rows(holding_nitrate_exposure(parcels, wells, valid, 500), expected)
+    assert holding_nitrate_exposure(parcels, wells, valid.limit(0), 500).isEmpty()
+
+
 def test_nitrate_is_carried_onto_land_by_the_inverse_square_of_distance(spark, tmp_path):
     def north(metres: float) -> float:
         return math.degrees(metres / EARTH_RADIUS_M)
